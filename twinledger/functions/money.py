@@ -2,27 +2,31 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from twinledger.functions.sql import Expression, column
 from twinledger.functions.text import number
 
 AMOUNT = "decimal(18,2)"
 TOTAL = "decimal(38,2)"
 
 
-def or_zero(value: Column | str) -> Column:
+def or_zero(value: Expression) -> Column:
     """The value, or 0 in place of null."""
-    return F.coalesce(value, F.lit(0))
+    return F.coalesce(column(value), F.lit(0))
 
 
-def total(value: Column | str) -> Column:
+def total(value: Expression) -> Column:
     """Aggregate: the sum of an amount, 0 where there is nothing to add."""
-    return or_zero(F.sum(value)).cast(TOTAL)
+    return or_zero(F.sum(column(value))).cast(TOTAL)
+
+
+def from_cents(cents: Expression) -> Column:
+    """A whole number of cents in currency units."""
+    return column(cents) * F.expr("0.01")
 
 
-def amount(cents: Column) -> Column:
+def amount(field: Expression) -> Column:
     """A text field holding cents, in currency units; null if it is unreadable."""
-    return number(cents, "decimal(24,0)") * F.lit(Decimal("0.01"))
+    return from_cents(number(field))

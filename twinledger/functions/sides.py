@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from twinledger.functions.sql import Expression, column
+
 OLD = "old"
 NEW = "new"
 SIDES = (OLD, NEW)
@@ -16,34 +16,34 @@ SIDES = (OLD, NEW)
 
 def is_side(side: str) -> Column:
     """Whether the row belongs to that side."""
-    return F.col("side") == side
+    return F.expr(f"side = '{side}'")
 
 
-def on_side(side: str, value: Column | str) -> Column:
+def on_side(side: str, value: Expression) -> Column:
     """The value for rows of that side and null for the others, so that aggregates skip them."""
-    return F.when(is_side(side), F.col(value) if isinstance(value, str) else value)
+    return F.when(is_side(side), column(value))
 
 
 def own(name: str) -> Column:
     """``old_<name>`` for an old row and ``new_<name>`` for a new one."""
-    return F.when(is_side(OLD), F.col(f"old_{name}")).otherwise(F.col(f"new_{name}"))
+    return F.expr(f"if(side = '{OLD}', old_{name}, new_{name})")
 
 
 def other(name: str) -> Column:
     """``new_<name>`` for an old row and ``old_<name>`` for a new one."""
-    return F.when(is_side(OLD), F.col(f"new_{name}")).otherwise(F.col(f"old_{name}"))
+    return F.expr(f"if(side = '{OLD}', new_{name}, old_{name})")
 
 
 def signed(name: str) -> Column:
     """The column, negated for new rows, so that its sum is old minus new."""
-    return F.when(is_side(OLD), F.col(name)).when(is_side(NEW), -F.col(name))
+    return F.expr(f"case side when '{OLD}' then {name} when '{NEW}' then -{name} end")
 
 
-def yes_no(condition: Column) -> Column:
+def yes_no(condition: Expression) -> Column:
     """'Y' or 'N', as the reports mark the side that has or lacks something."""
-    return F.when(condition, "Y").otherwise("N")
+    return F.when(column(condition), "Y").otherwise("N")
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    """The SQL ``OR`` of the conditions; false if there are none."""
-    return reduce(or_, conditions, F.lit(False))
+def any_of(conditions: Iterable[str]) -> Column:
+    """The ``OR`` of some SQL conditions; false if there are none."""
+    return F.expr(" or ".join(f"({condition})" for condition in conditions) or "false")

@@ -2,38 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ASCII_WHITE_SPACE = " \t\r\n\v\f"
+from twinledger.functions.sql import Expression, column, literal
 
+CONTROL_SPACE = "\t\r\n\v\f"
+WHITE_SPACE = literal(" " + CONTROL_SPACE)
 
-def stripped(line: Column | str) -> Column:
-    """The line without ASCII white space at either end."""
-    # Lines are mostly padded with blanks, which the plain trim removes far faster.
-    return F.btrim(F.trim(line), F.lit(ASCII_WHITE_SPACE))
 
+def with_record(lines: DataFrame) -> DataFrame:
+    """Replace ``line`` by ``record``: the line without ASCII white space at either end, maybe empty."""
+    # Most lines are padded with blanks only, which the plain trim removes several times faster.
+    untidy = " or ".join(["line < ' '", *(f"endswith(line, {literal(char)})" for char in CONTROL_SPACE)])
+    record = f"if({untidy}, btrim(line, {WHITE_SPACE}), line)"
+    # Behind a generator, the stripping is not repeated inside every filter on the record.
+    others = [name for name in lines.columns if name != "line"]
+    trimmed = lines.selectExpr(*others, "trim(line) as line")
+    return trimmed.selectExpr(*others, f"explode(array({record})) as record")
 
-def has_text(line: Column | str) -> Column:
-    """Whether anything is left of the line once it is stripped."""
-    return F.ltrim(line, F.lit(ASCII_WHITE_SPACE)) != ""
 
+def leading_chars(line: str, count: int) -> Column:
+    """The first characters of a line after its indentation; '' if it is blank."""
+    return F.expr(f"substr(trim(leading {WHITE_SPACE} from {line}), 1, {count})")
 
-def chars(text: Column | str, first: int, last: int) -> Column:
+
+def chars(text: str, first: int, last: int) -> Column:
     """Characters ``first`` to ``last``, both included; shorter or empty past the end of the text."""
-    return F.substring(text, first, last - first + 1)
+    return F.expr(f"substr({text}, {first}, {last - first + 1})")
 
 
-def or_empty(text: Column | str) -> Column:
+def or_empty(text: Expression) -> Column:
     """The text, or '' in place of null."""
-    return F.coalesce(text, F.lit(""))
+    return F.coalesce(column(text), F.lit(""))
 
 
-def unsigned(text: Column) -> Column:
+def unsigned(text: Expression) -> Column:
     """The text as a bigint if it consists of ASCII digits and fits one, else null."""
-    return F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("bigint"))
+    return F.when(column(text).rlike(r"\A[0-9]+\z"), column(text).try_cast("bigint"))
 
 
-def number(text: Column, data_type: str = "bigint") -> Column:
-    """The text as a number if it is ASCII digits after an optional minus, else null."""
-    return F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast(data_type))
+def number(text: Expression) -> Column:
+    """The text as a bigint if it is ASCII digits after an optional minus and fits one, else null."""
+    return F.when(column(text).rlike(r"\A-?[0-9]+\z"), column(text).try_cast("bigint"))

@@ -1,14 +1,14 @@
 """Aligning an old and a new list of items by one forward scan.
 
-An item is a row with a ``side``, a ``line_no`` that orders its list, and a ``sign``: a struct that
-holds all the scan looks at.
+An item is a struct that begins with the ``line_no`` that orders its list. Its ``sign`` is a struct
+of all that the scan looks at:
 
 ``tag``
     Heads with equal tags are a pair. Otherwise the new head is an extra if the whole old list lacks
     its tag, and the old head is an extra if not.
 ``void`` (optional)
     A void new head facing an unlike old head that is not void is always the extra.
-``rank``, ``span`` (optional)
+``rank`` and ``span`` (optional)
     For lists sorted by a number: of two heads with equal tags the one of lower rank is an extra.
     Such heads are taken together with the next ``span - 1`` items, which get no take of their own.
 
@@ -17,138 +17,182 @@ When one list is used up, the items left in the other are its leftovers.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-from twinledger.functions.sides import NEW, OLD, SIDES, is_side, on_side, own
-from twinledger.operators import kernels
-from twinledger.operators.kernels import PAIR
+from twinledger.functions.sides import SIDES, is_side, on_side, own
 from twinledger.operators.line_order import LineOrder, group_max, tally
 from twinledger.sinks.workspace import checkpoint, scratch_folder
 
+PAIR = "pair"
+OLD_EXTRA = "old_extra"
+NEW_EXTRA = "new_extra"
+OLD_LEFTOVER = "old_leftover"
+NEW_LEFTOVER = "new_leftover"
 
-def kernel_udf(kernel: Callable, result_type: pa.DataType) -> Callable[..., Column]:
-    """A kernel as a function of columns, fed in Arrow batches."""
-    return F.arrow_udf(kernels.batched(kernel, result_type), from_arrow_type(result_type))
+# Appending to an array copies it, so takes are collected in runs of this many, and then the runs.
+RUN_LENGTH = 256
 
 
 def is_pair() -> Column:
     """Whether a take is a pair."""
-    return F.col("status") == PAIR
+    return F.expr(f"status = '{PAIR}'")
 
 
 def is_leftover() -> Column:
     """Whether a take is a leftover of either side."""
-    return F.col("status").endswith("_leftover")
+    return F.expr(f"status in ('{OLD_LEFTOVER}', '{NEW_LEFTOVER}')")
 
 
-def taken(side: str) -> Column:
-    """The item that a take removed from that side's list; null if it left the list alone."""
-    return F.when(is_pair() | F.col("status").startswith(side), F.col(side))
+def taken(side: str, field: str) -> Column:
+    """A field of the item that a take removed from that side's list; null if it left the list alone."""
+    return F.expr(f"if(status = '{PAIR}' or side = '{side}', {side}.{field}, null)")
 
 
-def taken_item() -> Column:
-    """The item that a take removed, or the old one of a pair."""
-    return F.when(F.col("status").startswith(NEW), F.col(NEW)).otherwise(F.col(OLD))
+def with_item(takes: DataFrame, *fields: str) -> DataFrame:
+    """Add columns for fields of the item that each take removed, or of the old one of a pair."""
+    return takes.selectExpr("*", *(f"if(side = 'old', old.{name}, new.{name}) as {name}" for name in fields))
 
 
-def forward_scan(
-    items: DataFrame, order: LineOrder, within: Sequence[str], carry: Sequence[str] = ()
-) -> DataFrame:
-    """Align the two sides of each list, that is of the items of a file that agree in ``within``.
+def whole_lists(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join pieces of lists that are known to fit a task into the arrays ``old`` and ``new``."""
+    lists = (f"flatten(sort_array(collect_list(if(side = '{side}', items, null)))) as {side}" for side in SIDES)
+    return pieces.groupBy(*keys).agg(*map(F.expr, lists))
 
-    Returns one row per take: the list's columns, its ``old_size`` and ``new_size``, ``step``,
-    ``status``, and the heads ``old`` and ``new`` as structs of line_no, sign and the ``carry``
-    columns. A list is gathered into one row only if it is known to fit a task.
+
+def forward_scan(pieces: DataFrame, order: LineOrder, within: Sequence[str]) -> DataFrame:
+    """Align the two sides of each list, which is made of the rows of a file that agree in ``within``.
+
+    Each row has a ``side`` and an array of consecutive ``items``. Returns one row per take: the
+    list's columns, its ``old_size`` and ``new_size``, ``step``, ``status``, the ``side`` it took from
+    ('old' for a pair), and the heads ``old`` and ``new`` of both lists at that step.
     """
     keys = [*order.keys, *within]
-    item = F.struct("line_no", "sign", *carry)
+    sign_fields = pieces.schema["items"].dataType.elementType["sign"].dataType.names
 
     def scan(rows: DataFrame, part: LineOrder) -> DataFrame:
-        rows = rows.select(*keys, "side", "line_no", item.alias("item"))
-        return _scan_in_stretches(rows, part, within) if part.chunked else _scan_whole(rows, keys)
+        if part.chunked:
+            return _scan_in_stretches(rows, part, within, _walk(sign_fields, to_end=False))
+        return _scan_whole(part.place(rows), keys, _walk(sign_fields, to_end=True))
+
+    takes = order.divide(pieces.select(*keys, "side", "items"), within, scan, lines="size(items)")
+    return takes.selectExpr("*", f"if(status in ('{NEW_EXTRA}', '{NEW_LEFTOVER}'), 'new', 'old') as side")
 
-    return order.divide(items, within, scan)
 
+def _walk(sign_fields: Sequence[str], to_end: bool) -> str:
+    """SQL that scans the arrays ``old`` and ``new``, given all ``old_tags``, as a fold over a cursor.
+
+    The result is the last cursor: ``old_used``, ``new_used`` and the ``takes``. Unless it goes on
+    ``to_end``, the scan stops when one of the arrays is used up.
+    """
 
-def _both_lists() -> list[Column]:
-    return [F.sort_array(F.collect_list(on_side(side, "item"))).alias(side) for side in SIDES]
+    def cursor(old_used: str, new_used: str, takes: str) -> str:
+        return f"named_struct('old_used', {old_used}, 'new_used', {new_used}, 'takes', {takes})"
 
+    def take(status: str, from_old: str = "0", from_new: str = "0") -> str:
+        entry = f"named_struct('status', '{status}', 'old', get(old, at.old_used), 'new', get(new, at.new_used))"
+        return cursor(f"at.old_used + {from_old}", f"at.new_used + {from_new}", f"at.takes || array({entry})")
 
-def _scan_whole(items: DataFrame, keys: list[str]) -> DataFrame:
-    """Lists with equal signs pair off by position; only the signs of the others go to Python."""
-    unlike = F.col("old.sign") != F.col("new.sign")
-    walk = kernel_udf(kernels.walk_to_end, pa.list_(kernels.TAKE_TYPE))
-    lists = items.groupBy(*keys).agg(*_both_lists())
-    walked = walk(F.when(unlike, F.col("old.sign")), F.when(unlike, F.col("new.sign")))
-    lists = lists.withColumns(
-        {
-            "takes": F.coalesce(walked, F.array_repeat(F.lit(None), F.size(OLD))),
-            "steps": F.lit(0).cast("bigint"),
-            **{f"{side}_size": F.size(side).cast("bigint") for side in SIDES},
+    old_ended, new_ended = "at.old_used >= size(old)", "at.new_used >= size(new)"
+    old, new = "old[at.old_used].sign", "new[at.new_used].sign"
+    if to_end:
+        rules = {
+            f"{old_ended} and {new_ended}": "at",
+            old_ended: take(NEW_LEFTOVER, from_new="1"),
+            new_ended: take(OLD_LEFTOVER, from_old="1"),
         }
+    else:
+        rules = {f"{old_ended} or {new_ended}": "at"}
+    alike = f"{old}.tag = {new}.tag"
+    if "rank" in sign_fields:
+        rules[f"{alike} and {old}.rank < {new}.rank"] = take(OLD_EXTRA, from_old=f"{old}.span")
+        rules[f"{alike} and {old}.rank > {new}.rank"] = take(NEW_EXTRA, from_new=f"{new}.span")
+        rules[alike] = take(PAIR, f"{old}.span", f"{new}.span")
+    else:
+        rules[alike] = take(PAIR, "1", "1")
+    if "void" in sign_fields:
+        rules[f"{new}.void and not {old}.void"] = take(NEW_EXTRA, from_new="1")
+    rules[f"array_contains(old_tags, {new}.tag)"] = take(OLD_EXTRA, from_old="1")
+    branches = " ".join(f"when {condition} then {outcome}" for condition, outcome in rules.items())
+
+    no_takes = "array_repeat(named_struct('status', '', 'old', get(old, 0), 'new', get(new, 0)), 0)"
+    most_steps = "(size(old) + size(new))"
+    return f"""
+        aggregate(
+            sequence(0, ({most_steps} - 1) div {RUN_LENGTH}),
+            {cursor("0", "0", no_takes)},
+            (done, run) -> aggregate(
+                sequence(1, least({most_steps}, {RUN_LENGTH})),
+                {cursor("done.old_used", "done.new_used", no_takes)},
+                (at, turn) -> case {branches} else {take(NEW_EXTRA, from_new="1")} end,
+                at -> {cursor("at.old_used", "at.new_used", "done.takes || at.takes")}))"""
+
+
+def _scan_whole(pieces: DataFrame, keys: list[str], walk: str) -> DataFrame:
+    """Most lists have equal signs on both sides; those pair off by position without being walked."""
+    paired_off = f"zip_with(old, new, (o, n) -> named_struct('status', '{PAIR}', 'old', o, 'new', n))"
+    lists = whole_lists(pieces, keys).selectExpr(
+        "*",
+        "bigint(size(old)) as old_size",
+        "bigint(size(new)) as new_size",
+        "0L as steps",
+        "if(old.sign = new.sign, null, array_distinct(old.sign.tag)) as old_tags",
     )
-    return _one_row_per_take(lists, keys)
-
-
-def _one_row_per_take(lists: DataFrame, keys: list[str]) -> DataFrame:
-    """Unfold ``takes``, in which a null stands for the pair at the same position of both lists."""
-    return lists.select("*", F.posexplode("takes").alias("at", "take")).select(
-        *keys,
-        "old_size",
-        "new_size",
-        (F.col("steps") + F.col("at") + 1).alias("step"),
-        F.coalesce("take.status", F.lit(PAIR)).alias("status"),
-        *(F.get(side, F.coalesce(f"take.{side}_at", "at")).alias(side) for side in SIDES),
-    )
+    return _one_row_per_take(lists, keys, f"if(old_tags is null, {paired_off}, {walk}.takes)")
+
+
+def _one_row_per_take(lists: DataFrame, keys: list[str], takes: str) -> DataFrame:
+    described = [*keys, "old_size", "new_size"]
+    unfolded = lists.selectExpr(*described, "steps", f"posexplode({takes}) as (taken_before, take)")
+    return unfolded.selectExpr(*described, "steps + taken_before + 1 as step", "take.*")
 
 
-def _scan_in_stretches(items: DataFrame, order: LineOrder, within: Sequence[str]) -> DataFrame:
+def _scan_in_stretches(pieces: DataFrame, order: LineOrder, within: Sequence[str], walk: str) -> DataFrame:
     """Scan lists that are too long for a task, a stretch at a time and all lists side by side.
 
     Where a stretch begins depends on where the one before ended, so each is a Spark job of its own.
     A cursor per list records how many items of each side, and how many steps, lie behind.
     """
-    spark, keys = items.sparkSession, [*order.keys, *within]
-    items = items.withColumn("tag", F.col("item.sign.tag"))
-    items = order.scan(items, [*within, "tag"], in_old=group_max(is_side(OLD)))
+    spark, keys = pieces.sparkSession, [*order.keys, *within]
+    items = pieces.selectExpr(*keys, "side", "explode(items) as item").selectExpr("*", "item.line_no", "item.sign.tag")
+    items = order.scan(items, [*within, "tag"], in_old=group_max("side = 'old'"))
     items = order.scan(items, [*within, "side"], place=tally())
     sizes = items.groupBy(*keys).agg(*(F.count_if(is_side(side)).alias(f"{side}_size") for side in SIDES))
-    start = F.lit(0).cast("bigint")
-    cursors = checkpoint(sizes.withColumns({"old_used": start, "new_used": start, "steps": start}))
-    unfinished = (F.col("old_used") < F.col("old_size")) & (F.col("new_used") < F.col("new_size"))
+    cursors = checkpoint(sizes.selectExpr("*", "0L as old_used", "0L as new_used", "0L as steps"))
+    unfinished = F.expr("old_used < old_size and new_used < new_size")
     ahead = F.col("place") - own("used")
-    walk = kernel_udf(kernels.walk, kernels.WALK_TYPE)
     takes_folder = scratch_folder(spark)
 
-    while not cursors.where(unfinished).isEmpty():
+    while (reach := _reach(cursors.where(unfinished), order.limit)) is not None:
         stretches = checkpoint(
-            items.join(cursors.where(unfinished), keys)
+            items.where(reach)
+            .join(cursors.where(unfinished), keys)
             .where(ahead.between(1, order.limit))
             .groupBy(*cursors.columns)
-            .agg(*_both_lists(), F.collect_set(F.when(F.col("in_old"), F.col("tag"))).alias("old_tags"))
-            .withColumn("walk", walk("old.sign", "new.sign", "old_tags"))
+            .agg(
+                *(F.sort_array(F.collect_list(on_side(side, "item"))).alias(side) for side in SIDES),
+                F.expr("collect_set(if(in_old, tag, null)) as old_tags"),
+            )
+            .selectExpr(*cursors.columns, f"{walk} as walk")
         )
-        takes = _one_row_per_take(stretches.withColumn("takes", F.col("walk.takes")), keys)
-        takes.write.mode("append").parquet(takes_folder)
-        moved = stretches.withColumns(
-            {
-                "steps": F.col("steps") + F.size("walk.takes"),
-                **{f"{side}_used": F.col(f"{side}_used") + F.col(f"walk.{side}_used") for side in SIDES},
-            }
+        _one_row_per_take(stretches, keys, "walk.takes").write.mode("append").parquet(takes_folder)
+        moved = stretches.selectExpr(
+            *sizes.columns, "old_used + walk.old_used", "new_used + walk.new_used", "steps + size(walk.takes.status)"
         )
-        cursors = checkpoint(cursors.where(~unfinished).unionByName(moved.select(*cursors.columns)))
+        cursors = checkpoint(cursors.where(~unfinished).union(moved))
 
     leftovers = items.join(cursors, keys).where(ahead > 0).select(
-        *keys,
-        "old_size",
-        "new_size",
+        *sizes.columns,
         (F.col("steps") + ahead).alias("step"),
-        F.concat("side", F.lit("_leftover")).alias("status"),
+        F.expr(f"if(side = 'old', '{OLD_LEFTOVER}', '{NEW_LEFTOVER}') as status"),
         *(on_side(side, "item").alias(side) for side in SIDES),
     )
     return leftovers.unionByName(spark.read.schema(leftovers.schema).parquet(takes_folder))
+
+
+def _reach(cursors: DataFrame, stretch: int) -> str | None:
+    """A filter on ``place`` that lets a scan skip what no cursor needs next; None without cursors."""
+    first, last = cursors.selectExpr("min(least(old_used, new_used))", "max(greatest(old_used, new_used))").first()
+    return None if first is None else f"place between {first + 1} and {last + stretch}"

@@ -1,4 +1,4 @@
-"""The few loops that SQL cannot express, each run by a task on input of a bounded size.
+"""The two loops that SQL cannot express, each run by a task on input of a bounded size.
 
 This module is sent to the executors by value, so it must not import the rest of the package.
 """
@@ -10,55 +10,13 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-PAIR = "pair"
-OLD_EXTRA = "old_extra"
-NEW_EXTRA = "new_extra"
-OLD_LEFTOVER = "old_leftover"
-NEW_LEFTOVER = "new_leftover"
-
-TAKE_TYPE = pa.struct([("status", pa.string()), ("old_at", pa.int32()), ("new_at", pa.int32())])
-WALK_TYPE = pa.struct([("takes", pa.list_(TAKE_TYPE)), ("old_used", pa.int64()), ("new_used", pa.int64())])
 TILE_TYPE = pa.struct([("matched", pa.binary()), ("carries", pa.binary()), ("common", pa.int64())])
 
 
-def batched(kernel, result_type):
-    """Apply a kernel to each row of an Arrow batch whose first argument is not null."""
-
-    def apply(*columns: pa.Array) -> pa.Array:
-        rows = zip(*(column.to_pylist() for column in columns))
-        return pa.array([None if row[0] is None else kernel(*row) for row in rows], result_type)
-
-    return apply
-
-
-def walk(old, new, old_tags):
-    """Take from the heads of two lists of signs until one of them is used up."""
-    old_tags = set(old_tags)
-    takes, old_at, new_at = [], 0, 0
-    while old_at < len(old) and new_at < len(new):
-        old_head, new_head = old[old_at], new[new_at]
-        alike = old_head["tag"] == new_head["tag"]
-        if alike:
-            lead = old_head.get("rank", 0) - new_head.get("rank", 0)
-            status = PAIR if lead == 0 else NEW_EXTRA if lead > 0 else OLD_EXTRA
-        elif new_head["tag"] not in old_tags or (new_head.get("void") and not old_head.get("void")):
-            status = NEW_EXTRA
-        else:
-            status = OLD_EXTRA
-        takes.append((status, old_at, new_at))
-        if status != NEW_EXTRA:
-            old_at += old_head.get("span", 1) if alike else 1
-        if status != OLD_EXTRA:
-            new_at += new_head.get("span", 1) if alike else 1
-    return takes, old_at, new_at
-
-
-def walk_to_end(old, new):
-    """All takes of two whole lists, their leftovers included."""
-    takes, old_used, new_used = walk(old, new, (sign["tag"] for sign in old))
-    takes += [(OLD_LEFTOVER, at, len(new)) for at in range(old_used, len(old))]
-    takes += [(NEW_LEFTOVER, len(old), at) for at in range(new_used, len(new))]
-    return takes
+def subsequence_tiles(*columns: pa.Array) -> pa.Array:
+    """`subsequence_tile` for each row of an Arrow batch."""
+    rows = zip(*(column.to_pylist() for column in columns))
+    return pa.array([subsequence_tile(*row) for row in rows], TILE_TYPE)
 
 
 def subsequence_tile(old, new, matched=None, carries=None):

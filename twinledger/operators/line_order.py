@@ -18,87 +18,89 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from twinledger.functions.sql import Expression, column
 from twinledger.session import task_rows
 from twinledger.sinks.workspace import checkpoint
 
 CHUNKS_PER_TASK = 8
 
+# Lines are gathered into arrays of at most this many.
+BLOCK_LINES = 2048
+
 # Up to this many long groups are picked out by a filter. With more, all groups are chunked.
 MAX_LONG_GROUPS = 1000
 
+FIRST_SET = "min_by({0}, if({0} is null, null, line_no))"
+LAST_SET = "max_by({0}, if({0} is null, null, line_no))"
+
 
 @dataclass(frozen=True)
 class Fold:
-    """A window function in a form that can be evaluated chunk by chunk."""
+    """A window function in a form that can be evaluated chunk by chunk, as SQL templates."""
 
-    value: Column
-    function: Callable[[Column], Column]  # applied over rows, and again over chunk summaries
-    summary: Callable[[Column], Column]  # aggregates the rows of one chunk
-    combine: Callable[[Column, Column], Column] | None = None  # None: covers the whole group
+    value: Expression
+    function: str  # applied over rows, and again over the summaries of chunks
+    summary: str  # aggregates the rows of one chunk
+    combine: str | None = None  # a chunk's own result with the carried one; None covers the whole group
     own_row: bool = True
-    backwards: bool = False
+    direction: str = "asc"
 
-    def over(self, name: str, group: Sequence[str], order_by: str, own_row: bool) -> Column:
-        """The function of the column ``name``, over this fold's frame within ``group``."""
-        window = Window.partitionBy(*group)
+    def over(self, name: str, group: Sequence[str], order_by: str, own_row: bool) -> str:
+        """SQL for the function of the column ``name``, over this fold's frame within ``group``."""
+        window = f"partition by {', '.join(group)}"
         if self.combine:
-            # A frame that grows is evaluated incrementally; one that shrinks is not.
-            window = window.orderBy(F.desc(order_by) if self.backwards else F.asc(order_by))
-            window = window.rowsBetween(Window.unboundedPreceding, 0 if own_row else -1)
-        return self.function(F.col(name)).over(window)
-
+            # Looking ahead is looking back in reverse order: only a growing frame takes linear time.
+            end = "current row" if own_row else "1 preceding"
+            window += f" order by {order_by} {self.direction} rows between unbounded preceding and {end}"
+        return f"{self.function.format(name)} over ({window})"
 
-def _last_set(value: Column) -> Column:
-    return F.last(value, ignorenulls=True)
 
+def first_set(name: str) -> Column:
+    """Aggregate: the first non-null value of a column in line order."""
+    return F.expr(FIRST_SET.format(name))
 
-def first_set(value: Column) -> Column:
-    """Aggregate: the first non-null value in line order."""
-    return F.min_by(value, F.when(value.isNotNull(), F.col("line_no")))
 
+def last_set(name: str) -> Column:
+    """Aggregate: the last non-null value of a column in line order."""
+    return F.expr(LAST_SET.format(name))
 
-def last_set(value: Column) -> Column:
-    """Aggregate: the last non-null value in line order."""
-    return F.max_by(value, F.when(value.isNotNull(), F.col("line_no")))
 
-
-def latest(value: Column) -> Fold:
+def latest(value: Expression) -> Fold:
     """The last non-null value up to and including this line."""
-    return Fold(value, _last_set, last_set, F.coalesce)
+    return Fold(value, "last({}, true)", LAST_SET, "coalesce({}, {})")
 
 
-def previous(value: Column) -> Fold:
+def previous(value: Expression) -> Fold:
     """The last non-null value before this line."""
-    return Fold(value, _last_set, last_set, F.coalesce, own_row=False)
+    return replace(latest(value), own_row=False)
 
 
-def upcoming(value: Column) -> Fold:
+def upcoming(value: Expression) -> Fold:
     """The first non-null value from this line on."""
-    return Fold(value, _last_set, first_set, F.coalesce, backwards=True)
+    return replace(latest(value), summary=FIRST_SET, direction="desc")
 
 
-def tally(condition: Column | None = None) -> Fold:
-    """The number of lines up to and including this one, or of those that meet a condition."""
-    counted = F.lit(1) if condition is None else F.when(condition, 1).otherwise(0)
-    return Fold(counted, F.sum, F.sum, lambda own, carried: own + F.coalesce(carried, F.lit(0)))
+def tally(condition: Expression = "true") -> Fold:
+    """The number of lines up to and including this one that meet a condition."""
+    return replace(group_count(condition), combine="{} + coalesce({}, 0)")
 
 
-def group_min(value: Column) -> Fold:
-    """The smallest value in the whole group."""
-    return Fold(value, F.min, F.min)
+def group_count(condition: Expression = "true") -> Fold:
+    """The number of lines in the whole group that meet a condition."""
+    return Fold(F.when(column(condition), 1).otherwise(0), "sum({})", "sum({})")
 
 
-def group_max(value: Column) -> Fold:
-    """The greatest value in the whole group."""
-    return Fold(value, F.max, F.max)
+def group_min(value: Expression) -> Fold:
+    """The smallest value in the whole group."""
+    return Fold(value, "min({})", "min({})")
 
 
-def group_count(condition: Column) -> Fold:
-    """The number of lines in the whole group that meet a condition."""
-    return Fold(F.when(condition, 1).otherwise(0), F.sum, F.sum)
+def group_max(value: Expression) -> Fold:
+    """The greatest value in the whole group."""
+    return Fold(value, "max({})", "max({})")
 
 
 Transform = Callable[[DataFrame, "LineOrder"], DataFrame]
@@ -117,35 +119,63 @@ class LineOrder:
         """Whether groups may be too long for one task."""
         return not self.placed_by
 
+    def place(self, rows: DataFrame) -> DataFrame:
+        """Bring groups that fit a task together. Spark leaves this out where it has already happened."""
+        return rows if self.chunked else rows.repartition(*self.placed_by)
+
     def scan(self, rows: DataFrame, within: Sequence[str], **folds: Fold) -> DataFrame:
         """Add a column for each fold, evaluated over the rows of a file that agree in ``within``."""
         group = [*self.keys, *within]
-        rows = rows.withColumns({name: fold.value for name, fold in folds.items()})
+        rows = rows.withColumns({name: column(fold.value) for name, fold in folds.items()})
         if self.chunked:
             # The chunked scan reads its input twice; without a cut, each scan would double the plan.
             return checkpoint(self._scan_chunks(rows, group, folds))
-        # Spark leaves the repartitioning out where an earlier scan has already done it.
-        return rows.repartition(*self.placed_by).withColumns(
-            {name: fold.over(name, group, "line_no", fold.own_row) for name, fold in folds.items()}
+        return self.place(rows).withColumns(
+            {name: F.expr(fold.over(name, group, "line_no", fold.own_row)) for name, fold in folds.items()}
+        )
+
+    def gather(self, rows: DataFrame, columns: Sequence[str], marker: str) -> DataFrame:
+        """Condense the lines of each side into pieces, so that later scans have far fewer rows.
+
+        A piece starts at every line whose ``marker`` column is set, and wherever else is needed to
+        bound its size. It has its first ``line_no`` and ``items``: structs of line_no and ``columns``.
+        """
+        block = F.expr(f"line_no div {min(BLOCK_LINES, self.limit)}")
+        items = F.expr(f"sort_array(collect_list(struct(line_no, {', '.join(columns)}))) as items")
+        cuts = f"filter(sequence(0, size(items)), at -> at in (0, size(items)) or items[at].{marker} is not null)"
+        pieces = "transform(sequence(1, size(cuts) - 1), n -> slice(items, cuts[n - 1] + 1, cuts[n] - cuts[n - 1]))"
+        return (
+            self.place(rows.select(*self.keys, "side", "line_no", *columns))
+            .groupBy(*self.keys, "side", block)
+            .agg(items)
+            .selectExpr("*", f"{cuts} as cuts")
+            .selectExpr(*self.keys, "side", f"explode({pieces}) as items")
+            .selectExpr("*", "items[0].line_no as line_no")
         )
 
-    def divide(self, rows: DataFrame, within: Sequence[str], transform: Transform) -> DataFrame:
+    def without_items(self, pieces: DataFrame, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply scans that need no ``items``. Chunked ones would each write them, so they wait aside."""
+        if not self.chunked:
+            return transform(pieces)
+        pieces, piece = checkpoint(pieces), [*self.keys, "side", "line_no"]
+        return transform(pieces.drop("items")).join(pieces.select(*piece, "items"), piece)
+
+    def divide(self, rows: DataFrame, within: Sequence[str], transform: Transform, lines: str = "1") -> DataFrame:
         """Apply a transformation that never looks beyond the rows that agree in ``within``.
 
         Most parts of a long file are short, and from here on those are handled without chunks.
+        ``lines`` is SQL for the number of lines that a row stands for.
         """
         if not self.chunked:
             return transform(rows, self)
         group = (*self.keys, *within)
-        return self.route(rows, group, rows.groupBy(*group).count(), transform)
+        return self.route(rows, group, rows.groupBy(*group).agg(F.expr(f"sum({lines}) as count")), transform)
 
-    def route(
-        self, rows: DataFrame, group: tuple[str, ...], sizes: DataFrame, transform: Transform
-    ) -> DataFrame:
+    def route(self, rows: DataFrame, group: tuple[str, ...], sizes: DataFrame, transform: Transform) -> DataFrame:
         """Transform the groups whose ``count`` in ``sizes`` fits a task whole, the others in chunks."""
         whole = replace(self, placed_by=group)
         group_id = F.xxhash64(*group)
-        oversized = sizes.where(F.col("count") > self.limit).select("file_name", group_id)
+        oversized = sizes.where(f"count > {self.limit}").select("file_name", group_id)
         long_groups = oversized.orderBy("file_name").take(MAX_LONG_GROUPS + 1)
         if not long_groups:
             return transform(rows, whole)
@@ -156,22 +186,23 @@ class LineOrder:
         return transform(rows.where(~is_long), whole).unionByName(transform(rows.where(is_long), self))
 
     def _scan_chunks(self, rows: DataFrame, group: list[str], folds: dict[str, Fold]) -> DataFrame:
-        width = max(self.limit // CHUNKS_PER_TASK, 1)
-        rows = rows.withColumn("_chunk", F.expr(f"line_no div {width}"))
+        rows = rows.selectExpr("*", f"line_no div {max(self.limit // CHUNKS_PER_TASK, 1)} as _chunk")
         chunk = [*group, "_chunk"]
         summaries = rows.groupBy(*chunk).agg(
-            *(fold.summary(F.col(name)).alias(name) for name, fold in folds.items())
+            *(F.expr(f"{fold.summary.format(name)} as {name}") for name, fold in folds.items())
         )
-        carried = F.struct(
-            *(fold.over(name, group, "_chunk", own_row=False).alias(name) for name, fold in folds.items())
+        carried = ", ".join(f"{fold.over(name, group, '_chunk', False)} as {name}" for name, fold in folds.items())
+
+        def result(name: str, fold: Fold) -> Column:
+            if not fold.combine:
+                return F.expr(f"_carried.{name}")
+            return F.expr(fold.combine.format(fold.over(name, chunk, "line_no", fold.own_row), f"_carried.{name}"))
+
+        return (
+            rows.join(summaries.selectExpr(*chunk, f"struct({carried}) as _carried"), chunk)
+            .withColumns({name: result(name, fold) for name, fold in folds.items()})
+            .drop("_chunk", "_carried")
         )
-        results = {}
-        for name, fold in folds.items():
-            results[name] = F.col("_carried")[name]
-            if fold.combine:
-                results[name] = fold.combine(fold.over(name, chunk, "line_no", fold.own_row), results[name])
-        joined = rows.join(summaries.select(*chunk, carried.alias("_carried")), chunk)
-        return joined.withColumns(results).drop("_chunk", "_carried")
 
 
 def by_file(

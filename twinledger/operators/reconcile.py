@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinledger.functions.money import total
@@ -22,21 +22,21 @@ class PaddedKey(NamedTuple):
 
 
 def match_totals(
-    rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], padded: PaddedKey | None = None
+    rows: DataFrame, keys: Sequence[str], totals: Mapping[str, str], padded: PaddedKey | None = None
 ) -> DataFrame:
     """Aggregate each side by ``keys`` and set the groups side by side. Null keys never match.
 
     Returns the keys, ``presence`` ('both', 'old' or 'new') and ``old_<name>`` and ``new_<name>`` for
-    each total. A padded key is grouped as written and trimmed only for matching, so several
-    spellings can meet the same group of the other side; it is returned once for each side.
+    each of the SQL aggregates in ``totals``. A padded key is grouped as written and trimmed only for
+    matching, so several spellings can meet one group of the other side; it is returned for each side.
     """
-    groups = rows.groupBy("side", *keys).agg(*(value.alias(name) for name, value in totals.items()))
+    groups = rows.groupBy("side", *keys).agg(*(F.expr(f"{value} as {name}") for name, value in totals.items()))
 
     def one_side(side: str) -> DataFrame:
         own_columns = ["side", *totals, *([padded.column] if padded else [])]
-        return groups.where(is_side(side)).select(
-            *(F.trim(key).alias(key) if (key, side) == padded else key for key in keys),
-            *(F.col(name).alias(f"{side}_{name}") for name in own_columns),
+        return groups.where(is_side(side)).selectExpr(
+            *(f"trim({key}) as {key}" if (key, side) == padded else key for key in keys),
+            *(f"{name} as {side}_{name}" for name in own_columns),
         )
 
     lone_side = F.when(F.col("old_side").isNull(), NEW).when(F.col("new_side").isNull(), OLD)
@@ -56,5 +56,4 @@ def reconcile_totals(
         *(F.count_if(is_side(side)).alias(f"{side}_{counted}") for side in SIDES),
         *(total(signed(name)).alias(f"{name}_diff") for name in amounts),
     )
-    uneven = F.col(f"old_{counted}") != F.col(f"new_{counted}")
-    return groups.where(uneven | any_of(F.col(f"{name}_diff") != 0 for name in amounts))
+    return groups.where(any_of([f"old_{counted} != new_{counted}", *(f"{name}_diff != 0" for name in amounts)]))

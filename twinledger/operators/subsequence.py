@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from twinledger.functions.sides import NEW, OLD, SIDES, on_side
 from twinledger.operators import kernels
-from twinledger.operators.alignment import kernel_udf
 from twinledger.operators.line_order import LineOrder, tally
 from twinledger.sinks.workspace import checkpoint
 
@@ -21,13 +20,16 @@ def common_length(items: DataFrame, order: LineOrder, within: Sequence[str]) ->
     def measure(rows: DataFrame, part: LineOrder) -> DataFrame:
         if part.chunked:
             return _measure_in_tiles(part.scan(rows, [*within, "side"], place=tally()), keys, part.limit)
-        tile = kernel_udf(kernels.subsequence_tile, kernels.TILE_TYPE)
-        lists = rows.groupBy(*keys).agg(*_tag_lists())
-        return lists.select(*keys, tile(OLD, NEW)["common"].alias("common"))
+        lists = part.place(rows).groupBy(*keys).agg(*_tag_lists())
+        return lists.select(*keys, _tile(OLD, NEW)["common"].alias("common"))
 
     return order.divide(items, within, measure)
 
 
+def _tile(*columns: Column | str) -> Column:
+    return F.arrow_udf(kernels.subsequence_tiles, "matched binary, carries binary, common bigint")(*columns)
+
+
 def _tag_lists() -> list[Column]:
     entry = F.struct("line_no", "tag")
     return [F.sort_array(F.collect_list(on_side(side, entry)))["tag"].alias(side) for side in SIDES]
@@ -47,7 +49,6 @@ def _measure_in_tiles(items: DataFrame, keys: list[str], block_size: int) -> Dat
     state = blocks.select(*keys, "block").withColumns(
         {"matched": nothing, "carries": nothing, "common": F.lit(0).cast("bigint")}
     )
-    tile = kernel_udf(kernels.subsequence_tile, kernels.TILE_TYPE)
     on = [*keys, "block"]
     for turn in range(turns):
         met = blocks.select(*keys, (turn - F.col("block")).alias("block"), NEW)
@@ -59,6 +60,6 @@ def _measure_in_tiles(items: DataFrame, keys: list[str], block_size: int) -> Dat
             .join(handed_on, on, "left")
             .repartition(last_blocks[0] + 1, *on)
         )
-        result = tile(OLD, F.coalesce(NEW, F.array()), "matched", "carries")
+        result = _tile(OLD, F.coalesce(NEW, F.array()), "matched", "carries")
         state = checkpoint(tiles.select(*on, result.alias("tile")).select(*on, "tile.*"))
     return state.groupBy(*keys).agg(F.sum("common").alias("common"))

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinledger.functions.money import TOTAL, or_zero
+from twinledger.functions.money import TOTAL
 from twinledger.functions.sides import NEW, OLD, SIDES, any_of
 from twinledger.operators.reconcile import BOTH, PaddedKey, match_totals
 from twinledger.sources.tables import part_of, read_table
@@ -121,15 +121,14 @@ def reconcile_billing(report: BillingReport, postings: DataFrame, setup: DataFra
         types = part_of(setup, "parti_typ").where(F.col("process_type").isin(*report.process_types))
         rows = rows.join(types.select("parti_type"), "parti_type", "left_semi")
 
-    sums = {name: F.expr(f"sum({value})") for name, value in report.measures.items()}
-    if not report.counts:
-        sums = {name: or_zero(value) for name, value in sums.items()}
+    summed = "sum({})" if report.counts else "coalesce(sum({}), 0)"
+    sums = {name: summed.format(value) for name, value in report.measures.items()}
     groups = match_totals(rows, [*MARKET_PERIOD, *report.keys], sums, report.padded)
 
     compared = [name for name in report.measures if name not in report.not_compared]
-    differs = any_of(F.col(f"old_{name}") != F.col(f"new_{name}") for name in compared)
+    differs = any_of(f"old_{name} != new_{name}" for name in compared)
     shown = [name for name in report.measures if name not in report.not_shown]
-    return groups.where((F.col("presence") != BOTH) | differs).select(
+    return groups.where((F.col("presence") != BOTH) | differs).selectExpr(
         *MARKET_PERIOD,
         "presence",
         *report.code_columns,
@@ -137,13 +136,14 @@ def reconcile_billing(report: BillingReport, postings: DataFrame, setup: DataFra
     )
 
 
-def _measure_columns(report: BillingReport, name: str) -> list[Column]:
+def _measure_columns(report: BillingReport, name: str) -> list[str]:
     columns = {}
     if report.shows_sums:
-        shown = or_zero if report.counts else F.col
-        columns = {f"{side}_{name}": shown(f"{side}_{name}") for side in SIDES}
-    columns[f"{name}_diff"] = or_zero(f"old_{name}") - or_zero(f"new_{name}")
-    return [value.cast("bigint" if report.counts else TOTAL).alias(alias) for alias, value in columns.items()]
+        shown = "coalesce({}, 0)" if report.counts else "{}"
+        columns = {f"{side}_{name}": shown.format(f"{side}_{name}") for side in SIDES}
+    columns[f"{name}_diff"] = f"coalesce(old_{name}, 0) - coalesce(new_{name}, 0)"
+    data_type = "bigint" if report.counts else TOTAL
+    return [f"cast({value} as {data_type}) as {alias}" for alias, value in columns.items()]
 
 
 def _reconcile_tables(report: BillingReport, spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,18 +16,17 @@ from twinledger.sinks.reports import ReportFolder, csv_line
 from twinledger.sinks.workspace import checkpoint, output_folder
 from twinledger.sources.tables import read_table
 
+SORT_CODES = [f"code_{at}" for at in range(max(len(report.code_columns) for report in REPORTS))]
+
 
 def _as_lines(report: BillingReport, rows: DataFrame) -> DataFrame:
     """A report in the shape that all six share, so that one job computes and writes them together."""
-    nulls_last = (
-        F.struct(F.isnull(name).alias("missing"), F.col(name).alias("code")) for name in report.code_columns
-    )
-    return rows.select(
+    return rows.withColumn("line", csv_line(rows.columns)).selectExpr(
         *MARKET_PERIOD,
-        F.lit(report.name).alias("report"),
+        f"'{report.name}' as report",
         "presence",
-        F.array(*nulls_last).alias("codes"),
-        csv_line(rows.columns).alias("line"),
+        "line",
+        *(f"{code} as {name}" for name, code in zip_longest(SORT_CODES, report.code_columns, fillvalue="''")),
     )
 
 
@@ -43,7 +43,7 @@ def write_billing_reports(postings: DataFrame, setup: DataFrame, grid: DataFrame
 
     due = grid.withColumn("report", F.explode(F.lit([report.name for report in REPORTS])))
     folder = ReportFolder(path, (*MARKET_DAY, "report"))
-    folder.write_lines(lines.join(grid, list(MARKET_PERIOD)), due, sort_by=["codes", "presence"])
+    folder.write_lines(lines.join(grid, list(MARKET_PERIOD)), due, sort_by=[*SORT_CODES, "presence"])
 
     counts = lines.groupBy(*MARKET_PERIOD, "report").agg(
         F.count("*").alias("difference_rows"),

@@ -11,8 +11,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinledger.functions.sides import NEW, OLD, SIDES, on_side, other
-from twinledger.operators.alignment import forward_scan, is_leftover, is_pair, taken, taken_item
+from twinledger.functions.findings import as_row
+from twinledger.functions.sides import SIDES, on_side, other
+from twinledger.operators.alignment import forward_scan, is_leftover, is_pair, taken, with_item
 from twinledger.operators.line_order import LineOrder, by_file, group_max
 from twinledger.plans.csi import findings
 from twinledger.plans.csi.payments import by_section, in_payment
@@ -46,24 +47,14 @@ def is_comparable() -> Column:
 
 def scan_records(rows: DataFrame, order: LineOrder, within: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
     """The `forward_scan` of lists of records by their keys, with the taken record's columns on each take."""
-    carry = ["family", "record_key", "record", *carry]
-    items = rows.withColumn("sign", F.struct(F.col("record_key").alias("tag")))
-    return forward_scan(items, order, within, carry).withColumns(
-        {
-            "side": F.when(taken(OLD).isNull(), NEW).otherwise(OLD),
-            **{name: taken_item()[name] for name in ("line_no", *carry)},
-        }
-    )
-
-
-def pair_findings(layout: Layout) -> Column:
-    """The findings for the differing fields of a pair; null if there are none."""
-    return findings.differing_fields(layout, F.col("old.record"), F.col("new.record"))
+    fields = ["line_no", "family", "record_key", "record", *carry]
+    pieces = rows.selectExpr("*", f"array(struct({', '.join(fields)}, struct(record_key as tag) as sign)) as items")
+    return with_item(forward_scan(pieces, order, within), *fields)
 
 
 def _takes(rows: DataFrame, order: LineOrder) -> DataFrame:
     takes = scan_records(match_payments(rows, order).where(is_comparable()), order, PAYMENT)
-    return takes.withColumns({f"{side}_line_no": taken(side)["line_no"] for side in SIDES})
+    return takes.withColumns({f"{side}_line_no": taken(side, "line_no") for side in SIDES})
 
 
 def _compare_tables(comparison: Comparison, spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +93,7 @@ def csi_extra_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the records that one side of a matching payment or section lacks."""
 
     def extras(rows: DataFrame, order: LineOrder, layout: Layout) -> DataFrame:
-        found = F.inline(F.array(findings.extra_record(layout, is_leftover())))
+        found = as_row(findings.extra_record(layout, is_leftover()))
         return _takes(rows, order).where(~is_pair()).select(*COPY, "line_no", "section_path", found)
 
     return _compare_tables(extras, spark, data_dir).drop("document_number", "field_name")
@@ -112,8 +103,9 @@ def csi_field_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the fields that differ between paired CSI records, with their cause if it is known."""
 
     def fields(rows: DataFrame, order: LineOrder, layout: Layout) -> DataFrame:
-        changed = _takes(rows, order).where(is_pair() & layout.differ(F.col("old.record"), F.col("new.record")))
-        return changed.select("file_name", "old_line_no", "new_line_no", "section_path", F.inline(pair_findings(layout)))
+        found = F.inline(findings.differing_fields(layout))
+        changed = _takes(rows, order).where(is_pair() & findings.pair_differs(layout))
+        return changed.select("file_name", "old_line_no", "new_line_no", "section_path", found)
 
     return _compare_tables(fields, spark, data_dir).select(
         "file_name", "old_line_no", "field_name", "new_line_no", "section_path", "record_name",

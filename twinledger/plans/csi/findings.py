@@ -6,13 +6,16 @@ All expressions describe a row that has the ``side``, ``family``, ``record_key``
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from twinledger.functions.findings import text_struct
 from twinledger.functions.sides import SIDES, is_side, on_side, yes_no
-from twinledger.functions.text import chars, or_empty
-from twinledger.plans.csi.payments import in_payment
-from twinledger.sources.layouts import Layout, slice_of
+from twinledger.functions.text import chars
+from twinledger.plans.csi.payments import OUTSIDE
+from twinledger.sources.layouts import Layout
 
 FINDING = (
     "error_type", "error_description", "record_name", "document_number", "old_value", "new_value", "field_name",
@@ -25,14 +28,15 @@ MISSING_PAYMENT_CODE = "D_CSI_pymt"
 ZERO_PAYMENT_CODE = "D_CSI_72"
 ZERO_AMOUNT = "00000000000"
 
+# A colon before a value keeps spreadsheets from reading it as a number.
+TEXT_MARK = ":"
 
-def _finding(**values: Column) -> Column:
-    return F.struct(*(or_empty(values.get(name, F.lit(None))).alias(name) for name in FINDING))
+_finding = partial(text_struct, FINDING)
 
 
 def as_text(value: Column) -> Column:
-    """The value behind a colon, which keeps spreadsheets from reading it as a number."""
-    return F.concat(F.lit(":"), value.cast("string"))
+    """The value behind the `TEXT_MARK`."""
+    return F.concat(F.lit(TEXT_MARK), value)
 
 
 def _record_name() -> Column:
@@ -73,18 +77,19 @@ def extra_record(layout: Layout, leftover: Column) -> Column:
     )
 
 
-def differing_fields(layout: Layout, old: Column, new: Column) -> Column:
-    """The findings for the fields in which two paired records differ; null if there are none."""
+def pair_differs(layout: Layout) -> Column:
+    """Whether the records of a pair differ in a compared field."""
+    return layout.differ("old.record", "new.record")
 
-    def describe(rule: Column) -> Column:
-        return _finding(
-            error_type=rule["comment"],
-            error_description=rule["comment_desc"],
-            record_name=F.col("record_key"),
-            document_number=F.when(in_payment(), as_text(F.col("document"))),
-            old_value=as_text(slice_of(old, rule)),
-            new_value=as_text(slice_of(new, rule)),
-            field_name=rule["field_name"],
-        )
 
-    return F.transform(layout.differences(old, new), describe)
+def differing_fields(layout: Layout) -> Column:
+    """The findings for the fields in which the records of a pair differ; null if there are none."""
+    described = f"""
+        struct(coalesce(it.rule.comment, '') as error_type,
+               coalesce(it.rule.comment_desc, '') as error_description,
+               record_key as record_name,
+               if(document = {OUTSIDE}, '', '{TEXT_MARK}' || document) as document_number,
+               '{TEXT_MARK}' || it.old_value as old_value,
+               '{TEXT_MARK}' || it.new_value as new_value,
+               it.rule.field_name)"""
+    return layout.differences("old.record", "new.record", described)

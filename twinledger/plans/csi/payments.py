@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.functions.money import AMOUNT, TOTAL, amount, or_zero, total
-from twinledger.functions.sides import SIDES, is_side, other, own
+from twinledger.functions.sides import SIDES, other, own
 from twinledger.functions.text import number, unsigned
 from twinledger.operators.line_order import (
     LineOrder,
@@ -19,7 +19,7 @@ from twinledger.operators.line_order import (
     upcoming,
 )
 from twinledger.plans.csi.sections import family_records, sectioned_records
-from twinledger.plans.files.records import CAP, COPY, CSI, reject_reason
+from twinledger.plans.files.records import CAP, COPY, CSI, is_usable
 from twinledger.sources.layouts import Layout, csi_layout
 from twinledger.sources.tables import read_table
 
@@ -29,7 +29,7 @@ OUTSIDE = -1
 
 def in_payment() -> Column:
     """Whether a record of `with_payments` belongs to a payment."""
-    return F.col("document") != OUTSIDE
+    return F.expr(f"document != {OUTSIDE}")
 
 
 def with_payments(rows: DataFrame, order: LineOrder, layout: Layout) -> DataFrame:
@@ -39,7 +39,7 @@ def with_payments(rows: DataFrame, order: LineOrder, layout: Layout) -> DataFram
     ``occurrence`` tells a section's payments of one document apart, and ``rivals`` is the number of
     those on the other side.
     """
-    rows = rows.withColumn("usable", reject_reason(CSI, layout).isNull())
+    rows = rows.withColumn("usable", is_usable(CSI, layout))
     member = F.col("usable") & layout.type_is("in_group")
     rows = order.scan(rows, ["side", "section_path"], payment=tally(member & layout.type_is("group_end")))
     rows = rows.withColumn("payment", F.when(member, F.col("payment")).otherwise(OUTSIDE))
@@ -48,10 +48,10 @@ def with_payments(rows: DataFrame, order: LineOrder, layout: Layout) -> DataFram
     rows = order.scan(
         rows,
         ["side", "section_path", "payment"],
-        first_line_no=group_min(F.col("line_no")),
-        last=group_max(F.struct("line_no", "record_key")),
+        first_line_no=group_min("line_no"),
+        last=group_max("struct(line_no, record_key)"),
         docnum=group_max(F.when(docnum.isNotNull(), F.struct("line_no", docnum.alias("text")))),
-        records=group_count(F.lit(True)),
+        records=group_count(),
     )
     paid = F.col("payment") != OUTSIDE
     rows = rows.withColumns(
@@ -63,7 +63,7 @@ def with_payments(rows: DataFrame, order: LineOrder, layout: Layout) -> DataFram
     ).drop("payment", "last", "docnum")
 
     counts = {
-        f"{side}_{name}": fold(F.col("opens_payment") & is_side(side))
+        f"{side}_{name}": fold(f"opens_payment and side = '{side}'")
         for side in SIDES
         for name, fold in (("so_far", tally), ("payments", group_count))
     }
@@ -105,7 +105,7 @@ def check_batch_totals(lines: DataFrame, order: LineOrder, layout: Layout) -> Da
     """One row per batch trailer, with what it states and what the payment records before it add up to."""
     key = F.col("record_key")
     closes, pays = key == F.when(F.col("family") == CAP, "TBT").otherwise("CBT"), key == "CBR"
-    rows = family_records(lines, order).where(reject_reason(CSI, layout).isNull() & (closes | pays))
+    rows = family_records(lines, order).where(is_usable(CSI, layout) & (closes | pays))
     rows = order.scan(rows, ["side"], trailer=upcoming(F.when(closes, F.col("line_no"))))
     batches = rows.dropna(subset="trailer").groupBy(*COPY, F.col("trailer").alias("line_no")).agg(
         F.count_if(pays).alias("payments"),

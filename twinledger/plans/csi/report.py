@@ -16,7 +16,6 @@ from twinledger.plans.csi.differences import (
     Comparison,
     is_comparable,
     match_payments,
-    pair_findings,
     scan_records,
 )
 from twinledger.plans.csi.payments import by_section
@@ -30,6 +29,8 @@ from twinledger.sinks.workspace import checkpoint, output_folder
 from twinledger.sources.layouts import Layout, csi_layout
 from twinledger.sources.tables import read_table
 
+REPORT_ORDER = ("file_name", "document_number", "record_name", "field_name")
+
 
 def collect_findings(
     rows: DataFrame, order: LineOrder, layout: Layout, within: Sequence[str], carry: Sequence[str] = ()
@@ -41,7 +42,7 @@ def collect_findings(
     """
     lone_file = F.when(F.col("opens_file"), findings.missing_file())
     rows = rows.withColumn("finding", F.when(F.col("two_sided"), F.col("finding")).otherwise(lone_file))
-    takes = scan_records(rows.where(is_comparable() | F.isnotnull("finding")), order, within, ["finding", *carry])
+    takes = scan_records(rows.where(is_comparable() | F.isnotnull("finding")), order, within, ["finding", "two_sided", *carry])
 
     unpaired = F.array(F.coalesce("finding", findings.extra_record(layout, is_leftover())))
     date = findings.as_text(layout.flagged_field("is_csidate", "new.record"))
@@ -49,10 +50,11 @@ def collect_findings(
         *order.keys,
         "line_no",
         "family",
+        "two_sided",
         "section_path",
-        F.when(is_pair(), pair_findings(layout)).otherwise(unpaired).alias("findings"),
+        F.when(is_pair(), findings.differing_fields(layout)).otherwise(unpaired).alias("findings"),
         F.when(is_pair() & date.isNotNull(), F.struct("new.line_no", date.alias("date"))).alias("dated"),
-    ).where(F.isnotnull("dated") | ~is_pair() | layout.differ(F.col("old.record"), F.col("new.record")))
+    ).where(F.isnotnull("dated") | ~is_pair() | findings.pair_differs(layout))
 
 
 def report_rows(lines: DataFrame, order: LineOrder, layout: Layout, comparison: Comparison) -> DataFrame:
@@ -60,7 +62,8 @@ def report_rows(lines: DataFrame, order: LineOrder, layout: Layout, comparison:
     records = family_records(lines, order).where(F.col("two_sided") | F.col("opens_file"))
     takes = by_section(records, order, layout, lambda rows, part: comparison(rows, part, layout))
     takes = takes.withColumn("directory", F.regexp_extract("section_path", r"(?s)\A(.*)/", 1))
-    takes = order.scan(takes, ["directory"], dated=group_max(F.col("dated")))
+    takes = order.scan(takes, ["directory"], dated=group_max("dated"))
+    takes = takes.withColumn("family", F.expr("if(two_sided, family, '')"))  # a missing file shows only its name
     return takes.withColumns(recipient_columns()).select(
         *order.keys, or_empty("dated.date").alias("csi_date"), "pca", "airline", "family", F.inline("findings")
     )
@@ -83,7 +86,7 @@ def compare_csi_outputs(
         keys=[*MARKET_DAY, "file_name"],
         sizes=copies,
     )
-    return FileComparison(CSI, differences, listed(csi_rejects(lines, layout), copies))
+    return FileComparison(CSI, differences, listed(csi_rejects(lines, layout), copies), REPORT_ORDER)
 
 
 def csi_diff_report(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.functions.sides import SIDES, on_side, other, own
-from twinledger.functions.text import chars, or_empty
+from twinledger.functions.sql import one_of
 from twinledger.operators.line_order import Fold, LineOrder, by_file, group_min, latest, tally, upcoming
 from twinledger.plans.files.records import (
     CAP,
@@ -37,15 +37,14 @@ CAP_COMPANY = "AMEX"
 
 def recipient_columns() -> dict[str, Column]:
     """The card company (``pca``) and ``airline`` that a file's family and name imply, '' if none."""
-    name, is_dish = F.col("file_name"), F.col("family") == DISH
-    for_one_airline = name.startswith("c")
-    pca = (
-        F.when(F.col("family") == CAP, CAP_COMPANY)
-        .when(~is_dish | for_one_airline, "")
-        .when((F.length(name) == 12) & chars(name, 12, 12).isin("1", "2"), chars(name, 5, 8))
-        .when(F.length(name).isin(7, 8, 12, 13), chars(name, 1, 2))
-    )
-    return {"pca": or_empty(pca), "airline": or_empty(F.when(is_dish & for_one_airline, F.right(name, F.lit(3))))}
+    pca = f"""
+        case when family = '{CAP}' then '{CAP_COMPANY}'
+             when family != '{DISH}' or startswith(file_name, 'c') then ''
+             when length(file_name) = 12 and right(file_name, 1) in ('1', '2') then substr(file_name, 5, 4)
+             when length(file_name) in (7, 8, 12, 13) then substr(file_name, 1, 2)
+             else '' end"""
+    airline = f"if(family = '{DISH}' and startswith(file_name, 'c'), right(file_name, 3), '')"
+    return {"pca": F.expr(pca), "airline": F.expr(airline)}
 
 
 def family_records(lines: DataFrame, order: LineOrder) -> DataFrame:
@@ -59,50 +58,49 @@ def family_records(lines: DataFrame, order: LineOrder) -> DataFrame:
     openings = {f"{side}_opening": group_min(on_side(side, opening)) for side in SIDES}
     rows = order.scan(records, [], **openings).withColumns(
         {
-            "family": family_of(own("opening")["record_key"]),
-            "opens_file": F.col("line_no") == own("opening")["line_no"],
-            "two_sided": family_of(other("opening")["record_key"]) != NO_FAMILY,
+            "family": family_of(own("opening.record_key")),
+            "opens_file": F.col("line_no") == own("opening.line_no"),
+            "two_sided": family_of(other("opening.record_key")) != NO_FAMILY,
         }
     )
     return rows.where(F.col("family") != NO_FAMILY).drop(*openings)
 
 
-def _cap_paths() -> tuple[dict[str, Fold], Column]:
+def _cap_paths() -> tuple[dict[str, Fold], str]:
     """The running values for cap files, given ``merchant`` and ``visit``, and the path they lead to."""
-    key, merchant, visit = F.col("record_key"), F.col("merchant"), F.col("visit")
-    batch = F.concat_ws("#", F.concat(F.lit("TBT"), merchant), F.when(visit > 1, visit.cast("string")))
-    trailer = F.when(key == "TBT", F.concat(batch, F.lit("/TBT"), merchant))
-    details = F.when(key == "TBT", F.concat(batch, F.lit("/"), merchant, F.lit("Detail")))
-    folds = {"open_path": latest(trailer.when(key == "TFS", "TFS")), "detail_path": upcoming(details)}
-    return folds, F.coalesce(F.when(key.isin(*DETAIL_KEYS), F.col("detail_path")), "open_path", F.lit("TFH"))
+    batch = "'TBT' || merchant || if(visit > 1, '#' || visit, '')"
+    folds = {
+        "open_path": latest(f"case record_key when 'TBT' then {batch} || '/TBT' || merchant when 'TFS' then 'TFS' end"),
+        "detail_path": upcoming(f"if(record_key = 'TBT', {batch} || '/' || merchant || 'Detail', null)"),
+    }
+    return folds, f"coalesce(if({one_of('record_key', DETAIL_KEYS)}, detail_path, null), open_path, 'TFH')"
 
 
-def _dish_paths() -> tuple[dict[str, Fold], Column]:
+def _dish_paths() -> tuple[dict[str, Fold], str]:
     """The running values for dish files, and the path they lead to. A header resets all below it."""
-    key, place = F.col("record_key"), F.col("place_key")
+    has_place = one_of("record_key", [*TRANSMISSION_KEYS, *INVOICE_KEYS, *BATCH_KEYS, *DETAIL_KEYS])
     folds = {
-        "transmission": tally(key == "CFH"),
-        "invoice": latest(F.when(key == "CIH", chars("record", 12, 16)).when(key == "CFH", "")),
-        "batch": latest(F.when(key == "CBH", chars("record", 55, 62)).when(key.isin("CFH", "CIH"), "")),
-        "place_key": latest(F.when(key.isin(*TRANSMISSION_KEYS, *INVOICE_KEYS, *BATCH_KEYS, *DETAIL_KEYS), key)),
+        "transmission": tally("record_key = 'CFH'"),
+        "invoice": latest("case record_key when 'CIH' then substr(record, 12, 5) when 'CFH' then '' end"),
+        "batch": latest("if(record_key = 'CBH', substr(record, 55, 8), if(record_key in ('CFH', 'CIH'), '', null))"),
+        "place": latest(f"if({has_place}, record_key, null)"),
     }
-    return folds, F.concat_ws(
-        "/",
-        F.concat(F.lit("CFH-"), F.col("transmission").cast("string")),
-        F.when(~place.isin(*TRANSMISSION_KEYS), F.concat(F.lit("CIH-"), "invoice")),
-        F.when(place.isin(*BATCH_KEYS, *DETAIL_KEYS), F.concat(F.lit("CBH-"), "batch")),
-        F.when(place.isin(*DETAIL_KEYS), "detail").otherwise(F.lower(place)),
-    )
+    path = f"""
+        concat_ws('/',
+            'CFH-' || transmission,
+            if({one_of("place", TRANSMISSION_KEYS)}, null, 'CIH-' || invoice),
+            if({one_of("place", [*BATCH_KEYS, *DETAIL_KEYS])}, 'CBH-' || batch, null),
+            if({one_of("place", DETAIL_KEYS)}, 'detail', lower(place)))"""
+    return folds, path
 
 
 def sectioned_records(records: DataFrame, order: LineOrder) -> DataFrame:
     """Add the ``section_path`` to `family_records`."""
-    closes_batch = F.col("record_key") == "TBT"
-    rows = records.withColumn("merchant", or_empty(F.when(closes_batch, F.trim(chars("record", 13, 27)))))
-    rows = order.scan(rows, ["side", "merchant"], visit=tally(closes_batch))
+    rows = records.selectExpr("*", "if(record_key = 'TBT', trim(substr(record, 13, 15)), '') as merchant")
+    rows = order.scan(rows, ["side", "merchant"], visit=tally("record_key = 'TBT'"))
     (cap_folds, cap_path), (dish_folds, dish_path) = _cap_paths(), _dish_paths()
-    path = F.when(F.col("family") == CAP, cap_path).otherwise(dish_path)
-    return order.scan(rows, ["side"], **cap_folds, **dish_folds).select(*records.columns, path.alias("section_path"))
+    rows = order.scan(rows, ["side"], **cap_folds, **dish_folds)
+    return rows.selectExpr(*records.columns, f"if(family = '{CAP}', {cap_path}, {dish_path}) as section_path")
 
 
 def _split_family(family: str, spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:

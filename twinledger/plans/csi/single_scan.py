@@ -14,7 +14,7 @@ from twinledger.functions.sides import NEW, OLD, SIDES, is_side, other
 from twinledger.operators.alignment import forward_scan, is_leftover, is_pair, taken
 from twinledger.operators.line_order import LineOrder, by_file, group_max, group_min, latest, tally
 from twinledger.plans.csi import findings
-from twinledger.plans.csi.payments import in_payment
+from twinledger.plans.csi.payments import OUTSIDE
 from twinledger.plans.csi.report import collect_findings, report_rows
 from twinledger.sources.layouts import Layout, csi_layout
 from twinledger.sources.tables import read_table
@@ -27,20 +27,19 @@ def _merge_sections(items: DataFrame, order: LineOrder) -> DataFrame:
     head, and the lower document number decides which of the two is missing on the other side.
     """
     items = order.scan(items, ["side", "section_path", "first_line_no"], position=tally())
-    rest_of_payment = F.when(in_payment(), F.col("records") - F.col("position") + 1).otherwise(1)
-    sign = F.struct(F.col("record_key").alias("tag"), F.col("document").alias("rank"), rest_of_payment.alias("span"))
-    takes = forward_scan(items.withColumn("sign", sign), order, ["section_path"], ["last_key"])
+    rest_of_payment = f"int(if(document = {OUTSIDE}, 1, records - position + 1))"
+    sign = f"struct(record_key as tag, document as rank, {rest_of_payment} as span)"
+    pieces = items.selectExpr("*", f"array(struct(line_no, {sign} as sign, last_key)) as items")
+    takes = forward_scan(pieces, order, ["section_path"])
 
-    take = F.struct(
-        "step",
-        "status",
-        F.col("old.sign.tag").eqNullSafe(F.col("new.sign.tag")).alias("alike"),
-        F.concat_ws("-", "old.sign.tag", "old.last_key").alias("old_key_range"),
+    take = F.expr(
+        """struct(step, status, old.sign.tag <=> new.sign.tag as alike,
+                  old.sign.tag || '-' || old.last_key as old_key_range)"""
     )
-    heads = F.create_map(F.lit(OLD), taken(OLD)["line_no"], F.lit(NEW), taken(NEW)["line_no"])
+    heads = F.create_map(F.lit(OLD), taken(OLD, "line_no"), F.lit(NEW), taken(NEW, "line_no"))
     takes = takes.select(*order.keys, F.explode(heads).alias("side", "line_no"), take.alias("take"))
     marked = items.join(takes, [*order.keys, "side", "line_no"], "left").withColumn("heads", F.isnotnull("take"))
-    return order.scan(marked, ["side", "section_path"], take=latest(F.col("take"))).select("*", "take.*")
+    return order.scan(marked, ["side", "section_path"], take=latest("take")).select("*", "take.*")
 
 
 def _in_file_order(rows: DataFrame, order: LineOrder, layout: Layout) -> DataFrame:

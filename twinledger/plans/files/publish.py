@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from twinledger.concurrency import together
 from twinledger.scope import MARKET_DAY
 from twinledger.sinks.reports import ReportFolder
 from twinledger.sinks.stored_table import StoredTable
@@ -18,6 +19,7 @@ class FileComparison(NamedTuple):
     output_group: str
     differences: DataFrame
     rejects: DataFrame
+    sort_by: tuple[str, ...]
 
     def folder(self, out_dir: str) -> ReportFolder:
         """Where the reports on this kind of file go."""
@@ -26,8 +28,12 @@ class FileComparison(NamedTuple):
     def publish(self, due: DataFrame, out_dir: str) -> DataFrame:
         """Replace the reports and quarantined records of the markets and days in ``due``."""
         path = f"{out_dir}/tables/{self.output_group.lower()}_quarantine"
-        StoredTable(due.sparkSession, path, key=MARKET_DAY).upsert(self.rejects, cleared=due)
-        differences = checkpoint(self.differences)
-        shown = [name for name in differences.columns if name not in MARKET_DAY]
-        self.folder(out_dir).write(differences, due, sort_by=shown, header=True)
-        return differences
+        quarantine = StoredTable(due.sparkSession, path, key=MARKET_DAY)
+
+        def report() -> DataFrame:
+            differences = checkpoint(self.differences)
+            self.folder(out_dir).write(differences, due, sort_by=self.sort_by, header=True)
+            return differences
+
+        steps = together(due.sparkSession, report=report, rejects=lambda: quarantine.upsert(self.rejects, due))
+        return steps["report"]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinledger.functions.text import chars, has_text, stripped
+from twinledger.functions.text import leading_chars, with_record
 from twinledger.sinks.stored_table import StoredTable
 from twinledger.sources.layouts import Layout
 
@@ -18,6 +18,9 @@ COPY = ("file_name", "side")
 # A record of at most this many characters has no content to compare.
 SHORT_LENGTHS = {HOT: 17, CSI: 3}
 
+# The first HOT record that starts with this begins an appendix, which is no part of the content.
+APPENDIX = "A"
+
 CAP = "cap"
 DISH = "dish"
 NO_FAMILY = "other"
@@ -26,30 +29,26 @@ NO_FAMILY = "other"
 FAMILY_HEADERS = {CAP: "TFH", DISH: "CFH"}
 
 
-def _records(lines: DataFrame) -> DataFrame:
-    return lines.where(has_text("line")).withColumn("record", stripped("line")).drop("line")
+def _records(lines: DataFrame, key: str) -> DataFrame:
+    return with_record(lines).where("record != ''").selectExpr("*", f"{key} as record_key")
 
 
 def hot_records(lines: DataFrame) -> DataFrame:
     """The non-blank HOT lines as stripped ``record`` text with a ``record_key`` such as BKS24."""
-    return _records(lines).withColumn("record_key", F.concat(chars("record", 1, 3), chars("record", 12, 13)))
+    return _records(lines, "substr(record, 1, 3) || substr(record, 12, 2)")
 
 
 def csi_records(lines: DataFrame) -> DataFrame:
     """The non-blank CSI lines as stripped ``record`` text with a ``record_key`` such as CBR."""
-    return _records(lines).withColumn("record_key", chars("record", 1, 3))
-
+    return _records(lines, "substr(record, 1, 3)")
 
-def ends_hot_file() -> Column:
-    """Whether a HOT record begins the appendix, which is no part of the file's content."""
-    return F.col("record").startswith("A")
 
-
-def before_appendix(chosen: DataFrame, records: DataFrame) -> DataFrame:
-    """Those of the ``chosen`` HOT records that precede their file's appendix among all ``records``."""
-    ends = records.where(ends_hot_file()).groupBy(*COPY).agg(F.min("line_no").alias("appendix_at"))
+def before_appendix(chosen: DataFrame, lines: DataFrame) -> DataFrame:
+    """Those of the ``chosen`` HOT records that precede their file's appendix in ``lines``."""
+    appendices = lines.where(leading_chars("line", 1) == APPENDIX)
+    ends = appendices.groupBy(*COPY).agg(F.min("line_no").alias("appendix_at"))
     located = chosen.join(ends, list(COPY), "left")
-    return located.where(F.isnull("appendix_at") | (F.col("line_no") < F.col("appendix_at"))).drop("appendix_at")
+    return located.where("appendix_at is null or line_no < appendix_at").drop("appendix_at")
 
 
 def family_of(first_key: Column) -> Column:
@@ -63,8 +62,8 @@ def family_of(first_key: Column) -> Column:
 
 def csi_families(lines: DataFrame) -> DataFrame:
     """The ``family`` of every copy of a CSI file, also of one that has only blank lines."""
-    key = chars(stripped("line"), 1, 3)
-    first_lines = {NO_FAMILY: has_text("line"), **{name: key == header for name, header in FAMILY_HEADERS.items()}}
+    key = leading_chars("line", 3)
+    first_lines = {NO_FAMILY: key != "", **{name: key == header for name, header in FAMILY_HEADERS.items()}}
     # Comparing first line numbers keeps this a hash aggregation; picking the first text would sort.
     firsts = lines.groupBy(*COPY).agg(
         *(F.min(F.when(condition, F.col("line_no"))).alias(name) for name, condition in first_lines.items())
@@ -75,8 +74,16 @@ def csi_families(lines: DataFrame) -> DataFrame:
 
 def reject_reason(output_group: str, layout: Layout) -> Column:
     """Why a record cannot be compared: 'short' or 'unknown_key'; null if it can."""
-    too_short = F.length("record") <= SHORT_LENGTHS[output_group]
-    return F.when(too_short, "short").when(~layout.knows(), "unknown_key")
+    return F.when(_is_short(output_group), "short").when(~layout.knows(), "unknown_key")
+
+
+def is_usable(output_group: str, layout: Layout) -> Column:
+    """Whether a record has no `reject_reason`."""
+    return layout.knows() & ~_is_short(output_group)
+
+
+def _is_short(output_group: str) -> Column:
+    return F.expr(f"substr(record, {SHORT_LENGTHS[output_group] + 1}, 1) = ''")
 
 
 def store_sections(sectioned: DataFrame, lines: DataFrame, path: str) -> DataFrame:

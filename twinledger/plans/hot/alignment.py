@@ -7,87 +7,85 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinledger.functions.sides import NEW, OLD, SIDES, on_side
-from twinledger.functions.text import or_empty
-from twinledger.operators.alignment import forward_scan, is_pair, taken, taken_item
-from twinledger.operators.kernels import NEW_EXTRA, OLD_EXTRA, PAIR
+from twinledger.functions.sides import SIDES, on_side
+from twinledger.operators.alignment import NEW_EXTRA, OLD_EXTRA, PAIR, forward_scan, is_pair, taken, with_item
 from twinledger.operators.line_order import LineOrder, Transform, by_file, group_count, tally
 from twinledger.operators.subsequence import common_length
-from twinledger.plans.files.records import HOT, hot_records, reject_reason
-from twinledger.plans.hot.sections import SECTION, by_section
+from twinledger.plans.files.records import HOT, hot_records, is_usable
+from twinledger.plans.hot.sections import SECTION, by_section, gather_pieces
 from twinledger.sources.layouts import Layout, hot_layout
 from twinledger.sources.tables import read_table
 
-# All that alignment needs to know of a record; its text can stay behind.
-TRAITS = ("record_key", "usable", "trnc", "cancelled")
+KEY_LENGTH = 5
 
+USABLE_ITEMS = "filter(items, item -> item.sign is not null)"
 
-def typed_records(lines: DataFrame, layout: Layout) -> DataFrame:
-    """HOT records with their `TRAITS`. ``trnc`` is the transaction code, '' for types without one."""
-    return hot_records(lines).withColumns(
-        {
-            "usable": reject_reason(HOT, layout).isNull(),
-            "trnc": or_empty(layout.field("TRNC")),
-            "cancelled": layout.cancelled(),
-        }
-    )
+
+def signed_pieces(lines: DataFrame, order: LineOrder, layout: Layout, keep: Sequence[str] = ()) -> DataFrame:
+    """Pieces whose items have a ``sign`` for alignment, unless they are rejects.
+
+    Records are alike if they agree in their key and, where their type has one, their transaction code.
+    """
+    tag = F.concat_ws("", "record_key", layout.field("TRNC"))
+    sign = F.when(is_usable(HOT, layout), F.struct(tag.alias("tag"), layout.cancelled().alias("void")))
+    return gather_pieces(hot_records(lines).withColumn("sign", sign), order, ["sign", *keep])
 
 
-def comparable(rows: DataFrame) -> DataFrame:
-    """The usable records of the sections that both sides have."""
-    return rows.where(F.col("matched") & F.col("usable"))
+def comparable(pieces: DataFrame) -> DataFrame:
+    """The pieces of the sections that both sides have, without their rejects."""
+    return pieces.where("matched").withColumn("items", F.expr(USABLE_ITEMS))
 
 
-def scan_sections(rows: DataFrame, order: LineOrder, carry: Sequence[str] = ()) -> DataFrame:
-    """The `forward_scan` of each section, in which records are alike if key and transaction code are."""
-    sign = F.struct(F.concat("record_key", "trnc").alias("tag"), F.col("cancelled").alias("void"))
-    takes = forward_scan(rows.withColumn("sign", sign), order, SECTION, ["record_key", *carry])
-    return takes.withColumns({name: taken_item()[name] for name in ("line_no", "record_key", *carry)})
+def scan_sections(pieces: DataFrame, order: LineOrder) -> DataFrame:
+    """The `forward_scan` of each section, with the ``line_no``, ``sign`` and ``record_key`` taken."""
+    takes = with_item(forward_scan(pieces, order, [*SECTION, "matched"]), "line_no", "sign")
+    return takes.selectExpr("*", f"substr(sign.tag, 1, {KEY_LENGTH}) as record_key")
 
 
-def align_sequential(rows: DataFrame, order: LineOrder) -> DataFrame:
+def align_sequential(pieces: DataFrame, order: LineOrder) -> DataFrame:
     """The takes of the forward scan, with the line numbers of the records taken."""
-    return scan_sections(comparable(rows), order).select(
-        *order.keys,
-        *SECTION,
-        "step",
-        "status",
-        "record_key",
-        *(taken(side)["line_no"].alias(f"{side}_line_no") for side in SIDES),
-    )
+    line_numbers = (taken(side, "line_no").alias(f"{side}_line_no") for side in SIDES)
+    takes = scan_sections(comparable(pieces), order)
+    return takes.select(*order.keys, *SECTION, "step", "status", "record_key", *line_numbers)
 
 
-def align_keyed(rows: DataFrame, order: LineOrder) -> DataFrame:
+def align_keyed(pieces: DataFrame, order: LineOrder) -> DataFrame:
     """Pair the n-th old with the n-th new record of each key and transaction code."""
-    kind = [*SECTION, "record_key", "trnc"]
-    slot = [*order.keys, *kind, "occurrence"]
-    status = F.when(F.isnull("new_line_no"), OLD_EXTRA).when(F.isnull("old_line_no"), NEW_EXTRA).otherwise(PAIR)
+    section = [*order.keys, *SECTION]
+    records = comparable(pieces).select(*section, "side", F.inline("items")).select(*section, "side", "line_no", "sign.tag")
     return (
-        order.scan(comparable(rows), [*kind, "side"], occurrence=tally())
-        .groupBy(*slot)
+        order.scan(records, [*SECTION, "tag", "side"], occurrence=tally())
+        .groupBy(*section, "tag", "occurrence")
         .agg(*(F.max(on_side(side, "line_no")).alias(f"{side}_line_no") for side in SIDES))
-        .select(*slot, status.alias("status"), "old_line_no", "new_line_no")
+        .selectExpr(
+            *section,
+            f"substr(tag, 1, {KEY_LENGTH}) as record_key",
+            f"substr(tag, {KEY_LENGTH + 1}) as trnc",
+            "occurrence",
+            f"""case when new_line_no is null then '{OLD_EXTRA}' when old_line_no is null then '{NEW_EXTRA}'
+                else '{PAIR}' end as status""",
+            "old_line_no",
+            "new_line_no",
+        )
     )
 
 
-def align_minimal(rows: DataFrame, order: LineOrder) -> DataFrame:
+def align_minimal(pieces: DataFrame, order: LineOrder) -> DataFrame:
     """For each section in which the forward scan finds extras, the fewest that would explain it."""
-    takes = order.scan(scan_sections(comparable(rows), order), SECTION, scan_extras=group_count(~is_pair()))
+    takes = order.scan(scan_sections(comparable(pieces), order), SECTION, scan_extras=group_count(~is_pair()))
     section = [*SECTION, "old_size", "new_size", "scan_extras"]
-    items = F.explode(F.create_map(F.lit(OLD), taken(OLD), F.lit(NEW), taken(NEW))).alias("side", "item")
-    tags = (
-        takes.where(F.col("scan_extras") > 0)
-        .select(*order.keys, *section, items)
-        .where(F.isnotnull("item"))
-        .select(*order.keys, *section, "side", "item.line_no", "item.sign.tag")
+    items = (
+        F.struct(F.lit(side).alias("side"), taken(side, "line_no").alias("line_no"), taken(side, "sign.tag").alias("tag"))
+        for side in SIDES
     )
-    return common_length(tags, order, section).select(
+    tags = takes.where("scan_extras > 0").select(*order.keys, *section, F.inline(F.array(*items))).dropna()
+    return common_length(tags, order, section).selectExpr(
         *order.keys,
         *SECTION,
-        F.col("old_size").alias("old_records"),
-        F.col("new_size").alias("new_records"),
+        "old_size as old_records",
+        "new_size as new_records",
         "common",
-        (F.col("old_size") + F.col("new_size") - 2 * F.col("common")).alias("minimal_extras"),
+        "old_size + new_size - 2 * common as minimal_extras",
         "scan_extras",
     )
 
@@ -95,7 +93,7 @@ def align_minimal(rows: DataFrame, order: LineOrder) -> DataFrame:
 def _align_tables(align: Transform, spark: SparkSession, data_dir: str) -> DataFrame:
     layout = hot_layout(spark, data_dir)
     lines = read_table(spark, data_dir, "hot_lines")
-    return by_file(lines, lambda part, order: by_section(typed_records(part, layout), order, TRAITS, align))
+    return by_file(lines, lambda part, order: by_section(signed_pieces(part, order, layout), order, align))
 
 
 def hot_align_sequential(spark: SparkSession, data_dir: str) -> DataFrame:

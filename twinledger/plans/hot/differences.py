@@ -6,18 +6,20 @@ A difference is *known* if it carries a comment, which names a change that was m
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinledger.functions.findings import as_row, text_struct
 from twinledger.functions.sides import NEW, OLD, is_side, yes_no
+from twinledger.functions.sql import Expression, one_of
 from twinledger.functions.text import or_empty
-from twinledger.operators.alignment import is_leftover, is_pair, taken_item
-from twinledger.operators.kernels import OLD_EXTRA
+from twinledger.operators.alignment import is_leftover, is_pair
 from twinledger.operators.line_order import LineOrder, by_file, group_max, group_min
-from twinledger.plans.hot.alignment import TRAITS, comparable, scan_sections, typed_records
+from twinledger.plans.hot.alignment import KEY_LENGTH, USABLE_ITEMS, comparable, scan_sections, signed_pieces
 from twinledger.plans.hot.sections import SECTION, by_section
-from twinledger.sources.layouts import Layout, hot_layout, slice_of
+from twinledger.sources.layouts import Layout, hot_layout
 from twinledger.sources.tables import read_table
 
 # Known differences that the layout cannot express, with their codes: fare and name records that the
@@ -30,122 +32,110 @@ EXTENDED_FIELD_CODE = "D_HOT_69"
 AIRLINE_PREFIX = "air:"
 
 FINDING = ("record_key", "field_name", "old_value", "new_value", "comment")
+finding = partial(text_struct, FINDING)
 
 Comparison = Callable[[DataFrame, LineOrder, Layout], DataFrame]
 
 
-def finding(**values: Column) -> Column:
-    """A struct of the `FINDING` columns, with '' for whatever is not given or null."""
-    return F.struct(*(or_empty(values.get(name, F.lit(None))).alias(name) for name in FINDING))
-
-
-def one_sided(in_old: Column, comment: Column | None = None) -> Column:
+def one_sided(in_old: Column, comment: Expression = "''") -> Column:
     """The finding that only one side has something."""
-    values = {"old_value": yes_no(in_old), "new_value": yes_no(~in_old)}
-    return finding(**values) if comment is None else finding(**values, comment=comment)
+    return finding(old_value=yes_no(in_old), new_value=yes_no(~in_old), comment=comment)
 
 
 def is_unexplained() -> Column:
     """Whether no known difference accounts for a finding."""
-    return F.col("comment") == ""
+    return F.expr("comment = ''")
+
+
+def _leftover_finding(layout: Layout) -> Column:
+    return one_sided(is_side(OLD), F.when(F.col("sign.void"), layout.type_text("record_comment")))
 
 
 def extra_finding(layout: Layout) -> Column:
     """The finding for a take that is not a pair."""
-    key, record, type_comment = F.col("record_key"), F.col("record"), layout.type_text("record_comment")
-    cancelled = taken_item()["sign"]["void"]
-    faces_cancelled = layout.type_is("check_canx") & F.col("old.sign.void")
-    dropped = F.when(key.isin(*DROPPED_RECORDS), DROPPED_RECORD_CODE)
-    return (
-        F.when(is_leftover(), one_sided(F.col("status").startswith(OLD), F.when(cancelled, type_comment)))
-        .when(
-            F.col("status") == OLD_EXTRA,
-            finding(record_key=key, old_value=record, new_value=F.lit("N"), comment=dropped),
-        )
-        .otherwise(
-            finding(
-                record_key=key,
-                old_value=F.lit("N"),
-                new_value=record,
-                comment=F.when(cancelled | faces_cancelled, type_comment),
-            )
-        )
+    lost = finding(
+        record_key="record_key",
+        old_value="old.record",
+        new_value="'N'",
+        comment=f"if({one_of('record_key', DROPPED_RECORDS)}, '{DROPPED_RECORD_CODE}', '')",
     )
+    over_cancellation = F.col("sign.void") | (layout.type_is("check_canx") & F.col("old.sign.void"))
+    added = finding(
+        record_key="record_key",
+        old_value="'N'",
+        new_value="new.record",
+        comment=F.when(over_cancellation, layout.type_text("record_comment")),
+    )
+    return F.when(is_leftover(), _leftover_finding(layout)).when(is_side(OLD), lost).otherwise(added)
+
+
+def pair_differs(layout: Layout) -> Column:
+    """Whether the records of a pair differ in a compared field."""
+    return layout.differ("old.record", "new.record")
 
 
 def field_findings(layout: Layout) -> Column:
     """The findings for the differing fields of a pair, as an array; null if there are none."""
-    old_record, new_record = F.col("old.record"), F.col("new.record")
-
-    def describe(rule: Column) -> Column:
-        old, new = slice_of(old_record, rule), slice_of(new_record, rule)
-        as_declared = (F.coalesce(rule["old_value"], old) == old) & (F.coalesce(rule["new_value"], new) == new)
-        extended = (rule["field_name"] == EXTENDED_FIELD) & new.contains(F.trim(old))
-        return finding(
-            record_key=F.col("record_key"),
-            field_name=rule["field_name"],
-            old_value=old,
-            new_value=new,
-            comment=F.when(extended, EXTENDED_FIELD_CODE).when(as_declared, rule["comment"]),
-        )
-
-    return F.transform(layout.differences(old_record, new_record), describe)
-
-
-def _with_spokesman(rows: DataFrame, order: LineOrder) -> DataFrame:
-    """Mark the record that ``speaks`` for a one-sided section: its first cancelled, else its first."""
-    rows = order.scan(rows, SECTION, first_cancelled=group_min(F.when(F.col("cancelled"), F.col("line_no"))))
-    return rows.withColumn(
-        "speaks", ~F.col("matched") & (F.col("line_no") == F.coalesce("first_cancelled", "first_line_no"))
+    described = f"""
+        struct(record_key, it.rule.field_name, it.old_value, it.new_value,
+               case when it.rule.field_name = '{EXTENDED_FIELD}' and contains(it.new_value, trim(it.old_value))
+                    then '{EXTENDED_FIELD_CODE}'
+                    when it.rule.old_value != it.old_value or it.rule.new_value != it.new_value then ''
+                    else coalesce(it.rule.comment, '') end as comment)"""
+    return layout.differences("old.record", "new.record", described)
+
+
+def _with_spokesman(pieces: DataFrame, order: LineOrder) -> DataFrame:
+    """Add the item that speaks for a one-sided section: its first cancelled record, else its first."""
+    first_void = "if(matched, null, get(filter(items, item -> item.sign.void), 0))"
+    return order.scan(pieces, SECTION, first_void=group_min(first_void)).selectExpr(
+        "*", "if(not matched and line_no = first_line_no, coalesce(first_void, items[0]), null) as spokesman"
     )
 
 
-def paired_records(rows: DataFrame, order: LineOrder) -> DataFrame:
-    """The pairs of the forward scan, with the text of both records."""
-    return scan_sections(comparable(rows), order, ["record"]).where(is_pair())
-
+def paired_records(pieces: DataFrame, order: LineOrder) -> DataFrame:
+    """The pairs of the forward scan."""
+    return scan_sections(comparable(pieces), order).where(is_pair())
 
-def _pair_differs(layout: Layout) -> Column:
-    return layout.differ(F.col("old.record"), F.col("new.record"))
 
-
-def missing_sections(rows: DataFrame, order: LineOrder, layout: Layout) -> DataFrame:
+def missing_sections(pieces: DataFrame, order: LineOrder, layout: Layout) -> DataFrame:
     """One finding for each section that the other side lacks."""
-    lone = _with_spokesman(rows.where(~F.col("matched")), order).where("speaks")
-    found = one_sided(is_side(OLD), F.when(F.col("cancelled"), layout.type_text("record_comment")))
-    return lone.select(*order.keys, *SECTION, F.inline(F.array(found)))
+    lone = _with_spokesman(pieces.where("not matched"), order).where("spokesman is not null")
+    lone = lone.selectExpr("*", "spokesman.sign", f"substr(spokesman.sign.tag, 1, {KEY_LENGTH}) as record_key")
+    return lone.select(*order.keys, *SECTION, as_row(_leftover_finding(layout)))
 
 
-def extra_records(rows: DataFrame, order: LineOrder, layout: Layout) -> DataFrame:
+def extra_records(pieces: DataFrame, order: LineOrder, layout: Layout) -> DataFrame:
     """One finding for each record that the forward scan leaves without a partner."""
-    extras = scan_sections(comparable(rows), order, ["record"]).where(~is_pair())
-    return extras.select(*order.keys, *SECTION, "step", F.inline(F.array(extra_finding(layout))))
+    extras = scan_sections(comparable(pieces), order).where(~is_pair())
+    return extras.select(*order.keys, *SECTION, "step", as_row(extra_finding(layout)))
 
 
-def field_differences(rows: DataFrame, order: LineOrder, layout: Layout) -> DataFrame:
+def field_differences(pieces: DataFrame, order: LineOrder, layout: Layout) -> DataFrame:
     """One finding for each field that differs between paired records."""
-    line_numbers = (F.col(f"{side}.line_no").alias(f"{side}_line_no") for side in (OLD, NEW))
-    changed = paired_records(rows, order).where(_pair_differs(layout))
+    line_numbers = (F.expr(f"{side}.line_no as {side}_line_no") for side in (OLD, NEW))
+    changed = paired_records(pieces, order).where(pair_differs(layout))
     return changed.select(*order.keys, *SECTION, *line_numbers, F.inline(field_findings(layout)))
 
 
 def _airline_claim(layout: Layout) -> Column:
     """For a pair that names an airline, a struct whose greatest value is its agent's last claim."""
-    airline = layout.flagged_field("is_airline")
+    airline = layout.flagged_field("is_airline", "old.record")
     claim = F.struct("section_name", "line_no", F.concat(F.lit(AIRLINE_PREFIX), airline).alias("code"))
-    return F.when(is_pair() & airline.isNotNull(), claim)
+    return F.when(is_pair() & F.isnotnull(airline), claim)
 
 
-def _notable_takes(rows: DataFrame, order: LineOrder, layout: Layout) -> DataFrame:
+def _notable_takes(pieces: DataFrame, order: LineOrder, layout: Layout) -> DataFrame:
     """The takes that have ``findings`` or an ``airline`` claim, for all kinds of finding in one pass.
 
     A one-sided section enters the scan as the one record that speaks for it. That record comes out
     as a leftover, which is reported just as a missing section is.
     """
-    rows = _with_spokesman(rows, order).where(F.col("speaks") | (F.col("matched") & F.col("usable")))
-    takes = scan_sections(rows, order, ["record", "matched"]).withColumn("airline", _airline_claim(layout))
+    pieces = _with_spokesman(pieces, order).where("matched or spokesman is not null")
+    pieces = pieces.withColumn("items", F.expr(f"if(matched, {USABLE_ITEMS}, array(spokesman))"))
+    takes = scan_sections(pieces, order).withColumn("airline", _airline_claim(layout))
     findings = F.when(is_pair(), field_findings(layout)).otherwise(F.array(extra_finding(layout)))
-    return takes.where(~is_pair() | _pair_differs(layout) | F.isnotnull("airline")).select(
+    return takes.where(~is_pair() | pair_differs(layout) | F.isnotnull("airline")).select(
         *order.keys, *SECTION, "line_no", "matched", "airline", findings.alias("findings")
     )
 
@@ -155,25 +145,26 @@ def all_findings(lines: DataFrame, order: LineOrder, layout: Layout) -> DataFram
 
     The last two carry the ``airline_code`` of their agent.
     """
-    takes = order.scan(_compare(lines, order, layout, _notable_takes), ["agent_code"], airline=group_max(F.col("airline")))
-    airline = or_empty(F.when(F.col("matched"), F.col("airline.code"))).alias("airline_code")
-    return takes.select(*order.keys, airline, *SECTION, F.inline("findings"))
+    takes = _compare(lines, order, layout, _notable_takes)
+    return order.scan(takes, ["agent_code"], airline=group_max("airline")).selectExpr(
+        *order.keys, "if(matched, coalesce(airline.code, ''), '') as airline_code", *SECTION, "inline(findings)"
+    )
 
 
 def _compare(lines: DataFrame, order: LineOrder, layout: Layout, comparison: Comparison) -> DataFrame:
-    records = typed_records(lines, layout)
-    return by_section(records, order, [*TRAITS, "record"], lambda rows, part: comparison(rows, part, layout))
+    pieces = signed_pieces(order.place(lines), order, layout, ["record"])
+    return by_section(pieces, order, lambda rows, part: comparison(rows, part, layout))
 
 
 def compare_sections(lines: DataFrame, layout: Layout, comparison: Comparison) -> DataFrame:
-    """Split all files into sections and apply one of this module's comparisons to them."""
+    """Split all files into sections, whose items keep their ``record``, and apply a comparison to them."""
     return by_file(lines, lambda part, order: _compare(part, order, layout, comparison))
 
 
 def two_sided_files(lines: DataFrame) -> DataFrame:
     """The names of the files that have lines on both sides."""
     both = F.bool_or(is_side(OLD)) & F.bool_or(is_side(NEW))
-    return lines.groupBy("file_name").agg(both.alias("both")).where("both").drop("both")
+    return lines.groupBy("file_name").agg(both.alias("two_sided")).where("two_sided").drop("two_sided")
 
 
 def _compare_tables(comparison: Comparison, spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,8 +173,12 @@ def _compare_tables(comparison: Comparison, spark: SparkSession, data_dir: str)
 
 def hot_missing_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the tickets and other sections that one of the two copies of a HOT file lacks."""
-    files = two_sided_files(read_table(spark, data_dir, "hot_lines"))
-    lone = _compare_tables(missing_sections, spark, data_dir).join(files, "file_name", "left_semi")
+    lines, layout = read_table(spark, data_dir, "hot_lines"), hot_layout(spark, data_dir)
+
+    def find(part: DataFrame, order: LineOrder) -> DataFrame:
+        return by_section(signed_pieces(part, order, layout), order, partial(missing_sections, layout=layout))
+
+    lone = by_file(lines, find).join(two_sided_files(lines), "file_name", "left_semi")
     return lone.drop("record_key", "field_name")
 
 
@@ -200,14 +195,15 @@ def hot_field_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def hot_airline_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the airline under which each agent's differences in a file are reported."""
+def _airline_claims(pieces: DataFrame, order: LineOrder, layout: Layout) -> DataFrame:
+    """The ``airline`` claims of the pairs, and a row without one for each agent with a matching section."""
+    agent = [*order.keys, "agent_code"]
+    claims = paired_records(pieces, order).select(*agent, _airline_claim(layout).alias("airline"))
+    agents = pieces.where("matched").select(*agent).distinct()
+    return claims.where("airline is not null").unionByName(agents, allowMissingColumns=True)
 
-    def claims(rows: DataFrame, order: LineOrder, layout: Layout) -> DataFrame:
-        agent = [*order.keys, "agent_code"]
-        named = paired_records(rows, order).select(*agent, _airline_claim(layout).alias("airline"))
-        agents = rows.where("matched").select(*agent).distinct()
-        return named.dropna(subset="airline").unionByName(agents, allowMissingColumns=True)
 
-    agents = _compare_tables(claims, spark, data_dir).groupBy("file_name", "agent_code")
-    return agents.agg(or_empty(F.max("airline")["code"]).alias("airline_code"))
+def hot_airline_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the airline under which each agent's differences in a file are reported."""
+    agents = _compare_tables(_airline_claims, spark, data_dir).groupBy("file_name", "agent_code")
+    return agents.agg(or_empty("max(airline).code").alias("airline_code"))

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from twinledger.operators.line_order import LineOrder
-from twinledger.plans.hot.differences import compare_sections, paired_records
+from twinledger.plans.hot.differences import compare_sections, pair_differs, paired_records
 from twinledger.plans.hot.signoff import FIELD
-from twinledger.sources.layouts import Layout, hot_layout, slice_of
+from twinledger.sources.layouts import Layout, hot_layout
 from twinledger.sources.tables import read_table
 
 MAX_SHIFT = 16
@@ -47,15 +47,14 @@ def _reformatting(old: Column, new: Column) -> Column:
 
 def _explanations(rows: DataFrame, order: LineOrder, layout: Layout) -> DataFrame:
     """For each differing value, one row as `UNEXPLAINED` and one for each explanation that fits it."""
-    old_record, new_record, rule = F.col("old.record"), F.col("new.record"), F.col("rule")
-    old, new = slice_of(old_record, rule), slice_of(new_record, rule)
+    old, new, rule = F.col("old_value"), F.col("new_value"), F.col("rule")
 
     def explanation(drift: Column, shift: Column) -> Column:
         return F.struct(drift.alias("drift"), shift.alias("shift"))
 
     def found_at(shift: Column) -> Column:
         position = rule["position"] + shift
-        return (position > 0) & (F.rtrim(F.substring(new_record, position, rule["length"])) == F.rtrim(old))
+        return (position > 0) & (F.rtrim(F.substring("new.record", position, rule["length"])) == F.rtrim(old))
 
     # A value of only blanks or zeros could be found almost anywhere, and says nothing about a shift.
     telling = F.translate(old, " 0", "") != ""
@@ -64,8 +63,8 @@ def _explanations(rows: DataFrame, order: LineOrder, layout: Layout) -> DataFram
     moved = F.transform(F.array_remove(shifts, 0), lambda shift: explanation(F.lit(SHIFTED), shift))
     return (
         paired_records(rows, order)
-        .where(layout.differ(old_record, new_record))
-        .withColumn("rule", F.explode(layout.differences(old_record, new_record)))
+        .where(pair_differs(layout))
+        .select("record_key", "new", F.inline(layout.differences("old.record", "new.record")))
         .select("record_key", "rule.field_name", telling.alias("telling"), F.inline(F.concat(F.array(*in_place), moved)))
         .dropna(subset="drift")
     )

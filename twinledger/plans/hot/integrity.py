@@ -7,14 +7,14 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinledger.functions.money import amount, or_zero, total
+from twinledger.functions.money import amount, total
 from twinledger.functions.sides import any_of
-from twinledger.functions.text import chars, stripped, unsigned
+from twinledger.functions.text import chars, unsigned, with_record
 from twinledger.operators.line_order import LineOrder, by_file, latest, previous
 from twinledger.operators.similarity import similar_sets
-from twinledger.plans.files.records import COPY, HOT, before_appendix, ends_hot_file, hot_records, reject_reason
+from twinledger.plans.files.records import APPENDIX, COPY, HOT, before_appendix, hot_records, is_usable
 from twinledger.plans.hot.differences import two_sided_files
-from twinledger.plans.hot.sections import agent_of_header
+from twinledger.plans.hot.sections import AGENT_CODE
 from twinledger.sources.layouts import Layout, hot_layout
 from twinledger.sources.tables import read_table
 
@@ -28,26 +28,30 @@ CONTROL_TOTALS = {
 }
 
 
+def _ended() -> Column:
+    return F.expr(f"if(startswith(record, '{APPENDIX}'), true, null) as ended")
+
+
 def check_control_totals(lines: DataFrame, order: LineOrder, layout: Layout) -> DataFrame:
     """The blocks of an agent and currency whose closing totals are absent or wrong."""
-    key, usable = F.col("record_key"), reject_reason(HOT, layout).isNull()
+    key, usable = F.col("record_key"), is_usable(HOT, layout)
     amounts = {name: (record_key, field) for name, (record_key, field, _) in CONTROL_TOTALS.items()}
     amounts |= {f"stated_{name}": (TOTALS_RECORD, field) for name, (_, _, field) in CONTROL_TOTALS.items()}
     counted = usable & key.isin([record_key for record_key, _ in amounts.values()])
-    header = F.struct(F.col("line_no").alias("block_line_no"), agent_of_header().alias("agent_code"))
+    header = F.expr(f"if({AGENT_CODE} is null, null, struct(line_no as block_line_no, {AGENT_CODE} as agent_code))")
     rows = hot_records(lines).select(
         *COPY,
         "line_no",
-        F.when(ends_hot_file(), True).alias("ended"),
-        F.when(usable & agent_of_header().isNotNull(), header).alias("block"),
+        _ended(),
+        F.when(usable, header).alias("block"),
         F.when(counted, layout.field("CUTP")).alias("cutp"),
         (key == TOTALS_RECORD).alias("states"),
         *(F.when(key == record_key, amount(layout.field(field))).alias(name) for name, (record_key, field) in amounts.items()),
     )
     rows = rows.dropna(how="all", subset=["ended", "block", "cutp"])
-    rows = order.scan(rows, ["side"], ended=latest(F.col("ended")), block=latest(F.col("block")))
+    rows = order.scan(rows, ["side"], ended=latest("ended"), block=latest("block"))
 
-    wrong = any_of(F.col(name) != F.col(f"stated_{name}") for name in CONTROL_TOTALS)
+    wrong = any_of(f"{name} != stated_{name}" for name in CONTROL_TOTALS)
     block = [*COPY, "block_line_no", "cutp", "agent_code"]
     return (
         rows.where(F.isnull("ended") & F.isnotnull("block") & F.isnotnull("cutp"))
@@ -61,30 +65,26 @@ def check_control_totals(lines: DataFrame, order: LineOrder, layout: Layout) ->
 
 def check_integrity(lines: DataFrame, order: LineOrder) -> DataFrame:
     """Whether each copy of a file has its header, its trailer and unbroken sequence numbers."""
-    record, digits = F.col("record"), chars("record", 4, 11)
-    rows = lines.withColumn("record", stripped("line")).select(
+    digits = chars("record", 4, 11)
+    rows = with_record(lines).select(
         *COPY,
         "line_no",
-        chars(record, 1, 3).alias("prefix"),
-        F.when(ends_hot_file(), True).alias("ended"),
+        chars("record", 1, 3).alias("prefix"),
+        _ended(),
         F.when(F.length(digits) == 8, unsigned(digits)).alias("number"),
     )
-    rows = order.scan(rows, ["side"], ended=latest(F.col("ended")), number_before=previous(F.col("number")))
+    rows = order.scan(rows, ["side"], ended=latest("ended"), number_before=previous("number"))
 
     # Blank lines and the appendix stay in the rows, so that a file without records is still listed.
-    counts, prefix = F.isnull("ended") & (F.col("prefix") != ""), F.col("prefix")
-    expected = F.when(prefix == "BFH", 1).otherwise(or_zero("number_before") + 1)
-
-    def at_edge(edge, wanted: str) -> Column:
-        places = (F.when(condition, F.col("line_no")) for condition in (counts, counts & (prefix == wanted)))
-        return F.coalesce(edge(next(places)) == edge(next(places)), F.lit(False))
-
+    rows = rows.selectExpr("*", "ended is null and prefix != '' as counts")
+    at_edge = "coalesce({0}(line_no) filter (where counts) = {0}(line_no) filter (where counts and {1}), false)"
+    expected = "if(prefix = 'BFH', 1, coalesce(number_before, 0) + 1)"
     files = rows.groupBy(*COPY).agg(
-        F.count_if(counts).alias("records"),
-        at_edge(F.min, "BFH").alias("has_header"),
-        at_edge(F.max, "BFT").alias("has_trailer"),
-        F.count_if(counts & F.isnull("number")).alias("unnumbered"),
-        F.count_if(counts & (F.col("number") != expected)).alias("sequence_breaks"),
+        F.count_if("counts").alias("records"),
+        F.expr(at_edge.format("min", "prefix = 'BFH'")).alias("has_header"),
+        F.expr(at_edge.format("max", "prefix = 'BFT'")).alias("has_trailer"),
+        F.expr("count_if(counts and number is null)").alias("unnumbered"),
+        F.expr(f"count_if(counts and number != {expected})").alias("sequence_breaks"),
     )
     return files.withColumn("sound", F.expr("has_header and has_trailer and unnumbered + sequence_breaks = 0"))
 
@@ -104,12 +104,12 @@ def hot_file_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 def renamed_file_candidates(spark: SparkSession, data_dir: str, threshold: Fraction = Fraction(1, 2)) -> DataFrame:
     """Match old-only with new-only HOT files that hold largely the same documents."""
     lines = read_table(spark, data_dir, "hot_lines")
-    records = hot_records(lines)
     documents = (
-        records.where(F.col("record_key") == "BKS24")
+        hot_records(lines)
+        .where(F.col("record_key") == "BKS24")
         .select(*COPY, "line_no", F.trim(chars("record", 26, 39)).alias("member"))
         .where(F.col("member") != "")
         .join(two_sided_files(lines), "file_name", "left_anti")
     )
-    members = before_appendix(documents, records).select("side", F.col("file_name").alias("name"), "member")
+    members = before_appendix(documents, lines).select("side", F.col("file_name").alias("name"), "member")
     return similar_sets(members.distinct(), threshold).toDF("old_file_name", "new_file_name", "similarity")

@@ -5,8 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from twinledger.functions.findings import as_row
 from twinledger.functions.sides import NEW, OLD
 from twinledger.functions.text import or_empty
 from twinledger.operators.line_order import by_file
@@ -27,6 +27,8 @@ from twinledger.sinks.workspace import checkpoint, output_folder
 from twinledger.sources.layouts import Layout, hot_layout
 from twinledger.sources.tables import read_table
 
+REPORT_ORDER = ("file_name", "agent_code", "document_number", "record_key", "field_name")
+
 
 def report_rows(lines: DataFrame, copies: DataFrame, layout: Layout, listing: Sequence[str]) -> DataFrame:
     """The report on the files that `find_copies` found for each value of the ``listing`` columns."""
@@ -34,7 +36,7 @@ def report_rows(lines: DataFrame, copies: DataFrame, layout: Layout, listing: Se
     both = has_copy(OLD) & has_copy(NEW)
     pairs = copies.where(both)
     within_files = by_file(listed(lines, pairs), lambda part, order: all_findings(part, order, layout), keys, pairs)
-    whole_files = copies.where(~both).select(*keys, F.inline(F.array(one_sided(has_copy(OLD)))))
+    whole_files = copies.where(~both).select(*keys, as_row(one_sided(has_copy(OLD))))
     return within_files.unionByName(whole_files, allowMissingColumns=True).select(
         *keys,
         or_empty("airline_code").alias("airline_code"),
@@ -51,9 +53,8 @@ def compare_hot_outputs(
     layout = hot_layout(spark, data_dir)
     lines = read_table(spark, data_dir, "hot_lines")
     copies = checkpoint(find_copies(outputs, lines, MARKET_DAY, roots))
-    return FileComparison(
-        HOT, report_rows(lines, copies, layout, MARKET_DAY), listed(hot_rejects(lines, layout), copies)
-    )
+    differences = report_rows(lines, copies, layout, MARKET_DAY)
+    return FileComparison(HOT, differences, listed(hot_rejects(lines, layout), copies), REPORT_ORDER)
 
 
 def hot_diff_report(

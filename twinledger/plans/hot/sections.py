@@ -2,6 +2,9 @@
 
 The two systems need not write sections in the same order, so a section is identified by its agent
 and name and not by its place. Where a name repeats in a file, only its last section is compared.
+
+Records are first gathered into pieces: a record that can open a section, with those that follow it.
+All further work is on pieces, of which a section usually has just one.
 """
 
 from __future__ import annotations
@@ -11,8 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinledger.functions.sides import NEW, OLD, SIDES, is_side, on_side, other, own
-from twinledger.functions.text import chars, or_empty
+from twinledger.functions.sides import SIDES, is_side, on_side, other, own
+from twinledger.functions.sql import one_of
+from twinledger.operators.alignment import whole_lists
 from twinledger.operators.line_order import (
     LineOrder,
     Transform,
@@ -23,7 +27,7 @@ from twinledger.operators.line_order import (
     previous,
     tally,
 )
-from twinledger.plans.files.records import COPY, ends_hot_file, hot_records, store_sections
+from twinledger.plans.files.records import APPENDIX, COPY, hot_records, store_sections
 from twinledger.sinks.workspace import output_folder
 from twinledger.sources.tables import read_table
 
@@ -44,162 +48,163 @@ RUNNING_KINDS = ("BCT", *AGENT_TOTALS)
 
 UNNAMED_TICKET = "None"
 
-
-def agent_of_header() -> Column:
-    """The agent that an agent header names; null for any other record."""
-    return F.when(F.col("record").startswith(AGENT_HEADER), F.trim(chars("record", 14, 21)))
+# SQL for the kind of section that a record can open, and for what names agents and tickets.
+KIND = f"""
+    case when startswith(record, '{APPENDIX}') then '{APPENDIX}'
+         when {one_of("substr(record, 1, 3)", [*FILE_SECTIONS, AGENT_HEADER, TICKET])} then substr(record, 1, 3)
+         when {one_of("record_key", AGENT_TOTALS)} then record_key end"""
+AGENT_CODE = f"if(startswith(record, '{AGENT_HEADER}'), trim(substr(record, 14, 8)), null)"
+TICKET_NUMBER = "if(record_key = 'BKS24', trim(substr(record, 29, 10)), null)"
+
+
+def gather_pieces(records: DataFrame, order: LineOrder, keep: Sequence[str] = ()) -> DataFrame:
+    """The pieces of HOT files, whose ``items`` hold the ``keep`` columns of their records."""
+    marked = records.selectExpr("*", f"{KIND} as kind", f"coalesce({AGENT_CODE}, {TICKET_NUMBER}) as code")
+    return order.gather(marked, ["kind", "code", *keep], marker="kind").selectExpr(
+        "*",
+        "size(items) as records",
+        "items[0].kind as kind",
+        f"if(items[0].kind = '{AGENT_HEADER}', items[0].code, null) as agent",
+        "try_element_at(array_compact(items.code), -1) as ticket_no",
+    )
 
 
-def locate_records(records: DataFrame, order: LineOrder, keep: Sequence[str] = ()) -> DataFrame:
-    """Find the section of each record before the appendix, as far as earlier lines can tell.
+def locate_pieces(pieces: DataFrame, order: LineOrder) -> DataFrame:
+    """Find the section of each piece before the appendix, as far as earlier lines can tell.
 
-    Returns the ``keep`` columns with ``agent_code``, the section's ``first_line_no``, and its
-    ``title``. A ticket has no title; it is named by the last ``ticket_no`` among its records.
+    Adds ``agent_code``, the section's ``first_line_no``, and its ``title``. A ticket has no title;
+    it is named by the last ``ticket_no`` among its pieces.
     """
-    key, prefix = F.col("record_key"), chars("record", 1, 3)
-    opened_kind = (
-        F.when(prefix.isin(*FILE_SECTIONS, AGENT_HEADER, TICKET), prefix).when(key.isin(*AGENT_TOTALS), key)
-    )
-    rows = records.select(
-        *order.keys,
-        "side",
-        "line_no",
-        *keep,
-        opened_kind.alias("kind"),
-        F.when(ends_hot_file(), True).alias("ended"),
-        agent_of_header().alias("agent"),
-        F.when(key == "BKS24", F.trim(chars("record", 29, 38))).alias("ticket_no"),
-    )
-    kind, line_no = F.col("kind"), F.col("line_no")
     rows = order.scan(
-        rows,
+        pieces,
         ["side"],
-        ended=latest(F.col("ended")),
-        agent=latest(F.col("agent")),
-        kind_before=previous(kind),
-        line_before=previous(line_no),
-    ).where(F.isnull("ended"))
-
-    continues = kind.isin(*RUNNING_KINDS) & kind.eqNullSafe(F.col("kind_before"))
-    opens = kind.isNotNull() & ~continues
+        appendices=tally(f"kind = '{APPENDIX}'"),
+        agent=latest("agent"),
+        kind_before=previous("kind"),
+        line_before=previous("line_no"),
+    ).where("appendices = 0")
+
+    opens = f"kind is not null and not ({one_of('kind', RUNNING_KINDS)} and kind <=> kind_before)"
     rows = order.scan(
         rows,
         ["side"],
-        first_line_no=latest(F.when(opens | F.isnull("line_before"), line_no)),
-        **{f"count_{name}": tally(opens & (kind == name)) for name in FILE_SECTIONS},
+        first_line_no=latest(f"if({opens} or line_before is null, line_no, null)"),
+        **{f"count_{prefix}": tally(f"kind = '{prefix}' and {opens}") for prefix in FILE_SECTIONS},
     )
 
-    open_kind = F.coalesce("kind", "kind_before")
-    of_agent = open_kind.isin(AGENT_HEADER, TICKET, *AGENT_TOTALS)
-    return rows.select(
-        *order.keys,
-        "side",
-        "line_no",
-        *keep,
-        or_empty(F.when(of_agent, F.col("agent"))).alias("agent_code"),
+    open_kind = f"coalesce(kind, kind_before, '{LEADING_SECTION}')"
+    of_agent = one_of(open_kind, [AGENT_HEADER, TICKET, *AGENT_TOTALS])
+    numbered = " ".join(
+        f"when '{prefix}' then '{name}-' || (count_{prefix} + {first - 1})"
+        for prefix, (name, first) in FILE_SECTIONS.items()
+    )
+    return rows.selectExpr(
+        *(name for name in pieces.columns if name not in ("kind", "agent")),
+        f"if({of_agent}, coalesce(agent, ''), '') as agent_code",
         "first_line_no",
-        _title(open_kind).alias("title"),
-        "ticket_no",
+        f"""case {open_kind} {numbered} when '{AGENT_HEADER}' then 'BOH03' when '{TICKET}' then null
+            else {open_kind} end as title""",
     )
 
 
-def _title(kind: Column) -> Column:
-    title = F.when(kind.isNull(), LEADING_SECTION).when(kind == AGENT_HEADER, "BOH03")
-    for prefix, (name, first) in FILE_SECTIONS.items():
-        number = (F.col(f"count_{prefix}") + (first - 1)).cast("string")
-        title = title.when(kind == prefix, F.concat(F.lit(f"{name}-"), number))
-    return title.when(kind != TICKET, kind)
-
-
 def _section_name(ticket_no: Column) -> Column:
     return F.coalesce("title", ticket_no, F.lit(UNNAMED_TICKET))
 
 
-def summarise_sections(located: DataFrame, order: LineOrder, *aggregates: Column) -> DataFrame:
-    """One row per section of `locate_records`, with its ``section_name`` and the given aggregates."""
+def summarise_sections(pieces: DataFrame, order: LineOrder, *aggregates: Column) -> DataFrame:
+    """One row per section, with its ``section_name``, ``title`` and the given aggregates of its pieces."""
+    located = locate_pieces(pieces.drop("items"), order)
     sections = located.groupBy(*order.keys, "side", "first_line_no", "agent_code", "title")
-    return sections.agg(_section_name(last_set(F.col("ticket_no"))).alias("section_name"), *aggregates)
+    return sections.agg(_section_name(last_set("ticket_no")).alias("section_name"), *aggregates)
+
 
+def name_pieces(pieces: DataFrame, order: LineOrder) -> DataFrame:
+    """`locate_pieces` with the ``section_name`` on every piece."""
 
-def sectioned_records(records: DataFrame, order: LineOrder, keep: Sequence[str] = ()) -> DataFrame:
-    """`locate_records` with the ``section_name`` on every record."""
-    naming = F.when(F.isnotnull("ticket_no"), F.struct("line_no", "ticket_no"))
-    rows = order.scan(locate_records(records, order, keep), ["side", "first_line_no"], naming=group_max(naming))
-    return rows.withColumn("section_name", _section_name(F.col("naming.ticket_no"))).drop("title", "ticket_no", "naming")
+    def name(rows: DataFrame) -> DataFrame:
+        naming = group_max("if(ticket_no is null, null, struct(line_no, ticket_no))")
+        rows = order.scan(locate_pieces(rows, order), ["side", "first_line_no"], naming=naming)
+        named = rows.withColumn("section_name", _section_name(F.col("naming.ticket_no")))
+        return named.drop("title", "ticket_no", "naming")
 
+    return order.without_items(pieces, name)
 
-def by_section(records: DataFrame, order: LineOrder, keep: Sequence[str], transform: Transform) -> DataFrame:
+
+def by_section(pieces: DataFrame, order: LineOrder, transform: Transform) -> DataFrame:
     """Apply a transformation that treats each section, with its counterpart, on its own.
 
-    It is given the records of the sections that no later one replaces, with ``matched`` telling
+    It is given the pieces of the sections that no later one replaces, with ``matched`` telling
     whether the other side has the section too.
     """
 
     def on_kept(rows: DataFrame, part: LineOrder) -> DataFrame:
         starts = {f"{side}_start": group_max(on_side(side, "first_line_no")) for side in SIDES}
         kept = part.scan(rows, SECTION, **starts).where(F.col("first_line_no") == own("start"))
-        return transform(kept.withColumn("matched", other("start").isNotNull()).drop(*starts), part)
+        return transform(kept.withColumn("matched", F.isnotnull(other("start"))).drop(*starts), part)
+
+    return order.divide(name_pieces(pieces, order), SECTION, on_kept, lines="records")
+
 
-    return order.divide(sectioned_records(records, order, keep), SECTION, on_kept)
+def sectioned_records(lines: DataFrame, order: LineOrder) -> DataFrame:
+    """One row per record before the appendix, with its section."""
+    pieces = name_pieces(gather_pieces(hot_records(order.place(lines)), order, ["record"]), order)
+    records = pieces.select(*COPY, *SECTION, "first_line_no", F.inline("items"))
+    return records.select(*COPY, "line_no", *SECTION, "first_line_no", "record")
 
 
-def index_sections(records: DataFrame, order: LineOrder) -> DataFrame:
+def index_sections(lines: DataFrame, order: LineOrder) -> DataFrame:
     """One row per section, with its extent and whether it is ``kept`` for comparison."""
-    sections = summarise_sections(
-        locate_records(records, order), order, F.max("line_no").alias("line_no"), F.count("*").alias("records")
-    )
-    sections = order.scan(sections, ["side", *SECTION], last_start=group_max(F.col("first_line_no")))
-    return sections.select(
-        *order.keys,
-        "side",
-        "first_line_no",
-        *SECTION,
-        F.col("line_no").alias("last_line_no"),
-        "records",
-        (F.col("first_line_no") == F.col("last_start")).alias("kept"),
+    pieces = gather_pieces(hot_records(lines), order).selectExpr("*", "items[records - 1].line_no as ends_at")
+    sections = summarise_sections(pieces, order, F.max("ends_at").alias("line_no"), F.sum("records").alias("records"))
+    return order.scan(sections, ["side", *SECTION], last_start=group_max("first_line_no")).selectExpr(
+        *COPY, "first_line_no", *SECTION, "line_no as last_line_no", "records", "first_line_no = last_start as kept"
     )
 
 
-def _compare_sections(rows: DataFrame, order: LineOrder) -> DataFrame:
-    """One row per section name. It is unchanged if both sides have the same text at every position."""
+def _compare_contents(pieces: DataFrame, order: LineOrder) -> DataFrame:
+    """One row per section name: the sides that have it, and whether its ``content`` is ``unchanged``."""
     section = [*order.keys, *SECTION]
+    if not order.chunked:
+        return whole_lists(pieces, section).selectExpr(
+            *section, "size(old) > 0 as old", "size(new) > 0 as new", "old.content = new.content as unchanged"
+        )
     texts = (
-        order.scan(rows, [*SECTION, "side"], position=tally())
+        order.scan(pieces.select(*section, "side", F.inline("items")), [*SECTION, "side"], position=tally())
         .groupBy(*section, "position", "content")
         .agg(*(F.bool_or(is_side(side)).alias(side) for side in SIDES))
     )
     return texts.groupBy(*section).agg(
-        *(F.bool_or(side).alias(side) for side in SIDES),
-        F.bool_and(F.col(OLD) & F.col(NEW)).alias("unchanged"),
+        *(F.bool_or(side).alias(side) for side in SIDES), F.expr("bool_and(old and new) as unchanged")
+    )
+
+
+def match_sections(lines: DataFrame, order: LineOrder) -> DataFrame:
+    """Per file, the numbers of sections on both sides and on one. Sequence numbers do not count as changes."""
+    records = hot_records(order.place(lines)).selectExpr("*", "substr(record, 1, 3) || substr(record, 12) as content")
+    return (
+        by_section(gather_pieces(records, order, ["content"]), order, _compare_contents)
+        .groupBy(*order.keys)
+        .agg(
+            F.expr("count_if(old and new) as matched"),
+            F.expr("count_if(unchanged) as unchanged"),
+            F.expr("count_if(not new) as old_only"),
+            F.expr("count_if(not old) as new_only"),
+        )
     )
 
 
 def hot_sections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Assign every HOT record to its section, and store the records so labelled."""
     lines = read_table(spark, data_dir, "hot_lines")
-    sectioned = by_file(lines, lambda part, order: sectioned_records(hot_records(part), order, ["record"]))
-    stored = store_sections(sectioned, lines, f"{output_folder(spark, out_dir)}/tables/hot_sections")
-    return stored.select(*COPY, "line_no", *SECTION, "first_line_no")
+    path = f"{output_folder(spark, out_dir)}/tables/hot_sections"
+    return store_sections(by_file(lines, sectioned_records), lines, path).drop("record")
 
 
 def hot_section_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the sections of the HOT files, marking those that a later one of the same name replaces."""
-    lines = read_table(spark, data_dir, "hot_lines")
-    return by_file(lines, lambda part, order: index_sections(hot_records(part), order))
+    return by_file(read_table(spark, data_dir, "hot_lines"), index_sections)
 
 
 def hot_section_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each HOT file's sections that both sides have, that are unchanged, or that one lacks."""
-    without_sequence_number = F.concat(chars("record", 1, 3), F.substr("record", F.lit(12)))
-
-    def compare(lines: DataFrame, order: LineOrder) -> DataFrame:
-        records = hot_records(lines).withColumn("content", without_sequence_number)
-        return by_section(records, order, ["content"], _compare_sections)
-
-    sections = by_file(read_table(spark, data_dir, "hot_lines"), compare)
-    return sections.groupBy("file_name").agg(
-        F.count_if(F.col(OLD) & F.col(NEW)).alias("matched"),
-        F.count_if("unchanged").alias("unchanged"),
-        F.count_if(~F.col(NEW)).alias("old_only"),
-        F.count_if(~F.col(OLD)).alias("new_only"),
-    )
+    return by_file(read_table(spark, data_dir, "hot_lines"), match_sections)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.functions.money import TOTAL, total
-from twinledger.functions.sides import NEW, OLD, SIDES, on_side, signed
+from twinledger.functions.sides import SIDES, on_side, signed
 from twinledger.functions.text import unsigned
 from twinledger.operators.components import connected_components
 from twinledger.plans.balance.tickets import read_loaded_tickets
@@ -45,7 +45,7 @@ def hot_moved_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the tickets that seem to be missing on both sides but only changed their agent or file."""
     tickets = _side_by_side(read_file_tickets(spark, data_dir), "file_name", "agent_code", "trnc", "tdam")
     lone = checkpoint(
-        tickets.where(F.isnull(OLD) | F.isnull(NEW)).select(
+        tickets.where("section_name != '' and (old is null or new is null)").select(
             "section_name", F.coalesce("old.trnc", "new.trnc").alias("trnc"), *SIDES
         )
     )

@@ -8,11 +8,12 @@ from operator import add
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinledger.functions.money import amount, or_zero, total
-from twinledger.functions.text import chars
+from twinledger.functions.money import from_cents, or_zero, total
+from twinledger.functions.sql import one_of
+from twinledger.functions.text import chars, number
 from twinledger.operators.line_order import LineOrder, by_file, first_set
-from twinledger.plans.files.records import COPY, HOT, hot_records, reject_reason
-from twinledger.plans.hot.sections import SECTION, locate_records, summarise_sections
+from twinledger.plans.files.records import COPY, HOT, hot_records, is_usable
+from twinledger.plans.hot.sections import KIND, SECTION, gather_pieces, summarise_sections
 from twinledger.sinks.stored_table import store
 from twinledger.sinks.workspace import output_folder
 from twinledger.sources.layouts import Layout, hot_layout
@@ -20,32 +21,44 @@ from twinledger.sources.tables import read_table
 
 CARD_PAYMENT = "CC"
 
-
-def _ticket_values(layout: Layout) -> tuple[dict[str, Column], dict[str, Column]]:
-    """What a record contributes to its ticket: texts, of which the first counts, and amounts."""
-    usable = reject_reason(HOT, layout).isNull()
-
-    def of(record_key: str, value: Column) -> Column:
-        return F.when((F.col("record_key") == record_key) & usable, value)
-
-    def amounts(*names: str) -> Column:
-        return reduce(add, (or_zero(amount(layout.field(name))) for name in names))
-
-    texts = {
-        "document": of("BKS24", F.trim(layout.field("TDNR"))),
-        "trnc": of("BKS24", layout.field("TRNC")),
-        "issued": of("BKS24", layout.field("DAIS")),
-        "curr_code": of("BKS30", chars(layout.field("CUTP"), 1, 3)),
-        "refers_to": of("BKS45", F.trim(layout.field("RTDN"))),
-        "exchanged_for": of("BKS46", F.trim(layout.field("ORIT"))),
-    }
-    return texts, {
-        "tdam": of("BKS30", amounts("TDAM")),
-        "tax_total": of("BKS30", amounts("TMFA1", "TMFA2", "TMFA3")),
-        "commission": of("BKS39", amounts("EFCO")),
-        "remittance": of("BKP84", amounts("REMT")),
-        "card_amount": of("BKP84", F.when(layout.field("FPTP").startswith(CARD_PAYMENT), amounts("FPAM"))),
-    }
+# The texts of a ticket, each from the first record of a type: that type and the field.
+TEXTS = {
+    "document": ("BKS24", "TDNR"),
+    "trnc": ("BKS24", "TRNC"),
+    "issued": ("BKS24", "DAIS"),
+    "currency": ("BKS30", "CUTP"),
+    "refers_to": ("BKS45", "RTDN"),
+    "exchanged_for": ("BKS46", "ORIT"),
+}
+
+# The amounts of a ticket, each summed over all records of a type: that type and the fields.
+AMOUNTS = {
+    "tdam": ("BKS30", ["TDAM"]),
+    "tax_total": ("BKS30", ["TMFA1", "TMFA2", "TMFA3"]),
+    "commission": ("BKS39", ["EFCO"]),
+    "remittance": ("BKP84", ["REMT"]),
+    "card_amount": ("BKP84", ["FPAM"]),
+}
+
+
+def _ticket_pieces(lines: DataFrame, order: LineOrder, layout: Layout) -> DataFrame:
+    """Pieces with their first `TEXTS` and their `AMOUNTS` in cents. Other records are not shuffled."""
+    wanted = one_of("record_key", sorted({key for key, _ in (TEXTS | AMOUNTS).values()}))
+    records = hot_records(lines).where(f"{wanted} or {KIND} is not null")
+    records = records.withColumn("usable_key", F.when(is_usable(HOT, layout), F.col("record_key")))
+
+    values = {name: layout.field(field) for name, (_, field) in TEXTS.items()}
+    for name, (_, fields) in AMOUNTS.items():
+        values[name] = reduce(add, (or_zero(number(layout.field(field))) for field in fields))
+    values["card_amount"] = F.when(layout.field("FPTP").startswith(CARD_PAYMENT), values["card_amount"])
+    records = records.withColumns(
+        {name: F.when(F.expr(f"usable_key = '{key}'"), values[name]) for name, (key, _) in (TEXTS | AMOUNTS).items()}
+    )
+    return gather_pieces(records, order, list(values)).selectExpr(
+        "*",
+        *(f"get(array_compact(items.{name}), 0) as {name}" for name in TEXTS),
+        *(f"aggregate(items.{name}, 0L, (cents, more) -> cents + coalesce(more, 0)) as {name}" for name in AMOUNTS),
+    )
 
 
 def _day_of_century(yymmdd: Column) -> Column:
@@ -56,23 +69,21 @@ def _day_of_century(yymmdd: Column) -> Column:
 
 def file_tickets(lines: DataFrame, layout: Layout) -> DataFrame:
     """One typed row for each ticket that has a document record and that no later section replaces."""
-    texts, amounts = _ticket_values(layout)
     columns = [
-        "document",
+        F.trim("document").alias("document"),
         "trnc",
         _day_of_century(F.col("issued")).alias("issue_date"),
-        "curr_code",
-        F.nullif(F.coalesce("refers_to", "exchanged_for"), F.lit("")).alias("related_document"),
-        *amounts,
+        chars("currency", 1, 3).alias("curr_code"),
+        F.expr("nullif(trim(coalesce(refers_to, exchanged_for)), '') as related_document"),
+        *AMOUNTS,
     ]
 
     def tickets(part: DataFrame, order: LineOrder) -> DataFrame:
-        records = hot_records(part).withColumns({**texts, **amounts})
         sections = summarise_sections(
-            locate_records(records, order, [*texts, *amounts]),
+            _ticket_pieces(part, order, layout),
             order,
-            *(first_set(F.col(name)).alias(name) for name in texts),
-            *(total(name).alias(name) for name in amounts),
+            *(first_set(name).alias(name) for name in TEXTS),
+            *(total(from_cents(name)).alias(name) for name in AMOUNTS),
         )
         ticket = F.when(F.isnull("title") & F.isnotnull("document"), F.struct(*columns))
         kept = sections.groupBy(*COPY, *SECTION).agg(F.max_by(ticket, "first_line_no").alias("ticket"))

@@ -8,14 +8,14 @@ run that is started again with the same output folder does only what is still mi
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass, replace
 from datetime import date, datetime
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinledger.concurrency import as_finished
 from twinledger.plans.balance.report import balance_differences, write_balance_reports
 from twinledger.plans.billing.periods import bill_period_grid
 from twinledger.plans.billing.run import write_billing_reports
@@ -133,20 +133,18 @@ def _entries(market_days: DataFrame, comparison: Column, state: str, detail: Col
 def _run_comparisons(run: Run, ready: DataFrame, ledger: StoredTable) -> None:
     """Do what the ledger does not have as done. One comparison that fails does not stop the others."""
     done = ledger.read().where(F.col("state") == DONE)
+    due = {
+        name: checkpoint(ready.join(done.where(F.col("comparison") == name), list(MARKET_DAY), "left_anti"))
+        for name in COMPARISONS
+    }
+    steps = {name: partial(compare, run, due[name]) for name, compare in COMPARISONS.items() if not due[name].isEmpty()}
     errors = []
-    with ThreadPoolExecutor(len(COMPARISONS)) as pool:
-        started = {}
-        for name, compare in COMPARISONS.items():
-            due = checkpoint(ready.join(done.where(F.col("comparison") == name), list(MARKET_DAY), "left_anti"))
-            if not due.isEmpty():
-                started[pool.submit(inheritable_thread_target(run.spark)(compare), run, due)] = name, due
-        for finished in as_completed(started):
-            name, due = started[finished]
-            if error := finished.exception():
-                errors.append(error)
-                ledger.upsert(_entries(due, F.lit(name), FAILED, F.lit(str(error).partition("\n")[0])))
-            else:
-                ledger.upsert(_entries(finished.result(), F.lit(name), DONE, F.lit(None)))
+    for name, finished in as_finished(run.spark, steps):
+        if error := finished.exception():
+            errors.append(error)
+            ledger.upsert(_entries(due[name], F.lit(name), FAILED, F.lit(str(error).partition("\n")[0])))
+        else:
+            ledger.upsert(_entries(finished.result(), F.lit(name), DONE, F.lit(None)))
     if errors:
         raise ExceptionGroup("some comparisons failed; start the run again to repeat only those", errors)
 

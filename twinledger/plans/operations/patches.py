@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from twinledger.functions.money import total
 from twinledger.functions.sides import NEW, OLD, is_side
+from twinledger.functions.sql import literal
 from twinledger.functions.time import local_time
 from twinledger.sinks.stored_table import StoredTable
 from twinledger.sinks.workspace import output_folder
@@ -59,8 +60,7 @@ def add_flag_column(spark: SparkSession, table: str, column: str = "bop_flag", d
     Only the catalog changes: stored files are not rewritten, and read the default for the column.
     """
     if column not in spark.table(table).columns:
-        literal = default.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(f"ALTER TABLE {table} ADD COLUMN `{column}` STRING DEFAULT '{literal}'")
+        spark.sql(f"ALTER TABLE {table} ADD COLUMN {column} STRING DEFAULT {literal(default)}")
 
 
 def append_by_name(rows: DataFrame, table: str) -> None:

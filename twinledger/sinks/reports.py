@@ -17,7 +17,7 @@ CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailin
 
 def csv_line(columns: Sequence[str]) -> Column:
     """The columns as one line of CSV."""
-    return F.to_csv(F.struct(*columns), CSV_OPTIONS)
+    return F.to_csv(F.expr(f"struct({', '.join(columns)})"), CSV_OPTIONS)
 
 
 @dataclass(frozen=True)
@@ -34,9 +34,10 @@ class ReportFolder:
 
     def write(self, rows: DataFrame, due: DataFrame, sort_by: Sequence[str], header: bool) -> None:
         """Write rows as CSV. They are read more than once, so they should be checkpointed."""
-        self._writer(self._sorted(rows, sort_by)).options(**CSV_OPTIONS).csv(self.path, header=header)
-        names = [name for name in rows.columns if name not in self.levels]
-        self._write_empty(rows, due, ",".join(names) if header else None)
+        names = ",".join(name for name in rows.columns if name not in self.levels)
+        filled = self._writer(self._sorted(rows, sort_by)).options(**CSV_OPTIONS)
+        filled.csv(self.path, header=header)
+        self._write_empty(rows, due, names if header else None)
 
     def write_lines(self, rows: DataFrame, due: DataFrame, sort_by: Sequence[str]) -> None:
         """Write the ready-made CSV in the column ``line``, for reports that differ in their columns."""

@@ -13,7 +13,7 @@ from collections.abc import Callable, Hashable, Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinledger.functions.sides import any_of
+from twinledger.functions.sql import literal, one_of
 from twinledger.sources.layout_xml import Field, LayoutError, parse_layout
 from twinledger.sources.tables import read_table
 
@@ -40,7 +40,7 @@ class Layout:
     """
 
     def __init__(self, xml_text: str, format_name: str | None = None):
-        self._format_name = format_name
+        self._type = "record_key" if format_name else "family || '/' || record_key"
         self._types: dict[str, list[Field]] = {}
         for fields in parse_layout(xml_text):
             first = fields[0]
@@ -53,89 +53,98 @@ class Layout:
 
     def knows(self) -> Column:
         """Whether the layout has the record's type."""
-        return self._type().isin(list(self._types))
+        return F.expr(one_of(self._type, self._types))
 
     def type_is(self, flag: str) -> Column:
         """A flag of the record's type: ``check_canx``, ``in_group`` or ``group_end``."""
-        return self._type().isin([key for key, fields in self._types.items() if getattr(fields[0], flag)])
+        return F.expr(one_of(self._type, (key for key, fields in self._types.items() if getattr(fields[0], flag))))
 
     def type_text(self, attribute: str) -> Column:
         """The ``record_comment`` or ``record_comment_desc`` of the record's type, if it has one."""
-        return self._by_type(lambda fields: getattr(fields[0], attribute), F.lit).cast("string")
 
-    def field(self, name: str, record: Column | str = "record") -> Column:
+        def text(fields: list[Field]) -> str | None:
+            value = getattr(fields[0], attribute)
+            return None if value is None else literal(value)
+
+        return F.expr(self._by_type(text, "string"))
+
+    def field(self, name: str, record: str = "record") -> Column:
         """The untrimmed field of that name; null if the record's type has none."""
         return self._first_field(lambda field: field.field_name == name, record)
 
-    def flagged_field(self, flag: str, record: Column | str = "record") -> Column:
+    def flagged_field(self, flag: str, record: str = "record") -> Column:
         """The field marked by a flag such as ``is_airline``; null if the record's type has none."""
         return self._first_field(lambda field: getattr(field, flag), record)
 
-    def cancelled(self, record: Column | str = "record") -> Column:
+    def cancelled(self, record: str = "record") -> Column:
         """Whether the field that the record's type watches for cancellations says so."""
         watched = self._first_field(lambda field: field.field_name == field.cancel_field, record)
         return watched.eqNullSafe(CANCELLED)
 
-    def values(self, record: Column | str = "record") -> Column:
+    def values(self, record: str = "record") -> Column:
         """All fields of the record as an array, in the layout's order."""
         spans = self._lookup({"position": "int", "length": "int"}, lambda field: True)
-        return F.transform(spans[self._type()], lambda span: slice_of(record, span))
+        return F.expr(f"transform({spans}[{self._type}], span -> substr({record}, span.position, span.length))")
 
     def compared_fields(self, spark: SparkSession) -> DataFrame:
         """One row per compared field, with its ``record_key`` and the columns of `RULE_SCHEMA`."""
-        types = spark.range(1, numPartitions=1).select(F.explode(self._rules()).alias("record_key", "rules"))
+        types = spark.range(1, numPartitions=1).selectExpr(f"explode({self._rules()}) as (record_key, rules)")
         return types.select("record_key", F.inline("rules"))
 
-    def differ(self, old: Column, new: Column) -> Column:
+    def differ(self, old: str, new: str) -> Column:
         """Whether two records of one type differ in a compared field, without cutting them up."""
+        return F.expr(self._differ(old, new))
 
-        def unequal(spans: tuple[Span, ...]) -> Column:
-            return any_of(F.substring(old, *span) != F.substring(new, *span) for span in spans)
+    def differences(self, old: str, new: str, described: str = "it") -> Column:
+        """An array with an entry for each field in which two records of one type differ; else null.
 
-        return self._by_type(_compared_spans, unequal)
+        ``described`` is SQL for the entry, in terms of ``it``: a struct of the field's ``rule``, as in
+        `RULE_SCHEMA`, and its ``old_value`` and ``new_value``.
+        """
+        cut = "substr({}, rule.position, rule.length)"
+        fields = f"""transform({self._rules()}[{self._type}],
+            rule -> named_struct('rule', rule, 'old_value', {cut.format(old)}, 'new_value', {cut.format(new)}))"""
+        differing = f"transform(filter({fields}, it -> it.old_value != it.new_value), it -> {described})"
+        return F.expr(f"if({self._differ(old, new)}, {differing}, null)")
 
-    def differences(self, old: Column, new: Column) -> Column:
-        """The fields in which two records of one type differ, as `RULE_SCHEMA` structs; null if none."""
-        rules = self._rules()[self._type()]
-        differing = F.filter(rules, lambda rule: slice_of(old, rule) != slice_of(new, rule))
-        return F.when(self.differ(old, new), differing)
+    def _differ(self, old: str, new: str) -> str:
+        def unequal(fields: list[Field]) -> str:
+            spans = _compared_spans(fields)
+            tests = (f"substr({old}, {at}, {length}) != substr({new}, {at}, {length})" for at, length in spans)
+            return " or ".join(tests) or "false"
 
-    def _rules(self) -> Column:
-        return self._lookup(RULE_SCHEMA, lambda field: field.compared)
+        return self._by_type(unequal, "boolean")
 
-    def _type(self) -> Column:
-        return F.col("record_key") if self._format_name else F.concat("family", F.lit("/"), "record_key")
+    def _first_field(self, wanted: Callable[[Field], bool], record: str) -> Column:
+        def cut(fields: list[Field]) -> str | None:
+            cuts = (f"substr({record}, {field.position}, {field.length})" for field in fields if wanted(field))
+            return next(cuts, None)
 
-    def _first_field(self, wanted: Callable[[Field], bool], record: Column | str) -> Column:
-        def span(fields: list[Field]) -> Span | None:
-            return next(((field.position, field.length) for field in fields if wanted(field)), None)
+        return F.expr(self._by_type(cut, "string"))
 
-        return self._by_type(span, lambda found: F.substring(record, *found)).cast("string")
-
-    def _by_type(self, describe: Callable[[list[Field]], Hashable], build: Callable) -> Column:
-        """A CASE with one branch for each distinct description of a type; null where that is None."""
+    def _by_type(self, sql_for: Callable[[list[Field]], str | None], data_type: str) -> str:
+        """A CASE over the record types, in which those with the same SQL share a branch."""
         alike = defaultdict(list)
         for key, fields in self._types.items():
-            alike[describe(fields)].append(key)
-        alike.pop(None, None)
-        case = F.when(F.lit(False), None)
-        for description, keys in alike.items():
-            case = case.when(self._type().isin(keys), build(description))
-        return case
-
-    def _lookup(self, schema: dict[str, str], wanted: Callable[[Field], bool]) -> Column:
-        """A map from record type to an array of its fields, which Spark folds into a constant."""
+            alike[sql_for(fields)].append(key)
+        branches = " ".join(f"when {one_of(self._type, keys)} then {sql}" for sql, keys in alike.items() if sql)
+        return f"case {branches} end" if branches else f"cast(null as {data_type})"
+
+    def _rules(self) -> str:
+        return self._lookup(RULE_SCHEMA, lambda field: field.compared)
+
+    def _lookup(self, schema: dict[str, str], wanted: Callable[[Field], bool]) -> str:
+        """SQL for a map from record type to an array of its fields, which Spark folds into a constant."""
         table = {
-            key: [{name: getattr(field, name) for name in schema} for field in fields if wanted(field)]
+            key: [
+                {name: value for name in schema if (value := getattr(field, name)) is not None}
+                for field in fields
+                if wanted(field)
+            ]
             for key, fields in self._types.items()
         }
         struct = ", ".join(f"{name}: {data_type}" for name, data_type in schema.items())
-        return F.from_json(F.lit(json.dumps(table)), f"map<string, array<struct<{struct}>>>")
-
-
-def slice_of(record: Column | str, field: Column) -> Column:
-    """The part of a record that a struct of ``position`` and ``length`` names."""
-    return F.substring(record, field["position"], field["length"])
+        return f"from_json({literal(json.dumps(table))}, 'map<string, array<struct<{struct}>>>')"
 
 
 def _compared_spans(fields: Iterable[Field]) -> tuple[Span, ...]:

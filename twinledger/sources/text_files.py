@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from twinledger.functions.money import or_zero
 from twinledger.functions.sides import NEW, OLD
-from twinledger.functions.text import has_text, stripped
+from twinledger.functions.text import with_record
 from twinledger.sinks.stored_table import store
 from twinledger.sinks.workspace import exists
 
 SPLIT = ("path", "split_start")
 
 
+def _decoded(uri: str) -> Column:
+    """Spark reports paths percent-encoded, but with a plus sign standing for itself."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def read_text_tree(spark: SparkSession, root: str, side: str) -> DataFrame:
     """Every line of the UTF-8 files at any depth under ``root``, in the shape of ``hot_lines``.
 
@@ -29,7 +34,7 @@ def read_text_tree(spark: SparkSession, root: str, side: str) -> DataFrame:
     earlier = Window.partitionBy("path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
     offsets = text.groupBy(*located).count().select(*SPLIT, F.sum("count").over(earlier).alias("offset"))
 
-    path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+    path = _decoded("path")
     in_split = F.row_number().over(Window.partitionBy(*SPLIT).orderBy("read_order"))
     return (
         text.select(*located, "value", F.monotonically_increasing_id().alias("read_order"))
@@ -49,10 +54,14 @@ def read_both_trees(spark: SparkSession, old_root: str, new_root: str) -> DataFr
     return read_text_tree(spark, old_root, OLD).unionByName(read_text_tree(spark, new_root, NEW))
 
 
+def read_layout_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The XML files of a folder in the shape of ``layout_files``, each named like its file."""
+    name = F.regexp_extract(_decoded("_metadata.file_path"), r"([^/]*)\.xml\z", 1)
+    documents = spark.read.text(folder, wholetext=True, pathGlobFilter="*.xml")
+    return documents.select(name.alias("layout_name"), F.col("value").alias("xml_text"))
+
+
 def ingest_records(spark: SparkSession, old_root: str, new_root: str, out_dir: str) -> DataFrame:
     """Replace the stored table of records with the stripped, non-blank lines of both trees."""
-    lines = read_both_trees(spark, old_root, new_root).where(has_text("line"))
-    records = lines.select(
-        "file_name", "side", "folder", F.col("line_no").alias("position"), stripped("line").alias("record")
-    )
-    return store(records, f"{out_dir}/tables/settlement_records")
+    records = with_record(read_both_trees(spark, old_root, new_root)).where("record != ''")
+    return store(records.withColumnRenamed("line_no", "position"), f"{out_dir}/tables/settlement_records")
