@@ -68,7 +68,7 @@ def test_fields_of_the_supplied_layouts(spark, tiny):
 
 
 def test_layout_expressions(spark):
-    layout = Layout(LAYOUT, "default")
+    layout = Layout(parse_layout(LAYOUT), "default")
     rows = spark.createDataFrame([("BKS24", "BKS0000000124CANX"), ("BKS24", "BKS😀"), ("ZZZ", "ZZZ")], ["record_key", "record"])
     found = rows.select(layout.values(), layout.cancelled(), layout.type_text("record_comment"), layout.field("NONE"))
     assert [tuple(row) for row in found.collect()] == [

@@ -68,6 +68,11 @@ def last_set(name: str) -> Column:
     return F.expr(LAST_SET.format(name))
 
 
+def earliest(value: Expression) -> Fold:
+    """The first non-null value up to and including this line."""
+    return Fold(value, "first({}, true)", FIRST_SET, "coalesce({1}, {0})")
+
+
 def latest(value: Expression) -> Fold:
     """The last non-null value up to and including this line."""
     return Fold(value, "last({}, true)", LAST_SET, "coalesce({}, {})")

@@ -7,6 +7,7 @@ aligned within each pair of payments, and among the headers and trailers of each
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,9 @@ from twinledger.functions.sides import SIDES, on_side, other
 from twinledger.operators.alignment import forward_scan, is_leftover, is_pair, taken, with_item
 from twinledger.operators.line_order import LineOrder, by_file, group_max
 from twinledger.plans.csi import findings
-from twinledger.plans.csi.payments import by_section, in_payment
-from twinledger.plans.csi.sections import family_records
-from twinledger.plans.files.records import COPY
+from twinledger.plans.csi.payments import in_payment, with_payments
+from twinledger.plans.csi.sections import by_section
+from twinledger.plans.files.records import COPY, CSI, two_sided_files
 from twinledger.sources.layouts import Layout, csi_layout
 from twinledger.sources.tables import read_table
 
@@ -57,13 +58,13 @@ def _takes(rows: DataFrame, order: LineOrder) -> DataFrame:
     return takes.withColumns({f"{side}_line_no": taken(side, "line_no") for side in SIDES})
 
 
-def _compare_tables(comparison: Comparison, spark: SparkSession, data_dir: str) -> DataFrame:
-    layout = csi_layout(spark, data_dir)
+def compare_sections(lines: DataFrame, order: LineOrder, layout: Layout, comparison: Comparison) -> DataFrame:
+    """Split files into sections and payments, and apply a comparison to their records."""
+    return by_section(lines, order, lambda rows, part: comparison(with_payments(rows, part, layout), part, layout))
 
-    def compare(lines: DataFrame, order: LineOrder) -> DataFrame:
-        records = family_records(lines, order).where("two_sided")
-        return by_section(records, order, layout, lambda rows, part: comparison(rows, part, layout))
 
+def _compare_tables(comparison: Comparison, spark: SparkSession, data_dir: str) -> DataFrame:
+    compare = partial(compare_sections, layout=csi_layout(spark, data_dir), comparison=comparison)
     return by_file(read_table(spark, data_dir, "csi_lines"), compare)
 
 
@@ -74,7 +75,8 @@ def csi_missing_payments(spark: SparkSession, data_dir: str) -> DataFrame:
         lone = match_payments(rows, order).where(F.col("opens_payment") & ~F.col("matched"))
         return lone.select(*COPY, "first_line_no", "section_path", "finding.*").drop("field_name")
 
-    return _compare_tables(missing, spark, data_dir)
+    files = two_sided_files(read_table(spark, data_dir, "csi_lines"), CSI)
+    return _compare_tables(missing, spark, data_dir).join(files, "file_name", "left_semi")
 
 
 def csi_align_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +106,7 @@ def csi_field_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def fields(rows: DataFrame, order: LineOrder, layout: Layout) -> DataFrame:
         found = F.inline(findings.differing_fields(layout))
-        changed = _takes(rows, order).where(is_pair() & findings.pair_differs(layout))
+        changed = _takes(rows, order).where(is_pair() & layout.may_differ())
         return changed.select("file_name", "old_line_no", "new_line_no", "section_path", found)
 
     return _compare_tables(fields, spark, data_dir).select(

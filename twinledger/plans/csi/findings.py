@@ -44,11 +44,6 @@ def _record_name() -> Column:
     return chars("record", 1, 11)
 
 
-def missing_file() -> Column:
-    """The finding for a file that the other side lacks."""
-    return _finding(**{f"{side}_value": yes_no(is_side(side)) for side in SIDES})
-
-
 def missing_payment(skipped: Column, key_range: Column) -> Column:
     """The finding for a payment that the other side lacks, given on its first record.
 
@@ -77,13 +72,8 @@ def extra_record(layout: Layout, leftover: Column) -> Column:
     )
 
 
-def pair_differs(layout: Layout) -> Column:
-    """Whether the records of a pair differ in a compared field."""
-    return layout.differ("old.record", "new.record")
-
-
 def differing_fields(layout: Layout) -> Column:
-    """The findings for the fields in which the records of a pair differ; null if there are none."""
+    """The findings for the fields in which the records of a pair differ; null or empty if none."""
     described = f"""
         struct(coalesce(it.rule.comment, '') as error_type,
                coalesce(it.rule.comment_desc, '') as error_description,
@@ -92,4 +82,4 @@ def differing_fields(layout: Layout) -> Column:
                '{TEXT_MARK}' || it.old_value as old_value,
                '{TEXT_MARK}' || it.new_value as new_value,
                it.rule.field_name)"""
-    return layout.differences("old.record", "new.record", described)
+    return layout.differences(described)

@@ -10,7 +10,6 @@ from twinledger.functions.sides import SIDES, other, own
 from twinledger.functions.text import number, unsigned
 from twinledger.operators.line_order import (
     LineOrder,
-    Transform,
     by_file,
     group_count,
     group_max,
@@ -18,14 +17,16 @@ from twinledger.operators.line_order import (
     tally,
     upcoming,
 )
-from twinledger.plans.csi.sections import family_records, sectioned_records
-from twinledger.plans.files.records import CAP, COPY, CSI, is_usable
+from twinledger.plans.csi.sections import by_section, scan_with_family
+from twinledger.plans.files.records import CAP, COPY, CSI, DISH, csi_records, is_usable
 from twinledger.sources.layouts import Layout, csi_layout
 from twinledger.sources.tables import read_table
 
 # Stands for the payment and the document of a record that is in no payment.
 OUTSIDE = -1
 
+BATCH_TRAILERS = {CAP: "TBT", DISH: "CBT"}
+
 
 def in_payment() -> Column:
     """Whether a record of `with_payments` belongs to a payment."""
@@ -71,21 +72,12 @@ def with_payments(rows: DataFrame, order: LineOrder, layout: Layout) -> DataFram
     return rows.withColumns({"occurrence": own("so_far"), "rivals": other("payments")}).drop(*counts)
 
 
-def by_section(records: DataFrame, order: LineOrder, layout: Layout, transform: Transform) -> DataFrame:
-    """Apply a transformation to `with_payments` of each section, together with its counterpart."""
-    return order.divide(
-        sectioned_records(records, order),
-        ["section_path"],
-        lambda rows, part: transform(with_payments(rows, part, layout), part),
-    )
-
-
 def csi_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the card payments in the CSI files, each with its document number and amount."""
     layout = csi_layout(spark, data_dir)
 
-    def payments(rows: DataFrame, _: LineOrder) -> DataFrame:
-        return rows.where("opens_payment").select(
+    def payments(rows: DataFrame, order: LineOrder) -> DataFrame:
+        return with_payments(rows, order, layout).where("opens_payment").select(
             *COPY,
             "first_line_no",
             "section_path",
@@ -98,15 +90,18 @@ def csi_payments(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     lines = read_table(spark, data_dir, "csi_lines")
-    return by_file(lines, lambda part, order: by_section(family_records(part, order), order, layout, payments))
+    return by_file(lines, lambda part, order: by_section(part, order, payments))
 
 
 def check_batch_totals(lines: DataFrame, order: LineOrder, layout: Layout) -> DataFrame:
     """One row per batch trailer, with what it states and what the payment records before it add up to."""
-    key = F.col("record_key")
-    closes, pays = key == F.when(F.col("family") == CAP, "TBT").otherwise("CBT"), key == "CBR"
-    rows = family_records(lines, order).where(is_usable(CSI, layout) & (closes | pays))
-    rows = order.scan(rows, ["side"], trailer=upcoming(F.when(closes, F.col("line_no"))))
+    next_trailers = {
+        family: upcoming(F.when(is_usable(CSI, layout.in_format(family)) & (F.col("record_key") == key), F.col("line_no")))
+        for family, key in BATCH_TRAILERS.items()
+    }
+    rows = scan_with_family(csi_records(order.place(lines)), order, **next_trailers)
+    closes, pays = F.expr("line_no = trailer"), F.expr("record_key = 'CBR'")
+    rows = rows.selectExpr("*", f"if(family = '{CAP}', {CAP}, {DISH}) as trailer").where(closes | (pays & is_usable(CSI, layout)))
     batches = rows.dropna(subset="trailer").groupBy(*COPY, F.col("trailer").alias("line_no")).agg(
         F.count_if(pays).alias("payments"),
         total(F.when(pays, amount(layout.field("FPAM")))).alias("amount"),

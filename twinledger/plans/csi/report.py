@@ -14,16 +14,23 @@ from twinledger.plans.csi import findings
 from twinledger.plans.csi.differences import (
     PAYMENT,
     Comparison,
+    compare_sections,
     is_comparable,
     match_payments,
     scan_records,
 )
-from twinledger.plans.csi.payments import by_section
-from twinledger.plans.csi.sections import family_records, recipient_columns
-from twinledger.plans.files.catalog import DEFAULT_ROOTS, Roots, find_copies, listed, select_csi_outputs
+from twinledger.plans.csi.sections import recipient_columns
+from twinledger.plans.files.catalog import (
+    DEFAULT_ROOTS,
+    Roots,
+    find_copies,
+    listed,
+    select_csi_outputs,
+    with_missing_files,
+)
 from twinledger.plans.files.publish import FileComparison
 from twinledger.plans.files.quarantine import csi_rejects
-from twinledger.plans.files.records import CSI
+from twinledger.plans.files.records import CSI, inventory
 from twinledger.scope import EVERYTHING, MARKET_DAY, Scope
 from twinledger.sinks.workspace import checkpoint, output_folder
 from twinledger.sources.layouts import Layout, csi_layout
@@ -37,12 +44,10 @@ def collect_findings(
 ) -> DataFrame:
     """Align lists of records and keep the takes that have ``findings`` or are ``dated``.
 
-    Records that already have a ``finding``, and the first record of a one-sided file, pass through
-    the alignment without a partner. One pass thus yields findings of every kind.
+    Records that already have a ``finding`` pass through the alignment without a partner. One pass
+    thus yields findings of every kind.
     """
-    lone_file = F.when(F.col("opens_file"), findings.missing_file())
-    rows = rows.withColumn("finding", F.when(F.col("two_sided"), F.col("finding")).otherwise(lone_file))
-    takes = scan_records(rows.where(is_comparable() | F.isnotnull("finding")), order, within, ["finding", "two_sided", *carry])
+    takes = scan_records(rows.where(is_comparable() | F.isnotnull("finding")), order, within, ["finding", *carry])
 
     unpaired = F.array(F.coalesce("finding", findings.extra_record(layout, is_leftover())))
     date = findings.as_text(layout.flagged_field("is_csidate", "new.record"))
@@ -50,20 +55,17 @@ def collect_findings(
         *order.keys,
         "line_no",
         "family",
-        "two_sided",
         "section_path",
         F.when(is_pair(), findings.differing_fields(layout)).otherwise(unpaired).alias("findings"),
         F.when(is_pair() & date.isNotNull(), F.struct("new.line_no", date.alias("date"))).alias("dated"),
-    ).where(F.isnotnull("dated") | ~is_pair() | findings.pair_differs(layout))
+    ).where(F.isnotnull("dated") | ~is_pair() | layout.may_differ())
 
 
 def report_rows(lines: DataFrame, order: LineOrder, layout: Layout, comparison: Comparison) -> DataFrame:
     """The findings of a comparison, with their file's recipient and the last date in their directory."""
-    records = family_records(lines, order).where(F.col("two_sided") | F.col("opens_file"))
-    takes = by_section(records, order, layout, lambda rows, part: comparison(rows, part, layout))
+    takes = compare_sections(lines, order, layout, comparison)
     takes = takes.withColumn("directory", F.regexp_extract("section_path", r"(?s)\A(.*)/", 1))
     takes = order.scan(takes, ["directory"], dated=group_max("dated"))
-    takes = takes.withColumn("family", F.expr("if(two_sided, family, '')"))  # a missing file shows only its name
     return takes.withColumns(recipient_columns()).select(
         *order.keys, or_empty("dated.date").alias("csi_date"), "pca", "airline", "family", F.inline("findings")
     )
@@ -79,13 +81,10 @@ def compare_csi_outputs(
     """Compare the listed CSI files with their baselines. An invalid layout raises `LayoutError`."""
     layout = csi_layout(spark, data_dir)
     lines = read_table(spark, data_dir, "csi_lines")
-    copies = checkpoint(find_copies(outputs, lines, MARKET_DAY, roots))
-    differences = by_file(
-        listed(lines, copies),
-        lambda part, order: report_rows(part, order, layout, _by_document),
-        keys=[*MARKET_DAY, "file_name"],
-        sizes=copies,
-    )
+    copies = checkpoint(find_copies(outputs, inventory(lines, CSI), MARKET_DAY, roots))
+    keys, pairs = [*MARKET_DAY, "file_name"], copies.where("old and new")
+    found = by_file(listed(lines, pairs), lambda part, order: report_rows(part, order, layout, _by_document), keys, pairs)
+    differences = with_missing_files(found, copies, keys)
     return FileComparison(CSI, differences, listed(csi_rejects(lines, layout), copies), REPORT_ORDER)
 
 

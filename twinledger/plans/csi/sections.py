@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinledger.functions.sides import SIDES, on_side, other, own
 from twinledger.functions.sql import one_of
-from twinledger.operators.line_order import Fold, LineOrder, by_file, group_min, latest, tally, upcoming
+from twinledger.operators.line_order import Fold, LineOrder, by_file, earliest, latest, tally, upcoming
 from twinledger.plans.files.records import (
     CAP,
     COPY,
     DISH,
+    FAMILY_HEADERS,
     NO_FAMILY,
     csi_families,
     csi_records,
@@ -47,75 +47,82 @@ def recipient_columns() -> dict[str, Column]:
     return {"pca": F.expr(pca), "airline": F.expr(airline)}
 
 
-def family_records(lines: DataFrame, order: LineOrder) -> DataFrame:
-    """The records of cap and dish files, with their ``family``.
-
-    ``opens_file`` marks the first of each, and ``two_sided`` says whether the other side has a file
-    of either family under the same name.
-    """
-    records = csi_records(lines).select(*order.keys, "side", "line_no", "record_key", "record")
-    opening = F.struct("line_no", "record_key")
-    openings = {f"{side}_opening": group_min(on_side(side, opening)) for side in SIDES}
-    rows = order.scan(records, [], **openings).withColumns(
-        {
-            "family": family_of(own("opening.record_key")),
-            "opens_file": F.col("line_no") == own("opening.line_no"),
-            "two_sided": family_of(other("opening.record_key")) != NO_FAMILY,
-        }
-    )
-    return rows.where(F.col("family") != NO_FAMILY).drop(*openings)
-
-
-def _cap_paths() -> tuple[dict[str, Fold], str]:
-    """The running values for cap files, given ``merchant`` and ``visit``, and the path they lead to."""
-    batch = "'TBT' || merchant || if(visit > 1, '#' || visit, '')"
-    folds = {
-        "open_path": latest(f"case record_key when 'TBT' then {batch} || '/TBT' || merchant when 'TFS' then 'TFS' end"),
-        "detail_path": upcoming(f"if(record_key = 'TBT', {batch} || '/' || merchant || 'Detail', null)"),
-    }
-    return folds, f"coalesce(if({one_of('record_key', DETAIL_KEYS)}, detail_path, null), open_path, 'TFH')"
+def _cap_places() -> tuple[dict[str, Fold], str, str]:
+    """The running values for cap files, and SQL for the ``branch`` and ``leaf`` that they lead to."""
+    merchant = "if(record_key = 'TBT', 'TBT' || trim(substr(record, 13, 15)), null)"
+    folds = {"open_branch": latest(f"if(record_key = 'TFS', 'TFS', {merchant})"), "next_branch": upcoming(merchant)}
+    awaits_trailer = f"{one_of('record_key', DETAIL_KEYS)} and next_branch is not null"
+    branch = f"if({awaits_trailer}, next_branch, coalesce(open_branch, 'TFH'))"
+    leaf = f"""case when {awaits_trailer} then substr(next_branch, 4) || 'Detail'
+                    when startswith(open_branch, 'TBT') then open_branch end"""
+    return folds, branch, leaf
 
 
-def _dish_paths() -> tuple[dict[str, Fold], str]:
-    """The running values for dish files, and the path they lead to. A header resets all below it."""
-    has_place = one_of("record_key", [*TRANSMISSION_KEYS, *INVOICE_KEYS, *BATCH_KEYS, *DETAIL_KEYS])
+def _dish_places() -> tuple[dict[str, Fold], str]:
+    """The running values for dish files, and SQL for the path they lead to. A header resets all below it."""
+    leaves = {key: key.lower() for key in (*TRANSMISSION_KEYS, *INVOICE_KEYS, *BATCH_KEYS)}
     folds = {
         "transmission": tally("record_key = 'CFH'"),
         "invoice": latest("case record_key when 'CIH' then substr(record, 12, 5) when 'CFH' then '' end"),
         "batch": latest("if(record_key = 'CBH', substr(record, 55, 8), if(record_key in ('CFH', 'CIH'), '', null))"),
-        "place": latest(f"if({has_place}, record_key, null)"),
+        "place": latest(f"if({one_of('record_key', [*leaves, *DETAIL_KEYS])}, record_key, null)"),
     }
     path = f"""
         concat_ws('/',
             'CFH-' || transmission,
             if({one_of("place", TRANSMISSION_KEYS)}, null, 'CIH-' || invoice),
             if({one_of("place", [*BATCH_KEYS, *DETAIL_KEYS])}, 'CBH-' || batch, null),
-            if({one_of("place", DETAIL_KEYS)}, 'detail', lower(place)))"""
+            case place {" ".join(f"when '{key}' then '{leaf}'" for key, leaf in leaves.items())} else 'detail' end)"""
     return folds, path
 
 
-def sectioned_records(records: DataFrame, order: LineOrder) -> DataFrame:
-    """Add the ``section_path`` to `family_records`."""
-    rows = records.selectExpr("*", "if(record_key = 'TBT', trim(substr(record, 13, 15)), '') as merchant")
-    rows = order.scan(rows, ["side", "merchant"], visit=tally("record_key = 'TBT'"))
-    (cap_folds, cap_path), (dish_folds, dish_path) = _cap_paths(), _dish_paths()
-    rows = order.scan(rows, ["side"], **cap_folds, **dish_folds)
-    return rows.selectExpr(*records.columns, f"if(family = '{CAP}', {cap_path}, {dish_path}) as section_path")
+def scan_with_family(records: DataFrame, order: LineOrder, **folds: Fold) -> DataFrame:
+    """Scan each side of a file, adding its ``family`` as well. Files of neither family are left out."""
+    rows = order.scan(records, ["side"], first_key=earliest("record_key"), **folds)
+    return rows.withColumn("family", family_of("first_key")).where(f"family != '{NO_FAMILY}'")
+
+
+def by_section(lines: DataFrame, order: LineOrder, transform: Transform, family: str | None = None) -> DataFrame:
+    """Apply a transformation that treats each section, with its counterpart, on its own.
+
+    It is given the records of both families, or of one, with their ``family`` and ``section_path``.
+    One scan of the file finds each record's ``branch``: its merchant, or else its whole path. The
+    batches of a merchant are then numbered within that branch alone.
+    """
+    (cap_folds, cap_branch, cap_leaf), (dish_folds, dish_path) = _cap_places(), _dish_places()
+    kept = [*order.keys, "side", "line_no", "record_key", "record"]
+    is_cap = {None: f"family = '{CAP}'", CAP: "true", DISH: "false"}[family]
+    rows = scan_with_family(csi_records(order.place(lines)).select(*kept), order, **cap_folds, **dish_folds)
+    rows = rows.where(one_of("family", [family] if family else FAMILY_HEADERS)).selectExpr(
+        *kept,
+        "family",
+        f"if({is_cap}, {cap_branch}, {dish_path}) as branch",
+        f"if({is_cap}, {cap_leaf}, null) as leaf",
+        f"int({is_cap} and {one_of('record_key', DETAIL_KEYS)} and next_branch is not null) as trailers_ahead",
+    )
+
+    def with_paths(branches: DataFrame, part: LineOrder) -> DataFrame:
+        visit = "(trailers + trailers_ahead)"
+        path = f"if(leaf is null, branch, branch || if({visit} > 1, '#' || {visit}, '') || '/' || leaf)"
+        numbered = part.scan(branches, ["side", "branch"], trailers=tally("record_key = 'TBT'"))
+        return transform(numbered.selectExpr(*kept, "family", f"{path} as section_path"), part)
+
+    return order.divide(rows, ["branch"], with_paths)
 
 
 def _split_family(family: str, spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
-    def split(part: DataFrame, order: LineOrder) -> DataFrame:
-        return sectioned_records(family_records(part, order).where(F.col("family") == family), order)
+    def shown(rows: DataFrame, _: LineOrder) -> DataFrame:
+        return rows.select(*COPY, "line_no", "record_key", "section_path", "record")
 
     lines = read_table(spark, data_dir, "csi_lines")
-    sectioned = by_file(lines, split).select(*COPY, "line_no", "record_key", "section_path", "record")
+    sectioned = by_file(lines, lambda part, order: by_section(part, order, shown, family))
     path = f"{output_folder(spark, out_dir)}/tables/csi_{family}_sections"
     return store_sections(sectioned, lines, path).drop("record")
 
 
 def csi_file_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell each CSI file's family from its first record, and its recipient from its name."""
-    return csi_families(read_table(spark, data_dir, "csi_lines")).withColumns(recipient_columns())
+    return csi_families(read_table(spark, data_dir, "csi_lines")).drop("count").withColumns(recipient_columns())
 
 
 def csi_cap_sections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -16,6 +16,9 @@ from twinledger.operators.line_order import LineOrder, by_file, group_max, group
 from twinledger.plans.csi import findings
 from twinledger.plans.csi.payments import OUTSIDE
 from twinledger.plans.csi.report import collect_findings, report_rows
+from twinledger.plans.files.catalog import with_missing_files
+from twinledger.plans.files.records import CSI, file_sides
+from twinledger.sinks.workspace import checkpoint
 from twinledger.sources.layouts import Layout, csi_layout
 from twinledger.sources.tables import read_table
 
@@ -45,13 +48,13 @@ def _merge_sections(items: DataFrame, order: LineOrder) -> DataFrame:
 def _in_file_order(rows: DataFrame, order: LineOrder, layout: Layout) -> DataFrame:
     present = {f"{side}_present": group_max(is_side(side)) for side in SIDES}
     rows = order.scan(rows, ["section_path"], **present)
-    rows = _merge_sections(rows.where(F.col("usable") | ~F.col("two_sided")), order)
+    rows = _merge_sections(rows.where("usable"), order)
 
     # Leftovers count as payments if they begin with one, or make up a one-sided detail section.
     first_leftover = F.when(is_leftover(), F.struct("line_no", layout.type_is("group_end").alias("pays")))
     rows = order.scan(rows, ["side", "section_path"], first_leftover=group_min(first_leftover))
     as_payments = F.when(other("present"), F.col("first_leftover.pays")).otherwise(
-        F.lower("section_path").endswith("detail")
+        F.col("section_path").rlike(r"[Dd]etail\z")
     )
     payment = findings.missing_payment(~is_leftover(), F.col("old_key_range"))
     record = findings.extra_record(layout, is_leftover())
@@ -69,4 +72,8 @@ def csi_single_scan_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the differences of all CSI files as a single merge in file order finds them."""
     layout = csi_layout(spark, data_dir)
     lines = read_table(spark, data_dir, "csi_lines")
-    return by_file(lines, lambda part, order: report_rows(part, order, layout, _in_file_order))
+    files = checkpoint(file_sides(lines, CSI))
+    pairs = files.where("old and new")
+    compared = lines.join(pairs, "file_name", "left_semi")
+    found = by_file(compared, lambda part, order: report_rows(part, order, layout, _in_file_order), sizes=pairs)
+    return with_missing_files(found, files, ["file_name"])

@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.functions.sides import NEW, OLD, SIDES, is_side, on_side, own, yes_no
-from twinledger.plans.files.records import COPY, CSI, HOT, LINE_TABLES, NO_FAMILY, csi_families
+from twinledger.plans.files.records import CSI, HOT, LINE_TABLES, file_sides
 from twinledger.scope import EVERYTHING, MARKET_DAY, Scope
 from twinledger.sources.tables import part_of, read_table
 
 # Catalog entries of the HOT group that are no HOT files: text copies, and one fixed name.
-TEXT_COPY_MARK = ".TXT"
+TEXT_COPY_PATTERN = r"(?i)\.txt"
 NOT_A_HOT_FILE = "MIAGTXNASD"
 
 
@@ -50,7 +50,7 @@ def _delivered(catalog: DataFrame, output_group: str, scope: Scope) -> DataFrame
 def hot_outputs(catalog: DataFrame, scope: Scope = EVERYTHING) -> DataFrame:
     """Each ``path`` of a delivered HOT file once per market and day; ``catalog`` may be a stream."""
     name = F.col("distributed_name")
-    genuine = ~F.upper(name).contains(TEXT_COPY_MARK) & (name != NOT_A_HOT_FILE)
+    genuine = ~name.rlike(TEXT_COPY_PATTERN) & (name != NOT_A_HOT_FILE)
     return _delivered(catalog, HOT, scope).where(genuine).select(*MARKET_DAY, "path").distinct()
 
 
@@ -70,40 +70,47 @@ def csi_outputs(catalog: DataFrame, setup: DataFrame, scope: Scope = EVERYTHING)
 
 
 def find_copies(
-    outputs: DataFrame, lines: DataFrame, keys: Sequence[str], roots: Roots = DEFAULT_ROOTS
+    outputs: DataFrame, present: DataFrame, keys: Sequence[str], roots: Roots = DEFAULT_ROOTS
 ) -> DataFrame:
-    """The files that exist at the listed paths or their baselines, per ``keys`` and ``file_name``.
+    """The files of an `inventory` at the listed paths or their baselines, per ``keys`` and ``file_name``.
 
-    ``old_folders`` and ``new_folders`` say where each side's copy lies, and are empty if there is
-    none. ``count`` is the number of lines in both.
+    ``old`` and ``new`` say which copies were found, ``old_folders`` and ``new_folders`` where, and
+    ``count`` how many lines they have.
     """
     paths = F.create_map(F.lit(OLD), roots.baseline_path("path"), F.lit(NEW), "path")
     wanted = outputs.select(*keys, F.explode(paths).alias("side", "copy_path"))
-    present = lines.groupBy(*COPY, "folder").count().withColumn("copy_path", F.concat("folder", "file_name"))
     return (
-        wanted.join(present, ["side", "copy_path"])
+        wanted.join(present.withColumn("copy_path", F.concat("folder", "file_name")), ["side", "copy_path"])
         .groupBy(*keys, "file_name")
         .agg(
+            *(F.bool_or(is_side(side)).alias(side) for side in SIDES),
             *(F.collect_set(on_side(side, "folder")).alias(f"{side}_folders") for side in SIDES),
             F.sum("count").alias("count"),
         )
     )
 
 
-def has_copy(side: str) -> Column:
-    """Whether a row of `find_copies` has that side's copy."""
-    return F.size(f"{side}_folders") > 0
-
-
 def listed(lines: DataFrame, copies: DataFrame) -> DataFrame:
     """The lines of the `find_copies` files, once for each listing and with its keys.
 
     The file name is the only join key, so that a shuffle for this join also serves the comparison.
     """
-    found = lines.join(copies.drop("count"), "file_name")
+    found = lines.join(copies.drop(*SIDES, "count"), "file_name")
     return found.where(F.array_contains(own("folders"), F.col("folder"))).drop("old_folders", "new_folders")
 
 
+def side_marks() -> list[Column]:
+    """``old_value`` and ``new_value`` as 'Y' or 'N', for a row that says which sides have a file."""
+    return [yes_no(side).alias(f"{side}_value") for side in SIDES]
+
+
+def with_missing_files(report: DataFrame, files: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add a row to a report for each of the ``files`` that only one side has, blank but for its marks."""
+    missing = files.where("old != new").select(*keys, *side_marks())
+    blanks = {name: F.lit("") for name in report.columns if name not in missing.columns}
+    return report.unionByName(missing.withColumns(blanks))
+
+
 def select_hot_outputs(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """List the HOT files that the new system delivered, by market and day."""
     return hot_outputs(read_table(spark, data_dir, "opr_report_log"), scope)
@@ -136,11 +143,10 @@ def pair_with_baseline(
 
 def missing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the files that only one system produced. A CSI file of no known family is no file."""
-    hot = read_table(spark, data_dir, "hot_lines")
-    csi = csi_families(read_table(spark, data_dir, "csi_lines")).where(F.col("family") != NO_FAMILY)
-    copies = hot.select(F.lit(HOT).alias("output_group"), *COPY).union(csi.select(F.lit(CSI), *COPY))
-    return (
-        copies.groupBy("output_group", "file_name")
-        .agg(*(yes_no(F.bool_or(is_side(side))).alias(f"{side}_value") for side in SIDES))
-        .where(F.col("old_value") != F.col("new_value"))
+    hot, csi = (
+        file_sides(read_table(spark, data_dir, table), output_group)
+        .where("old != new")
+        .select(F.lit(output_group).alias("output_group"), "file_name", *side_marks())
+        for output_group, table in LINE_TABLES.items()
     )
+    return hot.union(csi)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from twinledger.functions.sides import SIDES, is_side
 from twinledger.functions.text import leading_chars, with_record
 from twinledger.sinks.stored_table import StoredTable
 from twinledger.sources.layouts import Layout
@@ -51,25 +54,41 @@ def before_appendix(chosen: DataFrame, lines: DataFrame) -> DataFrame:
     return located.where("appendix_at is null or line_no < appendix_at").drop("appendix_at")
 
 
-def family_of(first_key: Column) -> Column:
-    """The family of a CSI file, given the key of its first record."""
-    return (
-        F.when(first_key == FAMILY_HEADERS[CAP], CAP)
-        .when(first_key == FAMILY_HEADERS[DISH], DISH)
-        .otherwise(NO_FAMILY)
-    )
+def family_of(first_key: str) -> Column:
+    """The family of a CSI file, given the column with the key of its first record."""
+    families = " ".join(f"when '{header}' then '{family}'" for family, header in FAMILY_HEADERS.items())
+    return F.expr(f"case {first_key} {families} else '{NO_FAMILY}' end")
 
 
-def csi_families(lines: DataFrame) -> DataFrame:
-    """The ``family`` of every copy of a CSI file, also of one that has only blank lines."""
+def csi_families(lines: DataFrame, copy: Sequence[str] = COPY) -> DataFrame:
+    """The ``family`` and line ``count`` of every copy of a CSI file, also of one with only blank lines."""
     key = leading_chars("line", 3)
-    first_lines = {NO_FAMILY: key != "", **{name: key == header for name, header in FAMILY_HEADERS.items()}}
+    kinds = {"first_record": key != "", **{family: key == header for family, header in FAMILY_HEADERS.items()}}
     # Comparing first line numbers keeps this a hash aggregation; picking the first text would sort.
-    firsts = lines.groupBy(*COPY).agg(
-        *(F.min(F.when(condition, F.col("line_no"))).alias(name) for name, condition in first_lines.items())
+    firsts = lines.groupBy(*copy).agg(
+        F.count("*").alias("count"),
+        *(F.min(F.when(condition, F.col("line_no"))).alias(name) for name, condition in kinds.items()),
     )
-    family = F.coalesce(*(F.when(F.col(name) == F.col(NO_FAMILY), name) for name in FAMILY_HEADERS), F.lit(NO_FAMILY))
-    return firsts.select(*COPY, family.alias("family"))
+    families = " ".join(f"when {family} then '{family}'" for family in FAMILY_HEADERS)
+    return firsts.selectExpr(*copy, f"case first_record {families} else '{NO_FAMILY}' end as family", "count")
+
+
+def inventory(lines: DataFrame, output_group: str, copy: Sequence[str] = (*COPY, "folder")) -> DataFrame:
+    """The copies of files that are present, each with its line ``count``. A CSI file needs a family."""
+    if output_group == CSI:
+        return csi_families(lines, copy).where(f"family != '{NO_FAMILY}'").drop("family")
+    return lines.groupBy(*copy).count()
+
+
+def file_sides(lines: DataFrame, output_group: str) -> DataFrame:
+    """Per file name: whether an ``old`` and a ``new`` copy are present, and the line ``count`` of those."""
+    sides = (F.bool_or(is_side(side)).alias(side) for side in SIDES)
+    return inventory(lines, output_group, COPY).groupBy("file_name").agg(*sides, F.sum("count").alias("count"))
+
+
+def two_sided_files(lines: DataFrame, output_group: str) -> DataFrame:
+    """The `file_sides` of the files that both systems produced."""
+    return file_sides(lines, output_group).where("old and new")
 
 
 def reject_reason(output_group: str, layout: Layout) -> Column:

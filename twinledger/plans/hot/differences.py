@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from twinledger.functions.findings import as_row, text_struct
 from twinledger.functions.sides import NEW, OLD, is_side, yes_no
-from twinledger.functions.sql import Expression, one_of
+from twinledger.functions.sql import one_of
 from twinledger.functions.text import or_empty
 from twinledger.operators.alignment import is_leftover, is_pair
 from twinledger.operators.line_order import LineOrder, by_file, group_max, group_min
+from twinledger.plans.files.records import HOT, two_sided_files
 from twinledger.plans.hot.alignment import KEY_LENGTH, USABLE_ITEMS, comparable, scan_sections, signed_pieces
 from twinledger.plans.hot.sections import SECTION, by_section
 from twinledger.sources.layouts import Layout, hot_layout
@@ -37,18 +38,17 @@ finding = partial(text_struct, FINDING)
 Comparison = Callable[[DataFrame, LineOrder, Layout], DataFrame]
 
 
-def one_sided(in_old: Column, comment: Expression = "''") -> Column:
-    """The finding that only one side has something."""
-    return finding(old_value=yes_no(in_old), new_value=yes_no(~in_old), comment=comment)
-
-
 def is_unexplained() -> Column:
     """Whether no known difference accounts for a finding."""
     return F.expr("comment = ''")
 
 
 def _leftover_finding(layout: Layout) -> Column:
-    return one_sided(is_side(OLD), F.when(F.col("sign.void"), layout.type_text("record_comment")))
+    return finding(
+        old_value=yes_no(is_side(OLD)),
+        new_value=yes_no(is_side(NEW)),
+        comment=F.when(F.col("sign.void"), layout.type_text("record_comment")),
+    )
 
 
 def extra_finding(layout: Layout) -> Column:
@@ -69,20 +69,15 @@ def extra_finding(layout: Layout) -> Column:
     return F.when(is_leftover(), _leftover_finding(layout)).when(is_side(OLD), lost).otherwise(added)
 
 
-def pair_differs(layout: Layout) -> Column:
-    """Whether the records of a pair differ in a compared field."""
-    return layout.differ("old.record", "new.record")
-
-
 def field_findings(layout: Layout) -> Column:
-    """The findings for the differing fields of a pair, as an array; null if there are none."""
+    """The findings for the differing fields of a pair, as an array; null or empty if none."""
     described = f"""
         struct(record_key, it.rule.field_name, it.old_value, it.new_value,
                case when it.rule.field_name = '{EXTENDED_FIELD}' and contains(it.new_value, trim(it.old_value))
                     then '{EXTENDED_FIELD_CODE}'
                     when it.rule.old_value != it.old_value or it.rule.new_value != it.new_value then ''
                     else coalesce(it.rule.comment, '') end as comment)"""
-    return layout.differences("old.record", "new.record", described)
+    return layout.differences(described)
 
 
 def _with_spokesman(pieces: DataFrame, order: LineOrder) -> DataFrame:
@@ -114,7 +109,7 @@ def extra_records(pieces: DataFrame, order: LineOrder, layout: Layout) -> DataFr
 def field_differences(pieces: DataFrame, order: LineOrder, layout: Layout) -> DataFrame:
     """One finding for each field that differs between paired records."""
     line_numbers = (F.expr(f"{side}.line_no as {side}_line_no") for side in (OLD, NEW))
-    changed = paired_records(pieces, order).where(pair_differs(layout))
+    changed = paired_records(pieces, order).where(layout.may_differ())
     return changed.select(*order.keys, *SECTION, *line_numbers, F.inline(field_findings(layout)))
 
 
@@ -135,7 +130,7 @@ def _notable_takes(pieces: DataFrame, order: LineOrder, layout: Layout) -> DataF
     pieces = pieces.withColumn("items", F.expr(f"if(matched, {USABLE_ITEMS}, array(spokesman))"))
     takes = scan_sections(pieces, order).withColumn("airline", _airline_claim(layout))
     findings = F.when(is_pair(), field_findings(layout)).otherwise(F.array(extra_finding(layout)))
-    return takes.where(~is_pair() | pair_differs(layout) | F.isnotnull("airline")).select(
+    return takes.where(~is_pair() | layout.may_differ() | F.isnotnull("airline")).select(
         *order.keys, *SECTION, "line_no", "matched", "airline", findings.alias("findings")
     )
 
@@ -161,12 +156,6 @@ def compare_sections(lines: DataFrame, layout: Layout, comparison: Comparison) -
     return by_file(lines, lambda part, order: _compare(part, order, layout, comparison))
 
 
-def two_sided_files(lines: DataFrame) -> DataFrame:
-    """The names of the files that have lines on both sides."""
-    both = F.bool_or(is_side(OLD)) & F.bool_or(is_side(NEW))
-    return lines.groupBy("file_name").agg(both.alias("two_sided")).where("two_sided").drop("two_sided")
-
-
 def _compare_tables(comparison: Comparison, spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_sections(read_table(spark, data_dir, "hot_lines"), hot_layout(spark, data_dir), comparison)
 
@@ -178,7 +167,7 @@ def hot_missing_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     def find(part: DataFrame, order: LineOrder) -> DataFrame:
         return by_section(signed_pieces(part, order, layout), order, partial(missing_sections, layout=layout))
 
-    lone = by_file(lines, find).join(two_sided_files(lines), "file_name", "left_semi")
+    lone = by_file(lines, find).join(two_sided_files(lines, HOT), "file_name", "left_semi")
     return lone.drop("record_key", "field_name")
 
 

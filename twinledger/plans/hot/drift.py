@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from twinledger.operators.line_order import LineOrder
-from twinledger.plans.hot.differences import compare_sections, pair_differs, paired_records
+from twinledger.plans.hot.differences import compare_sections, paired_records
 from twinledger.plans.hot.signoff import FIELD
 from twinledger.sources.layouts import Layout, hot_layout
 from twinledger.sources.tables import read_table
@@ -63,8 +63,8 @@ def _explanations(rows: DataFrame, order: LineOrder, layout: Layout) -> DataFram
     moved = F.transform(F.array_remove(shifts, 0), lambda shift: explanation(F.lit(SHIFTED), shift))
     return (
         paired_records(rows, order)
-        .where(pair_differs(layout))
-        .select("record_key", "new", F.inline(layout.differences("old.record", "new.record")))
+        .where(layout.may_differ())
+        .select("record_key", "new", F.inline(layout.differences()))
         .select("record_key", "rule.field_name", telling.alias("telling"), F.inline(F.concat(F.array(*in_place), moved)))
         .dropna(subset="drift")
     )

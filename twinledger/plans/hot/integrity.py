@@ -7,13 +7,12 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinledger.functions.money import amount, total
+from twinledger.functions.money import from_cents, total
 from twinledger.functions.sides import any_of
-from twinledger.functions.text import chars, unsigned, with_record
+from twinledger.functions.text import chars, number, unsigned, with_record
 from twinledger.operators.line_order import LineOrder, by_file, latest, previous
 from twinledger.operators.similarity import similar_sets
-from twinledger.plans.files.records import APPENDIX, COPY, HOT, before_appendix, hot_records, is_usable
-from twinledger.plans.hot.differences import two_sided_files
+from twinledger.plans.files.records import APPENDIX, COPY, HOT, before_appendix, hot_records, is_usable, two_sided_files
 from twinledger.plans.hot.sections import AGENT_CODE
 from twinledger.sources.layouts import Layout, hot_layout
 from twinledger.sources.tables import read_table
@@ -37,16 +36,15 @@ def check_control_totals(lines: DataFrame, order: LineOrder, layout: Layout) ->
     key, usable = F.col("record_key"), is_usable(HOT, layout)
     amounts = {name: (record_key, field) for name, (record_key, field, _) in CONTROL_TOTALS.items()}
     amounts |= {f"stated_{name}": (TOTALS_RECORD, field) for name, (_, _, field) in CONTROL_TOTALS.items()}
-    counted = usable & key.isin([record_key for record_key, _ in amounts.values()])
     header = F.expr(f"if({AGENT_CODE} is null, null, struct(line_no as block_line_no, {AGENT_CODE} as agent_code))")
     rows = hot_records(lines).select(
         *COPY,
         "line_no",
         _ended(),
         F.when(usable, header).alias("block"),
-        F.when(counted, layout.field("CUTP")).alias("cutp"),
+        F.when(usable, layout.field("CUTP", *(record_key for record_key, _ in amounts.values()))).alias("cutp"),
         (key == TOTALS_RECORD).alias("states"),
-        *(F.when(key == record_key, amount(layout.field(field))).alias(name) for name, (record_key, field) in amounts.items()),
+        *(number(layout.field(field, record_key)).alias(name) for name, (record_key, field) in amounts.items()),
     )
     rows = rows.dropna(how="all", subset=["ended", "block", "cutp"])
     rows = order.scan(rows, ["side"], ended=latest("ended"), block=latest("block"))
@@ -57,7 +55,7 @@ def check_control_totals(lines: DataFrame, order: LineOrder, layout: Layout) ->
         rows.where(F.isnull("ended") & F.isnotnull("block") & F.isnotnull("cutp"))
         .select("*", "block.*")
         .groupBy(*block)
-        .agg(F.bool_or("states").alias("states"), *(total(name).alias(name) for name in amounts))
+        .agg(F.bool_or("states").alias("states"), *(total(from_cents(name)).alias(name) for name in amounts))
         .select(*block, F.when(~F.col("states"), "no_total").when(wrong, "mismatch").alias("problem"), *amounts)
         .dropna(subset="problem")
     )
@@ -109,7 +107,7 @@ def renamed_file_candidates(spark: SparkSession, data_dir: str, threshold: Fract
         .where(F.col("record_key") == "BKS24")
         .select(*COPY, "line_no", F.trim(chars("record", 26, 39)).alias("member"))
         .where(F.col("member") != "")
-        .join(two_sided_files(lines), "file_name", "left_anti")
+        .join(two_sided_files(lines, HOT), "file_name", "left_anti")
     )
     members = before_appendix(documents, lines).select("side", F.col("file_name").alias("name"), "member")
     return similar_sets(members.distinct(), threshold).toDF("old_file_name", "new_file_name", "similarity")

@@ -6,22 +6,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from twinledger.functions.findings import as_row
-from twinledger.functions.sides import NEW, OLD
-from twinledger.functions.text import or_empty
 from twinledger.operators.line_order import by_file
 from twinledger.plans.files.catalog import (
     DEFAULT_ROOTS,
     Roots,
     find_copies,
-    has_copy,
     listed,
     select_hot_outputs,
+    with_missing_files,
 )
 from twinledger.plans.files.publish import FileComparison
 from twinledger.plans.files.quarantine import hot_rejects
-from twinledger.plans.files.records import HOT
-from twinledger.plans.hot.differences import FINDING, all_findings, one_sided
+from twinledger.plans.files.records import HOT, inventory
+from twinledger.plans.hot.differences import all_findings
 from twinledger.scope import EVERYTHING, MARKET_DAY, Scope
 from twinledger.sinks.workspace import checkpoint, output_folder
 from twinledger.sources.layouts import Layout, hot_layout
@@ -33,17 +30,9 @@ REPORT_ORDER = ("file_name", "agent_code", "document_number", "record_key", "fie
 def report_rows(lines: DataFrame, copies: DataFrame, layout: Layout, listing: Sequence[str]) -> DataFrame:
     """The report on the files that `find_copies` found for each value of the ``listing`` columns."""
     keys = [*listing, "file_name"]
-    both = has_copy(OLD) & has_copy(NEW)
-    pairs = copies.where(both)
-    within_files = by_file(listed(lines, pairs), lambda part, order: all_findings(part, order, layout), keys, pairs)
-    whole_files = copies.where(~both).select(*keys, as_row(one_sided(has_copy(OLD))))
-    return within_files.unionByName(whole_files, allowMissingColumns=True).select(
-        *keys,
-        or_empty("airline_code").alias("airline_code"),
-        or_empty("agent_code").alias("agent_code"),
-        or_empty("section_name").alias("document_number"),
-        *FINDING,
-    )
+    pairs = copies.where("old and new")
+    found = by_file(listed(lines, pairs), lambda part, order: all_findings(part, order, layout), keys, pairs)
+    return with_missing_files(found.withColumnRenamed("section_name", "document_number"), copies, keys)
 
 
 def compare_hot_outputs(
@@ -52,7 +41,7 @@ def compare_hot_outputs(
     """Compare the listed HOT files with their baselines. An invalid layout raises `LayoutError`."""
     layout = hot_layout(spark, data_dir)
     lines = read_table(spark, data_dir, "hot_lines")
-    copies = checkpoint(find_copies(outputs, lines, MARKET_DAY, roots))
+    copies = checkpoint(find_copies(outputs, inventory(lines, HOT), MARKET_DAY, roots))
     differences = report_rows(lines, copies, layout, MARKET_DAY)
     return FileComparison(HOT, differences, listed(hot_rejects(lines, layout), copies), REPORT_ORDER)
 

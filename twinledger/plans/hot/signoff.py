@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinledger.functions.sides import NEW, OLD, SIDES, is_side
+from twinledger.functions.sides import NEW, OLD, is_side
 from twinledger.operators.line_order import LineOrder, by_file
 from twinledger.operators.ranking import top_per_group
+from twinledger.plans.files.records import HOT, file_sides
 from twinledger.plans.hot.differences import (
     all_findings,
     compare_sections,
@@ -103,10 +104,8 @@ def layout_change_impact(spark: SparkSession, data_dir: str, proposal: str = "ho
 
 def decide_promotions(lines: DataFrame, layout: Layout) -> DataFrame:
     """The ``action`` for each file name, and the number of its ``unexplained`` differences."""
-    files = checkpoint(
-        lines.groupBy("file_name").agg(F.count("*").alias("count"), *(F.bool_or(is_side(s)).alias(s) for s in SIDES))
-    )
-    both = files.where(F.col(OLD) & F.col(NEW))
+    files = checkpoint(file_sides(lines, HOT))
+    both = files.where("old and new")
     compared = lines.join(both, "file_name", "left_semi")
     findings = by_file(compared, lambda part, order: all_findings(part, order, layout), sizes=both)
     counts = findings.where(is_unexplained()).groupBy("file_name").agg(F.count("*").alias("unexplained"))

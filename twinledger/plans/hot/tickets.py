@@ -45,15 +45,13 @@ def _ticket_pieces(lines: DataFrame, order: LineOrder, layout: Layout) -> DataFr
     """Pieces with their first `TEXTS` and their `AMOUNTS` in cents. Other records are not shuffled."""
     wanted = one_of("record_key", sorted({key for key, _ in (TEXTS | AMOUNTS).values()}))
     records = hot_records(lines).where(f"{wanted} or {KIND} is not null")
-    records = records.withColumn("usable_key", F.when(is_usable(HOT, layout), F.col("record_key")))
 
-    values = {name: layout.field(field) for name, (_, field) in TEXTS.items()}
-    for name, (_, fields) in AMOUNTS.items():
-        values[name] = reduce(add, (or_zero(number(layout.field(field))) for field in fields))
+    values = {name: layout.field(field, key) for name, (key, field) in TEXTS.items()}
+    for name, (key, fields) in AMOUNTS.items():
+        values[name] = reduce(add, (or_zero(number(layout.field(field, key))) for field in fields))
     values["card_amount"] = F.when(layout.field("FPTP").startswith(CARD_PAYMENT), values["card_amount"])
-    records = records.withColumns(
-        {name: F.when(F.expr(f"usable_key = '{key}'"), values[name]) for name, (key, _) in (TEXTS | AMOUNTS).items()}
-    )
+    records = records.withColumn("usable", is_usable(HOT, layout))
+    records = records.withColumns({name: F.when(F.col("usable"), value) for name, value in values.items()})
     return gather_pieces(records, order, list(values)).selectExpr(
         "*",
         *(f"get(array_compact(items.{name}), 0) as {name}" for name in TEXTS),

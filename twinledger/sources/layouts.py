@@ -13,14 +13,13 @@ from collections.abc import Callable, Hashable, Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinledger.functions.sides import SIDES
 from twinledger.functions.sql import literal, one_of
 from twinledger.sources.layout_xml import Field, LayoutError, parse_layout
 from twinledger.sources.tables import read_table
 
 CANCELLED = "CANX"
 
-Span = tuple[int, int]
-
 RULE_SCHEMA = {
     "field_name": "string",
     "position": "int",
@@ -36,21 +35,25 @@ class Layout:
     """Expressions over rows of ``record`` text, each read by its own record type.
 
     With a ``format_name`` the column ``record_key`` selects the type within that format. Without
-    one, the column ``family`` selects the format as well.
+    one, the column ``family`` selects the format as well. A pair is a row with two records of one
+    type, ``old.record`` and ``new.record``.
     """
 
-    def __init__(self, xml_text: str, format_name: str | None = None):
+    def __init__(self, record_types: list[list[Field]], format_name: str | None = None):
+        self._record_types = record_types
         self._type = "record_key" if format_name else "family || '/' || record_key"
-        self._types: dict[str, list[Field]] = {}
-        for fields in parse_layout(xml_text):
-            first = fields[0]
-            if format_name is None:
-                self._types[f"{first.format_name}/{first.record_key}"] = fields
-            elif first.format_name == format_name:
-                self._types[first.record_key] = fields
+        self._types = {
+            fields[0].record_key if format_name else f"{fields[0].format_name}/{fields[0].record_key}": fields
+            for fields in record_types
+            if format_name in (None, fields[0].format_name)
+        }
         if not self._types:
             raise LayoutError(f"there is no format {format_name!r}")
 
+    def in_format(self, format_name: str) -> Layout:
+        """The same layout, reading every record by one of its formats."""
+        return Layout(self._record_types, format_name)
+
     def knows(self) -> Column:
         """Whether the layout has the record's type."""
         return F.expr(one_of(self._type, self._types))
@@ -68,9 +71,11 @@ class Layout:
 
         return F.expr(self._by_type(text, "string"))
 
-    def field(self, name: str, record: str = "record") -> Column:
-        """The untrimmed field of that name; null if the record's type has none."""
-        return self._first_field(lambda field: field.field_name == name, record)
+    def field(self, name: str, *record_keys: str) -> Column:
+        """The untrimmed field of that name; null if the record's type has none or is not one of those given."""
+        return self._first_field(
+            lambda field: field.field_name == name and (not record_keys or field.record_key in record_keys), "record"
+        )
 
     def flagged_field(self, flag: str, record: str = "record") -> Column:
         """The field marked by a flag such as ``is_airline``; null if the record's type has none."""
@@ -91,29 +96,25 @@ class Layout:
         types = spark.range(1, numPartitions=1).selectExpr(f"explode({self._rules()}) as (record_key, rules)")
         return types.select("record_key", F.inline("rules"))
 
-    def differ(self, old: str, new: str) -> Column:
-        """Whether two records of one type differ in a compared field, without cutting them up."""
-        return F.expr(self._differ(old, new))
+    def may_differ(self) -> Column:
+        """A quick test that the records of a pair differ anywhere that some type has a compared field."""
+        return F.expr(self._may_differ())
 
-    def differences(self, old: str, new: str, described: str = "it") -> Column:
-        """An array with an entry for each field in which two records of one type differ; else null.
+    def differences(self, described: str = "it") -> Column:
+        """An array of the fields in which the records of a pair differ; null or empty if none.
 
-        ``described`` is SQL for the entry, in terms of ``it``: a struct of the field's ``rule``, as in
+        ``described`` is SQL for an entry, in terms of ``it``: a struct of the field's ``rule``, as in
         `RULE_SCHEMA`, and its ``old_value`` and ``new_value``.
         """
-        cut = "substr({}, rule.position, rule.length)"
-        fields = f"""transform({self._rules()}[{self._type}],
-            rule -> named_struct('rule', rule, 'old_value', {cut.format(old)}, 'new_value', {cut.format(new)}))"""
-        differing = f"transform(filter({fields}, it -> it.old_value != it.new_value), it -> {described})"
-        return F.expr(f"if({self._differ(old, new)}, {differing}, null)")
-
-    def _differ(self, old: str, new: str) -> str:
-        def unequal(fields: list[Field]) -> str:
-            spans = _compared_spans(fields)
-            tests = (f"substr({old}, {at}, {length}) != substr({new}, {at}, {length})" for at, length in spans)
-            return " or ".join(tests) or "false"
+        old_value, new_value = (f"substr({side}.record, rule.position, rule.length)" for side in SIDES)
+        differing = f"""transform(filter({self._rules()}[{self._type}], rule -> {old_value} != {new_value}),
+            rule -> named_struct('rule', rule, 'old_value', {old_value}, 'new_value', {new_value}))"""
+        return F.expr(f"if({self._may_differ()}, transform({differing}, it -> {described}), null)")
 
-        return self._by_type(unequal, "boolean")
+    def _may_differ(self) -> str:
+        spans = _compared_spans(field for fields in self._types.values() for field in fields)
+        tests = (f"substr(old.record, {at}, {end - at}) != substr(new.record, {at}, {end - at})" for at, end in spans)
+        return " or ".join(tests) or "false"
 
     def _first_field(self, wanted: Callable[[Field], bool], record: str) -> Column:
         def cut(fields: list[Field]) -> str | None:
@@ -147,15 +148,15 @@ class Layout:
         return f"from_json({literal(json.dumps(table))}, 'map<string, array<struct<{struct}>>>')"
 
 
-def _compared_spans(fields: Iterable[Field]) -> tuple[Span, ...]:
-    """The compared fields of a record type, with adjoining ones merged."""
-    spans: list[Span] = []
-    for position, length in sorted((field.position, field.length) for field in fields if field.compared):
-        if spans and sum(spans[-1]) == position:
-            spans[-1] = (spans[-1][0], spans[-1][1] + length)
+def _compared_spans(fields: Iterable[Field]) -> list[tuple[int, int]]:
+    """The ranges of positions that the compared fields cover, each as its start and the position after it."""
+    spans: list[tuple[int, int]] = []
+    for start, end in sorted((field.position, field.position + field.length) for field in fields if field.compared):
+        if spans and start <= spans[-1][1]:
+            spans[-1] = spans[-1][0], max(spans[-1][1], end)
         else:
-            spans.append((position, length))
-    return tuple(spans)
+            spans.append((start, end))
+    return spans
 
 
 def load_layout(layout_files: DataFrame, name: str, format_name: str | None = None) -> Layout:
@@ -164,7 +165,7 @@ def load_layout(layout_files: DataFrame, name: str, format_name: str | None = No
     if len(found) != 1:
         raise LayoutError(f"layout {name!r} is {'ambiguous' if found else 'missing'}")
     try:
-        return Layout(found[0].xml_text, format_name)
+        return Layout(parse_layout(found[0].xml_text), format_name)
     except LayoutError as error:
         raise LayoutError(f"layout {name!r} is invalid: {error}") from error
 

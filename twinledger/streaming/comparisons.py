@@ -11,7 +11,8 @@ from twinledger.plans.balance.report import COMPARED, is_reported, measure_diff,
 from twinledger.plans.balance.tickets import PAIR, pair_tickets
 from twinledger.plans.billing.breaks import with_codes
 from twinledger.plans.billing.reports import MARKET_PERIOD
-from twinledger.plans.files.catalog import DEFAULT_ROOTS, Roots, find_copies, has_copy, hot_outputs
+from twinledger.plans.files.catalog import DEFAULT_ROOTS, Roots, find_copies, hot_outputs
+from twinledger.plans.files.records import HOT, inventory
 from twinledger.plans.hot.differences import is_unexplained
 from twinledger.plans.hot.report import report_rows
 from twinledger.scope import MARKET_DAY
@@ -65,7 +66,7 @@ def stream_ticket_differences(
 
 def file_results(announced: DataFrame, copies: DataFrame, differences: DataFrame) -> DataFrame:
     """The ``state`` of each announced file and its numbers of differences."""
-    state = F.when(~has_copy(NEW), "old_only").when(~has_copy(OLD), "new_only").otherwise("compared")
+    state = F.when(~F.col(NEW), "old_only").when(~F.col(OLD), "new_only").otherwise("compared")
     counts = differences.groupBy(*LISTING).agg(
         F.count("*").alias("differences"), F.count_if(is_unexplained()).alias("unexplained")
     )
@@ -92,7 +93,7 @@ def stream_hot_file_results(
     def apply(announced: DataFrame) -> None:
         announced = checkpoint(announced, spark)
         lines = read_table(spark, data_dir, "hot_lines")
-        copies = checkpoint(find_copies(announced, lines, LISTING, roots))
+        copies = checkpoint(find_copies(announced, inventory(lines, HOT), LISTING, roots))
         differences = reports.upsert(report_rows(lines, copies, layout, LISTING))
         results.upsert(file_results(announced, copies, differences))
 
