@@ -122,10 +122,11 @@ class Maker(random.Random):
         files |= {"BLANK": [], "REJECTS": ["ZZZ banner"]}
         rows = self.both_sides(files, lambda record: self.hot(record[:3] + record[11:13]))
         renamed = self.hot_file(40)
-        return rows + self.lines("WAS", "old", renamed) + self.lines("NOW", "new", renamed[4:]) + self.lines("X", "new", [])
+        rows += self.lines("WAS", "old", renamed) + self.lines("NOW", "new", renamed[4:])
+        return rows + self.lines("X", "new", [])
 
     def csi_lines(self):
-        names = ["cXA_101", "QV00001", "QV000001", "QV01ABCD0001", "QV01ABCD0003", "QV01ABCD00001", "Q", "c", "QA", "QB"]
+        names = "cXA_101 QV00001 QV000001 QV01ABCD0001 QV01ABCD0003 QV01ABCD00001 Q c QA QB".split()
         files = {name: self.csi_file(["CFH", "TFH"][at % 3 == 2], [10, 120][at % 2]) for at, name in enumerate(names)}
         files["LONG"] = [self.csi(key) for key in ["CFH", "CBR", *self.choices(["COA", "COT"], k=80), *["COT"] * 3]]
         files |= {"BLANK": [], "OTHER": self.csi_file("ZZZ", 5)}
@@ -245,13 +246,14 @@ class Maker(random.Random):
         def job(number):
             start = self.moment()
             settled = start and start.date() not in (DAYS[3], DAYS[8])
+            statuses = ["COMPLETED", "FAILED"] if settled else ["SCHEDULED"] * 3 + ["RUNNING", None]
             return {
                 "job_seq": number,
                 "bsp_code": self.pick(MARKETS),
                 "job_name": self.pick(["A", "B", "GL-ASBSCONT"]),
                 "job_type": self.pick(["REPORT", "PROCESS_NET_FARE"]),
                 "frequency_type": self.pick(["DAILY", "DAILY", "AD_HOC"]),
-                "job_status": self.choice(["COMPLETED", "FAILED"] if settled else ["SCHEDULED"] * 3 + ["RUNNING", None]),
+                "job_status": self.choice(statuses),
                 "quartz_reseted": self.pick("01"),
                 "expected_starttime": start,
             }

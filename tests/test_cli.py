@@ -25,7 +25,8 @@ def test_import_and_compare(run, spark, tiny, tmp_path):
         (tmp_path / f"{row['layout_name']}.xml").write_text(row["xml_text"], encoding="utf-8")
     spark.sql(
         f"""select 'H' as distributed_name, '{tmp_path}/outbound/Europe/XA/' as location, 'XA' as bsp_code,
-                   'HOT' as output_group, 'COMPLETED' as status, 38 as file_size, '2024-02-16 03:00:00' as create_date"""
+                   'HOT' as output_group, 'COMPLETED' as status, 38 as file_size,
+                   '2024-02-16 03:00:00' as create_date"""
     ).write.json(f"{tmp_path}/export/opr_report_log")
     system = {"source_format": "json", "options": {"path": f"{tmp_path}/export/{{table}}"}}
     (tmp_path / "systems.json").write_text(json.dumps({"old": system, "new": system}))

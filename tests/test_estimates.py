@@ -50,4 +50,5 @@ def test_quantiles_are_values_within_one_percent_of_their_rank(spark, data_dir):
         values = sizes[row.curr_code, row.measure]
         assert (row.differences, row.largest) == (len(values), values[-1])
         for name, share in QUANTILES.items():
-            assert row[name] in values[max(floor((share - 0.01) * len(values)) - 1, 0) : ceil((share + 0.01) * len(values))]
+            first, last = floor((share - 0.01) * len(values)), ceil((share + 0.01) * len(values))
+            assert row[name] in values[max(first - 1, 0) : last]

@@ -25,7 +25,8 @@ HEADER = "file_name airline_code agent_code document_number record_key field_nam
 @pytest.fixture
 def folder_with(tmp_path_factory, tiny):
     def build(**tables):
-        return data_folder(tmp_path_factory.mktemp("data"), **{"layout_files": table_rows(tiny, "layout_files"), **tables})
+        tables.setdefault("layout_files", table_rows(tiny, "layout_files"))
+        return data_folder(tmp_path_factory.mktemp("data"), **tables)
 
     return build
 
@@ -57,8 +58,9 @@ def test_report_quarantine_and_rerun_of_one_day(spark, folder_with, tmp_path):
     compare_files(spark, folder_with(hot_lines=lines, opr_report_log=catalog), str(tmp_path), "Hot")
 
     def reports():
-        return {day: [row for row in rows if row != HEADER] for (_, day), rows in csv_reports(tmp_path / "reports/hot").items()
-                if rows[0] == HEADER}
+        written = csv_reports(tmp_path / "reports/hot")
+        assert all(rows[0] == HEADER for rows in written.values())
+        return {day: [row for row in rows if row != HEADER] for (_, day), rows in written.items()}
 
     def quarantined():
         rejects = StoredTable(spark, f"{tmp_path}/tables/hot_quarantine", key=MARKET_DAY).read()
@@ -70,7 +72,8 @@ def test_report_quarantine_and_rerun_of_one_day(spark, folder_with, tmp_path):
     ]
     gone = [["GONE", "", "", "", "", "", "Y", "N", ""]]
     assert reports() == {"2024-02-16": findings, "2024-02-17": findings, "2024-02-18": [], "2024-02-19": gone}
-    assert quarantined() == [(day, *reject) for day in (16, 17) for reject in [("BKS", "short"), ("ZZZ00", "unknown_key")]]
+    rejects = [("BKS", "short"), ("ZZZ00", "unknown_key")]
+    assert quarantined() == [(day, *reject) for day in (16, 17) for reject in rejects]
 
     # Renumbered, padded and with blank lines, the new copy now equals the old one.
     mended = [text for record in old for text in (f" {record[:3]}99999999{record[11:]} \r", "")]
@@ -158,8 +161,10 @@ def test_sample_is_stratified_weighted_and_independent_of_row_order(spark, folde
 
 def test_drift_of_a_widened_a_reformatted_and_a_changed_field(spark, folder_with):
     def records(number, wider):
-        name = hot_record("BAR65", (41, f"NAME{number}"), (90 + wider, f"DATA{number}"), (119 + wider, f"0{number}JAN80ADT"))
-        fare = hot_record("BAR64", (41, "qak12.50" if wider else "QAK12.50"), (66, f"QAK{number + wider}"), (78, "ORBX"))
+        after_name = (90 + wider, f"DATA{number}"), (119 + wider, f"0{number}JAN80ADT")
+        name = hot_record("BAR65", (41, f"NAME{number}"), *after_name)
+        currency = "qak" if wider else "QAK"
+        fare = hot_record("BAR64", (41, f"{currency}12.50"), (66, f"QAK{number + wider}"), (78, "ORBX"))
         return ticket(number, "TKTT", "", fare, name)
 
     old, new = (hot_file(*(records(number, wider) for number in range(6))) for wider in (0, 2))

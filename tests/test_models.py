@@ -51,7 +51,8 @@ def test_held_out_labels_change_no_reason(spark, messy, tmp_path):
     before = difference_reason.difference_reason_model(spark, messy, **MIDWAY)
     changed = with_held_out_tickets_changed(tmp_path, messy, before, review_reason="OTHER")
     after = difference_reason.difference_reason_model(spark, changed, **MIDWAY)
-    assert by_key(before, PAIR, "predicted_reason", "confidence") == by_key(after, PAIR, "predicted_reason", "confidence")
+    predictions = ("predicted_reason", "confidence")
+    assert by_key(before, PAIR, *predictions) == by_key(after, PAIR, *predictions)
     assert before.where("predicted_reason in ('TAX', 'RATE') and confidence between 0 and 1").count() == before.count()
 
 
@@ -83,7 +84,8 @@ def test_run_times_are_close_and_unseen_jobs_can_be_scored(spark, data_root, tmp
     assert model_quality(spark, str(tmp_path), job_runtime.NAME).within_factor_two == pytest.approx(close)
 
     unseen = read_table(spark, data_folder(tmp_path / "data", opr_job=[{"job_seq": 1, "job_type": "NEW"}]), "opr_job")
-    assert 0 < job_runtime.predict(load_model(spark, str(tmp_path), job_runtime.NAME), unseen).first().predicted_seconds < 1e6
+    scored = job_runtime.predict(load_model(spark, str(tmp_path), job_runtime.NAME), unseen)
+    assert 0 < scored.first().predicted_seconds < 1e6
 
 
 def test_run_time_is_from_the_last_start_to_the_last_completion(spark, messy, tmp_path):
@@ -113,4 +115,5 @@ def test_models_without_training_rows(spark, messy):
     reasons = difference_reason.difference_reason_model(spark, messy, **early)
     assert set(by_key(reasons, PAIR, "predicted_reason", "confidence").values()) == {(None, None)}
     assert set(by_key(difference_risk.difference_risk_model(spark, messy, **early), PAIR, "risk").values()) == {(0.0,)}
-    assert set(by_key(job_runtime.job_runtime_model(spark, messy, **early), ["job_seq"], "predicted_seconds").values()) == {(None,)}
+    times = job_runtime.job_runtime_model(spark, messy, **early)
+    assert set(by_key(times, ["job_seq"], "predicted_seconds").values()) == {(None,)}

@@ -57,7 +57,11 @@ def tag_rows(spark, lists):
 
 def random_lists(count, longest):
     draw = random.Random(count)
-    lists = {str(at): ["".join(draw.choices("aabbcdE", k=draw.randrange(longest))) for _ in "on"] for at in range(count)}
+
+    def tags():
+        return "".join(draw.choices("aabbcdE", k=draw.randrange(longest)))
+
+    lists = {str(at): [tags(), tags()] for at in range(count)}
     return {name: sides for name, sides in lists.items() if any(sides)}
 
 
@@ -123,11 +127,14 @@ def test_common_length_of_lists_in_several_tiles(spark):
 def test_components_of_a_chain_a_hub_a_cycle_and_pairs(spark, limit):
     groups = {"chain": 200, "hub": 100, "cycle": 3, **{f"pair{at}-": 2 for at in range(10)}}
     edges = [
-        (f"{name}{at}", f"{name}{0 if name == 'hub' else at - 1}") for name, size in groups.items() for at in range(1, size)
+        (f"{name}{at}", f"{name}{0 if name == 'hub' else at - 1}")
+        for name, size in groups.items()
+        for at in range(1, size)
     ]
     edges += [("cycle0", "cycle2"), ("cycle2", "cycle0"), ("alone", "alone")]
     found = defaultdict(list)
-    for node, component in connected_components(with_task_rows(spark, limit).createDataFrame(edges, ["src", "dst"])).collect():
+    graph = with_task_rows(spark, limit).createDataFrame(edges, ["src", "dst"])
+    for node, component in connected_components(graph).collect():
         found[component].append(node)
     assert all(component in nodes for component, nodes in found.items())
     assert sorted(map(sorted, found.values())) == sorted(
@@ -157,4 +164,5 @@ def test_similar_sets_are_exact_although_all_share_a_member(spark, threshold):
 
 def test_batches_hold_every_row_once_in_rising_ranges(spark):
     batches = in_batches(spark.range(-3, 8), "id", 3)
-    assert [sorted(row.id for row in batch.collect()) for batch in batches] == [[-3, -2, -1, 0], [1, 2, 3, 4], [5, 6, 7]]
+    held = [sorted(row.id for row in batch.collect()) for batch in batches]
+    assert held == [[-3, -2, -1, 0], [1, 2, 3, 4], [5, 6, 7]]

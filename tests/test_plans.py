@@ -10,6 +10,8 @@ from tests.helpers import with_task_rows
 from twinledger import Scope
 from twinledger.jobs import JOBS
 from twinledger.operators import line_order
+from twinledger.operators.lookup import join_summary
+from twinledger.sources.tables import read_table
 
 
 def plan(rows):
@@ -58,10 +60,34 @@ def test_no_window_holds_all_lines_of_a_long_file(spark, messy, monkeypatch):
     assert windows and all("_chunk" in window for window in windows)
 
 
+@pytest.mark.parametrize(("name", "shuffles"), [("hot_field_diffs", 3), ("csi_field_diffs", 1)])
+def test_short_sections_of_a_long_file_are_shuffled_into_place_once(large, tiny, name, shuffles):
+    session = with_task_rows(large, 100)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    lines = read_table(session, tiny, f"{name[:3]}_lines")
+    assert lines.groupBy("file_name").count().where("count > 100").count() > 0
+    assert plan(JOBS[name](session, tiny)).count("Exchange ") <= 1 + shuffles
+
+
+def test_a_hot_key_is_split_when_it_is_joined_to_its_summary(spark):
+    session = spark.newSession()
+    for name, value in {
+        "autoBroadcastJoinThreshold": -1,
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "adaptive.advisoryPartitionSizeInBytes": "10k",
+    }.items():
+        session.conf.set(f"spark.sql.{name}", value)
+    rows = session.range(60_000, numPartitions=6).selectExpr("id", "if(id % 10 = 0, id, 0) as key")
+    joined = join_summary(rows, rows.groupBy("key").count(), ["key"])
+    assert len(joined.collect()) == 60_000
+    assert "skew=true" in plan(joined)
+
+
 def test_markets_and_days_reach_the_parquet_scan(large, tiny):
     text = plan(JOBS["select_hot_outputs"](large, tiny, Scope.parse(["XA"], ["2024-02-16", "2024-02-18"])))
     pushed = re.search(r"PushedFilters: (.*), ReadSchema", text).group(1)
-    assert "EqualTo(bsp_code,XA)" in pushed and "GreaterThanOrEqual(create_date" in pushed and "LessThan(create_date" in pushed
+    for condition in ("EqualTo(bsp_code,XA)", "GreaterThanOrEqual(create_date", "LessThan(create_date"):
+        assert condition in pushed
 
 
 def test_pairing_reads_only_the_columns_it_needs(large, tiny):

@@ -106,9 +106,11 @@ def test_status_merge_ignores_late_and_replayed_batches(spark, messy, tmp_path):
 
 
 def test_reloads_ignore_the_order_and_replay_of_batches(spark, messy, tmp_path):
-    store, tickets = open_ticket_store(spark, f"{tmp_path}/tables/current_tickets"), read_table(spark, messy, "bsd_ticket")
+    store = open_ticket_store(spark, f"{tmp_path}/tables/current_tickets")
+    tickets = read_table(spark, messy, "bsd_ticket")
     apply_loads(store, read_table(spark, messy, "opr_inputfile_log").where("inputfile_log_seq > 10"), tickets)
-    assert_as_stated(ticket_reload_upsert(spark, messy, str(tmp_path), batches=3).toArrow(), "ticket_reload_upsert", messy)
+    result = ticket_reload_upsert(spark, messy, str(tmp_path), batches=3)
+    assert_as_stated(result.toArrow(), "ticket_reload_upsert", messy)
     assert set(tickets.columns) < set(current_tickets(store).columns)
 
 
@@ -127,7 +129,8 @@ def test_fund_patch_is_repeatable_and_stops_at_an_ambiguous_agent(spark, messy,
     assert first == second
 
     twins = [{"agent_seq": 1, "ins_cal_method": method} for method in "MA"]
-    data_dir = data_folder(tmp_path / "data", ref_agent=twins, ref_instrustfund_agt=[{"fund_agt_seq": 1, "agent_seq": 1}])
+    funds = [{"fund_agt_seq": 1, "agent_seq": 1}]
+    data_dir = data_folder(tmp_path / "data", ref_agent=twins, ref_instrustfund_agt=funds)
     with pytest.raises(ValueError, match="several agents"):
         restore_and_patch_funds(spark, data_dir, f"{tmp_path}/out")
     assert "ins_cal_method" not in StoredTable(spark, f"{tmp_path}/out/tables/trust_funds").read().columns

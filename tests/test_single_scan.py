@@ -26,6 +26,10 @@ def on_own_side(record, own, other):
     return (own, other) if record["side"] == "old" else (other, own)
 
 
+def rest_of_payment(records):
+    return records[: sum(record["first_line_no"] == records[0]["first_line_no"] for record in records)]
+
+
 def merge(old, new, by_payment):
     """Yield the record name, document number and both values of each finding in two lists of records."""
     old_keys = {record["record_key"] for record in old}
@@ -33,22 +37,20 @@ def merge(old, new, by_payment):
         if old[0]["record_key"] != new[0]["record_key"]:
             yield (old if new[0]["record_key"] in old_keys else new).pop(0)["record"][:11], "", "", ""
         elif by_payment and old[0]["document"] is not None:
-            old_rest, new_rest = (
-                side[: sum(record["first_line_no"] == side[0]["first_line_no"] for record in side)] for side in (old, new)
-            )
+            old_rest, new_rest = rest_of_payment(old), rest_of_payment(new)
             if old[0]["document"] == new[0]["document"]:
                 del old[: len(old_rest)], new[: len(new_rest)]
                 yield from merge(old_rest, new_rest, by_payment=False)
                 continue
-            last_key = [record for record in old if record["first_line_no"] == old[0]["first_line_no"]][-1]["record_key"]
             side, rest = min((old, old_rest), (new, new_rest), key=lambda pair: pair[1][0]["document"])
-            head = side[0]
-            yield f"{head['record_key']}-{last_key}", f":{head['document']}", *on_own_side(head, head["record"][:11], "")
+            head, key_range = side[0], f"{old_rest[0]['record_key']}-{old_rest[-1]['record_key']}"
+            yield key_range, f":{head['document']}", *on_own_side(head, head["record"][:11], "")
             del side[: len(rest)]
         else:
             was, now = old.pop(0), new.pop(0)
             document = "" if was["document"] is None else f":{was['document']}"
-            yield from ((was["record_key"], document, f":{a}", f":{b}") for a, b in zip(was["fields"], now["fields"]) if a != b)
+            values = zip(was["fields"], now["fields"])
+            yield from ((was["record_key"], document, f":{a}", f":{b}") for a, b in values if a != b)
     rest = old or new
     if by_payment and rest and rest[0]["opens"]:
         yield from as_payments(rest)

@@ -10,7 +10,7 @@ from tests.helpers import csv_reports
 from twinledger.sinks import stored_table
 from twinledger.sinks.reports import ReportFolder
 from twinledger.sinks.stored_table import StoredTable
-from twinledger.sinks.workspace import checkpoint, shared_folder
+from twinledger.sinks.workspace import checkpoint, exists, scratch_folder, shared_folder, short_lived_scratch
 
 
 def frame(spark, *rows):
@@ -70,6 +70,13 @@ def test_checkpoints_go_to_the_shared_folder(spark):
     assert all(shared in path for path in checkpoint(spark.range(3)).inputFiles())
 
 
+def test_a_block_removes_only_the_scratch_folders_that_it_made(spark):
+    before = scratch_folder(spark)
+    with short_lived_scratch(spark):
+        inside = scratch_folder(spark)
+    assert (exists(spark, before), exists(spark, inside)) == (True, False)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

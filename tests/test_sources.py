@@ -49,7 +49,8 @@ def test_a_broken_layout_does_not_affect_the_others(spark, tmp_path):
     data_dir = data_folder(tmp_path, layout_files=[{"layout_name": n, "xml_text": x} for n, x in documents.items()])
 
     checked = {row[0]: (*row[1:4], bool(row.problem)) for row in layout_validation(spark, data_dir).collect()}
-    assert checked == {"good": (True, 1, 2, False), "hot": (False, None, None, True), "empty": (False, None, None, True)}
+    refused = (False, None, None, True)
+    assert checked == {"good": (True, 1, 2, False), "hot": refused, "empty": refused}
     assert [tuple(row) for row in layout_fields(spark, data_dir).where("compared").collect()] == [
         ("good", "default", "BKS24", "TRNC", 14, 4, True, "  ", "", "a & b", None, "it's ${void}", None, "TRNC",
          False, False, True, False, True, False, False)
@@ -69,7 +70,8 @@ def test_fields_of_the_supplied_layouts(spark, tiny):
 
 def test_layout_expressions(spark):
     layout = Layout(parse_layout(LAYOUT), "default")
-    rows = spark.createDataFrame([("BKS24", "BKS0000000124CANX"), ("BKS24", "BKS😀"), ("ZZZ", "ZZZ")], ["record_key", "record"])
+    records = [("BKS24", "BKS0000000124CANX"), ("BKS24", "BKS😀"), ("ZZZ", "ZZZ")]
+    rows = spark.createDataFrame(records, ["record_key", "record"])
     found = rows.select(layout.values(), layout.cancelled(), layout.type_text("record_comment"), layout.field("NONE"))
     assert [tuple(row) for row in found.collect()] == [
         (["00000001", "CANX"], True, "it's ${void}", None),

@@ -28,9 +28,14 @@ from twinledger.streaming.follow import Pace
 
 DATABASE_TABLES = [name for name in SCHEMAS if name not in (*LINE_TABLES.values(), "layout_files")]
 
+
+def _parse_time(text: str) -> datetime:
+    return datetime.now() if text == "now" else datetime.fromisoformat(text)
+
+
 # Job parameters that become options of the same name.
 OPTIONS = {
-    "as_of": {"type": datetime.fromisoformat, "help": "the time on the clock of the system under test"},
+    "as_of": {"type": _parse_time, "default": "now", "help": "the time on the clock of the system under test"},
     "hold_out_from": {"type": parse_day, "help": "the first day that the model must not learn from"},
     "user": {"help": "who is recorded as having made the change"},
     "proposal": {"help": "the name of the proposed layout"},
@@ -58,7 +63,7 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
         parser.add_argument("--every", help='keep running, with a batch every "30 seconds" or the like')
         parser.add_argument("--files-per-batch", type=int)
     for name in sorted(OPTIONS.keys() & parameters.keys()):
-        parser.add_argument(f"--{name.replace('_', '-')}", default=parameters[name].default, **OPTIONS[name])
+        parser.add_argument(f"--{name.replace('_', '-')}", **{"default": parameters[name].default, **OPTIONS[name]})
 
 
 def _prepare_job(job: Callable, args: argparse.Namespace) -> Callable[[SparkSession], None]:
@@ -80,6 +85,10 @@ def _prepare_job(job: Callable, args: argparse.Namespace) -> Callable[[SparkSess
     return run
 
 
+def _prepare_comparison(args: argparse.Namespace) -> Callable[[SparkSession], None]:
+    return _prepare_job(REPORTS[args.type], args)
+
+
 def _summarise(rows: DataFrame, path: str) -> None:
     rows.show(truncate=40)
     print(f"{rows.count()} rows in {path}")
@@ -123,7 +132,7 @@ def build_parser() -> argparse.ArgumentParser:
     tables.add_argument("--systems", required=True, help="a JSON file that describes the old and the new source")
     tables.add_argument("--tables", nargs="+", choices=DATABASE_TABLES, default=DATABASE_TABLES)
 
-    compare = command("compare-files", "Write the HOT or CSI reports.", lambda args: _prepare_job(REPORTS[args.type], args))
+    compare = command("compare-files", "Write the HOT or CSI difference reports.", _prepare_comparison)
     compare.add_argument("--type", required=True, type=parse_file_type, help="HOT or CSI, in any case")
     _add_job_options(compare, next(iter(REPORTS.values())))
 

@@ -45,7 +45,7 @@ from twinledger.plans.csi.differences import (
 )
 from twinledger.plans.csi.payments import csi_batch_totals, csi_payments
 from twinledger.plans.csi.report import csi_diff_report
-from twinledger.plans.csi.sections import csi_cap_sections, csi_dish_sections, csi_file_identity
+from twinledger.plans.csi.sections import csi_cap_sections, csi_decode_fields, csi_dish_sections, csi_file_identity
 from twinledger.plans.csi.single_scan import csi_single_scan_parity
 from twinledger.plans.files.catalog import (
     missing_files,
@@ -141,6 +141,7 @@ BY_SUBJECT = {
         csi_payments,
         csi_diff_report,
         csi_cap_sections,
+        csi_decode_fields,
         csi_dish_sections,
         csi_file_identity,
         csi_single_scan_parity,

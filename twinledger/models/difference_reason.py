@@ -50,7 +50,7 @@ def train(labelled: DataFrame) -> PipelineModel | None:
 def predict(model: PipelineModel | None, pairs: DataFrame) -> DataFrame:
     """Add ``predicted_reason`` and its ``confidence``, which are null without a model."""
     if model is None:
-        return pairs.withColumns({"predicted_reason": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")})
+        return pairs.selectExpr("*", "string(null) as predicted_reason", "double(null) as confidence")
     confidence = F.array_max(vector_to_array("probability")).alias("confidence")
     return model.transform(_with_features(pairs)).select(*pairs.columns, "predicted_reason", confidence)
 

@@ -76,7 +76,7 @@ def area_under_roc(scored: DataFrame) -> DataFrame:
     outranked = F.sum("misses").over(Window.partitionBy(F.isnull("risk")).orderBy("risk")) - F.col("misses") / 2
     return levels.withColumn("outranked", outranked).agg(
         F.sum(F.col("hits") + F.col("misses")).cast("bigint").alias("held_out_pairs"),
-        F.try_divide(F.sum(F.col("hits") * F.col("outranked")), F.sum("hits") * F.sum("misses")).alias("area_under_roc"),
+        F.expr("try_divide(sum(hits * outranked), sum(hits) * sum(misses)) as area_under_roc"),
     )
 
 

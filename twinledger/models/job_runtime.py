@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from twinledger.functions.time import seconds_between
 from twinledger.models.registry import DECIMALS, DEFAULT_HOLD_OUT_FROM, save_model
+from twinledger.operators.lookup import join_summary
 from twinledger.sinks.workspace import checkpoint, output_folder
 from twinledger.sources.tables import read_table
 
@@ -33,8 +34,7 @@ def run_times(changes: DataFrame) -> DataFrame:
 
     ends = times("COMPLETED", "end").groupBy("job_seq").agg(F.max("end").alias("end"))
     return (
-        times("RUNNING", "start")
-        .join(ends, "job_seq")
+        join_summary(times("RUNNING", "start"), ends, ["job_seq"])
         .where(F.col("start") < F.col("end"))
         .groupBy("job_seq")
         .agg(F.min(seconds_between("start", "end")).alias("seconds"))

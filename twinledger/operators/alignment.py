@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from twinledger.functions.sides import SIDES, is_side, on_side, own
 from twinledger.operators.line_order import LineOrder, group_max, tally
-from twinledger.sinks.workspace import checkpoint, scratch_folder
+from twinledger.sinks.workspace import ScratchTable, checkpoint
 
 PAIR = "pair"
 OLD_EXTRA = "old_extra"
@@ -32,8 +32,9 @@ NEW_EXTRA = "new_extra"
 OLD_LEFTOVER = "old_leftover"
 NEW_LEFTOVER = "new_leftover"
 
-# Appending to an array copies it, so takes are collected in runs of this many, and then the runs.
-RUN_LENGTH = 256
+# Spark copies the state of a fold at every step. Takes are therefore noted as text, which is cheap to
+# copy, and in runs of this many, so that only one step per run copies them all.
+RUN_LENGTH = 512
 
 
 def is_pair() -> Column:
@@ -46,9 +47,9 @@ def is_leftover() -> Column:
     return F.expr(f"status in ('{OLD_LEFTOVER}', '{NEW_LEFTOVER}')")
 
 
-def taken(side: str, field: str) -> Column:
-    """A field of the item that a take removed from that side's list; null if it left the list alone."""
-    return F.expr(f"if(status = '{PAIR}' or side = '{side}', {side}.{field}, null)")
+def taken(side: str) -> Column:
+    """The item that a take removed from that side's list; null if it left the list alone."""
+    return F.expr(f"if(status = '{PAIR}' or side = '{side}', {side}, null)")
 
 
 def with_item(takes: DataFrame, *fields: str) -> DataFrame:
@@ -84,17 +85,18 @@ def forward_scan(pieces: DataFrame, order: LineOrder, within: Sequence[str]) ->
 def _walk(sign_fields: Sequence[str], to_end: bool) -> str:
     """SQL that scans the arrays ``old`` and ``new``, given all ``old_tags``, as a fold over a cursor.
 
-    The result is the last cursor: ``old_used``, ``new_used`` and the ``takes``. Unless it goes on
-    ``to_end``, the scan stops when one of the arrays is used up.
+    The result is the last cursor: ``old_used``, ``new_used`` and the ``takes``, each noted as
+    ";status,old_used,new_used". Unless it goes on ``to_end``, the scan stops when one array is used up.
     """
 
     def cursor(old_used: str, new_used: str, takes: str) -> str:
         return f"named_struct('old_used', {old_used}, 'new_used', {new_used}, 'takes', {takes})"
 
     def take(status: str, from_old: str = "0", from_new: str = "0") -> str:
-        entry = f"named_struct('status', '{status}', 'old', get(old, at.old_used), 'new', get(new, at.new_used))"
-        return cursor(f"at.old_used + {from_old}", f"at.new_used + {from_new}", f"at.takes || array({entry})")
+        noted = f"concat(at.takes, ';{status},', at.old_used, ',', at.new_used)"
+        return cursor(f"at.old_used + {from_old}", f"at.new_used + {from_new}", noted)
 
+    # The first rule whose condition holds moves the cursor; if none does, the new head is an extra.
     old_ended, new_ended = "at.old_used >= size(old)", "at.new_used >= size(new)"
     old, new = "old[at.old_used].sign", "new[at.new_used].sign"
     if to_end:
@@ -117,36 +119,39 @@ def _walk(sign_fields: Sequence[str], to_end: bool) -> str:
     rules[f"array_contains(old_tags, {new}.tag)"] = take(OLD_EXTRA, from_old="1")
     branches = " ".join(f"when {condition} then {outcome}" for condition, outcome in rules.items())
 
-    no_takes = "array_repeat(named_struct('status', '', 'old', get(old, 0), 'new', get(new, 0)), 0)"
     most_steps = "(size(old) + size(new))"
     return f"""
         aggregate(
             sequence(0, ({most_steps} - 1) div {RUN_LENGTH}),
-            {cursor("0", "0", no_takes)},
-            (done, run) -> aggregate(
+            {cursor("0", "0", "''")},
+            (done, run_no) -> aggregate(
                 sequence(1, least({most_steps}, {RUN_LENGTH})),
-                {cursor("done.old_used", "done.new_used", no_takes)},
-                (at, turn) -> case {branches} else {take(NEW_EXTRA, from_new="1")} end,
+                {cursor("done.old_used", "done.new_used", "''")},
+                (at, step_no) -> case {branches} else {take(NEW_EXTRA, from_new="1")} end,
                 at -> {cursor("at.old_used", "at.new_used", "done.takes || at.takes")}))"""
 
 
+def _with_heads(takes: str) -> str:
+    """SQL that reads noted takes into an array of their status and heads."""
+    status, old_at, new_at = (f"split_part(take, ',', {part})" for part in (1, 2, 3))
+    entry = f"named_struct('status', {status}, 'old', get(old, int({old_at})), 'new', get(new, int({new_at})))"
+    return f"transform(split(substr({takes}, 2), ';'), take -> {entry})"
+
+
 def _scan_whole(pieces: DataFrame, keys: list[str], walk: str) -> DataFrame:
     """Most lists have equal signs on both sides; those pair off by position without being walked."""
     paired_off = f"zip_with(old, new, (o, n) -> named_struct('status', '{PAIR}', 'old', o, 'new', n))"
-    lists = whole_lists(pieces, keys).selectExpr(
-        "*",
-        "bigint(size(old)) as old_size",
-        "bigint(size(new)) as new_size",
-        "0L as steps",
-        "if(old.sign = new.sign, null, array_distinct(old.sign.tag)) as old_tags",
+    return (
+        whole_lists(pieces, keys)
+        .selectExpr("*", "if(old.sign = new.sign, null, array_distinct(old.sign.tag)) as old_tags")
+        .selectExpr(
+            *keys,
+            "bigint(size(old)) as old_size",
+            "bigint(size(new)) as new_size",
+            f"posexplode(if(old_tags is null, {paired_off}, {_with_heads(f'{walk}.takes')})) as (steps, take)",
+        )
+        .selectExpr(*keys, "old_size", "new_size", "steps + 1L as step", "take.*")
     )
-    return _one_row_per_take(lists, keys, f"if(old_tags is null, {paired_off}, {walk}.takes)")
-
-
-def _one_row_per_take(lists: DataFrame, keys: list[str], takes: str) -> DataFrame:
-    described = [*keys, "old_size", "new_size"]
-    unfolded = lists.selectExpr(*described, "steps", f"posexplode({takes}) as (taken_before, take)")
-    return unfolded.selectExpr(*described, "steps + taken_before + 1 as step", "take.*")
 
 
 def _scan_in_stretches(pieces: DataFrame, order: LineOrder, within: Sequence[str], walk: str) -> DataFrame:
@@ -155,41 +160,48 @@ def _scan_in_stretches(pieces: DataFrame, order: LineOrder, within: Sequence[str
     Where a stretch begins depends on where the one before ended, so each is a Spark job of its own.
     A cursor per list records how many items of each side, and how many steps, lie behind.
     """
-    spark, keys = pieces.sparkSession, [*order.keys, *within]
+    keys = [*order.keys, *within]
+    lists = [*keys, "old_size", "new_size"]
     items = pieces.selectExpr(*keys, "side", "explode(items) as item").selectExpr("*", "item.line_no", "item.sign.tag")
     items = order.scan(items, [*within, "tag"], in_old=group_max("side = 'old'"))
     items = order.scan(items, [*within, "side"], place=tally())
     sizes = items.groupBy(*keys).agg(*(F.count_if(is_side(side)).alias(f"{side}_size") for side in SIDES))
     cursors = checkpoint(sizes.selectExpr("*", "0L as old_used", "0L as new_used", "0L as steps"))
+
+    stretch = max(order.limit // 2, 1)
     unfinished = F.expr("old_used < old_size and new_used < new_size")
     ahead = F.col("place") - own("used")
-    takes_folder = scratch_folder(spark)
-
-    while (reach := _reach(cursors.where(unfinished), order.limit)) is not None:
-        stretches = checkpoint(
-            items.where(reach)
-            .join(cursors.where(unfinished), keys)
-            .where(ahead.between(1, order.limit))
-            .groupBy(*cursors.columns)
-            .agg(
-                *(F.sort_array(F.collect_list(on_side(side, "item"))).alias(side) for side in SIDES),
-                F.expr("collect_set(if(in_old, tag, null)) as old_tags"),
-            )
-            .selectExpr(*cursors.columns, f"{walk} as walk")
-        )
-        _one_row_per_take(stretches, keys, "walk.takes").write.mode("append").parquet(takes_folder)
-        moved = stretches.selectExpr(
-            *sizes.columns, "old_used + walk.old_used", "new_used + walk.new_used", "steps + size(walk.takes.status)"
-        )
+    walked = ScratchTable(pieces.sparkSession)
+    while (reach := _reach(cursors.where(unfinished), stretch)) is not None:
+        within_reach = items.where(reach).join(cursors.where(unfinished), keys).where(ahead.between(1, stretch))
+        takes = walked.append(_walk_stretches(within_reach, lists, walk))
+        moved = takes.groupBy(*lists).max("old_end", "new_end", "step")
         cursors = checkpoint(cursors.where(~unfinished).union(moved))
 
     leftovers = items.join(cursors, keys).where(ahead > 0).select(
-        *sizes.columns,
+        *lists,
         (F.col("steps") + ahead).alias("step"),
         F.expr(f"if(side = 'old', '{OLD_LEFTOVER}', '{NEW_LEFTOVER}') as status"),
         *(on_side(side, "item").alias(side) for side in SIDES),
     )
-    return leftovers.unionByName(spark.read.schema(leftovers.schema).parquet(takes_folder))
+    return leftovers.unionByName(walked.read(leftovers.schema))
+
+
+def _walk_stretches(items: DataFrame, lists: list[str], walk: str) -> DataFrame:
+    """The takes of the items ahead of each cursor, with the ``old_end`` and ``new_end`` that it moves to."""
+    stretches = items.groupBy(*lists, "old_used", "new_used", "steps").agg(
+        *(F.sort_array(F.collect_list(on_side(side, "item"))).alias(side) for side in SIDES),
+        F.expr("collect_set(if(in_old, tag, null)) as old_tags"),
+    )
+    # The ends are taken out first: what is read after an explode is copied into every row it makes.
+    ends = (f"{side}_used + walk.{side}_used as {side}_end" for side in SIDES)
+    kept = [*lists, "old_end", "new_end"]
+    return (
+        stretches.selectExpr("*", f"{walk} as walk")
+        .selectExpr("*", *ends)
+        .selectExpr(*kept, "steps", f"posexplode({_with_heads('walk.takes')}) as (more_steps, take)")
+        .selectExpr(*kept, "steps + more_steps + 1 as step", "take.*")
+    )
 
 
 def _reach(cursors: DataFrame, stretch: int) -> str | None:

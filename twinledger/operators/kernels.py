@@ -28,9 +28,11 @@ def subsequence_tile(old, new, matched=None, carries=None):
     """
     width = len(old)
     ones = (1 << width) - 1
-    places = {}
+    masks = {tag: bytearray(width // 8 + 1) for tag in set(old) & set(new)}
     for at, tag in enumerate(old):
-        places[tag] = places.get(tag, 0) | 1 << at
+        if tag in masks:
+            masks[tag][at // 8] |= 1 << at % 8
+    places = {tag: int.from_bytes(mask, "little") for tag, mask in masks.items()}
     free = ones ^ int.from_bytes(matched or b"", "little")
     carries = bytearray(carries or len(new))
     for at, tag in enumerate(new):

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinledger.functions.sides import NEW, OLD, is_side
+from twinledger.operators.lookup import join_summary
 from twinledger.sinks.workspace import checkpoint
 
 
@@ -23,7 +24,7 @@ def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     """
     members = checkpoint(members)
     frequencies = members.groupBy("member").agg(F.count("*").alias("frequency"))
-    members = checkpoint(members.join(frequencies, "member"))
+    members = checkpoint(join_summary(members, frequencies, ["member"]))
 
     # One row per set and frequency, so that even a huge set has few rows in this window.
     whole_set = Window.partitionBy("side", "name")

@@ -19,7 +19,8 @@ def common_length(items: DataFrame, order: LineOrder, within: Sequence[str]) ->
 
     def measure(rows: DataFrame, part: LineOrder) -> DataFrame:
         if part.chunked:
-            return _measure_in_tiles(part.scan(rows, [*within, "side"], place=tally()), keys, part.limit)
+            numbered = part.scan(rows, [*within, "side"], place=tally())
+            return _measure_in_tiles(numbered, keys, block_size=max(part.limit // 2, 1))
         lists = part.place(rows).groupBy(*keys).agg(*_tag_lists())
         return lists.select(*keys, _tile(OLD, NEW)["common"].alias("common"))
 

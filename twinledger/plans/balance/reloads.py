@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.operators.batches import in_batches
+from twinledger.operators.lookup import join_summary
 from twinledger.plans.balance.completeness import load_recency
 from twinledger.plans.balance.tickets import LOAD, ticket_loads
 from twinledger.sinks.stored_table import StoredTable
@@ -40,14 +41,15 @@ def apply_loads(store: StoredTable, loads: DataFrame, tickets: DataFrame) -> Non
     )
     receipts = fresh.withColumn("receipt", F.col("inputfile_log_seq"))
     current = tickets.join(winners, list(LOAD)).distinct()
-    store.upsert(current.unionByName(receipts, allowMissingColumns=True), cleared=winners.withColumn("receipt", F.lit(None)))
+    replaced = winners.withColumn("receipt", F.lit(None))
+    store.upsert(current.unionByName(receipts, allowMissingColumns=True), cleared=replaced)
 
 
 def current_tickets(store: StoredTable) -> DataFrame:
     """The stored tickets, each with the number of ``loads`` that were applied for its file."""
     rows = store.read()
     loads = rows.dropna(subset="receipt").groupBy(*FILE).agg(F.count("*").alias("loads"))
-    return rows.where(F.isnull("receipt")).drop("receipt", "start_datetime").join(loads, list(FILE))
+    return join_summary(rows.where(F.isnull("receipt")).drop("receipt", "start_datetime"), loads, FILE)
 
 
 def ticket_reload_upsert(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.functions.sides import NEW, OLD, is_side
+from twinledger.operators.lookup import join_summary
 from twinledger.scope import EVERYTHING, Scope
 from twinledger.sources.tables import read_table
 
@@ -32,7 +33,9 @@ def loaded_tickets(tickets: DataFrame, loads: DataFrame, columns: Sequence[str])
     files = ticket_loads(loads).select(
         *LOAD, *FILE_KEYS, F.col("start_datetime").cast("date").alias("process_date")
     )
-    return tickets.select(*wanted).distinct().join(files, list(LOAD))
+    # A stream remembers every value that it compares, so there the identifying columns must do.
+    identity = ["side", "trans_seq"] if tickets.isStreaming else None
+    return tickets.select(*wanted).dropDuplicates(identity).join(files, list(LOAD))
 
 
 def pair_tickets(
@@ -86,7 +89,7 @@ def _found_opposite(rows: DataFrame, others: DataFrame, keys: Sequence[str], fla
     """Add a column that is true if the other side of ``others`` has the row's keys, else null."""
     opposite = F.when(is_side(OLD), NEW).otherwise(OLD).alias("side")
     found = others.select(opposite, *keys).distinct().withColumn(flag, F.lit(True))
-    return rows.join(found, ["side", *keys], "left")
+    return join_summary(rows, found, ["side", *keys], "left")
 
 
 def unpaired_tickets(spark: SparkSession, data_dir: str) -> DataFrame:

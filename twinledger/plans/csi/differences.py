@@ -13,13 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.functions.findings import as_row
-from twinledger.functions.sides import SIDES, on_side, other
+from twinledger.functions.sides import SIDES, is_side, on_side, other
+from twinledger.functions.sql import one_of
 from twinledger.operators.alignment import forward_scan, is_leftover, is_pair, taken, with_item
 from twinledger.operators.line_order import LineOrder, by_file, group_max
 from twinledger.plans.csi import findings
 from twinledger.plans.csi.payments import in_payment, with_payments
 from twinledger.plans.csi.sections import by_section
-from twinledger.plans.files.records import COPY, CSI, two_sided_files
+from twinledger.plans.files.records import COPY, FAMILY_HEADERS
 from twinledger.sources.layouts import Layout, csi_layout
 from twinledger.sources.tables import read_table
 
@@ -55,7 +56,7 @@ def scan_records(rows: DataFrame, order: LineOrder, within: Sequence[str], carry
 
 def _takes(rows: DataFrame, order: LineOrder) -> DataFrame:
     takes = scan_records(match_payments(rows, order).where(is_comparable()), order, PAYMENT)
-    return takes.withColumns({f"{side}_line_no": taken(side, "line_no") for side in SIDES})
+    return takes.withColumns({f"{side}_line_no": taken(side)["line_no"] for side in SIDES})
 
 
 def compare_sections(lines: DataFrame, order: LineOrder, layout: Layout, comparison: Comparison) -> DataFrame:
@@ -68,15 +69,25 @@ def _compare_tables(comparison: Comparison, spark: SparkSession, data_dir: str)
     return by_file(read_table(spark, data_dir, "csi_lines"), compare)
 
 
-def csi_missing_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the card payments that one of the two copies of a CSI file lacks."""
+def missing_payments(lines: DataFrame, order: LineOrder, layout: Layout) -> DataFrame:
+    """One finding for each payment that the other side lacks, in the files that both sides have."""
+
+    def lone_payments_and_headers(rows: DataFrame, part: LineOrder, _: Layout) -> DataFrame:
+        is_header = one_of("record_key", FAMILY_HEADERS.values())
+        chosen = match_payments(rows, part).where(f"(opens_payment and not matched) or {is_header}")
+        return chosen.select(*COPY, "line_no", "section_path", "finding")
 
-    def missing(rows: DataFrame, order: LineOrder, _: Layout) -> DataFrame:
-        lone = match_payments(rows, order).where(F.col("opens_payment") & ~F.col("matched"))
-        return lone.select(*COPY, "first_line_no", "section_path", "finding.*").drop("field_name")
+    # Every copy begins with a header, so these few rows are enough to tell which sides a file has.
+    rows = compare_sections(lines, order, layout, lone_payments_and_headers)
+    rows = order.scan(rows, [], **{side: group_max(is_side(side)) for side in SIDES})
+    found = rows.where("old and new and finding is not null")
+    return found.selectExpr(*COPY, "line_no as first_line_no", "section_path", "finding.*").drop("field_name")
 
-    files = two_sided_files(read_table(spark, data_dir, "csi_lines"), CSI)
-    return _compare_tables(missing, spark, data_dir).join(files, "file_name", "left_semi")
+
+def csi_missing_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report the card payments that one of the two copies of a CSI file lacks."""
+    find = partial(missing_payments, layout=csi_layout(spark, data_dir))
+    return by_file(read_table(spark, data_dir, "csi_lines"), find)
 
 
 def csi_align_records(spark: SparkSession, data_dir: str) -> DataFrame:

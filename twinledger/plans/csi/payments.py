@@ -9,6 +9,7 @@ from twinledger.functions.money import AMOUNT, TOTAL, amount, or_zero, total
 from twinledger.functions.sides import SIDES, other, own
 from twinledger.functions.text import number, unsigned
 from twinledger.operators.line_order import (
+    Fold,
     LineOrder,
     by_file,
     group_count,
@@ -95,13 +96,16 @@ def csi_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_batch_totals(lines: DataFrame, order: LineOrder, layout: Layout) -> DataFrame:
     """One row per batch trailer, with what it states and what the payment records before it add up to."""
-    next_trailers = {
-        family: upcoming(F.when(is_usable(CSI, layout.in_format(family)) & (F.col("record_key") == key), F.col("line_no")))
-        for family, key in BATCH_TRAILERS.items()
-    }
-    rows = scan_with_family(csi_records(order.place(lines)), order, **next_trailers)
+
+    def next_trailer(family: str) -> Fold:
+        is_trailer = is_usable(CSI, layout.in_format(family)) & (F.col("record_key") == BATCH_TRAILERS[family])
+        return upcoming(F.when(is_trailer, F.col("line_no")))
+
+    records = csi_records(order.place(lines))
+    rows = scan_with_family(records, order, cap_trailer=next_trailer(CAP), dish_trailer=next_trailer(DISH))
+    rows = rows.selectExpr("*", f"if(family = '{CAP}', cap_trailer, dish_trailer) as trailer")
     closes, pays = F.expr("line_no = trailer"), F.expr("record_key = 'CBR'")
-    rows = rows.selectExpr("*", f"if(family = '{CAP}', {CAP}, {DISH}) as trailer").where(closes | (pays & is_usable(CSI, layout)))
+    rows = rows.where(closes | (pays & is_usable(CSI, layout)))
     batches = rows.dropna(subset="trailer").groupBy(*COPY, F.col("trailer").alias("line_no")).agg(
         F.count_if(pays).alias("payments"),
         total(F.when(pays, amount(layout.field("FPAM")))).alias("amount"),

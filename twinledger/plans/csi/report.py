@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,7 +84,8 @@ def compare_csi_outputs(
     lines = read_table(spark, data_dir, "csi_lines")
     copies = checkpoint(find_copies(outputs, inventory(lines, CSI), MARKET_DAY, roots))
     keys, pairs = [*MARKET_DAY, "file_name"], copies.where("old and new")
-    found = by_file(listed(lines, pairs), lambda part, order: report_rows(part, order, layout, _by_document), keys, pairs)
+    compare = partial(report_rows, layout=layout, comparison=_by_document)
+    found = by_file(listed(lines, pairs), compare, keys, sizes=pairs)
     differences = with_missing_files(found, copies, keys)
     return FileComparison(CSI, differences, listed(csi_rejects(lines, layout), copies), REPORT_ORDER)
 

@@ -6,11 +6,14 @@ merchant. A *dish* file is a tree of transmissions, airline invoices and agent b
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.functions.sql import one_of
 from twinledger.operators.line_order import Fold, LineOrder, by_file, earliest, latest, tally, upcoming
+from twinledger.operators.lookup import join_summary
 from twinledger.plans.files.records import (
     CAP,
     COPY,
@@ -23,6 +26,7 @@ from twinledger.plans.files.records import (
     store_sections,
 )
 from twinledger.sinks.workspace import output_folder
+from twinledger.sources.layouts import csi_layout
 from twinledger.sources.tables import read_table
 
 DETAIL_KEYS = ("CBR", "COR", "COT", "COA")
@@ -90,10 +94,12 @@ def by_section(lines: DataFrame, order: LineOrder, transform: Transform, family:
     batches of a merchant are then numbered within that branch alone.
     """
     (cap_folds, cap_branch, cap_leaf), (dish_folds, dish_path) = _cap_places(), _dish_places()
-    kept = [*order.keys, "side", "line_no", "record_key", "record"]
+    kept = ["side", "line_no", "record_key", "record"]
     is_cap = {None: f"family = '{CAP}'", CAP: "true", DISH: "false"}[family]
-    rows = scan_with_family(csi_records(order.place(lines)).select(*kept), order, **cap_folds, **dish_folds)
+    records = csi_records(order.place(lines)).select(*order.keys, *kept)
+    rows = scan_with_family(records, order, **cap_folds, **dish_folds)
     rows = rows.where(one_of("family", [family] if family else FAMILY_HEADERS)).selectExpr(
+        *order.keys,
         *kept,
         "family",
         f"if({is_cap}, {cap_branch}, {dish_path}) as branch",
@@ -105,7 +111,10 @@ def by_section(lines: DataFrame, order: LineOrder, transform: Transform, family:
         visit = "(trailers + trailers_ahead)"
         path = f"if(leaf is null, branch, branch || if({visit} > 1, '#' || {visit}, '') || '/' || leaf)"
         numbered = part.scan(branches, ["side", "branch"], trailers=tally("record_key = 'TBT'"))
-        return transform(numbered.selectExpr(*kept, "family", f"{path} as section_path"), part)
+        # Where rows were shuffled by branch, later groupings must include it to need no shuffle of their own.
+        part = replace(part, keys=part.placed_by) if "branch" in part.placed_by else part
+        sectioned = numbered.selectExpr(*part.keys, *kept, "family", f"{path} as section_path")
+        return transform(sectioned, part).drop("branch")
 
     return order.divide(rows, ["branch"], with_paths)
 
@@ -125,6 +134,13 @@ def csi_file_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     return csi_families(read_table(spark, data_dir, "csi_lines")).drop("count").withColumns(recipient_columns())
 
 
+def csi_decode_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every CSI record that its file's family knows into its fields."""
+    layout, lines = csi_layout(spark, data_dir), read_table(spark, data_dir, "csi_lines")
+    records = join_summary(csi_records(lines), csi_families(lines), COPY).where(layout.knows())
+    return records.select(*COPY, "line_no", "family", "record_key", layout.values().alias("field_values"))
+
+
 def csi_cap_sections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Assign every record of the cap files to its merchant batch, and store the records so labelled."""
     return _split_family(CAP, spark, data_dir, out_dir)

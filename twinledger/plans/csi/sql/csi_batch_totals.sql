@@ -7,7 +7,8 @@ with records as (
     from csi_usable_records
     where record_key in ('CBR', if(family = 'cap', 'TBT', 'CBT'))
 )
-select file_name, side, max(line_no) as line_no, count(*) - 1 as payments, sum(if(closes, 0, coalesce(money, 0))) as amount,
+select file_name, side, max(line_no) as line_no, count(*) - 1 as payments,
+       sum(if(closes, 0, coalesce(money, 0))) as amount,
        max(if(regexp_full_match(number, '-?[0-9]+'), number, null)::bigint) as stated_payments,
        (max(money) filter (closes))::decimal(38, 2) as stated_amount,
        coalesce(payments = stated_payments and amount = stated_amount, false) as balanced

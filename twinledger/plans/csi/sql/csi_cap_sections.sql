@@ -1,8 +1,7 @@
 with trailers as (
     select file_name, side, line_no, trim(record[13:27], ' ') as merchant,
-           'TBT' || merchant
-               || coalesce('#' || nullif(row_number() over (partition by file_name, side, merchant order by line_no), 1), '')
-               as directory
+           row_number() over (partition by file_name, side, merchant order by line_no) as visit,
+           'TBT' || merchant || if(visit > 1, '#' || visit, '') as directory
     from csi_family_records
     where record_key = 'TBT'
 )

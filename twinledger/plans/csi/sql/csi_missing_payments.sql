@@ -2,7 +2,8 @@ with lone as (
     select *, coalesce(if(side = 'old', max(document) filter (side = 'new') over section,
                           max(document) filter (side = 'old') over section) > document, false) as skipped
     from csi_payments
-    where file_name in (select file_name from csi_file_identity where family <> 'other' group by all having count(*) = 2)
+    where file_name in (
+        select file_name from csi_file_identity where family <> 'other' group by all having count(*) = 2)
     window section as (partition by file_name, section_path)
     qualify count(*) over (partition by file_name, section_path, document, occurrence) = 1
 )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from twinledger.functions.sides import SIDES, is_side
 from twinledger.functions.text import leading_chars, with_record
+from twinledger.operators.lookup import join_summary
 from twinledger.sinks.stored_table import StoredTable
 from twinledger.sources.layouts import Layout
 
@@ -50,7 +51,7 @@ def before_appendix(chosen: DataFrame, lines: DataFrame) -> DataFrame:
     """Those of the ``chosen`` HOT records that precede their file's appendix in ``lines``."""
     appendices = lines.where(leading_chars("line", 1) == APPENDIX)
     ends = appendices.groupBy(*COPY).agg(F.min("line_no").alias("appendix_at"))
-    located = chosen.join(ends, list(COPY), "left")
+    located = join_summary(chosen, ends, COPY, "left")
     return located.where("appendix_at is null or line_no < appendix_at").drop("appendix_at")
 
 
@@ -86,11 +87,6 @@ def file_sides(lines: DataFrame, output_group: str) -> DataFrame:
     return inventory(lines, output_group, COPY).groupBy("file_name").agg(*sides, F.sum("count").alias("count"))
 
 
-def two_sided_files(lines: DataFrame, output_group: str) -> DataFrame:
-    """The `file_sides` of the files that both systems produced."""
-    return file_sides(lines, output_group).where("old and new")
-
-
 def reject_reason(output_group: str, layout: Layout) -> Column:
     """Why a record cannot be compared: 'short' or 'unknown_key'; null if it can."""
     return F.when(_is_short(output_group), "short").when(~layout.knows(), "unknown_key")
@@ -116,4 +112,4 @@ def store_sections(sectioned: DataFrame, lines: DataFrame, path: str) -> DataFra
         return table.read()
     copies = lines.select(*COPY).distinct()
     table.upsert(sectioned, cleared=copies)
-    return table.read().join(copies, list(COPY), "left_semi")
+    return join_summary(table.read(), copies, COPY, "left_semi")

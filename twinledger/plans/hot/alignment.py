@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinledger.functions.sides import SIDES, on_side
+from twinledger.functions.sides import NEW, OLD, SIDES, on_side
 from twinledger.operators.alignment import NEW_EXTRA, OLD_EXTRA, PAIR, forward_scan, is_pair, taken, with_item
 from twinledger.operators.line_order import LineOrder, Transform, by_file, group_count, tally
 from twinledger.operators.subsequence import common_length
@@ -44,7 +44,7 @@ def scan_sections(pieces: DataFrame, order: LineOrder) -> DataFrame:
 
 def align_sequential(pieces: DataFrame, order: LineOrder) -> DataFrame:
     """The takes of the forward scan, with the line numbers of the records taken."""
-    line_numbers = (taken(side, "line_no").alias(f"{side}_line_no") for side in SIDES)
+    line_numbers = (taken(side)["line_no"].alias(f"{side}_line_no") for side in SIDES)
     takes = scan_sections(comparable(pieces), order)
     return takes.select(*order.keys, *SECTION, "step", "status", "record_key", *line_numbers)
 
@@ -52,7 +52,8 @@ def align_sequential(pieces: DataFrame, order: LineOrder) -> DataFrame:
 def align_keyed(pieces: DataFrame, order: LineOrder) -> DataFrame:
     """Pair the n-th old with the n-th new record of each key and transaction code."""
     section = [*order.keys, *SECTION]
-    records = comparable(pieces).select(*section, "side", F.inline("items")).select(*section, "side", "line_no", "sign.tag")
+    items = comparable(pieces).select(*section, "side", F.inline("items"))
+    records = items.select(*section, "side", "line_no", "sign.tag")
     return (
         order.scan(records, [*SECTION, "tag", "side"], occurrence=tally())
         .groupBy(*section, "tag", "occurrence")
@@ -74,11 +75,13 @@ def align_minimal(pieces: DataFrame, order: LineOrder) -> DataFrame:
     """For each section in which the forward scan finds extras, the fewest that would explain it."""
     takes = order.scan(scan_sections(comparable(pieces), order), SECTION, scan_extras=group_count(~is_pair()))
     section = [*SECTION, "old_size", "new_size", "scan_extras"]
-    items = (
-        F.struct(F.lit(side).alias("side"), taken(side, "line_no").alias("line_no"), taken(side, "sign.tag").alias("tag"))
-        for side in SIDES
+    items = F.create_map(F.lit(OLD), taken(OLD), F.lit(NEW), taken(NEW))
+    tags = (
+        takes.where("scan_extras > 0")
+        .select(*order.keys, *section, F.explode(items).alias("side", "item"))
+        .where("item is not null")
+        .select(*order.keys, *section, "side", "item.line_no", "item.sign.tag")
     )
-    tags = takes.where("scan_extras > 0").select(*order.keys, *section, F.inline(F.array(*items))).dropna()
     return common_length(tags, order, section).selectExpr(
         *order.keys,
         *SECTION,

@@ -17,9 +17,10 @@ from twinledger.functions.sql import one_of
 from twinledger.functions.text import or_empty
 from twinledger.operators.alignment import is_leftover, is_pair
 from twinledger.operators.line_order import LineOrder, by_file, group_max, group_min
-from twinledger.plans.files.records import HOT, two_sided_files
+from twinledger.plans.files.records import HOT, file_sides
 from twinledger.plans.hot.alignment import KEY_LENGTH, USABLE_ITEMS, comparable, scan_sections, signed_pieces
 from twinledger.plans.hot.sections import SECTION, by_section
+from twinledger.sinks.workspace import checkpoint
 from twinledger.sources.layouts import Layout, hot_layout
 from twinledger.sources.tables import read_table
 
@@ -167,7 +168,8 @@ def hot_missing_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     def find(part: DataFrame, order: LineOrder) -> DataFrame:
         return by_section(signed_pieces(part, order, layout), order, partial(missing_sections, layout=layout))
 
-    lone = by_file(lines, find).join(two_sided_files(lines, HOT), "file_name", "left_semi")
+    pairs = checkpoint(file_sides(lines, HOT).where("old and new"))
+    lone = by_file(lines.join(pairs, "file_name", "left_semi"), find, sizes=pairs)
     return lone.drop("record_key", "field_name")
 
 
@@ -185,11 +187,14 @@ def hot_field_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _airline_claims(pieces: DataFrame, order: LineOrder, layout: Layout) -> DataFrame:
-    """The ``airline`` claims of the pairs, and a row without one for each agent with a matching section."""
-    agent = [*order.keys, "agent_code"]
-    claims = paired_records(pieces, order).select(*agent, _airline_claim(layout).alias("airline"))
-    agents = pieces.where("matched").select(*agent).distinct()
-    return claims.where("airline is not null").unionByName(agents, allowMissingColumns=True)
+    """The ``airline`` claims of the pairs, and at least one row for every matching section.
+
+    A piece of nothing but rejects is scanned apart from the others, only so that it leaves a row.
+    """
+    pieces = pieces.where("matched").selectExpr("*", f"{USABLE_ITEMS} as usable")
+    apart = {"matched": F.expr("size(usable) > 0"), "items": F.expr("if(size(usable) > 0, usable, array(items[0]))")}
+    takes = scan_sections(pieces.withColumns(apart), order).withColumn("airline", _airline_claim(layout))
+    return takes.where("airline is not null or step = 1").select(*order.keys, "agent_code", "airline")
 
 
 def hot_airline_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

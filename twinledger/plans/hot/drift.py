@@ -61,11 +61,12 @@ def _explanations(rows: DataFrame, order: LineOrder, layout: Layout) -> DataFram
     shifts = F.filter(F.sequence(F.lit(-MAX_SHIFT), F.lit(MAX_SHIFT)), lambda shift: telling & found_at(shift))
     in_place = (explanation(drift, F.lit(0)) for drift in (F.lit(UNEXPLAINED), _reformatting(old, new)))
     moved = F.transform(F.array_remove(shifts, 0), lambda shift: explanation(F.lit(SHIFTED), shift))
+    explanations = F.concat(F.array(*in_place), moved)
     return (
         paired_records(rows, order)
         .where(layout.may_differ())
         .select("record_key", "new", F.inline(layout.differences()))
-        .select("record_key", "rule.field_name", telling.alias("telling"), F.inline(F.concat(F.array(*in_place), moved)))
+        .select("record_key", "rule.field_name", telling.alias("telling"), F.inline(explanations))
         .dropna(subset="drift")
     )
 

@@ -11,8 +11,9 @@ from twinledger.functions.money import from_cents, total
 from twinledger.functions.sides import any_of
 from twinledger.functions.text import chars, number, unsigned, with_record
 from twinledger.operators.line_order import LineOrder, by_file, latest, previous
+from twinledger.operators.lookup import join_summary
 from twinledger.operators.similarity import similar_sets
-from twinledger.plans.files.records import APPENDIX, COPY, HOT, before_appendix, hot_records, is_usable, two_sided_files
+from twinledger.plans.files.records import APPENDIX, COPY, HOT, before_appendix, file_sides, hot_records, is_usable
 from twinledger.plans.hot.sections import AGENT_CODE
 from twinledger.sources.layouts import Layout, hot_layout
 from twinledger.sources.tables import read_table
@@ -107,7 +108,7 @@ def renamed_file_candidates(spark: SparkSession, data_dir: str, threshold: Fract
         .where(F.col("record_key") == "BKS24")
         .select(*COPY, "line_no", F.trim(chars("record", 26, 39)).alias("member"))
         .where(F.col("member") != "")
-        .join(two_sided_files(lines, HOT), "file_name", "left_anti")
     )
+    documents = join_summary(documents, file_sides(lines, HOT).where("old != new"), ["file_name"], "left_semi")
     members = before_appendix(documents, lines).select("side", F.col("file_name").alias("name"), "member")
     return similar_sets(members.distinct(), threshold).toDF("old_file_name", "new_file_name", "similarity")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,7 +32,7 @@ def report_rows(lines: DataFrame, copies: DataFrame, layout: Layout, listing: Se
     """The report on the files that `find_copies` found for each value of the ``listing`` columns."""
     keys = [*listing, "file_name"]
     pairs = copies.where("old and new")
-    found = by_file(listed(lines, pairs), lambda part, order: all_findings(part, order, layout), keys, pairs)
+    found = by_file(listed(lines, pairs), partial(all_findings, layout=layout), keys, sizes=pairs)
     return with_missing_files(found.withColumnRenamed("section_name", "document_number"), copies, keys)
 
 

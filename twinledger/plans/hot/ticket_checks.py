@@ -9,6 +9,7 @@ from twinledger.functions.money import TOTAL, total
 from twinledger.functions.sides import SIDES, on_side, signed
 from twinledger.functions.text import unsigned
 from twinledger.operators.components import connected_components
+from twinledger.operators.lookup import join_summary
 from twinledger.plans.balance.tickets import read_loaded_tickets
 from twinledger.plans.csi.payments import csi_payments
 from twinledger.plans.hot.sections import SECTION
@@ -61,7 +62,7 @@ def hot_moved_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_vs_ticket_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each system's HOT files report exactly the tickets it loaded, at the same amounts."""
-    in_files = read_file_tickets(spark, data_dir).select("side", "document", "trnc", "tdam", F.lit("file").alias("source"))
+    in_files = read_file_tickets(spark, data_dir).selectExpr("side", "document", "trnc", "tdam", "'file' as source")
     in_table = (
         read_loaded_tickets(spark, data_dir, ["air_code", "doc_num", "trnc", "tdam"])
         .dropna(subset=["air_code", "doc_num", "trnc"])
@@ -90,7 +91,10 @@ def hot_vs_ticket_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_payments_hot_vs_csi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each system tells airlines and card companies the same card amount for a document."""
     reported = read_file_tickets(spark, data_dir).select(
-        "side", unsigned(F.col("document")).alias("document"), F.col("card_amount").alias("amount"), F.lit("hot").alias("source")
+        "side",
+        unsigned("document").alias("document"),
+        F.col("card_amount").alias("amount"),
+        F.lit("hot").alias("source"),
     )
     submitted = csi_payments(spark, data_dir).select("side", "document", "amount", F.lit("csi"))
     in_hot = F.col("source") == "hot"
@@ -132,4 +136,6 @@ def document_families(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("family_size"),
         F.count_if("changed").alias("family_changed"),
     )
-    return members.join(families, "component").select("document", "family", "family_size", "changed", "family_changed")
+    return join_summary(members, families, ["component"]).select(
+        "document", "family", "family_size", "changed", "family_changed"
+    )

@@ -17,6 +17,11 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a longer method, so generated code of that size would be interpreted.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The streams keep state for every ticket and job, which belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every expression dominates the planning of wide reports.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

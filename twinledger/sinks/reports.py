@@ -75,7 +75,8 @@ class ReportFolder:
             writer.csv(self.path)  # a row of one null makes a file of no bytes
 
     def _sorted(self, rows: DataFrame, sort_by: Sequence[str]) -> DataFrame:
-        order = [*self.levels, *(F.col(name).asc_nulls_last() for name in sort_by)]
+        # The hash settles ties, so that a rerun writes the same order and a common key can span tasks.
+        order = [*self.levels, *map(F.asc_nulls_last, sort_by), F.xxhash64(*rows.columns)]
         return rows.repartitionByRange(_write_tasks(rows), *order).sortWithinPartitions(*order)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:

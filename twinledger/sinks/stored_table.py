@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from twinledger.operators.lookup import join_summary
 from twinledger.sinks.workspace import entries, exists
 
 FULL = "full"
@@ -85,7 +86,7 @@ class StoredTable:
         key = F.struct(*self.key)  # inside a struct, nulls equal each other
         changes = self._load(upserts).withColumn("_key", key)
         latest = changes.groupBy("_key").agg(F.max("_version").alias("_version"))
-        untouched = base.withColumn("_key", key).join(latest, "_key", "left_anti")
+        untouched = join_summary(base.withColumn("_key", key), latest, ["_key"], "left_anti")
         if len(upserts) > 1:
             changes = changes.join(latest, ["_key", "_version"], "left_semi")
         return untouched.unionByName(changes)

@@ -4,8 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+_made_in_block: ContextVar[list[str]] = ContextVar("scratch folders")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -46,14 +52,48 @@ def scratch_folder(spark: SparkSession) -> str:
     storage, located = _locate(spark, folder)
     storage.mkdirs(located)
     storage.deleteOnExit(located)
+    _made_in_block.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made in this block when it ends, for applications that never do."""
+    made: list[str] = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for folder in made:
+            storage, located = _locate(spark, folder)
+            storage.delete(located, True)
+            storage.cancelDeleteOnExit(located)
+
+
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """Where a job stores its results: the caller's folder, or scratch space for a trial run."""
     return out_dir or scratch_folder(spark)
 
 
+class ScratchTable:
+    """A Parquet table in scratch space, for a loop to add to without growing a plan."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = scratch_folder(spark)
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Compute and add rows, and return just those as they are stored."""
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def read(self, schema: StructType) -> DataFrame:
+        """The given columns of all rows added so far."""
+        return self._spark.read.schema(schema).parquet(self._folder, recursiveFileLookup=True)
+
+
 def checkpoint(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute rows once, into a scratch table that outlives the loss of any executor.
 
@@ -63,7 +103,4 @@ def checkpoint(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     It is read back in ``spark`` if that is given. The rows of a micro-batch so leave their stream's
     session, in which adaptive execution is switched off.
     """
-    spark = spark or rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return ScratchTable(spark or rows.sparkSession).append(rows)

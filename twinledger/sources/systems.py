@@ -42,13 +42,9 @@ class System:
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The rows in the given schema. Names match in any case, and absent columns are null."""
-    present = {name.lower(): name for name in rows.columns}
-    return rows.select(
-        *(
-            (rows[present[column.name]] if column.name in present else F.lit(None)).cast(column.dataType).alias(column.name)
-            for column in schema
-        )
-    )
+    present = {name.lower(): rows[name] for name in rows.columns}
+    columns = (present.get(wanted.name, F.lit(None)).cast(wanted.dataType).alias(wanted.name) for wanted in schema)
+    return rows.select(*columns)
 
 
 def assemble_table(spark: SparkSession, old: System, new: System, name: str) -> DataFrame:

@@ -8,6 +8,9 @@ from pyspark.sql.types import StructType
 
 from twinledger.sources.schemas import SCHEMAS
 
+# Stateful streams run without adaptive execution. Bounding a batch bounds what a hot key gives one task.
+BYTES_PER_BATCH = 4 << 30
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, read with its declared schema."""
@@ -26,6 +29,8 @@ def stream_table(
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     # The file source refuses the plain path of a single file, but takes it as a pattern.
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
 

@@ -17,7 +17,7 @@ from twinledger.plans.hot.differences import is_unexplained
 from twinledger.plans.hot.report import report_rows
 from twinledger.scope import MARKET_DAY
 from twinledger.sinks.stored_table import StoredTable
-from twinledger.sinks.workspace import checkpoint, output_folder
+from twinledger.sinks.workspace import checkpoint, output_folder, short_lived_scratch
 from twinledger.sources.layouts import hot_layout
 from twinledger.sources.schemas import TICKET_MEASURES
 from twinledger.sources.tables import part_of, read_table
@@ -90,6 +90,7 @@ def stream_hot_file_results(
     reports = StoredTable(spark, f"{folder}/live_hot_differences", key=LISTING)
     results = StoredTable(spark, f"{folder}/live_hot_results", key=LISTING)
 
+    @short_lived_scratch(spark)
     def apply(announced: DataFrame) -> None:
         announced = checkpoint(announced, spark)
         lines = read_table(spark, data_dir, "hot_lines")

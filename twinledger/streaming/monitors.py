@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.functions.time import hours
+from twinledger.operators.lookup import join_summary
 from twinledger.plans.operations.job_feed import latest_changes
 from twinledger.plans.operations.status import (
     ALLOWED_HOURS,
@@ -27,12 +28,6 @@ from twinledger.streaming.follow import CATCH_UP, Pace, keep_current
 GATE = (*MARKET_DAY, "stage")
 
 
-def _sharing_a_group(rows: DataFrame, changed: DataFrame, subject: str, group: tuple[str, ...]) -> DataFrame:
-    """The rows whose group has a changed row, which are all that need counting again."""
-    touched = rows.join(changed, subject, "left_semi").select(*group).distinct()
-    return rows.join(touched, list(group), "left_semi")
-
-
 def stream_inputfile_status(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -43,7 +38,8 @@ def stream_inputfile_status(
 
     def apply(changed: DataFrame) -> None:
         loads = watched_loads(read_table(spark, data_dir, "opr_inputfile_log"))
-        loads = _sharing_a_group(loads, statuses.upsert(changed), "inputfile_log_seq", MARKET_DAY)
+        touched = loads.join(statuses.upsert(changed), "inputfile_log_seq", "left_semi").select(*MARKET_DAY)
+        loads = join_summary(loads, touched.distinct(), MARKET_DAY, "left_semi")
         counts.upsert(count_outcomes(loads.join(statuses.read(), "inputfile_log_seq"), "status", FILE_OUTCOMES))
 
     changes = pace.read(spark, data_dir, "opr_status_change")
@@ -72,12 +68,13 @@ def stream_job_gate(
 
     def apply(changed: DataFrame) -> None:
         jobs = watched_jobs(read_table(spark, data_dir, "opr_job"))
-        changed = statuses.upsert(changed).select("job_seq")
+        changed = statuses.upsert(changed)
         if gates.exists():
             # A gate also changes when jobs are added to the schedule, before any of them reports.
-            resized = jobs.groupBy(*GATE).agg(F.count("*").alias("total")).join(gates.read(), [*GATE, "total"], "left_anti")
-            changed = changed.union(jobs.join(resized, list(GATE), "left_semi").select("job_seq"))
-            jobs = _sharing_a_group(jobs, changed, "job_seq", GATE)
+            sizes = jobs.groupBy(*GATE).agg(F.count("*").alias("total"))
+            resized = sizes.join(gates.read(), [*GATE, "total"], "left_anti").select(*GATE)
+            reported = jobs.join(changed, "job_seq", "left_semi").select(*GATE)
+            jobs = join_summary(jobs, resized.union(reported).distinct(), GATE, "left_semi")
         gates.upsert(judge_gates(jobs, statuses.read()))
 
     changes = pace.read(spark, data_dir, "opr_status_change")
