@@ -117,3 +117,18 @@ def test_models_without_training_rows(spark, messy):
     assert set(by_key(difference_risk.difference_risk_model(spark, messy, **early), PAIR, "risk").values()) == {(0.0,)}
     times = job_runtime.job_runtime_model(spark, messy, **early)
     assert set(by_key(times, ["job_seq"], "predicted_seconds").values()) == {(None,)}
+
+
+def test_models_with_a_single_training_row(spark, messy):
+    pairs = read_pairs(spark, messy, COMPARED, COMPARED)
+    model = difference_reason.train(pairs.orderBy(*PAIR).limit(1).selectExpr("*", "'TAX' as review_reason"))
+    reasons = difference_reason.predict(model, pairs)
+    assert set(by_key(reasons, PAIR, "predicted_reason", "confidence").values()) == {("TAX", 1.0)}
+
+    tickets = read_table(spark, messy, "bsd_ticket")
+    model = difference_risk.train(tickets.limit(1).selectExpr("*", "true as differs"))
+    assert set(by_key(difference_risk.predict(model, tickets), ["trans_seq"], "risk").values()) == {(1.0,)}
+
+    jobs = read_table(spark, messy, "opr_job")
+    model = job_runtime.train(jobs.limit(1).selectExpr("*", "90d as seconds"))
+    assert job_runtime.predict(model, jobs).where("abs(predicted_seconds - 90) < 0.001").count() == jobs.count()

@@ -69,6 +69,19 @@ def test_short_sections_of_a_long_file_are_shuffled_into_place_once(large, tiny,
     assert plan(JOBS[name](session, tiny)).count("Exchange ") <= 1 + shuffles
 
 
+@pytest.mark.parametrize("long_groups", [1000, 0])
+def test_choosing_files_does_not_put_a_long_one_into_one_task(spark, monkeypatch, long_groups):
+    monkeypatch.setattr(line_order, "MAX_LONG_GROUPS", long_groups)
+    session = with_task_rows(spark, 100)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    lines = session.range(5000).selectExpr("'long' as file_name", "'old' as side", "id as line_no", "id as mark")
+    pieces = line_order.by_chosen_file(
+        lines, lines.groupBy("file_name").count(), lambda part, order: order.gather(part, ["mark"], "mark")
+    )
+    assert pieces.selectExpr("spark_partition_id()").distinct().count() > 4
+
+
 def test_a_hot_key_is_split_when_it_is_joined_to_its_summary(spark):
     session = spark.newSession()
     for name, value in {

@@ -8,6 +8,7 @@ from tests.helpers import data_folder, run_sql
 from twinledger.functions.sql import literal
 from twinledger.plans.files.layout_tables import layout_fields, layout_validation
 from twinledger.sinks.stored_table import StoredTable
+from twinledger.sources import text_files
 from twinledger.sources.layout_xml import LayoutError, parse_layout
 from twinledger.sources.layouts import Layout, hot_layout
 from twinledger.sources.systems import System, assemble_table
@@ -85,14 +86,15 @@ def test_any_text_survives_as_a_literal(spark):
     assert list(spark.range(1).selectExpr(*map(literal, texts)).first()) == texts
 
 
-@pytest.mark.parametrize("split_bytes", [257, 1 << 27])
-def test_text_files_keep_their_order_however_they_are_split(spark, tmp_path, split_bytes):
+@pytest.mark.parametrize(("whole_bytes", "split_bytes"), [(100, 257), (0, 1 << 27), (1 << 20, 257)])
+def test_text_files_keep_their_order_however_they_are_split(spark, tmp_path, monkeypatch, whole_bytes, split_bytes):
+    monkeypatch.setattr(text_files, "WHOLE_FILE_BYTES", whole_bytes)
     long_file = [["", f"  récord {at % 7}\t", " \f", "x\ry"][at % 4] for at in range(600)]
     files = {("old", "a/b", "long"): long_file, ("new", "c d", "long"): long_file[5:], ("new", "e", "a+b %41"): ["one"]}
     for (side, folder, name), lines in files.items():
         (tmp_path / side / folder).mkdir(parents=True)
         ending = "\r\n" if side == "old" else "\n"
-        (tmp_path / side / folder / name).write_bytes(ending.join(lines).encode())
+        (tmp_path / side / folder / name).write_bytes(ending.join(lines).encode("utf-8-sig"))
 
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)

@@ -10,12 +10,13 @@ from datetime import date
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.ml.feature import IndexToString, StringIndexerModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinledger.models.registry import DEFAULT_HOLD_OUT_FROM, save_model
+from twinledger.functions.sql import literal
+from twinledger.models.registry import DEFAULT_HOLD_OUT_FROM, constant_model, save_model
 from twinledger.plans.balance.report import COMPARED, is_reported, measure_diff
 from twinledger.plans.balance.tickets import PAIR, read_pairs
 from twinledger.sinks.workspace import checkpoint, output_folder
@@ -28,31 +29,35 @@ FEW_CENTS = 0.05
 
 def _with_features(pairs: DataFrame) -> DataFrame:
     answers = [
-        *(F.abs(measure_diff(name)) > limit for name in TICKET_MEASURES for limit in (0, FEW_CENTS)),
-        *(~F.col(f"old_{name}").eqNullSafe(F.col(f"new_{name}")) for name in ("nr_method", "reject_flag")),
+        *(f"abs({measure_diff(name)}) > {limit}" for name in TICKET_MEASURES for limit in (0, FEW_CENTS)),
+        *(f"not old_{name} <=> new_{name}" for name in ("nr_method", "reject_flag")),
     ]
     # Features declared as binary spare the tree the random sample from which it picks thresholds.
     binary = {"ml_attr": {"attrs": {"binary": [{"idx": at} for at in range(len(answers))]}, "num_attrs": len(answers)}}
-    features = array_to_vector(F.array(*answers).cast("array<double>"))
+    features = array_to_vector(F.expr(f"cast(array({', '.join(answers)}) as array<double>)"))
     return pairs.select("*", features.alias("features", metadata=binary))
 
 
 def train(labelled: DataFrame) -> PipelineModel | None:
     """Learn ``review_reason`` from pairs with both sides' `COMPARED` columns; None without any."""
-    if labelled.isEmpty():
+    reasons = sorted(labelled.agg(F.collect_set("review_reason")).first()[0])
+    if not reasons:
         return None
-    reasons = StringIndexer(inputCol="review_reason", outputCol="label", stringOrderType="alphabetAsc").fit(labelled)
-    tree = DecisionTreeClassifier(maxDepth=6, minInstancesPerNode=3).fit(reasons.transform(_with_features(labelled)))
-    names = IndexToString(inputCol="prediction", outputCol="predicted_reason", labels=reasons.labels)
-    return PipelineModel([tree, names])
+    if len(reasons) == 1:
+        return constant_model(f"{literal(reasons[0])} as predicted_reason", "1d as confidence")
+    indexer = StringIndexerModel.from_labels(reasons, inputCol="review_reason", outputCol="label")
+    tree = DecisionTreeClassifier(maxDepth=6, minInstancesPerNode=3).fit(indexer.transform(_with_features(labelled)))
+    return PipelineModel([tree, IndexToString(inputCol="prediction", outputCol="predicted_reason", labels=reasons)])
 
 
 def predict(model: PipelineModel | None, pairs: DataFrame) -> DataFrame:
     """Add ``predicted_reason`` and its ``confidence``, which are null without a model."""
     if model is None:
         return pairs.selectExpr("*", "string(null) as predicted_reason", "double(null) as confidence")
-    confidence = F.array_max(vector_to_array("probability")).alias("confidence")
-    return model.transform(_with_features(pairs)).select(*pairs.columns, "predicted_reason", confidence)
+    scored = model.transform(_with_features(pairs))
+    if "confidence" not in scored.columns:
+        scored = scored.withColumn("confidence", F.array_max(vector_to_array("probability")))
+    return scored.select(*pairs.columns, "predicted_reason", "confidence")
 
 
 def difference_reason_model(

@@ -6,12 +6,12 @@ from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, SQLTransformer
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from twinledger.models.registry import DECIMALS, DEFAULT_HOLD_OUT_FROM, save_model
+from twinledger.models.registry import DECIMALS, DEFAULT_HOLD_OUT_FROM, constant_model, save_model
 from twinledger.plans.balance.report import COMPARED, is_reported
 from twinledger.plans.balance.tickets import PAIR, read_pairs
 from twinledger.sinks.workspace import checkpoint, output_folder
@@ -50,7 +50,7 @@ def train(tickets: DataFrame) -> PipelineModel:
     """Learn ``differs`` from the `INPUTS` of old tickets. With a single outcome, the risk is constant."""
     share = tickets.agg(F.avg(F.col("differs").cast("double"))).first()[0] or 0.0
     if share in (0.0, 1.0):
-        return PipelineModel([SQLTransformer(statement=f"SELECT *, double({share}) AS risk FROM __THIS__")])
+        return constant_model(f"double({share}) as risk")
     # Tickets with equal traits are one weighted example, which makes the iterations cheap.
     examples = _with_traits(tickets).groupBy(*_traits(), F.col("differs").cast("double").alias("label")).count()
     hasher = FeatureHasher(inputCols=list(_traits()), outputCol="features", numFeatures=2**13)

@@ -7,6 +7,7 @@ import uuid
 from datetime import date
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,11 @@ DEFAULT_HOLD_OUT_FROM = date(2024, 3, 8)
 DECIMALS = 6
 
 
+def constant_model(*outputs: str) -> PipelineModel:
+    """A model that gives every row the same SQL outputs, for training data with a single outcome."""
+    return PipelineModel([SQLTransformer(statement=f"select *, {', '.join(outputs)} from __THIS__")])
+
+
 def save_model(model: PipelineModel, quality: DataFrame, out_dir: str, name: str) -> None:
     """Save a model beside the earlier ones, then make it current by storing its one row of quality."""
     edition = uuid.uuid4().hex

@@ -128,12 +128,16 @@ class LineOrder:
         """Bring groups that fit a task together. Spark leaves this out where it has already happened."""
         return rows if self.chunked else rows.repartition(*self.placed_by)
 
+    def settle(self, rows: DataFrame) -> DataFrame:
+        """Prepare costly rows for a `scan`, which reads its input twice if it is chunked."""
+        return checkpoint(rows) if self.chunked else rows
+
     def scan(self, rows: DataFrame, within: Sequence[str], **folds: Fold) -> DataFrame:
         """Add a column for each fold, evaluated over the rows of a file that agree in ``within``."""
         group = [*self.keys, *within]
         rows = rows.withColumns({name: column(fold.value) for name, fold in folds.items()})
         if self.chunked:
-            # The chunked scan reads its input twice; without a cut, each scan would double the plan.
+            # Without this cut, each further scan would double the plan.
             return checkpoint(self._scan_chunks(rows, group, folds))
         return self.place(rows).withColumns(
             {name: F.expr(fold.over(name, group, "line_no", fold.own_row)) for name, fold in folds.items()}
@@ -210,18 +214,29 @@ class LineOrder:
         )
 
 
-def by_file(
-    lines: DataFrame,
-    transform: Transform,
-    keys: Sequence[str] = ("file_name",),
-    sizes: DataFrame | None = None,
-) -> DataFrame:
+def by_file(lines: DataFrame, transform: Transform) -> DataFrame:
     """Apply a transformation that treats each file, with both of its sides, on its own.
 
-    ``keys`` identify a file and include ``file_name``. The lines of each name are counted at once,
-    unless ``sizes`` already has their ``count``.
+    The lines of each file are counted at once, to choose how it is processed.
     """
-    if sizes is None:
-        sizes = lines.groupBy("file_name").count()
-    order = LineOrder(tuple(keys), task_rows(lines.sparkSession))
-    return order.route(lines, ("file_name",), sizes, transform)
+    order = LineOrder(("file_name",), task_rows(lines.sparkSession))
+    return order.route(lines, order.keys, lines.groupBy("file_name").count(), transform)
+
+
+def by_chosen_file(
+    lines: DataFrame, files: DataFrame, transform: Transform, keys: Sequence[str] = ("file_name",)
+) -> DataFrame:
+    """`by_file` for each row of ``files``, whose columns are joined to the lines of its ``file_name``.
+
+    ``files`` is a checkpointed table that is unique in ``keys`` and has each file's line ``count``.
+    """
+
+    def on_lines(chosen: DataFrame, order: LineOrder) -> DataFrame:
+        # A shuffle by name serves the short files well, but must not hold a long one in a single task.
+        if not order.chunked:
+            return transform(lines.join(chosen, "file_name"), order)
+        if chosen.count() <= MAX_LONG_GROUPS:
+            return transform(lines.join(F.broadcast(chosen), "file_name"), order)
+        return transform(checkpoint(lines.join(chosen, "file_name")), order)
+
+    return LineOrder(tuple(keys), task_rows(lines.sparkSession)).route(files, ("file_name",), files, on_lines)

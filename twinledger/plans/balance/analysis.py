@@ -46,7 +46,7 @@ def balance_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_difference_agents(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """Rank the agents of each market and currency by how much their balance payable differs."""
     book = ["bsp_code", "curr_code"]
-    diff = measure_diff("bal_pay")
+    diff = F.expr(measure_diff("bal_pay"))
     agents = (
         read_pairs(spark, data_dir, old=["bal_pay"], new=["bal_pay", "agent_code", "curr_code"])
         .withColumnsRenamed({"new_agent_code": "agent_code", "new_curr_code": "curr_code"})
@@ -88,12 +88,12 @@ def difference_patterns(
     profiles = checkpoint(
         pairs.groupBy(*items).agg(
             F.count("*").alias("pairs"),
-            *(F.count_if(measure_differs(name)).alias(name) for name in TICKET_MEASURES),
+            *(F.expr(f"count_if({measure_differs(name)}) as {name}") for name in TICKET_MEASURES),
         )
     )
 
     def by_measure(rows: DataFrame, *keys: str) -> DataFrame:
-        sums = rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("pairs", *TICKET_MEASURES)))
+        sums = rows.groupBy(*keys).agg(*(F.expr(f"sum({name}) as {name}") for name in ("pairs", *TICKET_MEASURES)))
         return sums.unpivot([*keys, "pairs"], list(TICKET_MEASURES), "measure", "differing")
 
     texts = (

@@ -40,7 +40,9 @@ def apply_loads(store: StoredTable, loads: DataFrame, tickets: DataFrame) -> Non
         .select(*FILE, "latest.inputfile_log_seq")
     )
     receipts = fresh.withColumn("receipt", F.col("inputfile_log_seq"))
-    current = tickets.join(winners, list(LOAD)).distinct()
+    # The range of load numbers lets the scan skip the tickets of other batches.
+    first, last = winners.agg(F.min("inputfile_log_seq"), F.max("inputfile_log_seq")).first()
+    current = tickets.where(F.col("inputfile_log_seq").between(first, last)).distinct().join(winners, list(LOAD))
     replaced = winners.withColumn("receipt", F.lit(None))
     store.upsert(current.unionByName(receipts, allowMissingColumns=True), cleared=replaced)
 

@@ -31,24 +31,20 @@ DESCRIPTION = (
 )
 
 
-def _differs_sql(measure: str) -> str:
+def measure_differs(measure: str) -> str:
+    """SQL for whether a pair differs in a measure. The old system has null where the new one has 0."""
     return f"coalesce(old_{measure}, 0) != coalesce(new_{measure}, 0)"
 
 
-def measure_differs(measure: str) -> Column:
-    """Whether a pair differs in a measure. The old system has null where the new one has 0."""
-    return F.expr(_differs_sql(measure))
-
-
-def measure_diff(measure: str) -> Column:
-    """A pair's old value of a measure minus the new one."""
-    return F.expr(f"cast(coalesce(old_{measure}, 0) - coalesce(new_{measure}, 0) as {TOTAL})")
+def measure_diff(measure: str) -> str:
+    """SQL for a pair's old value of a measure minus the new one."""
+    return f"cast(coalesce(old_{measure}, 0) - coalesce(new_{measure}, 0) as {TOTAL})"
 
 
 def is_reported() -> Column:
     """Whether a pair belongs in the balance report of some day; never null."""
     reasons = [
-        *map(_differs_sql, DECIDING_MEASURES),
+        *map(measure_differs, DECIDING_MEASURES),
         "coalesce(old_nr_method, '0') != coalesce(new_nr_method, '0')",
         "coalesce(old_reject_flag != new_reject_flag, false)",
     ]
@@ -119,11 +115,11 @@ def balance_report(
 def differing_measures(pairs: DataFrame) -> DataFrame:
     """One row per pair and measure that differs: ``measure``, ``old_value``, ``new_value``, ``diff``."""
     entries = ", ".join(f"'{name}', old_{name}, new_{name}" for name in TICKET_MEASURES)
-    changed = pairs.where(" or ".join(map(_differs_sql, TICKET_MEASURES)))
+    changed = pairs.where(" or ".join(map(measure_differs, TICKET_MEASURES)))
     values = changed.selectExpr("*", f"stack({len(TICKET_MEASURES)}, {entries}) as (measure, old_value, new_value)")
     return values.where(measure_differs("value")).withColumns(
         {
-            "diff": measure_diff("value"),
+            "diff": F.expr(measure_diff("value")),
             **{f"{side}_value": F.expr(f"cast(coalesce({side}_value, 0) as {AMOUNT})") for side in SIDES},
         }
     )

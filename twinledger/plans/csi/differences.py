@@ -78,7 +78,7 @@ def missing_payments(lines: DataFrame, order: LineOrder, layout: Layout) -> Data
         return chosen.select(*COPY, "line_no", "section_path", "finding")
 
     # Every copy begins with a header, so these few rows are enough to tell which sides a file has.
-    rows = compare_sections(lines, order, layout, lone_payments_and_headers)
+    rows = order.settle(compare_sections(lines, order, layout, lone_payments_and_headers))
     rows = order.scan(rows, [], **{side: group_max(is_side(side)) for side in SIDES})
     found = rows.where("old and new and finding is not null")
     return found.selectExpr(*COPY, "line_no as first_line_no", "section_path", "finding.*").drop("field_name")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from twinledger.functions.text import or_empty
 from twinledger.operators.alignment import is_leftover, is_pair
-from twinledger.operators.line_order import LineOrder, by_file, group_max
+from twinledger.operators.line_order import LineOrder, group_max
 from twinledger.plans.csi import findings
 from twinledger.plans.csi.differences import (
     PAYMENT,
@@ -21,23 +21,13 @@ from twinledger.plans.csi.differences import (
     scan_records,
 )
 from twinledger.plans.csi.sections import recipient_columns
-from twinledger.plans.files.catalog import (
-    DEFAULT_ROOTS,
-    Roots,
-    find_copies,
-    listed,
-    select_csi_outputs,
-    with_missing_files,
-)
-from twinledger.plans.files.publish import FileComparison
+from twinledger.plans.files.catalog import DEFAULT_ROOTS, Roots, select_csi_outputs
+from twinledger.plans.files.publish import FileReport
 from twinledger.plans.files.quarantine import csi_rejects
-from twinledger.plans.files.records import CSI, inventory
-from twinledger.scope import EVERYTHING, MARKET_DAY, Scope
-from twinledger.sinks.workspace import checkpoint, output_folder
+from twinledger.plans.files.records import CSI
+from twinledger.scope import EVERYTHING, Scope
+from twinledger.sinks.workspace import output_folder
 from twinledger.sources.layouts import Layout, csi_layout
-from twinledger.sources.tables import read_table
-
-REPORT_ORDER = ("file_name", "document_number", "record_name", "field_name")
 
 
 def collect_findings(
@@ -64,7 +54,7 @@ def collect_findings(
 
 def report_rows(lines: DataFrame, order: LineOrder, layout: Layout, comparison: Comparison) -> DataFrame:
     """The findings of a comparison, with their file's recipient and the last date in their directory."""
-    takes = compare_sections(lines, order, layout, comparison)
+    takes = order.settle(compare_sections(lines, order, layout, comparison))
     takes = takes.withColumn("directory", F.regexp_extract("section_path", r"(?s)\A(.*)/", 1))
     takes = order.scan(takes, ["directory"], dated=group_max("dated"))
     return takes.withColumns(recipient_columns()).select(
@@ -76,18 +66,14 @@ def _by_document(rows: DataFrame, order: LineOrder, layout: Layout) -> DataFrame
     return collect_findings(match_payments(rows, order), order, layout, PAYMENT)
 
 
-def compare_csi_outputs(
-    spark: SparkSession, data_dir: str, outputs: DataFrame, roots: Roots = DEFAULT_ROOTS
-) -> FileComparison:
-    """Compare the listed CSI files with their baselines. An invalid layout raises `LayoutError`."""
-    layout = csi_layout(spark, data_dir)
-    lines = read_table(spark, data_dir, "csi_lines")
-    copies = checkpoint(find_copies(outputs, inventory(lines, CSI), MARKET_DAY, roots))
-    keys, pairs = [*MARKET_DAY, "file_name"], copies.where("old and new")
-    compare = partial(report_rows, layout=layout, comparison=_by_document)
-    found = by_file(listed(lines, pairs), compare, keys, sizes=pairs)
-    differences = with_missing_files(found, copies, keys)
-    return FileComparison(CSI, differences, listed(csi_rejects(lines, layout), copies), REPORT_ORDER)
+CSI_REPORT = FileReport(
+    output_group=CSI,
+    load_layout=csi_layout,
+    select_outputs=select_csi_outputs,
+    compare=partial(report_rows, comparison=_by_document),
+    find_rejects=csi_rejects,
+    sort_by=("file_name", "document_number", "record_name", "field_name"),
+)
 
 
 def csi_diff_report(
@@ -97,8 +83,9 @@ def csi_diff_report(
     scope: Scope = EVERYTHING,
     roots: Roots = DEFAULT_ROOTS,
 ) -> DataFrame:
-    """Compare each market and day's CSI files with their baselines, and write the reports."""
-    out_dir = output_folder(spark, out_dir)
-    outputs = select_csi_outputs(spark, data_dir, scope)
-    comparison = compare_csi_outputs(spark, data_dir, outputs, roots)
-    return comparison.publish(comparison.folder(out_dir).with_earlier(outputs, scope), out_dir)
+    """Compare each market and day's CSI files with their baselines, and write the reports.
+
+    A row is a missing file, a missing payment, an extra record or a differing field. Records that
+    cannot be compared go to the quarantine table, and a file of neither family counts as absent.
+    """
+    return CSI_REPORT.publish(spark, data_dir, output_folder(spark, out_dir), scope, roots)

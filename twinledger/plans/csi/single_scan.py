@@ -7,12 +7,14 @@ sides. This variant repeats that behaviour, so that its rows can be set beside s
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.functions.sides import NEW, OLD, SIDES, is_side, other
 from twinledger.operators.alignment import forward_scan, is_leftover, is_pair, taken
-from twinledger.operators.line_order import LineOrder, by_file, group_max, group_min, latest, tally
+from twinledger.operators.line_order import LineOrder, by_chosen_file, group_max, group_min, latest, tally
 from twinledger.plans.csi import findings
 from twinledger.plans.csi.payments import OUTSIDE
 from twinledger.plans.csi.report import collect_findings, report_rows
@@ -73,7 +75,6 @@ def csi_single_scan_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     layout = csi_layout(spark, data_dir)
     lines = read_table(spark, data_dir, "csi_lines")
     files = checkpoint(file_sides(lines, CSI))
-    pairs = files.where("old and new")
-    compared = lines.join(pairs, "file_name", "left_semi")
-    found = by_file(compared, lambda part, order: report_rows(part, order, layout, _in_file_order), sizes=pairs)
+    compare = partial(report_rows, layout=layout, comparison=_in_file_order)
+    found = by_chosen_file(lines, files.where("old and new"), compare)
     return with_missing_files(found, files, ["file_name"])

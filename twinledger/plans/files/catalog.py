@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.functions.sides import NEW, OLD, SIDES, is_side, on_side, own, yes_no
+from twinledger.operators.line_order import Transform, by_chosen_file
 from twinledger.plans.files.records import CSI, HOT, LINE_TABLES, file_sides
 from twinledger.scope import EVERYTHING, MARKET_DAY, Scope
 from twinledger.sources.tables import part_of, read_table
@@ -90,13 +91,18 @@ def find_copies(
     )
 
 
-def listed(lines: DataFrame, copies: DataFrame) -> DataFrame:
-    """The lines of the `find_copies` files, once for each listing and with its keys.
+def in_listed_folder(lines: DataFrame) -> DataFrame:
+    """Of lines joined by name to `find_copies`, those of the copies that were found."""
+    found = lines.where(F.array_contains(own("folders"), F.col("folder")))
+    return found.drop(*SIDES, "old_folders", "new_folders", "count")
 
-    The file name is the only join key, so that a shuffle for this join also serves the comparison.
-    """
-    found = lines.join(copies.drop(*SIDES, "count"), "file_name")
-    return found.where(F.array_contains(own("folders"), F.col("folder"))).drop("old_folders", "new_folders")
+
+def compare_copies(lines: DataFrame, copies: DataFrame, listing: Sequence[str], compare: Transform) -> DataFrame:
+    """The report on the files of a checkpointed `find_copies`, once for each of their listings."""
+    keys = [*listing, "file_name"]
+    pairs = copies.where("old and new")
+    found = by_chosen_file(lines, pairs, lambda part, order: compare(in_listed_folder(part), order), keys)
+    return with_missing_files(found, copies, keys)
 
 
 def side_marks() -> list[Column]:

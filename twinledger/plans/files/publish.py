@@ -1,39 +1,62 @@
-"""Storing what the comparison of a kind of file found, by market and day."""
+"""The daily report on one kind of file, from the listed outputs to the CSV files."""
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from twinledger.concurrency import together
-from twinledger.scope import MARKET_DAY
+from twinledger.operators.line_order import LineOrder
+from twinledger.plans.files.catalog import Roots, compare_copies, find_copies, in_listed_folder
+from twinledger.plans.files.records import LINE_TABLES, inventory
+from twinledger.scope import MARKET_DAY, Scope
 from twinledger.sinks.reports import ReportFolder
 from twinledger.sinks.stored_table import StoredTable
 from twinledger.sinks.workspace import checkpoint
+from twinledger.sources.layouts import Layout
+from twinledger.sources.tables import read_table
 
 
-class FileComparison(NamedTuple):
-    """The report rows and the rejected records of listed files, both with their market and day."""
+@dataclass(frozen=True)
+class FileReport:
+    """What sets the HOT and the CSI report apart; the steps around it are the same."""
 
     output_group: str
-    differences: DataFrame
-    rejects: DataFrame
+    load_layout: Callable[[SparkSession, str], Layout]
+    select_outputs: Callable[[SparkSession, str, Scope], DataFrame]
+    compare: Callable[[DataFrame, LineOrder, Layout], DataFrame]
+    find_rejects: Callable[[DataFrame, Layout], DataFrame]
     sort_by: tuple[str, ...]
 
-    def folder(self, out_dir: str) -> ReportFolder:
-        """Where the reports on this kind of file go."""
-        return ReportFolder(f"{out_dir}/reports/{self.output_group.lower()}")
-
-    def publish(self, due: DataFrame, out_dir: str) -> DataFrame:
-        """Replace the reports and quarantined records of the markets and days in ``due``."""
-        path = f"{out_dir}/tables/{self.output_group.lower()}_quarantine"
-        quarantine = StoredTable(due.sparkSession, path, key=MARKET_DAY)
+    def publish(
+        self, spark: SparkSession, data_dir: str, out_dir: str, scope: Scope, roots: Roots, due: DataFrame | None = None
+    ) -> DataFrame:
+        """Replace the reports and quarantined records of some markets and days, and return the report rows.
+
+        These are the ones in ``due``, or else all in scope that have outputs or an earlier report. An
+        invalid layout raises `LayoutError` before anything is written.
+        """
+        layout = self.load_layout(spark, data_dir)
+        kind = self.output_group.lower()
+        folder = ReportFolder(f"{out_dir}/reports/{kind}")
+        outputs = self.select_outputs(spark, data_dir, scope)
+        if due is None:
+            due = folder.with_earlier(outputs, scope)
+        else:
+            outputs = outputs.join(due, list(MARKET_DAY), "left_semi")
+        lines = read_table(spark, data_dir, LINE_TABLES[self.output_group])
+        copies = checkpoint(find_copies(outputs, inventory(lines, self.output_group), MARKET_DAY, roots))
+
+        def quarantine() -> None:
+            rejects = in_listed_folder(self.find_rejects(lines, layout).join(copies, "file_name"))
+            StoredTable(spark, f"{out_dir}/tables/{kind}_quarantine", key=MARKET_DAY).upsert(rejects, cleared=due)
 
         def report() -> DataFrame:
-            differences = checkpoint(self.differences)
-            self.folder(out_dir).write(differences, due, sort_by=self.sort_by, header=True)
+            differences = checkpoint(compare_copies(lines, copies, MARKET_DAY, partial(self.compare, layout=layout)))
+            folder.write(differences, due, self.sort_by, header=True)
             return differences
 
-        steps = together(due.sparkSession, report=report, rejects=lambda: quarantine.upsert(self.rejects, due))
-        return steps["report"]
+        return together(spark, report=report, quarantine=quarantine)["report"]

@@ -16,7 +16,7 @@ from twinledger.functions.sides import NEW, OLD, is_side, yes_no
 from twinledger.functions.sql import one_of
 from twinledger.functions.text import or_empty
 from twinledger.operators.alignment import is_leftover, is_pair
-from twinledger.operators.line_order import LineOrder, by_file, group_max, group_min
+from twinledger.operators.line_order import LineOrder, by_chosen_file, by_file, group_max, group_min
 from twinledger.plans.files.records import HOT, file_sides
 from twinledger.plans.hot.alignment import KEY_LENGTH, USABLE_ITEMS, comparable, scan_sections, signed_pieces
 from twinledger.plans.hot.sections import SECTION, by_section
@@ -141,9 +141,13 @@ def all_findings(lines: DataFrame, order: LineOrder, layout: Layout) -> DataFram
 
     The last two carry the ``airline_code`` of their agent.
     """
-    takes = _compare(lines, order, layout, _notable_takes)
+    takes = order.settle(_compare(lines, order, layout, _notable_takes))
     return order.scan(takes, ["agent_code"], airline=group_max("airline")).selectExpr(
-        *order.keys, "if(matched, coalesce(airline.code, ''), '') as airline_code", *SECTION, "inline(findings)"
+        *order.keys,
+        "if(matched, coalesce(airline.code, ''), '') as airline_code",
+        "agent_code",
+        "section_name as document_number",
+        "inline(findings)",
     )
 
 
@@ -169,8 +173,7 @@ def hot_missing_sections(spark: SparkSession, data_dir: str) -> DataFrame:
         return by_section(signed_pieces(part, order, layout), order, partial(missing_sections, layout=layout))
 
     pairs = checkpoint(file_sides(lines, HOT).where("old and new"))
-    lone = by_file(lines.join(pairs, "file_name", "left_semi"), find, sizes=pairs)
-    return lone.drop("record_key", "field_name")
+    return by_chosen_file(lines, pairs, find).drop("record_key", "field_name")
 
 
 def hot_extra_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,49 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from twinledger.operators.line_order import by_file
-from twinledger.plans.files.catalog import (
-    DEFAULT_ROOTS,
-    Roots,
-    find_copies,
-    listed,
-    select_hot_outputs,
-    with_missing_files,
-)
-from twinledger.plans.files.publish import FileComparison
+from twinledger.plans.files.catalog import DEFAULT_ROOTS, Roots, select_hot_outputs
+from twinledger.plans.files.publish import FileReport
 from twinledger.plans.files.quarantine import hot_rejects
-from twinledger.plans.files.records import HOT, inventory
+from twinledger.plans.files.records import HOT
 from twinledger.plans.hot.differences import all_findings
-from twinledger.scope import EVERYTHING, MARKET_DAY, Scope
-from twinledger.sinks.workspace import checkpoint, output_folder
-from twinledger.sources.layouts import Layout, hot_layout
-from twinledger.sources.tables import read_table
-
-REPORT_ORDER = ("file_name", "agent_code", "document_number", "record_key", "field_name")
-
-
-def report_rows(lines: DataFrame, copies: DataFrame, layout: Layout, listing: Sequence[str]) -> DataFrame:
-    """The report on the files that `find_copies` found for each value of the ``listing`` columns."""
-    keys = [*listing, "file_name"]
-    pairs = copies.where("old and new")
-    found = by_file(listed(lines, pairs), partial(all_findings, layout=layout), keys, sizes=pairs)
-    return with_missing_files(found.withColumnRenamed("section_name", "document_number"), copies, keys)
-
-
-def compare_hot_outputs(
-    spark: SparkSession, data_dir: str, outputs: DataFrame, roots: Roots = DEFAULT_ROOTS
-) -> FileComparison:
-    """Compare the listed HOT files with their baselines. An invalid layout raises `LayoutError`."""
-    layout = hot_layout(spark, data_dir)
-    lines = read_table(spark, data_dir, "hot_lines")
-    copies = checkpoint(find_copies(outputs, inventory(lines, HOT), MARKET_DAY, roots))
-    differences = report_rows(lines, copies, layout, MARKET_DAY)
-    return FileComparison(HOT, differences, listed(hot_rejects(lines, layout), copies), REPORT_ORDER)
+from twinledger.scope import EVERYTHING, Scope
+from twinledger.sinks.workspace import output_folder
+from twinledger.sources.layouts import hot_layout
+
+HOT_REPORT = FileReport(
+    output_group=HOT,
+    load_layout=hot_layout,
+    select_outputs=select_hot_outputs,
+    compare=all_findings,
+    find_rejects=hot_rejects,
+    sort_by=("file_name", "agent_code", "document_number", "record_key", "field_name"),
+)
 
 
 def hot_diff_report(
@@ -54,8 +30,9 @@ def hot_diff_report(
     scope: Scope = EVERYTHING,
     roots: Roots = DEFAULT_ROOTS,
 ) -> DataFrame:
-    """Compare each market and day's HOT files with their baselines, and write the reports."""
-    out_dir = output_folder(spark, out_dir)
-    outputs = select_hot_outputs(spark, data_dir, scope)
-    comparison = compare_hot_outputs(spark, data_dir, outputs, roots)
-    return comparison.publish(comparison.folder(out_dir).with_earlier(outputs, scope), out_dir)
+    """Compare each market and day's HOT files with their baselines, and write the reports.
+
+    A row is a missing file, a missing section, an extra record or a differing field. Records that
+    cannot be compared go to the quarantine table, and a listed file that neither side has is ignored.
+    """
+    return HOT_REPORT.publish(spark, data_dir, output_folder(spark, out_dir), scope, roots)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.functions.sides import NEW, OLD, is_side
-from twinledger.operators.line_order import LineOrder, by_file
+from twinledger.operators.line_order import LineOrder, by_chosen_file
 from twinledger.operators.ranking import top_per_group
 from twinledger.plans.files.records import HOT, file_sides
 from twinledger.plans.hot.differences import (
@@ -105,9 +107,7 @@ def layout_change_impact(spark: SparkSession, data_dir: str, proposal: str = "ho
 def decide_promotions(lines: DataFrame, layout: Layout) -> DataFrame:
     """The ``action`` for each file name, and the number of its ``unexplained`` differences."""
     files = checkpoint(file_sides(lines, HOT))
-    both = files.where("old and new")
-    compared = lines.join(both, "file_name", "left_semi")
-    findings = by_file(compared, lambda part, order: all_findings(part, order, layout), sizes=both)
+    findings = by_chosen_file(lines, files.where("old and new"), partial(all_findings, layout=layout))
     counts = findings.where(is_unexplained()).groupBy("file_name").agg(F.count("*").alias("unexplained"))
     action = (
         F.when(~F.col(OLD), "added")

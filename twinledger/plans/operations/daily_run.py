@@ -19,9 +19,10 @@ from twinledger.concurrency import as_finished
 from twinledger.plans.balance.report import balance_differences, write_balance_reports
 from twinledger.plans.billing.periods import bill_period_grid
 from twinledger.plans.billing.run import write_billing_reports
-from twinledger.plans.csi.report import compare_csi_outputs
-from twinledger.plans.files.catalog import DEFAULT_ROOTS, Roots, select_csi_outputs, select_hot_outputs
-from twinledger.plans.hot.report import compare_hot_outputs
+from twinledger.plans.csi.report import CSI_REPORT
+from twinledger.plans.files.catalog import DEFAULT_ROOTS, Roots
+from twinledger.plans.files.publish import FileReport
+from twinledger.plans.hot.report import HOT_REPORT
 from twinledger.plans.operations.patches import restore_and_patch_funds
 from twinledger.plans.operations.release import WAVES, release_wave, reset_schedule
 from twinledger.plans.operations.status import ALLOWED_HOURS, DEFAULT_AS_OF, READY, judge_stage
@@ -55,10 +56,6 @@ def open_ledger(spark: SparkSession, out_dir: str) -> StoredTable:
     return StoredTable(spark, f"{out_dir}/tables/run_ledger", key=[*MARKET_DAY, "comparison"])
 
 
-def _only(rows: DataFrame, due: DataFrame) -> DataFrame:
-    return rows.join(due, list(MARKET_DAY), "left_semi")
-
-
 def _count_rows(report: DataFrame, due: DataFrame) -> DataFrame:
     counts = report.groupBy(*MARKET_DAY).agg(F.count("*").alias("rows"))
     return due.join(counts, list(MARKET_DAY), "left").fillna({"rows": 0})
@@ -66,7 +63,7 @@ def _count_rows(report: DataFrame, due: DataFrame) -> DataFrame:
 
 def _compare_balance(run: Run, due: DataFrame) -> DataFrame:
     differences = balance_differences(run.spark, run.data_dir, run.scope).withColumn("run_date", F.col("process_date"))
-    differences = checkpoint(_only(differences, due))
+    differences = checkpoint(differences.join(due, list(MARKET_DAY), "left_semi"))
     write_balance_reports(differences, due, f"{run.out_dir}/reports/balance")
     return _count_rows(differences, due)
 
@@ -78,24 +75,16 @@ def _compare_billing(run: Run, due: DataFrame) -> DataFrame:
     return due.join(counts, list(MARKET_DAY), "left")
 
 
-def _compare_csi(run: Run, due: DataFrame) -> DataFrame:
-    outputs = _only(select_csi_outputs(run.spark, run.data_dir, run.scope), due)
-    comparison = compare_csi_outputs(run.spark, run.data_dir, outputs, run.roots)
-    return _count_rows(comparison.publish(due, run.out_dir), due)
-
-
-def _compare_hot(run: Run, due: DataFrame) -> DataFrame:
-    outputs = _only(select_hot_outputs(run.spark, run.data_dir, run.scope), due)
-    comparison = compare_hot_outputs(run.spark, run.data_dir, outputs, run.roots)
-    return _count_rows(comparison.publish(due, run.out_dir), due)
+def _compare_files(report: FileReport, run: Run, due: DataFrame) -> DataFrame:
+    return _count_rows(report.publish(run.spark, run.data_dir, run.out_dir, run.scope, run.roots, due), due)
 
 
 # Each writes the reports of the markets and days that are due, and returns those with their ``rows``.
 COMPARISONS: dict[str, Callable[[Run, DataFrame], DataFrame]] = {
     "balance": _compare_balance,
     "billing": _compare_billing,
-    "csi": _compare_csi,
-    "hot": _compare_hot,
+    "csi": partial(_compare_files, CSI_REPORT),
+    "hot": partial(_compare_files, HOT_REPORT),
 }
 
 
@@ -119,6 +108,10 @@ def _open_days(scope: Scope, blockers: dict[date, str | None]) -> Scope:
     return replace(scope, days=tuple(day for day, stage in blockers.items() if stage is None))
 
 
+def _every_comparison() -> Column:
+    return F.explode(F.lit(list(COMPARISONS)))
+
+
 def _entries(market_days: DataFrame, comparison: Column, state: str, detail: Column) -> DataFrame:
     rows = F.col("rows") if state == DONE else F.lit(None)
     return market_days.select(
@@ -133,11 +126,12 @@ def _entries(market_days: DataFrame, comparison: Column, state: str, detail: Col
 def _run_comparisons(run: Run, ready: DataFrame, ledger: StoredTable) -> None:
     """Do what the ledger does not have as done. One comparison that fails does not stop the others."""
     done = ledger.read().where(F.col("state") == DONE)
+    pending = checkpoint(ready.withColumn("comparison", _every_comparison()).join(done, list(ledger.key), "left_anti"))
     due = {
-        name: checkpoint(ready.join(done.where(F.col("comparison") == name), list(MARKET_DAY), "left_anti"))
-        for name in COMPARISONS
+        name: pending.where(F.col("comparison") == name).drop("comparison")
+        for name in pending.agg(F.collect_set("comparison")).first()[0]
     }
-    steps = {name: partial(compare, run, due[name]) for name, compare in COMPARISONS.items() if not due[name].isEmpty()}
+    steps = {name: partial(COMPARISONS[name], run, market_days) for name, market_days in due.items()}
     errors = []
     for name, finished in as_finished(run.spark, steps):
         if error := finished.exception():
@@ -174,8 +168,7 @@ def daily_regression_run(
             for stage in ALLOWED_HOURS
         )
     )
-    every_comparison = F.explode(F.lit(list(COMPARISONS)))
-    ledger.upsert(_entries(grid.where(blocked_by.isNotNull()), every_comparison, BLOCKED, blocked_by))
+    ledger.upsert(_entries(grid.where(blocked_by.isNotNull()), _every_comparison(), BLOCKED, blocked_by))
 
     _run_comparisons(replace(run, scope=_open_days(scope, blockers)), grid.where(blocked_by.isNull()), ledger)
 

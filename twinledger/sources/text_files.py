@@ -7,46 +7,62 @@ from pyspark.sql import functions as F
 
 from twinledger.functions.money import or_zero
 from twinledger.functions.sides import NEW, OLD
+from twinledger.functions.sql import literal
 from twinledger.functions.text import with_record
 from twinledger.sinks.stored_table import store
 from twinledger.sinks.workspace import exists
 
-SPLIT = ("path", "split_start")
+# A file of up to this size is read as one value; a larger one line by line, in splits.
+WHOLE_FILE_BYTES = 8 << 20
 
+BYTE_ORDER_MARK = "\ufeff"
 
-def _decoded(uri: str) -> Column:
-    """Spark reports paths percent-encoded, but with a plus sign standing for itself."""
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+def _file_columns() -> dict[str, Column]:
+    """The name and folder of a row's file. Spark reports paths percent-encoded, except for plus signs."""
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return {
+        "file_name": F.substring_index(path, "/", -1),
+        "folder": F.regexp_extract(path, r"(?s)\A[^/]*(?://[^/]*)?(.*/)", 1),
+    }
+
+
+def _lines_of_small_files(files: DataFrame) -> DataFrame:
+    """Number the lines of whole files where they are read, without a shuffle."""
+    text = f"trim(leading {literal(BYTE_ORDER_MARK)} from value)"
+    parts = files.withColumns({**_file_columns(), "parts": F.split(F.expr(text), "\n")})
+    lines = "slice(parts, 1, size(parts) - int(element_at(parts, -1) = ''))"
+    numbered = parts.selectExpr("file_name", "folder", f"posexplode({lines}) as (earlier, line)")
+    return numbered.selectExpr("file_name", "folder", "earlier + 1L as line_no", "line")
+
+
+def _lines_of_large_files(text: DataFrame) -> DataFrame:
+    """Number lines within their split, and add the line counts of the file's earlier splits."""
+    split = {"path": F.col("_metadata.file_path"), "split_start": F.col("_metadata.file_block_start")}
+    earlier = Window.partitionBy("path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (
+        text.groupBy("_metadata")
+        .count()
+        .withColumns({**split, **_file_columns()})
+        .select(*split, "file_name", "folder", or_zero(F.sum("count").over(earlier)).alias("earlier"))
+    )
+    lines = text.withColumns({**split, "read_order": F.monotonically_increasing_id()}).join(splits, list(split))
+    line_no = F.col("earlier") + F.row_number().over(Window.partitionBy(*split).orderBy("read_order"))
+    return lines.select("file_name", "folder", line_no.alias("line_no"), F.col("value").alias("line"))
 
 
 def read_text_tree(spark: SparkSession, root: str, side: str) -> DataFrame:
     """Every line of the UTF-8 files at any depth under ``root``, in the shape of ``hot_lines``.
 
-    A large file is read in many splits at once. Lines are numbered within their split, and the line
-    counts of the file's earlier splits are added. As everywhere in Spark, files whose names begin
-    with a dot or an underscore are passed over.
+    As everywhere in Spark, files whose names begin with a dot or an underscore are passed over.
     """
     if not exists(spark, root):
         raise FileNotFoundError(f"the root folder of the {side} files does not exist: {root}")
-    text = spark.read.text(root, lineSep="\n", recursiveFileLookup=True)
-    located = [F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("split_start")]
-
-    earlier = Window.partitionBy("path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = text.groupBy(*located).count().select(*SPLIT, F.sum("count").over(earlier).alias("offset"))
-
-    path = _decoded("path")
-    in_split = F.row_number().over(Window.partitionBy(*SPLIT).orderBy("read_order"))
-    return (
-        text.select(*located, "value", F.monotonically_increasing_id().alias("read_order"))
-        .join(offsets.dropna(), list(SPLIT), "left")
-        .select(
-            F.substring_index(path, "/", -1).alias("file_name"),
-            F.lit(side).alias("side"),
-            F.regexp_extract(path, r"(?s)\A[^/]*(?://[^/]*)?(.*/)", 1).alias("folder"),
-            (or_zero("offset") + in_split).alias("line_no"),
-            F.col("value").alias("line"),
-        )
-    )
+    is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
+    small = spark.read.text(root, wholetext=True, recursiveFileLookup=True).where(is_small)
+    large = spark.read.text(root, lineSep="\n", recursiveFileLookup=True).where(~is_small)
+    lines = _lines_of_small_files(small).unionByName(_lines_of_large_files(large))
+    return lines.select("file_name", F.lit(side).alias("side"), "folder", "line_no", "line")
 
 
 def read_both_trees(spark: SparkSession, old_root: str, new_root: str) -> DataFrame:
@@ -56,7 +72,7 @@ def read_both_trees(spark: SparkSession, old_root: str, new_root: str) -> DataFr
 
 def read_layout_files(spark: SparkSession, folder: str) -> DataFrame:
     """The XML files of a folder in the shape of ``layout_files``, each named like its file."""
-    name = F.regexp_extract(_decoded("_metadata.file_path"), r"([^/]*)\.xml\z", 1)
+    name = F.regexp_replace(_file_columns()["file_name"], r"\.xml\z", "")
     documents = spark.read.text(folder, wholetext=True, pathGlobFilter="*.xml")
     return documents.select(name.alias("layout_name"), F.col("value").alias("xml_text"))
 

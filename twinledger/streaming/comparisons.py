@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +13,9 @@ from twinledger.plans.balance.report import COMPARED, is_reported, measure_diff,
 from twinledger.plans.balance.tickets import PAIR, pair_tickets
 from twinledger.plans.billing.breaks import with_codes
 from twinledger.plans.billing.reports import MARKET_PERIOD
-from twinledger.plans.files.catalog import DEFAULT_ROOTS, Roots, find_copies, hot_outputs
+from twinledger.plans.files.catalog import DEFAULT_ROOTS, Roots, compare_copies, find_copies, hot_outputs
 from twinledger.plans.files.records import HOT, inventory
-from twinledger.plans.hot.differences import is_unexplained
-from twinledger.plans.hot.report import report_rows
+from twinledger.plans.hot.differences import all_findings, is_unexplained
 from twinledger.scope import MARKET_DAY
 from twinledger.sinks.stored_table import StoredTable
 from twinledger.sinks.workspace import checkpoint, output_folder, short_lived_scratch
@@ -52,13 +53,13 @@ def stream_ticket_differences(
     path = f"{output_folder(spark, out_dir)}/tables/live_ticket_differences"
     loads = read_table(spark, data_dir, "opr_inputfile_log")
     pairs = pair_tickets(pace.read(spark, data_dir, "bsd_ticket"), loads, COMPARED, COMPARED)
-    differences = pairs.where(is_reported()).select(
+    differences = pairs.where(is_reported()).selectExpr(
         *PAIR,
         "bsp_code",
         "process_date",
         "doc_num",
-        sum(measure_differs(name).cast("int") for name in TICKET_MEASURES).alias("measures_differing"),
-        measure_diff("bal_pay").alias("bal_pay_diff"),
+        " + ".join(f"int({measure_differs(name)})" for name in TICKET_MEASURES) + " as measures_differing",
+        f"{measure_diff('bal_pay')} as bal_pay_diff",
     )
     pace.run(differences.writeStream.format("parquet").option("path", f"{path}/rows"), f"{path}/progress")
     return spark.read.schema(differences.schema).parquet(f"{path}/rows")
@@ -95,7 +96,7 @@ def stream_hot_file_results(
         announced = checkpoint(announced, spark)
         lines = read_table(spark, data_dir, "hot_lines")
         copies = checkpoint(find_copies(announced, inventory(lines, HOT), LISTING, roots))
-        differences = reports.upsert(report_rows(lines, copies, layout, LISTING))
+        differences = reports.upsert(compare_copies(lines, copies, LISTING, partial(all_findings, layout=layout)))
         results.upsert(file_results(announced, copies, differences))
 
     return keep_current(results, hot_outputs(pace.read(spark, data_dir, "opr_report_log")), apply, pace)
