@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import random
+from datetime import datetime
+from decimal import Decimal
+from types import SimpleNamespace
 
 import pytest
 
 from tests.helpers import add_rows, assert_as_stated, data_folder, table_rows
 from twinledger.jobs import JOBS
 from twinledger.sinks.stored_table import StoredTable
+from twinledger.streaming import follow
 from twinledger.streaming.follow import Pace
 
 FEEDS = {
@@ -60,6 +64,23 @@ def test_stream_survives_a_crash_after_a_write(spark, messy, tmp_path, monkeypat
     assert_as_stated(JOBS[name](spark, messy, str(tmp_path)).toArrow(), name, messy)
 
 
+def test_running_ticket_stream_sees_loads_that_are_logged_later(spark, tmp_path, monkeypatch):
+    def deliver(side, payable):
+        load = {"orig_filename": "F", "bill_period": "1", "file_type": "RET", "file_status": "COMPLETE"}
+        keys = {"bsp_code": "XA", "trnn": "1", "doc_num": "1", "trnc": "TKTT", "sequence": 1}
+        shared = {"side": side, "inputfile_log_seq": 1}
+        add_rows(tmp_path, "opr_inputfile_log", [{**shared, **load, "start_datetime": datetime(2024, 2, 16)}])
+        add_rows(tmp_path, "bsd_ticket", [{**shared, **keys, "trans_seq": 1, "bal_pay": Decimal(payable)}])
+
+    deliveries = iter([("new", "7.50")])
+    monkeypatch.setattr(follow, "time", SimpleNamespace(sleep=lambda seconds: deliver(*next(deliveries))))
+    deliver("old", "10.00")
+    with pytest.raises(StopIteration):
+        JOBS["stream_ticket_differences"](spark, str(tmp_path), f"{tmp_path}/out", Pace(every=30))
+    stored = spark.read.parquet(f"{tmp_path}/out/tables/live_ticket_differences/rows")
+    assert [row.bal_pay_diff for row in stored.collect()] == [Decimal("2.50")]
+
+
 def test_stream_without_any_file_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "sta_billing.parquet").mkdir()
     assert JOBS["stream_settlement_totals"](spark, str(tmp_path)).isEmpty()

@@ -60,7 +60,7 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
         parser.add_argument("--outbound-root", default=DEFAULT_ROOTS.outbound, help="where new files lie")
         parser.add_argument("--baseline-root", default=DEFAULT_ROOTS.baseline, help="where old files lie")
     if "pace" in parameters:
-        parser.add_argument("--every", help='keep running, with a batch every "30 seconds" or the like')
+        parser.add_argument("--every", type=int, metavar="SECONDS", help="keep running, with a batch this often")
         parser.add_argument("--files-per-batch", type=int)
     for name in sorted(OPTIONS.keys() & parameters.keys()):
         parser.add_argument(f"--{name.replace('_', '-')}", **{"default": parameters[name].default, **OPTIONS[name]})

@@ -18,11 +18,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.functions.sql import Expression, column
-from twinledger.session import task_rows
+from twinledger.session import shuffle_partitions, task_rows
 from twinledger.sinks.workspace import checkpoint
 
 CHUNKS_PER_TASK = 8
@@ -118,6 +118,7 @@ class LineOrder:
     keys: tuple[str, ...]  # the columns that identify a file, both of its sides together
     limit: int  # the most rows of one group that a task may take
     placed_by: tuple[str, ...] = ()  # columns whose groups are known to fit a task, if any
+    tasks: int = 1  # how many tasks share those groups
 
     @property
     def chunked(self) -> bool:
@@ -126,7 +127,7 @@ class LineOrder:
 
     def place(self, rows: DataFrame) -> DataFrame:
         """Bring groups that fit a task together. Spark leaves this out where it has already happened."""
-        return rows if self.chunked else rows.repartition(*self.placed_by)
+        return rows if self.chunked else rows.repartition(self.tasks, *self.placed_by)
 
     def settle(self, rows: DataFrame) -> DataFrame:
         """Prepare costly rows for a `scan`, which reads its input twice if it is chunked."""
@@ -182,18 +183,23 @@ class LineOrder:
 
     def route(self, rows: DataFrame, group: tuple[str, ...], sizes: DataFrame, transform: Transform) -> DataFrame:
         """Transform the groups whose ``count`` in ``sizes`` fits a task whole, the others in chunks."""
-        whole = replace(self, placed_by=group)
         group_id = F.xxhash64(*group)
-        oversized = sizes.where(f"count > {self.limit}").select("file_name", group_id)
-        long_groups = oversized.orderBy("file_name").take(MAX_LONG_GROUPS + 1)
-        if not long_groups:
+        # One row for each long group, after a single one that totals all the others.
+        long_group = F.when(F.col("count") > self.limit, F.struct("file_name", group_id)).alias("long_group")
+        lines = dict(sizes.groupBy(long_group).sum("count").orderBy("long_group").take(MAX_LONG_GROUPS + 2))
+        whole = replace(self, placed_by=group, tasks=self._tasks_for(lines.pop(None, 0), rows.sparkSession))
+        if not lines:
             return transform(rows, whole)
-        if len(long_groups) > MAX_LONG_GROUPS:
+        if len(lines) > MAX_LONG_GROUPS:
             return transform(rows, self)
-        names, ids = zip(*long_groups)
+        names, ids = zip(*lines)
         is_long = F.col("file_name").isin(*names) & group_id.isin(*ids)
         return transform(rows.where(~is_long), whole).unionByName(transform(rows.where(is_long), self))
 
+    def _tasks_for(self, lines: int, spark: SparkSession) -> int:
+        """Sized by lines: they compress so well that adaptive coalescing by bytes would leave too few tasks."""
+        return min(max(lines // self.limit, spark.sparkContext.defaultParallelism), shuffle_partitions(spark))
+
     def _scan_chunks(self, rows: DataFrame, group: list[str], folds: dict[str, Fold]) -> DataFrame:
         rows = rows.selectExpr("*", f"line_no div {max(self.limit // CHUNKS_PER_TASK, 1)} as _chunk")
         chunk = [*group, "_chunk"]

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.concurrency import as_finished
+from twinledger.functions.time import midnight
 from twinledger.plans.balance.report import balance_differences, write_balance_reports
 from twinledger.plans.billing.periods import bill_period_grid
 from twinledger.plans.billing.run import write_billing_reports
@@ -157,10 +158,11 @@ def daily_regression_run(
     """
     run = Run(spark, data_dir, output_folder(spark, out_dir), scope, roots)
     ledger = open_ledger(spark, run.out_dir)
+    grid = checkpoint(bill_period_grid(spark, data_dir, scope))
     if not ledger.exists():
-        restore_and_patch_funds(spark, data_dir, run.out_dir)
+        start = grid.agg(F.min(midnight("run_date"))).first()[0]
+        restore_and_patch_funds(spark, data_dir, run.out_dir, as_of=start or as_of)
 
-    grid = checkpoint(bill_period_grid(spark, data_dir, scope))
     blockers = _work_through_stages(run, grid.select("run_date").distinct(), as_of)
     blocked_by = F.coalesce(
         *(

@@ -33,6 +33,11 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks after a shuffle, before any coalescing."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_rows(spark: SparkSession) -> int:
     """The most rows of one file, list or graph that a single task is given to work on."""
     rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.scope import MARKET_DAY, Scope
+from twinledger.session import shuffle_partitions
 from twinledger.sinks.workspace import entries
 
 # Blanks in a value are often the very difference that is reported, so they must survive.
@@ -27,6 +28,7 @@ class ReportFolder:
     A write replaces the reports that are ``due`` and leaves all others alone. A report that is due
     but has no rows is written empty, so that a clean rerun does not leave earlier findings behind.
     A large report is divided among several files, which are in order when sorted by name.
+    Creating many small files takes time whatever their size, so the writing tasks are not coalesced.
     """
 
     path: str
@@ -67,7 +69,7 @@ class ReportFolder:
     def _write_empty(self, rows: DataFrame, due: DataFrame, header: str | None) -> None:
         filled = rows.select(*self.levels).distinct()
         empty = due.select(*self.levels).join(filled, list(self.levels), "left_anti")
-        empty = empty.repartition(_write_tasks(rows), *self.levels)
+        empty = empty.repartition(shuffle_partitions(rows.sparkSession), *self.levels)
         writer = self._writer(empty.withColumn("line", F.lit(header).cast("string")))
         if header:
             writer.text(self.path)
@@ -77,13 +79,8 @@ class ReportFolder:
     def _sorted(self, rows: DataFrame, sort_by: Sequence[str]) -> DataFrame:
         # The hash settles ties, so that a rerun writes the same order and a common key can span tasks.
         order = [*self.levels, *map(F.asc_nulls_last, sort_by), F.xxhash64(*rows.columns)]
-        return rows.repartitionByRange(_write_tasks(rows), *order).sortWithinPartitions(*order)
+        return rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order).sortWithinPartitions(*order)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.write.partitionBy(*self.levels)
         return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-
-
-def _write_tasks(rows: DataFrame) -> int:
-    """Creating many small files takes time whatever their size, so the tasks are not coalesced."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

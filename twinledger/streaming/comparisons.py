@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from twinledger.functions.money import total
 from twinledger.functions.sides import NEW, OLD, SIDES, is_side, on_side, signed
@@ -42,27 +43,39 @@ def stream_settlement_totals(
     return keep_current(totals, running, totals.upsert, pace)
 
 
+def ticket_differences(tickets: DataFrame, loads: DataFrame) -> DataFrame:
+    """One short row for each pair of the balance report; ``tickets`` may be a stream."""
+    differing = " + ".join(f"int({measure_differs(name)})" for name in TICKET_MEASURES)
+    pairs = pair_tickets(tickets, loads, COMPARED, COMPARED).where(is_reported())
+    return pairs.selectExpr(
+        *PAIR,
+        "bsp_code",
+        "process_date",
+        "doc_num",
+        f"{differing} as measures_differing",
+        f"{measure_diff('bal_pay')} as bal_pay_diff",
+    )
+
+
 def stream_ticket_differences(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Append each balance difference to a table as soon as both versions of the ticket have arrived.
 
-    Tickets wait for their counterparts in the state of a join of two streams. A ticket counts if its
-    load was logged as complete when the stream was started.
+    Tickets wait for their counterparts in the state of a join of two streams. A load must be logged
+    as complete before its tickets are delivered, or they are passed over.
     """
     path = f"{output_folder(spark, out_dir)}/tables/live_ticket_differences"
-    loads = read_table(spark, data_dir, "opr_inputfile_log")
-    pairs = pair_tickets(pace.read(spark, data_dir, "bsd_ticket"), loads, COMPARED, COMPARED)
-    differences = pairs.where(is_reported()).selectExpr(
-        *PAIR,
-        "bsp_code",
-        "process_date",
-        "doc_num",
-        " + ".join(f"int({measure_differs(name)})" for name in TICKET_MEASURES) + " as measures_differing",
-        f"{measure_diff('bal_pay')} as bal_pay_diff",
-    )
-    pace.run(differences.writeStream.format("parquet").option("path", f"{path}/rows"), f"{path}/progress")
-    return spark.read.schema(differences.schema).parquet(f"{path}/rows")
+
+    def differences() -> DataFrame:
+        loads = read_table(spark, data_dir, "opr_inputfile_log")
+        return ticket_differences(pace.read(spark, data_dir, "bsd_ticket"), loads)
+
+    def writer() -> DataStreamWriter:
+        return differences().writeStream.format("parquet").option("path", f"{path}/rows")
+
+    pace.run_afresh(writer, f"{path}/progress")
+    return spark.read.schema(differences().schema).parquet(f"{path}/rows")
 
 
 def file_results(announced: DataFrame, copies: DataFrame, differences: DataFrame) -> DataFrame:

@@ -6,8 +6,9 @@ state is one small row per load, job, total or ticket, and lives in the stream's
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -20,11 +21,11 @@ from twinledger.sources.tables import stream_table
 class Pace:
     """How a stream takes its input.
 
-    With ``every``, such as "30 seconds", it runs until it is stopped. Without, it works off what has
-    arrived and returns; the next call with the same output folder goes on from there.
+    With ``every`` so many seconds, it runs until it is stopped. Without, it works off what has arrived
+    and returns; the next call with the same output folder goes on from there.
     """
 
-    every: str | None = None
+    every: int | None = None
     files_per_batch: int | None = None
 
     def read(self, spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -33,13 +34,21 @@ class Pace:
 
     def run(self, writer: DataStreamWriter, progress_dir: str) -> None:
         """Start a stream from its checkpoint, if it has one, and wait for it to end."""
-        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        trigger = {"processingTime": f"{self.every} seconds"} if self.every else {"availableNow": True}
         query = writer.option("checkpointLocation", progress_dir).trigger(**trigger).start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
+    def run_afresh(self, build: Callable[[], DataStreamWriter], progress_dir: str) -> None:
+        """`run` for a stream that joins a growing table, whose files Spark lists only when it is built."""
+        while True:
+            replace(self, every=None).run(build(), progress_dir)
+            if not self.every:
+                return
+            time.sleep(self.every)
+
 
 CATCH_UP = Pace()
 
