@@ -11,6 +11,7 @@ from twinledger import Scope
 from twinledger.jobs import JOBS
 from twinledger.operators import line_order
 from twinledger.operators.lookup import join_summary
+from twinledger.plans.files.catalog import near_outputs
 from twinledger.sources.tables import read_table
 
 
@@ -103,6 +104,11 @@ def test_markets_and_days_reach_the_parquet_scan(large, tiny):
         assert condition in pushed
 
 
+def test_the_folders_of_one_day_reach_the_scan_of_the_lines(large, tiny):
+    outputs = JOBS["select_hot_outputs"](large, tiny).orderBy("path").limit(1)
+    assert re.search(r"PushedFilters: \[In\(folder", plan(near_outputs(read_table(large, tiny, "hot_lines"), outputs)))
+
+
 def test_pairing_reads_only_the_columns_it_needs(large, tiny):
     assert "bal_pay" not in plan(JOBS["ticket_pairs"](large, tiny))
 

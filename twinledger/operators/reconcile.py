@@ -32,16 +32,26 @@ def match_totals(
     """
     groups = rows.groupBy("side", *keys).agg(*(F.expr(f"{value} as {name}") for name, value in totals.items()))
 
-    def one_side(side: str) -> DataFrame:
-        own_columns = ["side", *totals, *([padded.column] if padded else [])]
-        return groups.where(is_side(side)).selectExpr(
-            *(f"trim({key}) as {key}" if (key, side) == padded else key for key in keys),
-            *(f"{name} as {side}_{name}" for name in own_columns),
+    # Regrouping in place of an outer join reads the rows once. A group with a null key is kept apart
+    # by its side, and a list holds no more than the paddings of one code.
+    own_columns = [*totals, *([padded.column] if padded else [])]
+    has_null_key = " or ".join(f"{key} is null" for key in keys)
+    matched_on = {key: key for key in keys} | {"apart": f"if({has_null_key}, side, '')"}
+    if padded:
+        matched_on[padded.column] = f"if(side = '{padded.side}', trim({padded.column}), {padded.column})"
+    group = f"struct({', '.join(own_columns)})"
+    spellings = (f"collect_list(if(side = '{side}', {group}, null)) as {side}" for side in SIDES)
+    matched = groups.groupBy(*(F.expr(f"{value} as {name}") for name, value in matched_on.items()))
+    return (
+        matched.agg(*map(F.expr, spellings))
+        .withColumn(OLD, F.explode_outer(OLD))
+        .withColumn(NEW, F.explode_outer(NEW))
+        .selectExpr(
+            *keys,
+            f"case when old is null then '{NEW}' when new is null then '{OLD}' else '{BOTH}' end as presence",
+            *(f"{side}.{name} as {side}_{name}" for side in SIDES for name in own_columns),
         )
-
-    lone_side = F.when(F.col("old_side").isNull(), NEW).when(F.col("new_side").isNull(), OLD)
-    matched = one_side(OLD).join(one_side(NEW), list(keys), "full")
-    return matched.withColumn("presence", lone_side.otherwise(BOTH)).drop("old_side", "new_side")
+    )
 
 
 def reconcile_totals(

@@ -106,9 +106,8 @@ def balance_report(
         .union(differences.select("bsp_code", "process_date"))
         .toDF(*MARKET_DAY)
         .dropna()
-        .where(scope.covers())
     )
-    write_balance_reports(differences, ReportFolder(path).with_earlier(active, scope), path)
+    write_balance_reports(differences, ReportFolder(path).due_in(scope, active), path)
     return differences
 
 

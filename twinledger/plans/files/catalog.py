@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.functions.sides import NEW, OLD, SIDES, is_side, on_side, own, yes_no
+from twinledger.functions.sql import one_of
 from twinledger.operators.line_order import Transform, by_chosen_file
 from twinledger.plans.files.records import CSI, HOT, LINE_TABLES, file_sides
 from twinledger.scope import EVERYTHING, MARKET_DAY, Scope
@@ -19,6 +20,8 @@ from twinledger.sources.tables import part_of, read_table
 TEXT_COPY_PATTERN = r"(?i)\.txt"
 NOT_A_HOT_FILE = "MIAGTXNASD"
 
+MAX_FILTERED_FOLDERS = 2000
+
 
 @dataclass(frozen=True)
 class Roots:
@@ -70,6 +73,17 @@ def csi_outputs(catalog: DataFrame, setup: DataFrame, scope: Scope = EVERYTHING)
     return sent.select(*MARKET_DAY, "path").distinct()
 
 
+def near_outputs(lines: DataFrame, outputs: DataFrame, roots: Roots = DEFAULT_ROOTS) -> DataFrame:
+    """Narrow the lines to the folders of a few outputs and their baselines, by a filter that reaches the scan.
+
+    The comparison of one day then skips the other days' files. With many folders, all lines are kept.
+    """
+    paths = outputs.select(F.explode(F.array("path", roots.baseline_path("path"))).alias("path"))
+    enclosing = "explode(transform(split(path, '/'), (part, depth) -> substring_index(path, '/', depth) || '/'))"
+    folders = paths.selectExpr(enclosing).distinct().take(MAX_FILTERED_FOLDERS + 1)
+    return lines if len(folders) > MAX_FILTERED_FOLDERS else lines.where(one_of("folder", (row[0] for row in folders)))
+
+
 def find_copies(
     outputs: DataFrame, present: DataFrame, keys: Sequence[str], roots: Roots = DEFAULT_ROOTS
 ) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from twinledger.concurrency import together
 from twinledger.operators.line_order import LineOrder
-from twinledger.plans.files.catalog import Roots, compare_copies, find_copies, in_listed_folder
+from twinledger.plans.files.catalog import Roots, compare_copies, find_copies, in_listed_folder, near_outputs
 from twinledger.plans.files.records import LINE_TABLES, inventory
-from twinledger.scope import MARKET_DAY, Scope
+from twinledger.scope import EVERYTHING, MARKET_DAY, Scope
 from twinledger.sinks.reports import ReportFolder
 from twinledger.sinks.stored_table import StoredTable
 from twinledger.sinks.workspace import checkpoint
@@ -44,10 +44,12 @@ class FileReport:
         folder = ReportFolder(f"{out_dir}/reports/{kind}")
         outputs = self.select_outputs(spark, data_dir, scope)
         if due is None:
-            due = folder.with_earlier(outputs, scope)
+            due = folder.due_in(scope, outputs)
         else:
             outputs = outputs.join(due, list(MARKET_DAY), "left_semi")
         lines = read_table(spark, data_dir, LINE_TABLES[self.output_group])
+        if scope != EVERYTHING:
+            lines = near_outputs(lines, outputs, roots)
         copies = checkpoint(find_copies(outputs, inventory(lines, self.output_group), MARKET_DAY, roots))
 
         def quarantine() -> None:

@@ -10,10 +10,10 @@ from twinledger.plans.files.records import (
     CSI,
     FAMILY_HEADERS,
     HOT,
-    before_appendix,
     csi_families,
     csi_records,
-    hot_records,
+    is_usable,
+    pick_hot_records,
     reject_reason,
 )
 from twinledger.sinks.stored_table import store
@@ -33,14 +33,13 @@ def _shown(rejects: DataFrame) -> DataFrame:
 
 def hot_rejects(lines: DataFrame, layout: Layout) -> DataFrame:
     """The HOT records that are too short or unknown. Only these few are ever shuffled."""
-    records = hot_records(lines)
-    return _shown(before_appendix(_rejected(records, HOT, layout), records))
+    return _shown(_rejected(pick_hot_records(lines, ~is_usable(HOT, layout)), HOT, layout))
 
 
 def csi_rejects(lines: DataFrame, layout: Layout) -> DataFrame:
     """The CSI records that are too short or unknown to their file's family.
 
-    Records are judged under each family first, so that the common ones drop out before the join.
+    Records are judged under each family first, so that the details, which both know, are not shuffled.
     """
     supposed = csi_records(lines).withColumn("family", F.explode(F.lit(list(FAMILY_HEADERS))))
     return _shown(_rejected(supposed, CSI, layout).join(csi_families(lines), [*COPY, "family"], "left_semi"))

@@ -11,6 +11,7 @@ from twinledger.functions.sides import SIDES, is_side
 from twinledger.functions.text import leading_chars, with_record
 from twinledger.operators.lookup import join_summary
 from twinledger.sinks.stored_table import StoredTable
+from twinledger.sinks.workspace import checkpoint
 from twinledger.sources.layouts import Layout
 
 HOT = "HOT"
@@ -47,11 +48,12 @@ def csi_records(lines: DataFrame) -> DataFrame:
     return _records(lines, "substr(record, 1, 3)")
 
 
-def before_appendix(chosen: DataFrame, lines: DataFrame) -> DataFrame:
-    """Those of the ``chosen`` HOT records that precede their file's appendix in ``lines``."""
-    appendices = lines.where(leading_chars("line", 1) == APPENDIX)
-    ends = appendices.groupBy(*COPY).agg(F.min("line_no").alias("appendix_at"))
-    located = join_summary(chosen, ends, COPY, "left")
+def pick_hot_records(lines: DataFrame, wanted: Column) -> DataFrame:
+    """The few HOT records that meet a condition and precede their file's appendix, in one read of the lines."""
+    ends_file = F.col("record").startswith(APPENDIX)
+    picked = checkpoint(hot_records(lines).where(wanted | ends_file))
+    ends = picked.where(ends_file).groupBy(*COPY).agg(F.min("line_no").alias("appendix_at"))
+    located = join_summary(picked, ends, COPY, "left")
     return located.where("appendix_at is null or line_no < appendix_at").drop("appendix_at")
 
 

@@ -11,10 +11,10 @@ from twinledger.functions.money import from_cents, total
 from twinledger.functions.sides import any_of
 from twinledger.functions.text import chars, number, unsigned, with_record
 from twinledger.operators.line_order import LineOrder, by_file, latest, previous
-from twinledger.operators.lookup import join_summary
 from twinledger.operators.similarity import similar_sets
-from twinledger.plans.files.records import APPENDIX, COPY, HOT, before_appendix, file_sides, hot_records, is_usable
+from twinledger.plans.files.records import APPENDIX, COPY, HOT, file_sides, hot_records, is_usable, pick_hot_records
 from twinledger.plans.hot.sections import AGENT_CODE
+from twinledger.sinks.workspace import checkpoint
 from twinledger.sources.layouts import Layout, hot_layout
 from twinledger.sources.tables import read_table
 
@@ -103,12 +103,10 @@ def hot_file_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 def renamed_file_candidates(spark: SparkSession, data_dir: str, threshold: Fraction = Fraction(1, 2)) -> DataFrame:
     """Match old-only with new-only HOT files that hold largely the same documents."""
     lines = read_table(spark, data_dir, "hot_lines")
-    documents = (
-        hot_records(lines)
-        .where(F.col("record_key") == "BKS24")
-        .select(*COPY, "line_no", F.trim(chars("record", 26, 39)).alias("member"))
-        .where(F.col("member") != "")
+    lone_files = checkpoint(file_sides(lines, HOT).where("old != new"))
+    members = (
+        pick_hot_records(lines.join(lone_files, "file_name", "left_semi"), F.col("record_key") == "BKS24")
+        .selectExpr("side", "file_name as name", "trim(substr(record, 26, 14)) as member")
+        .where("member != ''")
     )
-    documents = join_summary(documents, file_sides(lines, HOT).where("old != new"), ["file_name"], "left_semi")
-    members = before_appendix(documents, lines).select("side", F.col("file_name").alias("name"), "member")
     return similar_sets(members.distinct(), threshold).toDF("old_file_name", "new_file_name", "similarity")

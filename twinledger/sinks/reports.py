@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -46,20 +47,18 @@ class ReportFolder:
         self._writer(self._sorted(rows, sort_by).select(*self.levels, "line")).text(self.path)
         self._write_empty(rows, due, None)
 
-    def with_earlier(self, market_days: DataFrame, scope: Scope) -> DataFrame:
-        """The given markets and days, plus those in scope for which an earlier run left a report."""
-        spark = market_days.sparkSession
-        market_days = market_days.select(*MARKET_DAY)
-        written = self._written(spark)
-        if written:
-            earlier = spark.createDataFrame(written, "bsp_code string, run_date string")
-            earlier = earlier.withColumn("run_date", F.col("run_date").cast("date"))
-            market_days = market_days.unionByName(earlier.where(scope.covers()))
-        return market_days.distinct()
+    def due_in(self, scope: Scope, active: DataFrame) -> DataFrame:
+        """The markets and days in scope that are ``active``, are asked for by name, or have an earlier report."""
+        spark = active.sparkSession
+        due = active.select(*MARKET_DAY)
+        named = [(market, str(day)) for market in scope.markets or () for day in scope.days or ()]
+        if others := named + self._written(spark):
+            due = due.union(spark.createDataFrame(others, list(MARKET_DAY)).selectExpr("bsp_code", "date(run_date)"))
+        return due.where(scope.covers()).distinct()
 
     def _written(self, spark: SparkSession) -> list[tuple[str, str]]:
         return [
-            (market.removeprefix("bsp_code="), day.removeprefix("run_date="))
+            (unquote(market.removeprefix("bsp_code=")), day.removeprefix("run_date="))
             for market in entries(spark, self.path)
             if market.startswith("bsp_code=")
             for day in entries(spark, f"{self.path}/{market}")

@@ -14,7 +14,7 @@ from twinledger.plans.balance.report import COMPARED, is_reported, measure_diff,
 from twinledger.plans.balance.tickets import PAIR, pair_tickets
 from twinledger.plans.billing.breaks import with_codes
 from twinledger.plans.billing.reports import MARKET_PERIOD
-from twinledger.plans.files.catalog import DEFAULT_ROOTS, Roots, compare_copies, find_copies, hot_outputs
+from twinledger.plans.files.catalog import DEFAULT_ROOTS, Roots, compare_copies, find_copies, hot_outputs, near_outputs
 from twinledger.plans.files.records import HOT, inventory
 from twinledger.plans.hot.differences import all_findings, is_unexplained
 from twinledger.scope import MARKET_DAY
@@ -107,7 +107,7 @@ def stream_hot_file_results(
     @short_lived_scratch(spark)
     def apply(announced: DataFrame) -> None:
         announced = checkpoint(announced, spark)
-        lines = read_table(spark, data_dir, "hot_lines")
+        lines = near_outputs(read_table(spark, data_dir, "hot_lines"), announced, roots)
         copies = checkpoint(find_copies(announced, inventory(lines, HOT), LISTING, roots))
         differences = reports.upsert(compare_copies(lines, copies, LISTING, partial(all_findings, layout=layout)))
         results.upsert(file_results(announced, copies, differences))
