@@ -60,7 +60,7 @@ def test_report_quarantine_and_rerun_of_one_day(spark, folder_with, tmp_path):
     def reports():
         written = csv_reports(tmp_path / "reports/hot")
         assert all(rows[0] == HEADER for rows in written.values())
-        return {day: [row for row in rows if row != HEADER] for (_, day), rows in written.items()}
+        return {day: rows[1:] for (_, day), rows in written.items()}
 
     def quarantined():
         rejects = StoredTable(spark, f"{tmp_path}/tables/hot_quarantine", key=MARKET_DAY).read()

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.helpers import csv_reports
+from tests.helpers import csv_reports, with_task_rows
 from twinledger.sinks import stored_table
 from twinledger.sinks.reports import ReportFolder
 from twinledger.sinks.stored_table import StoredTable
@@ -65,6 +65,15 @@ def test_reports_keep_blanks_and_quotes_and_sort_nulls_last(spark, tmp_path):
     }
 
 
+@pytest.mark.parametrize(("limit", "files"), [(1000, 1), (100, 6)])
+def test_only_a_large_report_is_divided_and_it_stays_in_order(spark, tmp_path, limit, files):
+    session = with_task_rows(spark, limit)
+    rows = session.range(500).selectExpr("'XA' as bsp_code", "'today' as run_date", "499 - id as n")
+    ReportFolder(str(tmp_path)).write(rows, rows.limit(1), sort_by=["n"], header=False)
+    assert len(list(tmp_path.rglob("part-*.csv"))) == files
+    assert csv_reports(tmp_path) == {("XA", "today"): [[str(n)] for n in range(500)]}
+
+
 def test_checkpoints_go_to_the_shared_folder(spark):
     shared = shared_folder(spark).removeprefix("file:")
     assert all(shared in path for path in checkpoint(spark.range(3)).inputFiles())

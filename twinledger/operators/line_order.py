@@ -7,7 +7,8 @@ transformation in two ways:
 * Files that fit a task are shuffled once, by name. Every later window and grouping within a file,
   or between its two sides, reuses that partitioning.
 * Longer files are cut into chunks of line numbers. A window then runs within each chunk, and a
-  second one, over a single summary row per chunk, carries values from chunk to chunk.
+  second one, over a single summary row per chunk, carries values from chunk to chunk. Gaps in
+  the numbers change no result, but make the chunks smaller and their summaries more.
 
 Transformations do not need to know which way they run: they ask the `LineOrder` they are given
 for running values, such as `latest` and `tally`.
@@ -30,7 +31,7 @@ CHUNKS_PER_TASK = 8
 # Lines are gathered into arrays of at most this many.
 BLOCK_LINES = 2048
 
-# Up to this many long groups are picked out by a filter. With more, all groups are chunked.
+# Up to this many long groups are picked out by a filter that reaches the scan, and more by a join.
 MAX_LONG_GROUPS = 1000
 
 FIRST_SET = "min_by({0}, if({0} is null, null, line_no))"
@@ -190,11 +191,15 @@ class LineOrder:
         whole = replace(self, placed_by=group, tasks=self._tasks_for(lines.pop(None, 0), rows.sparkSession))
         if not lines:
             return transform(rows, whole)
-        if len(lines) > MAX_LONG_GROUPS:
-            return transform(rows, self)
-        names, ids = zip(*lines)
-        is_long = F.col("file_name").isin(*names) & group_id.isin(*ids)
-        return transform(rows.where(~is_long), whole).unionByName(transform(rows.where(is_long), self))
+        if len(lines) <= MAX_LONG_GROUPS:
+            names, ids = zip(*lines)
+            is_long = F.col("file_name").isin(*names) & group_id.isin(*ids)
+            short_rows, long_rows = rows.where(~is_long), rows.where(is_long)
+        else:
+            long_groups = checkpoint(sizes.where(F.col("count") > self.limit).select(*group))
+            short_rows = rows.join(long_groups, list(group), "left_anti")
+            long_rows = checkpoint(rows.join(long_groups, list(group), "left_semi"))
+        return transform(short_rows, whole).unionByName(transform(long_rows, self))
 
     def _tasks_for(self, lines: int, spark: SparkSession) -> int:
         """Sized by lines: they compress so well that adaptive coalescing by bytes would leave too few tasks."""

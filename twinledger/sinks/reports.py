@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.scope import MARKET_DAY, Scope
-from twinledger.session import shuffle_partitions
+from twinledger.session import shuffle_partitions, task_rows
 from twinledger.sinks.workspace import entries
 
 # Blanks in a value are often the very difference that is reported, so they must survive.
@@ -28,8 +28,7 @@ class ReportFolder:
 
     A write replaces the reports that are ``due`` and leaves all others alone. A report that is due
     but has no rows is written empty, so that a clean rerun does not leave earlier findings behind.
-    A large report is divided among several files, which are in order when sorted by name.
-    Creating many small files takes time whatever their size, so the writing tasks are not coalesced.
+    A report is one file; very large ones are several, which are in order when sorted by name.
     """
 
     path: str
@@ -66,19 +65,25 @@ class ReportFolder:
         ]
 
     def _write_empty(self, rows: DataFrame, due: DataFrame, header: str | None) -> None:
+        """A row of a single null makes a file but no line. That column's name serves as the whole header."""
         filled = rows.select(*self.levels).distinct()
-        empty = due.select(*self.levels).join(filled, list(self.levels), "left_anti")
-        empty = empty.repartition(shuffle_partitions(rows.sparkSession), *self.levels)
-        writer = self._writer(empty.withColumn("line", F.lit(header).cast("string")))
-        if header:
-            writer.text(self.path)
-        else:
-            writer.csv(self.path)  # a row of one null makes a file of no bytes
+        empty = self._by_report(due.select(*self.levels).join(filled, list(self.levels), "left_anti"))
+        blank = F.lit(None).cast("string").alias(header or "line")
+        self._writer(empty.select("*", blank)).csv(self.path, header=bool(header), sep="\t")
 
     def _sorted(self, rows: DataFrame, sort_by: Sequence[str]) -> DataFrame:
+        """Give each report to one task if all fit one, and otherwise divide the rows by range."""
         # The hash settles ties, so that a rerun writes the same order and a common key can span tasks.
         order = [*self.levels, *map(F.asc_nulls_last, sort_by), F.xxhash64(*rows.columns)]
-        return rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order).sortWithinPartitions(*order)
+        largest, all_rows = rows.groupBy(*self.levels).count().agg(F.max("count"), F.sum("count")).first()
+        limit = task_rows(rows.sparkSession)
+        if (largest or 0) <= limit:
+            return self._by_report(rows).sortWithinPartitions(*order)
+        return rows.repartitionByRange(all_rows // limit + 1, *order).sortWithinPartitions(*order)
+
+    def _by_report(self, rows: DataFrame) -> DataFrame:
+        """Creating many small files takes time whatever their size, so these tasks are not coalesced."""
+        return rows.repartition(shuffle_partitions(rows.sparkSession), *self.levels)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.write.partitionBy(*self.levels)
