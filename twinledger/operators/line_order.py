@@ -218,8 +218,10 @@ class LineOrder:
                 return F.expr(f"_carried.{name}")
             return F.expr(fold.combine.format(fold.over(name, chunk, "line_no", fold.own_row), f"_carried.{name}"))
 
+        # The windows need the rows shuffled and sorted by chunk anyway, so a merge join costs nothing more.
         return (
-            rows.join(summaries.selectExpr(*chunk, f"struct({carried}) as _carried"), chunk)
+            rows.hint("merge")
+            .join(summaries.selectExpr(*chunk, f"struct({carried}) as _carried"), chunk)
             .withColumns({name: result(name, fold) for name, fold in folds.items()})
             .drop("_chunk", "_carried")
         )

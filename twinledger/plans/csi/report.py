@@ -42,14 +42,12 @@ def collect_findings(
 
     unpaired = F.array(F.coalesce("finding", findings.extra_record(layout, is_leftover())))
     date = findings.as_text(layout.flagged_field("is_csidate", "new.record"))
-    return takes.select(
-        *order.keys,
-        "line_no",
-        "family",
-        "section_path",
-        F.when(is_pair(), findings.differing_fields(layout)).otherwise(unpaired).alias("findings"),
-        F.when(is_pair() & date.isNotNull(), F.struct("new.line_no", date.alias("date"))).alias("dated"),
-    ).where(F.isnotnull("dated") | ~is_pair() | layout.may_differ())
+    found = F.when(is_pair(), findings.differing_fields(layout)).otherwise(unpaired)
+    return (
+        takes.withColumn("dated", F.when(is_pair() & date.isNotNull(), F.struct("new.line_no", date.alias("date"))))
+        .where(F.isnotnull("dated") | ~is_pair() | layout.may_differ())
+        .select(*order.keys, "line_no", "family", "section_path", "dated", found.alias("findings"))
+    )
 
 
 def report_rows(lines: DataFrame, order: LineOrder, layout: Layout, comparison: Comparison) -> DataFrame:

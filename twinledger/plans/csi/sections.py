@@ -51,15 +51,20 @@ def recipient_columns() -> dict[str, Column]:
     return {"pca": F.expr(pca), "airline": F.expr(airline)}
 
 
-def _cap_places() -> tuple[dict[str, Fold], str, str]:
-    """The running values for cap files, and SQL for the ``branch`` and ``leaf`` that they lead to."""
+def _cap_places() -> tuple[dict[str, Fold], dict[str, str]]:
+    """The running values for cap files, and SQL for the columns that they lead to.
+
+    The ``branch`` and ``leaf`` of merchant M are TBTM and either MDetail or TBTM. A detail is
+    ``ahead`` of the trailer that names its merchant.
+    """
     merchant = "if(record_key = 'TBT', 'TBT' || trim(substr(record, 13, 15)), null)"
     folds = {"open_branch": latest(f"if(record_key = 'TFS', 'TFS', {merchant})"), "next_branch": upcoming(merchant)}
-    awaits_trailer = f"{one_of('record_key', DETAIL_KEYS)} and next_branch is not null"
-    branch = f"if({awaits_trailer}, next_branch, coalesce(open_branch, 'TFH'))"
-    leaf = f"""case when {awaits_trailer} then substr(next_branch, 4) || 'Detail'
-                    when startswith(open_branch, 'TBT') then open_branch end"""
-    return folds, branch, leaf
+    ahead = f"{one_of('record_key', DETAIL_KEYS)} and next_branch is not null"
+    return folds, {
+        "ahead": ahead,
+        "branch": f"if({ahead}, next_branch, coalesce(open_branch, 'TFH'))",
+        "leaf": f"if({ahead}, substr(next_branch, 4) || 'Detail', nullif(open_branch, 'TFS'))",
+    }
 
 
 def _dish_places() -> tuple[dict[str, Fold], str]:
@@ -93,22 +98,23 @@ def by_section(lines: DataFrame, order: LineOrder, transform: Transform, family:
     One scan of the file finds each record's ``branch``: its merchant, or else its whole path. The
     batches of a merchant are then numbered within that branch alone.
     """
-    (cap_folds, cap_branch, cap_leaf), (dish_folds, dish_path) = _cap_places(), _dish_places()
+    (cap_folds, cap), (dish_folds, dish_path) = _cap_places(), _dish_places()
     kept = ["side", "line_no", "record_key", "record"]
-    is_cap = {None: f"family = '{CAP}'", CAP: "true", DISH: "false"}[family]
+    # With one family the test is a constant, and Spark drops the other family's windows.
+    is_cap = f"'{family}' = '{CAP}'" if family else f"family = '{CAP}'"
     records = csi_records(order.place(lines)).select(*order.keys, *kept)
     rows = scan_with_family(records, order, **cap_folds, **dish_folds)
     rows = rows.where(one_of("family", [family] if family else FAMILY_HEADERS)).selectExpr(
         *order.keys,
         *kept,
         "family",
-        f"if({is_cap}, {cap_branch}, {dish_path}) as branch",
-        f"if({is_cap}, {cap_leaf}, null) as leaf",
-        f"int({is_cap} and {one_of('record_key', DETAIL_KEYS)} and next_branch is not null) as trailers_ahead",
+        f"if({is_cap}, {cap['branch']}, {dish_path}) as branch",
+        f"if({is_cap}, {cap['leaf']}, null) as leaf",
+        f"{is_cap} and {cap['ahead']} as ahead",
     )
 
     def with_paths(branches: DataFrame, part: LineOrder) -> DataFrame:
-        visit = "(trailers + trailers_ahead)"
+        visit = "(trailers + int(ahead))"
         path = f"if(leaf is null, branch, branch || if({visit} > 1, '#' || {visit}, '') || '/' || leaf)"
         numbered = part.scan(branches, ["side", "branch"], trailers=tally("record_key = 'TBT'"))
         # Where rows were shuffled by branch, later groupings must include it to need no shuffle of their own.

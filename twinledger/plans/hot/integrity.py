@@ -34,8 +34,8 @@ def _ended() -> Column:
 
 def check_control_totals(lines: DataFrame, order: LineOrder, layout: Layout) -> DataFrame:
     """The blocks of an agent and currency whose closing totals are absent or wrong."""
-    key, usable = F.col("record_key"), is_usable(HOT, layout)
-    amounts = {name: (record_key, field) for name, (record_key, field, _) in CONTROL_TOTALS.items()}
+    usable = is_usable(HOT, layout)
+    amounts = {name: (key, field) for name, (key, field, _) in CONTROL_TOTALS.items()}
     amounts |= {f"stated_{name}": (TOTALS_RECORD, field) for name, (_, _, field) in CONTROL_TOTALS.items()}
     header = F.expr(f"if({AGENT_CODE} is null, null, struct(line_no as block_line_no, {AGENT_CODE} as agent_code))")
     rows = hot_records(lines).select(
@@ -43,9 +43,9 @@ def check_control_totals(lines: DataFrame, order: LineOrder, layout: Layout) ->
         "line_no",
         _ended(),
         F.when(usable, header).alias("block"),
-        F.when(usable, layout.field("CUTP", *(record_key for record_key, _ in amounts.values()))).alias("cutp"),
-        (key == TOTALS_RECORD).alias("states"),
-        *(number(layout.field(field, record_key)).alias(name) for name, (record_key, field) in amounts.items()),
+        F.when(usable, layout.field("CUTP", *(key for key, _ in amounts.values()))).alias("cutp"),
+        (F.col("record_key") == TOTALS_RECORD).alias("states"),
+        *(number(layout.field(field, key)).alias(name) for name, (key, field) in amounts.items()),
     )
     rows = rows.dropna(how="all", subset=["ended", "block", "cutp"])
     rows = order.scan(rows, ["side"], ended=latest("ended"), block=latest("block"))

@@ -1,7 +1,7 @@
 """Record layouts, turned into column expressions.
 
 A layout is a single configuration document of a few hundred fields. Compiling it into the plan keeps
-decoding inside generated code and needs no join.
+decoding inside the JVM and needs no join.
 """
 
 from __future__ import annotations
@@ -74,22 +74,22 @@ class Layout:
     def field(self, name: str, *record_keys: str) -> Column:
         """The untrimmed field of that name; null if the record's type has none or is not one of those given."""
         return self._first_field(
-            lambda field: field.field_name == name and (not record_keys or field.record_key in record_keys), "record"
+            lambda field: field.field_name == name and (not record_keys or field.record_key in record_keys)
         )
 
     def flagged_field(self, flag: str, record: str = "record") -> Column:
         """The field marked by a flag such as ``is_airline``; null if the record's type has none."""
         return self._first_field(lambda field: getattr(field, flag), record)
 
-    def cancelled(self, record: str = "record") -> Column:
+    def cancelled(self) -> Column:
         """Whether the field that the record's type watches for cancellations says so."""
-        watched = self._first_field(lambda field: field.field_name == field.cancel_field, record)
+        watched = self._first_field(lambda field: field.field_name == field.cancel_field)
         return watched.eqNullSafe(CANCELLED)
 
-    def values(self, record: str = "record") -> Column:
+    def values(self) -> Column:
         """All fields of the record as an array, in the layout's order."""
         spans = self._lookup({"position": "int", "length": "int"}, lambda field: True)
-        return F.expr(f"transform({spans}[{self._type}], span -> substr({record}, span.position, span.length))")
+        return F.expr(f"transform({spans}[{self._type}], span -> substr(record, span.position, span.length))")
 
     def compared_fields(self, spark: SparkSession) -> DataFrame:
         """One row per compared field, with its ``record_key`` and the columns of `RULE_SCHEMA`."""
@@ -116,7 +116,7 @@ class Layout:
         tests = (f"substr(old.record, {at}, {end - at}) != substr(new.record, {at}, {end - at})" for at, end in spans)
         return " or ".join(tests) or "false"
 
-    def _first_field(self, wanted: Callable[[Field], bool], record: str) -> Column:
+    def _first_field(self, wanted: Callable[[Field], bool], record: str = "record") -> Column:
         def cut(fields: list[Field]) -> str | None:
             cuts = (f"substr({record}, {field.position}, {field.length})" for field in fields if wanted(field))
             return next(cuts, None)
