@@ -178,3 +178,14 @@ def test_drift_of_a_widened_a_reformatted_and_a_changed_field(spark, folder_with
         "PXTP": ("shifted", 128, 3),
         "RESD": ("shifted", 131, 8),
     }
+
+
+def test_a_few_damaged_lines_propose_no_change_of_layout(spark, folder_with):
+    def names(damaged):
+        records = [hot_record("BAR65", (41 + 2 * (at < damaged), f"NAME{at}"), (126, "ADT")) for at in range(500)]
+        return hot_file(ticket(1, "TKTT", "", *records))
+
+    drifts = layout_drift_inference(spark, folder_with(hot_lines=both("H", names(0), names(4))))
+    assert [(row.field_name, row.drift, row.proposed_position) for row in drifts.collect()] == [
+        ("PXNM", "values_differ", 41)
+    ]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from twinledger.operators.line_order import LineOrder
 from twinledger.plans.hot.differences import compare_sections, paired_records
 from twinledger.plans.hot.signoff import FIELD
+from twinledger.sinks.workspace import checkpoint
 from twinledger.sources.layouts import Layout, hot_layout
 from twinledger.sources.tables import read_table
 
@@ -45,8 +46,15 @@ def _reformatting(old: Column, new: Column) -> Column:
     )
 
 
-def _explanations(rows: DataFrame, order: LineOrder, layout: Layout) -> DataFrame:
-    """For each differing value, one row as `UNEXPLAINED` and one for each explanation that fits it."""
+def _differing_values(pieces: DataFrame, order: LineOrder, layout: Layout) -> DataFrame:
+    """A row for each differing value, with its ``rule`` and new record, and a row without one for each pair."""
+    entries = F.array_append(F.coalesce(layout.differences(), F.array()), F.lit(None))
+    values = paired_records(pieces, order).select("record_key", "new.record", F.inline(entries))
+    return values.withColumn("record", F.when(F.isnotnull("rule"), F.col("record")))
+
+
+def _count_explanations(values: DataFrame) -> DataFrame:
+    """How many of a field's differences each ``drift`` and ``shift`` fits. `UNEXPLAINED` fits them all."""
     old, new, rule = F.col("old_value"), F.col("new_value"), F.col("rule")
 
     def explanation(drift: Column, shift: Column) -> Column:
@@ -54,56 +62,60 @@ def _explanations(rows: DataFrame, order: LineOrder, layout: Layout) -> DataFram
 
     def found_at(shift: Column) -> Column:
         position = rule["position"] + shift
-        return (position > 0) & (F.rtrim(F.substring("new.record", position, rule["length"])) == F.rtrim(old))
+        return (position > 0) & (F.rtrim(F.substring("record", position, rule["length"])) == F.rtrim(old))
 
     # A value of only blanks or zeros could be found almost anywhere, and says nothing about a shift.
-    telling = F.translate(old, " 0", "") != ""
-    shifts = F.filter(F.sequence(F.lit(-MAX_SHIFT), F.lit(MAX_SHIFT)), lambda shift: telling & found_at(shift))
-    in_place = (explanation(drift, F.lit(0)) for drift in (F.lit(UNEXPLAINED), _reformatting(old, new)))
-    moved = F.transform(F.array_remove(shifts, 0), lambda shift: explanation(F.lit(SHIFTED), shift))
-    explanations = F.concat(F.array(*in_place), moved)
+    telling = old.rlike("[^ 0]")
+    shifts = F.filter(F.array_remove(F.sequence(F.lit(-MAX_SHIFT), F.lit(MAX_SHIFT)), 0), found_at)
+    moved = F.transform(F.when(telling, shifts).otherwise(F.array()), lambda shift: explanation(F.lit(SHIFTED), shift))
+    in_place = F.array(*(explanation(drift, F.lit(0)) for drift in (F.lit(UNEXPLAINED), _reformatting(old, new))))
     return (
-        paired_records(rows, order)
-        .where(layout.may_differ())
-        .select("record_key", "new", F.inline(layout.differences()))
-        .select("record_key", "rule.field_name", telling.alias("telling"), F.inline(explanations))
+        values.select("*", "rule.field_name", telling.alias("telling"), F.inline(F.concat(in_place, moved)))
         .dropna(subset="drift")
+        .groupBy(*FIELD, "drift", "shift")
+        .agg(F.sum("count").alias("support"), F.expr("sum(if(telling, count, 0)) as telling"))
     )
 
 
-def infer_drift(lines: DataFrame, layout: Layout, min_support: int = 3, min_share: float = 0.8) -> DataFrame:
-    """One row per field that differs or whose extent should change, with the best explanation.
-
-    ``support`` counts the differences that the explanation fits, and ``share`` relates it to those
-    it could have fitted. A field is 'widened' or 'narrowed' if the next one shifted more or less.
-    """
-    counts = (
-        compare_sections(lines, layout, _explanations)
-        .groupBy(*FIELD, "drift", "shift")
-        .agg(F.count("*").alias("support"), F.count_if("telling").alias("telling"))
-    )
-    # From here on there are only a few rows for each field of the layout.
+def _best_explanations(counts: DataFrame, min_share: float) -> DataFrame:
+    """Per field, its differences and the ``best`` explanation with ``enough`` support, if it has one."""
     drift, support, shift = F.col("drift"), F.col("support"), F.col("shift")
     field = Window.partitionBy(*FIELD)
     tested = F.when(drift == SHIFTED, F.max("telling").over(field)).otherwise(F.max("support").over(field))
-    convincing = (drift != UNEXPLAINED) & (support >= min_support) & (F.col("share") >= min_share)
+    convincing = (drift != UNEXPLAINED) & (support >= F.col("enough")) & (F.col("share") >= min_share)
     merit = F.struct(drift == SHIFTED, "share", -F.abs(shift), shift, drift)
-    best = counts.withColumn("share", support / tested).groupBy(*FIELD).agg(
+    return counts.withColumn("share", support / tested).groupBy(*FIELD).agg(
         F.max("support").alias("differences"),
-        F.max("telling").alias("telling"),
+        F.expr("max(telling) >= max(enough) as conclusive"),
         F.max_by(F.struct("drift", "shift", "support", "share"), F.when(convincing, merit)).alias("best"),
     )
 
-    # A field with nothing telling in its differences is taken to have moved with the one before it.
+
+def infer_drift(
+    lines: DataFrame, layout: Layout, min_support: int = 3, min_coverage: float = 0.01, min_share: float = 0.8
+) -> DataFrame:
+    """One row per field that differs or whose extent should change, with the best explanation.
+
+    ``support`` counts the differences that the explanation fits, and ``share`` relates it to those it
+    could have fitted. It must also cover ``min_coverage`` of all pairs of the record type, so that a few
+    damaged lines propose nothing. A field is 'widened' or 'narrowed' if the next one shifted differently.
+    """
+    values = compare_sections(lines, layout, _differing_values)
+    values = checkpoint(values.groupBy(*values.columns).count())
+    enough = F.greatest(F.col("count") * min_coverage, F.lit(min_support)).alias("enough")
+    thresholds = values.where("rule is null").select("record_key", enough)
+    counts = _count_explanations(values.where("rule is not null")).join(thresholds, "record_key")
+
+    # A field whose differences are too few to tell is taken to have moved with the one before it.
     along = Window.partitionBy("record_key").orderBy("position")
-    evident = F.when(F.col("best.drift") == SHIFTED, F.col("best.shift")).when(F.col("telling") >= min_support, 0)
+    evident = F.when(F.col("best.drift") == SHIFTED, F.col("best.shift")).when(F.col("conclusive"), 0)
+    shift, growth = F.col("shift"), F.col("growth")
     fields = (
         layout.compared_fields(lines.sparkSession)
-        .join(best, list(FIELD), "left")
+        .join(_best_explanations(counts, min_share), list(FIELD), "left")
         .withColumn("shift", F.coalesce(F.last(evident, ignorenulls=True).over(along), F.lit(0)))
         .withColumn("growth", F.coalesce(F.lead("shift").over(along), shift) - shift)
     )
-    growth = F.col("growth")
     verdict = F.when(growth > 0, "widened").when(growth < 0, "narrowed").when(shift != 0, SHIFTED)
     return fields.where(F.isnotnull("differences") | verdict.isNotNull()).select(
         *FIELD,
