@@ -64,13 +64,13 @@ from twinledger.plans.hot.differences import (
 )
 from twinledger.plans.hot.drift import layout_drift_inference
 from twinledger.plans.hot.integrity import hot_control_totals, hot_file_integrity, renamed_file_candidates
+from twinledger.plans.hot.proposals import layout_change_impact
 from twinledger.plans.hot.report import hot_diff_report
 from twinledger.plans.hot.sections import hot_section_index, hot_section_matches, hot_sections
 from twinledger.plans.hot.signoff import (
     baseline_promotion,
     hot_difference_summary,
     known_difference_candidates,
-    layout_change_impact,
     review_sample,
 )
 from twinledger.plans.hot.ticket_checks import (

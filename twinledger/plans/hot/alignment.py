@@ -21,14 +21,18 @@ KEY_LENGTH = 5
 USABLE_ITEMS = "filter(items, item -> item.sign is not null)"
 
 
-def signed_pieces(lines: DataFrame, order: LineOrder, layout: Layout, keep: Sequence[str] = ()) -> DataFrame:
-    """Pieces whose items have a ``sign`` for alignment, unless they are rejects.
+def record_sign(layout: Layout) -> Column:
+    """What alignment looks at in a record; null for a reject.
 
     Records are alike if they agree in their key and, where their type has one, their transaction code.
     """
     tag = F.concat_ws("", "record_key", layout.field("TRNC"))
-    sign = F.when(is_usable(HOT, layout), F.struct(tag.alias("tag"), layout.cancelled().alias("void")))
-    return gather_pieces(hot_records(lines).withColumn("sign", sign), order, ["sign", *keep])
+    return F.when(is_usable(HOT, layout), F.struct(tag.alias("tag"), layout.cancelled().alias("void")))
+
+
+def signed_pieces(lines: DataFrame, order: LineOrder, layout: Layout, keep: Sequence[str] = ()) -> DataFrame:
+    """Pieces whose items have their `record_sign` as ``sign``."""
+    return gather_pieces(hot_records(lines).withColumn("sign", record_sign(layout)), order, ["sign", *keep])
 
 
 def comparable(pieces: DataFrame) -> DataFrame:

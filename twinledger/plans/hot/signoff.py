@@ -14,7 +14,6 @@ from twinledger.plans.files.records import HOT, file_sides
 from twinledger.plans.hot.differences import (
     all_findings,
     compare_sections,
-    field_differences,
     field_findings,
     hot_field_diffs,
     is_unexplained,
@@ -85,25 +84,6 @@ def review_sample(spark: SparkSession, data_dir: str, size: int = 20, seed: int
     return drawn.select(*row, "stratum_rows", weight.alias("weight"))
 
 
-def layout_change_impact(spark: SparkSession, data_dir: str, proposal: str = "hot_next") -> DataFrame:
-    """Show how the differences reported for each field would change under a proposed layout."""
-    lines = read_table(spark, data_dir, "hot_lines")
-    layouts = {"current": hot_layout(spark, data_dir), "proposed": hot_layout(spark, data_dir, proposal)}
-    current, proposed = (
-        compare_sections(lines, layout, field_differences).select(*FIELD, "comment", F.lit(name).alias("layout"))
-        for name, layout in layouts.items()
-    )
-    counts = {"differences": F.lit(True), "unexplained": is_unexplained()}
-    fields = current.union(proposed).groupBy(*FIELD).agg(
-        *(
-            F.count_if((F.col("layout") == name) & counted).alias(f"{name}_{count}")
-            for name in layouts
-            for count, counted in counts.items()
-        )
-    )
-    return fields.withColumn("changed", F.expr(" or ".join(f"current_{count} != proposed_{count}" for count in counts)))
-
-
 def decide_promotions(lines: DataFrame, layout: Layout) -> DataFrame:
     """The ``action`` for each file name, and the number of its ``unexplained`` differences."""
     files = checkpoint(file_sides(lines, HOT))

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 TASK_ROWS_SETTING = "spark.twinledger.taskRows"
-DEFAULT_TASK_ROWS = 250_000
+DEFAULT_TASK_ROWS = 500_000  # about 70 MB of HOT lines
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -17,6 +17,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a longer method, so generated code of that size would be interpreted.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A file comparison generates more classes than the default cache holds, and would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # The streams keep state for every ticket and job, which belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
