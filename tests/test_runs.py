@@ -15,7 +15,12 @@ from twinledger.plans.balance.report import balance_report
 from twinledger.plans.billing.run import billing_run
 from twinledger.plans.operations import daily_run
 from twinledger.plans.operations.job_feed import job_status_merge, merge_changes, open_job_store
-from twinledger.plans.operations.patches import add_flag_column, append_by_name, restore_and_patch_funds
+from twinledger.plans.operations.patches import (
+    add_flag_column,
+    append_by_name,
+    restore_and_patch_funds,
+    statistics_schema_patch,
+)
 from twinledger.plans.operations.release import daily_job_release
 from twinledger.plans.operations.status import readiness_gate
 from twinledger.sinks.stored_table import StoredTable
@@ -146,3 +151,9 @@ def test_flag_column_is_added_once_without_rewriting_files(spark, tmp_path):
     append_by_name(spark.range(2, 3), "patched_statistics")
     append_by_name(spark.sql("select 'Y' as bop_flag, 3L as id"), "patched_statistics")
     assert dict(spark.table("patched_statistics").collect()) == {0: "N", 1: "N", 2: "N", 3: "Y"}
+
+
+def test_statistics_patch_can_be_repeated(spark, messy, tmp_path):
+    for _ in range(2):
+        totals = statistics_schema_patch(spark, messy, str(tmp_path))
+        assert_as_stated(totals.toArrow(), "statistics_schema_patch", messy)

@@ -27,7 +27,7 @@ def test_upsert_replaces_whole_groups_and_keeps_earlier_versions(spark, tmp_path
     table.upsert(frame(spark, ("a", 6), (None, 7), ("d", 8)), cleared=frame(spark, ("a", 0), ("b", 0)))
     table.upsert(frame(spark, ("d", 9)))
 
-    reopened = StoredTable(spark, str(tmp_path), key=["key"])
+    reopened = StoredTable(spark, str(tmp_path))
     assert content(reopened.read()) == [("a", 6), ("c", 4), ("d", 9), (None, 7)]
     assert content(reopened.read(version=1)) == [("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)]
 

@@ -13,7 +13,8 @@ from twinledger.functions.sides import NEW, OLD, is_side
 from twinledger.functions.sql import literal
 from twinledger.functions.time import local_time
 from twinledger.sinks.stored_table import StoredTable
-from twinledger.sinks.workspace import output_folder
+from twinledger.sinks.workspace import exists, output_folder, qualified
+from twinledger.sources.schemas import SCHEMAS
 from twinledger.sources.tables import read_table
 
 DEFAULT_PATCH_TIME = datetime(2024, 2, 16)
@@ -71,14 +72,21 @@ def append_by_name(rows: DataFrame, table: str) -> None:
 def statistics_schema_patch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add a defaulted flag to a stored statistics table between two loads, and total what it holds.
 
-    Each call rehearses the patch on a new catalog table, whose name is also that of its folder.
+    The table is registered in the catalog under a name derived from its folder. A second call with the
+    same folder repeats neither a load nor the patch.
     """
-    table = f"billing_statistics_{uuid.uuid4().hex}"
-    postings = read_table(spark, data_dir, "sta_billing")
-    path = f"{output_folder(spark, out_dir)}/tables/{table}"
-    postings.where(is_side(OLD)).write.saveAsTable(table, format="parquet", path=path)
+    path = f"{output_folder(spark, out_dir)}/tables/billing_statistics"
+    table = f"billing_statistics_{uuid.uuid5(uuid.NAMESPACE_URL, path).hex}"
+    location = literal(qualified(spark, path))
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({SCHEMAS['sta_billing']}) USING parquet LOCATION {location}")
+
+    def load(side: str) -> None:
+        if not exists(spark, path) or spark.table(table).where(is_side(side)).isEmpty():
+            append_by_name(read_table(spark, data_dir, "sta_billing").where(is_side(side)), table)
+
+    load(OLD)
     add_flag_column(spark, table)
-    append_by_name(postings.where(is_side(NEW)), table)
+    load(NEW)
     return (
         spark.table(table)
         .groupBy("source_table", "side", "bsp_code", "bop_flag")

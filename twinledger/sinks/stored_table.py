@@ -31,7 +31,7 @@ class _Version(NamedTuple):
 
 
 class StoredTable:
-    """A table at ``path``. Upserts replace all rows that share the values of ``key``."""
+    """A table at ``path``. Upserts replace all rows that share the values of ``key``; readers need none."""
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
         self.spark = spark
@@ -64,7 +64,7 @@ class StoredTable:
         if cleared is not None:
             marks = cleared.select(*self.key, F.lit(True).alias("_cleared"))
             changes = changes.unionByName(marks, allowMissingColumns=True)
-        self._write(changes, UPSERT)
+        self._write(changes.withMetadata("_cleared", {"key": list(self.key)}), UPSERT)
         versions = self._versions()
         if len(versions) > MAX_UPSERTS:
             self.replace(self.read())
@@ -81,10 +81,9 @@ class StoredTable:
         return _content(rows)
 
     def _apply(self, base: DataFrame, upserts: list[_Version]) -> DataFrame:
-        if not self.key:
-            raise ValueError(f"the table at {self.path} has upserts and must be opened with its key")
-        key = F.struct(*self.key)  # inside a struct, nulls equal each other
-        changes = self._load(upserts).withColumn("_key", key)
+        changes = self._load(upserts)
+        key = F.struct(*changes.schema["_cleared"].metadata["key"])  # inside a struct, nulls equal each other
+        changes = changes.withColumn("_key", key)
         latest = changes.groupBy("_key").agg(F.max("_version").alias("_version"))
         untouched = join_summary(base.withColumn("_key", key), latest, ["_key"], "left_anti")
         if len(upserts) > 1:

@@ -20,6 +20,12 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of a path. The catalog would take a relative one to lie in its warehouse."""
+    storage, located = _locate(spark, path)
+    return storage.makeQualified(located).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     storage, located = _locate(spark, path)
