@@ -65,8 +65,9 @@ def random_lists(count, longest):
     return {name: sides for name, sides in lists.items() if any(sides)}
 
 
-@pytest.mark.parametrize(("limit", "long_groups"), [(1000, 1000), (24, 1000), (24, 0)])
+@pytest.mark.parametrize(("limit", "long_groups"), [(1000, 1000), (100, 1000), (24, 1000), (24, 0)])
 def test_folds_do_not_depend_on_chunks(spark, monkeypatch, limit, long_groups):
+    """At a limit of 24, even the summaries of the long file's chunks have to be chunked."""
     monkeypatch.setattr(line_order, "MAX_LONG_GROUPS", long_groups)
     draw = random.Random(3)
     files = {

@@ -7,8 +7,8 @@ transformation in two ways:
 * Files that fit a task are shuffled once, by name. Every later window and grouping within a file,
   or between its two sides, reuses that partitioning.
 * Longer files are cut into chunks of line numbers. A window then runs within each chunk, and a
-  second one, over a single summary row per chunk, carries values from chunk to chunk. Gaps in
-  the numbers change no result, but make the chunks smaller and their summaries more.
+  second one, over a single summary row per chunk, carries values from chunk to chunk. If even
+  the summaries do not fit a task, they are cut into chunks in their turn.
 
 Transformations do not need to know which way they run: they ask the `LineOrder` they are given
 for running values, such as `latest` and `tally`.
@@ -91,7 +91,7 @@ def upcoming(value: Expression) -> Fold:
 
 def tally(condition: Expression = "true") -> Fold:
     """The number of lines up to and including this one that meet a condition."""
-    return replace(group_count(condition), combine="{} + coalesce({}, 0)")
+    return replace(group_count(condition), combine="coalesce({}, 0) + coalesce({}, 0)")
 
 
 def group_count(condition: Expression = "true") -> Fold:
@@ -205,13 +205,24 @@ class LineOrder:
         """Sized by lines: they compress so well that adaptive coalescing by bytes would leave too few tasks."""
         return min(max(lines // self.limit, spark.sparkContext.defaultParallelism), shuffle_partitions(spark))
 
+    def _carry(self, summaries: DataFrame, group: list[str], folds: dict[str, Fold]) -> DataFrame:
+        """Replace each chunk's summaries by what it takes over from the other chunks of its group."""
+        summaries = checkpoint(summaries)
+        if summaries.groupBy(*group).count().where(F.col("count") > self.limit).isEmpty():
+            return summaries.withColumns(
+                {name: F.expr(fold.over(name, group, "_chunk", own_row=False)) for name, fold in folds.items()}
+            )
+        from_others = {name: replace(fold, own_row=False) for name, fold in folds.items()}
+        carried = self._scan_chunks(summaries.withColumnRenamed("_chunk", "line_no"), group, from_others)
+        return carried.withColumnRenamed("line_no", "_chunk")
+
     def _scan_chunks(self, rows: DataFrame, group: list[str], folds: dict[str, Fold]) -> DataFrame:
-        rows = rows.selectExpr("*", f"line_no div {max(self.limit // CHUNKS_PER_TASK, 1)} as _chunk")
+        rows = rows.selectExpr("*", f"line_no div {max(self.limit // CHUNKS_PER_TASK, 2)} as _chunk")
         chunk = [*group, "_chunk"]
         summaries = rows.groupBy(*chunk).agg(
             *(F.expr(f"{fold.summary.format(name)} as {name}") for name, fold in folds.items())
         )
-        carried = ", ".join(f"{fold.over(name, group, '_chunk', False)} as {name}" for name, fold in folds.items())
+        carried = self._carry(summaries, group, folds).select(*chunk, F.struct(*folds).alias("_carried"))
 
         def result(name: str, fold: Fold) -> Column:
             if not fold.combine:
@@ -221,7 +232,7 @@ class LineOrder:
         # The windows need the rows shuffled and sorted by chunk anyway, so a merge join costs nothing more.
         return (
             rows.hint("merge")
-            .join(summaries.selectExpr(*chunk, f"struct({carried}) as _carried"), chunk)
+            .join(carried, chunk)
             .withColumns({name: result(name, fold) for name, fold in folds.items()})
             .drop("_chunk", "_carried")
         )
