@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +32,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(located)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, and not a folder, at the path."""
+    storage, located = _locate(spark, path)
+    return storage.isFile(located)
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Make a folder and those above it, unless they exist."""
+    storage, located = _locate(spark, folder)
+    storage.mkdirs(located)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
+    storage, located = _locate(spark, path)
+    with closing(storage.create(located, False)) as file:
+        file.write(content)
+
+
 def entries(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder is absent."""
     storage, located = _locate(spark, folder)

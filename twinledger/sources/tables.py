@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from twinledger.sinks.workspace import is_file
 from twinledger.sources.schemas import SCHEMAS
 
 # Stateful streams run without adaptive execution. Bounding a batch bounds what a hot key gives one task.
@@ -26,13 +27,19 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """An input table as a stream of the files that are added to it."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    return stream_files(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name], files_per_batch)
+
+
+def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """A Parquet file, or a folder to which such files are added, as a stream."""
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
         reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     # The file source refuses the plain path of a single file, but takes it as a pattern.
-    return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
+    folder, _, name = path.rpartition("/")
+    return reader.parquet(f"{folder}/{{{name}}}" if is_file(spark, path) else path)
 
 
 def part_of(stacked: DataFrame, *source_tables: str) -> DataFrame:
