@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -43,13 +44,18 @@ def test_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert (table.version(), content(table.read())) == (2, [("a", 1), ("b", 4)])
 
 
-def test_many_upserts_are_folded_into_one_version(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_table, "MAX_UPSERTS", 2)
+def test_many_upserts_are_folded_among_themselves_and_never_rewrite_the_base(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "FOLD", 3)
     table = StoredTable(spark, str(tmp_path), key=["key"])
-    for value, key in enumerate("aba"):
-        table.upsert(frame(spark, (key, value)))
-    assert content(table.read()) == [("a", 2), ("b", 1)]
-    assert all("-full-" in path for path in table.read().inputFiles())
+    table.replace(frame(spark, ("base", 0), ("gone", 0), ("0", 0)))
+    table.upsert(spark.sql("select string(null) as key, 0 as value"), cleared=spark.sql("select 'gone' as key"))
+    for value in range(1, 40):
+        table.upsert(spark.sql(f"select '{value % 2}' as key, {value} as value"))
+
+    assert content(table.read()) == [("0", 38), ("1", 39), ("base", 0), (None, 0)]
+    assert content(table.read(version=12, where="key < 'c'")) == [("0", 10), ("1", 9), ("base", 0)]
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 1 + len([27, 9, 3, 1])
+    assert spark.read.parquet(f"{tmp_path}/*").where("key = 'base'").count() == 1
 
 
 def test_reports_keep_blanks_and_quotes_and_sort_nulls_last(spark, tmp_path):

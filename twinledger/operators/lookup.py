@@ -1,10 +1,11 @@
-"""Joining rows to a summary of their key, when one key may hold a large share of the rows."""
+"""Joining a large table to a small one: splitting its hot keys, and not reading what cannot match."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -16,3 +17,20 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: st
     broadcasts it instead.
     """
     return rows.join(summary.hint("rebalance"), list(on), how)
+
+
+def within_ranges_of(rows: DataFrame, key: Sequence[str]) -> Column:
+    """A filter that reaches the scan of another table, and keeps at least the ``key`` values of ``rows``.
+
+    It is the range of the key's last column, for each of the few values of the columns before it.
+    """
+    *kinds, number = key
+    # The bounds travel as text, so that a time without a zone does not get one on its way through Python.
+    bounds = rows.groupBy(*kinds).agg(F.min(number).cast("string"), F.max(number).cast("string"))
+    wanted = F.lit(False)
+    for *values, first, last in bounds.collect():
+        in_range = F.col(number).between(*(F.lit(bound).cast(rows.schema[number].dataType) for bound in (first, last)))
+        for kind, value in zip(kinds, values):
+            in_range &= F.col(kind) == value
+        wanted |= in_range
+    return wanted

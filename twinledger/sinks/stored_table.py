@@ -7,26 +7,32 @@ versions stay readable. A table expects one writer at a time.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from twinledger.functions.sql import Expression
 from twinledger.operators.lookup import join_summary
 from twinledger.sinks.workspace import entries, exists
 
 FULL = "full"
 UPSERT = "upsert"
 
-# Reading applies the upserts since the last full version; after this many they are folded into one.
-MAX_UPSERTS = 16
+# Reading applies the upserts since the last full version. This many are folded into one layer, this many such layers
+# into the next, and so on. A row is thus rewritten a logarithmic number of times, and the full version never.
+FOLD = 8
 
+_FOLDER = re.compile(rf"(\d+)-({FULL}|{UPSERT})(\d*)-\w+")
 
-class _Version(NamedTuple):
+
+class _Layer(NamedTuple):
     number: int
+    span: int  # how many upserts up to that number it holds; 0 for a full version
     path: str
 
 
@@ -41,8 +47,8 @@ class StoredTable:
 
     def version(self) -> int:
         """The number of the current version; 0 if nothing has been stored."""
-        versions = self._versions()
-        return versions[-1].number if versions else 0
+        layers = self._layers()
+        return layers[-1].number if layers else 0
 
     def exists(self) -> bool:
         """Whether anything has been stored."""
@@ -50,13 +56,12 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table, with whatever columns they have."""
-        self._write(rows.withColumn("_cleared", F.lit(False)), FULL)
+        self._add(rows.withColumn("_cleared", F.lit(False)), FULL)
 
     def upsert(self, rows: DataFrame, cleared: DataFrame | None = None) -> DataFrame:
-        """Store ``rows`` in place of the earlier rows with their keys, writing nothing else.
+        """Store ``rows`` in place of the earlier rows with their keys, and return them as they were written.
 
         The keys in ``cleared`` lose their earlier rows too, even if ``rows`` has none for them.
-        Returns the rows as they were written.
         """
         if not self.key:
             raise ValueError(f"the table at {self.path} was opened without a key")
@@ -64,61 +69,70 @@ class StoredTable:
         if cleared is not None:
             marks = cleared.select(*self.key, F.lit(True).alias("_cleared"))
             changes = changes.unionByName(marks, allowMissingColumns=True)
-        self._write(changes.withMetadata("_cleared", {"key": list(self.key)}), UPSERT)
-        versions = self._versions()
-        if len(versions) > MAX_UPSERTS:
-            self.replace(self.read())
-        return _content(self._load(versions[-1:]))
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of the current version, or of an earlier one."""
-        versions = self._versions(version)
-        if not versions:
+        self._add(changes.withMetadata("_cleared", {"key": list(self.key)}), UPSERT)
+        layers = self._layers()
+        written = _content(self._load(layers[-1:]))
+        while [layer.span for layer in layers[-FOLD:]] == [layers[-1].span] * FOLD:
+            folded = _latest(self._load(layers[-FOLD:])).orderBy(*self.key)
+            self._write(folded, layers[-1].number, f"{UPSERT}{layers[-1].span * FOLD:010d}")
+            layers = self._layers()
+        return written
+
+    def read(self, version: int | None = None, where: Expression = "true") -> DataFrame:
+        """The rows of the current version, or of an earlier one.
+
+        ``where`` is a condition on key columns. It reaches the scan of every layer, which so skips other keys' files.
+        """
+        layers = self._layers(version)
+        if not layers:
             raise FileNotFoundError(f"no table is stored at {self.path}")
-        rows = self._load(versions[:1])
-        if versions[1:]:
-            rows = self._apply(rows, versions[1:])
+        rows = self._load(layers[:1]).where(where)
+        if layers[1:]:
+            changes = self._load(layers[1:]).where(where)
+            changed = changes.select(_key(changes)).distinct()
+            untouched = join_summary(rows.select("*", _key(changes)), changed, ["_key"], "left_anti").drop("_key")
+            rows = untouched.unionByName(_latest(changes) if layers[2:] else changes)
         return _content(rows)
 
-    def _apply(self, base: DataFrame, upserts: list[_Version]) -> DataFrame:
-        changes = self._load(upserts)
-        key = F.struct(*changes.schema["_cleared"].metadata["key"])  # inside a struct, nulls equal each other
-        changes = changes.withColumn("_key", key)
-        latest = changes.groupBy("_key").agg(F.max("_version").alias("_version"))
-        untouched = join_summary(base.withColumn("_key", key), latest, ["_key"], "left_anti")
-        if len(upserts) > 1:
-            changes = changes.join(latest, ["_key", "_version"], "left_semi")
-        return untouched.unionByName(changes)
-
-    def _versions(self, up_to: int | None = None) -> list[_Version]:
-        """The finished versions from the last full one on, oldest first."""
-        versions = []
-        for name in reversed(entries(self.spark, self.path)):
-            number, _, kind = name.partition("-")
-            if not number.isdigit() or (up_to is not None and int(number) > up_to):
-                continue
-            if exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                versions.append(_Version(int(number), f"{self.path}/{name}"))
-                if kind.startswith(FULL):
-                    break
-        return versions[::-1]
-
-    def _load(self, versions: list[_Version]) -> DataFrame:
+    def _layers(self, up_to: int | None = None) -> list[_Layer]:
+        """The fewest finished folders that make up a version, oldest first."""
+        layers = []
+        for found in filter(None, map(_FOLDER.fullmatch, reversed(entries(self.spark, self.path)))):
+            number, span = int(found[1]), int(found[3] or found[2] == UPSERT)
+            if (up_to is None or number <= up_to) and exists(self.spark, f"{self.path}/{found[0]}/_SUCCESS"):
+                layers.append(_Layer(number, span, f"{self.path}/{found[0]}"))
+                up_to = number - span if span else 0
+        return layers[::-1]
+
+    def _load(self, layers: list[_Layer]) -> DataFrame:
         reader = self.spark.read
-        if versions[-1].path in self._schemas:
-            reader = reader.schema(self._schemas[versions[-1].path])
-        return reader.parquet(*(version.path for version in versions))
+        if layers[-1].path in self._schemas:
+            reader = reader.schema(self._schemas[layers[-1].path])
+        return reader.parquet(*(layer.path for layer in layers))
 
-    def _write(self, rows: DataFrame, kind: str) -> None:
+    def _add(self, rows: DataFrame, kind: str) -> None:
         number = self.version() + 1
+        self._write(rows.withColumn("_version", F.lit(number)), number, kind)
+
+    def _write(self, rows: DataFrame, number: int, kind: str) -> None:
         path = f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
-        rows = rows.withColumn("_version", F.lit(number))
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
         self._schemas[path] = rows.schema
 
 
+def _key(changes: DataFrame) -> Column:
+    return F.struct(*changes.schema["_cleared"].metadata["key"]).alias("_key")  # in a struct, nulls equal each other
+
+
+def _latest(changes: DataFrame) -> DataFrame:
+    """Of the rows and marks of several upserts, those from the last one for each key."""
+    keyed = changes.select("*", _key(changes))
+    last = keyed.groupBy("_key").agg(F.max("_version").alias("_version"))
+    return keyed.join(last, ["_key", "_version"], "left_semi").select(*changes.columns)
+
+
 def _content(rows: DataFrame) -> DataFrame:
-    return rows.where(~F.col("_cleared")).drop("_cleared", "_version", "_key")
+    return rows.where(~F.col("_cleared")).drop("_cleared", "_version")
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
