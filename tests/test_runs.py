@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.helpers import assert_as_stated, bag, csv_reports, data_folder
+from tests.helpers import add_rows, assert_as_stated, bag, csv_reports, data_folder
 from twinledger import Scope
 from twinledger.plans.balance.reloads import apply_loads, current_tickets, open_ticket_store, ticket_reload_upsert
 from twinledger.plans.balance.report import balance_report
@@ -157,3 +157,14 @@ def test_statistics_patch_can_be_repeated(spark, messy, tmp_path):
     for _ in range(2):
         totals = statistics_schema_patch(spark, messy, str(tmp_path))
         assert_as_stated(totals.toArrow(), "statistics_schema_patch", messy)
+
+
+def test_later_statistics_are_loaded_exactly_once(spark, tmp_path):
+    def post_and_count(*postings):
+        add_rows(tmp_path, "sta_billing", [{"side": side, "bill_period": period} for side, period in postings])
+        totals = statistics_schema_patch(spark, str(tmp_path), f"{tmp_path}/out").collect()
+        return {(row.side, row.bop_flag): row.row_count for row in totals}
+
+    assert post_and_count(("old", "1"), ("new", "1"), ("new", None)) == {("old", "N"): 1, ("new", "N"): 2}
+    assert post_and_count(("new", "1"), ("new", "2"), ("new", None)) == {("old", "N"): 1, ("new", "N"): 5}
+    assert post_and_count() == {("old", "N"): 1, ("new", "N"): 5}

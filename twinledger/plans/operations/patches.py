@@ -12,8 +12,9 @@ from twinledger.functions.money import total
 from twinledger.functions.sides import NEW, OLD, is_side
 from twinledger.functions.sql import literal
 from twinledger.functions.time import local_time
+from twinledger.operators.increments import not_yet_stored
 from twinledger.sinks.stored_table import StoredTable
-from twinledger.sinks.workspace import exists, output_folder, qualified
+from twinledger.sinks.workspace import make_folder, output_folder, qualified
 from twinledger.sources.schemas import SCHEMAS
 from twinledger.sources.tables import read_table
 
@@ -72,17 +73,18 @@ def append_by_name(rows: DataFrame, table: str) -> None:
 def statistics_schema_patch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add a defaulted flag to a stored statistics table between two loads, and total what it holds.
 
-    The table is registered in the catalog under a name derived from its folder. A second call with the
-    same folder repeats neither a load nor the patch.
+    The table is registered in the catalog under a name derived from its folder. A further call with the
+    same folder appends just the postings that have arrived since.
     """
     path = f"{output_folder(spark, out_dir)}/tables/billing_statistics"
     table = f"billing_statistics_{uuid.uuid5(uuid.NAMESPACE_URL, path).hex}"
     location = literal(qualified(spark, path))
+    make_folder(spark, path)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({SCHEMAS['sta_billing']}) USING parquet LOCATION {location}")
 
     def load(side: str) -> None:
-        if not exists(spark, path) or spark.table(table).where(is_side(side)).isEmpty():
-            append_by_name(read_table(spark, data_dir, "sta_billing").where(is_side(side)), table)
+        postings = read_table(spark, data_dir, "sta_billing").where(is_side(side))
+        append_by_name(not_yet_stored(postings, spark.table(table).where(is_side(side)), "bill_period"), table)
 
     load(OLD)
     add_flag_column(spark, table)
