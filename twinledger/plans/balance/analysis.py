@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from twinledger.functions.money import total
+from twinledger.operators.lookup import join_summary
 from twinledger.operators.ranking import top_per_group
 from twinledger.plans.balance.report import (
     COMPARED,
@@ -60,20 +61,35 @@ def top_difference_agents(spark: SparkSession, data_dir: str, places: int = 10)
 
 
 def approx_difference_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the typical and the extreme size of the differences in each measure and currency."""
+    """Estimate the typical and the extreme size of the differences in each measure and currency.
+
+    The sketch works in doubles, of which one can stand for several large amounts. A second pass therefore
+    counts the amounts behind each estimate, and picks the one whose rank is closest.
+    """
+    group = ["curr_code", "measure"]
     pairs = read_pairs(spark, data_dir, TICKET_MEASURES, [*TICKET_MEASURES, "curr_code"])
-    size = F.abs("diff")
-    quantiles = F.percentile_approx(size, list(QUANTILES.values()))
-    return (
-        differing_measures(pairs)
-        .groupBy(F.col("new_curr_code").alias("curr_code"), "measure")
-        .agg(
-            F.count("*").alias("differences"),
-            *(quantiles[at].alias(name) for at, name in enumerate(QUANTILES)),
-            F.max(size).alias("largest"),
-        )
+    diffs = differing_measures(pairs).withColumnRenamed("new_curr_code", "curr_code")
+    sizes = checkpoint(diffs.select(F.struct(*group).alias("group"), F.abs("diff").alias("size")))
+    size, rough, estimates = F.col("size"), F.col("size").cast("double"), F.col("estimates")
+    sketches = sizes.groupBy("group").agg(
+        F.percentile_approx(rough, list(QUANTILES.values())).alias("estimates"), F.count("*").alias("differences")
     )
 
+    # Amounts that match an estimate are counted one by one, and all between two estimates together.
+    band = F.size(F.filter(estimates, lambda estimate: estimate < rough))
+    matching = F.when(F.array_contains(estimates, rough), size)
+    bands = join_summary(sizes, sketches, ["group"]).groupBy("group", "estimates", "differences", band, matching)
+    bands = bands.agg(F.max(size).alias("size"), F.count("*").alias("count"))
+    ranked = bands.withColumn("rank", F.sum("count").over(Window.partitionBy("group").orderBy("size")))
+
+    def quantile(at: int, share: float) -> Column:
+        candidate = F.when(rough == estimates[at], size)
+        return F.coalesce(F.min(F.when(F.col("rank") >= F.col("differences") * share, candidate)), F.max(candidate))
+
+    picked = (quantile(at, share).alias(name) for at, (name, share) in enumerate(QUANTILES.items()))
+    result = ranked.groupBy("group", "differences").agg(*picked, F.max(size).alias("largest"))
+    return result.select("group.*", "differences", *QUANTILES, "largest")
+
 
 def difference_patterns(
     spark: SparkSession, data_dir: str, min_differing: int = 3, min_per_mille: int = 1, min_lift: int = 3

@@ -20,8 +20,19 @@ DECIDING_MEASURES = tuple(name for name in TICKET_MEASURES if name not in ("comm
 # What `is_reported` needs of both tickets.
 COMPARED = (*TICKET_MEASURES, "nr_method", "reject_flag")
 
-PADDED_CODES = ("esac", "cotp1", "nr_method", "carf")
-PLAIN_CODES = ("sptp", "int_dom")
+# The pairs of columns in the order of the report, with SQL for how a value is read. The reports have no header,
+# so their readers depend on this order.
+PAIRED = {
+    **dict.fromkeys(TICKET_MEASURES, "coalesce({}, 0)"),
+    **dict.fromkeys(["esac", "cotp1", "nr_method"], "nullif(trim({}), '')"),
+    "reject_flag": "if({} = 'Y', 'Y', null)",
+    "carf": "nullif(trim({}), '')",
+    **dict.fromkeys(["sptp", "int_dom"], "nullif({}, '')"),
+}
+ALWAYS_SHOWN = ("reject_flag",)
+
+# Written as yyyymmdd.
+COMPACT_DATES = ("process_date", "daily_hot_date")
 
 # What the report shows of the new ticket, so that a reader can tell what kind of sale it is.
 DESCRIPTION = (
@@ -42,46 +53,38 @@ def measure_diff(measure: str) -> str:
 
 
 def is_reported() -> Column:
-    """Whether a pair belongs in the balance report of some day; never null."""
+    """Whether a pair belongs in the balance report of some day; never null. An empty code counts as none."""
     reasons = [
         *map(measure_differs, DECIDING_MEASURES),
-        "coalesce(old_nr_method, '0') != coalesce(new_nr_method, '0')",
-        "coalesce(old_reject_flag != new_reject_flag, false)",
+        "coalesce(nullif(old_nr_method, ''), '0') != coalesce(nullif(new_nr_method, ''), '0')",
+        "coalesce(nullif(old_reject_flag, '') != nullif(new_reject_flag, ''), false)",
     ]
     return F.col("process_date").isNotNull() & F.expr(" or ".join(reasons))
 
 
-def _where_different(name: str, reading: str) -> list[str]:
-    """SQL for both sides' values of a column, each left null unless the two differ."""
-    old, new = (reading.format(f"{side}_{name}") for side in SIDES)
-    return [
-        f"if({old} <=> {new}, null, {value}) as {side}_{name}" for side, value in zip(SIDES, (old, new))
-    ]
+def _shown(name: str) -> list[str]:
+    """SQL for both sides' values of a column, which as a rule are left null unless the two differ."""
+    old, new = (PAIRED[name].format(f"{side}_{name}") for side in SIDES)
+    hidden = "false" if name in ALWAYS_SHOWN else f"{old} <=> {new}"
+    return [f"if({hidden}, null, {value}) as {side}_{name}" for side, value in zip(SIDES, (old, new))]
 
 
 def balance_differences(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The rows of the balance report, in which only the values that differ are filled in."""
-    compared = [*COMPARED, *PADDED_CODES, *PLAIN_CODES]
     pairs = read_pairs(
         spark,
         data_dir,
-        old=[*compared, "daily_hot_date"],
-        new=[*compared, *DESCRIPTION, "actual_ca_total", "pseudo_cash"],
+        old=[*PAIRED, "daily_hot_date"],
+        new=[*PAIRED, *DESCRIPTION, "actual_ca_total", "pseudo_cash"],
         scope=scope,
     )
-    readings = {
-        **dict.fromkeys(TICKET_MEASURES, "coalesce({}, 0)"),
-        **dict.fromkeys(PADDED_CODES, "nullif(trim({}), '')"),
-        **dict.fromkeys(PLAIN_CODES, "nullif({}, '')"),
-    }
     return pairs.where(is_reported()).selectExpr(
         "bsp_code",
         "process_date",
         "orig_filename",
         *(f"new_{name} as {name}" for name in DESCRIPTION),
         f"cast(new_actual_ca_total + new_pseudo_cash as {TOTAL}) as cash_total",
-        *(column for name, reading in readings.items() for column in _where_different(name, reading)),
-        *(f"if({side}_reject_flag = 'Y', 'Y', null) as {side}_reject_flag" for side in SIDES),
+        *(column for name in PAIRED for column in _shown(name)),
         *PAIR,
         "old_daily_hot_date as daily_hot_date",
         "cast(null as string) as reason",  # left for the analyst to fill in
@@ -90,7 +93,8 @@ def balance_differences(spark: SparkSession, data_dir: str, scope: Scope = EVERY
 
 def write_balance_reports(differences: DataFrame, due: DataFrame, path: str) -> None:
     """Write checkpointed `balance_differences` as the reports of the markets and days in ``due``."""
-    rows = differences.withColumn("run_date", F.col("process_date"))
+    dates = {name: F.date_format(name, "yyyyMMdd") for name in COMPACT_DATES}
+    rows = differences.withColumns({"run_date": F.col("process_date"), **dates})
     ReportFolder(path).write(rows, due, sort_by=["orig_filename", "doc_num", *PAIR], header=False)
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.functions.sides import NEW, OLD, is_side
-from twinledger.operators.lookup import join_summary
+from twinledger.operators.lookup import join_summary, within_ranges_of
 from twinledger.scope import EVERYTHING, Scope
+from twinledger.sinks.workspace import checkpoint
 from twinledger.sources.tables import read_table
 
 LOAD = ("side", "inputfile_log_seq")
@@ -27,21 +28,19 @@ def ticket_loads(loads: DataFrame) -> DataFrame:
 def loaded_tickets(tickets: DataFrame, loads: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each ticket of a completed load once, with ``columns`` and its load's file, period and day.
 
-    Copies of a row are merged before the first shuffle, so that they never multiply in a join.
+    The tickets of other loads are dropped first. Copies of a row are then merged, so that they never multiply.
     """
     wanted = dict.fromkeys([*LOAD, "trans_seq", *columns])
     files = ticket_loads(loads).select(
         *LOAD, *FILE_KEYS, F.col("start_datetime").cast("date").alias("process_date")
     )
-    # A stream remembers every value that it compares, so there the identifying columns must do.
-    identity = ["side", "trans_seq"] if tickets.isStreaming else None
-    return tickets.select(*wanted).dropDuplicates(identity).join(files, list(LOAD))
+    return tickets.select(*wanted).join(files, list(LOAD)).distinct()
 
 
 def pair_tickets(
     tickets: DataFrame, loads: DataFrame, old: Sequence[str] = (), new: Sequence[str] = ()
 ) -> DataFrame:
-    """Pair the tickets that agree in `PAIRING_KEYS`; ``tickets`` may be a stream.
+    """Pair the tickets that agree in `PAIRING_KEYS`.
 
     Returns those keys, the new load's ``process_date``, both ``trans_seq`` values, and the ``old``
     and ``new`` columns with their side as a prefix.
@@ -72,10 +71,18 @@ def read_pairs(
     new: Sequence[str] = (),
     scope: Scope = EVERYTHING,
 ) -> DataFrame:
-    """`pair_tickets` of the input tables. The old system may have loaded a file on any day."""
+    """`pair_tickets` of the input tables.
+
+    For some days, only the range of their new loads is read, and that of the old loads of the same files,
+    which may be from any day.
+    """
     tickets = read_table(spark, data_dir, "bsd_ticket").where(scope.has_market())
-    loads = read_table(spark, data_dir, "opr_inputfile_log")
-    return pair_tickets(tickets, loads.where(is_side(OLD) | scope.has_day("start_datetime")), old, new)
+    loads = ticket_loads(read_table(spark, data_dir, "opr_inputfile_log"))
+    if scope.limits_days():
+        of_days = loads.where(is_side(NEW) & scope.has_day("start_datetime"))
+        loads = checkpoint(of_days.unionByName(loads.where(is_side(OLD)).join(of_days, list(FILE_KEYS), "left_semi")))
+        tickets = tickets.where(within_ranges_of(loads, LOAD))
+    return pair_tickets(tickets, loads, old, new)
 
 
 def ticket_pairs(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:

@@ -61,6 +61,10 @@ class Scope:
         """Whether the market column is in scope."""
         return F.lit(True) if self.markets is None else F.col(market).isin(list(self.markets))
 
+    def limits_days(self) -> bool:
+        """Whether any day is out of scope."""
+        return (self.days, self.first_day, self.last_day) != (None, None, None)
+
     def has_day(self, moment: str = "run_date") -> Column:
         """Whether a date or timestamp column is in scope, with bounds that reach the Parquet scan."""
         day = F.col(moment).cast("date")
