@@ -103,3 +103,9 @@ def csv_reports(folder):
         with path.open(newline="", encoding="utf-8") as text:
             reports.setdefault(place, []).extend(csv.reader(text))
     return reports
+
+
+def as_lines(result, *dropped):
+    """The rows of a DataFrame as sorted lines of values between bars, with null as a dash and no zero cents."""
+    rows = result.drop(*dropped).collect()
+    return sorted("|".join("-" if value is None else str(value).removesuffix(".00") for value in row) for row in rows)

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests.helpers import run_sql, with_task_rows
+from tests.helpers import data_folder, file_lines, fixed_width, run_sql, table_rows, with_task_rows
 from twinledger.plans.csi.single_scan import csi_single_scan_parity
 from twinledger.statements import statement
 
@@ -88,3 +88,24 @@ def test_single_scan(spark, request, tables, limit):
     report = csi_single_scan_parity(with_task_rows(spark, limit), data_dir)
     found = report.select("file_name", "record_name", "document_number", "old_value", "new_value").collect()
     assert Counter(map(tuple, found)) == Counter(expected_findings(data_dir))
+
+
+def test_all_columns_of_a_made_up_file(spark, tiny, tmp_path):
+    def payment(document, card="1"):
+        return fixed_width((1, f"CBR{document:08d}"), (12, f"{document:014d}"), (26, "240217"), (38, card))
+
+    def batch(*details):
+        return ["TFH00000001", *details, fixed_width((1, "TBT00000009"), (13, "M1"))]
+
+    old = batch(payment(1), payment(2, card="4111"), payment(3), "COR00000007" + "3".zfill(14))
+    new = batch(payment(2, card="XXXX"), payment(3), payment(4))
+    lines = file_lines("Q", "old", old) + file_lines("Q", "new", new) + file_lines("R", "new", new)
+    data_dir = data_folder(tmp_path, csi_lines=lines, layout_files=table_rows(tiny, "layout_files"))
+    file = "Q", ":240217", "AMEX", "", "cap"
+    assert sorted(map(tuple, csi_single_scan_parity(spark, data_dir).collect())) == [
+        (*file, "D_CSI_pymt", "lack of payment", "", ":4", "N", "Y", ""),
+        (*file, "D_CSI_pymt", "lack of payment", "CBR-CBR", ":1", "CBR00000001", "", ""),
+        (*file, "KC-02", "routing record", "COR0000000700000000000003", "", "Y", "N", ""),
+        (*file, "KC-10", "card mask, new style", "CBR", ":2", ":4111", ":XXXX", "CCAC"),
+        ("R", "", "", "", "", "", "", "", "", "N", "Y", ""),
+    ]
