@@ -1,83 +1,138 @@
-"""Reading trees of fixed-width text files without losing the order of their lines."""
+"""Reading trees of text files without losing a file, a character or the order of the lines.
+
+Spark's own text source passes over names that begin with a dot or an underscore, and drops a leading byte order
+mark. Tasks therefore read byte ranges through PyArrow, and hand blocks of whole lines to the JVM to be split.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import math
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from twinledger.functions.money import or_zero
 from twinledger.functions.sides import NEW, OLD
-from twinledger.functions.sql import literal
 from twinledger.functions.text import with_record
+from twinledger.operators.python_tasks import map_rows
+from twinledger.session import task_bytes
 from twinledger.sinks.stored_table import store
-from twinledger.sinks.workspace import exists
-
-# A file of up to this size is read as one value; a larger one line by line, in splits.
-WHOLE_FILE_BYTES = 8 << 20
-
-BYTE_ORDER_MARK = "\ufeff"
+from twinledger.sinks.workspace import checkpoint, exists, qualified
+from twinledger.sources.storage import open_for_reading, open_storage
 
+BLOCK_BYTES = 1 << 20
+FILES_PER_TASK = 1000
 
-def _file_columns() -> dict[str, Column]:
-    """The name and folder of a row's file. Spark reports paths percent-encoded, except for plus signs."""
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return {
-        "file_name": F.substring_index(path, "/", -1),
-        "folder": F.regexp_extract(path, r"(?s)\A[^/]*(?://[^/]*)?(.*/)", 1),
-    }
 
+class TextFile(NamedTuple):
+    """Where a file can be read, and the side, folder and name under which its lines are stored."""
 
-def _lines_of_small_files(files: DataFrame) -> DataFrame:
-    """Number the lines of whole files where they are read, without a shuffle."""
-    text = f"trim(leading {literal(BYTE_ORDER_MARK)} from value)"
-    parts = files.withColumns({**_file_columns(), "parts": F.split(F.expr(text), "\n")})
-    lines = "slice(parts, 1, size(parts) - int(element_at(parts, -1) = ''))"
-    numbered = parts.selectExpr("file_name", "folder", f"posexplode({lines}) as (earlier, line)")
-    return numbered.selectExpr("file_name", "folder", "earlier + 1L as line_no", "line")
-
-
-def _lines_of_large_files(text: DataFrame) -> DataFrame:
-    """Number lines within their split, and add the line counts of the file's earlier splits."""
-    split = {"path": F.col("_metadata.file_path"), "split_start": F.col("_metadata.file_block_start")}
-    earlier = Window.partitionBy("path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
-    splits = (
-        text.groupBy("_metadata")
-        .count()
-        .withColumns({**split, **_file_columns()})
-        .select(*split, "file_name", "folder", or_zero(F.sum("count").over(earlier)).alias("earlier"))
-    )
-    lines = text.withColumns({**split, "read_order": F.monotonically_increasing_id()}).join(splits, list(split))
-    line_no = F.col("earlier") + F.row_number().over(Window.partitionBy(*split).orderBy("read_order"))
-    return lines.select("file_name", "folder", line_no.alias("line_no"), F.col("value").alias("line"))
-
+    uri: str
+    size: int
+    side: str
+    folder: str
+    file_name: str
 
-def read_text_tree(spark: SparkSession, root: str, side: str) -> DataFrame:
-    """Every line of the UTF-8 files at any depth under ``root``, in the shape of ``hot_lines``.
 
-    As everywhere in Spark, files whose names begin with a dot or an underscore are passed over.
-    """
+def list_tree(spark: SparkSession, root: str, side: str, stands_for: str | None = None) -> list[TextFile]:
+    """The files of any name at any depth under ``root``. In their folders, ``stands_for`` replaces the root."""
     if not exists(spark, root):
         raise FileNotFoundError(f"the root folder of the {side} files does not exist: {root}")
-    is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
-    small = spark.read.text(root, wholetext=True, recursiveFileLookup=True).where(is_small)
-    large = spark.read.text(root, lineSep="\n", recursiveFileLookup=True).where(~is_small)
-    lines = _lines_of_small_files(small).unionByName(_lines_of_large_files(large))
-    return lines.select("file_name", F.lit(side).alias("side"), "folder", "line_no", "line")
+    root = qualified(spark, root)
+    storage, located = open_storage(root)
+    prefix = "/" + located.lstrip("/") if stands_for is None else stands_for
+    files = []
+    for found in storage.get_file_info(fs.FileSelector(located, recursive=True)):
+        if found.is_file:
+            below = found.path.removeprefix(located)
+            folder, _, name = below.rpartition("/")
+            files.append(TextFile(root + below, found.size, side, f"{prefix}{folder}/", name))
+    return files
+
+
+def read_text_files(spark: SparkSession, files: Sequence[TextFile], split_bytes: int | None = None) -> DataFrame:
+    """Every line of some UTF-8 files, in the shape of ``hot_lines``. An empty file has one empty line.
+
+    A range of a file owns the lines whose preceding line break lies in it. The breaks of long files are counted
+    first, so that each range can number its own lines and none of them is shuffled.
+    """
+    step = split_bytes or task_bytes(spark)
+    columns = {name: [getattr(file, name) for file in files] for name in TextFile._fields}
+    schema = pa.schema({name: pa.int64() if name == "size" else pa.string() for name in columns})
+    ranges = spark.createDataFrame(pa.table(columns, schema))
+    ranges = ranges.withColumn("start", F.expr(f"explode(sequence(0L, greatest(size - 1, 0), {step}))"))
+    tasks = max(
+        min(len(files), spark.sparkContext.defaultParallelism),
+        math.ceil(sum(file.size for file in files) / step),
+        len(files) // FILES_PER_TASK + 1,
+    )
+    if any(file.size > step for file in files):
+        counted = ranges.where(F.col("start") + step < F.col("size")).select("uri", "start").repartition(tasks)
+        counted = map_rows(counted, lambda rows: _count_breaks(rows, step), "uri string, start long, breaks long")
+        earlier = Window.partitionBy("uri").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+        ranges = ranges.join(counted, ["uri", "start"], "left")
+        ranges = checkpoint(ranges.withColumn("breaks", or_zero(F.sum("breaks").over(earlier))))
+    else:
+        ranges = ranges.withColumn("breaks", F.lit(0))
+
+    # In this order, the statistics of a table written from the lines let a scan skip other folders.
+    order = "folder", "file_name", "side", "start"
+    ranges = ranges.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    blocks = map_rows(
+        ranges.select("uri", "start", "breaks", "file_name", "side", "folder"),
+        lambda rows: _read_blocks(rows, step),
+        "file_name string, side string, folder string, first_line_no long, text string",
+    )
+    lines = blocks.select("*", F.posexplode(F.split("text", "\n")).alias("later", "line"))
+    return lines.selectExpr("file_name", "side", "folder", "first_line_no + later as line_no", "line")
 
 
 def read_both_trees(spark: SparkSession, old_root: str, new_root: str) -> DataFrame:
     """The lines of both systems' files. Raises ``FileNotFoundError`` if a root is missing."""
-    return read_text_tree(spark, old_root, OLD).unionByName(read_text_tree(spark, new_root, NEW))
+    return read_text_files(spark, list_tree(spark, old_root, OLD) + list_tree(spark, new_root, NEW))
 
 
 def read_layout_files(spark: SparkSession, folder: str) -> DataFrame:
     """The XML files of a folder in the shape of ``layout_files``, each named like its file."""
-    name = F.regexp_replace(_file_columns()["file_name"], r"\.xml\z", "")
+    # Spark reports names percent-encoded, except for plus signs.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     documents = spark.read.text(folder, wholetext=True, pathGlobFilter="*.xml")
-    return documents.select(name.alias("layout_name"), F.col("value").alias("xml_text"))
+    return documents.select(F.regexp_replace(name, r"\.xml\z", ""), "value").toDF("layout_name", "xml_text")
 
 
 def ingest_records(spark: SparkSession, old_root: str, new_root: str, out_dir: str) -> DataFrame:
-    """Replace the stored table of records with the stripped, non-blank lines of both trees."""
+    """Replace the stored table of records with the stripped, non-blank lines of both trees.
+
+    Files of the same name are told apart by their ``folder``.
+    """
     records = with_record(read_both_trees(spark, old_root, new_root)).where("record != ''")
     return store(records.withColumnRenamed("line_no", "position"), f"{out_dir}/tables/settlement_records")
+
+
+def _count_breaks(ranges: Iterator[tuple], length: int) -> Iterator[tuple]:
+    for uri, start in ranges:
+        with open_for_reading(uri) as file:
+            file.seek(start)
+            blocks = (file.read(min(BLOCK_BYTES, length - done)) for done in range(0, length, BLOCK_BYTES))
+            yield uri, start, sum(block.count(b"\n") for block in blocks)
+
+
+def _read_blocks(ranges: Iterator[tuple], length: int) -> Iterator[tuple]:
+    for uri, start, breaks, *place in ranges:
+        with open_for_reading(uri) as file:
+            line_no, end = 1, start + length
+            if start:
+                file.seek(start)
+                file.readline(length + 1)
+                line_no = breaks + 2
+            while file.tell() <= end:
+                block = file.read(min(BLOCK_BYTES, end - file.tell())) + file.readline()
+                if not block and line_no > 1:
+                    break
+                block = block.removesuffix(b"\n")
+                yield *place, line_no, block.decode(errors="replace")
+                line_no += block.count(b"\n") + 1
