@@ -11,7 +11,8 @@ from tests.helpers import csv_reports, data_folder, file_lines, fixed_width, hot
 from twinledger.plans.csi.sections import csi_cap_sections
 from twinledger.plans.files.compare import compare_files
 from twinledger.plans.files.records import COPY
-from twinledger.plans.hot.drift import layout_drift_inference
+from twinledger.plans.hot.drift import layout_drift_inference, trial_layout_drift
+from twinledger.plans.hot.report import hot_diff_report
 from twinledger.plans.hot.sections import hot_sections
 from twinledger.plans.hot.signoff import baseline_promotion, review_sample
 from twinledger.scope import MARKET_DAY
@@ -189,3 +190,50 @@ def test_a_few_damaged_lines_propose_no_change_of_layout(spark, folder_with):
     assert [(row.field_name, row.drift, row.proposed_position) for row in drifts.collect()] == [
         ("PXNM", "values_differ", 41)
     ]
+
+
+@pytest.mark.parametrize("wider", [17, 60])
+def test_a_field_is_found_however_far_it_has_moved(spark, folder_with, wider):
+    def names(shift):
+        fields = (((41, f"NAME{at}"), (90 + shift, f"DATA{at}"), (119 + shift, f"0{at}JAN80ADT")) for at in range(6))
+        return hot_file(ticket(1, "TKTT", "", *(hot_record("BAR65", *parts) for parts in fields)))
+
+    drifts = layout_drift_inference(spark, folder_with(hot_lines=both("H", names(0), names(wider))))
+    found = {row.field_name: (row.drift, row.proposed_position, row.proposed_length) for row in drifts.collect()}
+    assert (found["PXNM"], found["PXDA"]) == (("widened", 41, 49 + wider), ("shifted", 90 + wider, 29))
+
+
+def test_the_layout_says_where_the_key_is_and_what_is_short(spark, folder_with, tmp_path):
+    layout = """<file type="hot" contentnameposition="4" length="3"><formats><format name="default"><contents>
+        <content name="BAR640"><elements><element name="FARE" position="7" length="5"/></elements></content>
+        </contents></format></formats></file>"""
+    data_dir = folder_with(
+        hot_lines=both("H", ["BAR64012.50", "BAR6401234"], ["BAR64013.50"]),
+        opr_report_log=[listing("H", 16)],
+        layout_files=[{"layout_name": "hot", "xml_text": layout}],
+    )
+    report = compare_files(spark, data_dir, str(tmp_path), "hot")
+    assert [row[6:10] for row in report.collect()] == [("BAR640", "FARE", "12.50", "13.50")]
+    rejects = StoredTable(spark, f"{tmp_path}/tables/hot_quarantine").read()
+    assert [(row.record, row.reason) for row in rejects.collect()] == [("BAR6401234", "short")]
+
+
+def test_a_promoted_baseline_takes_the_place_of_the_old_files(spark, folder_with, tmp_path):
+    lines = both("H", hot_file(ticket(1, "TKTT", "AB1")), hot_file(ticket(1, "TKTT", "AB12")))
+    baseline_promotion(spark, folder_with(hot_lines=lines), str(tmp_path))
+    later = file_lines("H", "new", hot_file(ticket(1, "TKTT", "XY")))
+    data_dir = folder_with(hot_lines=later, opr_report_log=[listing("H", 16)])
+    report = hot_diff_report(spark, data_dir, baseline=f"{tmp_path}/tables/hot_baseline")
+    assert [(row.old_value.strip(), row.new_value.strip()) for row in report.collect()] == [("AB12", "XY")]
+
+
+def test_swapped_fields_keep_their_lengths_and_the_others_their_places(spark, folder_with):
+    def tickets(first, second):
+        fields = (((41, f"NAME{at}"), (first, f"0{at}JAN80"), (second, "ADT"), (129, "END")) for at in range(6))
+        return hot_file(ticket(1, "TKTT", "", *(hot_record("BAR65", *parts) for parts in fields)))
+
+    drifts = trial_layout_drift(spark, folder_with(hot_trial_lines=both("H", tickets(119, 126), tickets(122, 119))))
+    assert {row.field_name: (row.drift, row.proposed_position, row.proposed_length) for row in drifts.collect()} == {
+        "DOBR": ("shifted", 122, 7),
+        "PXTP": ("shifted", 119, 3),
+    }

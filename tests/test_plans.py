@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import re
+from datetime import datetime
 
 import pytest
 
-from tests.helpers import with_task_rows
+from tests.helpers import data_folder, with_task_rows
 from twinledger import Scope
 from twinledger.jobs import JOBS
 from twinledger.operators import line_order
 from twinledger.operators.lookup import join_summary
-from twinledger.plans.files.catalog import near_outputs
+from twinledger.plans.files.catalog import lines_near
+from twinledger.sinks.workspace import ScratchTable
 from twinledger.sources.tables import read_table
 
 
@@ -106,7 +108,47 @@ def test_markets_and_days_reach_the_parquet_scan(large, tiny):
 
 def test_the_folders_of_one_day_reach_the_scan_of_the_lines(large, tiny):
     outputs = JOBS["select_hot_outputs"](large, tiny).orderBy("path").limit(1)
-    assert re.search(r"PushedFilters: \[In\(folder", plan(near_outputs(read_table(large, tiny, "hot_lines"), outputs)))
+    assert re.search(r"PushedFilters: \[In\(folder", plan(lines_near(outputs, tiny, "HOT")))
+
+
+def test_thousands_of_folders_prune_partitions_by_a_join(spark, tmp_path):
+    lines = spark.range(3).selectExpr("'F' file_name", "'new' side", "'/' || (id * 2000) || '/' folder", "id line_no")
+    lines.write.partitionBy("folder").parquet(f"{tmp_path}/hot_lines.parquet")
+    near = lines_near(spark.range(2500).selectExpr("'/' || id || '/F' as path"), str(tmp_path), "HOT")
+    assert re.search(r"PartitionFilters: .*dynamicpruning", plan(near))
+    assert sorted(row.folder for row in near.collect()) == ["/0/", "/2000/"]
+
+
+def test_the_loads_of_one_day_reach_the_scan_of_the_tickets(large, tmp_path):
+    loads = [
+        {"side": side, "inputfile_log_seq": first + day, "orig_filename": f"F{day}", "bill_period": "1"}
+        | {"file_type": "RET", "file_status": "COMPLETE", "start_datetime": datetime(2024, 2, day + delay)}
+        for side, first, delay in (("old", 500, 3), ("new", 100, 0))
+        for day in range(1, 20)
+    ]
+    data_dir = data_folder(tmp_path, opr_inputfile_log=loads)
+    text = plan(JOBS["ticket_pairs"](large, data_dir, Scope.parse(first_day="2024-02-07", last_day="2024-02-08")))
+    scans = re.findall(r"PushedFilters: (.*), ReadSchema: struct<trans_seq", text)
+    for scan, first in zip(scans, (507, 107), strict=True):
+        assert f"GreaterThanOrEqual(inputfile_log_seq,{first})" in scan
+        assert f"LessThanOrEqual(inputfile_log_seq,{first + 1})" in scan
+
+
+@pytest.mark.parametrize(
+    ("kind", "task_rows", "scans", "writes"), [("hot", 10**6, 2, 3), ("csi", 10**6, 2, 3), ("hot", 500, 3, 9)]
+)
+def test_a_report_reads_its_text_once_to_screen_it_and_once_per_route(
+    spark, tiny, monkeypatch, kind, task_rows, scans, writes
+):
+    plans, append = [], ScratchTable.append
+    monkeypatch.setattr(ScratchTable, "append", lambda table, rows: plans.append(plan(rows)) or append(table, rows))
+    JOBS[f"{kind}_diff_report"](with_task_rows(spark, task_rows), tiny)
+    assert (len(re.findall(r"FileScan parquet \[[^]]*\bline#", "".join(plans))), len(plans)) == (scans, writes)
+
+
+def test_the_number_of_tasks_follows_the_lines_beyond_the_shuffle_partitions(spark):
+    lines = with_task_rows(spark, 100).range(5000).selectExpr("string(id % 500) as file_name")
+    assert line_order.by_file(lines, lambda part, order: order.place(part)).rdd.getNumPartitions() == 50
 
 
 def test_pairing_reads_only_the_columns_it_needs(large, tiny):

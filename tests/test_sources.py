@@ -8,11 +8,10 @@ from tests.helpers import data_folder, run_sql
 from twinledger.functions.sql import literal
 from twinledger.plans.files.layout_tables import layout_fields, layout_validation
 from twinledger.sinks.stored_table import StoredTable
-from twinledger.sources import text_files
 from twinledger.sources.layout_xml import LayoutError, parse_layout
 from twinledger.sources.layouts import Layout, hot_layout
-from twinledger.sources.systems import System, assemble_table
-from twinledger.sources.text_files import ingest_records
+from twinledger.sources.systems import STACKED, System, assemble_table
+from twinledger.sources.text_files import ingest_records, list_tree, read_text_files
 from twinledger.statements import statement
 
 LAYOUT = """<?xml version="1.0" encoding="UTF-8"?>
@@ -36,6 +35,7 @@ DAMAGE = {
     "no children": ("</contents>", '<content name="X"><elements/></content></contents>'),
     "child of a leaf": ('output="N"/>', 'output="N"><element/></element>'),
     "stray text": ("<formats>", "<formats>text"),
+    "blank in a leaf": ('output="N"/>', 'output="N"> </element>'),
 }
 
 
@@ -86,19 +86,19 @@ def test_any_text_survives_as_a_literal(spark):
     assert list(spark.range(1).selectExpr(*map(literal, texts)).first()) == texts
 
 
-@pytest.mark.parametrize(("whole_bytes", "split_bytes"), [(100, 257), (0, 1 << 27), (1 << 20, 257)])
-def test_text_files_keep_their_order_however_they_are_split(spark, tmp_path, monkeypatch, whole_bytes, split_bytes):
-    monkeypatch.setattr(text_files, "WHOLE_FILE_BYTES", whole_bytes)
+@pytest.mark.parametrize("split_bytes", [257, 1 << 27])
+def test_text_files_keep_their_order_however_they_are_split(spark, tmp_path, split_bytes):
     long_file = [["", f"  récord {at % 7}\t", " \f", "x\ry"][at % 4] for at in range(600)]
     files = {("old", "a/b", "long"): long_file, ("new", "c d", "long"): long_file[5:], ("new", "e", "a+b %41"): ["one"]}
     for (side, folder, name), lines in files.items():
         (tmp_path / side / folder).mkdir(parents=True)
         ending = "\r\n" if side == "old" else "\n"
-        (tmp_path / side / folder / name).write_bytes(ending.join(lines).encode("utf-8-sig"))
+        (tmp_path / side / folder / name).write_bytes(ending.join(lines).encode())
 
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
     records = ingest_records(session, f"{tmp_path}/old", f"{tmp_path}/new", f"{tmp_path}/out")
+    session.conf.unset("spark.sql.files.maxPartitionBytes")
     assert sorted(map(tuple, records.collect())) == sorted(
         (name, side, f"{tmp_path}/{side}/{folder}/", position, line.strip())
         for (side, folder, name), lines in files.items()
@@ -107,6 +107,24 @@ def test_text_files_keep_their_order_however_they_are_split(spark, tmp_path, mon
     )
 
 
+@pytest.mark.parametrize("split_bytes", [2, 1 << 27])
+def test_no_name_is_hidden_and_no_character_is_dropped(spark, tmp_path, split_bytes):
+    texts = {"_day/F": "a", "ok/_F": "\ufeffBFH1\n", "ok/.F": "\ufeff\n\ufeff\ufeffx", "ok/F": "b\n\n", "ok/F.gz": ""}
+    for path, text in texts.items():
+        (tmp_path / path).parent.mkdir(exist_ok=True)
+        (tmp_path / path).write_text(text, encoding="utf-8")
+    lines = read_text_files(spark, list_tree(spark, str(tmp_path), "new", stands_for=""), split_bytes)
+    assert sorted((row.folder + row.file_name, row.line_no, row.line) for row in lines.collect()) == [
+        ("/_day/F", 1, "a"),
+        ("/ok/.F", 1, "\ufeff"),
+        ("/ok/.F", 2, "\ufeff\ufeffx"),
+        ("/ok/F", 1, "b"),
+        ("/ok/F", 2, ""),
+        ("/ok/F.gz", 1, ""),
+        ("/ok/_F", 1, "\ufeffBFH1"),
+    ]
+
+
 def test_ingest_replaces_its_table_and_needs_both_roots(spark, tmp_path):
     for side in ("old", "new"):
         (tmp_path / side).mkdir()
@@ -126,3 +144,11 @@ def test_tables_of_two_systems_are_stacked_by_side(spark, tmp_path):
     new = System("json", {}, table_options={"bsd_ticket": {"path": f"{tmp_path}/elsewhere"}})
     tickets = assemble_table(spark, old, new, "bsd_ticket").select("side", "trans_seq", "bal_pay", "trnc")
     assert sorted(map(tuple, tickets.collect())) == [("new", 8, None, "TKTT"), ("old", 7, 1.5, None)]
+
+
+def test_stacked_tables_say_where_each_row_came_from(spark, tmp_path):
+    for number, part in enumerate(STACKED["ref_setup"][1]):
+        spark.sql(f"select {number} as PCA_SEQ").write.json(f"{tmp_path}/ref_{part}")
+    system = System("json", {"path": f"{tmp_path}/{{table}}"})
+    stacked = assemble_table(spark, system, system, "ref_setup").select("pca_seq", "source_table")
+    assert sorted(map(tuple, stacked.collect())) == list(enumerate(STACKED["ref_setup"][1]))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 from types import SimpleNamespace
 
@@ -12,6 +12,8 @@ import pytest
 from tests.helpers import add_rows, assert_as_stated, data_folder, table_rows
 from twinledger.jobs import JOBS
 from twinledger.sinks.stored_table import StoredTable
+from twinledger.sources.schemas import SCHEMAS
+from twinledger.sources.tables import import_table
 from twinledger.streaming import follow
 from twinledger.streaming.follow import Pace
 
@@ -72,15 +74,61 @@ def test_running_ticket_stream_sees_loads_that_are_logged_later(spark, tmp_path,
         add_rows(tmp_path, "opr_inputfile_log", [{**shared, **load, "start_datetime": datetime(2024, 2, 16)}])
         add_rows(tmp_path, "bsd_ticket", [{**shared, **keys, "trans_seq": 1, "bal_pay": Decimal(payable)}])
 
-    deliveries = iter([("new", "7.50")])
-    monkeypatch.setattr(follow, "time", SimpleNamespace(sleep=lambda seconds: deliver(*next(deliveries))))
+    deliveries = [("new", "7.50")]
+    monkeypatch.setattr(follow, "time", SimpleNamespace(sleep=lambda seconds: deliver(*deliveries.pop())))
     deliver("old", "10.00")
-    with pytest.raises(StopIteration):
+    with pytest.raises(IndexError, match="empty list"):
         JOBS["stream_ticket_differences"](spark, str(tmp_path), f"{tmp_path}/out", Pace(every=30))
-    stored = spark.read.parquet(f"{tmp_path}/out/tables/live_ticket_differences/rows")
+    stored = StoredTable(spark, f"{tmp_path}/out/tables/live_ticket_differences").read()
     assert [row.bal_pay_diff for row in stored.collect()] == [Decimal("2.50")]
 
 
+def log_loads(spark, data_dir, *loads):
+    """Replace the log of loads by rows of side, number, market and status."""
+    same = {"orig_filename": "F", "bill_period": "1", "file_type": "RET", "start_datetime": datetime(2024, 2, 16)}
+    rows = [dict(zip(("side", "inputfile_log_seq", "bsp_code", "file_status"), load)) | same for load in loads]
+    import_table(spark.createDataFrame(rows, SCHEMAS["opr_inputfile_log"]), str(data_dir), "opr_inputfile_log")
+
+
+def test_tickets_wait_until_their_load_is_logged_and_complete(spark, tmp_path):
+    keys = {"bsp_code": "XA", "trnn": "1", "doc_num": "D", "trnc": "TKTT", "sequence": 1, "inputfile_log_seq": 1}
+    tickets = [{"side": "old", "trans_seq": 4, "bal_pay": Decimal(10)}, {"side": "new", "trans_seq": 9}]
+    add_rows(tmp_path, "bsd_ticket", [ticket | keys for ticket in tickets])
+
+    def differences(*new_loads):
+        log_loads(spark, tmp_path, ("old", 1, "XA", "COMPLETE"), *new_loads)
+        return list(map(tuple, JOBS["stream_ticket_differences"](spark, str(tmp_path), f"{tmp_path}/out").collect()))
+
+    found = [(4, 9, "XA", date(2024, 2, 16), "D", 1, Decimal("10.00"))]
+    assert differences() == []
+    assert differences(("new", 1, "XA", "LOADING")) == []
+    assert differences(("new", 1, "XA", "COMPLETE")) == found
+    add_rows(tmp_path, "bsd_ticket", [tickets[1] | keys] * 2)
+    assert differences(("new", 1, "XA", "COMPLETE")) == found
+
+
+def test_a_change_counts_once_its_load_is_logged_and_only_that_state_is_read(spark, tmp_path, monkeypatch):
+    changes = [{"inputfile_log_seq": 1, "status": "COMPLETE"}, {"inputfile_log_seq": 2, "status": "FAILED"}]
+    add_rows(tmp_path, "opr_status_change", changes)
+
+    def counts(*loads):
+        log_loads(spark, tmp_path, *loads)
+        rows = JOBS["stream_inputfile_status"](spark, str(tmp_path), f"{tmp_path}/out").collect()
+        return {row.bsp_code: (row.total, row.completed, row.failed) for row in rows}
+
+    def read_and_note(table, **options):
+        rows = read(table, **options)
+        seen.extend(row[0] for row in rows.collect() if table.path.endswith("live_load_statuses"))
+        return rows
+
+    assert counts(("new", 1, "XA", None)) == {"XA": (1, 1, 0)}
+    seen, read = [], StoredTable.read
+    monkeypatch.setattr(StoredTable, "read", read_and_note)
+    for _ in range(2):
+        assert counts(("new", 1, "XA", None), ("new", 2, "XB", None)) == {"XA": (1, 1, 0), "XB": (1, 0, 1)}
+    assert seen == [2]
+
+
 def test_stream_without_any_file_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "sta_billing.parquet").mkdir()
     assert JOBS["stream_settlement_totals"](spark, str(tmp_path)).isEmpty()

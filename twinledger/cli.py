@@ -16,17 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from twinledger.jobs import JOBS
 from twinledger.plans.files.catalog import DEFAULT_ROOTS, Roots
 from twinledger.plans.files.compare import REPORTS, parse_file_type
-from twinledger.plans.files.records import LINE_TABLES
+from twinledger.plans.files.records import HOT, LINE_TABLES
+from twinledger.plans.operations.deliveries import delivery_summary, import_deliveries
 from twinledger.scope import Scope, parse_day
 from twinledger.session import build_session
 from twinledger.sinks.stored_table import store
-from twinledger.sources.schemas import SCHEMAS
+from twinledger.sources.schemas import LINES, SCHEMAS
 from twinledger.sources.systems import System, assemble_table
-from twinledger.sources.tables import create_table
+from twinledger.sources.tables import import_table
 from twinledger.sources.text_files import read_both_trees, read_layout_files
 from twinledger.streaming.follow import Pace
 
-DATABASE_TABLES = [name for name in SCHEMAS if name not in (*LINE_TABLES.values(), "layout_files")]
+DATABASE_TABLES = [name for name in SCHEMAS if SCHEMAS[name] != LINES and name != "layout_files"]
 
 
 def _parse_time(text: str) -> datetime:
@@ -38,6 +39,7 @@ OPTIONS = {
     "as_of": {"type": _parse_time, "default": "now", "help": "the time on the clock of the system under test"},
     "hold_out_from": {"type": parse_day, "help": "the first day that the model must not learn from"},
     "user": {"help": "who is recorded as having made the change"},
+    "baseline": {"help": "a table from baseline-promotion to compare with, instead of the old system's files"},
     "proposal": {"help": "the name of the proposed layout"},
     "keys": {"nargs": "+", "help": "the columns to group by"},
     "amounts": {"nargs": "+", "help": "the columns to sum"},
@@ -48,6 +50,11 @@ OPTIONS = {
 }
 
 
+def _add_roots(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--outbound-root", default=DEFAULT_ROOTS.outbound, help="where new files lie")
+    parser.add_argument("--baseline-root", default=DEFAULT_ROOTS.baseline, help="where old files lie")
+
+
 def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
     parameters = inspect.signature(job).parameters
     parser.add_argument("--out", required=True, help="the folder for reports, tables and models")
@@ -57,8 +64,7 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
         parser.add_argument("--first-day", metavar="YYYY-MM-DD")
         parser.add_argument("--last-day", metavar="YYYY-MM-DD")
     if "roots" in parameters:
-        parser.add_argument("--outbound-root", default=DEFAULT_ROOTS.outbound, help="where new files lie")
-        parser.add_argument("--baseline-root", default=DEFAULT_ROOTS.baseline, help="where old files lie")
+        _add_roots(parser)
     if "pace" in parameters:
         parser.add_argument("--every", type=int, metavar="SECONDS", help="keep running, with a batch this often")
         parser.add_argument("--files-per-batch", type=int)
@@ -86,6 +92,8 @@ def _prepare_job(job: Callable, args: argparse.Namespace) -> Callable[[SparkSess
 
 
 def _prepare_comparison(args: argparse.Namespace) -> Callable[[SparkSession], None]:
+    if args.baseline and args.type != HOT:
+        raise ValueError("only HOT files have a stored baseline")
     return _prepare_job(REPORTS[args.type], args)
 
 
@@ -95,18 +103,24 @@ def _summarise(rows: DataFrame, path: str) -> None:
 
 
 def _import_files(args: argparse.Namespace, spark: SparkSession) -> None:
-    create_table(read_both_trees(spark, args.old_root, args.new_root), args.data, LINE_TABLES[args.type])
+    import_table(read_both_trees(spark, args.old_root, args.new_root), args.data, LINE_TABLES[args.type])
+
+
+def _import_deliveries(args: argparse.Namespace, spark: SparkSession) -> None:
+    roots, path = Roots(args.outbound_root, args.baseline_root), f"{args.out}/results/delivery_summary"
+    days = import_deliveries(spark, args.deliveries, args.data, args.out, roots)
+    _summarise(store(delivery_summary(spark, args.data, days, roots), path), path)
 
 
 def _import_layouts(args: argparse.Namespace, spark: SparkSession) -> None:
-    create_table(read_layout_files(spark, args.folder), args.data, "layout_files")
+    import_table(read_layout_files(spark, args.folder), args.data, "layout_files")
 
 
 def _import_tables(args: argparse.Namespace, spark: SparkSession) -> None:
     systems = json.loads(Path(args.systems).read_text(encoding="utf-8"))
     old, new = System(**systems["old"]), System(**systems["new"])
     for name in args.tables:
-        create_table(assemble_table(spark, old, new, name), args.data, name)
+        import_table(assemble_table(spark, old, new, name), args.data, name)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -120,12 +134,17 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(prepare=prepare)
         return added
 
-    files = command("import-files", "Make a lines table from text files.", lambda args: partial(_import_files, args))
+    files = command("import-files", "Add text files to a lines table.", lambda args: partial(_import_files, args))
     files.add_argument("--type", required=True, type=parse_file_type, help="HOT or CSI")
     files.add_argument("--old-root", required=True)
     files.add_argument("--new-root", required=True)
 
-    layouts = command("import-layouts", "Make the layout table.", lambda args: partial(_import_layouts, args))
+    daily = command("import-deliveries", "Add and compare some days.", lambda args: partial(_import_deliveries, args))
+    daily.add_argument("--deliveries", required=True, nargs="+", help="folders of a day's catalog rows and files")
+    daily.add_argument("--out", required=True, help="the folder for reports and tables")
+    _add_roots(daily)
+
+    layouts = command("import-layouts", "Replace the layouts.", lambda args: partial(_import_layouts, args))
     layouts.add_argument("--folder", required=True, help="holds hot.xml, csi.xml and any proposals")
 
     tables = command("import-tables", "Copy the systems' tables.", lambda args: partial(_import_tables, args))
@@ -134,7 +153,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     compare = command("compare-files", "Write the HOT or CSI difference reports.", _prepare_comparison)
     compare.add_argument("--type", required=True, type=parse_file_type, help="HOT or CSI, in any case")
-    _add_job_options(compare, next(iter(REPORTS.values())))
+    _add_job_options(compare, REPORTS[HOT])
 
     for name, job in JOBS.items():
         summary = inspect.getdoc(job).splitlines()[0]

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor, as_completed
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
 def as_finished(spark: SparkSession, steps: Mapping[str, Callable]) -> Iterator[tuple[str, Future]]:
-    """Start all steps in the caller's job group, and yield each by name when it has ended."""
+    """Start all steps in the caller's job group and context, and yield each by name when it has ended."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        names = {pool.submit(inheritable_thread_target(spark)(step)): name for name, step in steps.items()}
+        inheriting = inheritable_thread_target(spark)
+        names = {pool.submit(copy_context().run, inheriting(step)): name for name, step in steps.items()}
         for future in as_completed(names):
             yield names[future], future
 

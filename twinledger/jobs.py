@@ -62,7 +62,7 @@ from twinledger.plans.hot.differences import (
     hot_field_diffs,
     hot_missing_sections,
 )
-from twinledger.plans.hot.drift import layout_drift_inference
+from twinledger.plans.hot.drift import layout_drift_inference, trial_layout_drift
 from twinledger.plans.hot.integrity import hot_control_totals, hot_file_integrity, renamed_file_candidates
 from twinledger.plans.hot.proposals import layout_change_impact
 from twinledger.plans.hot.report import hot_diff_report
@@ -112,6 +112,7 @@ BY_SUBJECT = {
         hot_field_diffs,
         hot_missing_sections,
         layout_drift_inference,
+        trial_layout_drift,
         hot_control_totals,
         hot_file_integrity,
         renamed_file_candidates,

@@ -63,12 +63,15 @@ def whole_lists(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
     return pieces.groupBy(*keys).agg(*map(F.expr, lists))
 
 
-def forward_scan(pieces: DataFrame, order: LineOrder, within: Sequence[str]) -> DataFrame:
+def forward_scan(pieces: DataFrame, order: LineOrder, within: Sequence[str], notable: str | None = None) -> DataFrame:
     """Align the two sides of each list, which is made of the rows of a file that agree in ``within``.
 
     Each row has a ``side`` and an array of consecutive ``items``. Returns one row per take: the
     list's columns, its ``old_size`` and ``new_size``, ``step``, ``status``, the ``side`` it took from
     ('old' for a pair), and the heads ``old`` and ``new`` of both lists at that step.
+
+    ``notable`` is SQL on ``old`` and ``new``. Pairs that fail it are dropped, as a rule before they
+    become rows; ``step`` then still orders the takes, but is exact only in lists that have extras.
     """
     keys = [*order.keys, *within]
     sign_fields = pieces.schema["items"].dataType.elementType["sign"].dataType.names
@@ -76,9 +79,11 @@ def forward_scan(pieces: DataFrame, order: LineOrder, within: Sequence[str]) ->
     def scan(rows: DataFrame, part: LineOrder) -> DataFrame:
         if part.chunked:
             return _scan_in_stretches(rows, part, within, _walk(sign_fields, to_end=False))
-        return _scan_whole(part.place(rows), keys, _walk(sign_fields, to_end=True))
+        return _scan_whole(part.place(rows), keys, _walk(sign_fields, to_end=True), notable)
 
     takes = order.divide(pieces.select(*keys, "side", "items"), within, scan, lines="size(items)")
+    if notable:
+        takes = takes.where(~is_pair() | F.expr(notable))
     return takes.selectExpr("*", f"if(status in ('{NEW_EXTRA}', '{NEW_LEFTOVER}'), 'new', 'old') as side")
 
 
@@ -138,9 +143,12 @@ def _with_heads(takes: str) -> str:
     return f"transform(split(substr({takes}, 2), ';'), take -> {entry})"
 
 
-def _scan_whole(pieces: DataFrame, keys: list[str], walk: str) -> DataFrame:
+def _scan_whole(pieces: DataFrame, keys: list[str], walk: str, notable: str | None) -> DataFrame:
     """Most lists have equal signs on both sides; those pair off by position without being walked."""
-    paired_off = f"zip_with(old, new, (o, n) -> named_struct('status', '{PAIR}', 'old', o, 'new', n))"
+    pair = f"named_struct('status', '{PAIR}', 'old', old, 'new', new)"
+    paired_off = f"zip_with(old, new, (old, new) -> {pair})"
+    if notable:
+        paired_off = f"array_compact(zip_with(old, new, (old, new) -> if({notable}, {pair}, null)))"
     return (
         whole_lists(pieces, keys)
         .selectExpr("*", "if(old.sign = new.sign, null, array_distinct(old.sign.tag)) as old_tags")

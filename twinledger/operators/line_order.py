@@ -16,6 +16,7 @@ for running values, such as `latest` and `tally`.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -120,6 +121,7 @@ class LineOrder:
     limit: int  # the most rows of one group that a task may take
     placed_by: tuple[str, ...] = ()  # columns whose groups are known to fit a task, if any
     tasks: int = 1  # how many tasks share those groups
+    span: float = math.inf  # how far apart any two line numbers are at most
 
     @property
     def chunked(self) -> bool:
@@ -203,12 +205,26 @@ class LineOrder:
 
     def _tasks_for(self, lines: int, spark: SparkSession) -> int:
         """Sized by lines: they compress so well that adaptive coalescing by bytes would leave too few tasks."""
-        return min(max(lines // self.limit, spark.sparkContext.defaultParallelism), shuffle_partitions(spark))
+        return max(lines // self.limit, min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
+
+    def measured(self, rows: DataFrame) -> LineOrder:
+        """This order with the `span` of the rows. As a rule that spares every chunked scan a write and a count."""
+        if not self.chunked or self.span < math.inf:
+            return self
+        first, last = rows.agg(F.min("line_no"), F.max("line_no")).first()
+        return replace(self, span=(last or 0) - (first or 0))
+
+    @property
+    def _chunk_lines(self) -> int:
+        return max(self.limit // CHUNKS_PER_TASK, 2)
 
     def _carry(self, summaries: DataFrame, group: list[str], folds: dict[str, Fold]) -> DataFrame:
         """Replace each chunk's summaries by what it takes over from the other chunks of its group."""
-        summaries = checkpoint(summaries)
-        if summaries.groupBy(*group).count().where(F.col("count") > self.limit).isEmpty():
+        fit = self.span / self._chunk_lines + 2 <= self.limit
+        if not fit:
+            summaries = checkpoint(summaries)
+            fit = summaries.groupBy(*group).count().where(F.col("count") > self.limit).isEmpty()
+        if fit:
             return summaries.withColumns(
                 {name: F.expr(fold.over(name, group, "_chunk", own_row=False)) for name, fold in folds.items()}
             )
@@ -217,7 +233,7 @@ class LineOrder:
         return carried.withColumnRenamed("line_no", "_chunk")
 
     def _scan_chunks(self, rows: DataFrame, group: list[str], folds: dict[str, Fold]) -> DataFrame:
-        rows = rows.selectExpr("*", f"line_no div {max(self.limit // CHUNKS_PER_TASK, 2)} as _chunk")
+        rows = rows.selectExpr("*", f"line_no div {self._chunk_lines} as _chunk")
         chunk = [*group, "_chunk"]
         summaries = rows.groupBy(*chunk).agg(
             *(F.expr(f"{fold.summary.format(name)} as {name}") for name, fold in folds.items())
@@ -244,7 +260,8 @@ def by_file(lines: DataFrame, transform: Transform) -> DataFrame:
     The lines of each file are counted at once, to choose how it is processed.
     """
     order = LineOrder(("file_name",), task_rows(lines.sparkSession))
-    return order.route(lines, order.keys, lines.groupBy("file_name").count(), transform)
+    sizes = lines.groupBy("file_name").count()
+    return order.route(lines, order.keys, sizes, lambda rows, part: transform(rows, part.measured(rows)))
 
 
 def by_chosen_file(
@@ -258,9 +275,12 @@ def by_chosen_file(
     def on_lines(chosen: DataFrame, order: LineOrder) -> DataFrame:
         # A shuffle by name serves the short files well, but must not hold a long one in a single task.
         if not order.chunked:
-            return transform(lines.join(chosen, "file_name"), order)
-        if chosen.count() <= MAX_LONG_GROUPS:
-            return transform(lines.join(F.broadcast(chosen), "file_name"), order)
-        return transform(checkpoint(lines.join(chosen, "file_name")), order)
+            placed = order.place(lines) if order.tasks > shuffle_partitions(lines.sparkSession) else lines
+            rows = placed.join(chosen, "file_name")
+        elif chosen.count() <= MAX_LONG_GROUPS:
+            rows = lines.join(F.broadcast(chosen), "file_name")
+        else:
+            rows = checkpoint(lines.join(chosen, "file_name"))
+        return transform(rows, order.measured(rows))
 
     return LineOrder(tuple(keys), task_rows(lines.sparkSession)).route(files, ("file_name",), files, on_lines)

@@ -19,7 +19,7 @@ from twinledger.operators.line_order import (
     upcoming,
 )
 from twinledger.plans.csi.sections import by_section, scan_with_family
-from twinledger.plans.files.records import CAP, COPY, CSI, DISH, csi_records, is_usable
+from twinledger.plans.files.records import CAP, COPY, DISH, csi_records, is_usable
 from twinledger.sources.layouts import Layout, csi_layout
 from twinledger.sources.tables import read_table
 
@@ -41,7 +41,7 @@ def with_payments(rows: DataFrame, order: LineOrder, layout: Layout) -> DataFram
     ``occurrence`` tells a section's payments of one document apart, and ``rivals`` is the number of
     those on the other side.
     """
-    rows = rows.withColumn("usable", is_usable(CSI, layout))
+    rows = rows.withColumn("usable", is_usable(layout))
     member = F.col("usable") & layout.type_is("in_group")
     rows = order.scan(rows, ["side", "section_path"], payment=tally(member & layout.type_is("group_end")))
     rows = rows.withColumn("payment", F.when(member, F.col("payment")).otherwise(OUTSIDE))
@@ -98,14 +98,14 @@ def check_batch_totals(lines: DataFrame, order: LineOrder, layout: Layout) -> Da
     """One row per batch trailer, with what it states and what the payment records before it add up to."""
 
     def next_trailer(family: str) -> Fold:
-        is_trailer = is_usable(CSI, layout.in_format(family)) & (F.col("record_key") == BATCH_TRAILERS[family])
+        is_trailer = is_usable(layout.in_format(family)) & (F.col("record_key") == BATCH_TRAILERS[family])
         return upcoming(F.when(is_trailer, F.col("line_no")))
 
     records = csi_records(order.place(lines))
     rows = scan_with_family(records, order, cap_trailer=next_trailer(CAP), dish_trailer=next_trailer(DISH))
     rows = rows.selectExpr("*", f"if(family = '{CAP}', cap_trailer, dish_trailer) as trailer")
     closes, pays = F.expr("line_no = trailer"), F.expr("record_key = 'CBR'")
-    rows = rows.where(closes | (pays & is_usable(CSI, layout)))
+    rows = rows.where(closes | (pays & is_usable(layout)))
     batches = rows.dropna(subset="trailer").groupBy(*COPY, F.col("trailer").alias("line_no")).agg(
         F.count_if(pays).alias("payments"),
         total(F.when(pays, amount(layout.field("FPAM")))).alias("amount"),

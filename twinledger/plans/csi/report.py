@@ -23,7 +23,6 @@ from twinledger.plans.csi.differences import (
 from twinledger.plans.csi.sections import recipient_columns
 from twinledger.plans.files.catalog import DEFAULT_ROOTS, Roots, select_csi_outputs
 from twinledger.plans.files.publish import FileReport
-from twinledger.plans.files.quarantine import csi_rejects
 from twinledger.plans.files.records import CSI
 from twinledger.scope import EVERYTHING, Scope
 from twinledger.sinks.workspace import output_folder
@@ -45,7 +44,7 @@ def collect_findings(
     found = F.when(is_pair(), findings.differing_fields(layout)).otherwise(unpaired)
     return (
         takes.withColumn("dated", F.when(is_pair() & date.isNotNull(), F.struct("new.line_no", date.alias("date"))))
-        .where(F.isnotnull("dated") | ~is_pair() | layout.may_differ())
+        .where(F.isnotnull("dated") | ~is_pair() | F.expr(layout.may_differ()))
         .select(*order.keys, "line_no", "family", "section_path", "dated", found.alias("findings"))
     )
 
@@ -69,7 +68,6 @@ CSI_REPORT = FileReport(
     load_layout=csi_layout,
     select_outputs=select_csi_outputs,
     compare=partial(report_rows, comparison=_by_document),
-    find_rejects=csi_rejects,
     sort_by=("file_name", "document_number", "record_name", "field_name"),
 )
 

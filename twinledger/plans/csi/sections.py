@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.functions.sql import one_of
-from twinledger.operators.line_order import Fold, LineOrder, by_file, earliest, latest, tally, upcoming
+from twinledger.operators.line_order import Fold, LineOrder, Transform, by_file, earliest, latest, tally, upcoming
 from twinledger.operators.lookup import join_summary
 from twinledger.plans.files.records import (
     CAP,
@@ -143,7 +143,7 @@ def csi_file_identity(spark: SparkSession, data_dir: str) -> DataFrame:
 def csi_decode_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut every CSI record that its file's family knows into its fields."""
     layout, lines = csi_layout(spark, data_dir), read_table(spark, data_dir, "csi_lines")
-    records = join_summary(csi_records(lines), csi_families(lines), COPY).where(layout.knows())
+    records = join_summary(csi_records(lines, layout), csi_families(lines), COPY).where(layout.knows())
     return records.select(*COPY, "line_no", "family", "record_key", layout.values().alias("field_values"))
 
 

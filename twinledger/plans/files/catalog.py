@@ -10,17 +10,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.functions.sides import NEW, OLD, SIDES, is_side, on_side, own, yes_no
-from twinledger.functions.sql import one_of
 from twinledger.operators.line_order import Transform, by_chosen_file
 from twinledger.plans.files.records import CSI, HOT, LINE_TABLES, file_sides
 from twinledger.scope import EVERYTHING, MARKET_DAY, Scope
-from twinledger.sources.tables import part_of, read_table
+from twinledger.sources.tables import part_of, read_lines, read_table
 
 # Catalog entries of the HOT group that are no HOT files: text copies, and one fixed name.
 TEXT_COPY_PATTERN = r"(?i)\.txt"
 NOT_A_HOT_FILE = "MIAGTXNASD"
 
-MAX_FILTERED_FOLDERS = 2000
+LISTING = (*MARKET_DAY, "path")
+COPY_PAIR = ("file_name", "pair")
 
 
 @dataclass(frozen=True)
@@ -40,15 +40,16 @@ class Roots:
 DEFAULT_ROOTS = Roots()
 
 
+def with_listing(catalog: DataFrame) -> DataFrame:
+    """Add the ``run_date`` and ``path`` that each row of the output catalog lists."""
+    path = F.concat_ws("", "location", "distributed_name")
+    return catalog.withColumns({"run_date": F.col("create_date").cast("date"), "path": path})
+
+
 def _delivered(catalog: DataFrame, output_group: str, scope: Scope) -> DataFrame:
     finished = (F.col("output_group") == output_group) & (F.col("status") == "COMPLETED")
     placed = F.isnotnull("bsp_code") & F.isnotnull("create_date") & scope.covers(moment="create_date")
-    return catalog.where(finished & (F.col("file_size") > 0) & placed).withColumns(
-        {
-            "run_date": F.col("create_date").cast("date"),
-            "path": F.concat_ws("", "location", "distributed_name"),
-        }
-    )
+    return with_listing(catalog.where(finished & (F.col("file_size") > 0) & placed))
 
 
 def hot_outputs(catalog: DataFrame, scope: Scope = EVERYTHING) -> DataFrame:
@@ -73,50 +74,63 @@ def csi_outputs(catalog: DataFrame, setup: DataFrame, scope: Scope = EVERYTHING)
     return sent.select(*MARKET_DAY, "path").distinct()
 
 
-def near_outputs(lines: DataFrame, outputs: DataFrame, roots: Roots = DEFAULT_ROOTS) -> DataFrame:
-    """Narrow the lines to the folders of a few outputs and their baselines, by a filter that reaches the scan.
-
-    The comparison of one day then skips the other days' files. With many folders, all lines are kept.
-    """
+def lines_near(outputs: DataFrame, data_dir: str, output_group: str, roots: Roots = DEFAULT_ROOTS) -> DataFrame:
+    """The lines in the folders of some outputs and of their baselines. The other days' files are not read."""
     paths = outputs.select(F.explode(F.array("path", roots.baseline_path("path"))).alias("path"))
     enclosing = "explode(transform(split(path, '/'), (part, depth) -> substring_index(path, '/', depth) || '/'))"
-    folders = paths.selectExpr(enclosing).distinct().take(MAX_FILTERED_FOLDERS + 1)
-    return lines if len(folders) > MAX_FILTERED_FOLDERS else lines.where(one_of("folder", (row[0] for row in folders)))
+    folders = paths.selectExpr(f"{enclosing} as folder").distinct()
+    return read_lines(outputs.sparkSession, data_dir, LINE_TABLES[output_group], folders)
 
 
 def find_copies(
     outputs: DataFrame, present: DataFrame, keys: Sequence[str], roots: Roots = DEFAULT_ROOTS
 ) -> DataFrame:
-    """The files of an `inventory` at the listed paths or their baselines, per ``keys`` and ``file_name``.
+    """The files of an `inventory` at the listed paths or their baselines, paired within each value of ``keys``.
 
-    ``old`` and ``new`` say which copies were found, ``old_folders`` and ``new_folders`` where, and
-    ``count`` how many lines they have.
+    ``old`` and ``new`` say which copies were found, ``old_folder`` and ``new_folder`` where, and ``pair`` is a number
+    for these two. Copies are paired by name, and by path where a side has several of that name. Among the listings of
+    one pair, one is marked as ``compared``; ``count`` is the number of lines in all such pairs of the name.
     """
     paths = F.create_map(F.lit(OLD), roots.baseline_path("path"), F.lit(NEW), "path")
-    wanted = outputs.select(*keys, F.explode(paths).alias("side", "copy_path"))
-    return (
-        wanted.join(present.withColumn("copy_path", F.concat("folder", "file_name")), ["side", "copy_path"])
-        .groupBy(*keys, "file_name")
-        .agg(
-            *(F.bool_or(is_side(side)).alias(side) for side in SIDES),
-            *(F.collect_set(on_side(side, "folder")).alias(f"{side}_folders") for side in SIDES),
-            F.sum("count").alias("count"),
-        )
+    wanted = outputs.select(*LISTING, F.explode(paths).alias("side", "copy_path"))
+    found = wanted.join(present.withColumn("copy_path", F.concat("folder", "file_name")), ["side", "copy_path"])
+    copies = (F.max(on_side(side, F.struct("folder", "count"))).alias(side) for side in SIDES)
+    by_path = found.repartition("file_name").groupBy(*LISTING, "file_name").agg(*copies)
+
+    name = f"partition by {', '.join(keys)}, file_name"
+    unambiguous = " and ".join(f"min({side}) over ({name}) <=> max({side}) over ({name})" for side in SIDES)
+    # Two spellings of a path can have the same baseline, which is not missed if one of them finds a new copy.
+    respelt = f"if(old is null, null, max(new) over ({name}, old))"
+    paired = by_path.selectExpr(
+        *keys,
+        "file_name",
+        f"if({unambiguous}, max(old) over ({name}), old) as old_copy",
+        f"if({unambiguous}, max(new) over ({name}), coalesce(new, {respelt})) as new_copy",
+    ).distinct()
+
+    first = f"row_number() over (partition by file_name, old_copy, new_copy order by {', '.join(keys)}) = 1"
+    return paired.selectExpr("*", f"old_copy is not null and new_copy is not null and {first} as compared").selectExpr(
+        *keys,
+        "file_name",
+        *(f"{side}_copy is not null as {side}" for side in SIDES),
+        *(f"{side}_copy.folder as {side}_folder" for side in SIDES),
+        "xxhash64(old_copy.folder, new_copy.folder) as pair",
+        "compared",
+        "sum(if(compared, old_copy.count + new_copy.count, 0)) over (partition by file_name) as count",
     )
 
 
 def in_listed_folder(lines: DataFrame) -> DataFrame:
     """Of lines joined by name to `find_copies`, those of the copies that were found."""
-    found = lines.where(F.array_contains(own("folders"), F.col("folder")))
-    return found.drop(*SIDES, "old_folders", "new_folders", "count")
+    return lines.where(own("folder") == F.col("folder")).drop(*SIDES, "old_folder", "new_folder", "compared", "count")
 
 
 def compare_copies(lines: DataFrame, copies: DataFrame, listing: Sequence[str], compare: Transform) -> DataFrame:
-    """The report on the files of a checkpointed `find_copies`, once for each of their listings."""
-    keys = [*listing, "file_name"]
-    pairs = copies.where("old and new")
-    found = by_chosen_file(lines, pairs, lambda part, order: compare(in_listed_folder(part), order), keys)
-    return with_missing_files(found, copies, keys)
+    """The report on the files of a checkpointed `find_copies`. Each is compared once, and reported per listing."""
+    pairs = copies.where("compared").drop(*listing)
+    found = by_chosen_file(lines, pairs, lambda part, order: compare(in_listed_folder(part), order), COPY_PAIR)
+    listed = found.join(copies.select(*listing, *COPY_PAIR), list(COPY_PAIR))
+    return with_missing_files(listed.select(*listing, *found.columns).drop("pair"), copies, [*listing, "file_name"])
 
 
 def side_marks() -> list[Column]:
@@ -149,7 +163,7 @@ def pair_with_baseline(
     listing = [*MARKET_DAY, "path"]
 
     def paired(output_group: str, outputs: DataFrame) -> DataFrame:
-        lines = read_table(spark, data_dir, LINE_TABLES[output_group])
+        lines = read_lines(spark, data_dir, LINE_TABLES[output_group])
         rows = outputs.withColumn("baseline_path", roots.baseline_path("path"))
         for side, path in ((OLD, "baseline_path"), (NEW, "path")):
             present = lines.where(is_side(side)).select(F.concat("folder", "file_name").alias(path)).distinct()

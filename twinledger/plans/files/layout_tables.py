@@ -2,36 +2,73 @@
 
 from __future__ import annotations
 
-from typing import get_type_hints
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinledger.sources.layout_xml import Field, inspect_layout
+from twinledger.sources.layout_xml import SCHEMA, check_layouts
 from twinledger.sources.tables import read_table
 
-SQL_TYPES = {int: "int", bool: "boolean"}
+XML_OPTIONS = {"attributePrefix": "_", "ignoreSurroundingSpaces": "false"}
+
+
+def _shape(tag: str) -> str:
+    """The Spark type of an XML element, with all attributes as text."""
+    rule = SCHEMA[tag]
+    fields = [f"_{name}: string" for name in (*rule.required, *rule.optional)]
+    if rule.child:
+        fields.append(f"{rule.child}: {f'array<{_shape(rule.child)}>' if rule.repeated else _shape(rule.child)}")
+    return f"struct<{', '.join(fields)}>"
 
 
 def inspect_layouts(layout_files: DataFrame) -> DataFrame:
-    """Each layout with either its ``problem`` or its ``record_types``, an array of fields for each."""
-    field = ", ".join(f"{name}: {SQL_TYPES.get(kind, 'string')}" for name, kind in get_type_hints(Field).items())
-    inspect = F.udf(inspect_layout, f"problem string, record_types array<array<struct<{field}>>>", useArrow=True)
-    return layout_files.select("layout_name", F.inline(F.array(inspect("xml_text"))))
+    """Each layout with either its ``problem`` or its ``formats``. Only the strict check runs in Python."""
+    check = F.arrow_udf(check_layouts, "problem string, document string")
+    checked = layout_files.select("layout_name", F.inline(F.array(check("xml_text"))))
+    formats = F.from_xml("document", _shape("file"), XML_OPTIONS)["formats"]["format"]
+    return checked.select("layout_name", "problem", formats.alias("formats"))
 
 
 def layout_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every layout against the layout schema, and say what is wrong with those that fail."""
-    return inspect_layouts(read_table(spark, data_dir, "layout_files")).select(
+    record_types = "flatten(formats.contents.content)"
+    return inspect_layouts(read_table(spark, data_dir, "layout_files")).selectExpr(
         "layout_name",
-        F.isnull("problem").alias("valid"),
-        F.array_size("record_types").cast("bigint").alias("record_types"),
-        F.array_size(F.flatten("record_types")).cast("bigint").alias("fields"),
+        "problem is null as valid",
+        f"bigint(array_size({record_types})) as record_types",
+        f"bigint(array_size(flatten({record_types}.elements.element))) as fields",
         "problem",
     )
 
 
 def layout_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the position, flags and known-difference rule of every field of the valid layouts."""
-    layouts = inspect_layouts(read_table(spark, data_dir, "layout_files"))
-    return layouts.select("layout_name", F.inline(F.flatten("record_types")))
+
+    def flag(attribute: str) -> str:
+        return f"coalesce({attribute} rlike 'true|1', false)"
+
+    fields = (
+        inspect_layouts(read_table(spark, data_dir, "layout_files"))
+        .withColumn("format", F.explode("formats"))
+        .withColumn("content", F.explode("format.contents.content"))
+        .withColumn("element", F.explode("content.elements.element"))
+    )
+    return fields.selectExpr(
+        "layout_name",
+        "format._name as format_name",
+        "content._name as record_key",
+        "element._name as field_name",
+        "int(element._position) as position",
+        "int(element._length) as length",
+        "not (element._output <=> 'N') as compared",
+        "element._oldvalue as old_value",
+        "element._newvalue as new_value",
+        "element._comment as comment",
+        "element._commentdesc as comment_desc",
+        "content._comment as record_comment",
+        "content._commentdesc as record_comment_desc",
+        "content._elementname as cancel_field",
+        *(f"{flag(f'element._{name}')} as is_{name}" for name in ("agent", "airline", "docnum", "csidate")),
+        f"{flag('content._checkcanx')} as check_canx",
+        f"{flag('content._group')} as in_group",
+        f"{flag('content._groupend')} as group_end",
+    )

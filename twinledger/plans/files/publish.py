@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from twinledger.concurrency import together
+from twinledger.functions.sides import NEW, OLD, is_side
 from twinledger.operators.line_order import LineOrder
-from twinledger.plans.files.catalog import Roots, compare_copies, find_copies, in_listed_folder, near_outputs
-from twinledger.plans.files.records import LINE_TABLES, inventory
+from twinledger.plans.files.catalog import Roots, compare_copies, find_copies, in_listed_folder, lines_near
+from twinledger.plans.files.quarantine import screen
+from twinledger.plans.files.records import LINE_TABLES
 from twinledger.scope import EVERYTHING, MARKET_DAY, Scope
 from twinledger.sinks.reports import ReportFolder
 from twinledger.sinks.stored_table import StoredTable
-from twinledger.sinks.workspace import checkpoint
+from twinledger.sinks.workspace import ScratchTable, checkpoint, short_lived_scratch
 from twinledger.sources.layouts import Layout
-from twinledger.sources.tables import read_table
+from twinledger.sources.tables import read_lines
 
 
 @dataclass(frozen=True)
@@ -28,16 +31,29 @@ class FileReport:
     load_layout: Callable[[SparkSession, str], Layout]
     select_outputs: Callable[[SparkSession, str, Scope], DataFrame]
     compare: Callable[[DataFrame, LineOrder, Layout], DataFrame]
-    find_rejects: Callable[[DataFrame, Layout], DataFrame]
     sort_by: tuple[str, ...]
 
+    def differences(self, lines: DataFrame, copies: DataFrame, listing: Sequence[str], layout: Layout) -> DataFrame:
+        """The stored report rows for `find_copies`. The scratch tables of the comparison are released at once."""
+        result = ScratchTable(lines.sparkSession)
+        with short_lived_scratch(lines.sparkSession):
+            return result.append(compare_copies(lines, copies, listing, partial(self.compare, layout=layout)))
+
     def publish(
-        self, spark: SparkSession, data_dir: str, out_dir: str, scope: Scope, roots: Roots, due: DataFrame | None = None
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        out_dir: str,
+        scope: Scope,
+        roots: Roots,
+        due: DataFrame | None = None,
+        baseline: str | None = None,
     ) -> DataFrame:
         """Replace the reports and quarantined records of some markets and days, and return the report rows.
 
-        These are the ones in ``due``, or else all in scope that have outputs or an earlier report. An
-        invalid layout raises `LayoutError` before anything is written.
+        These are the ones in ``due``, or else all in scope that have outputs or an earlier report. The
+        stored table at ``baseline``, if given, takes the place of the old files. An invalid layout raises
+        `LayoutError` before anything is written.
         """
         layout = self.load_layout(spark, data_dir)
         kind = self.output_group.lower()
@@ -47,17 +63,22 @@ class FileReport:
             due = folder.due_in(scope, outputs)
         else:
             outputs = outputs.join(due, list(MARKET_DAY), "left_semi")
-        lines = read_table(spark, data_dir, LINE_TABLES[self.output_group])
-        if scope != EVERYTHING:
-            lines = near_outputs(lines, outputs, roots)
-        copies = checkpoint(find_copies(outputs, inventory(lines, self.output_group), MARKET_DAY, roots))
+        if scope == EVERYTHING:
+            lines = read_lines(spark, data_dir, LINE_TABLES[self.output_group])
+        else:
+            lines = lines_near(outputs, data_dir, self.output_group, roots)
+        if baseline:
+            as_old = {"side": F.lit(OLD), "folder": roots.baseline_path("folder")}
+            lines = lines.where(is_side(NEW)).unionByName(StoredTable(spark, baseline).read().withColumns(as_old))
+        screened = screen(lines, self.output_group, layout)
+        copies = checkpoint(find_copies(outputs, screened.present, MARKET_DAY, roots))
 
         def quarantine() -> None:
-            rejects = in_listed_folder(self.find_rejects(lines, layout).join(copies, "file_name"))
+            rejects = in_listed_folder(screened.rejects.join(copies, "file_name")).drop("pair")
             StoredTable(spark, f"{out_dir}/tables/{kind}_quarantine", key=MARKET_DAY).upsert(rejects, cleared=due)
 
         def report() -> DataFrame:
-            differences = checkpoint(compare_copies(lines, copies, MARKET_DAY, partial(self.compare, layout=layout)))
+            differences = self.differences(lines, copies, MARKET_DAY, layout)
             folder.write(differences, due, self.sort_by, header=True)
             return differences
 

@@ -2,51 +2,73 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinledger.functions.text import with_record
+from twinledger.operators.lookup import join_summary
 from twinledger.plans.files.records import (
+    APPENDIX,
     COPY,
     CSI,
+    FAMILY_BY_FIRST_LINES,
     FAMILY_HEADERS,
     HOT,
-    csi_families,
-    csi_records,
+    NO_FAMILY,
+    first_lines,
     is_usable,
-    pick_hot_records,
     reject_reason,
 )
 from twinledger.sinks.stored_table import store
-from twinledger.sinks.workspace import output_folder
+from twinledger.sinks.workspace import checkpoint, output_folder
 from twinledger.sources.layouts import Layout, csi_layout, hot_layout
 from twinledger.sources.tables import read_table
 
 
-def _rejected(records: DataFrame, output_group: str, layout: Layout) -> DataFrame:
-    marked = records.withColumns({"output_group": F.lit(output_group), "reason": reject_reason(output_group, layout)})
-    return marked.where(F.isnotnull("reason"))
-
-
-def _shown(rejects: DataFrame) -> DataFrame:
-    return rejects.select("output_group", *COPY, "folder", "line_no", "record_key", "reason", "record")
+class Screening(NamedTuple):
+    """The copies of files that are ``present``, each with its line ``count``, and their ``rejects``."""
 
+    present: DataFrame
+    rejects: DataFrame
 
-def hot_rejects(lines: DataFrame, layout: Layout) -> DataFrame:
-    """The HOT records that are too short or unknown. Only these few are ever shuffled."""
-    return _shown(_rejected(pick_hot_records(lines, ~is_usable(HOT, layout)), HOT, layout))
 
+def screen(lines: DataFrame, output_group: str, layout: Layout, copy: Sequence[str] = (*COPY, "folder")) -> Screening:
+    """Take the inventory and find the records that are too short or unknown, in a single read of the lines.
 
-def csi_rejects(lines: DataFrame, layout: Layout) -> DataFrame:
-    """The CSI records that are too short or unknown to their file's family.
-
-    Records are judged under each family first, so that the details, which both know, are not shuffled.
+    Only suspect records keep a row of their own. Whether one is a reject depends on where its HOT file's
+    appendix begins, or on its CSI file's family, and is decided afterwards.
     """
-    supposed = csi_records(lines).withColumn("family", F.explode(F.lit(list(FAMILY_HEADERS))))
-    return _shown(_rejected(supposed, CSI, layout).join(csi_families(lines), [*COPY, "family"], "left_semi"))
+    records = with_record(lines).selectExpr("*", f"{layout.record_key} as record_key")
+    if output_group == HOT:
+        firsts = {"appendix_at": F.when(F.col("record").startswith(APPENDIX), F.col("line_no"))}
+        unsuspected = is_usable(layout)
+    else:
+        firsts = first_lines(F.col("record_key"))
+        unsuspected = layout.knows_in_all(FAMILY_HEADERS) & ~layout.is_short()
+    suspect = (F.col("record") != "") & ~unsuspected
+    suspects = (F.when(suspect, F.col(name)).alias(name) for name in ("line_no", "record_key", "record"))
+    summary = checkpoint(
+        records.groupBy(*copy, *suspects).agg(
+            F.count("*").alias("count"), *(F.min(line_no).alias(name) for name, line_no in firsts.items())
+        )
+    )
+    present = summary.groupBy(*copy).agg(F.sum("count").alias("count"), *(F.min(name).alias(name) for name in firsts))
+    if output_group == CSI:
+        present = present.selectExpr("*", f"{FAMILY_BY_FIRST_LINES} as family").where(F.col("family") != NO_FAMILY)
+
+    rejects = join_summary(summary.where("record is not null").drop("count", *firsts), present, copy)
+    if output_group == HOT:
+        rejects = rejects.where("appendix_at is null or line_no < appendix_at")
+    rejects = rejects.withColumns({"output_group": F.lit(output_group), "reason": reject_reason(layout)})
+    rejects = rejects.dropna(subset="reason").select("output_group", *copy, "line_no", "record_key", "reason", "record")
+    return Screening(present.select(*copy, "count"), rejects)
 
 
 def reject_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace the quarantine table with all HOT and CSI records that cannot be compared."""
-    hot = hot_rejects(read_table(spark, data_dir, "hot_lines"), hot_layout(spark, data_dir))
-    csi = csi_rejects(read_table(spark, data_dir, "csi_lines"), csi_layout(spark, data_dir))
-    return store(hot.unionByName(csi).drop("folder"), f"{output_folder(spark, out_dir)}/tables/quarantine")
+    hot = screen(read_table(spark, data_dir, "hot_lines"), HOT, hot_layout(spark, data_dir), COPY)
+    csi = screen(read_table(spark, data_dir, "csi_lines"), CSI, csi_layout(spark, data_dir), COPY)
+    return store(hot.rejects.unionByName(csi.rejects), f"{output_folder(spark, out_dir)}/tables/quarantine")

@@ -12,7 +12,7 @@ from twinledger.functions.text import leading_chars, with_record
 from twinledger.operators.lookup import join_summary
 from twinledger.sinks.stored_table import StoredTable
 from twinledger.sinks.workspace import checkpoint
-from twinledger.sources.layouts import Layout
+from twinledger.sources.layouts import Layout, record_key
 
 HOT = "HOT"
 CSI = "CSI"
@@ -20,8 +20,8 @@ LINE_TABLES = {HOT: "hot_lines", CSI: "csi_lines"}
 
 COPY = ("file_name", "side")
 
-# A record of at most this many characters has no content to compare.
-SHORT_LENGTHS = {HOT: 17, CSI: 3}
+# SQL for the keys of records in jobs that need no layout.
+STANDARD_KEYS = {HOT: record_key(12, 2), CSI: record_key(0, 0)}
 
 # The first HOT record that starts with this begins an appendix, which is no part of the content.
 APPENDIX = "A"
@@ -33,19 +33,24 @@ NO_FAMILY = "other"
 # The key of the record with which the CSI files of each family begin.
 FAMILY_HEADERS = {CAP: "TFH", DISH: "CFH"}
 
+# SQL for a file's family, given the least of each of its `first_lines`. Comparing line numbers keeps that
+# a hash aggregation, where picking the first text would sort.
+FAMILY_BY_FIRST_LINES = f"case first_record when {CAP} then '{CAP}' when {DISH} then '{DISH}' else '{NO_FAMILY}' end"
 
-def _records(lines: DataFrame, key: str) -> DataFrame:
+
+def _records(lines: DataFrame, output_group: str, layout: Layout | None) -> DataFrame:
+    key = layout.record_key if layout else STANDARD_KEYS[output_group]
     return with_record(lines).where("record != ''").selectExpr("*", f"{key} as record_key")
 
 
-def hot_records(lines: DataFrame) -> DataFrame:
+def hot_records(lines: DataFrame, layout: Layout | None = None) -> DataFrame:
     """The non-blank HOT lines as stripped ``record`` text with a ``record_key`` such as BKS24."""
-    return _records(lines, "substr(record, 1, 3) || substr(record, 12, 2)")
+    return _records(lines, HOT, layout)
 
 
-def csi_records(lines: DataFrame) -> DataFrame:
+def csi_records(lines: DataFrame, layout: Layout | None = None) -> DataFrame:
     """The non-blank CSI lines as stripped ``record`` text with a ``record_key`` such as CBR."""
-    return _records(lines, "substr(record, 1, 3)")
+    return _records(lines, CSI, layout)
 
 
 def pick_hot_records(lines: DataFrame, wanted: Column) -> DataFrame:
@@ -63,17 +68,17 @@ def family_of(first_key: str) -> Column:
     return F.expr(f"case {first_key} {families} else '{NO_FAMILY}' end")
 
 
+def first_lines(key: Column) -> dict[str, Column]:
+    """The line number of a CSI line that is a record at all, and of one that is either family's header."""
+    kinds = {"first_record": key != "", **{family: key.startswith(header) for family, header in FAMILY_HEADERS.items()}}
+    return {name: F.when(condition, F.col("line_no")) for name, condition in kinds.items()}
+
+
 def csi_families(lines: DataFrame, copy: Sequence[str] = COPY) -> DataFrame:
     """The ``family`` and line ``count`` of every copy of a CSI file, also of one with only blank lines."""
-    key = leading_chars("line", 3)
-    kinds = {"first_record": key != "", **{family: key == header for family, header in FAMILY_HEADERS.items()}}
-    # Comparing first line numbers keeps this a hash aggregation; picking the first text would sort.
-    firsts = lines.groupBy(*copy).agg(
-        F.count("*").alias("count"),
-        *(F.min(F.when(condition, F.col("line_no"))).alias(name) for name, condition in kinds.items()),
-    )
-    families = " ".join(f"when {family} then '{family}'" for family in FAMILY_HEADERS)
-    return firsts.selectExpr(*copy, f"case first_record {families} else '{NO_FAMILY}' end as family", "count")
+    firsts = (F.min(line_no).alias(name) for name, line_no in first_lines(leading_chars("line", 3)).items())
+    copies = lines.groupBy(*copy).agg(F.count("*").alias("count"), *firsts)
+    return copies.selectExpr(*copy, f"{FAMILY_BY_FIRST_LINES} as family", "count")
 
 
 def inventory(lines: DataFrame, output_group: str, copy: Sequence[str] = (*COPY, "folder")) -> DataFrame:
@@ -89,18 +94,14 @@ def file_sides(lines: DataFrame, output_group: str) -> DataFrame:
     return inventory(lines, output_group, COPY).groupBy("file_name").agg(*sides, F.sum("count").alias("count"))
 
 
-def reject_reason(output_group: str, layout: Layout) -> Column:
+def reject_reason(layout: Layout) -> Column:
     """Why a record cannot be compared: 'short' or 'unknown_key'; null if it can."""
-    return F.when(_is_short(output_group), "short").when(~layout.knows(), "unknown_key")
+    return F.when(layout.is_short(), "short").when(~layout.knows(), "unknown_key")
 
 
-def is_usable(output_group: str, layout: Layout) -> Column:
+def is_usable(layout: Layout) -> Column:
     """Whether a record has no `reject_reason`."""
-    return layout.knows() & ~_is_short(output_group)
-
-
-def _is_short(output_group: str) -> Column:
-    return F.expr(f"substr(record, {SHORT_LENGTHS[output_group] + 1}, 1) = ''")
+    return layout.knows() & ~layout.is_short()
 
 
 def store_sections(sectioned: DataFrame, lines: DataFrame, path: str) -> DataFrame:
@@ -112,6 +113,4 @@ def store_sections(sectioned: DataFrame, lines: DataFrame, path: str) -> DataFra
     if not table.exists():
         table.replace(sectioned)
         return table.read()
-    copies = lines.select(*COPY).distinct()
-    table.upsert(sectioned, cleared=copies)
-    return join_summary(table.read(), copies, COPY, "left_semi")
+    return table.upsert(sectioned, cleared=lines.select(*COPY).distinct())

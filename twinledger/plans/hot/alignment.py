@@ -4,19 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.functions.sides import NEW, OLD, SIDES, on_side
 from twinledger.operators.alignment import NEW_EXTRA, OLD_EXTRA, PAIR, forward_scan, is_pair, taken, with_item
 from twinledger.operators.line_order import LineOrder, Transform, by_file, group_count, tally
 from twinledger.operators.subsequence import common_length
-from twinledger.plans.files.records import HOT, hot_records, is_usable
+from twinledger.plans.files.records import hot_records, is_usable
 from twinledger.plans.hot.sections import SECTION, by_section, gather_pieces
 from twinledger.sources.layouts import Layout, hot_layout
 from twinledger.sources.tables import read_table
 
-KEY_LENGTH = 5
+# Stands between the key and the transaction code in a tag. XML cannot hold it, so no key in a layout has it.
+TAG_SEPARATOR = "\x1f"
 
 USABLE_ITEMS = "filter(items, item -> item.sign is not null)"
 
@@ -26,13 +27,18 @@ def record_sign(layout: Layout) -> Column:
 
     Records are alike if they agree in their key and, where their type has one, their transaction code.
     """
-    tag = F.concat_ws("", "record_key", layout.field("TRNC"))
-    return F.when(is_usable(HOT, layout), F.struct(tag.alias("tag"), layout.cancelled().alias("void")))
+    tag = F.concat_ws(TAG_SEPARATOR, "record_key", layout.field("TRNC"))
+    return F.when(is_usable(layout), F.struct(tag.alias("tag"), layout.cancelled().alias("void")))
+
+
+def key_in(tag: str) -> str:
+    """SQL for the record key in the tag of a `record_sign`."""
+    return f"substring_index({tag}, '{TAG_SEPARATOR}', 1)"
 
 
 def signed_pieces(lines: DataFrame, order: LineOrder, layout: Layout, keep: Sequence[str] = ()) -> DataFrame:
     """Pieces whose items have their `record_sign` as ``sign``."""
-    return gather_pieces(hot_records(lines).withColumn("sign", record_sign(layout)), order, ["sign", *keep])
+    return gather_pieces(hot_records(lines, layout).withColumn("sign", record_sign(layout)), order, ["sign", *keep])
 
 
 def comparable(pieces: DataFrame) -> DataFrame:
@@ -40,10 +46,10 @@ def comparable(pieces: DataFrame) -> DataFrame:
     return pieces.where("matched").withColumn("items", F.expr(USABLE_ITEMS))
 
 
-def scan_sections(pieces: DataFrame, order: LineOrder) -> DataFrame:
+def scan_sections(pieces: DataFrame, order: LineOrder, notable: str | None = None) -> DataFrame:
     """The `forward_scan` of each section, with the ``line_no``, ``sign`` and ``record_key`` taken."""
-    takes = with_item(forward_scan(pieces, order, [*SECTION, "matched"]), "line_no", "sign")
-    return takes.selectExpr("*", f"substr(sign.tag, 1, {KEY_LENGTH}) as record_key")
+    takes = with_item(forward_scan(pieces, order, [*SECTION, "matched"], notable), "line_no", "sign")
+    return takes.selectExpr("*", f"{key_in('sign.tag')} as record_key")
 
 
 def align_sequential(pieces: DataFrame, order: LineOrder) -> DataFrame:
@@ -64,8 +70,8 @@ def align_keyed(pieces: DataFrame, order: LineOrder) -> DataFrame:
         .agg(*(F.max(on_side(side, "line_no")).alias(f"{side}_line_no") for side in SIDES))
         .selectExpr(
             *section,
-            f"substr(tag, 1, {KEY_LENGTH}) as record_key",
-            f"substr(tag, {KEY_LENGTH + 1}) as trnc",
+            f"{key_in('tag')} as record_key",
+            f"substr(tag, length({key_in('tag')}) + 2) as trnc",
             "occurrence",
             f"""case when new_line_no is null then '{OLD_EXTRA}' when old_line_no is null then '{NEW_EXTRA}'
                 else '{PAIR}' end as status""",

@@ -18,7 +18,7 @@ from twinledger.functions.text import or_empty
 from twinledger.operators.alignment import is_leftover, is_pair
 from twinledger.operators.line_order import LineOrder, by_chosen_file, by_file, group_max, group_min
 from twinledger.plans.files.records import HOT, file_sides
-from twinledger.plans.hot.alignment import KEY_LENGTH, USABLE_ITEMS, comparable, scan_sections, signed_pieces
+from twinledger.plans.hot.alignment import USABLE_ITEMS, comparable, key_in, scan_sections, signed_pieces
 from twinledger.plans.hot.sections import SECTION, by_section
 from twinledger.sinks.workspace import checkpoint
 from twinledger.sources.layouts import Layout, hot_layout
@@ -97,20 +97,20 @@ def paired_records(pieces: DataFrame, order: LineOrder) -> DataFrame:
 def missing_sections(pieces: DataFrame, order: LineOrder, layout: Layout) -> DataFrame:
     """One finding for each section that the other side lacks."""
     lone = _with_spokesman(pieces.where("not matched"), order).where("spokesman is not null")
-    lone = lone.selectExpr("*", "spokesman.sign", f"substr(spokesman.sign.tag, 1, {KEY_LENGTH}) as record_key")
+    lone = lone.selectExpr("*", "spokesman.sign", f"{key_in('spokesman.sign.tag')} as record_key")
     return lone.select(*order.keys, *SECTION, as_row(_leftover_finding(layout)))
 
 
 def extra_records(pieces: DataFrame, order: LineOrder, layout: Layout) -> DataFrame:
     """One finding for each record that the forward scan leaves without a partner."""
-    extras = scan_sections(comparable(pieces), order).where(~is_pair())
+    extras = scan_sections(comparable(pieces), order, notable="false")
     return extras.select(*order.keys, *SECTION, "step", as_row(extra_finding(layout)))
 
 
 def field_differences(pieces: DataFrame, order: LineOrder, layout: Layout) -> DataFrame:
     """One finding for each field that differs between paired records."""
     line_numbers = (F.expr(f"{side}.line_no as {side}_line_no") for side in (OLD, NEW))
-    changed = paired_records(pieces, order).where(layout.may_differ())
+    changed = scan_sections(comparable(pieces), order, layout.may_differ()).where(is_pair())
     return changed.select(*order.keys, *SECTION, *line_numbers, F.inline(field_findings(layout)))
 
 
@@ -129,11 +129,10 @@ def _notable_takes(pieces: DataFrame, order: LineOrder, layout: Layout) -> DataF
     """
     pieces = _with_spokesman(pieces, order).where("matched or spokesman is not null")
     pieces = pieces.withColumn("items", F.expr(f"if(matched, {USABLE_ITEMS}, array(spokesman))"))
-    takes = scan_sections(pieces, order).withColumn("airline", _airline_claim(layout))
+    notable = f"{layout.may_differ()} or {one_of(key_in('old.sign.tag'), layout.keys_with('is_airline'))}"
+    takes = scan_sections(pieces, order, notable).withColumn("airline", _airline_claim(layout))
     findings = F.when(is_pair(), field_findings(layout)).otherwise(F.array(extra_finding(layout)))
-    return takes.where(~is_pair() | layout.may_differ() | F.isnotnull("airline")).select(
-        *order.keys, *SECTION, "line_no", "matched", "airline", findings.alias("findings")
-    )
+    return takes.select(*order.keys, *SECTION, "line_no", "matched", "airline", findings.alias("findings"))
 
 
 def all_findings(lines: DataFrame, order: LineOrder, layout: Layout) -> DataFrame:

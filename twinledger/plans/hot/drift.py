@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from twinledger.functions.sides import SIDES
 from twinledger.operators.line_order import LineOrder
 from twinledger.plans.hot.differences import compare_sections, paired_records
 from twinledger.plans.hot.signoff import FIELD
@@ -17,11 +18,12 @@ from twinledger.sinks.workspace import checkpoint
 from twinledger.sources.layouts import Layout, hot_layout
 from twinledger.sources.tables import read_table
 
-MAX_SHIFT = 16
-
 SHIFTED = "shifted"
 UNEXPLAINED = "values_differ"
 
+# A value of only blanks or zeros could be found almost anywhere, and says nothing about a shift.
+TELLING = "[^ 0]"
+
 
 def _reformatting(old: Column, new: Column) -> Column:
     """The name of a change of format that turns the old value into the new one, if there is one."""
@@ -47,10 +49,15 @@ def _reformatting(old: Column, new: Column) -> Column:
 
 
 def _differing_values(pieces: DataFrame, order: LineOrder, layout: Layout) -> DataFrame:
-    """A row for each differing value, with its ``rule`` and new record, and a row without one for each pair."""
+    """A row for each differing value, with its ``rule`` and both records.
+
+    Each pair also gets a row without a rule. If it differs at all, that names the telling fields which are ``steady``.
+    """
     entries = F.array_append(F.coalesce(layout.differences(), F.array()), F.lit(None))
-    values = paired_records(pieces, order).select("record_key", "new.record", F.inline(entries))
-    return values.withColumn("record", F.when(F.isnotnull("rule"), F.col("record")))
+    values = paired_records(pieces, order).select("record_key", "old", "new", F.inline(entries))
+    records = {f"{side}_record": F.when(F.isnotnull("rule"), F.col(f"{side}.record")) for side in SIDES}
+    steady = F.when(F.isnull("rule") & F.expr(layout.may_differ()), layout.unchanged_fields(TELLING))
+    return values.withColumns({**records, "steady": steady}).drop(*SIDES)
 
 
 def _count_explanations(values: DataFrame) -> DataFrame:
@@ -60,14 +67,14 @@ def _count_explanations(values: DataFrame) -> DataFrame:
     def explanation(drift: Column, shift: Column) -> Column:
         return F.struct(drift.alias("drift"), shift.alias("shift"))
 
-    def found_at(shift: Column) -> Column:
-        position = rule["position"] + shift
-        return (position > 0) & (F.rtrim(F.substring("record", position, rule["length"])) == F.rtrim(old))
+    def found_at(position: Column) -> Column:
+        """A place that had the value before is another field with the same content."""
+        was, now = (F.rtrim(F.substring(f"{side}_record", position, rule["length"])) for side in SIDES)
+        return (now == F.rtrim(old)) & (was != now)
 
-    # A value of only blanks or zeros could be found almost anywhere, and says nothing about a shift.
-    telling = old.rlike("[^ 0]")
-    shifts = F.filter(F.array_remove(F.sequence(F.lit(-MAX_SHIFT), F.lit(MAX_SHIFT)), 0), found_at)
-    moved = F.transform(F.when(telling, shifts).otherwise(F.array()), lambda shift: explanation(F.lit(SHIFTED), shift))
+    telling, first = old.rlike(TELLING), F.instr("new_record", F.rtrim(old))
+    places = F.when(telling & (first > 0), F.filter(F.sequence(first, F.length("new_record")), found_at))
+    moved = F.transform(places.otherwise(F.array()), lambda at: explanation(F.lit(SHIFTED), at - rule["position"]))
     in_place = F.array(*(explanation(drift, F.lit(0)) for drift in (F.lit(UNEXPLAINED), _reformatting(old, new))))
     return (
         values.select("*", "rule.field_name", telling.alias("telling"), F.inline(F.concat(in_place, moved)))
@@ -91,6 +98,28 @@ def _best_explanations(counts: DataFrame, min_share: float) -> DataFrame:
     )
 
 
+def _with_extents(fields: DataFrame) -> DataFrame:
+    """Add each field's ``shift``, and the ``growth`` that makes it reach its new neighbour.
+
+    A field with too little content to tell has moved with the one before it, unless that one has changed places.
+    """
+    along = Window.partitionBy("record_key").orderBy("position")
+    before, after = along.rowsBetween(Window.unboundedPreceding, -1), along.rowsBetween(0, Window.unboundedFollowing)
+    stays = F.col("conclusive") | (F.col("steady") >= F.col("enough"))
+    evident = F.when(F.col("best.drift") == SHIFTED, F.col("best.shift")).when(stays, 0)
+    place, evident_place = F.col("position") + F.col("shift"), F.col("position") + evident
+    fields = fields.withColumns(
+        {
+            "overtook": evident_place < F.last(evident_place, True).over(before),
+            "gap": F.coalesce(F.lead("position").over(along) - F.col("position") - F.col("length"), F.lit(0)),
+        }
+    )
+    inherited = F.when(F.last("overtook", True).over(along), F.first(evident, True).over(after))
+    fields = fields.withColumn("shift", F.coalesce(inherited.otherwise(F.last(evident, True).over(along)), F.lit(0)))
+    room = F.lead(place).over(Window.partitionBy("record_key").orderBy(place, "position")) - place
+    return fields.withColumn("growth", F.coalesce(room - F.col("gap") - F.col("length"), F.lit(0)))
+
+
 def infer_drift(
     lines: DataFrame, layout: Layout, min_support: int = 3, min_coverage: float = 0.01, min_share: float = 0.8
 ) -> DataFrame:
@@ -102,20 +131,15 @@ def infer_drift(
     """
     values = compare_sections(lines, layout, _differing_values)
     values = checkpoint(values.groupBy(*values.columns).count())
-    enough = F.greatest(F.col("count") * min_coverage, F.lit(min_support)).alias("enough")
-    thresholds = values.where("rule is null").select("record_key", enough)
+    pairs = values.where("rule is null")
+    enough = F.greatest(F.sum("count") * min_coverage, F.lit(min_support)).alias("enough")
+    thresholds = pairs.groupBy("record_key").agg(enough)
     counts = _count_explanations(values.where("rule is not null")).join(thresholds, "record_key")
+    steady = pairs.withColumn("field_name", F.explode("steady")).groupBy(*FIELD).agg(F.sum("count").alias("steady"))
+    fields = layout.compared_fields(lines.sparkSession).join(thresholds, "record_key")
+    fields = fields.join(_best_explanations(counts, min_share), list(FIELD), "left").join(steady, list(FIELD), "left")
 
-    # A field whose differences are too few to tell is taken to have moved with the one before it.
-    along = Window.partitionBy("record_key").orderBy("position")
-    evident = F.when(F.col("best.drift") == SHIFTED, F.col("best.shift")).when(F.col("conclusive"), 0)
-    shift, growth = F.col("shift"), F.col("growth")
-    fields = (
-        layout.compared_fields(lines.sparkSession)
-        .join(_best_explanations(counts, min_share), list(FIELD), "left")
-        .withColumn("shift", F.coalesce(F.last(evident, ignorenulls=True).over(along), F.lit(0)))
-        .withColumn("growth", F.coalesce(F.lead("shift").over(along), shift) - shift)
-    )
+    fields, shift, growth = _with_extents(fields), F.col("shift"), F.col("growth")
     verdict = F.when(growth > 0, "widened").when(growth < 0, "narrowed").when(shift != 0, SHIFTED)
     return fields.where(F.isnotnull("differences") | verdict.isNotNull()).select(
         *FIELD,
@@ -133,3 +157,8 @@ def infer_drift(
 def layout_drift_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer which HOT fields the new system moved, resized or reformatted, and propose their extent."""
     return infer_drift(read_table(spark, data_dir, "hot_lines"), hot_layout(spark, data_dir))
+
+
+def trial_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Infer the same for the HOT files of a trial build, which need not keep to the layout at all."""
+    return infer_drift(read_table(spark, data_dir, "hot_trial_lines"), hot_layout(spark, data_dir))

@@ -34,11 +34,11 @@ def _ended() -> Column:
 
 def check_control_totals(lines: DataFrame, order: LineOrder, layout: Layout) -> DataFrame:
     """The blocks of an agent and currency whose closing totals are absent or wrong."""
-    usable = is_usable(HOT, layout)
+    usable = is_usable(layout)
     amounts = {name: (key, field) for name, (key, field, _) in CONTROL_TOTALS.items()}
     amounts |= {f"stated_{name}": (TOTALS_RECORD, field) for name, (_, _, field) in CONTROL_TOTALS.items()}
     header = F.expr(f"if({AGENT_CODE} is null, null, struct(line_no as block_line_no, {AGENT_CODE} as agent_code))")
-    rows = hot_records(lines).select(
+    rows = hot_records(lines, layout).select(
         *COPY,
         "line_no",
         _ended(),

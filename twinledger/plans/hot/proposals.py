@@ -21,8 +21,7 @@ from twinledger.sources.tables import read_table
 
 
 def differences_by_layout(lines: DataFrame, order: LineOrder, layouts: Mapping[str, Layout]) -> DataFrame:
-    """The field findings under each named ``layout``. Sections do not depend on it and are found once."""
-    signs = {f"{name}_sign": record_sign(layout) for name, layout in layouts.items()}
+    """The field findings under each named ``layout``. Sections are found once, by the first one's keys."""
     readings = ", ".join(
         f"'{name}', transform(items, item -> struct(item.line_no, item.{name}_sign as sign, item.record))"
         for name in layouts
@@ -34,8 +33,11 @@ def differences_by_layout(lines: DataFrame, order: LineOrder, layouts: Mapping[s
         read = pieces.selectExpr(*section, f"explode(map({readings})) as (layout, items)")
         return paired_records(read, replace(part, keys=(*part.keys, "layout"))).select("layout", F.inline(found))
 
-    records = hot_records(order.place(lines)).withColumns(signs)
-    return by_section(gather_pieces(records, order, ["record", *signs]), order, compare)
+    records = hot_records(order.place(lines))
+    for name, layout in reversed(layouts.items()):
+        keyed = records.withColumn("record_key", F.expr(layout.record_key))
+        records = keyed.withColumn(f"{name}_sign", record_sign(layout))
+    return by_section(gather_pieces(records, order, ["record", *(f"{name}_sign" for name in layouts)]), order, compare)
 
 
 def layout_change_impact(spark: SparkSession, data_dir: str, proposal: str = "hot_next") -> DataFrame:

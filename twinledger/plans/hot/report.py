@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from twinledger.plans.files.catalog import DEFAULT_ROOTS, Roots, select_hot_outputs
 from twinledger.plans.files.publish import FileReport
-from twinledger.plans.files.quarantine import hot_rejects
 from twinledger.plans.files.records import HOT
 from twinledger.plans.hot.differences import all_findings
 from twinledger.scope import EVERYTHING, Scope
@@ -18,7 +17,6 @@ HOT_REPORT = FileReport(
     load_layout=hot_layout,
     select_outputs=select_hot_outputs,
     compare=all_findings,
-    find_rejects=hot_rejects,
     sort_by=("file_name", "agent_code", "document_number", "record_key", "field_name"),
 )
 
@@ -29,10 +27,12 @@ def hot_diff_report(
     out_dir: str | None = None,
     scope: Scope = EVERYTHING,
     roots: Roots = DEFAULT_ROOTS,
+    baseline: str | None = None,
 ) -> DataFrame:
     """Compare each market and day's HOT files with their baselines, and write the reports.
 
     A row is a missing file, a missing section, an extra record or a differing field. Records that
     cannot be compared go to the quarantine table, and a listed file that neither side has is ignored.
+    ``baseline`` is the table of `baseline_promotion`, to compare with instead of the old system's files.
     """
-    return HOT_REPORT.publish(spark, data_dir, output_folder(spark, out_dir), scope, roots)
+    return HOT_REPORT.publish(spark, data_dir, output_folder(spark, out_dir), scope, roots, baseline=baseline)

@@ -12,7 +12,7 @@ from twinledger.functions.money import from_cents, or_zero, total
 from twinledger.functions.sql import one_of
 from twinledger.functions.text import chars, number
 from twinledger.operators.line_order import LineOrder, by_file, first_set
-from twinledger.plans.files.records import COPY, HOT, hot_records, is_usable
+from twinledger.plans.files.records import COPY, hot_records, is_usable
 from twinledger.plans.hot.sections import KIND, SECTION, gather_pieces, summarise_sections
 from twinledger.sinks.stored_table import store
 from twinledger.sinks.workspace import output_folder
@@ -44,13 +44,13 @@ AMOUNTS = {
 def _ticket_pieces(lines: DataFrame, order: LineOrder, layout: Layout) -> DataFrame:
     """Pieces with their first `TEXTS` and their `AMOUNTS` in cents. Other records are not shuffled."""
     wanted = one_of("record_key", sorted({key for key, _ in (TEXTS | AMOUNTS).values()}))
-    records = hot_records(lines).where(f"{wanted} or {KIND} is not null")
+    records = hot_records(lines, layout).where(f"{wanted} or {KIND} is not null")
 
     values = {name: layout.field(field, key) for name, (key, field) in TEXTS.items()}
     for name, (key, fields) in AMOUNTS.items():
         values[name] = reduce(add, (or_zero(number(layout.field(field, key))) for field in fields))
     values["card_amount"] = F.when(layout.field("FPTP").startswith(CARD_PAYMENT), values["card_amount"])
-    records = records.withColumn("usable", is_usable(HOT, layout))
+    records = records.withColumn("usable", is_usable(layout))
     records = records.withColumns({name: F.when(F.col("usable"), value) for name, value in values.items()})
     return gather_pieces(records, order, list(values)).selectExpr(
         "*",
@@ -103,5 +103,5 @@ def hot_ticket_table(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def hot_decode_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut every HOT record of a known type into its fields, without any shuffle."""
     layout = hot_layout(spark, data_dir)
-    records = hot_records(read_table(spark, data_dir, "hot_lines")).where(layout.knows())
+    records = hot_records(read_table(spark, data_dir, "hot_lines"), layout).where(layout.knows())
     return records.select(*COPY, "line_no", "record_key", layout.values().alias("field_values"))

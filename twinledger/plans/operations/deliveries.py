@@ -1,0 +1,101 @@
+"""Taking in each day's output of the two systems, and comparing it without touching the earlier days.
+
+A delivery is a folder with the day's rows of the output catalog, in files named ``*.parquet``, and up to four trees of
+text files: ``hot/old``, ``hot/new``, ``csi/old`` and ``csi/new``. Each file lies in its tree under the full path that
+it had on its system. A folder named ``%2F`` stands for a doubled slash in that path.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from twinledger.concurrency import together
+from twinledger.functions.sides import NEW, OLD, SIDES, is_side
+from twinledger.functions.text import with_record
+from twinledger.plans.csi.report import CSI_REPORT
+from twinledger.plans.files.catalog import DEFAULT_ROOTS, LISTING, Roots, find_copies, lines_near, with_listing
+from twinledger.plans.files.publish import FileReport
+from twinledger.plans.files.records import LINE_TABLES, inventory
+from twinledger.plans.hot.report import HOT_REPORT
+from twinledger.scope import EVERYTHING, Scope
+from twinledger.sinks.workspace import checkpoint, exists, short_lived_scratch
+from twinledger.sources.schemas import SCHEMAS
+from twinledger.sources.tables import import_table, read_table
+from twinledger.sources.text_files import TextFile, list_tree, read_text_files
+
+CATALOG = "opr_report_log"
+EXTRA_SLASH = "%2F"
+FILE_REPORTS = {"hot": HOT_REPORT, "csi": CSI_REPORT}
+
+
+def import_deliveries(
+    spark: SparkSession, deliveries: Sequence[str], data_dir: str, out_dir: str, roots: Roots = DEFAULT_ROOTS
+) -> Scope:
+    """Add deliveries to the tables of a data folder, write the HOT and CSI reports of their days, and return these.
+
+    The data folder needs ``layout_files`` and ``ref_setup``. Files are stored before the catalog rows that announce
+    them, so a stream that follows the catalog finds them. An import that has stopped is simply started again.
+    """
+    catalog = spark.read.schema(SCHEMAS[CATALOG]).parquet(*(f"{folder}/*.parquet" for folder in deliveries))
+    days = Scope(days=tuple(sorted(with_listing(catalog).agg(F.collect_set("run_date")).first()[0])))
+    for report in FILE_REPORTS.values():
+        report.load_layout(spark, data_dir)
+
+    @short_lived_scratch(spark)
+    def add_files(kind: str) -> None:
+        lines = read_text_files(spark, _delivered_files(spark, deliveries, kind))
+        import_table(lines, data_dir, LINE_TABLES[FILE_REPORTS[kind].output_group])
+
+    @short_lived_scratch(spark)
+    def compare(kind: str) -> None:
+        FILE_REPORTS[kind].publish(spark, data_dir, out_dir, days, roots)
+
+    together(spark, **{kind: partial(add_files, kind) for kind in FILE_REPORTS})
+    import_table(catalog, data_dir, CATALOG)
+    together(spark, **{kind: partial(compare, kind) for kind in FILE_REPORTS})
+    return days
+
+
+def delivery_summary(
+    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING, roots: Roots = DEFAULT_ROOTS
+) -> DataFrame:
+    """For each listed HOT and CSI file: its catalog rows, the size of both copies, and their differences.
+
+    The sizes are null for a copy that is absent.
+    """
+    steps = {kind: partial(_summarise, report, spark, data_dir, scope, roots) for kind, report in FILE_REPORTS.items()}
+    files = DataFrame.unionByName(*together(spark, **steps).values())
+    listing = ["output_group", *LISTING]
+    catalog = with_listing(read_table(spark, data_dir, CATALOG).where(scope.covers(moment="create_date")))
+    listings = catalog.groupBy(*listing).agg(F.count("*").alias("listings"))
+    sizes = (f"{side}_{size}" for size in ("records", "characters") for side in SIDES)
+    return files.join(listings, listing).select(*listing, "listings", *sizes, "differences")
+
+
+def _delivered_files(spark: SparkSession, deliveries: Sequence[str], kind: str) -> list[TextFile]:
+    """The files of one kind. Of one that is in several deliveries, the last counts."""
+    files = {}
+    for root, side in ((f"{delivery}/{kind}/{side}", side) for delivery in deliveries for side in SIDES):
+        for file in list_tree(spark, root, side, stands_for="") if exists(spark, root) else ():
+            folder = "/".join("" if part == EXTRA_SLASH else part for part in file.folder.split("/"))
+            files[side, folder, file.file_name] = file._replace(folder=folder)
+    return list(files.values())
+
+
+def _summarise(report: FileReport, spark: SparkSession, data_dir: str, scope: Scope, roots: Roots) -> DataFrame:
+    outputs = checkpoint(report.select_outputs(spark, data_dir, scope))
+    lines = lines_near(outputs, data_dir, report.output_group, roots)
+    copies = checkpoint(find_copies(outputs, inventory(lines, report.output_group), LISTING, roots))
+    found = report.differences(lines, copies, LISTING, report.load_layout(spark, data_dir))
+    rows = outputs.join(found.groupBy(*LISTING).agg(F.count("*").alias("differences")), list(LISTING), "left").fillna(0)
+
+    sizes = with_record(lines).groupBy("side", F.concat("folder", "file_name").alias("copy_path"))
+    sizes = checkpoint(sizes.agg(F.expr("count_if(record != '') as records"), F.expr("sum(length(record)) as length")))
+    for side, path in ((OLD, roots.baseline_path("path")), (NEW, F.col("path"))):
+        own = sizes.where(is_side(side)).drop("side").toDF("copy_path", f"{side}_records", f"{side}_characters")
+        rows = rows.withColumn("copy_path", path).join(own, "copy_path", "left")
+    return rows.withColumn("output_group", F.lit(report.output_group))

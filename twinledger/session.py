@@ -28,6 +28,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next operator a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skip the partitions that a join cannot match even where its other side is too large to broadcast.
+    "spark.sql.optimizer.dynamicPartitionPruning.reuseBroadcastOnly": "false",
     # The JVM never compiles a longer method, so generated code of that size would be interpreted.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A file comparison generates more classes than the default cache holds, and would compile them again.

@@ -8,6 +8,7 @@ import sys
 from typing import NamedTuple
 from xml.etree import ElementTree
 
+import pyarrow as pa
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -82,26 +83,44 @@ class Field(NamedTuple):
     group_end: bool
 
 
-def parse_layout(xml_text: str) -> list[list[Field]]:
-    """The fields of each record type, in document order. Raises `LayoutError` if it is invalid."""
-    try:
-        root = ElementTree.fromstring(xml_text)
-    except (ElementTree.ParseError, ValueError) as error:
-        raise LayoutError(f"not well-formed XML: {error}") from error
-    _check(root, "file")
-    return [
+class ParsedLayout(NamedTuple):
+    """Where the second part of a record's key stands, if it has one, and the fields of each record type."""
+
+    key_position: int
+    key_length: int
+    record_types: list[list[Field]]
+
+
+def parse_layout(xml_text: str) -> ParsedLayout:
+    """A layout, with everything in document order. Raises `LayoutError` if it is invalid."""
+    root = _valid_tree(xml_text)
+    record_types = [
         [_field(record_format, content, element) for element in content.iter("element")]
         for record_format in root.iter("format")
         for content in record_format.iter("content")
     ]
+    return ParsedLayout(int(root.get("contentnameposition")), int(root.get("length")), record_types)
 
 
-def inspect_layout(xml_text: str) -> tuple[str | None, list[list[Field]] | None]:
-    """Either the problem with a layout or its record types."""
+def check_layouts(xml_texts: pa.Array) -> pa.Array:
+    """For a batch of layouts, either the ``problem`` of each or its ``document`` without prolog and comments."""
+
+    def check(xml_text):
+        try:
+            return None, ElementTree.tostring(_valid_tree(xml_text), "unicode")
+        except LayoutError as error:
+            return str(error), None
+
+    return pa.array(map(check, xml_texts.to_pylist()), pa.struct({"problem": pa.string(), "document": pa.string()}))
+
+
+def _valid_tree(xml_text: str) -> ElementTree.Element:
     try:
-        return None, parse_layout(xml_text)
-    except LayoutError as error:
-        return str(error), None
+        root = ElementTree.fromstring(xml_text)
+    except (ElementTree.ParseError, ValueError) as error:
+        raise LayoutError(f"not well-formed XML: {error}") from error
+    _check(root, "file")
+    return root
 
 
 def _check(node: ElementTree.Element, expected: str | None) -> None:
@@ -116,7 +135,8 @@ def _check(node: ElementTree.Element, expected: str | None) -> None:
             raise LayoutError(f"<{node.tag}> has the unknown attribute {name}")
         if not _is_of_kind(value.strip(XML_WHITE_SPACE), kind):
             raise LayoutError(f"{name}={value!r} of <{node.tag}> is not a valid {kind.__name__}")
-    if any((text or "").strip(XML_WHITE_SPACE) for text in (node.text, *(child.tail for child in node))):
+    allowed = XML_WHITE_SPACE if rule.child else ""
+    if any((text or "").strip(allowed) for text in (node.text, *(child.tail for child in node))):
         raise LayoutError(f"<{node.tag}> holds text")
     if rule.child and (len(node) == 0 or (len(node) > 1 and not rule.repeated)):
         wanted = "at least" if rule.repeated else "exactly"

@@ -8,17 +8,18 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.functions.sides import SIDES
 from twinledger.functions.sql import literal, one_of
-from twinledger.sources.layout_xml import Field, LayoutError, parse_layout
+from twinledger.sources.layout_xml import Field, LayoutError, ParsedLayout, parse_layout
 from twinledger.sources.tables import read_table
 
 CANCELLED = "CANX"
+KEY_PREFIX_LENGTH = 3
 
 RULE_SCHEMA = {
     "field_name": "string",
@@ -31,6 +32,12 @@ RULE_SCHEMA = {
 }
 
 
+def record_key(position: int, length: int) -> str:
+    """SQL for the key of a ``record``: its prefix and, if ``position`` is positive, the characters from there."""
+    prefix = f"substr(record, 1, {KEY_PREFIX_LENGTH})"
+    return f"{prefix} || substr(record, {position}, {length})" if position > 0 else prefix
+
+
 class Layout:
     """Expressions over rows of ``record`` text, each read by its own record type.
 
@@ -39,12 +46,13 @@ class Layout:
     type, ``old.record`` and ``new.record``.
     """
 
-    def __init__(self, record_types: list[list[Field]], format_name: str | None = None):
-        self._record_types = record_types
+    def __init__(self, parsed: ParsedLayout, format_name: str | None = None):
+        self._parsed = parsed
+        self.record_key = record_key(parsed.key_position, parsed.key_length)
         self._type = "record_key" if format_name else "family || '/' || record_key"
         self._types = {
             fields[0].record_key if format_name else f"{fields[0].format_name}/{fields[0].record_key}": fields
-            for fields in record_types
+            for fields in parsed.record_types
             if format_name in (None, fields[0].format_name)
         }
         if not self._types:
@@ -52,12 +60,24 @@ class Layout:
 
     def in_format(self, format_name: str) -> Layout:
         """The same layout, reading every record by one of its formats."""
-        return Layout(self._record_types, format_name)
+        return Layout(self._parsed, format_name)
 
     def knows(self) -> Column:
         """Whether the layout has the record's type."""
         return F.expr(one_of(self._type, self._types))
 
+    def knows_in_all(self, format_names: Collection[str]) -> Column:
+        """Whether each of the formats has a type with the record's key."""
+        formats = defaultdict(set)
+        for field, *_ in self._parsed.record_types:
+            formats[field.record_key].add(field.format_name)
+        return F.expr(one_of("record_key", (key for key in formats if formats[key].issuperset(format_names))))
+
+    def is_short(self) -> Column:
+        """Whether the record ends too soon after its key to have any content."""
+        limit = KEY_PREFIX_LENGTH + self._parsed.key_position + self._parsed.key_length
+        return F.expr(f"substr(record, {max(limit, 0) + 1}, 1) = ''")
+
     def type_is(self, flag: str) -> Column:
         """A flag of the record's type: ``check_canx``, ``in_group`` or ``group_end``."""
         return F.expr(one_of(self._type, (key for key, fields in self._types.items() if getattr(fields[0], flag))))
@@ -96,9 +116,15 @@ class Layout:
         types = spark.range(1, numPartitions=1).selectExpr(f"explode({self._rules()}) as (record_key, rules)")
         return types.select("record_key", F.inline("rules"))
 
-    def may_differ(self) -> Column:
-        """A quick test that the records of a pair differ anywhere that some type has a compared field."""
-        return F.expr(self._may_differ())
+    def may_differ(self) -> str:
+        """SQL for a quick test that the records of a pair differ anywhere that some type has a compared field."""
+        spans = _compared_spans(field for fields in self._types.values() for field in fields)
+        tests = (f"substr(old.record, {at}, {end - at}) != substr(new.record, {at}, {end - at})" for at, end in spans)
+        return " or ".join(tests) or "false"
+
+    def keys_with(self, flag: str) -> list[str]:
+        """The keys of the record types that have a field with a flag such as ``is_airline``."""
+        return sorted({field.record_key for fields in self._types.values() for field in fields if getattr(field, flag)})
 
     def differences(self, described: str = "it") -> Column:
         """An array of the fields in which the records of a pair differ; null or empty if none.
@@ -109,12 +135,13 @@ class Layout:
         old_value, new_value = (f"substr({side}.record, rule.position, rule.length)" for side in SIDES)
         differing = f"""transform(filter({self._rules()}[{self._type}], rule -> {old_value} != {new_value}),
             rule -> named_struct('rule', rule, 'old_value', {old_value}, 'new_value', {new_value}))"""
-        return F.expr(f"if({self._may_differ()}, transform({differing}, it -> {described}), null)")
+        return F.expr(f"if({self.may_differ()}, transform({differing}, it -> {described}), null)")
 
-    def _may_differ(self) -> str:
-        spans = _compared_spans(field for fields in self._types.values() for field in fields)
-        tests = (f"substr(old.record, {at}, {end - at}) != substr(new.record, {at}, {end - at})" for at, end in spans)
-        return " or ".join(tests) or "false"
+    def unchanged_fields(self, pattern: str) -> Column:
+        """The names of the fields in which the records of a pair agree, and whose value holds the pattern."""
+        old_value, new_value = (f"substr({side}.record, rule.position, rule.length)" for side in SIDES)
+        agree = f"{old_value} = {new_value} and {old_value} rlike {literal(pattern)}"
+        return F.expr(f"filter({self._rules()}[{self._type}], rule -> {agree}).field_name")
 
     def _first_field(self, wanted: Callable[[Field], bool], record: str = "record") -> Column:
         def cut(fields: list[Field]) -> str | None:

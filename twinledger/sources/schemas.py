@@ -33,6 +33,7 @@ LINES = "file_name string, side string, folder string, line_no bigint, line stri
 
 SCHEMAS = {
     "hot_lines": LINES,
+    "hot_trial_lines": LINES,
     "csi_lines": LINES,
     "layout_files": "layout_name string, xml_text string",
     "opr_report_log": """

@@ -1,4 +1,7 @@
-"""Input tables: Parquet files or folders named ``<table>.parquet`` in one data folder."""
+"""Input tables: Parquet files or folders named ``<table>.parquet`` in one data folder.
+
+Imports append to the tables that only grow. Files and snapshots replace earlier ones, and go to ``<table>.imports``.
+"""
 
 from __future__ import annotations
 
@@ -6,21 +9,79 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from twinledger.sinks.workspace import is_file
-from twinledger.sources.schemas import SCHEMAS
+from twinledger.functions.sql import one_of
+from twinledger.operators.increments import not_yet_stored
+from twinledger.operators.lookup import join_summary
+from twinledger.sinks.stored_table import StoredTable
+from twinledger.sinks.workspace import checkpoint, exists, is_file, make_folder
+from twinledger.sources.line_store import FILE, LineStore
+from twinledger.sources.schemas import LINES, SCHEMAS
 
 # Stateful streams run without adaptive execution. Bounding a batch bounds what a hot key gives one task.
 BYTES_PER_BATCH = 4 << 30
 
+# The tables that only grow, each with a column that rises as they do.
+GROWING = {
+    "opr_report_log": "create_date",
+    "bsd_ticket": "inputfile_log_seq",
+    "sta_billing": "bill_period",
+    "opr_status_change": "change_seq",
+}
+
+# Up to this many folders are picked by a filter, which skips row groups and partitions, and more by a join,
+# which skips partitions.
+MAX_LISTED_FOLDERS = 2000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table, read with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """An input table, read with its declared schema.
 
+    Whoever reads lines this way knows a file by its name and side. So that two files are never mixed, this raises
+    ``ValueError`` if imported files share these; `read_lines` is for jobs that go by the folder too.
+    """
+    imports = f"{data_dir}/{name}.imports"
+    if SCHEMAS[name] == LINES:
+        _refuse_namesakes(LineStore(spark, imports))
+        return read_lines(spark, data_dir, name)
+    snapshot = StoredTable(spark, imports)
+    return snapshot.read() if snapshot.exists() else _plain(spark, data_dir, name)
 
-def create_table(rows: DataFrame, data_dir: str, name: str) -> None:
-    """Write an input table. Fails if the data folder already has one of that name."""
-    rows.to(StructType.fromDDL(SCHEMAS[name])).write.parquet(f"{data_dir}/{name}.parquet")
+
+def read_lines(spark: SparkSession, data_dir: str, name: str, folders: DataFrame | None = None) -> DataFrame:
+    """A table of lines, or just the part of it that lies in the distinct values of ``folders``."""
+    imported = LineStore(spark, f"{data_dir}/{name}.imports")
+    if not imported.index.exists():
+        lines = _plain(spark, data_dir, name)
+    else:
+        lines = imported.read(folders)
+        if exists(spark, f"{data_dir}/{name}.parquet"):
+            earlier = join_summary(_plain(spark, data_dir, name), imported.index.read(), FILE, "left_anti")
+            lines = lines.unionByName(earlier)
+    if folders is None:
+        return lines
+    listed = folders.take(MAX_LISTED_FOLDERS + 1)
+    if len(listed) <= MAX_LISTED_FOLDERS:
+        return lines.where(one_of("folder", (row.folder for row in listed)))
+    # Spark prunes partitions by a join only if the other side has a filter.
+    return lines.join(checkpoint(folders).where(F.col("folder").endswith("/")), "folder", "left_semi")
+
+
+def import_table(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Add to an input table, or start it. Repeating an import changes nothing, and no earlier data is rewritten.
+
+    Lines replace the files of the same side and path. Of a `GROWING` table the rows that it does not have yet are
+    appended, so an import must hold all rows for each value of the rising column. Other tables are replaced whole.
+    """
+    spark, path = rows.sparkSession, f"{data_dir}/{name}"
+    rows = rows.to(StructType.fromDDL(SCHEMAS[name]))
+    if SCHEMAS[name] == LINES:
+        LineStore(spark, f"{path}.imports").add(rows)
+    elif name in GROWING:
+        make_folder(spark, f"{path}.parquet")
+        fresh = not_yet_stored(rows, _plain(spark, data_dir, name), GROWING[name])
+        fresh.hint("rebalance").write.parquet(f"{path}.parquet", mode="append")
+    else:
+        StoredTable(spark, f"{path}.imports").replace(rows)
 
 
 def stream_table(
@@ -45,3 +106,18 @@ def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: i
 def part_of(stacked: DataFrame, *source_tables: str) -> DataFrame:
     """The rows that came from the named tables, out of ``sta_billing`` or ``ref_setup``."""
     return stacked.where(F.col("source_table").isin(*source_tables))
+
+
+def _plain(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def _refuse_namesakes(imported: LineStore) -> None:
+    if not imported.index.exists():
+        return
+    folders = imported.index.read().groupBy("file_name", "side").agg(F.min("folder"), F.max("folder"), F.count("*"))
+    if clash := folders.toDF("name", "side", "one", "other", "files").where("files > 1").first():
+        raise ValueError(
+            f"the {clash.side} file {clash.name} is both in {clash.one} and in {clash.other}; "
+            "only the jobs that work from the output catalog can tell them apart"
+        )

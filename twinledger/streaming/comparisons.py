@@ -6,26 +6,31 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from twinledger.functions.money import total
 from twinledger.functions.sides import NEW, OLD, SIDES, is_side, on_side, signed
 from twinledger.plans.balance.report import COMPARED, is_reported, measure_diff, measure_differs
-from twinledger.plans.balance.tickets import PAIR, pair_tickets
+from twinledger.plans.balance.tickets import FILE_KEYS, LOAD, PAIR, TICKET_KEYS, pair_tickets, ticket_loads
 from twinledger.plans.billing.breaks import with_codes
 from twinledger.plans.billing.reports import MARKET_PERIOD
-from twinledger.plans.files.catalog import DEFAULT_ROOTS, Roots, compare_copies, find_copies, hot_outputs, near_outputs
+from twinledger.plans.files.catalog import (
+    DEFAULT_ROOTS,
+    LISTING,
+    Roots,
+    compare_copies,
+    find_copies,
+    hot_outputs,
+    lines_near,
+)
 from twinledger.plans.files.records import HOT, inventory
 from twinledger.plans.hot.differences import all_findings, is_unexplained
-from twinledger.scope import MARKET_DAY
 from twinledger.sinks.stored_table import StoredTable
 from twinledger.sinks.workspace import checkpoint, output_folder, short_lived_scratch
 from twinledger.sources.layouts import hot_layout
 from twinledger.sources.schemas import TICKET_MEASURES
 from twinledger.sources.tables import part_of, read_table
 from twinledger.streaming.follow import CATCH_UP, Pace, keep_current
-
-LISTING = (*MARKET_DAY, "path")
+from twinledger.streaming.watch import Watch
 
 
 def stream_settlement_totals(
@@ -43,8 +48,8 @@ def stream_settlement_totals(
     return keep_current(totals, running, totals.upsert, pace)
 
 
-def ticket_differences(tickets: DataFrame, loads: DataFrame) -> DataFrame:
-    """One short row for each pair of the balance report; ``tickets`` may be a stream."""
+def ticket_differences(loads: DataFrame, tickets: DataFrame) -> DataFrame:
+    """One short row for each pair of the balance report, with the input file that it came from."""
     differing = " + ".join(f"int({measure_differs(name)})" for name in TICKET_MEASURES)
     pairs = pair_tickets(tickets, loads, COMPARED, COMPARED).where(is_reported())
     return pairs.selectExpr(
@@ -54,28 +59,28 @@ def ticket_differences(tickets: DataFrame, loads: DataFrame) -> DataFrame:
         "doc_num",
         f"{differing} as measures_differing",
         f"{measure_diff('bal_pay')} as bal_pay_diff",
+        *FILE_KEYS,
     )
 
 
 def stream_ticket_differences(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Append each balance difference to a table as soon as both versions of the ticket have arrived.
+    """Add each balance difference to a table as soon as both versions of the ticket have been loaded.
 
-    Tickets wait for their counterparts in the state of a join of two streams. A load must be logged
-    as complete before its tickets are delivered, or they are passed over.
+    Tickets wait in a stored table for their counterparts, and for their loads to be logged as complete.
+    A batch reads back only the range of loads whose input files it concerns.
     """
-    path = f"{output_folder(spark, out_dir)}/tables/live_ticket_differences"
-
-    def differences() -> DataFrame:
-        loads = read_table(spark, data_dir, "opr_inputfile_log")
-        return ticket_differences(pace.read(spark, data_dir, "bsd_ticket"), loads)
-
-    def writer() -> DataStreamWriter:
-        return differences().writeStream.format("parquet").option("path", f"{path}/rows")
-
-    pace.run_afresh(writer, f"{path}/progress")
-    return spark.read.schema(differences().schema).parquet(f"{path}/rows")
+    folder = f"{output_folder(spark, out_dir)}/tables"
+    watch = Watch(
+        subject=LOAD,
+        states=StoredTable(spark, f"{folder}/live_tickets", key=[*LOAD, "trans_seq"]),
+        results=StoredTable(spark, f"{folder}/live_ticket_differences", key=FILE_KEYS),
+        read_members=lambda: ticket_loads(read_table(spark, data_dir, "opr_inputfile_log")).dropna(subset=FILE_KEYS),
+        judge=ticket_differences,
+    )
+    tickets = pace.read(spark, data_dir, "bsd_ticket").select(*watch.states.key, *TICKET_KEYS, *COMPARED)
+    return watch.follow(tickets, pace).drop(*FILE_KEYS)
 
 
 def file_results(announced: DataFrame, copies: DataFrame, differences: DataFrame) -> DataFrame:
@@ -107,7 +112,7 @@ def stream_hot_file_results(
     @short_lived_scratch(spark)
     def apply(announced: DataFrame) -> None:
         announced = checkpoint(announced, spark)
-        lines = near_outputs(read_table(spark, data_dir, "hot_lines"), announced, roots)
+        lines = lines_near(announced, data_dir, HOT, roots)
         copies = checkpoint(find_copies(announced, inventory(lines, HOT), LISTING, roots))
         differences = reports.upsert(compare_copies(lines, copies, LISTING, partial(all_findings, layout=layout)))
         results.upsert(file_results(announced, copies, differences))

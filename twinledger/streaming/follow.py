@@ -1,14 +1,14 @@
 """Running a stream whose result is a stored table.
 
 None of the streams has a watermark: a status change or a ticket counts however late it comes. Their
-state is one small row per load, job, total or ticket, and lives in the stream's checkpoint.
+state is one small row per load, job or total, and lives in the stream's checkpoint.
 """
 
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -41,13 +41,12 @@ class Pace:
         finally:
             query.stop()
 
-    def run_afresh(self, build: Callable[[], DataStreamWriter], progress_dir: str) -> None:
-        """`run` for a stream that joins a growing table, whose files Spark lists only when it is built."""
-        while True:
-            replace(self, every=None).run(build(), progress_dir)
-            if not self.every:
-                return
+    def turns(self) -> Iterator[None]:
+        """One turn, or turns without end at this pace, for work that must also be done while a stream is idle."""
+        yield
+        while self.every:
             time.sleep(self.every)
+            yield
 
 
 CATCH_UP = Pace()

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinledger.functions.time import hours
-from twinledger.operators.lookup import join_summary
+from twinledger.functions.time import hours, local_time
 from twinledger.plans.operations.job_feed import latest_changes
 from twinledger.plans.operations.status import (
     ALLOWED_HOURS,
@@ -23,27 +22,33 @@ from twinledger.scope import MARKET_DAY
 from twinledger.sinks.stored_table import StoredTable
 from twinledger.sinks.workspace import output_folder
 from twinledger.sources.tables import read_table
-from twinledger.streaming.follow import CATCH_UP, Pace, keep_current
+from twinledger.streaming.follow import CATCH_UP, Pace
+from twinledger.streaming.watch import Watch
 
 GATE = (*MARKET_DAY, "stage")
+LOAD_NUMBER = "inputfile_log_seq"
 
 
 def stream_inputfile_status(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each market and day's counts of input files current as their statuses change."""
+    """Keep each market and day's counts of input files current as their statuses change.
+
+    A change counts as soon as its load is logged, whichever of the two came first.
+    """
     folder = f"{output_folder(spark, out_dir)}/tables"
-    statuses = StoredTable(spark, f"{folder}/live_load_statuses", key=["inputfile_log_seq"])
-    counts = StoredTable(spark, f"{folder}/live_inputfile_status", key=MARKET_DAY)
 
-    def apply(changed: DataFrame) -> None:
-        loads = watched_loads(read_table(spark, data_dir, "opr_inputfile_log"))
-        touched = loads.join(statuses.upsert(changed), "inputfile_log_seq", "left_semi").select(*MARKET_DAY)
-        loads = join_summary(loads, touched.distinct(), MARKET_DAY, "left_semi")
-        counts.upsert(count_outcomes(loads.join(statuses.read(), "inputfile_log_seq"), "status", FILE_OUTCOMES))
+    def read_loads() -> DataFrame:
+        return watched_loads(read_table(spark, data_dir, "opr_inputfile_log")).select(*MARKET_DAY, LOAD_NUMBER)
 
-    changes = pace.read(spark, data_dir, "opr_status_change")
-    return keep_current(counts, latest_changes(changes, "inputfile_log_seq"), apply, pace)
+    watch = Watch(
+        subject=(LOAD_NUMBER,),
+        states=StoredTable(spark, f"{folder}/live_load_statuses", key=[LOAD_NUMBER]),
+        results=StoredTable(spark, f"{folder}/live_inputfile_status", key=MARKET_DAY),
+        read_members=read_loads,
+        judge=lambda loads, statuses: count_outcomes(loads.join(statuses, LOAD_NUMBER), "status", FILE_OUTCOMES),
+    )
+    return watch.follow(latest_changes(pace.read(spark, data_dir, "opr_status_change"), LOAD_NUMBER), pace)
 
 
 def judge_gates(jobs: DataFrame, statuses: DataFrame) -> DataFrame:
@@ -63,37 +68,35 @@ def stream_job_gate(
 ) -> DataFrame:
     """Keep a gate for each market, day and stage that opens when its last job has finished."""
     folder = f"{output_folder(spark, out_dir)}/tables"
-    statuses = StoredTable(spark, f"{folder}/live_job_statuses", key=["job_seq"])
-    gates = StoredTable(spark, f"{folder}/live_job_gates", key=GATE)
-
-    def apply(changed: DataFrame) -> None:
-        jobs = watched_jobs(read_table(spark, data_dir, "opr_job"))
-        changed = statuses.upsert(changed)
-        if gates.exists():
-            # A gate also changes when jobs are added to the schedule, before any of them reports.
-            sizes = jobs.groupBy(*GATE).agg(F.count("*").alias("total"))
-            resized = sizes.join(gates.read(), [*GATE, "total"], "left_anti").select(*GATE)
-            reported = jobs.join(changed, "job_seq", "left_semi").select(*GATE)
-            jobs = join_summary(jobs, resized.union(reported).distinct(), GATE, "left_semi")
-        gates.upsert(judge_gates(jobs, statuses.read()))
-
-    changes = pace.read(spark, data_dir, "opr_status_change")
-    return keep_current(gates, latest_changes(changes, "job_seq"), apply, pace)
-
-
-def overdue_jobs(jobs: DataFrame, sightings: DataFrame) -> DataFrame:
-    """The sighted jobs that had not ended by a deadline which the feed's latest time has passed."""
+
+    def read_jobs() -> DataFrame:
+        return watched_jobs(read_table(spark, data_dir, "opr_job")).select(*GATE, "job_seq", "job_status")
+
+    watch = Watch(
+        subject=("job_seq",),
+        states=StoredTable(spark, f"{folder}/live_job_statuses", key=["job_seq"]),
+        results=StoredTable(spark, f"{folder}/live_job_gates", key=GATE),
+        read_members=read_jobs,
+        judge=judge_gates,
+    )
+    return watch.follow(latest_changes(pace.read(spark, data_dir, "opr_status_change"), "job_seq"), pace)
+
+
+def with_deadlines(jobs: DataFrame) -> DataFrame:
+    """The jobs with their ``deadline`` and its day, the ``due_date``."""
     allowed = F.when(is_net_fare(), hours(ALLOWED_HOURS[NETFARE])).otherwise(hours(ALLOWED_HOURS[JOBS]))
-    deadline, ended_at = F.col("deadline"), F.col("ended_at")
-    clock = sightings.agg(F.max("seen_at")).scalar()
-    return (
-        jobs.withColumn("deadline", F.col("expected_starttime") + allowed)
-        .join(sightings, "job_seq")
-        .where((deadline < clock) & (ended_at.isNull() | (ended_at > deadline)))
-        .select("job_seq", "bsp_code", "job_type", "deadline", "ended_at")
+    deadline = F.col("expected_starttime") + allowed
+    return jobs.select("job_seq", "bsp_code", "job_type", deadline.alias("deadline")).withColumn(
+        "due_date", F.col("deadline").cast("date")
     )
 
 
+def overdue_jobs(past_deadline: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Of the jobs whose deadline has passed, the sighted ones that had not ended by then."""
+    late = past_deadline.join(sightings, "job_seq").where("ended_at is null or ended_at > deadline")
+    return late.drop("seen_at")
+
+
 def stream_overdue_jobs(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -103,23 +106,20 @@ def stream_overdue_jobs(
     """
     folder = f"{output_folder(spark, out_dir)}/tables"
     sightings = StoredTable(spark, f"{folder}/live_job_sightings", key=["job_seq"])
-    alerts = StoredTable(spark, f"{folder}/live_overdue_jobs", key=["job_seq"])
-
-    def apply(changed: DataFrame) -> None:
-        sightings.upsert(changed)
-        overdue = overdue_jobs(read_table(spark, data_dir, "opr_job"), sightings.read())
-        if alerts.exists():
-            raised = alerts.read()
-            alerts.upsert(overdue.subtract(raised), cleared=raised.join(overdue, "job_seq", "left_anti"))
-        else:
-            alerts.replace(overdue)
-
-    # The changes of input files have no job; they form one more group, which only tells the time.
+
+    def read_past_deadline() -> DataFrame:
+        clock = sightings.read(where="job_seq is null").first()
+        passed = F.col("deadline") < local_time(clock.seen_at) if clock else F.lit(False)
+        return with_deadlines(read_table(spark, data_dir, "opr_job")).where(passed)
+
+    # Every change also counts for the group without a job, whose latest time is the clock.
     ended = F.when(F.col("status").isin(*JOB_OUTCOMES.values()), F.col("changed_at"))
     seen = (
         pace.read(spark, data_dir, "opr_status_change")
         .where(F.isnotnull("changed_at"))
+        .withColumn("job_seq", F.explode(F.array("job_seq", F.lit(None))))
         .groupBy("job_seq")
         .agg(F.min(ended).alias("ended_at"), F.max("changed_at").alias("seen_at"))
     )
-    return keep_current(alerts, seen, apply, pace)
+    alerts = StoredTable(spark, f"{folder}/live_overdue_jobs", key=["due_date"])
+    return Watch(("job_seq",), sightings, alerts, read_past_deadline, overdue_jobs).follow(seen, pace).drop("due_date")
