@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinledger.llm.arrays import opens_run
-from twinledger.llm.tasks import map_batches, materialize
+from twinledger.llm.tasks import materialize
+from twinledger.operators.python_tasks import map_batches
 from twinledger.session import task_rows
 
 BITS = 64

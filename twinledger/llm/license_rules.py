@@ -301,7 +301,8 @@ def _listed(table: str, tier: Tier, base: bool = False) -> list[Rule]:
 def _families() -> Iterator[tuple[str, str, str]]:
     yield from _lines(VERSIONED_NAMES, 3)
     for short, spelt in CREATIVE_COMMONS.items():
-        for name in (f"@cc {short}", f"creative @commons (?:{spelt}|{short})", f"@creativecommons org licenses {short}"):
+        address = f"@creativecommons org licenses {short}"
+        for name in (f"@cc {short}", f"creative @commons (?:{spelt}|{short})", address):
             yield f"cc {short}".replace(" ", "-"), CREATIVE_COMMONS_VERSIONS, name
 
 

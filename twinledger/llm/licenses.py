@@ -69,8 +69,8 @@ def detect_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame
 def summarize_licenses(detected: DataFrame) -> DataFrame:
     """Sum up `detect_licenses` for each row.
 
-    ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` tell of the base phrases, suppressed or not. ``labels``
-    adds those of all other detections that stand, and ``score`` is the highest confidence among them all, or 0.
+    ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` tell of the base phrases, suppressed or not.
+    ``labels`` adds those of all other detections that stand, and ``score`` is the highest confidence of them all, or 0.
     """
     reported = F.filter("detections", lambda d: d["base"] | (~d["suppressed"] & d["label"].isNotNull()))
     rows = detected.withColumns({"base": F.filter("detections", lambda d: d["base"]), "reported": reported})

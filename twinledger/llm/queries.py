@@ -18,11 +18,11 @@ from twinledger.llm.licenses import detect_licenses, summarize_licenses
 from twinledger.llm.packing import pack_documents
 from twinledger.llm.simhash import near_duplicate_groups
 from twinledger.llm.substring_dedup import remove_repeated_substrings
-from twinledger.llm.tasks import map_batches
 from twinledger.llm.token_counts import count_tokens
 from twinledger.llm.token_store import read_token_store, write_token_store
 from twinledger.llm.tokenization import TOKEN_ID, tokenizer_file
 from twinledger.llm.warc import page_catalog, read_warc, write_warc
+from twinledger.operators.python_tasks import map_batches
 from twinledger.sinks.workspace import output_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -57,7 +57,8 @@ def stored_token_ids(
             *metadata, documents = batch.columns
             yield *metadata, [zlib.crc32(ids.values.to_numpy().astype(TOKEN_ID)) for ids in documents]
 
-    return map_batches(read_token_store(spark, path), checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    schema = "doc_id long, start long, n_tokens long, ids_crc32 long"
+    return map_batches(read_token_store(spark, path), checksums, schema)
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:

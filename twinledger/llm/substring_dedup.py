@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from twinledger.llm.arrays import opens_run
 from twinledger.llm.corpus import corpus_bytes, document_id, utf8, whole_text
 from twinledger.llm.stretches import MIN_WIDTH, Stretches, cut_stretches, mean_windows
-from twinledger.llm.tasks import map_batches, map_rows, materialize, task_count
+from twinledger.llm.tasks import materialize, task_count
 from twinledger.operators.lookup import join_summary
+from twinledger.operators.python_tasks import map_batches, map_rows
 
 PLACES = "doc long, tie long, start int, windows int"
 STRETCHES = f"anchor long, {PLACES}, content binary"

@@ -1,37 +1,19 @@
-"""Running the Python part of an operator in Spark tasks, in bounded memory."""
+"""Sizing the corpus operators' tasks, and keeping their use of disk low."""
 
 from __future__ import annotations
 
-import io
 import math
-import threading
-import zipfile
-from collections.abc import Callable, Iterable, Iterator
-from contextvars import Context
-from pathlib import Path
-from weakref import WeakSet
 
-import numpy as np
-import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from twinledger.session import settings, task_bytes
-from twinledger.sinks.workspace import checkpoint, scratch_folder, write_bytes
+from twinledger.sinks.workspace import checkpoint
 
 MIN_TASK_BYTES = 1 << 20
-INPUT_ROWS = 256
-OUTPUT_ROWS = 4096
-OUTPUT_ITEMS = 1 << 19
 
 # For jobs whose result goes to a table: nothing reads their shuffle files again.
 WRITE_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-_shipped: WeakSet[SparkContext] = WeakSet()
-_shipping = threading.Lock()
-
 
 def task_count(spark: SparkSession, total_bytes: float) -> int:
     """Enough tasks that none gets more than a scan task would, and that small inputs still use the cores."""
@@ -43,61 +25,3 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows into a table on shared storage, and free the shuffle files that this took."""
     with settings(rows.sparkSession, WRITE_SETTINGS):
         return checkpoint(rows)
-
-
-def map_batches(
-    rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterable[Iterable]], schema: str
-) -> DataFrame:
-    """Give ``task`` the Arrow batches of each partition. It yields the columns of one batch at a time."""
-    _ship_package(rows.sparkSession)
-    fields = StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(fields)
-
-    def run(batches):
-        for columns in task(batches):
-            arrays = [pa.array(values, kind) for values, kind in zip(columns, arrow_schema.types, strict=True)]
-            if len(arrays[0]):
-                yield pa.record_batch(arrays, schema=arrow_schema)
-
-    return rows.mapInArrow(run, fields)
-
-
-def map_rows(rows: DataFrame, task: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
-    """Give ``task`` the rows of each partition as tuples, and take tuples back. Both travel as Arrow batches."""
-    return map_batches(rows, lambda batches: _as_columns(task(_as_rows(batches))), schema)
-
-
-def _as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        for start in range(0, len(batch), INPUT_ROWS):
-            yield from zip(*(column.to_pylist() for column in batch.slice(start, INPUT_ROWS).columns))
-
-
-def _as_columns(rows: Iterable[tuple]) -> Iterator[Iterable]:
-    held, items = [], 0
-    for row in rows:
-        held.append(row)
-        items += sum(len(value) for value in row if isinstance(value, (bytes, str, list, np.ndarray)))
-        if len(held) == OUTPUT_ROWS or items >= OUTPUT_ITEMS:
-            yield zip(*held)
-            held, items = [], 0
-    if held:
-        yield zip(*held)
-
-
-def _ship_package(spark: SparkSession) -> None:
-    """Make the library importable on the executors, as ``--py-files`` would."""
-    with _shipping:
-        if spark.sparkContext in _shipped:
-            return
-        package = Path(__file__).parents[1]
-        if package.is_dir():
-            content = io.BytesIO()
-            with zipfile.ZipFile(content, "w") as archive:
-                for module in package.rglob("*.py"):
-                    archive.write(module, module.relative_to(package.parent))
-            # Executors that start later need the archive too, so it is kept out of any short-lived scratch space.
-            path = f"{Context().run(scratch_folder, spark)}/{package.name}-tasks.zip"
-            write_bytes(spark, path, content.getvalue())
-            spark.sparkContext.addPyFile(path)
-        _shipped.add(spark.sparkContext)

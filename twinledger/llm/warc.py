@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import base64
 import hashlib
-import io
 import math
 import uuid
 from collections.abc import Iterator
@@ -15,20 +14,20 @@ from datetime import UTC, datetime
 from itertools import chain
 from urllib.parse import quote
 
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.llm.corpus import utf8
-from twinledger.llm.tasks import map_rows, materialize, task_count
+from twinledger.llm.tasks import materialize, task_count
 from twinledger.llm.warc_format import DamagedArchive, encode_record, records_in_range
 from twinledger.operators.lookup import join_summary
+from twinledger.operators.python_tasks import map_rows
 from twinledger.sinks.workspace import entries, make_folder, qualified
+from twinledger.sources.storage import BUFFER_BYTES, open_for_reading, open_storage
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 UNKNOWN_URI = "about:blank"
-BUFFER_BYTES = 1 << 20
 
 # The headers that get columns of their own when records are read.
 HEADER_COLUMNS = {
@@ -91,8 +90,7 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int | None = None) ->
 
     def read_ranges(ranges):
         for uri, size, start in ranges:
-            storage, located = _open_storage(uri)
-            with io.BufferedReader(storage.open_input_file(located), BUFFER_BYTES) as file:
+            with open_for_reading(uri) as file:
                 try:
                     for record in records_in_range(file, size, start, min(size, start + split_bytes)):
                         yield uri, record.offset, record.end - record.offset, record.headers, record.payload
@@ -107,8 +105,8 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int | None = None) ->
 def page_catalog(records: DataFrame) -> DataFrame:
     """For each response and revisit that `read_warc` gives, the size and digest of the payload that it stands for.
 
-    Returns ``page_id``, ``payload_bytes``, ``payload_digest`` (base32 SHA-1 of the bytes read), ``record_type``, and for
-    a revisit the page that it ``refers_to``. These are null for a revisit whose response is not among the records.
+    Returns ``page_id``, ``payload_bytes``, ``payload_digest`` (base32 SHA-1 of the bytes read), ``record_type``, and
+    for a revisit the page that it ``refers_to``. These are null for a revisit whose response is not among the records.
     """
     pages = records.where(F.col("record_type").isin("response", "revisit")).select(
         F.col("headers")["page-id"].try_cast("long").alias("page_id"),
@@ -161,7 +159,7 @@ def _target(page: dict) -> str:
 
 
 def _write_atomically(uri: str, members: Iterator[bytes]) -> int:
-    storage, path = _open_storage(uri)
+    storage, path = open_storage(uri)
     unfinished, count = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.tmp", 0
     with storage.open_output_stream(unfinished, buffer_size=BUFFER_BYTES) as file:
         for member in members:
@@ -171,12 +169,6 @@ def _write_atomically(uri: str, members: Iterator[bytes]) -> int:
     return count
 
 
-def _open_storage(uri: str) -> tuple[fs.FileSystem, str]:
-    """PyArrow's file system and path for a URI as Hadoop writes it, which is without escapes."""
-    scheme, _, rest = uri.partition(":")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
-
-
 def _base32(sha1: Column) -> Column:
     """Forty hexadecimal digits in base32. Every ten of them make eight digits."""
     parts = (F.lpad(F.conv(F.substring(sha1, start, 10), 16, 32), 8, "0") for start in range(1, 41, 10))
