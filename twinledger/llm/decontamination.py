@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from twinledger.llm.bloom import BloomFilter
 from twinledger.llm.corpus import IDENTITY, boxed, identity, join_findings, utf8, whole_text
 from twinledger.llm.tasks import materialize
-from twinledger.llm.templates import readings
+from twinledger.llm.templates import KIND_BITS, NAME, NUMBER, UNIT, readings
 from twinledger.operators.python_tasks import map_rows
 
 ITEM_WINDOWS = (
@@ -30,7 +30,7 @@ class Matching:
 
     Windows of ``width`` tokens must cover ``min_tokens`` of the item's tokens, or ``min_coverage`` of them if that is
     fewer. A shorter item is one window, and one of under ``min_item_tokens`` cannot be told from chance and is never
-    found. ``min_consistency`` is the share of an occurrence's substitutions that must be one-to-one; it is below 1
+    found. Names and units must be replaced strictly one-to-one. Of the numbers only ``min_number_consistency`` must,
     because two equal numbers in a question are often equal by accident.
     """
 
@@ -38,7 +38,7 @@ class Matching:
     min_tokens: int = 13
     min_coverage: float = 0.8
     min_item_tokens: int = 5
-    min_consistency: float = 0.85
+    min_number_consistency: float = 0.75
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -59,8 +59,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, matching: Matchi
     occurrences = hits.groupBy(*match, F.col("position") - F.col("item_position")).agg(
         _union(covered).alias("covered"), _union(F.arrays_zip("was", "now")).alias("substitutions")
     )
-    one_to_one = F.least(*(F.size(F.array_distinct(F.col("substitutions")[side])) for side in ("was", "now")))
-    occurrences = occurrences.where(one_to_one >= F.size("substitutions") * matching.min_consistency)
+    occurrences = occurrences.where(
+        (_consistency(NAME, UNIT) == 1) & (_consistency(NUMBER) >= matching.min_number_consistency)
+    )
 
     changed = F.size(F.filter("substitutions", lambda slot: slot["was"] != slot["now"]))
     matches = occurrences.groupBy(*match).agg(
@@ -127,6 +128,13 @@ def _document_windows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return map_rows(docs.select(*identity(), utf8()), windows, DOCUMENT_WINDOWS)
 
 
+def _consistency(*kinds: int) -> Column:
+    """How many of an occurrence's substitutions of some kinds could be one-to-one, as a share; 1 if it has none."""
+    pairs = F.filter("substitutions", lambda slot: slot["was"].bitwiseAND(KIND_BITS).isin(*kinds))
+    one_to_one = F.least(*(F.size(F.array_distinct(pairs[side])) for side in ("was", "now")))
+    return F.coalesce(F.try_divide(one_to_one, F.size(pairs)), F.lit(1))
+
+
 def _union(arrays: Column) -> Column:
     """The distinct elements of a group's arrays."""
     return F.array_distinct(F.flatten(F.collect_set(arrays)))
