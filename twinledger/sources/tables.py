@@ -91,13 +91,15 @@ def stream_table(
     return stream_files(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name], files_per_batch)
 
 
-def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_files(
+    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None, batch_bytes: int = BYTES_PER_BATCH
+) -> DataFrame:
     """A Parquet file, or a folder to which such files are added, as a stream."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
-        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # The file source refuses the plain path of a single file, but takes it as a pattern.
     folder, _, name = path.rpartition("/")
     return reader.parquet(f"{folder}/{{{name}}}" if is_file(spark, path) else path)
