@@ -24,7 +24,9 @@ def test_supplied_documents(spark, tiny):
 
 
 def test_later_files_are_judged_against_the_state_also_after_a_crash(spark, tmp_path, monkeypatch):
-    index = DuplicateIndex(spark, add_documents(tmp_path, "0", ROWS[0::3]), f"{tmp_path}/state", files_per_batch=1)
+    session = spark.newSession()
+    session.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    index = DuplicateIndex(session, add_documents(tmp_path, "0", ROWS[0::3]), f"{tmp_path}/state", files_per_batch=1)
     index.catch_up()
     for part in (1, 2):
         add_documents(tmp_path, str(part), ROWS[part::3])

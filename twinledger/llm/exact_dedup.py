@@ -22,7 +22,7 @@ from twinledger.operators.lookup import join_summary
 from twinledger.session import DISK_STATE_SETTINGS, settings
 from twinledger.sinks.stored_table import StoredTable
 from twinledger.sinks.workspace import scratch_folder
-from twinledger.sources.tables import stream_files
+from twinledger.sources.tables import BYTES_PER_BATCH, stream_files
 from twinledger.streaming.follow import CATCH_UP, keep_current
 
 TEXTS = "doc_id long, text string"
@@ -33,6 +33,7 @@ SIGHTINGS = """sha256 binary,
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 COPIES_PER_SALT = 128
 MAX_SALTS = 1 << 16
+WAVES_PER_BATCH = 8
 
 
 @dataclass(frozen=True)
@@ -53,12 +54,11 @@ class DuplicateIndex:
         rank = F.struct(
             (-F.length(whole_text())).alias("shortness"), F.isnull("doc_id").alias("unnamed"), document_id(), _locator()
         )
-        texts = stream_files(self.spark, self.docs_path, TEXTS, self.files_per_batch)
+        texts = self._stream(self.docs_path, TEXTS)
         sightings = texts.select(F.unhex(F.sha2(_normalised(), 256)).alias("sha256"), rank.alias("rank"))
         CATCH_UP.run(sightings.writeStream.option("path", self._sightings).format("parquet"), f"{self.state_dir}/read")
 
-        sightings = stream_files(self.spark, self._sightings, SIGHTINGS, self.files_per_batch)
-        entries = _groups(sightings.withColumn("digest", self._digest), "digest")
+        entries = _groups(self._stream(self._sightings, SIGHTINGS).withColumn("digest", self._digest), "digest")
         with settings(self.spark, DISK_STATE_SETTINGS):
             keep_current(self._index, entries, self._index.upsert, CATCH_UP)
 
@@ -98,6 +98,11 @@ class DuplicateIndex:
     def _digest(self) -> Column:
         return F.substring("sha256", 1, self.digest_bytes)
 
+    def _stream(self, path: str, schema: str) -> DataFrame:
+        """Batches grow with the cluster, so that a backlog keeps all of its cores busy."""
+        batch_bytes = WAVES_PER_BATCH * self.spark.sparkContext.defaultParallelism * task_bytes(self.spark)
+        return stream_files(self.spark, path, schema, self.files_per_batch, max(batch_bytes, BYTES_PER_BATCH))
+
     def _with_content(self, rows: DataFrame) -> DataFrame:
         stored = self.spark.read.schema(TEXTS).parquet(self.docs_path).select(_locator(), "text")
         rows = rows.join(stored, F.col("rank.locator") == F.col("locator"), "left")
