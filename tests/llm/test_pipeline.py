@@ -9,6 +9,8 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.made_up import documents, read_rows
+from twinledger.llm import __main__ as command_line
+from twinledger.sinks.stored_table import StoredTable
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -69,3 +71,10 @@ def test_all_that_is_left_is_packed(stages, word_bpe, library_ids):
 
 def test_no_rows(spark, tiny, tmp_path):
     assert run(spark, tiny, tmp_path, []) == [[]] * 5
+
+
+def test_a_job_runs_from_the_command_line(spark, tiny, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    command_line.main(["archived-pages", "--data", tiny, "--out", str(tmp_path)])
+    stored = StoredTable(spark, f"{tmp_path}/results/archived_pages").read()
+    assert stored.count() == len(read_rows(tiny, "pages", "page_id")) and any(tmp_path.glob("archives/*.warc.gz"))
