@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from twinledger.llm.corpus import document_id, whole_text
 from twinledger.llm.tasks import materialize
 from twinledger.operators.lookup import join_summary
-from twinledger.session import DISK_STATE_SETTINGS, settings
+from twinledger.session import DISK_STATE_SETTINGS, settings, task_bytes
 from twinledger.sinks.stored_table import StoredTable
 from twinledger.sinks.workspace import scratch_folder
 from twinledger.sources.tables import BYTES_PER_BATCH, stream_files
