@@ -31,7 +31,7 @@ def map_batches(
     rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterable[Iterable]], schema: str
 ) -> DataFrame:
     """Give ``task`` the Arrow batches of each partition. It yields the columns of one batch at a time."""
-    _ship_package(rows.sparkSession)
+    ship_package(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -49,6 +49,24 @@ def map_rows(rows: DataFrame, task: Callable[[Iterator[tuple]], Iterable[tuple]]
     return map_batches(rows, lambda batches: _as_columns(task(_as_rows(batches))), schema)
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make the library importable on the executors, as ``--py-files`` would."""
+    with _shipping:
+        if spark.sparkContext in _shipped:
+            return
+        package = Path(__file__).parents[1]
+        if package.is_dir():
+            content = io.BytesIO()
+            with zipfile.ZipFile(content, "w") as archive:
+                for module in package.rglob("*.py"):
+                    archive.write(module, module.relative_to(package.parent))
+            # Executors that start later need the archive too, so it is kept out of any short-lived scratch space.
+            path = f"{Context().run(scratch_folder, spark)}/{package.name}-tasks.zip"
+            write_bytes(spark, path, content.getvalue())
+            spark.sparkContext.addPyFile(path)
+        _shipped.add(spark.sparkContext)
+
+
 def _as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for start in range(0, len(batch), INPUT_ROWS):
@@ -65,21 +83,3 @@ def _as_columns(rows: Iterable[tuple]) -> Iterator[Iterable]:
             held, items = [], 0
     if held:
         yield zip(*held)
-
-
-def _ship_package(spark: SparkSession) -> None:
-    """Make the library importable on the executors, as ``--py-files`` would."""
-    with _shipping:
-        if spark.sparkContext in _shipped:
-            return
-        package = Path(__file__).parents[1]
-        if package.is_dir():
-            content = io.BytesIO()
-            with zipfile.ZipFile(content, "w") as archive:
-                for module in package.rglob("*.py"):
-                    archive.write(module, module.relative_to(package.parent))
-            # Executors that start later need the archive too, so it is kept out of any short-lived scratch space.
-            path = f"{Context().run(scratch_folder, spark)}/{package.name}-tasks.zip"
-            write_bytes(spark, path, content.getvalue())
-            spark.sparkContext.addPyFile(path)
-        _shipped.add(spark.sparkContext)
