@@ -8,7 +8,7 @@ id together with a hash of its text, and rows that agree in both are the same do
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,13 +74,26 @@ def ordered_shards(docs: DataFrame, shards: int | None = None) -> DataFrame:
     return rows.repartitionByRange(shards, *order, "origin").sortWithinPartitions(*order).select("doc_id", "utf8")
 
 
-def passages[Text: (str, bytes)](text: Text) -> Iterator[Text]:
-    """Cut a long text before blanks that precede a word, so that its words need not all be in memory at once."""
+def runs(rows: Iterable[tuple], size: int) -> Iterator[list[tuple]]:
+    """Consecutive rows, as many at a time as it takes for the lengths of their last values to reach ``size``."""
+    run, length = [], 0
+    for row in rows:
+        run.append(row)
+        length += max(1, len(row[-1]))
+        if length >= size:
+            yield run
+            run, length = [], 0
+    if run:
+        yield run
+
+
+def passages[Text: (str, bytes)](text: Text, border: str = r"(?<=\S)[ \t\n\r]") -> Iterator[Text]:
+    """Cut a long text before matches of ``border``, so that its words need not all be in memory at once."""
     start = 0
     while len(text) - start > PASSAGE_LENGTH:
-        border = re.compile(r" \S" if isinstance(text, str) else rb" \S").search(text, start + PASSAGE_LENGTH)
-        if not border:
+        found = re.compile(border if isinstance(text, str) else border.encode()).search(text, start + PASSAGE_LENGTH)
+        if not found:
             break
-        yield text[start : border.start()]
-        start = border.start()
+        yield text[start : found.start()]
+        start = found.start()
     yield text[start:]

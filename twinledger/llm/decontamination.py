@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinledger.llm.bloom import BloomFilter
-from twinledger.llm.corpus import IDENTITY, boxed, identity, join_findings, utf8, whole_text
+from twinledger.llm.corpus import IDENTITY, boxed, identity, join_findings, runs, utf8, whole_text
 from twinledger.llm.tasks import materialize
 from twinledger.llm.templates import KIND_BITS, NAME, NUMBER, UNIT, readings
 from twinledger.operators.python_tasks import map_rows
@@ -22,6 +22,7 @@ ITEM_WINDOWS = (
     "window long, item long, as_template boolean, item_tokens int, item_position int, width int, was array<long>"
 )
 DOCUMENT_WINDOWS = "window long, doc_id long, text_hash long, position long, now array<long>"
+BYTES_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -119,11 +120,12 @@ def _document_windows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     bloom = docs.sparkSession.sparkContext.broadcast(BloomFilter.of(wanted.select("window"), count))
 
     def windows(rows):
-        for doc_id, text_hash, text in rows:
-            for reading in readings(text):
+        for run in runs(rows, BYTES_AT_ONCE):
+            for reading in readings(*(text for *_, text in run)):
                 for width, hashes in reading.window_hashes(widths):
-                    for position in bloom.value.candidates(hashes).tolist():
-                        yield int(hashes[position]), doc_id, text_hash, position, reading.slots(position, width)
+                    positions = bloom.value.candidates(hashes)
+                    for position, number in zip(positions.tolist(), reading.text_numbers(positions).tolist()):
+                        yield int(hashes[position]), *run[number][:-1], position, reading.slots(position, width)
 
     return map_rows(docs.select(*identity(), utf8()), windows, DOCUMENT_WINDOWS)
 

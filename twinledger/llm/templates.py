@@ -6,15 +6,12 @@ Words and placeholders are held as 64-bit codes whose lowest bits give their kin
 
 from __future__ import annotations
 
-import re
 import unicodedata
 from collections.abc import Collection, Iterator
-from functools import lru_cache
-from itertools import chain
+from functools import cache, lru_cache
 from typing import NamedTuple
 
 import numpy as np
-from xxhash import xxh64_intdigest
 
 from twinledger.llm.arrays import HASH_MULTIPLIER, opens_run
 from twinledger.llm.corpus import passages
@@ -42,9 +39,15 @@ SENTENCE_OPENERS = frozenset(
     what when where which while who why with you""".split()
 )
 
-_PAUSES = ".,:;!?\n"
-_UNSPACED = "぀-ヿ㐀-鿿"  # kana and Han characters, each of which counts as a word
-_TOKEN = re.compile(rf"[^\W\d_{_UNSPACED}]+|\d+(?:[.,/]\d+)*|[{_PAUSES}$€£¥%°{_UNSPACED}]")
+PAUSES = ".,:;!?\n"
+DIGIT_SEPARATORS = ".,/"
+UNSPACED_SCRIPTS = range(0x3040, 0x3100), range(0x3400, 0xA000)  # kana and Han, whose characters count as words
+
+# Stands as a word of its own between texts that are read together, so that no window across them can match.
+_BORDER = "\0"
+_GAP, _LETTER, _DIGIT, _SINGLE = range(4)
+_CODE_POINTS = 0x20000
+_INVERSE = np.uint64(pow(int(HASH_MULTIPLIER), -1, 1 << 64))
 
 
 class Reading(NamedTuple):
@@ -68,16 +71,20 @@ class Reading(NamedTuple):
         window = slice(position, position + width)
         return self.values[window][self.codes[window] & KIND_BITS != WORD]
 
+    def text_numbers(self, positions: np.ndarray) -> np.ndarray:
+        """For each position, which of the texts that were read together it lies in."""
+        return np.searchsorted(np.flatnonzero(self.codes == _split(_BORDER)[0]), positions)
+
 
-def readings(text: bytes) -> tuple[Reading, Reading]:
-    """A text word for word, and as a template. Both ignore case, spacing and punctuation.
+def readings(*texts: bytes) -> tuple[Reading, Reading]:
+    """Texts word for word, and as a template. Both ignore case, spacing and punctuation.
 
     Names are recognised by their capital, so only the first reading survives a change of case. In the template,
     neighbours of one kind with no punctuation between them, as in "twenty five", fill a single placeholder.
     """
-    normal = unicodedata.normalize("NFKC", text.decode(errors="replace"))
-    codes = np.fromiter(map(_code, chain.from_iterable(map(_TOKEN.findall, passages(normal)))), np.int64)
-    kinds, words = codes & KIND_BITS, codes & ~KIND_BITS
+    text = _BORDER.join(text.decode(errors="replace").replace(_BORDER, " ") for text in texts)
+    text = unicodedata.normalize("NFKC", text).replace("ß", "ss")
+    words, kinds = map(np.concatenate, zip(*map(_tokens, passages(text, rf"[^\w{DIGIT_SEPARATORS}]"))))
     literal = words[kinds != PAUSE]
 
     firsts = np.flatnonzero((kinds == WORD) | opens_run(kinds))
@@ -87,17 +94,58 @@ def readings(text: bytes) -> tuple[Reading, Reading]:
     return Reading(False, literal, literal), Reading(True, np.where(kinds == WORD, values, kinds), values)
 
 
-@lru_cache(maxsize=1 << 17)
-def _code(token: str) -> int:
-    word = token.casefold()
-    if token in _PAUSES:
-        kind = PAUSE
-    elif word[0].isdigit() or word in NUMBER_WORDS:
-        kind = NUMBER
-    elif word in UNIT_SYMBOLS:
-        kind = UNIT
-    elif word in UNIT_NAMES or word.removesuffix("s") in UNIT_NAMES:
-        kind, word = UNIT, word.removesuffix("s")
-    else:
-        kind = NAME if token[0].isupper() and word not in SENTENCE_OPENERS else WORD
-    return xxh64_intdigest(word.encode()) >> 1 & ~KIND_BITS | kind
+def _tokens(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The hash and the kind of each token. A unit has the hash of its singular."""
+    words, kinds = _split(text)
+    known, meanings, known_kinds = _lexicon()
+    entries = np.minimum(np.searchsorted(known, words), len(known) - 1)
+    listed = known[entries] == words
+    return np.where(listed, meanings[entries], words), np.where(listed, known_kinds[entries], kinds)
+
+
+def _split(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each token in lower case, and the kind that its first character suggests."""
+    characters = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    class_of, lower_case, kind_of = _character_tables()
+    classes = class_of.take(characters, mode="clip")
+    between_digits = np.flatnonzero((classes[:-2] == _DIGIT) & (classes[2:] == _DIGIT)) + 1
+    classes[between_digits[np.isin(characters[between_digits], list(map(ord, DIGIT_SEPARATORS)))]] = _DIGIT
+    starts = np.flatnonzero(opens_run(classes) | (classes == _SINGLE))
+
+    # Each character is weighted by a power for its place in the text, and the inverse power makes a token's sum
+    # independent of where it starts.
+    powers, inverses = _powers(len(characters).bit_length())
+    sums = np.add.reduceat(lower_case.take(characters, mode="clip") * powers[: len(characters)], starts)
+    sums, starts = sums[classes[starts] != _GAP], starts[classes[starts] != _GAP]
+    sums *= inverses[starts]
+    hashes = ((sums ^ sums >> 32) * HASH_MULTIPLIER << 3).view(np.int64)
+    return hashes, kind_of.take(characters[starts], mode="clip")
+
+
+@cache
+def _character_tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """By code point: its class, its lower case, and the kind of a token that begins with it."""
+    characters = np.arange(_CODE_POINTS, dtype=np.uint32).view("U1")
+    classes = np.select([np.strings.isalpha(characters), np.strings.isdigit(characters)], [_LETTER, _DIGIT], _GAP)
+    signs = [*PAUSES, _BORDER, *(symbol for symbol in UNIT_SYMBOLS if not symbol.isalpha())]
+    for singles in (list(map(ord, signs)), *UNSPACED_SCRIPTS):
+        classes[singles] = _SINGLE
+    lower_case = np.array([ord(chr(code).casefold()[0]) + 1 for code in range(_CODE_POINTS)], np.uint64)
+    kinds = np.select([classes == _DIGIT, np.strings.isupper(characters)], [NUMBER, NAME], WORD)
+    return classes.astype(np.uint8), lower_case, kinds
+
+
+@cache
+def _lexicon() -> np.ndarray:
+    """The ascending hashes of the listed words, the hashes that they stand for, and their kinds."""
+    units = UNIT_NAMES | UNIT_SYMBOLS
+    lists = {WORD: SENTENCE_OPENERS, NUMBER: NUMBER_WORDS, UNIT: units, PAUSE: PAUSES}
+    entries = [(word, word, kind) for kind, words in lists.items() for word in words]
+    entries += [(f"{unit}s", unit, UNIT) for unit in UNIT_NAMES]
+    hashed = ((*_split(f"{word} {meaning}")[0], kind) for word, meaning, kind in entries)
+    return np.array(sorted(hashed)).T.copy()
+
+
+@lru_cache(maxsize=4)
+def _powers(bits: int) -> tuple[np.ndarray, ...]:
+    return tuple(np.cumprod(np.full(1 << bits, factor)) for factor in (HASH_MULTIPLIER, _INVERSE))
