@@ -73,7 +73,8 @@ class StoredTable:
         layers = self._layers()
         written = _content(self._load(layers[-1:]))
         while [layer.span for layer in layers[-FOLD:]] == [layers[-1].span] * FOLD:
-            folded = _latest(self._load(layers[-FOLD:])).orderBy(*self.key)
+            # The further columns let a large key span tasks.
+            folded = _latest(self._load(layers[-FOLD:])).orderBy(*dict.fromkeys([*self.key, *rows.columns]))
             self._write(folded, layers[-1].number, f"{UPSERT}{layers[-1].span * FOLD:010d}")
             layers = self._layers()
         return written
@@ -112,7 +113,7 @@ class StoredTable:
 
     def _add(self, rows: DataFrame, kind: str) -> None:
         number = self.version() + 1
-        self._write(rows.withColumn("_version", F.lit(number)), number, kind)
+        self._write(rows.withColumn("_version", F.lit(number)), number, kind if number > 1 else FULL)
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> None:
         path = f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
