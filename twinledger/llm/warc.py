@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import base64
 import hashlib
-import math
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
@@ -29,6 +28,10 @@ from twinledger.sources.storage import BUFFER_BYTES, open_for_reading, open_stor
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 UNKNOWN_URI = "about:blank"
 
+# Several ranges for each task even out the short ones at the ends of files.
+SPLITS_PER_TASK = 4
+MIN_SPLIT_BYTES = 1 << 16
+
 # The headers that get columns of their own when records are read.
 HEADER_COLUMNS = {
     "record_type": "warc-type",
@@ -85,7 +88,7 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int | None = None) ->
     files = files.select("path", "length").where("length > 0")
     total = files.agg(F.sum("length")).first()[0] or 1
     tasks = task_count(spark, total)
-    split_bytes = split_bytes or math.ceil(total / tasks)
+    split_bytes = split_bytes or max(MIN_SPLIT_BYTES, total // (tasks * SPLITS_PER_TASK))
     starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes)))
 
     def read_ranges(ranges):
