@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import json
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import batched
 
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,9 +29,10 @@ COMMON_PRE_TOKEN_BYTES = 64
 HELD_PRE_TOKENS = 500_000
 ENCODED_AT_ONCE = 2048
 
-# The split pattern of byte-level BPE.
-_PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-_BEYOND_LATIN = re.compile(r"[^\x00-ɏ]")
+# The split pattern of byte-level BPE, and the characters that it takes for white space.
+_PRE_TOKEN = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
+_WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_BEYOND_LATIN = re.compile(r"[^\x00-\u024f]")
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, common: int = COMMON_PRE_TOKENS) -> DataFrame:
@@ -128,6 +129,7 @@ class _Splitter:
         self._library = pre_tokenizers.ByteLevel(add_prefix_space=False)
         special = [added.content for added in self._tokenizer.get_added_tokens_decoder().values()]
         self._special = re.compile(f"({'|'.join(map(re.escape, sorted(special, key=len, reverse=True))) or '(?!)'})")
+        self._pattern = re.compile(_PRE_TOKEN.format(L=_of_category("L"), N=_of_category("N"), S=_WHITE_SPACE))
         self._agrees_on = lru_cache(maxsize=1 << 16)(self._classifies_alike)
 
     def split(self, text: bytes) -> Iterator[list[str]]:
@@ -138,7 +140,7 @@ class _Splitter:
                 continue
             for passage in passages(part):
                 agreed = passage.isascii() or all(map(self._agrees_on, set(_BEYOND_LATIN.findall(passage))))
-                yield _PRE_TOKEN.findall(passage) if agreed else self._split_slowly(passage)
+                yield self._pattern.findall(passage) if agreed else self._split_slowly(passage)
 
     def count_pieces(self, pre_tokens: list[str]) -> list[int]:
         """The number of tokens that each pre-token is merged into."""
@@ -148,9 +150,13 @@ class _Splitter:
         return [text[start:end] for _, (start, end) in self._library.pre_tokenize_str(text)]
 
     def _classifies_alike(self, character: str) -> bool:
-        """The two regex engines may follow different versions of Unicode, and then disagree on new characters."""
+        """The pattern knows only the basic plane, and maybe from another version of Unicode than the library."""
         probe = f"a{character}1{character}!{character}"
-        return _PRE_TOKEN.findall(probe) == self._split_slowly(probe)
+        return self._pattern.findall(probe) == self._split_slowly(probe)
+
+
+def _of_category(category: str) -> str:
+    return "".join(chr(code) for code in range(1 << 16) if unicodedata.category(chr(code))[0] == category)
 
 
 @lru_cache(maxsize=1)
