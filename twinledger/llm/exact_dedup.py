@@ -6,6 +6,7 @@ copies, and the id and *locator* (file and row) of the one that stays. It holds
 both texts are fetched by their locators and compared in full, so a collision never costs a document.
 
 A state folder holds the ``sightings`` of all rows so far, and the ``index`` of the digests with its checkpoint.
+Copies and file names compress so well that their tables look small enough to broadcast, so the joins ask for a merge.
 """
 
 from __future__ import annotations
@@ -70,12 +71,12 @@ class DuplicateIndex:
         rows give no rows.
         """
         sightings = self.spark.read.schema(SIGHTINGS).parquet(self._sightings).withColumn("digest", self._digest)
-        rows = materialize(join_summary(sightings, self._index.read(), ["digest"]))
+        rows = materialize(join_summary(sightings.hint("merge"), self._index.read(), ["digest"]))
         hits = materialize(self._with_content(rows.where(F.col("group_size") > 1)))
         collisions = materialize(_colliding_digests(hits))
         if not collisions.isEmpty():
             mixed = hits.join(collisions, "digest", "left_semi").drop("keeper", "group_size")
-            regrouped = join_summary(mixed, _groups(mixed, "content"), ["content"]).drop("content")
+            regrouped = join_summary(mixed.hint("merge"), _groups(mixed, "content"), ["content"]).drop("content")
             rows = rows.join(collisions, "digest", "left_anti").unionByName(regrouped)
         return rows.select(
             "rank.doc_id",
@@ -105,7 +106,7 @@ class DuplicateIndex:
 
     def _with_content(self, rows: DataFrame) -> DataFrame:
         stored = self.spark.read.schema(TEXTS).parquet(self.docs_path).select(_locator(), "text")
-        rows = rows.join(stored, F.col("rank.locator") == F.col("locator"), "left")
+        rows = rows.join(stored.hint("merge"), F.col("rank.locator") == F.col("locator"), "left")
         lost = F.raise_error(F.concat(F.lit("a file that was taken in has changed: "), "rank.locator.file"))
         content = F.when(F.isnull("locator"), lost).otherwise(_normalised())
         return rows.withColumn("content", content).drop("locator", "text")
@@ -121,10 +122,11 @@ def find_exact_duplicates(spark: SparkSession, docs_path: str, state_dir: str |
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows that `DuplicateIndex.decisions` keeps, with all their columns."""
     spark, path = docs.sparkSession, _as_files(docs)
-    dropped = materialize(find_exact_duplicates(spark, path).where(~F.col("kept")).select("locator"))
+    compact = F.xxhash64("locator.file").alias("file"), F.col("locator.row").alias("position")
+    dropped = materialize(find_exact_duplicates(spark, path).where(~F.col("kept")).select(*compact))
     stored = spark.read.schema(docs.schema).parquet(path)
     stored = stored.select(_locator(stored.metadataColumn("_metadata")), F.struct("*").alias("row"))
-    return stored.join(dropped, "locator", "left_anti").select("row.*")
+    return stored.select(*compact, "row").join(dropped, dropped.columns, "left_anti").select("row.*")
 
 
 def _normalised() -> Column:
@@ -151,7 +153,7 @@ def _colliding_digests(hits: DataFrame) -> DataFrame:
         "digest", F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"), F.col("content").alias("kept_content")
     )
     copies = hits.where(~keeps).select("digest", F.pmod(F.xxhash64("rank"), salts).alias("salt"), "content")
-    differing = copies.join(keepers, ["digest", "salt"]).where(F.col("content") != F.col("kept_content"))
+    differing = copies.join(keepers.hint("merge"), ["digest", "salt"]).where("content != kept_content")
     return differing.select("digest").distinct()
 
 
