@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 
 from twinledger.sinks.workspace import scratch_folder, write_bytes
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 6 << 20
 INPUT_ROWS = 256
 OUTPUT_ROWS = 4096
 OUTPUT_ITEMS = 1 << 19
@@ -31,7 +33,7 @@ def map_batches(
     rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterable[Iterable]], schema: str
 ) -> DataFrame:
     """Give ``task`` the Arrow batches of each partition. It yields the columns of one batch at a time."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -49,7 +51,17 @@ def map_rows(rows: DataFrame, task: Callable[[Iterator[tuple]], Iterable[tuple]]
     return map_batches(rows, lambda batches: _as_columns(task(_as_rows(batches))), schema)
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Let the session's Python workers import the library, and send them small batches unless it has chosen a size.
+
+    A batch is held several times over outside the JVM's heap. The setting stays, as it is read only when a plan runs.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Make the library importable on the executors, as ``--py-files`` would."""
     with _shipping:
         if spark.sparkContext in _shipped:
