@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.made_up import documents, odd_rows, prose, read_rows, rows_of
+from tests.llm.made_up import documents, odd_rows, physical_plan, prose, read_rows, rows_of
 from twinledger.llm import language_id
 from twinledger.llm.corpus import read_corpus_table
 from twinledger.llm.ftrl import Ftrl, best_temperature, softmax
@@ -60,7 +60,9 @@ def test_odd_rows(spark, model):
 def test_only_texts_in_no_known_language_are_dropped(spark, tiny, model):
     clean = read_rows(tiny, "documents", "doc_id", "text")
     docs = documents(spark, [*clean, clean[0], (None, clean[1][1]), (0, None), (None, "12 + 7"), (1, "未知の言語で書かれた文章")])
-    assert rows_of(drop_unidentified(docs, model)) == rows_of(documents(spark, [*clean, clean[0], (None, clean[1][1])]))
+    kept = drop_unidentified(docs, model)
+    assert rows_of(kept) == rows_of(documents(spark, [*clean, clean[0], (None, clean[1][1])]))
+    assert physical_plan(kept).count("predict(") == 1 and "Exchange" not in physical_plan(kept)
 
 
 def test_a_language_with_a_single_text_is_learnt_beside_a_flood_of_copies(spark):

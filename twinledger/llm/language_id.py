@@ -7,13 +7,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from twinledger.llm.corpus import IDENTITY, boxed, identity, join_findings, utf8
+from twinledger.llm.corpus import document_id, utf8
 from twinledger.llm.ftrl import EXAMPLES, Ftrl, calibrate, softmax
 from twinledger.llm.tasks import materialize
-from twinledger.operators.python_tasks import map_rows
+from twinledger.operators.python_tasks import map_rows, prepare_workers
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 3
@@ -95,20 +95,26 @@ def train_language_model(docs: DataFrame, examples_per_language: int = 2000, ftr
     return LanguageModel(languages, idf, weights, calibrate(examples.where(set_aside), weights))
 
 
+def language_of_text(spark: SparkSession, model: LanguageModel) -> Column:
+    """`LanguageModel.predict` for the column ``text``, as a struct of ``lang_pred`` and ``score``."""
+    prepare_workers(spark)
+    shared = spark.sparkContext.broadcast(model)
+
+    def predict(texts: pa.Array) -> pa.Array:
+        predictions = [shared.value.predict(text.as_py().decode(errors="replace")) for text in texts]
+        return pa.array(predictions, pa.struct({"lang_pred": pa.string(), "score": pa.float64()}))
+
+    return F.arrow_udf(predict, "lang_pred string, score double")(utf8())
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``lang_pred`` and its probability ``score`` for every row, from its whole text alone.
+    """``doc_id``, ``lang_pred`` and its probability ``score`` for every row, from its whole text alone.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model knows no language.
     Ids may be null or repeated, other columns are ignored, and no rows give no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def predictions(rows):
-        for doc_id, text_hash, text in rows:
-            yield doc_id, text_hash, *shared.value.predict(text.decode(errors="replace"))
-
-    schema = "doc_id long, text_hash long, lang_pred string, score double"
-    return map_rows(docs.select(*identity(), utf8()), predictions, schema)
+    predicted = docs.select(document_id(), language_of_text(docs.sparkSession, model).alias("language"))
+    return predicted.select("doc_id", "language.*")
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
@@ -118,9 +124,8 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float =
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    doubtful = (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_score)
-    rejected = materialize(identify_languages(docs, model).where(doubtful).select(*IDENTITY).distinct())
-    return join_findings(boxed(docs), rejected, "left_anti").select("row.*")
+    language = language_of_text(docs.sparkSession, model)
+    return docs.where((language["lang_pred"] != UNDETERMINED) & (language["score"] >= min_score))
 
 
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
