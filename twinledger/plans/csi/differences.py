@@ -20,7 +20,7 @@ from twinledger.operators.line_order import LineOrder, by_file, group_max
 from twinledger.plans.csi import findings
 from twinledger.plans.csi.payments import in_payment, with_payments
 from twinledger.plans.csi.sections import by_section
-from twinledger.plans.files.records import COPY, FAMILY_HEADERS
+from twinledger.plans.files.records import COPY, CSI, FAMILY_HEADERS, STANDARD_KEYS
 from twinledger.sources.layouts import Layout, csi_layout
 from twinledger.sources.tables import read_table
 
@@ -73,7 +73,7 @@ def missing_payments(lines: DataFrame, order: LineOrder, layout: Layout) -> Data
     """One finding for each payment that the other side lacks, in the files that both sides have."""
 
     def lone_payments_and_headers(rows: DataFrame, part: LineOrder, _: Layout) -> DataFrame:
-        is_header = one_of("record_key", FAMILY_HEADERS.values())
+        is_header = one_of(STANDARD_KEYS[CSI], FAMILY_HEADERS.values())
         chosen = match_payments(rows, part).where(f"(opens_payment and not matched) or {is_header}")
         return chosen.select(*COPY, "line_no", "section_path", "finding")
 

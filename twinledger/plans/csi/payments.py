@@ -41,7 +41,7 @@ def with_payments(rows: DataFrame, order: LineOrder, layout: Layout) -> DataFram
     ``occurrence`` tells a section's payments of one document apart, and ``rivals`` is the number of
     those on the other side.
     """
-    rows = rows.withColumn("usable", is_usable(layout))
+    rows = rows.withColumn("record_key", F.expr(layout.record_key)).withColumn("usable", is_usable(layout))
     member = F.col("usable") & layout.type_is("in_group")
     rows = order.scan(rows, ["side", "section_path"], payment=tally(member & layout.type_is("group_end")))
     rows = rows.withColumn("payment", F.when(member, F.col("payment")).otherwise(OUTSIDE))
