@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from twinledger.llm.corpus import document_id, whole_text
 from twinledger.llm.license_rules import RULES, Rule
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Java matches this class twice as fast as the negation of all other ASCII characters.
+WORD = "[a-z0-9\x80-\U0010ffff]++"
 
 _RULES_BY_KEYWORD = """map<string, array<struct<
     rule: int, label: string, priority: int, confidence: double, base: boolean, regex: string>>>"""
