@@ -3,32 +3,41 @@
 from __future__ import annotations
 
 from collections import Counter
+from functools import cache
 from pathlib import Path
 
-import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.made_up import AWKWARD_TEXTS, documents, odd_rows, prose, read_rows, rows_of
-from twinledger.llm import corpus, tokenization
+from twinledger.llm import corpus, word_cache
 from twinledger.llm.queries import document_token_counts
 from twinledger.llm.token_counts import _splitter, count_tokens, pre_token_vocabulary
-from twinledger.llm.tokenization import TOKEN_ID, share_tokenizer, text_encoder
+from twinledger.llm.tokenization import encode_documents, load_tokenizer, share_tokenizer
 
 FRAGMENTS = st.sampled_from([" ", "  ", "\n", "'s", "'", ".", "!?", "Word", "éß", "7", "<|endoftext|>", "́"])
 TEXTS = st.lists(FRAGMENTS | st.text(max_size=3) | st.text(st.characters(max_codepoint=255), max_size=4)).map("".join)
 
 
+def encoded(path, *texts):
+    rows = [(None, (text or "").encode()) for text in texts]
+    return [ids[:-1].tolist() for _, ids in encode_documents(rows, definition(path), 1)]
+
+
+@cache
+def definition(path):
+    return Path(path).read_text(encoding="utf-8")
+
+
 @pytest.fixture(scope="module")
 def encode(word_bpe):
-    encoder = text_encoder(Path(word_bpe).read_text(encoding="utf-8"))
-    return lambda text: np.frombuffer(encoder((text or "").encode()), TOKEN_ID).tolist()
+    return lambda text: encoded(word_bpe, text)[0]
 
 
 @pytest.fixture(scope="module")
 def count(byte_bpe):
-    splitter = _splitter(Path(byte_bpe).read_text(encoding="utf-8"))
+    splitter = _splitter(definition(byte_bpe))
     return lambda text: sum(sum(splitter.count_pieces(part)) for part in splitter.split(text.encode()))
 
 
@@ -46,8 +55,16 @@ def test_every_latin_character_takes_the_short_cuts_rightly(encode, count, libra
         assert count(text) == len(library_ids(byte_bpe, text))
 
 
-def test_a_full_cache_and_short_passages_change_nothing(encode, count, library_ids, word_bpe, byte_bpe, monkeypatch):
-    monkeypatch.setattr(tokenization, "CACHED_WORDS", 4)
+def test_words_that_push_each_other_out_of_a_tiny_cache(word_bpe, library_ids, monkeypatch):
+    monkeypatch.setattr(word_cache, "SLOT_BITS", 3)
+    words = word_cache.WordCache(load_tokenizer(definition(word_bpe)))
+    texts = [*AWKWARD_TEXTS[1:], prose(1, 200), "a\0", "a\0\0", *("xé" * size for size in range(9))]
+    for run in [texts, texts, *([text] for text in texts)]:
+        found = words.encode([text.encode() for text in run])
+        assert [ids.tolist() for ids in found] == [library_ids(word_bpe, text) for text in run]
+
+
+def test_short_passages_change_nothing(encode, count, library_ids, word_bpe, byte_bpe, monkeypatch):
     monkeypatch.setattr(corpus, "PASSAGE_LENGTH", 3)
     text = "  ".join([prose(1, 300), *filter(None, AWKWARD_TEXTS)])
     assert encode(text) == library_ids(word_bpe, text)
@@ -55,8 +72,7 @@ def test_a_full_cache_and_short_passages_change_nothing(encode, count, library_i
 
 
 def test_other_tokenizers_encode_whole_texts(byte_bpe, library_ids):
-    packed = text_encoder(Path(byte_bpe).read_text(encoding="utf-8"))(b"two  words\n")
-    assert np.frombuffer(packed, TOKEN_ID).tolist() == library_ids(byte_bpe, "two  words\n")
+    assert encoded(byte_bpe, "two  words\n", None) == [library_ids(byte_bpe, "two  words\n"), []]
 
 
 @pytest.mark.parametrize("common", [0, 30, 100_000])

@@ -21,3 +21,14 @@ def count_up(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each index as often as its count says, and beside it 0, 1, ... for its repetitions."""
     owners = np.repeat(np.arange(len(counts)), counts)
     return owners, np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners]
+
+
+def sorted_union(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The distinct values of two ascending arrays. A stable sort merges them in linear time."""
+    merged = np.sort(np.concatenate([one, other]), kind="stable")
+    return merged[opens_run(merged)]
+
+
+def unaligned_words(data: bytes) -> np.ndarray:
+    """The eight bytes from each offset on, as a number."""
+    return np.ndarray(max(0, len(data) - 7), "<u8", data, strides=1)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import deque
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import decoders
 
-from twinledger.llm.arrays import count_up
-from twinledger.llm.corpus import ordered_shards
+from twinledger.llm.arrays import count_up, sorted_union
+from twinledger.llm.corpus import ordered_shards, runs
 from twinledger.llm.tokenization import TOKEN_ID, encode_documents, load_tokenizer, share_tokenizer
 from twinledger.operators.python_tasks import map_rows
 
@@ -68,11 +68,10 @@ def pack_documents(
     def pack_shard(rows):
         documents = encode_documents(rows, tokenizer.value, end_id)
         sequence_id = TaskContext.get().partitionId() * SEQUENCES_PER_SHARD
-        for run in _runs(documents, packing.run_tokens):
-            ids = np.concatenate([ids for _, ids in run])
+        for run in runs(documents, packing.run_tokens):
+            closes = np.concatenate([_ends_sentence(tokenizer.value).take(ids, mode="clip") for _, ids in run])
             borders = np.cumsum([0, *(len(ids) for _, ids in run)])
-            sentence_ends = np.flatnonzero(_ends_sentence(tokenizer.value).take(ids, mode="clip")) + 1
-            places, penalties = possible_cuts(borders, sentence_ends, packing)
+            places, penalties = possible_cuts(borders, np.flatnonzero(closes) + 1, packing)
             cuts = np.array(cheapest_cuts(places.tolist(), penalties.tolist(), packing.capacity))
             yield from _pieces(run, borders, cuts, sequence_id)
             sequence_id += len(cuts) - 1
@@ -97,12 +96,12 @@ def possible_cuts(borders: np.ndarray, sentence_ends: np.ndarray, packing: Packi
 
     A sentence can be cut inside only if it overfills a sequence, or could leave more padding than that cut costs.
     """
-    natural = np.union1d(borders, sentence_ends)
+    natural = sorted_union(borders, sentence_ends)
     gaps = np.diff(natural)
     step = min(FORCED_CUT_STEP, packing.capacity)
     too_long = gaps > min(packing.capacity, packing.mid_sentence_penalty)
     sentences, steps = count_up(np.where(too_long, (gaps - 1) // step, 0))
-    places = np.sort(np.concatenate([natural, natural[sentences] + (steps + 1) * step]))
+    places = sorted_union(natural, natural[sentences] + (steps + 1) * step)
     penalties = np.full(len(places), packing.mid_sentence_penalty)
     penalties[np.searchsorted(places, natural)] = packing.sentence_end_penalty
     penalties[np.searchsorted(places, borders)] = 0
@@ -131,20 +130,8 @@ def cheapest_cuts(places: Sequence[int], penalties: Sequence[int], capacity: int
     return [places[cut] for cut in reversed(chosen)]
 
 
-def _runs(documents: Iterable[Document], run_tokens: int) -> Iterator[list[Document]]:
-    run, tokens = [], 0
-    for doc_id, ids in documents:
-        run.append((doc_id, ids))
-        tokens += len(ids)
-        if tokens >= run_tokens:
-            yield run
-            run, tokens = [], 0
-    if run:
-        yield run
-
-
 def _pieces(run: list[Document], borders: np.ndarray, cuts: np.ndarray, first_sequence: int) -> Iterator[tuple]:
-    edges = np.union1d(borders, cuts)
+    edges = sorted_union(borders, cuts)
     documents = np.searchsorted(borders, edges[:-1], "right") - 1
     sequences = np.searchsorted(cuts, edges[:-1], "right") - 1
     columns = documents, edges[:-1] - borders[documents], np.diff(edges), sequences, edges[:-1] - cuts[sequences]

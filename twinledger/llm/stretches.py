@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 
-from twinledger.llm.arrays import HASH_MULTIPLIER, count_up, opens_run
+from twinledger.llm.arrays import HASH_MULTIPLIER, count_up, opens_run, unaligned_words
 from twinledger.llm.suffix_sort import equal_prefixes
 
 ANCHOR_BYTES = 24
@@ -79,7 +79,7 @@ class Stretches:
 
     def anchored_by_content(self) -> Stretches:
         """Single windows with a hash of all their bytes as the anchor."""
-        words, hashes = _words(self.data), np.zeros(len(self), np.uint64)
+        words, hashes = unaligned_words(self.data), np.zeros(len(self), np.uint64)
         for offset in range(0, self.width, 8):
             hashes = (hashes ^ hashes >> 29 ^ words[self.at + min(offset, self.width - 8)]) * HASH_MULTIPLIER
         return replace(self, anchor=hashes.view(np.int64))
@@ -129,7 +129,7 @@ def cut_stretches(batch: pa.RecordBatch, width: int, share: int = 0, shares: int
 
 def _anchors(block: bytes, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The anchor of each window of a block, and whether its first occurrence has moved since the window before."""
-    words, length = _words(block), _anchor_bytes(width)
+    words, length = unaligned_words(block), _anchor_bytes(width)
     hashes = np.zeros(len(block) - length + 1, np.uint64)
     for offset in range(0, length, 8):
         hashes ^= words[offset : offset + len(hashes)]
@@ -149,11 +149,6 @@ def _anchor_bytes(width: int) -> int:
     return min(ANCHOR_BYTES, max(8, width // 16 * 8))
 
 
-def _words(data: bytes) -> np.ndarray:
-    """The eight bytes from each offset on, as a number."""
-    return np.ndarray(max(0, len(data) - 7), "<u8", data, strides=1)
-
-
 def _joined(values: pa.Array) -> tuple[bytes, np.ndarray]:
     """The bytes of a binary column in one piece, and the offsets at which its values begin and end."""
     values = values.cast(pa.large_binary())

@@ -1,12 +1,12 @@
-"""Token ids exactly as the ``tokenizers`` library gives them, without encoding the same word again and again."""
+"""Token ids exactly as the ``tokenizers`` library gives them."""
 
 from __future__ import annotations
 
 import json
 import os
-import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import groupby
 from pathlib import Path
 
 import numpy as np
@@ -14,38 +14,11 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from twinledger.llm.corpus import passages
+from twinledger.llm.corpus import passages, runs
+from twinledger.llm.word_cache import WordCache, is_word_level
 
 TOKEN_ID = np.dtype("<u4")
-CACHED_WORDS = 600_000  # about 100 MB
-CACHED_WORD_BYTES = 48
-
-# The steps before the model in a word-level BPE. They drop white space, and no word affects its neighbours.
-WORD_LEVEL_STEPS = {
-    "normalizer": {
-        "type": "Sequence",
-        "normalizers": [
-            {"type": "NFC"},
-            {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-            {"type": "Lowercase"},
-        ],
-    },
-    "pre_tokenizer": {
-        "type": "Sequence",
-        "pretokenizers": [
-            {
-                "type": "Split",
-                "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-                "behavior": "Removed",
-                "invert": True,
-            },
-            {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
-        ],
-    },
-}
-
-# Under those steps a run of Latin-1 letters is one pre-token, spelt letter by letter, and punctuation after it another.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;?]*)")
+BYTES_AT_ONCE = 1 << 17
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -71,67 +44,20 @@ def encode_documents(
     rows: Iterable[tuple[int | None, bytes]], definition: str, end_id: int
 ) -> Iterator[tuple[int | None, np.ndarray]]:
     """Each ``(doc_id, utf8)`` as its id and token ids. No special token is added but ``end_id``."""
-    encode, end = text_encoder(definition), _packed([end_id])
-    for doc_id, text in rows:
-        yield doc_id, np.frombuffer(encode(text) + end, TOKEN_ID)
+    encoder, end = _encoder(definition), np.array([end_id], TOKEN_ID)
+    if isinstance(encoder, Tokenizer):
+        for doc_id, text in rows:
+            ids = encoder.encode(text.decode(errors="replace"), add_special_tokens=False).ids
+            yield doc_id, np.array([*ids, end_id], TOKEN_ID)
+        return
+    parts = ((number, doc_id, passage) for number, (doc_id, text) in enumerate(rows) for passage in passages(text))
+    encoded = (pair for run in runs(parts, BYTES_AT_ONCE) for pair in zip(run, encoder.encode([row[2] for row in run])))
+    for (_, doc_id), own in groupby(encoded, lambda pair: pair[0][:2]):
+        yield doc_id, np.concatenate([*(ids for _, ids in own), end], dtype=TOKEN_ID)
 
 
 @lru_cache(maxsize=1)
-def text_encoder(definition: str) -> Callable[[bytes], bytes]:
-    """A function from UTF-8 to packed `TOKEN_ID` values. A worker keeps it, with its cache, from task to task.
-
-    Tokenizers of any kind but word-level BPE encode each text as a whole, which is several times slower.
-    """
+def _encoder(definition: str) -> WordCache | Tokenizer:
+    """A worker keeps this from task to task. Without a word cache, encoding is about ten times slower."""
     tokenizer = load_tokenizer(definition)
-    if _is_word_level(json.loads(definition)):
-        return _WordCache(tokenizer).encode
-    return lambda text: _encode(tokenizer, text.decode(errors="replace"))
-
-
-def _is_word_level(parts: dict) -> bool:
-    return (
-        all(parts[step] == expected for step, expected in WORD_LEVEL_STEPS.items())
-        and not parts["model"].get("dropout")
-        and all(re.fullmatch(r"<\S+>", added["content"]) for added in parts["added_tokens"])
-    )
-
-
-def _encode(tokenizer: Tokenizer, text: str) -> bytes:
-    return _packed(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
-
-
-def _packed(ids: list[int]) -> bytes:
-    return np.array(ids, TOKEN_ID).tobytes()
-
-
-class _WordCache(dict[bytes, bytes]):
-    """The ids of the words seen so far."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
-        self._merge = tokenizer.model.tokenize
-        self._spelling = {
-            code: tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(chr(code)))[0][0]
-            for code in range(256)
-            if _PLAIN_WORD.fullmatch(chr(code))
-        }
-
-    def encode(self, text: bytes) -> bytes:
-        return b"".join([b"".join(map(self.__getitem__, passage.split())) for passage in passages(text)])
-
-    def __missing__(self, word: bytes) -> bytes:
-        text = word.decode(errors="replace")
-        plain = _PLAIN_WORD.fullmatch(text)
-        if not plain:
-            ids = _encode(self._tokenizer, text)
-        elif marks := len(plain[2]):
-            ids = self[word[:-marks]] + self[word[-marks:]]
-        else:
-            ids = _packed([piece.id for piece in self._merge(text.translate(self._spelling))])
-        if len(self) >= CACHED_WORDS:
-            # Frequent words turn up early, so it is the later entries that make room.
-            for _ in range(CACHED_WORDS // 2):
-                self.popitem()
-        if len(word) <= CACHED_WORD_BYTES:
-            self[word] = ids
-        return ids
+    return WordCache(tokenizer) if is_word_level(json.loads(definition)) else tokenizer
