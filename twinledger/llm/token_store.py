@@ -33,7 +33,7 @@ class StoreLayout:
     """
 
     encoding: str = "dictionary"
-    row_group_bytes: int = 16 << 20
+    row_group_bytes: int = 2 << 20  # Spark decodes one at a time, into about twenty times this size
     page_bytes: int = 256 << 10
     page_rows: int = 256
 
