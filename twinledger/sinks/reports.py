@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from twinledger.concurrency import together
 from twinledger.scope import MARKET_DAY, Scope
 from twinledger.session import shuffle_partitions, task_rows
 from twinledger.sinks.workspace import entries
@@ -37,14 +38,19 @@ class ReportFolder:
     def write(self, rows: DataFrame, due: DataFrame, sort_by: Sequence[str], header: bool) -> None:
         """Write rows as CSV. They are read more than once, so they should be checkpointed."""
         names = ",".join(name for name in rows.columns if name not in self.levels)
-        filled = self._writer(self._sorted(rows, sort_by)).options(**CSV_OPTIONS)
-        filled.csv(self.path, header=header)
-        self._write_empty(rows, due, names if header else None)
+
+        def write_filled() -> None:
+            self._writer(self._sorted(rows, sort_by)).options(**CSV_OPTIONS).csv(self.path, header=header)
+
+        self._write_all(write_filled, rows, due, names if header else None)
 
     def write_lines(self, rows: DataFrame, due: DataFrame, sort_by: Sequence[str]) -> None:
         """Write the ready-made CSV in the column ``line``, for reports that differ in their columns."""
-        self._writer(self._sorted(rows, sort_by).select(*self.levels, "line")).text(self.path)
-        self._write_empty(rows, due, None)
+
+        def write_filled() -> None:
+            self._writer(self._sorted(rows, sort_by).select(*self.levels, "line")).text(self.path)
+
+        self._write_all(write_filled, rows, due, None)
 
     def due_in(self, scope: Scope, active: DataFrame) -> DataFrame:
         """The markets and days in scope that are ``active``, are asked for by name, or have an earlier report."""
@@ -64,6 +70,10 @@ class ReportFolder:
             if day.startswith("run_date=")
         ]
 
+    def _write_all(self, write_filled: Callable[[], None], rows: DataFrame, due: DataFrame, header: str | None) -> None:
+        """The reports with rows and those without share no folder, so they are written side by side."""
+        together(rows.sparkSession, filled=write_filled, empty=lambda: self._write_empty(rows, due, header))
+
     def _write_empty(self, rows: DataFrame, due: DataFrame, header: str | None) -> None:
         """A row of a single null makes a file but no line. That column's name serves as the whole header."""
         filled = rows.select(*self.levels).distinct()
