@@ -55,6 +55,14 @@ def test_texts_with_equal_digests_are_told_apart_by_their_bytes(spark, tmp_path)
         index.decisions()
 
 
+def test_a_copy_that_was_rewritten_in_place_is_noticed(spark, tmp_path):
+    index = DuplicateIndex(spark, add_documents(tmp_path, "all", [(1, "same"), (2, "same")]), f"{tmp_path}/state")
+    index.catch_up()
+    add_documents(tmp_path, "all", [(1, "else"), (2, "else")])
+    with pytest.raises(ValueError, match="has changed"):
+        index.decisions()
+
+
 @pytest.mark.parametrize("stored", [False, True])
 def test_one_row_of_each_text_stays_with_all_its_columns(spark, tmp_path, stored):
     docs = documents(spark, [(2, "a b"), (1, "ab"), (3, "c"), (3, "c"), (None, "c"), (4, None), (5, "")])

@@ -3,7 +3,8 @@
 Texts are equal if they are identical without their ASCII white space. Of equal texts, the longest original stays,
 then the one with the smallest id. The state has one entry per digest, in RocksDB and without expiry: the number of
 copies, and the id and *locator* (file and row) of the one that stays. It holds no text. When a digest is hit again,
-both texts are fetched by their locators and compared in full, so a collision never costs a document.
+both texts are fetched by their locators and compared in full, so a collision never costs a document. Texts without
+a hit are never shuffled.
 
 A state folder holds the ``sightings`` of all rows so far, and the ``index`` of the digests with its checkpoint.
 Copies and file names compress so well that their tables look small enough to broadcast, so the joins ask for a merge.
@@ -16,13 +17,15 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from twinledger.llm.corpus import document_id, whole_text
+from twinledger.llm.locators import fetch_rows, row_locator
 from twinledger.llm.tasks import materialize
 from twinledger.operators.lookup import join_summary
 from twinledger.session import DISK_STATE_SETTINGS, settings, task_bytes
 from twinledger.sinks.stored_table import StoredTable
-from twinledger.sinks.workspace import scratch_folder
+from twinledger.sinks.workspace import ScratchTable, scratch_folder
 from twinledger.sources.tables import BYTES_PER_BATCH, stream_files
 from twinledger.streaming.follow import CATCH_UP, keep_current
 
@@ -32,8 +35,6 @@ SIGHTINGS = """sha256 binary,
     rank struct<shortness: int, unnamed: boolean, doc_id: long, locator: struct<file: string, row: long>>"""
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
-COPIES_PER_SALT = 128
-MAX_SALTS = 1 << 16
 WAVES_PER_BATCH = 8
 
 
@@ -52,11 +53,8 @@ class DuplicateIndex:
 
     def catch_up(self) -> None:
         """Take in the files that are new. After a failure, the next call goes on from the last finished batch."""
-        rank = F.struct(
-            (-F.length(whole_text())).alias("shortness"), F.isnull("doc_id").alias("unnamed"), document_id(), _locator()
-        )
         texts = self._stream(self.docs_path, TEXTS)
-        sightings = texts.select(F.unhex(F.sha2(_normalised(), 256)).alias("sha256"), rank.alias("rank"))
+        sightings = texts.select("doc_id", "text", row_locator(texts)).select(*_sighting())
         CATCH_UP.run(sightings.writeStream.option("path", self._sightings).format("parquet"), f"{self.state_dir}/read")
 
         entries = _groups(self._stream(self._sightings, SIGHTINGS).withColumn("digest", self._digest), "digest")
@@ -72,10 +70,10 @@ class DuplicateIndex:
         """
         sightings = self.spark.read.schema(SIGHTINGS).parquet(self._sightings).withColumn("digest", self._digest)
         rows = materialize(join_summary(sightings.hint("merge"), self._index.read(), ["digest"]))
-        hits = materialize(self._with_content(rows.where(F.col("group_size") > 1)))
+        hits = self._with_content(rows.where(F.col("group_size") > 1)).withColumn("digest", self._digest)
         collisions = materialize(_colliding_digests(hits))
         if not collisions.isEmpty():
-            mixed = hits.join(collisions, "digest", "left_semi").drop("keeper", "group_size")
+            mixed = hits.join(collisions, "digest", "left_semi")
             regrouped = join_summary(mixed.hint("merge"), _groups(mixed, "content"), ["content"]).drop("content")
             rows = rows.join(collisions, "digest", "left_anti").unionByName(regrouped)
         return rows.select(
@@ -104,12 +102,16 @@ class DuplicateIndex:
         batch_bytes = WAVES_PER_BATCH * self.spark.sparkContext.defaultParallelism * task_bytes(self.spark)
         return stream_files(self.spark, path, schema, self.files_per_batch, max(batch_bytes, BYTES_PER_BATCH))
 
-    def _with_content(self, rows: DataFrame) -> DataFrame:
-        stored = self.spark.read.schema(TEXTS).parquet(self.docs_path).select(_locator(), "text")
-        rows = rows.join(stored.hint("merge"), F.col("rank.locator") == F.col("locator"), "left")
-        lost = F.raise_error(F.concat(F.lit("a file that was taken in has changed: "), "rank.locator.file"))
-        content = F.when(F.isnull("locator"), lost).otherwise(_normalised())
-        return rows.withColumn("content", content).drop("locator", "text")
+    def _with_content(self, sightings: DataFrame) -> DataFrame:
+        """The same sightings, made again from their files and stored with the ``content`` that is compared."""
+        table = ScratchTable(self.spark)
+        for texts in fetch_rows(sightings.select("rank.locator"), TEXTS):
+            table.append(texts.select(*_sighting(), _normalised().alias("content")))
+        fetched = table.read(StructType.fromDDL(f"{SIGHTINGS}, content string"))
+        checksum = F.count("*"), F.bit_xor(F.xxhash64("sha256", "rank"))
+        if fetched.agg(*checksum).first() != sightings.agg(*checksum).first():
+            raise ValueError(f"a file of {self.docs_path} has changed since it was taken in")
+        return fetched
 
 
 def find_exact_duplicates(spark: SparkSession, docs_path: str, state_dir: str | None = None) -> DataFrame:
@@ -125,7 +127,7 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     compact = F.xxhash64("locator.file").alias("file"), F.col("locator.row").alias("position")
     dropped = materialize(find_exact_duplicates(spark, path).where(~F.col("kept")).select(*compact))
     stored = spark.read.schema(docs.schema).parquet(path)
-    stored = stored.select(_locator(stored.metadataColumn("_metadata")), F.struct("*").alias("row"))
+    stored = stored.select(row_locator(stored), F.struct("*").alias("row"))
     return stored.select(*compact, "row").join(dropped, dropped.columns, "left_anti").select("row.*")
 
 
@@ -136,9 +138,11 @@ def _normalised() -> Column:
     return text
 
 
-def _locator(metadata: Column | None = None) -> Column:
-    metadata = F.col("_metadata") if metadata is None else metadata
-    return F.struct(metadata["file_path"].alias("file"), metadata["row_index"].alias("row")).alias("locator")
+def _sighting() -> tuple[Column, Column]:
+    """The columns of `SIGHTINGS`, from ``doc_id``, ``text`` and ``locator``."""
+    shortness, unnamed = -F.length(whole_text()), F.isnull("doc_id")
+    rank = F.struct(shortness.alias("shortness"), unnamed.alias("unnamed"), document_id(), "locator")
+    return F.unhex(F.sha2(_normalised(), 256)).alias("sha256"), rank.alias("rank")
 
 
 def _groups(rows: DataFrame, key: str) -> DataFrame:
@@ -146,15 +150,9 @@ def _groups(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _colliding_digests(hits: DataFrame) -> DataFrame:
-    """The digests under which some content differs from the keeper's. Large groups are salted over many tasks."""
-    salts = F.least(F.ceil(F.col("group_size") / COPIES_PER_SALT), F.lit(MAX_SALTS))
-    keeps = F.col("rank") == F.col("keeper")
-    keepers = hits.where(keeps).select(
-        "digest", F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"), F.col("content").alias("kept_content")
-    )
-    copies = hits.where(~keeps).select("digest", F.pmod(F.xxhash64("rank"), salts).alias("salt"), "content")
-    differing = copies.join(keepers.hint("merge"), ["digest", "salt"]).where("content != kept_content")
-    return differing.select("digest").distinct()
+    """The digests with several contents. Each task passes on one of its copies, however large their group is."""
+    contents = hits.select("digest", "content").distinct()
+    return contents.groupBy("digest").count().where("count > 1").select("digest")
 
 
 def _as_files(docs: DataFrame) -> str:
