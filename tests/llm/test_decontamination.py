@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tests.llm.made_up import documents, odd_rows, prose, read_rows, rows_of
+from twinledger.llm import decontamination
 from twinledger.llm.bloom import BloomFilter
 from twinledger.llm.decontamination import drop_contaminated, find_benchmark_items, flag_contamination
 from twinledger.llm.queries import benchmark_contamination
@@ -67,6 +68,32 @@ def test_two_variants_in_one_document_are_each_consistent(spark):
     assert rows_of(flag_contamination(docs, benchmark(spark))) == Counter([(1, True, 1, 1.0, True)])
 
 
+def test_a_stock_phrase_counts_towards_a_match_but_pairs_nothing_by_itself(spark, monkeypatch):
+    stem = "which of the following statements is most likely to hold"
+    topics = [f"topic{first}{second}" for first in "abcdefghij" for second in "abcdefghij"]
+    items = [(at, f"{stem} {topic} near {topic} when seen from far away by anyone") for at, topic in enumerate(topics)]
+    rows = [(at, f"{prose(at, 20).lower()} {stem} elsewhere") for at in range(100)]
+    rows += [(None, f"{stem} topicab near topicab"), (200, f"{stem} topicac near"), (201, items[3][1])]
+    join_windows, pairs = decontamination._join_windows, []
+
+    def counting(*arguments):
+        hits = join_windows(*arguments)
+        pairs.append(hits.select("doc_id", "item").distinct().count())
+        return hits
+
+    monkeypatch.setattr(decontamination, "_join_windows", counting)
+    found = find_benchmark_items(documents(spark, rows), benchmark(spark, items))
+    assert rows_of(found, "doc_id", "item_id", "coverage") == Counter([(None, 1, 13 / 20), (201, 3, 1.0)])
+    assert pairs == [3]
+
+
+def test_a_passage_that_many_items_share_is_still_found(spark):
+    passage = "the keeper of the lighthouse wrote down every ship that passed the northern cape in winter"
+    items = [(at, f"{passage} what about topic{letter}") for at, letter in enumerate("abcdefghijkl")]
+    flagged = flag_contamination(documents(spark, [(1, passage)]), benchmark(spark, items))
+    assert rows_of(flagged, "doc_id", "n_items") == Counter([(1, len(items))])
+
+
 def test_odd_rows_each_get_a_verdict(spark):
     planted = [(None, ORIGINAL), (60, SHORT), (60, SHORT), (50, f"{prose(1, 90_000)} {ORIGINAL} {SHORT}")]
     docs = documents(spark, [*odd_rows(), *planted])

@@ -16,13 +16,17 @@ from twinledger.llm.bloom import BloomFilter
 from twinledger.llm.corpus import IDENTITY, boxed, identity, join_findings, runs, utf8, whole_text
 from twinledger.llm.tasks import materialize
 from twinledger.llm.templates import KIND_BITS, NAME, NUMBER, UNIT, readings
+from twinledger.operators.lookup import join_summary
 from twinledger.operators.python_tasks import map_rows
 
 ITEM_WINDOWS = (
     "window long, item long, as_template boolean, item_tokens int, item_position int, width int, was array<long>"
 )
 DOCUMENT_WINDOWS = "window long, doc_id long, text_hash long, position long, now array<long>"
+READING = ["item", "as_template", "item_tokens"]
 BYTES_AT_ONCE = 1 << 16
+# A window that the benchmark holds more often is a stock phrase. This chooses the plan and never changes the result.
+STOCK_PHRASE_PLACES = 8
 
 
 @dataclass(frozen=True)
@@ -41,6 +45,10 @@ class Matching:
     min_item_tokens: int = 5
     min_number_consistency: float = 0.75
 
+    def is_enough(self, tokens: Column) -> Column:
+        """Whether so many of the ``item_tokens`` make a match."""
+        return (tokens >= self.min_tokens) | (tokens / F.col("item_tokens") >= self.min_coverage)
+
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row for each document and item of ``benchmark`` (``item_id``, ``text``) that the document holds.
@@ -53,12 +61,11 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, matching: Matchi
     """
     items = benchmark.select("item_id", F.xxhash64(whole_text()).alias("item"), utf8())
     wanted = materialize(_item_windows(items.select("item", "utf8").distinct(), matching))
-    hits = _document_windows(docs, wanted).join(wanted, "window")
+    hits = _join_windows(_document_windows(docs, wanted), wanted, matching)
 
-    match = *IDENTITY, "item", "as_template", "item_tokens"
-    covered = F.sequence("item_position", F.col("item_position") + F.col("width") - 1)
+    match = *IDENTITY, *READING
     occurrences = hits.groupBy(*match, F.col("position") - F.col("item_position")).agg(
-        _union(covered).alias("covered"), _union(F.arrays_zip("was", "now")).alias("substitutions")
+        _covered().alias("covered"), _union(F.arrays_zip("was", "now")).alias("substitutions")
     )
     occurrences = occurrences.where(
         (_consistency(NAME, UNIT) == 1) & (_consistency(NUMBER) >= matching.min_number_consistency)
@@ -69,7 +76,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, matching: Matchi
         F.size(_union(F.col("covered"))).alias("tokens"), F.max(changed).alias("changed_slots")
     )
     matches = matches.withColumn("coverage", F.col("tokens") / F.col("item_tokens"))
-    matches = matches.where((F.col("tokens") >= matching.min_tokens) | (F.col("coverage") >= matching.min_coverage))
+    matches = matches.where(matching.is_enough(F.col("tokens")))
     best = F.max(F.struct("coverage", (~F.col("as_template")).alias("verbatim"), "changed_slots")).alias("best")
     matches = matches.groupBy(*IDENTITY, "item").agg(best).join(items.select("item", "item_id").distinct(), "item")
     return matches.select(*IDENTITY, "item_id", "best.coverage", "best.changed_slots")
@@ -130,6 +137,31 @@ def _document_windows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return map_rows(docs.select(*identity(), utf8()), windows, DOCUMENT_WINDOWS)
 
 
+def _join_windows(found: DataFrame, wanted: DataFrame, matching: Matching) -> DataFrame:
+    """Pair the equal windows of documents and items, for all documents and items that can match.
+
+    A stock phrase such as "which of the following statements is true" would pair countless documents with countless
+    items. But where an item's stock phrases are not enough for a match, a document must hold another of its windows
+    too. So those phrases are looked up only in the documents that do, which loses no match.
+    """
+    frequent = wanted.groupBy("window").count().where(F.col("count") > STOCK_PHRASE_PLACES)
+    stock = join_summary(wanted, frequent, ["window"], "left_semi")
+    reach = stock.groupBy(READING).agg(F.size(_covered()).alias("tokens"))
+    deferred = materialize(stock.join(reach.where(~matching.is_enough(F.col("tokens"))), READING, "left_semi"))
+    if deferred.isEmpty():
+        return found.join(wanted, "window")
+
+    found = materialize(found.withColumn("document", F.struct(*IDENTITY)).drop(*IDENTITY))  # null ids match in a struct
+    telling = materialize(found.join(wanted.join(deferred, [*READING, "window"], "left_anti"), "window"))
+    open_places = telling.select("document", *READING).distinct().join(deferred, READING)
+    return telling.unionByName(found.join(open_places, ["document", "window"])).select("*", "document.*")
+
+
+def _covered() -> Column:
+    """The positions in an item that a group of its windows covers."""
+    return _union(F.sequence("item_position", F.col("item_position") + F.col("width") - 1))
+
+
 def _consistency(*kinds: int) -> Column:
     """How many of an occurrence's substitutions of some kinds could be one-to-one, as a share; 1 if it has none."""
     pairs = F.filter("substitutions", lambda slot: slot["was"].bitwiseAND(KIND_BITS).isin(*kinds))
