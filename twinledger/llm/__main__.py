@@ -21,6 +21,9 @@ JOBS = (
     queries.stored_token_ids,
     queries.packed_pieces,
     queries.archived_pages,
+    queries.top_collocations,
+    queries.source_mixture,
+    queries.embedding_clusters,
 )
 
 

@@ -22,9 +22,9 @@ class BloomFilter:
     words: np.ndarray
 
     @classmethod
-    def of(cls, hashes: DataFrame, count: int) -> BloomFilter:
+    def of(cls, hashes: DataFrame, count: int, bits_per_key: int = 128) -> BloomFilter:
         """The filter for a table of ``count`` rows with one column of hashes."""
-        size = min(MAX_WORDS, max(MIN_WORDS, 2 << count.bit_length()))
+        size = min(MAX_WORDS, max(MIN_WORDS, 1 << (count * bits_per_key // 64).bit_length()))
         bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {shift}) & 63))" for shift in BIT_SHIFTS)
         word = F.shiftright("hash", WORD_SHIFT).bitwiseAND(size - 1).alias("word")
         used = hashes.toDF("hash").groupBy(word).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()

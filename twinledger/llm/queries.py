@@ -1,4 +1,4 @@
-"""Each corpus operator as a job over the tables ``documents``, ``benchmark`` and ``pages`` of a data folder.
+"""Each corpus operator as a job over a data folder's ``documents``, ``benchmark``, ``pages`` or ``embeddings``.
 
 The jobs report checksums where the operators return texts or token ids.
 """
@@ -10,11 +10,14 @@ import zlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinledger.llm.clustering import KMeans, cluster_embeddings, describe_clusters
+from twinledger.llm.collocations import find_collocations, rank_collocations
 from twinledger.llm.corpus import read_corpus_table
 from twinledger.llm.decontamination import flag_contamination
 from twinledger.llm.exact_dedup import find_exact_duplicates
 from twinledger.llm.language_id import identify_languages, train_language_model
 from twinledger.llm.licenses import detect_licenses, summarize_licenses
+from twinledger.llm.mixing import Mixture, plan_mixture
 from twinledger.llm.packing import pack_documents
 from twinledger.llm.simhash import near_duplicate_groups
 from twinledger.llm.substring_dedup import remove_repeated_substrings
@@ -31,6 +34,9 @@ PACKING_END_ID = 1
 STORE_END_ID = 2
 TOKEN_LIMIT = 512
 FOLDS = 5
+PHRASES_PER_LANGUAGE = 2000
+SOURCE_WEIGHTS = 5, 2, 1
+EMBEDDING_DIMENSIONS = 64
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +116,30 @@ def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return page_catalog(read_warc(spark, folder))
 
 
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each language's 2000 most cohesive phrases of two to four words."""
+    ranked = rank_collocations(find_collocations(_documents(spark, data_dir)), PHRASES_PER_LANGUAGE)
+    return ranked.selectExpr(
+        "group as lang", "rank", "phrase", "count as a", "left_count as l", "right_count as r", "words as n", "score"
+    )
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh the sources 5, 2, 1 in turn, and say how many words of each document a mix of the same size takes."""
+    plan = plan_mixture(_documents(spark, data_dir), Mixture(SOURCE_WEIGHTS))
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings into 16 clusters in three rounds, with each vector's distance and the inertias."""
+    clustering = cluster_embeddings(read_corpus_table(spark, data_dir, "embeddings"), KMeans(EMBEDDING_DIMENSIONS))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256")
+    clusters = describe_clusters(clustering).select("cluster", "cluster_inertia", "inertia", digest)
+    return clustering.assignments.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 
