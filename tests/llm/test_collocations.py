@@ -70,7 +70,9 @@ def test_equals_brute_force(spark, phrases, places):
     assert ranked(documents(spark, rows, SCHEMA), phrases, places) == brute_force(rows, phrases, places)
 
 
-def test_narrow_bands_tiny_batches_and_a_full_filter_change_nothing(spark, monkeypatch):
+def test_narrow_bands_relayed_buckets_tiny_batches_and_a_full_filter_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(stripes, "BUCKET_ENTRIES", 200)
+    monkeypatch.setattr(stripes, "MAX_FAN_OUT", 3)
     monkeypatch.setattr(stripes, "BAND_OCCURRENCES", 10)
     monkeypatch.setattr(bloom, "MAX_WORDS", 2)
     session, rows = spark.newSession(), mixed_rows()[:12]

@@ -3,23 +3,30 @@
 A task counts the stripes of its own texts, and the shuffle brings those of one prefix together to be added element by
 element. Prefixes grow by one word with each pass over the corpus. A phrase can only be frequent if it is so without its
 first word and without its last, so each pass counts just what the pass before it has left possible.
+
+Most stripes have a few short entries, so they travel in compressed bundles, one for each bucket of prefixes. Where a
+corpus needs so many buckets that the bundles would be tiny, they get there in several steps and are added on the way.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from twinledger.llm.arrays import opens_run
+from twinledger.llm.arrays import HASH_MULTIPLIER, opens_run
 from twinledger.llm.bloom import BloomFilter
 from twinledger.llm.tasks import materialize
 from twinledger.operators.python_tasks import map_batches
@@ -35,10 +42,12 @@ CHUNK_BYTES = 1 << 23
 # allowed to be crowded, the bands are made wider. Neither changes the result.
 BAND_OCCURRENCES = 1 << 16
 MAX_CROWDED_PREFIXES = 1 << 20
-VOCABULARY_BANDS_PER_TASK = 8
+# A task adds up one bucket at a time, of about this many entries, and deals to at most this many buckets.
+BUCKET_ENTRIES = 1 << 20
+MAX_FAN_OUT = 256
 
-_KEY = ("prefix_hash", "band", "group", "prefix")
 _SCHEMA = "prefix_hash long, band long, group binary, prefix binary, next map<binary, long>"
+_BUNDLES = "bucket long, bundle binary"
 _FOLDED = bytes.maketrans(PIECE_BREAKS + b"\t", b"\n" * len(PIECE_BREAKS) + b" ").lower()
 _SPARK_HASH_SEED = 42
 _ROTATION = 13
@@ -51,8 +60,8 @@ def frequent_stripes(texts: DataFrame, max_words: int, min_count: int) -> DataFr
     prefix at least ``min_count`` times to that count, with the rest under `OTHER`. Every prefix that occurs so often
     has a stripe, and so has the empty one. A long stripe comes as several rows, its bands, which share no word.
     """
-    spark = texts.sparkSession
-    sieve, levels = _Sieve(0, None, {}, VOCABULARY_BANDS_PER_TASK * shuffle_partitions(spark)), []
+    tasks = shuffle_partitions(texts.sparkSession)
+    sieve, levels = _Sieve(length=0, buckets=tasks, frequent=None, crowded={}, usual_bands=tasks), []
     while True:
         levels.append(_stripes_of_level(texts, sieve, min_count))
         if len(levels) == max_words or not (sieve := _next_sieve(levels[-1], len(levels))):
@@ -63,9 +72,10 @@ def frequent_stripes(texts: DataFrame, max_words: int, min_count: int) -> DataFr
 
 @dataclass(frozen=True)
 class _Sieve:
-    """Which prefixes of ``length`` words may be frequent, and into how many bands their stripes are cut."""
+    """Which prefixes of ``length`` words may be frequent, and how many bands and buckets their stripes need."""
 
     length: int
+    buckets: int
     frequent: BloomFilter | None
     crowded: dict[int, int]
     usual_bands: int = 1
@@ -85,9 +95,27 @@ class _Words(NamedTuple):
 
 def _stripes_of_level(texts: DataFrame, sieve: _Sieve, min_count: int) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(sieve)
-    partial = map_batches(texts, lambda batches: (_count(chunk, shared.value) for chunk in _chunks(batches)), _SCHEMA)
-    gathered = partial.repartition("prefix_hash", "band").sortWithinPartitions(*_KEY)
-    stripes = materialize(map_batches(gathered, lambda batches: _merge(batches, min_count), _SCHEMA))
+    steps = max(1, math.ceil(math.log(sieve.buckets, MAX_FAN_OUT)))
+    fan_out = math.ceil(sieve.buckets ** (1 / steps))
+    bundle = partial(_bundle, buckets=fan_out**steps)
+
+    def count(batches):
+        sender = TaskContext.get().partitionId()
+        return (bundle(_count(chunk, shared.value), fan_out ** (steps - 1), sender) for chunk in _chunks(batches))
+
+    def relay(batches, span):
+        return (bundle(_add(stripes), span, bucket) for bucket, stripes in _unbundle(batches))
+
+    def finish(batches):
+        return (_add(_add(stripes), min_count).columns for _, stripes in _unbundle(batches))
+
+    def gathered(bundles: DataFrame) -> DataFrame:
+        return bundles.repartition("bucket").sortWithinPartitions("bucket")
+
+    bundles = map_batches(texts, count, _BUNDLES)
+    for step in reversed(range(steps - 1)):
+        bundles = map_batches(gathered(bundles), partial(relay, span=fan_out**step), _BUNDLES)
+    stripes = materialize(map_batches(gathered(bundles), finish, _SCHEMA))
     shared.destroy()
     return stripes
 
@@ -102,7 +130,8 @@ def _next_sieve(stripes: DataFrame, length: int) -> _Sieve | None:
         return None
     band = max(BAND_OCCURRENCES, occurrences // MAX_CROWDED_PREFIXES)
     crowded = extensions.where(F.col("count") > band).selectExpr("hash", f"count div {band} + 1")
-    return _Sieve(length, BloomFilter.of(extensions.select("hash"), phrases, bits_per_key=16), dict(crowded.collect()))
+    frequent = BloomFilter.of(extensions.select("hash"), phrases, bits_per_key=16)
+    return _Sieve(length, occurrences // BUCKET_ENTRIES + 1, frequent, dict(crowded.collect()))
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -138,7 +167,7 @@ def _hashes(values: pa.Array) -> np.ndarray:
     return np.array([xxh64_intdigest(value, _SPARK_HASH_SEED) for value in values.to_numpy(False)], np.uint64)
 
 
-def _count(chunk: pa.Table, sieve: _Sieve) -> tuple:
+def _count(chunk: pa.Table, sieve: _Sieve) -> pa.RecordBatch:
     """The stripes of one chunk of texts."""
     groups = chunk["group"].combine_chunks().dictionary_encode()
     words, length = _split(chunk["utf8"].to_pylist()), sieve.length
@@ -161,8 +190,7 @@ def _count(chunk: pa.Table, sieve: _Sieve) -> tuple:
     prefixes = _dense(group_at[places])
     for offset in range(length):
         prefixes = _dense(prefixes * len(words.vocabulary) + words.ids[places + offset])
-    examples = np.zeros(prefixes.max(initial=-1) + 1, np.int64)
-    examples[prefixes] = places
+    examples = places[_one_of_each(prefixes)]
     bands = sieve.bands(hashes[examples])
     first_rows = np.cumsum(bands) - bands
     rows = first_rows[prefixes] + word_hashes.view(np.int64)[following] % bands[prefixes]
@@ -173,14 +201,22 @@ def _count(chunk: pa.Table, sieve: _Sieve) -> tuple:
     places = examples[owners]
     parts = [words.vocabulary.take(words.ids[places + offset]) for offset in range(length)]
     spelt = pc.binary_join_element_wise(*parts, b" ") if parts else pa.repeat(b"", len(places))
-    return hashes[places], rows - first_rows[owners], groups.dictionary.take(group_at[places]), spelt, counters
+    columns = hashes[places], rows - first_rows[owners], groups.dictionary.take(group_at[places]), spelt, counters
+    return pa.record_batch(dict(zip(("prefix_hash", "band", "group", "prefix", "next"), columns)))
 
 
-def _dense(values: np.ndarray) -> np.ndarray:
+def _dense(values: np.ndarray | pa.Array) -> np.ndarray:
     """Number the distinct values from zero."""
     return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
 
 
+def _one_of_each(numbers: np.ndarray) -> np.ndarray:
+    """For each of some `_dense` numbers, an index at which it stands."""
+    indexes = np.zeros(numbers.max(initial=-1) + 1, np.int64)
+    indexes[numbers] = np.arange(len(numbers))
+    return indexes
+
+
 def _counters(entries: np.ndarray, counts: np.ndarray, vocabulary: pa.Array) -> tuple[np.ndarray, pa.MapArray]:
     """The rows that occur and a map for each, from ascending entries of the form ``row * len(vocabulary) + word``."""
     rows, words = np.divmod(entries, len(vocabulary))
@@ -189,28 +225,37 @@ def _counters(entries: np.ndarray, counts: np.ndarray, vocabulary: pa.Array) ->
     return rows[firsts], pa.MapArray.from_arrays(offsets, vocabulary.take(words), pa.array(counts))
 
 
-def _merge(batches: Iterator[pa.RecordBatch], min_count: int) -> Iterator[list]:
-    """Add up the stripes of each prefix and band, which arrive in order. Only the open one is held back."""
-    unfinished = []
-    for batch in batches:
-        merged = _add(pa.concat_batches([*unfinished, batch]), min_count=1)
-        yield _add(merged[:-1], min_count).columns
-        unfinished = [merged[-1:]]
-    yield from (_add(stripe, min_count).columns for stripe in unfinished)
-
-
-def _add(stripes: pa.RecordBatch, min_count: int) -> pa.RecordBatch:
-    """The elementwise sums of neighbouring stripes with one key. Lower counts than ``min_count`` go to `OTHER`."""
-    if not len(stripes):
-        return stripes
-    opens = opens_run(*(stripes[name].dictionary_encode().indices.to_numpy() for name in _KEY))
-    offsets = stripes["next"].offsets.to_numpy()
-    words, counts = stripes["next"].values[offsets[0] : offsets[-1]].flatten()
+def _bundle(stripes: pa.RecordBatch, span: int, sender: int, buckets: int) -> tuple[np.ndarray, list[bytes]]:
+    """One bundle for every ``span`` buckets, with the one among them that takes it from this sender."""
+    homes = (stripes["prefix_hash"].to_numpy().view(np.uint64) * HASH_MULTIPLIER >> 16).view(np.int64)
+    targets = (homes + stripes["band"].to_numpy()) % buckets // span * span + sender % span
+    order = np.argsort(targets, kind="stable")
+    firsts = np.flatnonzero(opens_run(targets[order]))
+    bundles = []
+    for start, end in pairwise([*firsts, len(order)]):
+        sink, table = pa.BufferOutputStream(), pa.table(stripes.take(order[start:end]))
+        pq.write_table(table, sink, compression="zstd", store_schema=False, write_statistics=False)
+        bundles.append(sink.getvalue().to_pybytes())
+    return targets[order[firsts]], bundles
+
+
+def _unbundle(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    rows = (row for batch in batches for row in zip(batch["bucket"].to_pylist(), batch["bundle"]))
+    for bucket, own in groupby(rows, lambda row: row[0]):
+        tables = [pq.ParquetFile(bundle.as_buffer()).read(use_threads=False) for _, bundle in own]
+        yield bucket, pa.concat_tables(tables).combine_chunks().to_batches()[0]
+
+
+def _add(stripes: pa.RecordBatch, min_count: int = 1) -> pa.RecordBatch:
+    """The elementwise sums of the stripes of each prefix and band. Entries below ``min_count`` go to `OTHER`."""
+    sums = _dense(stripes["prefix"])
+    for name in ("group", "band"):
+        sums = _dense(sums * len(stripes) + _dense(stripes[name]))
+    words, counts = stripes["next"].values.flatten()
     words, counts = pa.concat_arrays([pa.array([OTHER], pa.binary()), words]).dictionary_encode(), counts.to_numpy()
-    rows = np.repeat(np.cumsum(opens) - 1, np.diff(offsets))
+    rows = np.repeat(sums, np.diff(stripes["next"].offsets.to_numpy()))
     entries = rows * len(words.dictionary) + np.where(counts >= min_count, words.indices.to_numpy()[1:], 0)
     order = np.argsort(entries)
     firsts = np.flatnonzero(opens_run(entries[order]))
     _, counters = _counters(entries[order[firsts]], np.add.reduceat(counts[order], firsts), words.dictionary)
-    keys = stripes.select(_KEY).filter(pa.array(opens))
-    return pa.record_batch([*keys.columns, counters], schema=stripes.schema)
+    return stripes.drop_columns("next").take(_one_of_each(sums)).append_column("next", counters)
