@@ -146,7 +146,7 @@ def _quotas(classes: DataFrame, mixture: Mixture) -> DataFrame:
 def _with_places(rows: DataFrame, seed: int) -> DataFrame:
     """Give each row a ``place`` from 1 in a seeded order of the ``count`` rows of its source and length."""
     draw = F.xxhash64(F.lit(seed), *IDENTITY)
-    lots = rows.withColumn("lot", F.pmod(draw, F.expr(f"count div {LOT_ROWS} + 1")))
+    lots = materialize(rows.withColumn("lot", F.pmod(draw, F.expr(f"count div {LOT_ROWS} + 1"))))
     return _numbered(lots, _CLASS, draw, *IDENTITY)
 
 
