@@ -5,11 +5,14 @@ from __future__ import annotations
 import csv
 import uuid
 from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from twinledger.session import TASK_ROWS_SETTING
 from twinledger.sources.schemas import SCHEMAS
@@ -109,3 +112,38 @@ def as_lines(result, *dropped):
     """The rows of a DataFrame as sorted lines of values between bars, with null as a dash and no zero cents."""
     rows = result.drop(*dropped).collect()
     return sorted("|".join("-" if value is None else str(value).removesuffix(".00") for value in row) for row in rows)
+
+
+def write_tree(root, files):
+    """Write the bytes of files by their paths below a folder, and return that."""
+    Path(root).mkdir(parents=True, exist_ok=True)
+    for path, content in files.items():
+        Path(root, path).parent.mkdir(parents=True, exist_ok=True)
+        Path(root, path).write_bytes(content)
+    return str(root)
+
+
+@contextmanager
+def unreadable(files):
+    """Fill some files with zeros for the length of a block, so that any job which opens one of them goes wrong."""
+    contents = {file: file.read_bytes() for file in map(Path, files)}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)
+
+
+@contextmanager
+def stopping(owner, name):
+    """Expect the block to be ended by a made-up failure when it calls a function."""
+    with mock.patch.object(owner, name, side_effect=OSError("power cut")), pytest.raises(Exception, match="power cut"):
+        yield
+
+
+def jobs_started(spark):
+    """How many Spark jobs the application has run."""
+    return spark._jsc.sc().dagScheduler().numTotalJobs()

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import json
+import re
 
 import pytest
 
-from tests.helpers import csv_reports, hot_record, table_rows
+from tests.helpers import csv_reports, hot_record, table_rows, write_tree
 from twinledger import cli
 from twinledger.jobs import JOBS
 
@@ -43,6 +44,14 @@ def test_import_and_compare(run, spark, tiny, tmp_path):
     assert report[1:] == [["H", "", "", "BFH01-2", "BFH01", "TIME", "0100", "0200", ""]]
 
 
+def test_trees_are_screened_in_their_character_set(run, tiny, tmp_path, capsys):
+    for root, name in (("old", "É"), ("new/Europe", "È")):
+        write_tree(tmp_path / root, {"XA/H": hot_record("BFH01", (33, name)).encode("cp037")})
+    trees = f"--old-root {tmp_path}/old --new-root {tmp_path}/new --regions Europe --charset cp037"
+    run(f"screen-trees --data {tiny} --out {tmp_path}/out --type hot {trees} --compare")
+    assert re.search(r"/Europe/XA/H.*TIME\| +É\| +È", capsys.readouterr().out)
+
+
 def test_job_options_reach_the_job(run, messy, tmp_path, capsys):
     run(f"ticket-totals-reconcile --data {messy} --out {tmp_path} --keys curr_code --amounts cmfa")
     assert "cmfa_diff" in capsys.readouterr().out

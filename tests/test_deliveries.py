@@ -2,18 +2,35 @@
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 
-from tests.helpers import csv_reports, hot_record
-from twinledger.plans.files.catalog import lines_near, select_hot_outputs
+from tests.helpers import (
+    as_lines,
+    assert_as_stated,
+    csv_reports,
+    file_lines,
+    hot_record,
+    stopping,
+    unreadable,
+    with_task_rows,
+)
+from twinledger.jobs import JOBS
+from twinledger.plans.files.catalog import folders_near, select_hot_outputs
+from twinledger.plans.hot.report import hot_diff_report
 from twinledger.plans.hot.sections import hot_sections
-from twinledger.plans.operations.deliveries import delivery_summary, import_deliveries
+from twinledger.plans.imports.catalog import DELIVERY_NOTE, Delivery, correct_catalog, import_catalog, listing_changes
+from twinledger.plans.imports.deliveries import delivery_summary, import_deliveries
+from twinledger.plans.imports.tables import import_table
 from twinledger.sinks.stored_table import StoredTable
+from twinledger.sources import journal
+from twinledger.sources.line_store import LineStore
 from twinledger.sources.schemas import SCHEMAS
-from twinledger.sources.tables import import_table, read_lines, read_table
+from twinledger.sources.tables import read_table
+from twinledger.streaming import comparisons
 from twinledger.streaming.comparisons import stream_hot_file_results
 
 
@@ -24,11 +41,13 @@ def data_dir(spark, tiny, tmp_path):
     return f"{tmp_path}/data"
 
 
-def deliver(spark, folder, day, **places):
+def deliver(spark, folder, day, version=None, **places):
     """A delivery of files all called _H, each listed twice, from the times in the headers of its old and new copy."""
     entry = "XA", None, "HOT", "COMPLETED", 1, datetime(2024, 2, day)
     catalog = [("_H", f"/data/outbound//Europe/{place}/", *entry) for place in places]
     spark.createDataFrame(catalog * 2, SCHEMAS["opr_report_log"]).coalesce(1).write.parquet(str(folder))
+    if version:
+        (folder / DELIVERY_NOTE).write_text(json.dumps({"day": f"2024-02-{day}", "version": version}))
     for place, copies in places.items():
         for root, times in zip(("old/data/baseline", "new/data/outbound/%2F/Europe"), copies):
             if times is not None:
@@ -38,6 +57,21 @@ def deliver(spark, folder, day, **places):
     return str(folder)
 
 
+def import_headers(spark, data_dir, **places):
+    """Import files all called _H from the times in the headers of the old and the new copy. Each also has a reject."""
+    lines = [
+        row
+        for place, times in places.items()
+        for side, root, time in zip(("old", "new"), ("baseline", "outbound//Europe"), times)
+        for row in file_lines("_H", side, [hot_record("BFH01", (33, time)), "short"], f"/data/{root}/{place}/")
+    ]
+    import_table(spark.createDataFrame(lines, SCHEMAS["hot_lines"]), data_dir, "hot_lines")
+
+
+def stored_lines(data_dir, batch="*"):
+    return list(Path(data_dir).glob(f"hot_lines.imports/batches/*/{batch}/part-*"))
+
+
 def summary(spark, data_dir):
     rows = delivery_summary(spark, data_dir).collect()
     return {row.path.split("/")[-2]: (row.listings, row.old_records, row.new_records, row.differences) for row in rows}
@@ -53,7 +87,8 @@ def test_days_are_added_repeated_and_corrected_without_touching_the_others(spark
     second = deliver(spark, tmp_path / "17", 17, d=(["0400"], ["0400", "0500"]))
     days = import_deliveries(spark, [second], data_dir, out_dir)
     assert all(file.exists() for file in written)
-    opened = lines_near(select_hot_outputs(spark, data_dir, days), data_dir, "HOT").inputFiles()
+    near = folders_near(select_hot_outputs(spark, data_dir, days))
+    opened = LineStore(spark, data_dir, "hot_lines").read(near).inputFiles()
     assert opened and not {file.as_uri() for file in written} & set(opened)
     reports = {day: [row[5:8] for row in rows[1:]] for (_, day), rows in csv_reports(f"{out_dir}/reports/hot").items()}
     assert reports == {"2024-02-16": [["", "N", "Y"], ["TIME", "0100", "0200"]], "2024-02-17": [["", "N", "Y"]]}
@@ -62,9 +97,10 @@ def test_days_are_added_repeated_and_corrected_without_touching_the_others(spark
 
     corrected = deliver(spark, tmp_path / "17 again", 17, d=(["0400"], ["0400"]))
     import_deliveries(spark, [first, corrected], data_dir, out_dir)
-    assert summary(spark, data_dir) == {"a": (2, 1, 1, 1), "b": (2, 1, 1, 0), "c": (2, None, 0, 1), "d": (2, 1, 1, 0)}
-    with pytest.raises(ValueError, match="file _H is both in"):
-        hot_sections(spark, data_dir)
+    with unreadable(stored_lines(data_dir)):
+        counted = summary(spark, data_dir)
+    assert counted == {"a": (2, 1, 1, 1), "b": (2, 1, 1, 0), "c": (2, None, 0, 1), "d": (2, 1, 1, 0)}
+    assert {row.file_name for row in hot_sections(spark, data_dir).collect()} == {"_H@/a/", "_H@/b/", "_H@/d/"}
 
 
 def test_imports_extend_a_plain_table_and_a_stopped_one_leaves_nothing(spark, tmp_path, monkeypatch):
@@ -72,7 +108,7 @@ def test_imports_extend_a_plain_table_and_a_stopped_one_leaves_nothing(spark, tm
         return spark.createDataFrame([(name, "new", "/d/", 1, text) for name, text in files], SCHEMAS["hot_lines"])
 
     def stored():
-        return sorted((row.file_name, row.line) for row in read_lines(spark, str(tmp_path), "hot_lines").collect())
+        return sorted((row.file_name, row.line) for row in read_table(spark, str(tmp_path), "hot_lines").collect())
 
     def crash(*arguments):
         raise OSError("power cut")
@@ -85,3 +121,114 @@ def test_imports_extend_a_plain_table_and_a_stopped_one_leaves_nothing(spark, tm
     import_table(lines(("B", "second"), ("C", "second")), str(tmp_path), "hot_lines")
     import_table(lines(("C", "third")), str(tmp_path), "hot_lines")
     assert stored() == [("A", "first"), ("B", "second"), ("C", "third")]
+
+
+@pytest.mark.parametrize("kind", ["hot", "csi"])
+def test_stored_screening_changes_neither_report_nor_quarantine(spark, messy, tmp_path, kind):
+    for name in ("layout_files", "ref_setup", "opr_report_log", f"{kind}_lines"):
+        import_table(read_table(spark, messy, name), f"{tmp_path}/data", name)
+    for data_dir, out_dir in ((f"{tmp_path}/data", f"{tmp_path}/imported"), (messy, f"{tmp_path}/plain")):
+        assert_as_stated(JOBS[f"{kind}_diff_report"](spark, data_dir, out_dir).toArrow(), f"{kind}_diff_report", messy)
+    tables = (StoredTable(spark, f"{tmp_path}/{out}/tables/{kind}_quarantine") for out in ("imported", "plain"))
+    imported, plain = (as_lines(table.read()) for table in tables)
+    assert imported and imported == plain
+
+
+def test_equal_copies_are_not_opened_until_the_layout_has_other_record_types(spark, data_dir, tmp_path):
+    def reported():
+        rows = hot_diff_report(spark, data_dir, f"{tmp_path}/out").select("field_name", "comment")
+        rejects = StoredTable(spark, f"{tmp_path}/out/tables/hot_quarantine").read()
+        return as_lines(rows), as_lines(rejects.groupBy("reason").count())
+
+    def change_layout(before, after):
+        layouts = read_table(spark, data_dir, "layout_files")
+        changed = layouts.selectExpr("layout_name", f"replace(xml_text, '{before}', '{after}') as xml_text")
+        import_table(changed, data_dir, "layout_files")
+
+    import_headers(spark, data_dir, same=("0100", "0100\r"), other=("0100", "0200"))
+    import_catalog(spark, [Delivery(deliver(spark, tmp_path / "16", 16, same=(), other=()))], data_dir)
+    import_table(spark.createDataFrame([], SCHEMAS["csi_lines"]), data_dir, "csi_lines")
+    change_layout('name="TIME"', 'name="CLOCK"')
+    with unreadable(stored_lines(data_dir, "twinned=true")):
+        assert reported() == (["CLOCK|"], ["short|4"])
+        assert summary(spark, data_dir) == {"same": (2, 2, 2, 0), "other": (2, 2, 2, 1)}
+    change_layout('name="BFH01"', 'name="BFH02"')
+    assert reported() == ([], ["short|4", "unknown_key|4"])
+
+
+def test_files_of_one_name_on_two_days_stay_apart_in_the_jobs_that_go_by_name(spark, data_dir, tmp_path):
+    def run_both():
+        hot_sections(spark, data_dir, str(tmp_path))
+        names = StoredTable(spark, f"{tmp_path}/tables/hot_sections").read().select("file_name").distinct()
+        promoted = JOBS["baseline_promotion"](spark, data_dir, str(tmp_path))
+        return as_lines(names), as_lines(promoted.select("file_name", "action", "lines"))
+
+    import_headers(spark, data_dir, monday=("0100", "0200"))
+    assert run_both() == (["_H"], ["_H|held|2"])
+    import_headers(spark, data_dir, tuesday=("0300", "0300"), friday=("0400",))
+    names = ["_H@/friday/", "_H@/monday/", "_H@/tuesday/"]
+    assert run_both() == (names, ["_H@/monday/|held|2", "_H@/tuesday/|promoted|2"])
+    differences = JOBS["hot_field_diffs"](spark, data_dir).select("file_name", "old_value", "new_value")
+    assert as_lines(differences) == ["_H@/monday/|0100|0200"]
+
+
+def test_hundreds_of_files_of_one_name_are_each_compared_with_their_own_baseline(spark, data_dir, tmp_path):
+    times = {f"day{number}": (f"{number:04d}", f"{number + 1:04d}") for number in range(600)}
+    import_headers(spark, data_dir, **times)
+    import_catalog(spark, [Delivery(deliver(spark, tmp_path / "16", 16, **dict.fromkeys(times, ())))], data_dir)
+    report = hot_diff_report(with_task_rows(spark, 5000), data_dir)
+    assert sorted(map(tuple, report.select("old_value", "new_value").collect())) == list(times.values())
+
+
+def test_a_correction_withdraws_a_listing_and_compares_only_what_it_adds(spark, data_dir, tmp_path):
+    out_dir = f"{tmp_path}/out"
+
+    def changes(since):
+        rows = listing_changes(spark, out_dir, since).collect()
+        return {(row.run_date.day, row.path.split("/")[-2]): tuple(row[3:]) for row in rows}
+
+    import_headers(spark, data_dir, kept=("0100", "0200"), gone=("0100", "0300"))
+    compared_already = stored_lines(data_dir)
+    import_headers(spark, data_dir, late=("0100", "0400"))
+    premature = [
+        deliver(spark, tmp_path / "16.1", 16, version=1, kept=(), gone=()),
+        deliver(spark, tmp_path / "17.1", 17, version=1, gone=()),
+        deliver(spark, tmp_path / "18.1", 18, version=1, kept=()),
+    ]
+    corrections = [deliver(spark, tmp_path / "16.2", 16, 2, kept=(), late=()), deliver(spark, tmp_path / "18.2", 18, 2)]
+    assert set(changes(correct_catalog(spark, premature, data_dir, out_dir)).values()) == {("added", 0, 1)}
+
+    with stopping(journal, "publish_folder"):
+        correct_catalog(spark, corrections, data_dir, out_dir)
+    assert read_table(spark, data_dir, "opr_report_log").count() == 8
+    before = tuple(table.version() for table in comparisons.live_hot_tables(spark, out_dir))
+    with stopping(comparisons, "file_results"):
+        correct_catalog(spark, corrections, data_dir, out_dir)
+    with unreadable(compared_already):
+        correct_catalog(spark, corrections, data_dir, out_dir)
+        correct_catalog(spark, [*premature, deliver(spark, tmp_path / "16", 16, gone=())], data_dir, out_dir)
+    assert changes(before) == {
+        (16, "kept"): ("kept", 1, 1),
+        (16, "gone"): ("withdrawn", 1, 0),
+        (16, "late"): ("added", 0, 1),
+        (17, "gone"): ("kept", 1, 1),
+        (18, "kept"): ("withdrawn", 1, 0),
+    }
+    assert read_table(spark, data_dir, "opr_report_log").count() == 6
+
+
+def test_a_withdrawn_listing_leaves_the_written_report(spark, data_dir, tmp_path):
+    def report_after(*deliveries):
+        import_deliveries(spark, deliveries, data_dir, f"{tmp_path}/out")
+        return [row[7] for row in csv_reports(tmp_path / "out/reports/hot")["XA", "2024-02-16"][1:]]
+
+    first = deliver(spark, tmp_path / "1", 16, version=1, a=(["0100"], ["0200"]), b=(["0100"], ["0300"]))
+    second = deliver(spark, tmp_path / "2", 16, version=2, a=(["0100"], ["0400"]))
+    assert sorted(report_after(first)) == ["0200", "0300"]
+    assert report_after(second, first) == ["0400"]
+
+
+def test_a_delivery_with_rows_of_another_day_is_refused(spark, data_dir, tmp_path):
+    misdated = Delivery(deliver(spark, tmp_path / "16", 16, a=()), datetime(2024, 2, 17).date(), version=1)
+    with pytest.raises(ValueError, match="for 2024-02-17 holds rows"):
+        import_catalog(spark, [misdated], data_dir)

@@ -12,8 +12,9 @@ from twinledger import Scope
 from twinledger.jobs import JOBS
 from twinledger.operators import line_order
 from twinledger.operators.lookup import join_summary
-from twinledger.plans.files.catalog import lines_near
+from twinledger.plans.files.catalog import folders_near
 from twinledger.sinks.workspace import ScratchTable
+from twinledger.sources.line_store import LineStore
 from twinledger.sources.tables import read_table
 
 
@@ -108,13 +109,15 @@ def test_markets_and_days_reach_the_parquet_scan(large, tiny):
 
 def test_the_folders_of_one_day_reach_the_scan_of_the_lines(large, tiny):
     outputs = JOBS["select_hot_outputs"](large, tiny).orderBy("path").limit(1)
-    assert re.search(r"PushedFilters: \[In\(folder", plan(lines_near(outputs, tiny, "HOT")))
+    near = LineStore(large, tiny, "hot_lines").read(folders_near(outputs))
+    assert re.search(r"PushedFilters: \[In\(folder", plan(near))
 
 
 def test_thousands_of_folders_prune_partitions_by_a_join(spark, tmp_path):
     lines = spark.range(3).selectExpr("'F' file_name", "'new' side", "'/' || (id * 2000) || '/' folder", "id line_no")
     lines.write.partitionBy("folder").parquet(f"{tmp_path}/hot_lines.parquet")
-    near = lines_near(spark.range(2500).selectExpr("'/' || id || '/F' as path"), str(tmp_path), "HOT")
+    outputs = spark.range(2500).selectExpr("'/' || id || '/F' as path")
+    near = LineStore(spark, str(tmp_path), "hot_lines").read(folders_near(outputs))
     assert re.search(r"PartitionFilters: .*dynamicpruning", plan(near))
     assert sorted(row.folder for row in near.collect()) == ["/0/", "/2000/"]
 

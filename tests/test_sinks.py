@@ -58,6 +58,21 @@ def test_many_upserts_are_folded_among_themselves_and_never_rewrite_the_base(spa
     assert spark.read.parquet(f"{tmp_path}/*").where("key = 'base'").count() == 1
 
 
+def test_a_writer_with_a_history_lets_only_its_own_old_versions_expire(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "FOLD", 3)
+    for value in range(2):
+        StoredTable(spark, str(tmp_path), key=["key"]).upsert(frame(spark, ("earlier", value)))
+    of_others = set(tmp_path.iterdir())
+    table = StoredTable(spark, str(tmp_path), key=["key"], history=2)
+    for value in range(3, 21):
+        table.upsert(spark.sql(f"select 'own' as key, {value} as value"))
+
+    assert of_others < set(tmp_path.iterdir()) and len(set(tmp_path.iterdir()) - of_others) == len([9, 9, 1])
+    assert content(table.read(version=19)) == [("earlier", 1), ("own", 19)]
+    with pytest.raises(FileNotFoundError, match="expired"):
+        table.read(version=12)
+
+
 def test_reports_keep_blanks_and_quotes_and_sort_nulls_last(spark, tmp_path):
     def on_day(rows, day):
         return rows.selectExpr("*", "'XA' as bsp_code", f"date '{day}' as run_date")

@@ -10,8 +10,8 @@ from twinledger.plans.files.layout_tables import layout_fields, layout_validatio
 from twinledger.sinks.stored_table import StoredTable
 from twinledger.sources.layout_xml import LayoutError, parse_layout
 from twinledger.sources.layouts import Layout, hot_layout
-from twinledger.sources.systems import STACKED, System, assemble_table
-from twinledger.sources.text_files import ingest_records, list_tree, read_text_files
+from twinledger.sources.systems import STACKED, SourceTables, System
+from twinledger.sources.text_files import Tree, ingest_records, list_trees, read_text_files
 from twinledger.statements import statement
 
 LAYOUT = """<?xml version="1.0" encoding="UTF-8"?>
@@ -113,7 +113,7 @@ def test_no_name_is_hidden_and_no_character_is_dropped(spark, tmp_path, split_by
     for path, text in texts.items():
         (tmp_path / path).parent.mkdir(exist_ok=True)
         (tmp_path / path).write_text(text, encoding="utf-8")
-    lines = read_text_files(spark, list_tree(spark, str(tmp_path), "new", stands_for=""), split_bytes)
+    lines = read_text_files(list_trees(spark, [Tree(str(tmp_path), "new", stands_for="")]), split_bytes=split_bytes)
     assert sorted((row.folder + row.file_name, row.line_no, row.line) for row in lines.collect()) == [
         ("/_day/F", 1, "a"),
         ("/ok/.F", 1, "\ufeff"),
@@ -142,7 +142,7 @@ def test_tables_of_two_systems_are_stacked_by_side(spark, tmp_path):
     spark.sql("select 8 as trans_seq, 'TKTT' as trnc").write.json(f"{tmp_path}/elsewhere")
     old = System("orc", {"path": f"{tmp_path}/old/{{table}}"})
     new = System("json", {}, table_options={"bsd_ticket": {"path": f"{tmp_path}/elsewhere"}})
-    tickets = assemble_table(spark, old, new, "bsd_ticket").select("side", "trans_seq", "bal_pay", "trnc")
+    tickets = SourceTables(spark, old, new, "bsd_ticket").whole().select("side", "trans_seq", "bal_pay", "trnc")
     assert sorted(map(tuple, tickets.collect())) == [("new", 8, None, "TKTT"), ("old", 7, 1.5, None)]
 
 
@@ -150,5 +150,5 @@ def test_stacked_tables_say_where_each_row_came_from(spark, tmp_path):
     for number, part in enumerate(STACKED["ref_setup"][1]):
         spark.sql(f"select {number} as PCA_SEQ").write.json(f"{tmp_path}/ref_{part}")
     system = System("json", {"path": f"{tmp_path}/{{table}}"})
-    stacked = assemble_table(spark, system, system, "ref_setup").select("pca_seq", "source_table")
+    stacked = SourceTables(spark, system, system, "ref_setup").whole().select("pca_seq", "source_table")
     assert sorted(map(tuple, stacked.collect())) == list(enumerate(STACKED["ref_setup"][1]))

@@ -5,15 +5,16 @@ from __future__ import annotations
 import random
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from tests.helpers import add_rows, assert_as_stated, data_folder, table_rows
+from tests.helpers import add_rows, assert_as_stated, data_folder, jobs_started, table_rows, unreadable
 from twinledger.jobs import JOBS
+from twinledger.plans.imports.tables import import_table
 from twinledger.sinks.stored_table import StoredTable
 from twinledger.sources.schemas import SCHEMAS
-from twinledger.sources.tables import import_table
 from twinledger.streaming import follow
 from twinledger.streaming.follow import Pace
 
@@ -129,6 +130,47 @@ def test_a_change_counts_once_its_load_is_logged_and_only_that_state_is_read(spa
     assert seen == [2]
 
 
+def test_a_batch_reads_only_the_new_log_rows_and_an_idle_turn_runs_no_job(spark, tmp_path):
+    def counts():
+        return JOBS["stream_inputfile_status"](spark, str(tmp_path), f"{tmp_path}/out").select("bsp_code", "total")
+
+    add_rows(tmp_path, "opr_status_change", [{"inputfile_log_seq": load, "status": "COMPLETE"} for load in (1, 2, 3)])
+    log_loads(spark, tmp_path, ("new", 1, "XA", None), ("new", 2, "XB", None), ("new", 3, "XC", None))
+    assert dict(counts().collect()) == {"XA": 1, "XB": 1, "XC": 1}
+    read_already = [file for table in Path(tmp_path).glob("opr_*") for file in table.rglob("[!.]*.parquet")]
+    log_loads(spark, tmp_path, ("new", 1, "XA", None), ("new", 2, "XA", None))
+    with unreadable(read_already):
+        assert dict(counts().collect()) == {"XA": 2}
+
+    class Idling(Pace):
+        def turns(self):
+            before = jobs_started(spark)
+            yield from range(3)
+            assert jobs_started(spark) == before
+
+    JOBS["stream_inputfile_status"](spark, str(tmp_path), f"{tmp_path}/out", Idling())
+
+
+@pytest.mark.parametrize("name", ["stream_job_gate", "stream_overdue_jobs"])
+def test_jobs_may_be_logged_late_wrongly_or_in_vain(spark, messy, tmp_path, name):
+    def log_jobs(jobs):
+        import_table(spark.createDataFrame(jobs, SCHEMAS["opr_job"]), data_dir, "opr_job")
+        return JOBS[name](spark, data_dir, f"{tmp_path}/out")
+
+    data_dir, jobs = data_folder(tmp_path / "data", like=messy, opr_job=[]), table_rows(messy, "opr_job")
+    log_jobs([other | {"job_seq": job["job_seq"] + 5} for job, other in zip(jobs[::2], reversed(jobs))])
+    assert_as_stated(log_jobs(jobs).toArrow(), name, messy)
+
+
+def test_the_clock_makes_a_silent_job_of_another_day_overdue(spark, tmp_path):
+    def alerts_after(job, day):
+        add_rows(tmp_path, "opr_status_change", [{"job_seq": job, "changed_at": datetime(2024, 2, day, 1)}])
+        return [row.job_seq for row in JOBS["stream_overdue_jobs"](spark, str(tmp_path), f"{tmp_path}/out").collect()]
+
+    add_rows(tmp_path, "opr_job", [{"job_seq": 1, "expected_starttime": datetime(2024, 2, 16)}])
+    assert (alerts_after(1, 16), alerts_after(None, 18)) == ([], [1])
+
+
 def test_stream_without_any_file_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "sta_billing.parquet").mkdir()
     assert JOBS["stream_settlement_totals"](spark, str(tmp_path)).isEmpty()

@@ -14,17 +14,22 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from twinledger.jobs import JOBS
-from twinledger.plans.files.catalog import DEFAULT_ROOTS, Roots
 from twinledger.plans.files.compare import REPORTS, parse_file_type
 from twinledger.plans.files.records import HOT, LINE_TABLES
-from twinledger.plans.operations.deliveries import delivery_summary, import_deliveries
+from twinledger.plans.files.trees import compare_screened_trees, screen_trees
+from twinledger.plans.imports.catalog import correct_catalog, listing_changes
+from twinledger.plans.imports.deliveries import FILE_REPORTS, delivery_summary, import_deliveries
+from twinledger.plans.imports.files import import_trees
+from twinledger.plans.imports.tables import import_from_systems, import_table, import_totals
 from twinledger.scope import Scope, parse_day
 from twinledger.session import build_session
 from twinledger.sinks.stored_table import store
+from twinledger.sources.charsets import UTF8, Charset
+from twinledger.sources.line_store import LineStore
+from twinledger.sources.roots import DEFAULT_ROOTS, Roots
 from twinledger.sources.schemas import LINES, SCHEMAS
-from twinledger.sources.systems import System, assemble_table
-from twinledger.sources.tables import import_table
-from twinledger.sources.text_files import read_both_trees, read_layout_files
+from twinledger.sources.systems import System
+from twinledger.sources.text_files import read_layout_files
 from twinledger.streaming.follow import Pace
 
 DATABASE_TABLES = [name for name in SCHEMAS if SCHEMAS[name] != LINES and name != "layout_files"]
@@ -41,6 +46,8 @@ OPTIONS = {
     "user": {"help": "who is recorded as having made the change"},
     "baseline": {"help": "a table from baseline-promotion to compare with, instead of the old system's files"},
     "proposal": {"help": "the name of the proposed layout"},
+    "earlier": {"help": "the table of lines of the earlier replay"},
+    "later": {"help": "the table of lines of the later replay"},
     "keys": {"nargs": "+", "help": "the columns to group by"},
     "amounts": {"nargs": "+", "help": "the columns to sum"},
     "batches": {"type": int, "help": "into how many batches the backlog is divided"},
@@ -55,6 +62,23 @@ def _add_roots(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--baseline-root", default=DEFAULT_ROOTS.baseline, help="where old files lie")
 
 
+def _add_charset(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--charset", type=Charset, default=UTF8, help="such as latin-1 or cp037 (default: utf-8)")
+
+
+def _add_trees(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--type", required=True, type=parse_file_type, help="HOT or CSI")
+    parser.add_argument("--old-root", required=True)
+    parser.add_argument("--new-root", required=True)
+    _add_charset(parser)
+
+
+def _add_deliveries(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--deliveries", required=True, nargs="+", help="folders of a day's catalog rows and files")
+    parser.add_argument("--out", required=True, help="the folder for reports and tables")
+    _add_roots(parser)
+
+
 def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
     parameters = inspect.signature(job).parameters
     parser.add_argument("--out", required=True, help="the folder for reports, tables and models")
@@ -103,12 +127,28 @@ def _summarise(rows: DataFrame, path: str) -> None:
 
 
 def _import_files(args: argparse.Namespace, spark: SparkSession) -> None:
-    import_table(read_both_trees(spark, args.old_root, args.new_root), args.data, LINE_TABLES[args.type])
+    import_trees(spark, args.old_root, args.new_root, args.data, args.type, args.charset)
+    if undecodable := LineStore(spark, args.data, LINE_TABLES[args.type]).undecodable_lines().count():
+        print(f"{undecodable} stored lines were invalid in their character set, and are kept with their bytes")
+
+
+def _screen_trees(args: argparse.Namespace, spark: SparkSession) -> None:
+    screening = screen_trees(spark, args.old_root, args.new_root, args.out, args.charset, args.regions)
+    screening.groupBy("state").count().show()
+    if args.compare:
+        report, path = FILE_REPORTS[args.type.lower()], f"{args.out}/results/tree_differences"
+        _summarise(store(compare_screened_trees(screening, report, report.load_layout(spark, args.data)), path), path)
+
+
+def _correct_catalog(args: argparse.Namespace, spark: SparkSession) -> None:
+    roots, path = Roots(args.outbound_root, args.baseline_root), f"{args.out}/results/listing_changes"
+    before = correct_catalog(spark, args.deliveries, args.data, args.out, roots)
+    _summarise(store(listing_changes(spark, args.out, before).where("action != 'kept'"), path), path)
 
 
 def _import_deliveries(args: argparse.Namespace, spark: SparkSession) -> None:
     roots, path = Roots(args.outbound_root, args.baseline_root), f"{args.out}/results/delivery_summary"
-    days = import_deliveries(spark, args.deliveries, args.data, args.out, roots)
+    days = import_deliveries(spark, args.deliveries, args.data, args.out, roots, args.charset)
     _summarise(store(delivery_summary(spark, args.data, days, roots), path), path)
 
 
@@ -118,9 +158,7 @@ def _import_layouts(args: argparse.Namespace, spark: SparkSession) -> None:
 
 def _import_tables(args: argparse.Namespace, spark: SparkSession) -> None:
     systems = json.loads(Path(args.systems).read_text(encoding="utf-8"))
-    old, new = System(**systems["old"]), System(**systems["new"])
-    for name in args.tables:
-        import_table(assemble_table(spark, old, new, name), args.data, name)
+    import_from_systems(spark, System(**systems["old"]), System(**systems["new"]), args.data, args.tables)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -134,20 +172,25 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(prepare=prepare)
         return added
 
-    files = command("import-files", "Add text files to a lines table.", lambda args: partial(_import_files, args))
-    files.add_argument("--type", required=True, type=parse_file_type, help="HOT or CSI")
-    files.add_argument("--old-root", required=True)
-    files.add_argument("--new-root", required=True)
+    _add_trees(command("import-files", "Add text files to a lines table.", lambda args: partial(_import_files, args)))
+
+    trees = command("screen-trees", "Compare two folders by their bytes.", lambda args: partial(_screen_trees, args))
+    _add_trees(trees)
+    trees.add_argument("--out", required=True, help="the folder for the screening and the undecodable lines")
+    trees.add_argument("--regions", nargs="+", default=(), help="first folders that only the new tree has")
+    trees.add_argument("--compare", action="store_true", help="also report the differences of the unequal copies")
 
     daily = command("import-deliveries", "Add and compare some days.", lambda args: partial(_import_deliveries, args))
-    daily.add_argument("--deliveries", required=True, nargs="+", help="folders of a day's catalog rows and files")
-    daily.add_argument("--out", required=True, help="the folder for reports and tables")
-    _add_roots(daily)
+    _add_deliveries(daily)
+    _add_charset(daily)
+
+    summary = "Replace days of the catalog, and update the live HOT results."
+    _add_deliveries(command("correct-catalog", summary, lambda args: partial(_correct_catalog, args)))
 
     layouts = command("import-layouts", "Replace the layouts.", lambda args: partial(_import_layouts, args))
     layouts.add_argument("--folder", required=True, help="holds hot.xml, csi.xml and any proposals")
 
-    tables = command("import-tables", "Copy the systems' tables.", lambda args: partial(_import_tables, args))
+    tables = command("import-tables", "Fetch the systems' new rows.", lambda args: partial(_import_tables, args))
     tables.add_argument("--systems", required=True, help="a JSON file that describes the old and the new source")
     tables.add_argument("--tables", nargs="+", choices=DATABASE_TABLES, default=DATABASE_TABLES)
 
@@ -155,7 +198,7 @@ def build_parser() -> argparse.ArgumentParser:
     compare.add_argument("--type", required=True, type=parse_file_type, help="HOT or CSI, in any case")
     _add_job_options(compare, REPORTS[HOT])
 
-    for name, job in JOBS.items():
+    for name, job in {"import_totals": import_totals, **JOBS}.items():
         summary = inspect.getdoc(job).splitlines()[0]
         _add_job_options(command(name.replace("_", "-"), summary, partial(_prepare_job, job)), job)
     return parser

@@ -1,21 +1,36 @@
-"""Finding the rows of a load that a table does not hold yet, so that loading can be repeated."""
+"""What an import changes in a table, so that importing can be repeated."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinledger.operators.lookup import join_summary, within_ranges_of
+from twinledger.operators.lookup import among, join_summary
 from twinledger.sinks.workspace import checkpoint
 
+# The column that is 1 in a row that is added, and -1 in one that is taken back.
+WEIGHT = "weight"
+
+
+def net_changes(changes: DataFrame) -> DataFrame:
+    """The changes that are left when equal rows of opposite `WEIGHT` have cancelled out."""
+    columns = [name for name in changes.columns if name != WEIGHT]
+    net = changes.groupBy(*columns).agg(F.sum(WEIGHT).alias("net"))
+    return net.selectExpr(*columns, f"explode(array_repeat(if(net > 0, 1, -1), int(abs(net)))) as {WEIGHT}")
+
+
+def changes_between(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The fewest changes that turn some rows into others. Repeated rows count as often as they occur."""
+    return net_changes(before.withColumn(WEIGHT, F.lit(-1)).unionByName(after.withColumn(WEIGHT, F.lit(1))))
+
 
 def not_yet_stored(rows: DataFrame, stored: DataFrame, part: str) -> DataFrame:
     """The rows beyond those that are stored. A row that occurs three times and is stored once is returned twice.
 
-    ``part`` is a column that rises with time, such as a period. Stored rows outside the load's range of it are not
-    read, and only the parts whose checksums differ on the two sides are compared row by row.
+    ``part`` is a column that rises with time, such as a period. Stored rows with other values of it than the load's
+    are not read, and only the parts whose checksums differ on the two sides are compared row by row.
     """
-    stored = stored.select(*rows.columns).where(within_ranges_of(rows, [part]) | F.isnull(part))
+    stored = stored.select(*rows.columns).where(among(rows, [part]))
     if stored.isEmpty():
         return rows
     checksum = F.sum(F.xxhash64(F.to_json(F.struct(*rows.columns))).cast("decimal(20,0)")).alias("checksum")

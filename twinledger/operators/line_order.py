@@ -265,22 +265,29 @@ def by_file(lines: DataFrame, transform: Transform) -> DataFrame:
 
 
 def by_chosen_file(
-    lines: DataFrame, files: DataFrame, transform: Transform, keys: Sequence[str] = ("file_name",)
+    lines: DataFrame,
+    files: DataFrame,
+    transform: Transform,
+    keys: Sequence[str] = ("file_name",),
+    narrow: Callable[[DataFrame], DataFrame] = lambda files: files,
 ) -> DataFrame:
     """`by_file` for each row of ``files``, whose columns are joined to the lines of its ``file_name``.
 
-    ``files`` is a checkpointed table that is unique in ``keys`` and has each file's line ``count``.
+    ``files`` is a checkpointed table that is unique in ``keys`` and has the line ``count`` of each name. Where that
+    does not fit a task, ``narrow`` may give the files further columns of the lines, by which they are then joined too.
     """
 
     def on_lines(chosen: DataFrame, order: LineOrder) -> DataFrame:
         # A shuffle by name serves the short files well, but must not hold a long one in a single task.
         if not order.chunked:
             placed = order.place(lines) if order.tasks > shuffle_partitions(lines.sparkSession) else lines
-            rows = placed.join(chosen, "file_name")
-        elif chosen.count() <= MAX_LONG_GROUPS:
-            rows = lines.join(F.broadcast(chosen), "file_name")
+            return transform(placed.join(chosen, "file_name"), order)
+        chosen = narrow(chosen)
+        shared = [name for name in chosen.columns if name in lines.columns]
+        if chosen.count() <= MAX_LONG_GROUPS:
+            rows = lines.join(F.broadcast(chosen), shared)
         else:
-            rows = checkpoint(lines.join(chosen, "file_name"))
+            rows = checkpoint(lines.join(chosen, shared))
         return transform(rows, order.measured(rows))
 
     return LineOrder(tuple(keys), task_rows(lines.sparkSession)).route(files, ("file_name",), files, on_lines)

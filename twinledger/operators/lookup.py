@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegralType, StringType
+
+from twinledger.functions.sides import any_of
+from twinledger.functions.sql import literal
+
+# A filter names at most this many values, and this many ranges of numbers.
+MAX_LISTED_VALUES = 4096
+MAX_RANGES = 64
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -19,18 +29,57 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: st
     return rows.join(summary.hint("rebalance"), list(on), how)
 
 
-def within_ranges_of(rows: DataFrame, key: Sequence[str]) -> Column:
-    """A filter that reaches the scan of another table, and keeps at least the ``key`` values of ``rows``.
+def among(rows: DataFrame, key: Sequence[str]) -> Column:
+    """A filter for the ``key`` values of ``rows``, null being one, that reaches the scan of another table.
 
-    It is the range of the key's last column, for each of the few values of the columns before it.
+    All columns of the key but the last must have few values. Numbers are covered by ranges that leave out the widest
+    gaps between them, so that Parquet skips the row groups and pages in those. Up to `MAX_LISTED_VALUES` the filter is
+    exact. Beyond, it may also pass values near the wanted ones, and a join has to follow.
     """
-    *kinds, number = key
-    # The bounds travel as text, so that a time without a zone does not get one on its way through Python.
-    bounds = rows.groupBy(*kinds).agg(F.min(number).cast("string"), F.max(number).cast("string"))
-    wanted = F.lit(False)
-    for *values, first, last in bounds.collect():
-        in_range = F.col(number).between(*(F.lit(bound).cast(rows.schema[number].dataType) for bound in (first, last)))
-        for kind, value in zip(kinds, values):
-            in_range &= F.col(kind) == value
-        wanted |= in_range
-    return wanted
+    *kinds, last = key
+    types = {field.name: field.dataType for field in rows.schema}
+    # The values travel as text, so that a time without a zone does not get one on its way through Python.
+    values = rows.select(*(F.col(name).cast("string") for name in key)).distinct().take(MAX_LISTED_VALUES + 1)
+    exact = len(values) <= MAX_LISTED_VALUES
+    spans = defaultdict(list)
+    for *kind, low, high in ((*row, row[-1]) for row in values) if exact else _occupied_spans(rows, kinds, last):
+        tests = (f"{name} <=> {_typed(value, types[name])}" for name, value in zip(kinds, kind))
+        spans[" and ".join(tests) or "true"].append((low, high))
+    return any_of(f"{kind} and ({_within(last, types[last], spans[kind], exact)})" for kind in spans)
+
+
+def _occupied_spans(rows: DataFrame, kinds: Sequence[str], last: str) -> list:
+    """The least and greatest value of each kind, and for numbers of each of `MAX_LISTED_VALUES` equal stretches."""
+    stretch = F.isnull(last)
+    if isinstance(rows.schema[last].dataType, IntegralType):
+        low, high = rows.agg(F.min(last), F.max(last)).first()
+        stretch = F.expr(f"{last} div {((high or 0) - (low or 0)) // MAX_LISTED_VALUES + 1}")
+    cells = rows.groupBy(*kinds, stretch).agg(F.min(last).alias("_low"), F.max(last).alias("_high"))
+    return cells.select(*(F.col(name).cast("string") for name in (*kinds, "_low", "_high"))).collect()
+
+
+def _within(name: str, data_type: DataType, spans: list[tuple], exact: bool) -> str:
+    ranges = [span for span in spans if span[0] is not None]
+    or_null = f" or {name} is null" if len(ranges) < len(spans) else ""
+    tests = [f"{name} in ({', '.join(_typed(value, data_type) for value, _ in ranges)})"] if exact else []
+    if is_number := isinstance(data_type, IntegralType):
+        ranges = _widest_gaps_apart(sorted((int(low), int(high)) for low, high in ranges))
+    if is_number or not exact:
+        bounds = ((_typed(str(bound), data_type) for bound in span) for span in ranges)
+        tests.append(" or ".join(f"{name} >= {low} and {name} <= {high}" for low, high in bounds))
+    return (" and ".join(f"({test})" for test in tests) if ranges else "false") + or_null
+
+
+def _widest_gaps_apart(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The at most `MAX_RANGES` ranges that cover some ascending ones with the fewest other numbers."""
+    gaps = [(high, low) for (_, high), (low, _) in pairwise(spans) if low > high + 1]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_RANGES - 1])
+    bounds = [spans[0][0], *(bound for gap in widest for bound in gap), spans[-1][1]] if spans else []
+    return list(zip(bounds[::2], bounds[1::2]))
+
+
+def _typed(value: str | None, data_type: DataType) -> str:
+    if value is None or isinstance(data_type, IntegralType):
+        return value or "null"
+    text = literal(value)
+    return text if isinstance(data_type, StringType) else f"cast({text} as {data_type.simpleString()})"

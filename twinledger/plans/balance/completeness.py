@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from twinledger.functions.money import TOTAL, or_zero, total
 from twinledger.functions.sides import SIDES, on_side
 from twinledger.operators.reconcile import reconcile_totals
-from twinledger.plans.balance.tickets import LOAD, read_loaded_tickets
+from twinledger.plans.balance.tickets import read_loaded_tickets
+from twinledger.sources.journal import LOAD
 from twinledger.sources.tables import read_table
 
 # Sketches of 2**14 buckets have a standard error of 0.8 percent.

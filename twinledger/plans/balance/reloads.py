@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from twinledger.operators.batches import in_batches
 from twinledger.operators.lookup import join_summary
 from twinledger.plans.balance.completeness import load_recency
-from twinledger.plans.balance.tickets import LOAD, ticket_loads
+from twinledger.plans.balance.tickets import ticket_loads
 from twinledger.sinks.stored_table import StoredTable
 from twinledger.sinks.workspace import checkpoint, output_folder
+from twinledger.sources.journal import LOAD
 from twinledger.sources.tables import read_table
 
 FILE = ("side", "orig_filename")

@@ -104,7 +104,7 @@ def balance_report(
     """Write each market and day's report of tickets whose amounts, method or rejection differ."""
     path = f"{output_folder(spark, out_dir)}/reports/balance"
     differences = checkpoint(balance_differences(spark, data_dir, scope))
-    loads = ticket_loads(read_table(spark, data_dir, "opr_inputfile_log")).where(is_side(NEW))
+    loads = ticket_loads(read_table(spark, data_dir, "opr_inputfile_log", scope.has_day("day"))).where(is_side(NEW))
     active = (
         loads.select("bsp_code", F.col("start_datetime").cast("date"))
         .union(differences.select("bsp_code", "process_date"))

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.functions.sides import NEW, OLD, is_side
-from twinledger.operators.lookup import join_summary, within_ranges_of
+from twinledger.operators.lookup import among, join_summary
 from twinledger.scope import EVERYTHING, Scope
 from twinledger.sinks.workspace import checkpoint
+from twinledger.sources.journal import LOAD, LOADS, TICKETS, Journal
 from twinledger.sources.tables import read_table
 
-LOAD = ("side", "inputfile_log_seq")
 FILE_KEYS = ("orig_filename", "bill_period")
 TICKET_KEYS = ("bsp_code", "trnn", "doc_num", "trnc", "sequence")
 PAIRING_KEYS = (*FILE_KEYS, *TICKET_KEYS)
@@ -73,16 +73,25 @@ def read_pairs(
 ) -> DataFrame:
     """`pair_tickets` of the input tables.
 
-    For some days, only the range of their new loads is read, and that of the old loads of the same files,
-    which may be from any day.
+    For some days, only their new loads are read, and the old loads of the same files, which may be from any day.
     """
-    tickets = read_table(spark, data_dir, "bsd_ticket").where(scope.has_market())
-    loads = ticket_loads(read_table(spark, data_dir, "opr_inputfile_log"))
-    if scope.limits_days():
-        of_days = loads.where(is_side(NEW) & scope.has_day("start_datetime"))
-        loads = checkpoint(of_days.unionByName(loads.where(is_side(OLD)).join(of_days, list(FILE_KEYS), "left_semi")))
-        tickets = tickets.where(within_ranges_of(loads, LOAD))
-    return pair_tickets(tickets, loads, old, new)
+    if not scope.limits_days():
+        tickets = read_table(spark, data_dir, TICKETS).where(scope.has_market())
+        return pair_tickets(tickets, read_table(spark, data_dir, LOADS), old, new)
+    log = Journal(spark, data_dir, LOADS)
+    of_days = ticket_loads(log.read(scope.has_day("day"))).where(is_side(NEW) & scope.has_day("start_datetime"))
+    of_periods = log.read(among(of_days.selectExpr("bill_period as period"), ["period"]))
+    counterparts = ticket_loads(of_periods).where(is_side(OLD)).join(of_days, list(FILE_KEYS), "left_semi")
+    loads = checkpoint(of_days.unionByName(counterparts))
+    tickets = read_table(spark, data_dir, TICKETS, among(_filing_days(loads, log), ["day"]))
+    return pair_tickets(tickets.where(scope.has_market() & among(loads, LOAD)), loads, old, new)
+
+
+def _filing_days(loads: DataFrame, log: Journal) -> DataFrame:
+    """Each ``day`` under which tickets of some loads may be filed: their own, and any from before a correction."""
+    if (earlier := log.removed()) is not None:
+        loads = loads.unionByName(earlier.where(among(loads, LOAD)))
+    return loads.selectExpr("date(start_datetime) as day")
 
 
 def ticket_pairs(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:

@@ -30,13 +30,15 @@ def _as_lines(report: BillingReport, rows: DataFrame) -> DataFrame:
     )
 
 
-def write_billing_reports(postings: DataFrame, setup: DataFrame, grid: DataFrame, path: str) -> DataFrame:
+def write_billing_reports(data_dir: str, grid: DataFrame, path: str) -> DataFrame:
     """Write the reports of each market and day in ``grid`` that has a bill period, and count their rows.
 
     A period is reconciled once, however many of the days fall in it.
     """
     grid = checkpoint(grid.where(F.col("bill_period").isNotNull()).select(*MARKET_DAY, "bill_period"))
     markets, periods = grid.agg(*map(F.collect_set, MARKET_PERIOD)).first()
+    setup = read_table(grid.sparkSession, data_dir, "ref_setup")
+    postings = read_table(grid.sparkSession, data_dir, "sta_billing", parts=F.col("period").isin(periods))
     postings = postings.where(F.col("bsp_code").isin(markets) & F.col("bill_period").isin(periods))
     reports = (_as_lines(report, reconcile_billing(report, postings, setup)) for report in REPORTS)
     lines = checkpoint(reduce(DataFrame.unionByName, reports))
@@ -60,9 +62,5 @@ def billing_run(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, scope: Scope = EVERYTHING
 ) -> DataFrame:
     """Write the six billing reports of each market and day, for the period the day falls in."""
-    return write_billing_reports(
-        read_table(spark, data_dir, "sta_billing"),
-        read_table(spark, data_dir, "ref_setup"),
-        bill_period_grid(spark, data_dir, scope),
-        f"{output_folder(spark, out_dir)}/reports/billing",
-    )
+    path = f"{output_folder(spark, out_dir)}/reports/billing"
+    return write_billing_reports(data_dir, bill_period_grid(spark, data_dir, scope), path)

@@ -21,12 +21,13 @@ from twinledger.plans.csi.differences import (
     scan_records,
 )
 from twinledger.plans.csi.sections import recipient_columns
-from twinledger.plans.files.catalog import DEFAULT_ROOTS, Roots, select_csi_outputs
+from twinledger.plans.files.catalog import select_csi_outputs
 from twinledger.plans.files.publish import FileReport
 from twinledger.plans.files.records import CSI
 from twinledger.scope import EVERYTHING, Scope
 from twinledger.sinks.workspace import output_folder
 from twinledger.sources.layouts import Layout, csi_layout
+from twinledger.sources.roots import DEFAULT_ROOTS, Roots
 
 
 def collect_findings(

@@ -27,6 +27,7 @@ from twinledger.plans.files.records import (
 )
 from twinledger.sinks.workspace import output_folder
 from twinledger.sources.layouts import csi_layout
+from twinledger.sources.roots import BARE_NAME
 from twinledger.sources.tables import read_table
 
 DETAIL_KEYS = ("CBR", "COR", "COT", "COA")
@@ -43,11 +44,11 @@ def recipient_columns() -> dict[str, Column]:
     """The card company (``pca``) and ``airline`` that a file's family and name imply, '' if none."""
     pca = f"""
         case when family = '{CAP}' then '{CAP_COMPANY}'
-             when family != '{DISH}' or startswith(file_name, 'c') then ''
-             when length(file_name) = 12 and right(file_name, 1) in ('1', '2') then substr(file_name, 5, 4)
-             when length(file_name) in (7, 8, 12, 13) then substr(file_name, 1, 2)
+             when family != '{DISH}' or startswith({BARE_NAME}, 'c') then ''
+             when length({BARE_NAME}) = 12 and right({BARE_NAME}, 1) in ('1', '2') then substr({BARE_NAME}, 5, 4)
+             when length({BARE_NAME}) in (7, 8, 12, 13) then substr({BARE_NAME}, 1, 2)
              else '' end"""
-    airline = f"if(family = '{DISH}' and startswith(file_name, 'c'), right(file_name, 3), '')"
+    airline = f"if(family = '{DISH}' and startswith({BARE_NAME}, 'c'), right({BARE_NAME}, 3), '')"
     return {"pca": F.expr(pca), "airline": F.expr(airline)}
 
 

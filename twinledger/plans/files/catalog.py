@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.functions.sides import NEW, OLD, SIDES, is_side, on_side, own, yes_no
-from twinledger.operators.line_order import Transform, by_chosen_file
+from twinledger.operators.line_order import LineOrder, Transform, by_chosen_file
 from twinledger.plans.files.records import CSI, HOT, LINE_TABLES, file_sides
 from twinledger.scope import EVERYTHING, MARKET_DAY, Scope
-from twinledger.sources.tables import part_of, read_lines, read_table
+from twinledger.sources.journal import CATALOG
+from twinledger.sources.line_store import LineStore, Selection, in_folders
+from twinledger.sources.roots import DEFAULT_ROOTS, Roots
+from twinledger.sources.tables import part_of, read_table
 
 # Catalog entries of the HOT group that are no HOT files: text copies, and one fixed name.
 TEXT_COPY_PATTERN = r"(?i)\.txt"
@@ -22,22 +23,8 @@ NOT_A_HOT_FILE = "MIAGTXNASD"
 LISTING = (*MARKET_DAY, "path")
 COPY_PAIR = ("file_name", "pair")
 
-
-@dataclass(frozen=True)
-class Roots:
-    """Where the two systems keep their outputs. Only the new one has a folder for each region."""
-
-    outbound: str = "/data/outbound"
-    baseline: str = "/data/baseline"
-    regions: tuple[str, ...] = ("AsiaPacific", "Europe")
-
-    def baseline_path(self, path: Column | str) -> Column:
-        """The path of the old system's copy of a new file."""
-        regional_root = f"{re.escape(self.outbound.rstrip('/'))}/+(?:{'|'.join(map(re.escape, self.regions))})"
-        return F.regexp_replace(path, regional_root, re.sub(r"[\\$]", r"\\\g<0>", self.baseline.rstrip("/")))
-
-
-DEFAULT_ROOTS = Roots()
+# A line that is joined by its file's name meets every pair of that name. Meeting this many costs as much as a line.
+PAIRS_PER_LINE = 16
 
 
 def with_listing(catalog: DataFrame) -> DataFrame:
@@ -52,11 +39,15 @@ def _delivered(catalog: DataFrame, output_group: str, scope: Scope) -> DataFrame
     return with_listing(catalog.where(finished & (F.col("file_size") > 0) & placed))
 
 
-def hot_outputs(catalog: DataFrame, scope: Scope = EVERYTHING) -> DataFrame:
-    """Each ``path`` of a delivered HOT file once per market and day; ``catalog`` may be a stream."""
+def hot_listings(catalog: DataFrame, scope: Scope = EVERYTHING) -> DataFrame:
+    """The rows of the catalog that list a delivered HOT file; it may be a stream."""
     name = F.col("distributed_name")
-    genuine = ~name.rlike(TEXT_COPY_PATTERN) & (name != NOT_A_HOT_FILE)
-    return _delivered(catalog, HOT, scope).where(genuine).select(*MARKET_DAY, "path").distinct()
+    return _delivered(catalog, HOT, scope).where(~name.rlike(TEXT_COPY_PATTERN) & (name != NOT_A_HOT_FILE))
+
+
+def hot_outputs(catalog: DataFrame, scope: Scope = EVERYTHING) -> DataFrame:
+    """Each ``path`` of a delivered HOT file once per market and day."""
+    return hot_listings(catalog, scope).select(*LISTING).distinct()
 
 
 def csi_outputs(catalog: DataFrame, setup: DataFrame, scope: Scope = EVERYTHING) -> DataFrame:
@@ -74,27 +65,27 @@ def csi_outputs(catalog: DataFrame, setup: DataFrame, scope: Scope = EVERYTHING)
     return sent.select(*MARKET_DAY, "path").distinct()
 
 
-def lines_near(outputs: DataFrame, data_dir: str, output_group: str, roots: Roots = DEFAULT_ROOTS) -> DataFrame:
-    """The lines in the folders of some outputs and of their baselines. The other days' files are not read."""
+def folders_near(outputs: DataFrame, roots: Roots = DEFAULT_ROOTS) -> Selection:
+    """The folders of some outputs and of their baselines. Reading just these spares the other days' files."""
     paths = outputs.select(F.explode(F.array("path", roots.baseline_path("path"))).alias("path"))
     enclosing = "explode(transform(split(path, '/'), (part, depth) -> substring_index(path, '/', depth) || '/'))"
-    folders = paths.selectExpr(f"{enclosing} as folder").distinct()
-    return read_lines(outputs.sparkSession, data_dir, LINE_TABLES[output_group], folders)
+    return in_folders(paths.selectExpr(f"{enclosing} as folder").distinct())
 
 
 def find_copies(
     outputs: DataFrame, present: DataFrame, keys: Sequence[str], roots: Roots = DEFAULT_ROOTS
 ) -> DataFrame:
-    """The files of an `inventory` at the listed paths or their baselines, paired within each value of ``keys``.
+    """The ``present`` files at the listed paths or their baselines, paired within each value of ``keys``.
 
     ``old`` and ``new`` say which copies were found, ``old_folder`` and ``new_folder`` where, and ``pair`` is a number
-    for these two. Copies are paired by name, and by path where a side has several of that name. Among the listings of
-    one pair, one is marked as ``compared``; ``count`` is the number of lines in all such pairs of the name.
+    for these two. Copies are paired by name, and by path where a side has several of that name. Two copies count as
+    ``unequal`` unless they have the same ``digest``; ``contents`` is their digests together. Among the listings of an
+    unequal pair, one is marked as ``compared``, and ``count`` is the work, in lines, for all such pairs of the name.
     """
     paths = F.create_map(F.lit(OLD), roots.baseline_path("path"), F.lit(NEW), "path")
     wanted = outputs.select(*LISTING, F.explode(paths).alias("side", "copy_path"))
     found = wanted.join(present.withColumn("copy_path", F.concat("folder", "file_name")), ["side", "copy_path"])
-    copies = (F.max(on_side(side, F.struct("folder", "count"))).alias(side) for side in SIDES)
+    copies = (F.max(on_side(side, F.struct("folder", "count", "digest"))).alias(side) for side in SIDES)
     by_path = found.repartition("file_name").groupBy(*LISTING, "file_name").agg(*copies)
 
     name = f"partition by {', '.join(keys)}, file_name"
@@ -109,28 +100,42 @@ def find_copies(
     ).distinct()
 
     first = f"row_number() over (partition by file_name, old_copy, new_copy order by {', '.join(keys)}) = 1"
-    return paired.selectExpr("*", f"old_copy is not null and new_copy is not null and {first} as compared").selectExpr(
+    unequal = "old_copy is not null and new_copy is not null and (old_copy.digest = new_copy.digest) is not true"
+    lines, pairs = (
+        f"sum(if(compared, {size}, 0)) over (partition by file_name)" for size in ("old_copy.count + new_copy.count", 1)
+    )
+    return paired.selectExpr("*", f"{unequal} as unequal", f"{unequal} and {first} as compared").selectExpr(
         *keys,
         "file_name",
         *(f"{side}_copy is not null as {side}" for side in SIDES),
         *(f"{side}_copy.folder as {side}_folder" for side in SIDES),
         "xxhash64(old_copy.folder, new_copy.folder) as pair",
+        "old_copy.digest || new_copy.digest as contents",
+        "unequal",
         "compared",
-        "sum(if(compared, old_copy.count + new_copy.count, 0)) over (partition by file_name) as count",
+        f"{lines} * ({pairs} div {PAIRS_PER_LINE} + 1) as count",
     )
 
 
-def in_listed_folder(lines: DataFrame) -> DataFrame:
-    """Of lines joined by name to `find_copies`, those of the copies that were found."""
-    return lines.where(own("folder") == F.col("folder")).drop(*SIDES, "old_folder", "new_folder", "compared", "count")
+def each_copy(copies: DataFrame) -> DataFrame:
+    """Each row of `find_copies` once for each ``side``, with that copy's ``folder``."""
+    folders = F.create_map(F.lit(OLD), "old_folder", F.lit(NEW), "new_folder")
+    return copies.select("*", F.explode(folders).alias("side", "folder"))
 
 
 def compare_copies(lines: DataFrame, copies: DataFrame, listing: Sequence[str], compare: Transform) -> DataFrame:
-    """The report on the files of a checkpointed `find_copies`. Each is compared once, and reported per listing."""
-    pairs = copies.where("compared").drop(*listing)
-    found = by_chosen_file(lines, pairs, lambda part, order: compare(in_listed_folder(part), order), COPY_PAIR)
+    """The report on the files of a checkpointed `find_copies`, with their ``pair``.
+
+    Each pair is compared once, and reported per listing.
+    """
+
+    def compare_pairs(part: DataFrame, order: LineOrder) -> DataFrame:
+        return compare(part.where(own("folder") == F.col("folder")).select(*lines.columns, "pair"), order)
+
+    pairs = copies.where("compared").select(*COPY_PAIR, "old_folder", "new_folder", "count")
+    found = by_chosen_file(lines, pairs, compare_pairs, COPY_PAIR, narrow=each_copy)
     listed = found.join(copies.select(*listing, *COPY_PAIR), list(COPY_PAIR))
-    return with_missing_files(listed.select(*listing, *found.columns).drop("pair"), copies, [*listing, "file_name"])
+    return with_missing_files(listed.select(*listing, *found.columns), copies, [*listing, *COPY_PAIR])
 
 
 def side_marks() -> list[Column]:
@@ -147,12 +152,12 @@ def with_missing_files(report: DataFrame, files: DataFrame, keys: Sequence[str])
 
 def select_hot_outputs(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """List the HOT files that the new system delivered, by market and day."""
-    return hot_outputs(read_table(spark, data_dir, "opr_report_log"), scope)
+    return hot_outputs(read_table(spark, data_dir, CATALOG, scope.has_day("day")), scope)
 
 
 def select_csi_outputs(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """List the files that the new system delivered to card companies in the CSI format."""
-    catalog = read_table(spark, data_dir, "opr_report_log")
+    catalog = read_table(spark, data_dir, CATALOG, scope.has_day("day"))
     return csi_outputs(catalog, read_table(spark, data_dir, "ref_setup"), scope)
 
 
@@ -163,7 +168,7 @@ def pair_with_baseline(
     listing = [*MARKET_DAY, "path"]
 
     def paired(output_group: str, outputs: DataFrame) -> DataFrame:
-        lines = read_lines(spark, data_dir, LINE_TABLES[output_group])
+        lines = LineStore(spark, data_dir, LINE_TABLES[output_group]).read()
         rows = outputs.withColumn("baseline_path", roots.baseline_path("path"))
         for side, path in ((OLD, "baseline_path"), (NEW, "path")):
             present = lines.where(is_side(side)).select(F.concat("folder", "file_name").alias(path)).distinct()

@@ -7,10 +7,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from twinledger.plans.csi.report import csi_diff_report
-from twinledger.plans.files.catalog import DEFAULT_ROOTS, Roots
 from twinledger.plans.files.records import CSI, HOT
 from twinledger.plans.hot.report import hot_diff_report
 from twinledger.scope import Scope
+from twinledger.sources.roots import DEFAULT_ROOTS, Roots
 
 REPORTS = {HOT: hot_diff_report, CSI: csi_diff_report}
 

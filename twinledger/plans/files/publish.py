@@ -12,15 +12,22 @@ from pyspark.sql import functions as F
 from twinledger.concurrency import together
 from twinledger.functions.sides import NEW, OLD, is_side
 from twinledger.operators.line_order import LineOrder
-from twinledger.plans.files.catalog import Roots, compare_copies, find_copies, in_listed_folder, lines_near
-from twinledger.plans.files.quarantine import screen
+from twinledger.plans.files.catalog import COPY_PAIR, compare_copies, each_copy, folders_near
+from twinledger.plans.files.listed import find_in_lines, find_listed_files
 from twinledger.plans.files.records import LINE_TABLES
 from twinledger.scope import EVERYTHING, MARKET_DAY, Scope
 from twinledger.sinks.reports import ReportFolder
 from twinledger.sinks.stored_table import StoredTable
-from twinledger.sinks.workspace import ScratchTable, checkpoint, short_lived_scratch
+from twinledger.sinks.workspace import ScratchTable, short_lived_scratch
 from twinledger.sources.layouts import Layout
-from twinledger.sources.tables import read_lines
+from twinledger.sources.line_store import FILE, LineStore, everywhere
+from twinledger.sources.roots import BARE_NAME, Roots
+
+
+def count_differences(differences: DataFrame, copies: DataFrame, listing: Sequence[str]) -> DataFrame:
+    """Add to some rows of `find_copies` their number of ``differences`` in `FileReport.differences`."""
+    counts = differences.groupBy(*listing, *COPY_PAIR).agg(F.count("*").alias("differences"))
+    return copies.join(counts, [*listing, *COPY_PAIR], "left").fillna({"differences": 0})
 
 
 @dataclass(frozen=True)
@@ -34,7 +41,7 @@ class FileReport:
     sort_by: tuple[str, ...]
 
     def differences(self, lines: DataFrame, copies: DataFrame, listing: Sequence[str], layout: Layout) -> DataFrame:
-        """The stored report rows for `find_copies`. The scratch tables of the comparison are released at once."""
+        """`compare_copies` as a stored table. The scratch tables of the comparison are released at once."""
         result = ScratchTable(lines.sparkSession)
         with short_lived_scratch(lines.sparkSession):
             return result.append(compare_copies(lines, copies, listing, partial(self.compare, layout=layout)))
@@ -48,12 +55,14 @@ class FileReport:
         roots: Roots,
         due: DataFrame | None = None,
         baseline: str | None = None,
+        counts: StoredTable | None = None,
     ) -> DataFrame:
         """Replace the reports and quarantined records of some markets and days, and return the report rows.
 
         These are the ones in ``due``, or else all in scope that have outputs or an earlier report. The
-        stored table at ``baseline``, if given, takes the place of the old files. An invalid layout raises
-        `LayoutError` before anything is written.
+        stored table at ``baseline``, if given, takes the place of the old files. ``counts`` is given the number of
+        differences of all ``contents`` that were compared. An invalid layout raises `LayoutError` before anything is
+        written.
         """
         layout = self.load_layout(spark, data_dir)
         kind = self.output_group.lower()
@@ -63,23 +72,26 @@ class FileReport:
             due = folder.due_in(scope, outputs)
         else:
             outputs = outputs.join(due, list(MARKET_DAY), "left_semi")
-        if scope == EVERYTHING:
-            lines = read_lines(spark, data_dir, LINE_TABLES[self.output_group])
-        else:
-            lines = lines_near(outputs, data_dir, self.output_group, roots)
+        near = everywhere if scope == EVERYTHING else folders_near(outputs, roots)
         if baseline:
-            as_old = {"side": F.lit(OLD), "folder": roots.baseline_path("folder")}
-            lines = lines.where(is_side(NEW)).unionByName(StoredTable(spark, baseline).read().withColumns(as_old))
-        screened = screen(lines, self.output_group, layout)
-        copies = checkpoint(find_copies(outputs, screened.present, MARKET_DAY, roots))
+            as_old = {"side": F.lit(OLD), "folder": roots.baseline_path("folder"), "file_name": F.expr(BARE_NAME)}
+            new = LineStore(spark, data_dir, LINE_TABLES[self.output_group]).read(near).where(is_side(NEW))
+            lines = new.unionByName(StoredTable(spark, baseline).read().withColumns(as_old))
+            listed = find_in_lines(outputs, lines, self.output_group, layout, MARKET_DAY, roots)
+        else:
+            listed = find_listed_files(outputs, data_dir, self.output_group, layout, MARKET_DAY, roots, near)
+        copies = listed.copies
 
         def quarantine() -> None:
-            rejects = in_listed_folder(screened.rejects.join(copies, "file_name")).drop("pair")
+            rejects = listed.screening.rejects.join(each_copy(copies).select(*FILE, *MARKET_DAY), list(FILE))
             StoredTable(spark, f"{out_dir}/tables/{kind}_quarantine", key=MARKET_DAY).upsert(rejects, cleared=due)
 
         def report() -> DataFrame:
-            differences = self.differences(lines, copies, MARKET_DAY, layout)
-            folder.write(differences, due, self.sort_by, header=True)
-            return differences
+            differences = self.differences(listed.lines_of(copies), copies, MARKET_DAY, layout)
+            folder.write(differences.drop("pair"), due, self.sort_by, header=True)
+            if counts:
+                counted = count_differences(differences, copies.where("compared and contents is not null"), MARKET_DAY)
+                counts.upsert(counted.selectExpr(f"'{layout.digest}' as layout", "contents", "differences").distinct())
+            return differences.drop("pair")
 
         return together(spark, report=report, quarantine=quarantine)["report"]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.functions.text import with_record
@@ -18,6 +18,7 @@ from twinledger.plans.files.records import (
     FAMILY_HEADERS,
     HOT,
     NO_FAMILY,
+    STANDARD_KEYS,
     first_lines,
     is_usable,
     reject_reason,
@@ -27,44 +28,85 @@ from twinledger.sinks.workspace import checkpoint, output_folder
 from twinledger.sources.layouts import Layout, csi_layout, hot_layout
 from twinledger.sources.tables import read_table
 
+# SQL for what is summed over the records of a file that is measured. Sums need no order, so a file of any length is
+# digested where its lines lie; the line number in each hash keeps the order of the records in the digest.
+RECORD_HASH = "if(record = '', null, sha2(line_no || ' ' || record, 256))"
+MEASURES = {
+    "records": "int(record != '')",
+    "characters": "length(record)",
+    "high": "cast(conv(substr(hash, 1, 16), 16, 10) as decimal(28))",
+    "low": "cast(conv(substr(hash, 17, 16), 16, 10) as decimal(28))",
+}
+DIGEST = "sha2(concat_ws(' ', records, characters, high, low), 256)"
+
 
 class Screening(NamedTuple):
-    """The copies of files that are ``present``, each with its line ``count``, and their ``rejects``."""
+    """What is known of each of some ``files``, and their ``rejects``.
+
+    A file has its line ``count`` and ``is_present`` unless it is a CSI file of no family. If it was measured, it also
+    has its numbers of ``records`` and ``characters``, and a ``digest`` of its records and their line numbers.
+    """
 
-    present: DataFrame
+    files: DataFrame
     rejects: DataFrame
 
+    @property
+    def present(self) -> DataFrame:
+        """The files that a report takes notice of."""
+        return self.files.where("is_present")
+
 
-def screen(lines: DataFrame, output_group: str, layout: Layout, copy: Sequence[str] = (*COPY, "folder")) -> Screening:
+def screen(
+    lines: DataFrame,
+    output_group: str,
+    layout: Layout | None,
+    copy: Sequence[str] = (*COPY, "folder"),
+    measured: bool = False,
+) -> Screening:
     """Take the inventory and find the records that are too short or unknown, in a single read of the lines.
 
     Only suspect records keep a row of their own. Whether one is a reject depends on where its HOT file's
-    appendix begins, or on its CSI file's family, and is decided afterwards.
+    appendix begins, or on its CSI file's family, and is decided afterwards. Without a layout there are none.
     """
-    records = with_record(lines).selectExpr("*", f"{layout.record_key} as record_key")
+    key = layout.record_key if layout else STANDARD_KEYS[output_group]
+    records = with_record(lines).selectExpr("*", f"{key} as record_key")
     if output_group == HOT:
         firsts = {"appendix_at": F.when(F.col("record").startswith(APPENDIX), F.col("line_no"))}
-        unsuspected = is_usable(layout)
     else:
         firsts = first_lines(F.col("record_key"))
-        unsuspected = layout.knows_in_all(FAMILY_HEADERS) & ~layout.is_short()
-    suspect = (F.col("record") != "") & ~unsuspected
+    sums = {"count": "1"}
+    if measured:
+        records, sums = records.selectExpr("*", f"{RECORD_HASH} as hash"), sums | MEASURES
+    suspect = (F.col("record") != "") & ~_unsuspected(output_group, layout)
     suspects = (F.when(suspect, F.col(name)).alias(name) for name in ("line_no", "record_key", "record"))
     summary = checkpoint(
         records.groupBy(*copy, *suspects).agg(
-            F.count("*").alias("count"), *(F.min(line_no).alias(name) for name, line_no in firsts.items())
+            *(F.expr(f"sum({value}) as {name}") for name, value in sums.items()),
+            *(F.min(line_no).alias(name) for name, line_no in firsts.items()),
         )
     )
-    present = summary.groupBy(*copy).agg(F.sum("count").alias("count"), *(F.min(name).alias(name) for name in firsts))
+    files = summary.groupBy(*copy).agg(
+        *(F.expr(f"sum({name}) as {name}") for name in sums), *(F.min(name).alias(name) for name in firsts)
+    )
     if output_group == CSI:
-        present = present.selectExpr("*", f"{FAMILY_BY_FIRST_LINES} as family").where(F.col("family") != NO_FAMILY)
+        files = files.selectExpr("*", f"{FAMILY_BY_FIRST_LINES} as family", f"family != '{NO_FAMILY}' as is_present")
+    else:
+        files = files.withColumn("is_present", F.lit(True))
 
-    rejects = join_summary(summary.where("record is not null").drop("count", *firsts), present, copy)
+    rejects = join_summary(summary.where("record is not null").drop(*sums, *firsts), files.where("is_present"), copy)
     if output_group == HOT:
         rejects = rejects.where("appendix_at is null or line_no < appendix_at")
-    rejects = rejects.withColumns({"output_group": F.lit(output_group), "reason": reject_reason(layout)})
+    reason = reject_reason(layout) if layout else F.lit(None).cast("string")
+    rejects = rejects.withColumns({"output_group": F.lit(output_group), "reason": reason})
     rejects = rejects.dropna(subset="reason").select("output_group", *copy, "line_no", "record_key", "reason", "record")
-    return Screening(present.select(*copy, "count"), rejects)
+    measures = ("records", "characters", f"{DIGEST} as digest") if measured else ("string(null) as digest",)
+    return Screening(files.selectExpr(*copy, "count", "is_present", *measures), rejects)
+
+
+def _unsuspected(output_group: str, layout: Layout | None) -> Column:
+    if not layout:
+        return F.lit(True)
+    return is_usable(layout) if output_group == HOT else layout.knows_in_all(FAMILY_HEADERS) & ~layout.is_short()
 
 
 def reject_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

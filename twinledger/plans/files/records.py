@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +11,7 @@ from twinledger.operators.lookup import join_summary
 from twinledger.sinks.stored_table import StoredTable
 from twinledger.sinks.workspace import checkpoint
 from twinledger.sources.layouts import Layout, record_key
+from twinledger.sources.roots import BARE_NAME
 
 HOT = "HOT"
 CSI = "CSI"
@@ -74,24 +73,24 @@ def first_lines(key: Column) -> dict[str, Column]:
     return {name: F.when(condition, F.col("line_no")) for name, condition in kinds.items()}
 
 
-def csi_families(lines: DataFrame, copy: Sequence[str] = COPY) -> DataFrame:
+def csi_families(lines: DataFrame) -> DataFrame:
     """The ``family`` and line ``count`` of every copy of a CSI file, also of one with only blank lines."""
     firsts = (F.min(line_no).alias(name) for name, line_no in first_lines(leading_chars("line", 3)).items())
-    copies = lines.groupBy(*copy).agg(F.count("*").alias("count"), *firsts)
-    return copies.selectExpr(*copy, f"{FAMILY_BY_FIRST_LINES} as family", "count")
-
-
-def inventory(lines: DataFrame, output_group: str, copy: Sequence[str] = (*COPY, "folder")) -> DataFrame:
-    """The copies of files that are present, each with its line ``count``. A CSI file needs a family."""
-    if output_group == CSI:
-        return csi_families(lines, copy).where(f"family != '{NO_FAMILY}'").drop("family")
-    return lines.groupBy(*copy).count()
+    copies = lines.groupBy(*COPY).agg(F.count("*").alias("count"), *firsts)
+    return copies.selectExpr(*COPY, f"{FAMILY_BY_FIRST_LINES} as family", "count")
 
 
 def file_sides(lines: DataFrame, output_group: str) -> DataFrame:
-    """Per file name: whether an ``old`` and a ``new`` copy are present, and the line ``count`` of those."""
+    """Per file name: whether an ``old`` and a ``new`` copy are present, and the line ``count`` of those.
+
+    A CSI file needs a family to be present.
+    """
     sides = (F.bool_or(is_side(side)).alias(side) for side in SIDES)
-    return inventory(lines, output_group, COPY).groupBy("file_name").agg(*sides, F.sum("count").alias("count"))
+    if output_group == CSI:
+        copies = csi_families(lines).where(f"family != '{NO_FAMILY}'")
+    else:
+        copies = lines.groupBy(*COPY).count()
+    return copies.groupBy("file_name").agg(*sides, F.sum("count").alias("count"))
 
 
 def reject_reason(layout: Layout) -> Column:
@@ -113,4 +112,6 @@ def store_sections(sectioned: DataFrame, lines: DataFrame, path: str) -> DataFra
     if not table.exists():
         table.replace(sectioned)
         return table.read()
-    return table.upsert(sectioned, cleared=lines.select(*COPY).distinct())
+    # A file that has got a namesake since is still stored under its bare name.
+    names = lines.select(*COPY).distinct().selectExpr(f"explode(array(file_name, {BARE_NAME})) as file_name", "side")
+    return table.upsert(sectioned, cleared=names.distinct())

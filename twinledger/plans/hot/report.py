@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from twinledger.plans.files.catalog import DEFAULT_ROOTS, Roots, select_hot_outputs
+from twinledger.plans.files.catalog import select_hot_outputs
 from twinledger.plans.files.publish import FileReport
 from twinledger.plans.files.records import HOT
 from twinledger.plans.hot.differences import all_findings
 from twinledger.scope import EVERYTHING, Scope
 from twinledger.sinks.workspace import output_folder
 from twinledger.sources.layouts import hot_layout
+from twinledger.sources.roots import DEFAULT_ROOTS, Roots
 
 HOT_REPORT = FileReport(
     output_group=HOT,

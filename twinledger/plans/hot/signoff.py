@@ -22,6 +22,7 @@ from twinledger.plans.hot.differences import (
 from twinledger.sinks.stored_table import StoredTable
 from twinledger.sinks.workspace import checkpoint, output_folder
 from twinledger.sources.layouts import Layout, hot_layout
+from twinledger.sources.roots import BARE_NAME
 from twinledger.sources.tables import read_table
 
 FIELD = ("record_key", "field_name")
@@ -98,6 +99,16 @@ def decide_promotions(lines: DataFrame, layout: Layout) -> DataFrame:
     return files.join(counts, "file_name", "left").fillna(0).select("file_name", action.alias("action"), "unexplained")
 
 
+def _follow_namesakes(baseline: StoredTable, lines: DataFrame, files: DataFrame) -> None:
+    """Give a stored file that has got a namesake since the name by which the lines now know it."""
+    if files.where(f"file_name != {BARE_NAME}").isEmpty():
+        return
+    names = lines.selectExpr("folder", f"{BARE_NAME} as file_name", "file_name as placed").where("placed != file_name")
+    renamed = checkpoint(baseline.read().join(names.distinct(), ["folder", "file_name"]))
+    if not renamed.isEmpty():
+        baseline.upsert(renamed.drop("file_name").withColumnRenamed("placed", "file_name"), cleared=renamed)
+
+
 def baseline_promotion(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Take the new HOT files that have no unexplained difference into the stored baseline.
 
@@ -109,6 +120,7 @@ def baseline_promotion(spark: SparkSession, data_dir: str, out_dir: str | None =
     if not baseline.exists():
         baseline.replace(lines.where(is_side(OLD)))
     accepted = decisions.where(F.col("action").isin("promoted", "added"))
+    _follow_namesakes(baseline, lines, decisions)
     baseline.upsert(lines.where(is_side(NEW)).join(accepted, "file_name", "left_semi"))
     stored = baseline.read().groupBy("file_name").agg(
         F.count("*").alias("lines"), F.sum(F.length("line")).alias("characters")

@@ -21,7 +21,6 @@ from twinledger.plans.balance.report import balance_differences, write_balance_r
 from twinledger.plans.billing.periods import bill_period_grid
 from twinledger.plans.billing.run import write_billing_reports
 from twinledger.plans.csi.report import CSI_REPORT
-from twinledger.plans.files.catalog import DEFAULT_ROOTS, Roots
 from twinledger.plans.files.publish import FileReport
 from twinledger.plans.hot.report import HOT_REPORT
 from twinledger.plans.operations.patches import restore_and_patch_funds
@@ -30,6 +29,7 @@ from twinledger.plans.operations.status import ALLOWED_HOURS, DEFAULT_AS_OF, REA
 from twinledger.scope import EVERYTHING, MARKET_DAY, Scope
 from twinledger.sinks.stored_table import StoredTable
 from twinledger.sinks.workspace import checkpoint, output_folder
+from twinledger.sources.roots import DEFAULT_ROOTS, Roots
 from twinledger.sources.tables import read_table
 
 DONE = "done"
@@ -47,10 +47,6 @@ class Run:
     scope: Scope
     roots: Roots
 
-    def table(self, name: str) -> DataFrame:
-        """An input table."""
-        return read_table(self.spark, self.data_dir, name)
-
 
 def open_ledger(spark: SparkSession, out_dir: str) -> StoredTable:
     """The ``state``, report ``rows`` and ``detail`` of each market, day and ``comparison``."""
@@ -71,7 +67,7 @@ def _compare_balance(run: Run, due: DataFrame) -> DataFrame:
 
 def _compare_billing(run: Run, due: DataFrame) -> DataFrame:
     path = f"{run.out_dir}/reports/billing"
-    reports = write_billing_reports(run.table("sta_billing"), run.table("ref_setup"), due, path)
+    reports = write_billing_reports(run.data_dir, due, path)
     counts = reports.groupBy(*MARKET_DAY).agg(F.sum("difference_rows").alias("rows"))
     return due.join(counts, list(MARKET_DAY), "left")
 
@@ -95,11 +91,12 @@ def _work_through_stages(run: Run, days: DataFrame, as_of: datetime) -> dict[dat
     Returns every day of the calendar with the stage that blocks it, if any.
     """
     schedule = reset_schedule(run.spark, run.data_dir, run.out_dir)
+    loads = read_table(run.spark, run.data_dir, "opr_inputfile_log", run.scope.has_day("day"))
     blockers: dict[date, str | None] = {}
     for stage in ALLOWED_HOURS:
         if stage in WAVES:
             schedule.replace(release_wave(schedule.read(), stage, _open_days(run.scope, blockers)))
-        states = judge_stage(stage, days, run.table("opr_inputfile_log"), schedule.read(), as_of)
+        states = judge_stage(stage, days, loads, schedule.read(), as_of)
         for day, state in states.select("run_date", "state").collect():
             blockers[day] = blockers.get(day) or (None if state == READY else stage)
     return blockers

@@ -104,8 +104,8 @@ def judge_stage(stage: str, days: DataFrame, loads: DataFrame, jobs: DataFrame,
 
 
 def _read_status(stage: str, spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
-    loads = read_table(spark, data_dir, "opr_inputfile_log")
-    return stage_status(stage, loads, read_table(spark, data_dir, "opr_job")).where(scope.covers())
+    loads, jobs = (read_table(spark, data_dir, log, scope.has_day("day")) for log in ("opr_inputfile_log", "opr_job"))
+    return stage_status(stage, loads, jobs).where(scope.covers())
 
 
 def inputfile_status(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from twinledger.functions.sql import Expression
 from twinledger.operators.lookup import join_summary
-from twinledger.sinks.workspace import entries, exists
+from twinledger.sinks.workspace import entries, exists, remove_own_folder
 
 FULL = "full"
 UPSERT = "upsert"
@@ -37,13 +37,18 @@ class _Layer(NamedTuple):
 
 
 class StoredTable:
-    """A table at ``path``. Upserts replace all rows that share the values of ``key``; readers need none."""
+    """A table at ``path``. Upserts replace all rows that share the values of ``key``; readers need none.
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
+    With a ``history``, the writer removes the folders that it has itself written once none of that many last versions
+    needs them. A table that is updated without end so keeps a small number of folders.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), history: int | None = None):
         self.spark = spark
         self.path = path
         self.key = tuple(key)
-        self._schemas: dict[str, StructType] = {}
+        self._history = history
+        self._written: dict[str, tuple[int, StructType]] = {}
 
     def version(self) -> int:
         """The number of the current version; 0 if nothing has been stored."""
@@ -87,6 +92,8 @@ class StoredTable:
         layers = self._layers(version)
         if not layers:
             raise FileNotFoundError(f"no table is stored at {self.path}")
+        if version and layers[0].number + sum(layer.span for layer in layers) != min(version, self.version()):
+            raise FileNotFoundError(f"version {version} of the table at {self.path} has expired")
         rows = self._load(layers[:1]).where(where)
         if layers[1:]:
             changes = self._load(layers[1:]).where(where)
@@ -107,18 +114,27 @@ class StoredTable:
 
     def _load(self, layers: list[_Layer]) -> DataFrame:
         reader = self.spark.read
-        if layers[-1].path in self._schemas:
-            reader = reader.schema(self._schemas[layers[-1].path])
+        if layers[-1].path in self._written:
+            reader = reader.schema(self._written[layers[-1].path][1])
         return reader.parquet(*(layer.path for layer in layers))
 
     def _add(self, rows: DataFrame, kind: str) -> None:
         number = self.version() + 1
         self._write(rows.withColumn("_version", F.lit(number)), number, kind if number > 1 else FULL)
+        if self._history and number > self._history:
+            self._expire(number - self._history + 1)
+
+    def _expire(self, oldest: int) -> None:
+        needed = {layer.path for layer in self._layers(oldest)}
+        for path, (number, _) in list(self._written.items()):
+            if number <= oldest and path not in needed:
+                remove_own_folder(self.spark, path)
+                del self._written[path]
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> None:
         path = f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-        self._schemas[path] = rows.schema
+        self._written[path] = number, rows.schema
 
 
 def _key(changes: DataFrame) -> Column:

@@ -51,6 +51,28 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         file.write(content)
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    storage, located = _locate(spark, path)
+    with closing(storage.open(located)) as file:
+        return bytes(file.readAllBytes())
+
+
+def publish_folder(spark: SparkSession, finished: str, target: str) -> None:
+    """Give a folder that has just been written its final name, which must be free."""
+    storage, located = _locate(spark, target)
+    storage.mkdirs(located.getParent())
+    if storage.exists(located) or not storage.rename(_locate(spark, finished)[1], located):
+        raise OSError(f"{finished} could not become {target}; is there a second writer?")
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has itself made, under a new random name, in this run."""
+    storage, located = _locate(spark, folder)
+    storage.delete(located, True)
+    storage.cancelDeleteOnExit(located)
+
+
 def entries(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder is absent."""
     storage, located = _locate(spark, folder)
@@ -91,9 +113,7 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_block.reset(token)
         for folder in made:
-            storage, located = _locate(spark, folder)
-            storage.delete(located, True)
-            storage.cancelDeleteOnExit(located)
+            remove_own_folder(spark, folder)
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:

@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +59,17 @@ class Layout:
         if not self._types:
             raise LayoutError(f"there is no format {format_name!r}")
 
+    @property
+    def digest(self) -> str:
+        """Tells this layout from any that might compare two files differently."""
+        return sha256(json.dumps(self._parsed).encode()).hexdigest()
+
+    @property
+    def screening_rules(self) -> str:
+        """Tells this layout from any that might reject other records. Fields and comments have no part in that."""
+        rules = self._parsed.key_position, self._parsed.key_length, sorted(self._types)
+        return sha256(json.dumps(rules).encode()).hexdigest()
+
     def in_format(self, format_name: str) -> Layout:
         """The same layout, reading every record by one of its formats."""
         return Layout(self._parsed, format_name)

@@ -1,51 +1,152 @@
-"""The lines of imported files: a Parquet batch for each import, and an index that says which batch has which file.
+"""A table of lines: what ``<table>.parquet`` holds, and the files that were imported on top of it.
 
-An import counts once the index has it, so one that stops leaves nothing visible. A file that is imported again
-moves to the later batch as a whole. No batch is ever rewritten, and reading some folders opens only their batches.
+Imported lines lie in Parquet batches, and an index says which batch has which file and what was found in it. An import
+counts once the index has it, so one that stops leaves nothing visible. A file that is imported again moves to the later
+batch as a whole. No batch is ever rewritten, and reading some files opens only their batches.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinledger.operators.lookup import join_summary
+from twinledger.concurrency import together
+from twinledger.functions.sql import one_of
+from twinledger.operators.lookup import among, join_summary
 from twinledger.sinks.stored_table import StoredTable
+from twinledger.sinks.workspace import checkpoint, exists
+from twinledger.sources.roots import DEFAULT_ROOTS, placed_name
 from twinledger.sources.schemas import LINES
 
 FILE = ("folder", "file_name", "side")
 
+# Up to this many folders are picked by a filter, which skips row groups and partitions, and more by a join,
+# which skips partitions.
+MAX_LISTED_FOLDERS = 2000
+# The paths of up to this many files are broadcast to their lines, which so need no shuffle to be picked.
+MAX_BROADCAST_FILES = 200_000
+ROW_GROUP_BYTES = 16 << 20
+
+_REJECTS = """output_group string, file_name string, side string, folder string, line_no bigint,
+    record_key string, reason string, record string, import string"""
+
+type Selection = Callable[[DataFrame], DataFrame]
+
+
+def everywhere(rows: DataFrame) -> DataFrame:
+    """The selection of all folders."""
+    return rows
+
+
+def in_folders(folders: DataFrame) -> Selection:
+    """The selection of the rows whose ``folder`` is one of some distinct ones."""
+    listed = folders.take(MAX_LISTED_FOLDERS + 1)
+    if len(listed) <= MAX_LISTED_FOLDERS:
+        return lambda rows: rows.where(one_of("folder", (row.folder for row in listed)))
+    # Spark prunes partitions by a join only if the other side has a filter.
+    folders = checkpoint(folders).where(F.col("folder").endswith("/"))
+    return lambda rows: rows.join(folders, "folder", "left_semi").select(*rows.columns)
+
 
 class LineStore:
-    """The imported lines under ``path``."""
+    """The table of lines called ``name`` in a data folder."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, data_dir: str, name: str):
         self._spark = spark
-        self._path = path
-        self.index = StoredTable(spark, f"{path}/index", key=FILE)
-
-    def add(self, lines: DataFrame) -> None:
-        """Store whole files, in place of any earlier ones of the same side and path."""
-        batch = uuid.uuid4().hex
-        lines.write.parquet(f"{self._path}/batches/{batch}")
-        files = self._batches([batch]).select(*FILE, "batch").distinct()
-        self.index.upsert(files.withColumn("batch_files", files.agg(F.count("*")).scalar()))
-
-    def read(self, folders: DataFrame | None = None) -> DataFrame:
-        """The current lines of all files, or of at least those in the given folders."""
-        files = self.index.read()
-        batches = files.groupBy("batch").agg(F.count("*") == F.max("batch_files"))
-        if folders is not None:
-            batches = batches.join(files.join(folders, "folder", "left_semi"), "batch", "left_semi")
-        intact = dict(batches.collect())
-        lines = self._batches([batch for batch in intact if intact[batch]])
-        if partly_replaced := [batch for batch in intact if not intact[batch]]:
-            current = join_summary(self._batches(partly_replaced), files, [*FILE, "batch"], "left_semi")
-            lines = lines.unionByName(current)
-        return lines.drop("batch")
-
-    def _batches(self, names: list[str]) -> DataFrame:
-        lines = self._spark.read.schema(LINES).parquet(*(f"{self._path}/batches/{name}" for name in names))
-        return lines.selectExpr("*", "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1) as batch")
+        self._plain_path = f"{data_dir}/{name}.parquet"
+        self.path = f"{data_dir}/{name}.imports"
+        self.index = StoredTable(spark, f"{self.path}/index", key=FILE)
+
+    def add(self, lines: DataFrame, files: DataFrame, rejects: DataFrame) -> None:
+        """Store whole files with their rejects, in place of any earlier ones of the same side and path.
+
+        ``files`` becomes their entries in the index, and has each one's ``place`` and ``digest``. Copies that equal
+        their counterpart get a batch of their own, which no comparison needs to open.
+        """
+        name = uuid.uuid4().hex
+        twinned = "min(side) over ({0}) != max(side) over ({0})".format("partition by file_name, place, digest")
+        files = checkpoint(files.selectExpr("*", f"{twinned} as twinned", f"'{name}' as import"))
+        sizes = {True: 0, False: 0} | dict(files.groupBy("twinned").count().collect())
+        twins = _hinted(files.where("twinned").select(*FILE, "twinned"), sizes[True])
+        lines = lines.join(twins, list(FILE), "left").fillna({"twinned": False}).withColumn("import", F.lit(name))
+        writer = lines.write.partitionBy("twinned").option("parquet.block.size", ROW_GROUP_BYTES)
+        together(
+            self._spark,
+            lines=lambda: writer.parquet(f"{self.path}/batches/{name}"),
+            rejects=lambda: rejects.withColumn("import", F.lit(name)).write.parquet(f"{self.path}/rejects/{name}"),
+        )
+        entries = files.selectExpr("*", f"if(twinned, {sizes[True]}L, {sizes[False]}L) as batch_files")
+        self.index.upsert(entries.sortWithinPartitions(*FILE))
+
+    def read(self, selection: Selection = everywhere) -> DataFrame:
+        """The current lines of the files in some folders."""
+        if not self.index.exists():
+            return selection(self._plain_lines())
+        return selection(self.with_plain_lines(self.imported_lines(selection(self.index.read()))))
+
+    def read_by_name(self) -> DataFrame:
+        """All lines, for jobs that know a file by its name and side alone.
+
+        Where one side has a name in several folders, all files of that name are called by `placed_name`.
+        """
+        lines = self.read()
+        if not self.index.exists():
+            return lines
+        files = self.index.read().select(*FILE, "place")
+        if self.has_plain_lines():
+            files = files.union(self._plain_lines().select(*FILE).distinct().withColumn("place", DEFAULT_ROOTS.place()))
+        shared = files.groupBy("file_name", "side").count().where("count > 1")
+        # Two files of one side can even have the same place, such as one in each region. They keep their whole folder.
+        place = "if(count(*) over (partition by file_name, side, place) > 1, folder, place) as place"
+        namesakes = checkpoint(join_summary(files, shared, ["file_name"], "left_semi").selectExpr(*FILE, place))
+        if not (count := namesakes.count()):
+            return lines
+        named = lines.join(_hinted(namesakes, count), list(FILE), "left")
+        return named.withColumn("file_name", F.coalesce(placed_name("place"), "file_name")).select(*lines.columns)
+
+    def imported_lines(self, entries: DataFrame) -> DataFrame:
+        """The lines of the files that have some entries of the index."""
+        return self._stored(entries).drop("undecodable")
+
+    def undecodable_lines(self) -> DataFrame:
+        """The imported lines that were invalid in their character set, with their bytes."""
+        return self._stored(self.index.read()).where("undecodable is not null")
+
+    def rejects(self, entries: DataFrame) -> DataFrame:
+        """The rejects that were stored with the files that have some entries of the index."""
+        folders = (f"{self.path}/rejects/{row[0]}" for row in entries.select("import").distinct().collect())
+        rejects = self._spark.read.schema(_REJECTS).parquet(*folders)
+        return join_summary(rejects, entries, [*FILE, "import"], "left_semi").select(*rejects.columns).drop("import")
+
+    def has_plain_lines(self) -> bool:
+        """Whether there are lines besides the imported ones."""
+        return exists(self._spark, self._plain_path)
+
+    def with_plain_lines(self, imported: DataFrame) -> DataFrame:
+        """Some imported lines, and all those of ``<table>.parquet`` whose file no import has replaced."""
+        return imported.unionByName(self._plain_lines()) if self.has_plain_lines() else imported
+
+    def _plain_lines(self) -> DataFrame:
+        lines = self._spark.read.schema(LINES).parquet(self._plain_path)
+        return join_summary(lines, self.index.read(), FILE, "left_anti") if self.index.exists() else lines
+
+    def _stored(self, entries: DataFrame) -> DataFrame:
+        batches = entries.groupBy(F.expr("import || '/twinned=' || twinned").alias("path"))
+        batches = batches.agg(F.count("*").alias("wanted"), F.max("batch_files").alias("held")).collect()
+        lines = self._batches([batch.path for batch in batches if batch.wanted == batch.held])
+        if in_part := [batch.path for batch in batches if batch.wanted < batch.held]:
+            wanted = _hinted(entries.select(*FILE, "import"), sum(batch.wanted for batch in batches))
+            near = self._batches(in_part).where(among(entries, ["file_name"]))
+            lines = lines.unionByName(near.join(wanted, [*FILE, "import"], "left_semi"))
+        return lines.drop("import")
+
+    def _batches(self, paths: list[str]) -> DataFrame:
+        reader = self._spark.read.schema(f"{LINES}, undecodable binary, import string")
+        return reader.parquet(*(f"{self.path}/batches/{path}" for path in paths))
+
+
+def _hinted(files: DataFrame, count: int) -> DataFrame:
+    return files.hint("broadcast" if count <= MAX_BROADCAST_FILES else "rebalance")

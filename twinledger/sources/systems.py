@@ -1,10 +1,11 @@
-"""Building the input tables from the two systems' own tables, wherever Spark can read those."""
+"""Reading the two systems' own tables, wherever Spark can reach those: in whole, or only what is new in them."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ STACKED = {
     "ref_setup": ("ref_", ("billperiod", "parti_typ", "pca", "pca_fmt", "glbpca_fmt", "inputchannel")),
 }
 
+ARRIVAL = "arrival"
+
 
 @dataclass(frozen=True)
 class System:
@@ -27,34 +30,84 @@ class System:
     ``System("orc", {"path": "/exports/old/{table}"})`` reads exported files, and
     ``System("jdbc", {"url": ..., "dbtable": "legacy.{table}"})`` a database. ``table_options`` are
     for single tables, such as the partition column and bounds that spread a large one over tasks.
+
+    ``arrival_column`` is a number that the system gives each row that it adds or changes, higher than that of any row
+    which could be read before. Tables that have it need not be read again from their beginning.
     """
 
     source_format: str
     options: Mapping[str, str] = field(repr=False)
     table_options: Mapping[str, Mapping[str, str]] = field(default_factory=dict, repr=False)
+    arrival_column: str | None = None
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """One of the system's tables as it is."""
+        """One of the system's tables, with its ``arrival_column`` under the name `ARRIVAL`."""
         options = {**self.options, **self.table_options.get(table, {})}
         named = {name: value.replace("{table}", table) for name, value in options.items()}
-        return spark.read.format(self.source_format).options(**named).load()
+        rows = spark.read.format(self.source_format).options(**named).load()
+        numbered = (self.arrival_column or "").lower() in map(str.lower, rows.columns)
+        return rows.withColumn(ARRIVAL, F.col(self.arrival_column)) if numbered else rows.drop(ARRIVAL)
+
+
+class Arrivals(NamedTuple):
+    """Rows with their `ARRIVAL` numbers, and the highest of these in each source that has any."""
+
+    rows: DataFrame
+    marks: dict[str, int]
+
+
+class SourceTables:
+    """The tables that make up an input table: both systems' if it has a ``side``, else the new one's alone."""
+
+    def __init__(self, spark: SparkSession, old: System, new: System, name: str):
+        self._schema = SCHEMAS[name]
+        systems = {OLD: old, NEW: new} if "side" in StructType.fromDDL(self._schema).names else {NEW: new}
+        prefix, parts = STACKED.get(name, ("", (name,)))
+        self._sources = {
+            f"{side}/{prefix}{part}": system.read(spark, prefix + part).withColumns(
+                {"side": F.lit(side), "source_table": F.lit(part)}
+            )
+            for side, system in systems.items()
+            for part in parts
+        }
+
+    def are_numbered(self) -> bool:
+        """Whether all the tables number their rows by arrival."""
+        return all(ARRIVAL in rows.columns for rows in self._sources.values())
+
+    def whole(self) -> DataFrame:
+        """All rows."""
+        return _stack(self._sources.values(), self._schema)
+
+    def after(self, marks: Mapping[str, int]) -> Arrivals:
+        """What has arrived in each source since its mark. That condition is pushed to the source.
+
+        The rows end at the new marks, even if the sources grow while they are read.
+        """
+        arrival = F.col(ARRIVAL)
+        later = {
+            source: rows.where((arrival > marks[source]) | arrival.isNull()) if source in marks else rows
+            for source, rows in self._sources.items()
+        }
+        named = (rows.withColumn("source", F.lit(source)) for source, rows in later.items())
+        numbers = _stack(named, f"source string, {ARRIVAL} long").groupBy("source")
+        reached = {}
+        for source, last, lacking in numbers.agg(F.max(arrival), F.count_if(arrival.isNull())).collect():
+            if lacking:
+                raise ValueError(f"{lacking} rows of {source} have no arrival number, and would never be imported")
+            reached[source] = last
+        fresh = (rows.where(arrival <= reached[name] if name in reached else "false") for name, rows in later.items())
+        return Arrivals(_stack(fresh, f"{self._schema}, {ARRIVAL} long"), reached)
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The rows in the given schema. Names match in any case, and absent columns are null."""
-    present = {name.lower(): rows[name] for name in rows.columns}
-    columns = (present.get(wanted.name, F.lit(None)).cast(wanted.dataType).alias(wanted.name) for wanted in schema)
-    return rows.select(*columns)
-
-
-def assemble_table(spark: SparkSession, old: System, new: System, name: str) -> DataFrame:
-    """An input table: from both systems if it has a ``side``, else from the new one alone."""
-    schema = StructType.fromDDL(SCHEMAS[name])
-    systems = {OLD: old, NEW: new} if "side" in schema.names else {NEW: new}
-    prefix, parts = STACKED.get(name, ("", (name,)))
-    pieces = (
-        system.read(spark, prefix + part).withColumns({"side": F.lit(side), "source_table": F.lit(part)})
-        for side, system in systems.items()
-        for part in parts
+    present = {name.lower(): f"`{name}`" for name in rows.columns}
+    return rows.selectExpr(
+        *(f"cast({present.get(one.name, 'null')} as {one.dataType.simpleString()}) as {one.name}" for one in schema)
     )
-    return reduce(DataFrame.unionByName, (conform(piece, schema) for piece in pieces))
+
+
+def _stack(pieces: Iterable[DataFrame], schema: str) -> DataFrame:
+    fields = StructType.fromDDL(schema)
+    return reduce(DataFrame.union, (conform(piece, fields) for piece in pieces))

@@ -1,108 +1,68 @@
 """Input tables: Parquet files or folders named ``<table>.parquet`` in one data folder.
 
-Imports append to the tables that only grow. Files and snapshots replace earlier ones, and go to ``<table>.imports``.
+What is imported goes to ``<table>.imports``, and is read together with them. Tables of lines are a `LineStore`, tables
+that change daily a `Journal`, and the reference tables are snapshots of which the last one counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader
 
-from twinledger.functions.sql import one_of
-from twinledger.operators.increments import not_yet_stored
-from twinledger.operators.lookup import join_summary
+from twinledger.operators.increments import WEIGHT
 from twinledger.sinks.stored_table import StoredTable
-from twinledger.sinks.workspace import checkpoint, exists, is_file, make_folder
-from twinledger.sources.line_store import FILE, LineStore
+from twinledger.sinks.workspace import exists, is_file
+from twinledger.sources.journal import FILINGS, Journal
+from twinledger.sources.line_store import LineStore
 from twinledger.sources.schemas import LINES, SCHEMAS
 
 # Stateful streams run without adaptive execution. Bounding a batch bounds what a hot key gives one task.
 BYTES_PER_BATCH = 4 << 30
 
-# The tables that only grow, each with a column that rises as they do.
-GROWING = {
-    "opr_report_log": "create_date",
-    "bsd_ticket": "inputfile_log_seq",
-    "sta_billing": "bill_period",
-    "opr_status_change": "change_seq",
-}
 
-# Up to this many folders are picked by a filter, which skips row groups and partitions, and more by a join,
-# which skips partitions.
-MAX_LISTED_FOLDERS = 2000
+def read_table(spark: SparkSession, data_dir: str, name: str, parts: Column | None = None) -> DataFrame:
+    """An input table, read with its declared schema. ``parts`` spares the other days or periods of a `Journal`.
 
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table, read with its declared schema.
-
-    Whoever reads lines this way knows a file by its name and side. So that two files are never mixed, this raises
-    ``ValueError`` if imported files share these; `read_lines` is for jobs that go by the folder too.
-    """
-    imports = f"{data_dir}/{name}.imports"
-    if SCHEMAS[name] == LINES:
-        _refuse_namesakes(LineStore(spark, imports))
-        return read_lines(spark, data_dir, name)
-    snapshot = StoredTable(spark, imports)
-    return snapshot.read() if snapshot.exists() else _plain(spark, data_dir, name)
-
-
-def read_lines(spark: SparkSession, data_dir: str, name: str, folders: DataFrame | None = None) -> DataFrame:
-    """A table of lines, or just the part of it that lies in the distinct values of ``folders``."""
-    imported = LineStore(spark, f"{data_dir}/{name}.imports")
-    if not imported.index.exists():
-        lines = _plain(spark, data_dir, name)
-    else:
-        lines = imported.read(folders)
-        if exists(spark, f"{data_dir}/{name}.parquet"):
-            earlier = join_summary(_plain(spark, data_dir, name), imported.index.read(), FILE, "left_anti")
-            lines = lines.unionByName(earlier)
-    if folders is None:
-        return lines
-    listed = folders.take(MAX_LISTED_FOLDERS + 1)
-    if len(listed) <= MAX_LISTED_FOLDERS:
-        return lines.where(one_of("folder", (row.folder for row in listed)))
-    # Spark prunes partitions by a join only if the other side has a filter.
-    return lines.join(checkpoint(folders).where(F.col("folder").endswith("/")), "folder", "left_semi")
-
-
-def import_table(rows: DataFrame, data_dir: str, name: str) -> None:
-    """Add to an input table, or start it. Repeating an import changes nothing, and no earlier data is rewritten.
-
-    Lines replace the files of the same side and path. Of a `GROWING` table the rows that it does not have yet are
-    appended, so an import must hold all rows for each value of the rising column. Other tables are replaced whole.
+    Files that share a name are told apart as in `LineStore.read_by_name`.
     """
-    spark, path = rows.sparkSession, f"{data_dir}/{name}"
-    rows = rows.to(StructType.fromDDL(SCHEMAS[name]))
     if SCHEMAS[name] == LINES:
-        LineStore(spark, f"{path}.imports").add(rows)
-    elif name in GROWING:
-        make_folder(spark, f"{path}.parquet")
-        fresh = not_yet_stored(rows, _plain(spark, data_dir, name), GROWING[name])
-        fresh.hint("rebalance").write.parquet(f"{path}.parquet", mode="append")
-    else:
-        StoredTable(spark, f"{path}.imports").replace(rows)
+        return LineStore(spark, data_dir, name).read_by_name()
+    if name in FILINGS:
+        return Journal(spark, data_dir, name).read(parts)
+    imported = snapshots(spark, data_dir, name)
+    if imported.exists():
+        return imported.read()
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def snapshots(spark: SparkSession, data_dir: str, name: str) -> StoredTable:
+    """The imported versions of a reference table."""
+    return StoredTable(spark, f"{data_dir}/{name}.imports")
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None, whole_imports: bool = False
 ) -> DataFrame:
-    """An input table as a stream of the files that are added to it."""
-    return stream_files(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name], files_per_batch)
+    """The changes of a `Journal` as a stream, with their ``weight``. Files that are added to it count as well.
+
+    With ``whole_imports`` a batch takes all that has arrived, and so never just a part of a correction.
+    """
+
+    def files(suffix: str, schema: str, **options) -> DataFrame:
+        reader = spark.readStream.schema(schema) if whole_imports else _paced(spark, schema, files_per_batch)
+        path = f"{data_dir}/{name}.{suffix}"
+        return reader.parquet(path if exists(spark, path) and not is_file(spark, path) else _pattern(path), **options)
+
+    imported = files("imports", f"{SCHEMAS[name]}, {WEIGHT} int", recursiveFileLookup=True)
+    return files("parquet", SCHEMAS[name]).withColumn(WEIGHT, F.lit(1)).unionByName(imported)
 
 
 def stream_files(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None, batch_bytes: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """A Parquet file, or a folder to which such files are added, as a stream."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    # The file source refuses the plain path of a single file, but takes it as a pattern.
-    folder, _, name = path.rpartition("/")
-    return reader.parquet(f"{folder}/{{{name}}}" if is_file(spark, path) else path)
+    return _paced(spark, schema, files_per_batch, batch_bytes).parquet(_pattern(path) if is_file(spark, path) else path)
 
 
 def part_of(stacked: DataFrame, *source_tables: str) -> DataFrame:
@@ -110,16 +70,14 @@ def part_of(stacked: DataFrame, *source_tables: str) -> DataFrame:
     return stacked.where(F.col("source_table").isin(*source_tables))
 
 
-def _plain(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+def _paced(
+    spark: SparkSession, schema: str, files_per_batch: int | None, batch_bytes: int = BYTES_PER_BATCH
+) -> DataStreamReader:
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": batch_bytes}
+    return spark.readStream.schema(schema).options(**limit)
 
 
-def _refuse_namesakes(imported: LineStore) -> None:
-    if not imported.index.exists():
-        return
-    folders = imported.index.read().groupBy("file_name", "side").agg(F.min("folder"), F.max("folder"), F.count("*"))
-    if clash := folders.toDF("name", "side", "one", "other", "files").where("files > 1").first():
-        raise ValueError(
-            f"the {clash.side} file {clash.name} is both in {clash.one} and in {clash.other}; "
-            "only the jobs that work from the output catalog can tell them apart"
-        )
+def _pattern(path: str) -> str:
+    """The file source refuses the path of a single file, or of a folder that is yet to be made, but not a pattern."""
+    folder, _, name = path.rpartition("/")
+    return f"{folder}/{{{name}}}"

@@ -1,138 +1,128 @@
-"""Reading trees of text files without losing a file, a character or the order of the lines.
+"""Reading trees of text files without losing a file, a byte or the order of the lines.
 
-Spark's own text source passes over names that begin with a dot or an underscore, and drops a leading byte order
-mark. Tasks therefore read byte ranges through PyArrow, and hand blocks of whole lines to the JVM to be split.
+Spark's own text source passes over some names, drops a leading byte order mark and replaces invalid bytes. Tasks
+therefore read `byte_ranges` through PyArrow, and hand blocks of whole lines to the JVM to be split.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinledger.functions.money import or_zero
 from twinledger.functions.sides import NEW, OLD
 from twinledger.functions.text import with_record
-from twinledger.operators.python_tasks import map_rows
 from twinledger.session import task_bytes
 from twinledger.sinks.stored_table import store
 from twinledger.sinks.workspace import checkpoint, exists, qualified
+from twinledger.sources.byte_ranges import BLOCK_BYTES, before_range, map_ranges, split_files, whole_lines
+from twinledger.sources.charsets import UTF8, Charset
+from twinledger.sources.listing import list_files
 from twinledger.sources.storage import open_for_reading, open_storage
 
-BLOCK_BYTES = 1 << 20
-FILES_PER_TASK = 1000
 
+class Tree(NamedTuple):
+    """A folder with one side's files. In the folders under which they are stored, ``stands_for`` replaces the root."""
 
-class TextFile(NamedTuple):
-    """Where a file can be read, and the side, folder and name under which its lines are stored."""
-
-    uri: str
-    size: int
+    root: str
     side: str
-    folder: str
-    file_name: str
-
-
-def list_tree(spark: SparkSession, root: str, side: str, stands_for: str | None = None) -> list[TextFile]:
-    """The files of any name at any depth under ``root``. In their folders, ``stands_for`` replaces the root."""
-    if not exists(spark, root):
-        raise FileNotFoundError(f"the root folder of the {side} files does not exist: {root}")
-    root = qualified(spark, root)
-    storage, located = open_storage(root)
-    prefix = "/" + located.lstrip("/") if stands_for is None else stands_for
-    files = []
-    for found in storage.get_file_info(fs.FileSelector(located, recursive=True)):
-        if found.is_file:
-            below = found.path.removeprefix(located)
-            folder, _, name = below.rpartition("/")
-            files.append(TextFile(root + below, found.size, side, f"{prefix}{folder}/", name))
-    return files
-
-
-def read_text_files(spark: SparkSession, files: Sequence[TextFile], split_bytes: int | None = None) -> DataFrame:
-    """Every line of some UTF-8 files, in the shape of ``hot_lines``. An empty file has one empty line.
-
-    A range of a file owns the lines whose preceding line break lies in it. The breaks of long files are counted
-    first, so that each range can number its own lines and none of them is shuffled.
+    stands_for: str | None = None
+
+    def stored_root(self, spark: SparkSession) -> str:
+        """What the folders of the tree's files begin with: by default the root's path, without scheme and host."""
+        if self.stands_for is not None:
+            return self.stands_for
+        return "/" + open_storage(qualified(spark, self.root))[1].strip("/")
+
+
+def list_trees(spark: SparkSession, trees: Sequence[Tree]) -> DataFrame:
+    """`list_files` with the ``side``, ``folder`` and ``file_name`` under which each file's lines are stored.
+
+    Raises ``FileNotFoundError`` if a root is missing.
     """
-    step = split_bytes or task_bytes(spark)
-    columns = {name: [getattr(file, name) for file in files] for name in TextFile._fields}
-    schema = pa.schema({name: pa.int64() if name == "size" else pa.string() for name in columns})
-    ranges = spark.createDataFrame(pa.table(columns, schema))
-    ranges = ranges.withColumn("start", F.expr(f"explode(sequence(0L, greatest(size - 1, 0), {step}))"))
-    tasks = max(
-        min(len(files), spark.sparkContext.defaultParallelism),
-        math.ceil(sum(file.size for file in files) / step),
-        len(files) // FILES_PER_TASK + 1,
+    for tree in trees:
+        if not exists(spark, tree.root):
+            raise FileNotFoundError(f"the root folder of the {tree.side} files does not exist: {tree.root}")
+    known = [{"tree": at, "side": tree.side, "prefix": tree.stored_root(spark)} for at, tree in enumerate(trees)]
+    schema = pa.schema({"tree": pa.int32(), "side": pa.string(), "prefix": pa.string()})
+    files = list_files(spark, [tree.root for tree in trees])
+    files = files.join(F.broadcast(spark.createDataFrame(pa.Table.from_pylist(known, schema))), "tree")
+    files = files.selectExpr("*", "prefix || below as path", "substring_index(path, '/', -1) as file_name")
+    return files.selectExpr(
+        "tree", "uri", "size", "side", "left(path, length(path) - length(file_name)) as folder", "file_name"
     )
-    if any(file.size > step for file in files):
-        counted = ranges.where(F.col("start") + step < F.col("size")).select("uri", "start").repartition(tasks)
-        counted = map_rows(counted, lambda rows: _count_breaks(rows, step), "uri string, start long, breaks long")
-        earlier = Window.partitionBy("uri").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-        ranges = ranges.join(counted, ["uri", "start"], "left")
-        ranges = checkpoint(ranges.withColumn("breaks", or_zero(F.sum("breaks").over(earlier))))
-    else:
-        ranges = ranges.withColumn("breaks", F.lit(0))
 
-    # In this order, the statistics of a table written from the lines let a scan skip other folders.
-    order = "folder", "file_name", "side", "start"
-    ranges = ranges.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-    blocks = map_rows(
-        ranges.select("uri", "start", "breaks", "file_name", "side", "folder"),
-        lambda rows: _read_blocks(rows, step),
-        "file_name string, side string, folder string, first_line_no long, text string",
-    )
-    lines = blocks.select("*", F.posexplode(F.split("text", "\n")).alias("later", "line"))
-    return lines.selectExpr("file_name", "side", "folder", "first_line_no + later as line_no", "line")
 
+def read_text_files(files: DataFrame, charset: Charset = UTF8, split_bytes: int | None = None) -> DataFrame:
+    """Every line of the files of `list_trees`, in the shape of ``hot_lines``. An empty file has one empty line.
 
-def read_both_trees(spark: SparkSession, old_root: str, new_root: str) -> DataFrame:
-    """The lines of both systems' files. Raises ``FileNotFoundError`` if a root is missing."""
-    return read_text_files(spark, list_tree(spark, old_root, OLD) + list_tree(spark, new_root, NEW))
+    Decoding is strict. A line that fails keeps its bytes in the column ``undecodable``, which is otherwise null, and
+    reads as `Charset.mark` has it. The breaks of long files are counted first, so that each range can number its own
+    lines and none of them is shuffled.
+    """
+    step = split_bytes or task_bytes(files.sparkSession)
+    ranges = split_files(files, step)
+    if files.where(F.col("size") > step).isEmpty():
+        ranges = ranges.withColumn("breaks", F.lit(0))
+    else:
+        counted = ranges.where("start + length < size").select("uri", "start", "length").distinct()
+        count = partial(_count_breaks, charset=charset)
+        counted = map_ranges(counted, ["uri", "start"], count, "uri string, start long, breaks long")
+        ranges = ranges.join(counted, ["uri", "start"], "left")
+        ranges = checkpoint(ranges.withColumn("breaks", before_range("breaks", ["side", "folder", "file_name"])))
+
+    blocks = map_ranges(
+        ranges.select("uri", "start", "length", "breaks", "file_name", "side", "folder"),
+        # In this order, the statistics of a table written from the lines let a scan skip other folders.
+        ["folder", "file_name", "side", "start"],
+        partial(_read_blocks, charset=charset),
+        "file_name string, side string, folder string, first_line_no long, text string, undecodable binary",
+    )
+    lines = blocks.select("*", F.posexplode(F.split("text", "\n")).alias("later", "line"))
+    return lines.selectExpr("file_name", "side", "folder", "first_line_no + later as line_no", "line", "undecodable")
 
 
 def read_layout_files(spark: SparkSession, folder: str) -> DataFrame:
     """The XML files of a folder in the shape of ``layout_files``, each named like its file."""
     # Spark reports names percent-encoded, except for plus signs.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    documents = spark.read.text(folder, wholetext=True, pathGlobFilter="*.xml")
+    documents = spark.read.text(f"{folder}/*.xml", wholetext=True)
     return documents.select(F.regexp_replace(name, r"\.xml\z", ""), "value").toDF("layout_name", "xml_text")
 
 
-def ingest_records(spark: SparkSession, old_root: str, new_root: str, out_dir: str) -> DataFrame:
-    """Replace the stored table of records with the stripped, non-blank lines of both trees.
+def ingest_records(
+    spark: SparkSession, old_root: str, new_root: str, out_dir: str, charset: Charset = UTF8
+) -> DataFrame:
+    """Replace the stored table of records with the stripped, non-blank lines of both trees, and return these.
 
-    Files of the same name are told apart by their ``folder``.
+    Files of the same name are told apart by their ``folder``. The table also has the bytes of ``undecodable`` lines.
     """
-    records = with_record(read_both_trees(spark, old_root, new_root)).where("record != ''")
-    return store(records.withColumnRenamed("line_no", "position"), f"{out_dir}/tables/settlement_records")
+    lines = read_text_files(list_trees(spark, [Tree(old_root, OLD), Tree(new_root, NEW)]), charset)
+    records = with_record(lines).where("record != ''").withColumnRenamed("line_no", "position")
+    return store(records, f"{out_dir}/tables/settlement_records").drop("undecodable")
 
 
-def _count_breaks(ranges: Iterator[tuple], length: int) -> Iterator[tuple]:
-    for uri, start in ranges:
+def _count_breaks(ranges: Iterator[tuple], charset: Charset) -> Iterator[tuple]:
+    for uri, start, length in ranges:
         with open_for_reading(uri) as file:
             file.seek(start)
             blocks = (file.read(min(BLOCK_BYTES, length - done)) for done in range(0, length, BLOCK_BYTES))
-            yield uri, start, sum(block.count(b"\n") for block in blocks)
-
-
-def _read_blocks(ranges: Iterator[tuple], length: int) -> Iterator[tuple]:
-    for uri, start, breaks, *place in ranges:
-        with open_for_reading(uri) as file:
-            line_no, end = 1, start + length
-            if start:
-                file.seek(start)
-                file.readline(length + 1)
-                line_no = breaks + 2
-            while file.tell() <= end:
-                block = file.read(min(BLOCK_BYTES, end - file.tell())) + file.readline()
-                if not block and line_no > 1:
-                    break
-                block = block.removesuffix(b"\n")
-                yield *place, line_no, block.decode(errors="replace")
-                line_no += block.count(b"\n") + 1
+            yield uri, start, sum(block.count(charset.line_break) for block in blocks)
+
+
+def _read_blocks(ranges: Iterator[tuple], charset: Charset) -> Iterator[tuple]:
+    for uri, start, length, breaks, *place in ranges:
+        line_no = breaks + 2 if start else 1
+        for block in whole_lines(uri, start, length, charset.line_break) if length else [b""]:
+            block = block.removesuffix(charset.line_break)
+            if (text := charset.decode_uniquely(block)) is not None:
+                yield *place, line_no, text, None
+            else:
+                for number, line in enumerate(block.split(charset.line_break), line_no):
+                    text = charset.decode_uniquely(line)
+                    yield *place, number, *((charset.mark(line), line) if text is None else (text, None))
+            line_no += block.count(charset.line_break) + 1

@@ -9,27 +9,24 @@ from pyspark.sql import functions as F
 
 from twinledger.functions.money import total
 from twinledger.functions.sides import NEW, OLD, SIDES, is_side, on_side, signed
+from twinledger.operators.increments import WEIGHT
+from twinledger.operators.lookup import among
 from twinledger.plans.balance.report import COMPARED, is_reported, measure_diff, measure_differs
-from twinledger.plans.balance.tickets import FILE_KEYS, LOAD, PAIR, TICKET_KEYS, pair_tickets, ticket_loads
+from twinledger.plans.balance.tickets import FILE_KEYS, PAIR, TICKET_KEYS, pair_tickets, ticket_loads
 from twinledger.plans.billing.breaks import with_codes
 from twinledger.plans.billing.reports import MARKET_PERIOD
-from twinledger.plans.files.catalog import (
-    DEFAULT_ROOTS,
-    LISTING,
-    Roots,
-    compare_copies,
-    find_copies,
-    hot_outputs,
-    lines_near,
-)
-from twinledger.plans.files.records import HOT, inventory
+from twinledger.plans.files.catalog import LISTING, compare_copies, folders_near, hot_listings
+from twinledger.plans.files.listed import find_listed_files
+from twinledger.plans.files.records import HOT
 from twinledger.plans.hot.differences import all_findings, is_unexplained
 from twinledger.sinks.stored_table import StoredTable
 from twinledger.sinks.workspace import checkpoint, output_folder, short_lived_scratch
+from twinledger.sources.journal import CATALOG, LOAD, LOADS
 from twinledger.sources.layouts import hot_layout
+from twinledger.sources.roots import DEFAULT_ROOTS, Roots
 from twinledger.sources.schemas import TICKET_MEASURES
-from twinledger.sources.tables import part_of, read_table
-from twinledger.streaming.follow import CATCH_UP, Pace, keep_current
+from twinledger.sources.tables import part_of
+from twinledger.streaming.follow import CATCH_UP, Pace, follow_log, keep_current, live_table
 from twinledger.streaming.watch import Watch
 
 
@@ -44,7 +41,7 @@ def stream_settlement_totals(
         *(total(on_side(side, "billed_amount")).alias(f"{side}_billed") for side in SIDES),
         total(signed("billed_amount")).alias("billed_diff"),
     )
-    totals = StoredTable(spark, f"{output_folder(spark, out_dir)}/tables/live_settlement_totals", key=keys)
+    totals = live_table(spark, f"{output_folder(spark, out_dir)}/tables/live_settlement_totals", keys)
     return keep_current(totals, running, totals.upsert, pace)
 
 
@@ -69,18 +66,19 @@ def stream_ticket_differences(
     """Add each balance difference to a table as soon as both versions of the ticket have been loaded.
 
     Tickets wait in a stored table for their counterparts, and for their loads to be logged as complete.
-    A batch reads back only the range of loads whose input files it concerns.
+    A batch reads back only the loads whose input files it concerns.
     """
     folder = f"{output_folder(spark, out_dir)}/tables"
     watch = Watch(
         subject=LOAD,
-        states=StoredTable(spark, f"{folder}/live_tickets", key=[*LOAD, "trans_seq"]),
-        results=StoredTable(spark, f"{folder}/live_ticket_differences", key=FILE_KEYS),
-        read_members=lambda: ticket_loads(read_table(spark, data_dir, "opr_inputfile_log")).dropna(subset=FILE_KEYS),
+        locator=["bill_period", "orig_filename"],
+        events=live_table(spark, f"{folder}/live_tickets", [*LOAD, "trans_seq"]),
+        results=live_table(spark, f"{folder}/live_ticket_differences", FILE_KEYS),
         judge=ticket_differences,
     )
-    tickets = pace.read(spark, data_dir, "bsd_ticket").select(*watch.states.key, *TICKET_KEYS, *COMPARED)
-    return watch.follow(tickets, pace).drop(*FILE_KEYS)
+    tickets = pace.read(spark, data_dir, "bsd_ticket").select(*watch.events.key, *TICKET_KEYS, *COMPARED)
+    loads = ticket_loads(follow_log(spark, data_dir, LOADS)).dropna(subset=FILE_KEYS)
+    return watch.follow(tickets, loads, pace).drop(*FILE_KEYS)
 
 
 def file_results(announced: DataFrame, copies: DataFrame, differences: DataFrame) -> DataFrame:
@@ -96,6 +94,14 @@ def file_results(announced: DataFrame, copies: DataFrame, differences: DataFrame
     )
 
 
+def live_hot_tables(spark: SparkSession, out_dir: str) -> tuple[StoredTable, StoredTable]:
+    """The tables of `stream_hot_file_results`: one result for each listing, and the listings' report rows."""
+    return (
+        live_table(spark, f"{out_dir}/tables/live_hot_results", LISTING),
+        live_table(spark, f"{out_dir}/tables/live_hot_differences", LISTING),
+    )
+
+
 def stream_hot_file_results(
     spark: SparkSession,
     data_dir: str,
@@ -103,18 +109,31 @@ def stream_hot_file_results(
     pace: Pace = CATCH_UP,
     roots: Roots = DEFAULT_ROOTS,
 ) -> DataFrame:
-    """Compare each HOT file with its baseline when the output catalog first announces it."""
-    folder = f"{output_folder(spark, out_dir)}/tables"
+    """Compare each HOT file with its baseline when the output catalog first announces it.
+
+    The stream counts the catalog rows of each listing. When a correction takes back the last of them, the listing's
+    result and report rows go. One that is announced again while it is listed is left as it is.
+    """
     layout = hot_layout(spark, data_dir)
-    reports = StoredTable(spark, f"{folder}/live_hot_differences", key=LISTING)
-    results = StoredTable(spark, f"{folder}/live_hot_results", key=LISTING)
+    results, reports = live_hot_tables(spark, output_folder(spark, out_dir))
+
+    def compare(added: DataFrame) -> None:
+        near = folders_near(added, roots)
+        copies, _, lines_of = find_listed_files(added, data_dir, HOT, layout, LISTING, roots, near)
+        found = compare_copies(lines_of(copies), copies, LISTING, partial(all_findings, layout=layout))
+        results.upsert(file_results(added, copies, reports.upsert(found.drop("pair"), cleared=added)))
 
     @short_lived_scratch(spark)
-    def apply(announced: DataFrame) -> None:
-        announced = checkpoint(announced, spark)
-        lines = lines_near(announced, data_dir, HOT, roots)
-        copies = checkpoint(find_copies(announced, inventory(lines, HOT), LISTING, roots))
-        differences = reports.upsert(compare_copies(lines, copies, LISTING, partial(all_findings, layout=layout)))
-        results.upsert(file_results(announced, copies, differences))
-
-    return keep_current(results, hot_outputs(pace.read(spark, data_dir, "opr_report_log")), apply, pace)
+    def apply(listings: DataFrame) -> None:
+        listings = checkpoint(listings, spark)
+        added, withdrawn = (listings.where(F.col("listed") == state).drop("listed") for state in (True, False))
+        if results.exists():
+            added = checkpoint(added.join(results.read(where=among(added, ["run_date"])), list(LISTING), "left_anti"))
+        if not (results.exists() and added.isEmpty()):
+            compare(added)
+        if not withdrawn.isEmpty():
+            for table in (reports, results):
+                table.upsert(table.read().limit(0), cleared=withdrawn)
+
+    rows = hot_listings(pace.read(spark, data_dir, CATALOG))
+    return keep_current(results, rows.groupBy(*LISTING).agg((F.sum(WEIGHT) > 0).alias("listed")), apply, pace)

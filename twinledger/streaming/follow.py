@@ -1,13 +1,13 @@
 """Running a stream whose result is a stored table.
 
 None of the streams has a watermark: a status change or a ticket counts however late it comes. Their
-state is one small row per load, job or total, and lives in the stream's checkpoint.
+state lives in the stream's checkpoint or in stored tables.
 """
 
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from twinledger.sinks.stored_table import StoredTable
 from twinledger.sources.tables import stream_table
 
+# How many versions of a stream's tables stay readable while it runs.
+LIVE_HISTORY = 16
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -29,7 +32,7 @@ class Pace:
     files_per_batch: int | None = None
 
     def read(self, spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-        """An input table as a stream."""
+        """An input table as a stream of rows, each with the ``weight`` that adds it or takes it back."""
         return stream_table(spark, data_dir, table, self.files_per_batch)
 
     def run(self, writer: DataStreamWriter, progress_dir: str) -> None:
@@ -52,6 +55,16 @@ class Pace:
 CATCH_UP = Pace()
 
 
+def follow_log(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """The changes to the log of loads or jobs, with their ``weight``. A correction never spans two batches."""
+    return stream_table(spark, data_dir, table, whole_imports=True)
+
+
+def live_table(spark: SparkSession, path: str, key: Sequence[str]) -> StoredTable:
+    """A table that a stream updates with every batch, and whose old versions it therefore lets expire."""
+    return StoredTable(spark, path, key, history=LIVE_HISTORY)
+
+
 def keep_current(table: StoredTable, updates: DataFrame, apply: Callable[[DataFrame], object], pace: Pace) -> DataFrame:
     """Pass the updated rows of each micro-batch to ``apply``, which maintains ``table``, then read it.
 

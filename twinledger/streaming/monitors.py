@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.functions.time import hours, local_time
+from twinledger.operators.increments import WEIGHT
 from twinledger.plans.operations.job_feed import latest_changes
 from twinledger.plans.operations.status import (
     ALLOWED_HOURS,
@@ -19,16 +23,24 @@ from twinledger.plans.operations.status import (
     watched_loads,
 )
 from twinledger.scope import MARKET_DAY
-from twinledger.sinks.stored_table import StoredTable
 from twinledger.sinks.workspace import output_folder
-from twinledger.sources.tables import read_table
-from twinledger.streaming.follow import CATCH_UP, Pace
+from twinledger.sources.journal import LOADS
+from twinledger.streaming.follow import CATCH_UP, Pace, follow_log, live_table
 from twinledger.streaming.watch import Watch
 
 GATE = (*MARKET_DAY, "stage")
 LOAD_NUMBER = "inputfile_log_seq"
 
 
+def _read_feed(spark: SparkSession, data_dir: str, pace: Pace, subject: str) -> DataFrame:
+    return pace.read(spark, data_dir, "opr_status_change").select(subject, "changed_at", "change_seq", "status")
+
+
+def count_loads(loads: DataFrame, changes: DataFrame) -> DataFrame:
+    """`count_outcomes` of the loads that have changes, by the latest of these."""
+    return count_outcomes(loads.join(latest_changes(changes, LOAD_NUMBER), LOAD_NUMBER), "status", FILE_OUTCOMES)
+
+
 def stream_inputfile_status(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -37,25 +49,23 @@ def stream_inputfile_status(
     A change counts as soon as its load is logged, whichever of the two came first.
     """
     folder = f"{output_folder(spark, out_dir)}/tables"
-
-    def read_loads() -> DataFrame:
-        return watched_loads(read_table(spark, data_dir, "opr_inputfile_log")).select(*MARKET_DAY, LOAD_NUMBER)
-
     watch = Watch(
-        subject=(LOAD_NUMBER,),
-        states=StoredTable(spark, f"{folder}/live_load_statuses", key=[LOAD_NUMBER]),
-        results=StoredTable(spark, f"{folder}/live_inputfile_status", key=MARKET_DAY),
-        read_members=read_loads,
-        judge=lambda loads, statuses: count_outcomes(loads.join(statuses, LOAD_NUMBER), "status", FILE_OUTCOMES),
+        subject=[LOAD_NUMBER],
+        locator=["run_date"],
+        events=live_table(spark, f"{folder}/live_load_statuses", [LOAD_NUMBER, "change_seq"]),
+        results=live_table(spark, f"{folder}/live_inputfile_status", MARKET_DAY),
+        judge=count_loads,
+        condense=partial(latest_changes, subject=LOAD_NUMBER),
     )
-    return watch.follow(latest_changes(pace.read(spark, data_dir, "opr_status_change"), LOAD_NUMBER), pace)
+    loads = watched_loads(follow_log(spark, data_dir, LOADS)).select(*MARKET_DAY, LOAD_NUMBER, WEIGHT)
+    return watch.follow(_read_feed(spark, data_dir, pace, LOAD_NUMBER), loads, pace)
 
 
-def judge_gates(jobs: DataFrame, statuses: DataFrame) -> DataFrame:
+def judge_gates(jobs: DataFrame, changes: DataFrame) -> DataFrame:
     """Per market, day and stage of `watched_jobs`: whether all have finished, and since when."""
     finished = F.coalesce("status", "job_status").isin(*JOB_OUTCOMES.values())
     unfinished = F.count("*") - F.count_if(finished)
-    return jobs.join(statuses, "job_seq", "left").groupBy(*GATE).agg(
+    return jobs.join(latest_changes(changes, "job_seq"), "job_seq", "left").groupBy(*GATE).agg(
         F.count("*").alias("total"),
         unfinished.alias("unfinished"),
         (unfinished == 0).alias("ready"),
@@ -68,33 +78,37 @@ def stream_job_gate(
 ) -> DataFrame:
     """Keep a gate for each market, day and stage that opens when its last job has finished."""
     folder = f"{output_folder(spark, out_dir)}/tables"
-
-    def read_jobs() -> DataFrame:
-        return watched_jobs(read_table(spark, data_dir, "opr_job")).select(*GATE, "job_seq", "job_status")
-
     watch = Watch(
-        subject=("job_seq",),
-        states=StoredTable(spark, f"{folder}/live_job_statuses", key=["job_seq"]),
-        results=StoredTable(spark, f"{folder}/live_job_gates", key=GATE),
-        read_members=read_jobs,
+        subject=["job_seq"],
+        locator=["run_date"],
+        events=live_table(spark, f"{folder}/live_job_statuses", ["job_seq", "change_seq"]),
+        results=live_table(spark, f"{folder}/live_job_gates", GATE),
         judge=judge_gates,
+        condense=partial(latest_changes, subject="job_seq"),
     )
-    return watch.follow(latest_changes(pace.read(spark, data_dir, "opr_status_change"), "job_seq"), pace)
+    jobs = watched_jobs(follow_log(spark, data_dir, "opr_job")).select(*GATE, "job_seq", "job_status", WEIGHT)
+    return watch.follow(_read_feed(spark, data_dir, pace, "job_seq"), jobs, pace)
 
 
 def with_deadlines(jobs: DataFrame) -> DataFrame:
-    """The jobs with their ``deadline`` and its day, the ``due_date``."""
+    """The jobs that have a ``deadline``, with that and its day, the ``due_date``."""
     allowed = F.when(is_net_fare(), hours(ALLOWED_HOURS[NETFARE])).otherwise(hours(ALLOWED_HOURS[JOBS]))
     deadline = F.col("expected_starttime") + allowed
-    return jobs.select("job_seq", "bsp_code", "job_type", deadline.alias("deadline")).withColumn(
-        "due_date", F.col("deadline").cast("date")
-    )
+    return jobs.where(deadline.isNotNull()).withColumns({"deadline": deadline, "due_date": deadline.cast("date")})
+
+
+def sightings_of(changes: DataFrame) -> DataFrame:
+    """When each job first ``ended_at``, and was last ``seen_at``. The row without a job stands for the whole feed."""
+    ended = F.when(F.col("status").isin(*JOB_OUTCOMES.values()), F.col("changed_at"))
+    timed = changes.where(F.isnotnull("changed_at")).withColumn("job_seq", F.explode(F.array("job_seq", F.lit(None))))
+    return timed.groupBy("job_seq").agg(F.min(ended).alias("ended_at"), F.max("changed_at").alias("seen_at"))
 
 
-def overdue_jobs(past_deadline: DataFrame, sightings: DataFrame) -> DataFrame:
-    """Of the jobs whose deadline has passed, the sighted ones that had not ended by then."""
-    late = past_deadline.join(sightings, "job_seq").where("ended_at is null or ended_at > deadline")
-    return late.drop("seen_at")
+def overdue_jobs(jobs: DataFrame, sightings: DataFrame, clock: datetime | None) -> DataFrame:
+    """Of the jobs whose deadline the clock has passed, the sighted ones that had not ended by then."""
+    ends = sightings.groupBy("job_seq").agg(F.min("ended_at").alias("ended_at"))
+    past_deadline = jobs.where(F.col("deadline") < local_time(clock) if clock else "false")
+    return past_deadline.join(ends, "job_seq").where("ended_at is null or ended_at > deadline")
 
 
 def stream_overdue_jobs(
@@ -105,21 +119,32 @@ def stream_overdue_jobs(
     Any change moves the clock on, so a job that has fallen silent is noticed too.
     """
     folder = f"{output_folder(spark, out_dir)}/tables"
-    sightings = StoredTable(spark, f"{folder}/live_job_sightings", key=["job_seq"])
-
-    def read_past_deadline() -> DataFrame:
-        clock = sightings.read(where="job_seq is null").first()
-        passed = F.col("deadline") < local_time(clock.seen_at) if clock else F.lit(False)
-        return with_deadlines(read_table(spark, data_dir, "opr_job")).where(passed)
+    sightings = live_table(spark, f"{folder}/live_job_sightings", ["job_seq", "ended_at", "seen_at"])
+    alerts = live_table(spark, f"{folder}/live_overdue_jobs", ["due_date"])
+    checked_until = live_table(spark, f"{alerts.path}/clock", [])
+
+    def clock() -> datetime | None:
+        return sightings.read(where="job_seq is null").agg(F.max("seen_at")).first()[0]
+
+    def pass_deadlines() -> None:
+        """Look at the jobs whose deadline the clock has passed since the last batch, even if they were not in it."""
+        if not (now := clock()):
+            return
+        if checked_until.exists():
+            span = local_time(checked_until.read().first()[0]), local_time(now)
+            of_days = watch.members.read(where=F.col("due_date").between(*(end.cast("date") for end in span)))
+            watch.judge_again(of_days.where(F.col("deadline").between(*span)))
+        checked_until.replace(spark.range(1, numPartitions=1).select(local_time(now).alias("clock")))
 
-    # Every change also counts for the group without a job, whose latest time is the clock.
-    ended = F.when(F.col("status").isin(*JOB_OUTCOMES.values()), F.col("changed_at"))
-    seen = (
-        pace.read(spark, data_dir, "opr_status_change")
-        .where(F.isnotnull("changed_at"))
-        .withColumn("job_seq", F.explode(F.array("job_seq", F.lit(None))))
-        .groupBy("job_seq")
-        .agg(F.min(ended).alias("ended_at"), F.max("changed_at").alias("seen_at"))
+    watch = Watch(
+        subject=["job_seq"],
+        locator=["due_date"],
+        events=sightings,
+        results=alerts,
+        judge=lambda jobs, seen: overdue_jobs(jobs, seen, clock()),
+        condense=sightings_of,
+        after_batch=pass_deadlines,
     )
-    alerts = StoredTable(spark, f"{folder}/live_overdue_jobs", key=["due_date"])
-    return Watch(("job_seq",), sightings, alerts, read_past_deadline, overdue_jobs).follow(seen, pace).drop("due_date")
+    jobs = with_deadlines(follow_log(spark, data_dir, "opr_job"))
+    jobs = jobs.select("job_seq", "bsp_code", "job_type", "deadline", "due_date", WEIGHT)
+    return watch.follow(_read_feed(spark, data_dir, pace, "job_seq"), jobs, pace).drop("due_date")

@@ -1,68 +1,97 @@
-"""Results that depend both on a stream and on a table that is still being written.
+"""Results that depend both on a feed of events and on a log that is still being written.
 
-Status changes and tickets refer to loads and jobs, which may be logged before or after them. So what the stream
-delivers is stored first, whether or not its subject is known. Subjects form groups, such as the loads of one market
-and day, and a group is judged anew when the stream touches it or when its rows in the table have changed.
+Status changes and tickets refer to loads and jobs, which may be logged before or after them, and corrected later. Both
+are followed as streams, and what they deliver is stored, whether or not its counterpart is known. The logged subjects
+are members of groups, such as the loads of one market and day. A batch judges anew just the groups that it touches,
+from just their members and events, and while nothing arrives nothing is read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinledger.operators.lookup import join_summary, within_ranges_of
+from twinledger.operators.increments import WEIGHT
+from twinledger.operators.lookup import among, join_summary
 from twinledger.sinks.stored_table import StoredTable
 from twinledger.sinks.workspace import checkpoint, short_lived_scratch
-from twinledger.streaming.follow import CATCH_UP, Pace
+from twinledger.streaming.follow import CATCH_UP, Pace, live_table
 
 
-@dataclass(frozen=True)
 class Watch:
-    """Keeps ``results``, whose key is the group, current with ``states``, whose key begins with the ``subject``.
+    """Keeps ``results``, whose key is the group, current with ``events``, whose key begins with the ``subject``.
 
-    ``read_members`` gives the table's present rows, each with its subject and group. ``judge`` turns the members of
-    some groups and their states into those groups' results. The last column of the subject is a rising number.
+    ``judge`` turns the members of some groups and their events into those groups' results. ``condense`` may reduce the
+    events of a batch to those that matter. The last column of the subject is a rising number, and members are found by
+    the columns of their group in ``locator``, which rise with it.
     """
 
-    subject: tuple[str, ...]
-    states: StoredTable
-    results: StoredTable
-    read_members: Callable[[], DataFrame]
-    judge: Callable[[DataFrame, DataFrame], DataFrame]
+    def __init__(
+        self,
+        subject: Sequence[str],
+        locator: Sequence[str],
+        events: StoredTable,
+        results: StoredTable,
+        judge: Callable[[DataFrame, DataFrame], DataFrame],
+        condense: Callable[[DataFrame], DataFrame] = lambda events: events,
+        after_batch: Callable[[], None] = lambda: None,
+    ):
+        self._spark, self._subject, self._locator = results.spark, list(subject), list(locator)
+        self._judge, self._condense, self._after_batch = judge, condense, after_batch
+        self._group = list(results.key)
+        self.events, self.results = events, results
+        self.members = live_table(self._spark, f"{results.path}/members", [*self._group, *subject])
 
-    def follow(self, updates: DataFrame, pace: Pace) -> DataFrame:
-        """Apply a stream of states, and return the results. The table is looked at even if the stream is idle."""
+    def follow(self, feed: DataFrame, log: DataFrame, pace: Pace) -> DataFrame:
+        """`catch_up` at the given pace, and return the results."""
         for _ in pace.turns():
-            stored = self.states.version()
-            writer = updates.writeStream.outputMode("update")
-            writer = writer.foreachBatch(lambda rows, _: self._refresh(self.states.upsert(rows)))
-            CATCH_UP.run(writer, f"{self.results.path}/progress")
-            if self.states.version() == stored:
-                nothing = self.states.spark.createDataFrame([], updates.schema).limit(0)
-                self._refresh(nothing if stored else self.states.upsert(nothing))
+            self.catch_up(feed, log)
         return self.results.read()
 
-    def _refresh(self, arrived: DataFrame) -> None:
-        """A ``roster`` is a checksum of a group's members. It is stored last, so a stop leaves the group due."""
-        spark, group = self.results.spark, list(self.results.key)
-        rosters = StoredTable(spark, f"{self.results.path}/rosters", key=group)
-        members = self.read_members()
-        checksum = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20,0)")).alias("roster")
-        present = members.groupBy(*group).agg(checksum)
-        if not rosters.exists():
-            self.results.replace(self.judge(members, self.states.read()))
-            rosters.replace(present)
+    def catch_up(self, feed: DataFrame, log: DataFrame) -> None:
+        """Apply what has arrived in a stream of events, and in one of members with their ``weight``."""
+        events, members = feed.select(F.struct("*").alias("event")), log.select(F.struct("*").alias("member"))
+        both = events.unionByName(members, allowMissingColumns=True)
+        writer = both.writeStream.foreachBatch(lambda batch, _: self._apply(batch))
+        CATCH_UP.run(writer, f"{self.results.path}/progress")
+        if not self.members.exists():
+            self._apply(self._spark.createDataFrame([], both.schema).limit(0))
+
+    def judge_again(self, members: DataFrame) -> None:
+        """Renew the results of the groups to which some members belong."""
+        self._renew(members, logged=members.limit(0).withColumn(WEIGHT, F.lit(1)))
+
+    def _apply(self, batch: DataFrame) -> None:
+        """The members are stored last. A batch that is repeated after a stop so finds the same groups to be due."""
+        with short_lived_scratch(self._spark):
+            batch = checkpoint(batch, self._spark)
+            events, logged = (batch.where(f"{part} is not null").select(f"{part}.*") for part in ("event", "member"))
+            events = self.events.upsert(self._condense(events).sortWithinPartitions(*self._subject))
+            logged = logged.groupBy(*logged.drop(WEIGHT).columns).agg(F.sum(WEIGHT).alias(WEIGHT))
+            if self.members.exists():
+                self._continue(events, checkpoint(logged.where(f"{WEIGHT} != 0")))
+            else:
+                self.results.replace(self._judge(self._joining(logged), events))
+                self.members.replace(self._joining(logged))
+            self._after_batch()
+
+    def _continue(self, events: DataFrame, logged: DataFrame) -> None:
+        touched = events.select(*self._subject).union(logged.select(*self._subject)).distinct()
+        known = self.members.read(where=among(touched, self._subject)).join(touched, self._subject, "left_semi")
+        self._renew(known.select(*self._group).union(logged.select(*self._group)), logged)
+        if not logged.isEmpty():
+            self.members.upsert(self._joining(logged), cleared=known.join(logged, self._subject, "left_semi"))
+
+    def _renew(self, groups: DataFrame, logged: DataFrame) -> None:
+        due = checkpoint(groups.select(*self._group).distinct())
+        if due.isEmpty():
             return
-        with short_lived_scratch(spark):
-            altered = present.union(rosters.read().select(*present.columns)).groupBy(*group, "roster").count()
-            reported = members.join(arrived.select(*self.subject).distinct(), list(self.subject), "left_semi")
-            due = checkpoint(altered.where("count = 1").select(*group).union(reported.select(*group)).distinct())
-            if due.isEmpty():
-                return
-            members = checkpoint(join_summary(members, due, group, "left_semi").select(*members.columns))
-            states = self.states.read(where=within_ranges_of(members, self.subject))
-            self.results.upsert(self.judge(members, states), cleared=due)
-            rosters.upsert(members.groupBy(*group).agg(checksum), cleared=due)
+        stored = join_summary(self.members.read(where=among(due, self._locator)), due, self._group, "left_semi")
+        members = checkpoint(self._joining(logged).unionByName(stored.join(logged, self._subject, "left_anti")))
+        events = self.events.read(where=among(members, self._subject))
+        self.results.upsert(self._judge(members, events), cleared=due)
+
+    def _joining(self, logged: DataFrame) -> DataFrame:
+        return logged.where(f"{WEIGHT} > 0").drop(WEIGHT).sortWithinPartitions(*self._subject)
