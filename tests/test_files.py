@@ -11,7 +11,7 @@ from tests.helpers import csv_reports, data_folder, file_lines, fixed_width, hot
 from twinledger.plans.csi.sections import csi_cap_sections
 from twinledger.plans.files.compare import compare_files
 from twinledger.plans.files.records import COPY
-from twinledger.plans.hot.drift import layout_drift_inference, trial_layout_drift
+from twinledger.plans.hot.drift import trial_layout_drift
 from twinledger.plans.hot.report import hot_diff_report
 from twinledger.plans.hot.sections import hot_sections
 from twinledger.plans.hot.signoff import baseline_promotion, review_sample
@@ -169,7 +169,7 @@ def test_drift_of_a_widened_a_reformatted_and_a_changed_field(spark, folder_with
         return ticket(number, "TKTT", "", fare, name)
 
     old, new = (hot_file(*(records(number, wider) for number in range(6))) for wider in (0, 2))
-    drifts = layout_drift_inference(spark, folder_with(hot_lines=both("H", old, new)))
+    drifts = trial_layout_drift(spark, folder_with(hot_trial_lines=both("H", old, new)))
     assert {row.field_name: (row.drift, row.proposed_position, row.proposed_length) for row in drifts.collect()} == {
         "FARE": ("case_changed", 41, 12),
         "TOTL": ("values_differ", 66, 12),
@@ -186,7 +186,7 @@ def test_a_few_damaged_lines_propose_no_change_of_layout(spark, folder_with):
         records = [hot_record("BAR65", (41 + 2 * (at < damaged), f"NAME{at}"), (126, "ADT")) for at in range(500)]
         return hot_file(ticket(1, "TKTT", "", *records))
 
-    drifts = layout_drift_inference(spark, folder_with(hot_lines=both("H", names(0), names(4))))
+    drifts = trial_layout_drift(spark, folder_with(hot_trial_lines=both("H", names(0), names(4))))
     assert [(row.field_name, row.drift, row.proposed_position) for row in drifts.collect()] == [
         ("PXNM", "values_differ", 41)
     ]
@@ -198,7 +198,7 @@ def test_a_field_is_found_however_far_it_has_moved(spark, folder_with, wider):
         fields = (((41, f"NAME{at}"), (90 + shift, f"DATA{at}"), (119 + shift, f"0{at}JAN80ADT")) for at in range(6))
         return hot_file(ticket(1, "TKTT", "", *(hot_record("BAR65", *parts) for parts in fields)))
 
-    drifts = layout_drift_inference(spark, folder_with(hot_lines=both("H", names(0), names(wider))))
+    drifts = trial_layout_drift(spark, folder_with(hot_trial_lines=both("H", names(0), names(wider))))
     found = {row.field_name: (row.drift, row.proposed_position, row.proposed_length) for row in drifts.collect()}
     assert (found["PXNM"], found["PXDA"]) == (("widened", 41, 49 + wider), ("shifted", 90 + wider, 29))
 

@@ -62,9 +62,11 @@ from twinledger.plans.hot.differences import (
     hot_field_diffs,
     hot_missing_sections,
 )
-from twinledger.plans.hot.drift import layout_drift_inference, trial_layout_drift
+from twinledger.plans.hot.drift import trial_layout_drift
+from twinledger.plans.hot.extents import layout_drift_inference
 from twinledger.plans.hot.integrity import hot_control_totals, hot_file_integrity, renamed_file_candidates
 from twinledger.plans.hot.proposals import layout_change_impact
+from twinledger.plans.hot.replays import replay_difference_delta
 from twinledger.plans.hot.report import hot_diff_report
 from twinledger.plans.hot.sections import hot_section_index, hot_section_matches, hot_sections
 from twinledger.plans.hot.signoff import (
@@ -92,6 +94,7 @@ from twinledger.streaming.comparisons import (
     stream_ticket_differences,
 )
 from twinledger.streaming.monitors import stream_inputfile_status, stream_job_gate, stream_overdue_jobs
+from twinledger.streaming.timeouts import stream_stage_timeouts
 
 BY_SUBJECT = {
     "files": (
@@ -113,6 +116,7 @@ BY_SUBJECT = {
         hot_missing_sections,
         layout_drift_inference,
         trial_layout_drift,
+        replay_difference_delta,
         hot_control_totals,
         hot_file_integrity,
         renamed_file_candidates,
@@ -195,6 +199,7 @@ BY_SUBJECT = {
         stream_inputfile_status,
         stream_job_gate,
         stream_overdue_jobs,
+        stream_stage_timeouts,
     ),
     "models": (
         difference_reason_model,

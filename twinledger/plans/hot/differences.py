@@ -132,7 +132,13 @@ def _notable_takes(pieces: DataFrame, order: LineOrder, layout: Layout) -> DataF
     notable = f"{layout.may_differ()} or {one_of(key_in('old.sign.tag'), layout.keys_with('is_airline'))}"
     takes = scan_sections(pieces, order, notable).withColumn("airline", _airline_claim(layout))
     findings = F.when(is_pair(), field_findings(layout)).otherwise(F.array(extra_finding(layout)))
-    return takes.select(*order.keys, *SECTION, "line_no", "matched", "airline", findings.alias("findings"))
+    kind = F.when(is_pair(), "field").when(F.col("matched"), "record").otherwise("section").alias("kind")
+    return takes.select(*order.keys, *SECTION, "line_no", "matched", kind, "airline", findings.alias("findings"))
+
+
+def findings_by_kind(lines: DataFrame, order: LineOrder, layout: Layout) -> DataFrame:
+    """The findings in files that both sides have, each of the ``kind`` 'section', 'record' or 'field'."""
+    return _compare(lines, order, layout, _notable_takes).select(*order.keys, *SECTION, "kind", F.inline("findings"))
 
 
 def all_findings(lines: DataFrame, order: LineOrder, layout: Layout) -> DataFrame:

@@ -154,11 +154,6 @@ def infer_drift(
     )
 
 
-def layout_drift_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer which HOT fields the new system moved, resized or reformatted, and propose their extent."""
-    return infer_drift(read_table(spark, data_dir, "hot_lines"), hot_layout(spark, data_dir))
-
-
 def trial_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the same for the HOT files of a trial build, which need not keep to the layout at all."""
+    """Name the kind of change, such as a shift or masking, that explains each field's differences in a trial build."""
     return infer_drift(read_table(spark, data_dir, "hot_trial_lines"), hot_layout(spark, data_dir))
