@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -10,14 +11,26 @@ import pytest
 from tests.llm.made_up import documents, odd_rows, prose, read_rows, rows_of
 from twinledger.llm import decontamination
 from twinledger.llm.bloom import BloomFilter
-from twinledger.llm.decontamination import drop_contaminated, find_benchmark_items, flag_contamination
+from twinledger.llm.decontamination import (
+    drop_contaminated,
+    find_benchmark_items,
+    find_shared_passages,
+    flag_contamination,
+)
 from twinledger.llm.queries import benchmark_contamination
 from twinledger.llm.templates import readings
 
 QUESTION = "{0} walks {2} {4} and {1} walks {3} {5}. If {6} adds {7} {8}, how far is {9} behind {10}?"
 ORIGINAL = QUESTION.format("Mira", "Oskar", 12, 7, "km", "km", "Mira", 3, "km", "Oskar", "Mira")
 SHORT = "Name the deepest lake on earth."
-ITEMS = [(1, ORIGINAL), (2, SHORT), (3, "Too short."), (4, None), (5, ", ".join(map(str, range(30)))), (1, ORIGINAL)]
+APPLES = "{} has {} apples and buys {} more from {}. How many apples does {} have?"
+SWAP = "{} gives some of the red marbles to {} in the morning and then {} hands {}all of the blue marbles to {} at night."
+ITEMS = [
+    (1, ORIGINAL), (2, SHORT), (3, "Who wrote Moby Dick?"), (4, None), (5, ", ".join(map(str, range(30)))), (1, ORIGINAL),
+    (6, "What is 127 + 58 * 3 - 41 + 9?"), (7, APPLES.format("Tom", 5, 3, "Ann", "Tom")), (8, "Zugzwang?"),
+    (9, "Solve the equation 3x + 7 = 22 for x."), (10, "Die Katze jagt die Maus durch den Garten."), (11, " ... "),
+    (12, SWAP.format("Tom", "Ann", "Ann", "", "Tom")), (13, "Jonas kauft 4 Äpfel und isst einen. Wie viele hat Jonas?"),
+]
 
 # What a document holds, with the item and the number of changed slots that must be found in it.
 CASES = {
@@ -36,7 +49,20 @@ CASES = {
     "one unit becomes two": (QUESTION.format("Ana", "Li", 5, 4, "m", "kg", "Ana", 1, "m", "Li", "Ana"), None),
     "slots of other kinds": (QUESTION.format(1, 2, "Ana", "Li", "m", "m", 1, "Bo", "m", 2, 1), None),
     "a few words": (" ".join(ORIGINAL.split()[:9]), None),
-    "an item too short to tell": ("Too short.", None),
+    "an item of four words": ("who wrote Moby-Dick", (3, 0)),
+    "an item of one word": ("zugzwang", (8, 0)),
+    "too few words around another name": ("Who wrote Emma?", None),
+    "a name in place of a command": ("Baikal, the deepest lake on earth.", None),
+    "arithmetic with other numbers": ("What is 6 + 77 * 12 - 5 + 300?", (6, 5)),
+    "arithmetic with other operators": ("What is 127 - 58 + 3 * 41 - 9?", None),
+    "after a heading and a dash": ("Problem - " + APPLES.format("Ben", 8, 2, "Sue", "Ben"), (7, 4)),
+    "after a capitalised word": ("Question " + APPLES.format("Ben", 8, 2, "Sue", "Ben"), (7, 4)),
+    "in the middle of a sentence": ("Now solve the equation 5x + 2 = 17 for x.", (9, 3)),
+    "other German nouns": ("Die Polizei jagt die Diebe durch den Wald.", None),
+    "another German name": ("Lena kauft 9 Äpfel und isst einen. Wie viele hat Lena?", (13, 2)),
+    "a word put in": (SWAP.format("Ben", "Sue", "Sue", "back ", "Ben"), (12, 2)),
+    "two names become four around a word put in": (SWAP.format("Ben", "Sue", "Max", "back ", "Eva"), None),
+    "the same list of numbers": (", ".join(map(str, range(30))), (5, 0)),
     "another list of numbers": (", ".join(map(str, range(100, 160))), None),
 }
 
@@ -68,30 +94,115 @@ def test_two_variants_in_one_document_are_each_consistent(spark):
     assert rows_of(flag_contamination(docs, benchmark(spark))) == Counter([(1, True, 1, 1.0, True)])
 
 
-def test_a_stock_phrase_counts_towards_a_match_but_pairs_nothing_by_itself(spark, monkeypatch):
-    stem = "which of the following statements is most likely to hold"
-    topics = [f"topic{first}{second}" for first in "abcdefghij" for second in "abcdefghij"]
-    items = [(at, f"{stem} {topic} near {topic} when seen from far away by anyone") for at, topic in enumerate(topics)]
-    rows = [(at, f"{prose(at, 20).lower()} {stem} elsewhere") for at in range(100)]
-    rows += [(None, f"{stem} topicab near topicab"), (200, f"{stem} topicac near"), (201, items[3][1])]
-    join_windows, pairs = decontamination._join_windows, []
+@pytest.fixture
+def pairs(monkeypatch):
+    """The numbers of documents and forms that the joins of a test pair with each other."""
+    join_windows, counts = decontamination._join_windows, []
 
     def counting(*arguments):
         hits = join_windows(*arguments)
-        pairs.append(hits.select("doc_id", "item").distinct().count())
+        counts.append(hits.select("doc_id", "form").distinct().count())
         return hits
 
     monkeypatch.setattr(decontamination, "_join_windows", counting)
-    found = find_benchmark_items(documents(spark, rows), benchmark(spark, items))
-    assert rows_of(found, "doc_id", "item_id", "coverage") == Counter([(None, 1, 13 / 20), (201, 3, 1.0)])
-    assert pairs == [3]
+    return counts
 
 
-def test_a_passage_that_many_items_share_is_still_found(spark):
-    passage = "the keeper of the lighthouse wrote down every ship that passed the northern cape in winter"
-    items = [(at, f"{passage} what about topic{letter}") for at, letter in enumerate("abcdefghijkl")]
-    flagged = flag_contamination(documents(spark, [(1, passage)]), benchmark(spark, items))
-    assert rows_of(flagged, "doc_id", "n_items") == Counter([(1, len(items))])
+def test_an_instruction_that_items_share_pairs_nothing_and_is_reported_as_a_class(spark, pairs):
+    stem = "read the question below with care and then answer it as briefly as you possibly can"
+    topics = [f"topic{first}{second}" for first in "abcdefghij" for second in "abcdefghij"]
+    items = [(at, f"{stem} {topic} near {topic} when seen from far away") for at, topic in enumerate(topics)]
+    rows = [(at, f"{prose(at, 20).lower()} {stem} elsewhere") for at in range(200)]
+    docs = documents(spark, [*rows, (None, items[1][1]), (200, f"{stem} topicac near")])
+    found = find_benchmark_items(docs, benchmark(spark, items))
+    assert rows_of(found, "doc_id", "item_id", "coverage") == Counter([(None, 1, 1.0)]) and pairs[0] <= 6
+    shared = find_shared_passages(docs, benchmark(spark, items))
+    assert rows_of(shared, "n_items", "tokens") == {(100, len(stem.split())): 202}
+
+
+def test_items_from_one_template_are_joined_once(spark, pairs):
+    items = [(at, APPLES.format("Tom", at, at + 1, "Ann", "Tom")) for at in range(10, 110)]
+    docs = documents(spark, [(1, APPLES.format("Ben", 500, 7, "Sue", "Ben")), (2, items[40][1])])
+    found = find_benchmark_items(docs, benchmark(spark, items))
+    assert rows_of(found, "doc_id", "item_id", "alike_items") == Counter([(1, 10, 100), (2, 50, 1)]) and pairs[0] <= 5
+
+
+UNITS = ["km", "kg", "mph", "ml", "oz", "cm"]
+
+
+def generated_questions(count, seed):
+    """Patterns of words and numbered slots, and a function that fills one with new values, consistently or not."""
+    chance, words = random.Random(seed), prose(seed, 3000).replace(",", "").replace(".", "").split()
+    values = {
+        "N": [f"Q{first}{second}" for first in "aeiou" for second in "xyz"],
+        "#": list(map(str, range(1000))),
+        "U": UNITS,
+    }
+
+    def pattern():
+        slots = [*["N0", "N1"] * 2, *chance.choices(["#0", "#1", "#2", "U0", "U1"], k=chance.randint(0, 4))]
+        return [part for slot in chance.sample(slots, len(slots)) for part in (slot, *chance.sample(words, 3))]
+
+    def fill(parts, consistent=True):
+        chosen = {kind: chance.sample(own, 4) for kind, own in values.items()}
+        at = {"N0": iter([0, 0] if consistent else [0, 2]), "N1": iter([1, 1] if consistent else [1, 3])}
+        filled = (chosen[part[0]][next(at[part]) if part in at else int(part[1])] for part in parts if part[0] in values)
+        return " ".join(next(filled) if part[0] in values else part for part in parts)
+
+    return [pattern() for _ in range(count)], fill
+
+
+def holds(text, item):
+    """Lay the item over the text at every offset, word for word and as a template. The most tokens that match."""
+
+    def kind(word):
+        return "#" if word.isdigit() else "N" if word[0] == "Q" else "U" if word in UNITS else word
+
+    best, words, wanted = 0, text.split(), item.split()
+    for read in (str, kind):
+        codes, wanted_codes = list(map(read, words)), list(map(read, wanted))
+        for offset in range(-len(wanted), len(words)):
+            starts = range(max(0, -offset), len(wanted) - 7)
+            equal = (at for at in starts if codes[offset + at : offset + at + 8] == wanted_codes[at : at + 8])
+            covered = {at + step for at in equal for step in range(8)}
+            if len(covered) > max(best, 12):
+                slots = [{(wanted[at], words[offset + at]) for at in covered if kind(wanted[at]) == k} for k in "NU#"]
+                shares = [min(map(len, map(set, zip(*own)))) / len(own) if own else 1 for own in slots]
+                best = len(covered) if min(shares[:2]) == 1 and shares[2] >= 0.75 else best
+    return best
+
+
+def test_equals_a_brute_force_matcher_on_random_texts(spark):
+    chance, (patterns, fill) = random.Random(1), generated_questions(8, seed=1)
+    items, rows = [(at, fill(parts)) for at, parts in enumerate(patterns)], []
+    for doc_id in range(200):
+        at = chance.randrange(len(items))
+        words = chance.choice([items[at][1], fill(patterns[at]), fill(patterns[at], consistent=False)]).split()
+        words[chance.randrange(len(words))] = "other"
+        rows.append((doc_id, " ".join(["before", *words[chance.randint(0, 9) :], "after"])))
+    covered = {(doc_id, at): holds(text, item) / len(item.split()) for doc_id, text in rows for at, item in items}
+    found = find_benchmark_items(documents(spark, rows), benchmark(spark, items)).collect()
+    assert {(row.doc_id, row.item_id): row.coverage for row in found} == +Counter(covered)
+    assert 40 < len(found) < len(rows) - 40
+
+
+def test_recall_and_false_alarms_on_generated_variants(spark, record_property):
+    chance, (patterns, fill) = random.Random(2), generated_questions(1000, seed=2)
+    items = [(at, fill(parts) + "?") for at, parts in enumerate(patterns[:500])]
+
+    def planted(parts, consistent=True):
+        words = fill(parts, consistent).replace("Qax", "Mary Jane").split()
+        if chance.random() < 0.3:
+            words.insert(chance.randrange(len(words)), "really")
+        return f"{prose(len(words), 40)}. {chance.choice(['', 'Question ', 'Problem - ', 'Task 3: '])}{' '.join(words)}?"
+
+    variants = [planted(parts) for parts in patterns[:500]]
+    clean = [*(planted(parts, consistent=False) for parts in patterns[:500]), *map(planted, patterns[500:])]
+    flagged = flag_contamination(documents(spark, list(enumerate(variants + clean))), benchmark(spark, items))
+    kinds = [row.doc_id // 500 for row in flagged.where("contaminated").collect()]
+    caught, inconsistent, unrelated = np.bincount(kinds, minlength=3) / 500
+    record_property("flagged", (caught, inconsistent, unrelated))
+    assert caught >= 0.9 and inconsistent <= 0.1 and unrelated == 0
 
 
 def test_odd_rows_each_get_a_verdict(spark):

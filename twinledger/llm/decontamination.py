@@ -1,85 +1,86 @@
 """Finding benchmark questions in a corpus, also where their numbers, names or units have been changed.
 
-Documents and benchmark items are reduced to `templates`, and their windows are joined by hash. The windows that
-line up form an occurrence, which counts only if its slots are consistent: what is one value throughout the item
-must be one value in the document, and different values must stay different.
+Documents and benchmark items are read word for word and as `templates`, their windows are joined by hash, and the
+`occurrences` that these form are checked slot by slot. Items that read alike are one *form* and are joined once. A
+document is paired with a form only through windows that other forms lack, so a passage that many items and many
+documents share pairs nothing.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from twinledger.llm.bloom import BloomFilter
-from twinledger.llm.corpus import IDENTITY, boxed, identity, join_findings, runs, utf8, whole_text
+from twinledger.llm.corpus import IDENTITY, boxed, identity, join_findings, runs, utf8
+from twinledger.llm.occurrences import Hit, Matching, best_occurrence
 from twinledger.llm.tasks import materialize
-from twinledger.llm.templates import KIND_BITS, NAME, NUMBER, UNIT, readings
+from twinledger.llm.templates import WORD, Reading, item_readings, readings
 from twinledger.operators.lookup import join_summary
 from twinledger.operators.python_tasks import map_rows
 
-ITEM_WINDOWS = (
-    "window long, item long, as_template boolean, item_tokens int, item_position int, width int, was array<long>"
-)
-DOCUMENT_WINDOWS = "window long, doc_id long, text_hash long, position long, now array<long>"
-READING = ["item", "as_template", "item_tokens"]
 BYTES_AT_ONCE = 1 << 16
-# A window that the benchmark holds more often is a stock phrase. This chooses the plan and never changes the result.
-STOCK_PHRASE_PLACES = 8
 
-
-@dataclass(frozen=True)
-class Matching:
-    """When a document holds an item.
-
-    Windows of ``width`` tokens must cover ``min_tokens`` of the item's tokens, or ``min_coverage`` of them if that is
-    fewer. A shorter item is one window, and one of under ``min_item_tokens`` cannot be told from chance and is never
-    found. Names and units must be replaced strictly one-to-one. Of the numbers only ``min_number_consistency`` must,
-    because two equal numbers in a question are often equal by accident.
-    """
-
-    width: int = 8
-    min_tokens: int = 13
-    min_coverage: float = 0.8
-    min_item_tokens: int = 5
-    min_number_consistency: float = 0.75
-
-    def is_enough(self, tokens: Column) -> Column:
-        """Whether so many of the ``item_tokens`` make a match."""
-        return (tokens >= self.min_tokens) | (tokens / F.col("item_tokens") >= self.min_coverage)
+# The ``variant`` is an index into `item_readings`. The ``shape`` is a form but for the values in its slots, and the
+# ``family`` is the form of the item's template.
+_FORMS = "utf8 binary, variant int, form long, shape long, family long"
+_ITEM_WINDOWS = "form long, variant int, item_position int, window long, kinds array<int>, was array<binary>"
+_WANTED = f"{_ITEM_WINDOWS}, sharers long, own array<boolean>, tokens int, own_tokens int, is_anchor boolean"
+_DOCUMENT_WINDOWS = "window long, doc_id long, text_hash long, position long, now array<binary>"
+_VERBATIM = "variant = 0"
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row for each document and item of ``benchmark`` (``item_id``, ``text``) that the document holds.
 
     Returns ``doc_id``, ``text_hash``, ``item_id``, the ``coverage`` of the item from 0 to 1, and ``changed_slots``,
-    the number of its values that were replaced by others.
+    the number of its values that were replaced by others. Items that the match cannot tell apart, such as those made
+    from one template, give one row with the smallest id and their number in ``alike_items``. The widest occurrence
+    counts, and on a tie the one word for word, then that with fewer changes.
 
-    Null and empty texts match nothing, and long ones are searched in full. Ids may be null, identical rows count once,
-    other columns are ignored, and if either table is empty so is the result.
+    Items of any length are found. Null and empty texts match nothing, and long ones are searched in full. Ids may be
+    null, identical rows count once, other columns are ignored, and if either table is empty so is the result.
     """
-    items = benchmark.select("item_id", F.xxhash64(whole_text()).alias("item"), utf8())
-    wanted = materialize(_item_windows(items.select("item", "utf8").distinct(), matching))
-    hits = _join_windows(_document_windows(docs, wanted), wanted, matching)
-
-    match = *IDENTITY, *READING
-    occurrences = hits.groupBy(*match, F.col("position") - F.col("item_position")).agg(
-        _covered().alias("covered"), _union(F.arrays_zip("was", "now")).alias("substitutions")
-    )
-    occurrences = occurrences.where(
-        (_consistency(NAME, UNIT) == 1) & (_consistency(NUMBER) >= matching.min_number_consistency)
-    )
-
-    changed = F.size(F.filter("substitutions", lambda slot: slot["was"] != slot["now"]))
-    matches = occurrences.groupBy(*match).agg(
-        F.size(_union(F.col("covered"))).alias("tokens"), F.max(changed).alias("changed_slots")
-    )
-    matches = matches.withColumn("coverage", F.col("tokens") / F.col("item_tokens"))
-    matches = matches.where(matching.is_enough(F.col("tokens")))
-    best = F.max(F.struct("coverage", (~F.col("as_template")).alias("verbatim"), "changed_slots")).alias("best")
-    matches = matches.groupBy(*IDENTITY, "item").agg(best).join(items.select("item", "item_id").distinct(), "item")
-    return matches.select(*IDENTITY, "item_id", "best.coverage", "best.changed_slots")
+    forms = _forms(benchmark)
+    wanted = _wanted_windows(forms, matching)
+    hits = _join_windows(_document_windows(docs, wanted), wanted)
+    hits = hits.select(*IDENTITY, "form", "tokens", "own_tokens", *Hit._fields).repartition(*IDENTITY, "form")
+
+    def judge(rows):
+        for (*pair, tokens, own_tokens), own in groupby(rows, lambda row: row[:5]):
+            if best := best_occurrence((Hit(*row[5:]) for row in own), tokens, own_tokens, matching):
+                yield *pair, best[0] / tokens, best[1]
+
+    schema = "doc_id long, text_hash long, form long, coverage double, changed_slots int"
+    matches = map_rows(hits.sortWithinPartitions(*IDENTITY, "form", "position", "item_position"), judge, schema)
+    matches = matches.join(forms.drop("utf8"), "form").repartition(*IDENTITY)
+    verbatim = F.expr(_VERBATIM)
+    quoted = F.max(F.when(verbatim, F.col("coverage")).otherwise(0)).over(Window.partitionBy(*IDENTITY, "family"))
+    matches = matches.withColumn("stands", verbatim | (F.col("coverage") > quoted)).where("stands")
+    merit = F.struct("coverage", verbatim, -F.col("changed_slots"), "changed_slots", "alike_items")
+    best = matches.groupBy(*IDENTITY, "item_id").agg(F.max(merit).alias("best"))
+    return best.select(*IDENTITY, "item_id", "best.coverage", "best.changed_slots", "best.alike_items")
+
+
+def find_shared_passages(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """The documents that quote text which several items have in common, such as an instruction or a reading passage.
+
+    One row for each document and ``passage``, a number for the set of ``n_items`` items that share it, with the
+    document's ``tokens`` in it, which are at least ``min_tokens``. Odd rows count as in `find_benchmark_items`.
+    """
+    shared = _wanted_windows(_forms(benchmark), matching).where(f"{_VERBATIM} and sharers > 1")
+    passages = shared.select("window", "kinds", "form").distinct().groupBy("window", "kinds")
+    passages = materialize(passages.agg(F.bit_xor("form").alias("passage"), F.count("*").alias("n_items")))
+    places = F.explode(F.sequence("position", F.col("position") + F.size("kinds") - 1)).alias("place")
+    quoted = _document_windows(docs, passages).join(passages, "window").select(*IDENTITY, "passage", "n_items", places)
+    quoted = quoted.groupBy(*IDENTITY, "passage", "n_items").agg(F.count_distinct("place").alias("tokens"))
+    return quoted.where(F.col("tokens") >= matching.min_tokens)
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -105,70 +106,90 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     return join_findings(boxed(docs), found, "left_anti").select("row.*")
 
 
-def _item_windows(items: DataFrame, matching: Matching) -> DataFrame:
-    def windows(rows):
-        for item, text in rows:
-            for reading in readings(text):
-                tokens = len(reading.codes)
-                widths = [min(tokens, matching.width)] if tokens >= matching.min_item_tokens else []
-                for width, hashes in reading.window_hashes(widths):
-                    for position, window in enumerate(hashes.tolist()):
-                        slots = reading.slots(position, width)
-                        # Almost nothing but placeholders would match any table of figures or list of names.
-                        if width - len(slots) >= width / 4:
-                            yield window, item, reading.as_template, tokens, position, width, slots
+def _forms(benchmark: DataFrame) -> DataFrame:
+    """Each form with the first item that has it, and the number of all these as ``alike_items``."""
 
-    return map_rows(items, windows, ITEM_WINDOWS)
+    def forms(rows):
+        for (text,) in rows:
+            literal, template, _ = variants = item_readings(text)
+            for variant, reading in enumerate(variants):
+                shape = _digest((template if variant else literal).codes.tolist())
+                yield text, variant, _form(reading), shape, _form(template)
 
+    items = benchmark.select("item_id", utf8()).distinct()
+    read = map_rows(items.select("utf8").distinct(), forms, _FORMS).join(items, "utf8")
+    first = F.min(F.struct("item_id", "utf8", "variant", "shape", "family")).alias("first")
+    alike = read.groupBy("form").agg(first, F.count_distinct(F.struct("item_id")).alias("alike_items"))
+    return materialize(alike.select("form", "first.*", "alike_items"))
 
-def _document_windows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The windows of the documents that may be wanted. All others are dropped before the shuffle."""
-    count, widths = wanted.agg(F.count("*"), F.collect_set("width")).first()
-    bloom = docs.sparkSession.sparkContext.broadcast(BloomFilter.of(wanted.select("window"), count))
 
-    def windows(rows):
-        for run in runs(rows, BYTES_AT_ONCE):
-            for reading in readings(*(text for *_, text in run)):
-                for width, hashes in reading.window_hashes(widths):
-                    positions = bloom.value.candidates(hashes)
-                    for position, number in zip(positions.tolist(), reading.text_numbers(positions).tolist()):
-                        yield int(hashes[position]), *run[number][:-1], position, reading.slots(position, width)
+def _form(reading: Reading) -> int:
+    """Equal for readings with the same codes and fixed values, whose slots are equal and unequal in the same way."""
+    tokens, numbers = zip(reading.kinds(), reading.values(0, len(reading.codes))), {}
+    slots = [value if kind == WORD else numbers.setdefault(value, len(numbers)) for kind, value in tokens]
+    return _digest([reading.as_template, reading.codes.tolist(), slots])
 
-    return map_rows(docs.select(*identity(), utf8()), windows, DOCUMENT_WINDOWS)
 
+def _digest(values: list) -> int:
+    return xxh64_intdigest(repr(values).encode()) >> 1
 
-def _join_windows(found: DataFrame, wanted: DataFrame, matching: Matching) -> DataFrame:
-    """Pair the equal windows of documents and items, for all documents and items that can match.
 
-    A stock phrase such as "which of the following statements is true" would pair countless documents with countless
-    items. But where an item's stock phrases are not enough for a match, a document must hold another of its windows
-    too. So those phrases are looked up only in the documents that do, which loses no match.
-    """
-    frequent = wanted.groupBy("window").count().where(F.col("count") > STOCK_PHRASE_PLACES)
-    stock = join_summary(wanted, frequent, ["window"], "left_semi")
-    reach = stock.groupBy(READING).agg(F.size(_covered()).alias("tokens"))
-    deferred = materialize(stock.join(reach.where(~matching.is_enough(F.col("tokens"))), READING, "left_semi"))
-    if deferred.isEmpty():
-        return found.join(wanted, "window")
+def _wanted_windows(forms: DataFrame, matching: Matching) -> DataFrame:
+    """All windows of the forms as in `_WANTED`, each with the number of shapes that have it."""
 
-    found = materialize(found.withColumn("document", F.struct(*IDENTITY)).drop(*IDENTITY))  # null ids match in a struct
-    telling = materialize(found.join(wanted.join(deferred, [*READING, "window"], "left_anti"), "window"))
-    open_places = telling.select("document", *READING).distinct().join(deferred, READING)
-    return telling.unionByName(found.join(open_places, ["document", "window"])).select("*", "document.*")
+    def windows(rows):
+        for form, variant, shape, text in rows:
+            reading = item_readings(text)[variant]
+            kinds = reading.kinds()
+            for width, hashes in reading.window_hashes([min(len(kinds), matching.width)]):
+                for at, window in enumerate(hashes.tolist()):
+                    yield form, variant, at, window, kinds[at : at + width], reading.values(at, width), shape
+
+    texts = forms.select("form", "variant", "shape", "utf8")
+    cut = materialize(map_rows(texts, windows, f"{_ITEM_WINDOWS}, shape long"))
+    sharers = cut.groupBy("window").agg(F.count_distinct("shape").alias("sharers"))
+    counted = join_summary(cut, sharers, ["window"]).select(*cut.columns[:-1], "sharers")
+    by_form = counted.repartition("form").sortWithinPartitions("form", "item_position")
+    return materialize(map_rows(by_form, partial(_choose_anchors, matching=matching), _WANTED))
+
+
+def _choose_anchors(windows: Iterator[tuple], matching: Matching) -> Iterator[tuple]:
+    """Mark each form's own tokens, and as anchors some windows of which every match must have one."""
+    for (_, variant), rows in groupby(windows, lambda row: row[:2]):
+        rows = list(rows)
+        *_, kinds, _, sharers = zip(*rows)
+        width, all_kinds = len(kinds[0]), [*kinds[0], *(window[-1] for window in kinds[1:])]
+        if variant and all_kinds.count(WORD) < matching.min_words:
+            continue
+        own = np.convolve(np.array(sharers) > 1, np.ones(width)) == 0
+        own_tokens, rarest = int(own.sum()), int(np.argmin(sharers))
+        for at, row in enumerate(rows):
+            is_anchor = own[at : at + width].any() if own_tokens else at == rarest
+            yield *row, own[at : at + width], len(own), own_tokens, bool(is_anchor)
 
 
-def _covered() -> Column:
-    """The positions in an item that a group of its windows covers."""
-    return _union(F.sequence("item_position", F.col("item_position") + F.col("width") - 1))
+def _document_windows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The windows of the documents that may be wanted. All others are dropped before the shuffle."""
+    count, widths = wanted.agg(F.count("*"), F.collect_set(F.size("kinds"))).first()
+    bloom = docs.sparkSession.sparkContext.broadcast(BloomFilter.of(wanted.select("window"), count))
 
+    def windows(rows):
+        for run in runs(rows, BYTES_AT_ONCE):
+            for reading in readings(*(text for *_, text in run)):
+                for width, hashes in reading.window_hashes(widths):
+                    places = bloom.value.candidates(hashes)
+                    for place, text, position in zip(*(array.tolist() for array in (places, *reading.locate(places)))):
+                        yield int(hashes[place]), *run[text][:-1], position, reading.values(place, width)
 
-def _consistency(*kinds: int) -> Column:
-    """How many of an occurrence's substitutions of some kinds could be one-to-one, as a share; 1 if it has none."""
-    pairs = F.filter("substitutions", lambda slot: slot["was"].bitwiseAND(KIND_BITS).isin(*kinds))
-    one_to_one = F.least(*(F.size(F.array_distinct(pairs[side])) for side in ("was", "now")))
-    return F.coalesce(F.try_divide(one_to_one, F.size(pairs)), F.lit(1))
+    return map_rows(docs.select(*identity(), utf8()), windows, _DOCUMENT_WINDOWS).distinct()
 
 
-def _union(arrays: Column) -> Column:
-    """The distinct elements of a group's arrays."""
-    return F.array_distinct(F.flatten(F.collect_set(arrays)))
+def _join_windows(found: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Pair the equal windows of documents and forms. Only a document with an anchor is searched for the others."""
+    anchors, others = wanted.where("is_anchor"), wanted.where("not is_anchor")
+    if others.isEmpty():
+        return found.join(anchors, "window")
+    found = materialize(found.withColumn("document", F.struct(*IDENTITY)).drop(*IDENTITY))  # null ids match in a struct
+    anchored = materialize(found.join(anchors, "window"))
+    open_places = anchored.select("document", "form").distinct().join(others, "form")
+    return anchored.unionByName(found.join(open_places, ["document", "window"])).select("*", "document.*")

@@ -2,11 +2,15 @@
 
 "Mia runs 12 km" and "Jo Ann runs twenty-five miles" both become ``<name> runs <number> <unit>``.
 Words and placeholders are held as 64-bit codes whose lowest bits give their kind.
+
+Any word with a capital is read as a name, which costs little and misses none. Whether it is one is asked only of the
+far fewer benchmark items, by `Reading.kinds`.
 """
 
 from __future__ import annotations
 
 import unicodedata
+from collections import defaultdict
 from collections.abc import Collection, Iterator
 from functools import cache, lru_cache
 from typing import NamedTuple
@@ -36,26 +40,41 @@ UNIT_SYMBOLS = frozenset("$ € £ ¥ % ° usd eur gbp mm cm m km ft yd mg g kg
 SENTENCE_OPENERS = frozenset(
     """a after all an and are as at before but by calculate can compute did do does each every find for from given he
     her his how i if in is it its let of on she since so suppose that the their then there these they this to was we
-    what when where which while who why with you""".split()
+    what when where which while who why with you
+    das der die ein eine wenn wie welche wer combien quel quelle si un une cuál cuántos qué una""".split()
+)
+# After a sentence's first word, these show it to be a command or a heading: "Name the", "Solve for", "Question:".
+AFTER_COMMANDS = frozenset("a all an each every for how if the that these this those what whether which why :".split())
+# German gives every noun a capital. Its determiners stand before nouns and not before names.
+GERMAN_DETERMINERS = frozenset(
+    """der die das den dem des ein eine einen einem einer eines kein keine keinen jede jeder jedes jeden diese dieser
+    dieses diesen diesem sein seine seinen seiner seinem ihr ihre ihren ihrer ihrem alle viele mehrere einige pro im ins
+    zum zur vom beim""".split()
 )
+GERMAN_WORDS = GERMAN_DETERMINERS.union("und oder nicht ist sind hat haben wird mit von für auf aus durch wie".split())
 
+SENTENCE_ENDS = frozenset(".:!?\n")
 PAUSES = ".,:;!?\n"
+OPERATORS = "+−×÷=<>^√"
+# These also serve as dashes, bullets and emphasis, and are operators only between numbers in digits.
+DOUBTFUL_OPERATORS = "-*/"
 DIGIT_SEPARATORS = ".,/"
 UNSPACED_SCRIPTS = range(0x3040, 0x3100), range(0x3400, 0xA000)  # kana and Han, whose characters count as words
 
 # Stands as a word of its own between texts that are read together, so that no window across them can match.
 _BORDER = "\0"
-_GAP, _LETTER, _DIGIT, _SINGLE = range(4)
+_GAP, _LETTER, _DIGIT, _SINGLE, _DOUBTFUL = range(5)
 _CODE_POINTS = 0x20000
 _INVERSE = np.uint64(pow(int(HASH_MULTIPLIER), -1, 1 << 64))
 
 
 class Reading(NamedTuple):
-    """One way to read a text: the codes that must match, and for each the value that it stands for."""
+    """One way to read a text: the ``codes`` that must match, and for each its ``bounds`` among the text's ``words``."""
 
     as_template: bool
     codes: np.ndarray
-    values: np.ndarray
+    words: np.ndarray | None = None
+    bounds: tuple[np.ndarray, np.ndarray] | None = None
 
     def window_hashes(self, widths: Collection[int]) -> Iterator[tuple[int, np.ndarray]]:
         """Each of the widths, with the hash of the window of that many codes at every position."""
@@ -66,18 +85,57 @@ class Reading(NamedTuple):
             if width in widths:
                 yield width, hashes.view(np.int64)
 
-    def slots(self, position: int, width: int) -> np.ndarray:
-        """The values of the placeholders in a window."""
-        window = slice(position, position + width)
-        return self.values[window][self.codes[window] & KIND_BITS != WORD]
-
-    def text_numbers(self, positions: np.ndarray) -> np.ndarray:
-        """For each position, which of the texts that were read together it lies in."""
-        return np.searchsorted(np.flatnonzero(self.codes == _split(_BORDER)[0]), positions)
+    def values(self, position: int, width: int) -> list[bytes]:
+        """For each code of a window, the hashes of the words that fill it if it is a placeholder, else nothing."""
+        if not self.as_template:
+            return [b""] * width
+        columns = (column[position : position + width].tolist() for column in (self.codes, *self.bounds))
+        return [self.words[first:end].tobytes() if code & KIND_BITS else b"" for code, first, end in zip(*columns)]
+
+    def kinds(self) -> list[int]:
+        """For each code the kind of value that may be put in, or `WORD` if it must stay as it is.
+
+        That holds for a command at the start of a sentence. It also holds for any capitalised word of a German text,
+        unless that opens a sentence, or recurs and never follows a determiner or number.
+        """
+        kinds, values = (self.codes & KIND_BITS).tolist(), self.values(0, len(self.codes))
+        if NAME not in kinds:
+            return kinds
+        words, places = [*self.words.tolist(), None], defaultdict(list)
+        for at in np.flatnonzero(self.codes == NAME).tolist():
+            places[values[at]].append(at)
+        firsts, ends = self.bounds
+        is_german = len(_hashed(GERMAN_WORDS).intersection(words)) > 1
+
+        def opens(at: int) -> bool:
+            return at == 0 or words[firsts[at] - 1] in _hashed(SENTENCE_ENDS)
+
+        def commands(at: int) -> bool:
+            before_number = kinds[at + 1 : at + 2] == [NUMBER] and ends[at] == firsts[at + 1]
+            alone = ends[at] - firsts[at] == 1
+            return opens(at) and alone and (before_number or words[ends[at]] in _hashed(AFTER_COMMANDS))
+
+        def determined(at: int) -> bool:
+            reach = 2 if kinds[at - 1] == WORD else 1  # across an adjective
+            before = words[max(0, firsts[at] - reach) : firsts[at]]
+            return kinds[at - 1] == NUMBER or not _hashed(GERMAN_DETERMINERS).isdisjoint(before)
+
+        def is_name(own: list[int]) -> bool:
+            noun = is_german and not any(map(opens, own)) and (len(own) == 1 or any(map(determined, own)))
+            return not noun and not all(map(commands, own))
+
+        names = {value for value, own in places.items() if is_name(own)}
+        return [WORD if kind == NAME and value not in names else kind for kind, value in zip(kinds, values)]
+
+    def locate(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each position, which of the texts that were read together it lies in, and its position there."""
+        starts = np.append(0, np.flatnonzero(self.codes == _split(_BORDER)[0]) + 1)
+        texts = np.searchsorted(starts, positions, "right") - 1
+        return texts, positions - starts[texts]
 
 
 def readings(*texts: bytes) -> tuple[Reading, Reading]:
-    """Texts word for word, and as a template. Both ignore case, spacing and punctuation.
+    """Texts word for word, and as a template. Both ignore case, spacing and punctuation, but keep operators.
 
     Names are recognised by their capital, so only the first reading survives a change of case. In the template,
     neighbours of one kind with no punctuation between them, as in "twenty five", fill a single placeholder.
@@ -85,13 +143,22 @@ def readings(*texts: bytes) -> tuple[Reading, Reading]:
     text = _BORDER.join(text.decode(errors="replace").replace(_BORDER, " ") for text in texts)
     text = unicodedata.normalize("NFKC", text).replace("ß", "ss")
     words, kinds = map(np.concatenate, zip(*map(_tokens, passages(text, rf"[^\w{DIGIT_SEPARATORS}]"))))
-    literal = words[kinds != PAUSE]
+    edges = np.append(np.flatnonzero((kinds == WORD) | opens_run(kinds)), len(kinds))
+    spoken = kinds[edges[:-1]] != PAUSE
+    firsts, ends = edges[:-1][spoken], edges[1:][spoken]
+    codes = np.where(kinds[firsts] == WORD, words[firsts], kinds[firsts])
+    return Reading(False, words[kinds != PAUSE]), Reading(True, codes, words, (firsts, ends))
+
 
-    firsts = np.flatnonzero((kinds == WORD) | opens_run(kinds))
-    kinds = kinds[firsts]
-    values = (np.add.reduceat(words, firsts) | kinds)[kinds != PAUSE]
-    kinds = kinds[kinds != PAUSE]
-    return Reading(False, literal, literal), Reading(True, np.where(kinds == WORD, values, kinds), values)
+def item_readings(text: bytes) -> tuple[Reading, Reading, Reading]:
+    """The `readings` of an item, and its template with the first letter in the other case, as quoting may leave it."""
+    stripped = text.decode(errors="replace").lstrip()
+    return *readings(text), readings((stripped[:1].swapcase() + stripped[1:]).encode())[1]
+
+
+@cache
+def _hashed(words: frozenset[str]) -> frozenset[int]:
+    return frozenset(_split(" ".join(words))[0].tolist())
 
 
 def _tokens(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -117,7 +184,9 @@ def _split(text: str) -> tuple[np.ndarray, np.ndarray]:
     powers, inverses = _powers(len(characters).bit_length())
     sums = np.add.reduceat(lower_case.take(characters, mode="clip") * powers[: len(characters)], starts)
     sums, starts = sums[classes[starts] != _GAP], starts[classes[starts] != _GAP]
-    sums *= inverses[starts]
+    is_digit = np.pad(classes[starts] == _DIGIT, 1)
+    meant = (classes[starts] != _DOUBTFUL) | is_digit[:-2] & is_digit[2:]
+    sums, starts = sums[meant] * inverses[starts[meant]], starts[meant]
     hashes = ((sums ^ sums >> 32) * HASH_MULTIPLIER << 3).view(np.int64)
     return hashes, kind_of.take(characters[starts], mode="clip")
 
@@ -127,9 +196,10 @@ def _character_tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """By code point: its class, its lower case, and the kind of a token that begins with it."""
     characters = np.arange(_CODE_POINTS, dtype=np.uint32).view("U1")
     classes = np.select([np.strings.isalpha(characters), np.strings.isdigit(characters)], [_LETTER, _DIGIT], _GAP)
-    signs = [*PAUSES, _BORDER, *(symbol for symbol in UNIT_SYMBOLS if not symbol.isalpha())]
+    signs = [*PAUSES, *OPERATORS, _BORDER, *(symbol for symbol in UNIT_SYMBOLS if not symbol.isalpha())]
     for singles in (list(map(ord, signs)), *UNSPACED_SCRIPTS):
         classes[singles] = _SINGLE
+    classes[list(map(ord, DOUBTFUL_OPERATORS))] = _DOUBTFUL
     lower_case = np.array([ord(chr(code).casefold()[0]) + 1 for code in range(_CODE_POINTS)], np.uint64)
     kinds = np.select([classes == _DIGIT, np.strings.isupper(characters)], [NUMBER, NAME], WORD)
     return classes.astype(np.uint8), lower_case, kinds
