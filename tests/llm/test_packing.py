@@ -11,9 +11,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.made_up import documents, odd_rows, read_rows
+from tests.llm.made_up import documents, odd_rows, read_rows, rows_of
 from twinledger.llm.packing import Packing, assemble_sequences, cheapest_cuts, pack_documents, possible_cuts
 from twinledger.llm.queries import packed_pieces
+from twinledger.llm.shards import ordered_shards
 from twinledger.llm.tokenization import TOKEN_ID
 
 
@@ -21,6 +22,10 @@ def unpacked(ids):
     return np.frombuffer(ids, TOKEN_ID).tolist()
 
 
+def padded(length, capacity):
+    return length if length.bit_count() == 1 else capacity
+
+
 def sequence_lengths(pieces):
     """Check that ordered pieces fill their sequences without gaps, and return the lengths of these."""
     lengths = Counter()
@@ -37,13 +42,18 @@ def test_no_choice_of_cuts_is_cheaper(steps):
 
     def cost(cuts):
         fits = all(end - start <= 10 for start, end in pairwise(cuts))
-        return sum(10 - (end - start) + penalties[places.index(end)] for start, end in pairwise(cuts)) if fits else 1e9
+        padding = sum(padded(end - start, 10) - (end - start) for start, end in pairwise(cuts))
+        return padding + sum(penalties[places.index(end)] for end in cuts) if fits else 1e9
 
     choices = ([0, *inner, places[-1]] for size in range(len(places)) for inner in combinations(places[1:-1], size))
     chosen = cheapest_cuts(places, penalties, 10)
     assert (chosen[0], chosen[-1], cost(chosen)) == (0, places[-1], min(map(cost, choices)))
 
 
+def test_documents_of_a_power_of_two_need_no_padding():
+    assert cheapest_cuts([0, 1024, 1152, 3200], [0] * 4, 2048) == [0, 1024, 1152, 3200]
+
+
 def test_only_long_sentences_can_be_cut_inside():
     places, penalties = possible_cuts(np.array([0, 10, 60]), np.array([4, 10, 20]), Packing(32, 1, 100))
     assert dict(zip(places, penalties)) == {0: 0, 4: 1, 10: 0, 20: 1, 36: 100, 52: 100, 60: 0}
@@ -77,7 +87,7 @@ def test_pieces_in_sequence_order_are_the_documents_in_id_order(spark, word_bpe,
 def test_supplied_documents_are_packed_with_little_padding(spark, tiny, word_bpe, library_ids):
     pieces = sorted(packed_pieces(spark, tiny).collect(), key=lambda piece: (piece.sequence_id, piece.offset))
     lengths = sequence_lengths(pieces)
-    assert max(lengths) <= 2048 and sum(lengths) > 0.97 * 2048 * len(lengths)
+    assert max(lengths) <= 2048 and sum(lengths) > 0.97 * sum(padded(length, 2048) for length in lengths)
     texts = dict(read_rows(tiny, "documents", "doc_id", "text"))
     for doc_id, own in groupby(pieces, lambda piece: piece.doc_id):
         ids, used = np.array([*library_ids(word_bpe, texts.pop(doc_id)), 1], TOKEN_ID), 0
@@ -95,5 +105,21 @@ def test_sequences_are_padded_except_at_a_power_of_two(spark, word_bpe, library_
     assert [unpacked(row.ids) for row in sorted(sequences.collect())] == [[a, b, 1, c, d, 1, 9, 9], [e, f, g, 1]]
 
 
-def test_no_rows_give_no_pieces(spark, word_bpe):
-    assert pack_documents(documents(spark, []), word_bpe, 1).isEmpty()
+def test_the_pieces_do_not_depend_on_the_partitions_of_the_input(spark, tiny, word_bpe):
+    docs = spark.read.parquet(f"{tiny}/documents.parquet")
+    one, other = (rows_of(pack_documents(rows, word_bpe, 1, shards=5)) for rows in (docs, docs.repartition(7)))
+    assert one == other
+
+
+@pytest.mark.parametrize("shards", [3, 40])
+def test_a_shard_follows_from_the_bytes_before_a_row_also_among_identical_rows(spark, shards):
+    rows = [(-3, ""), *[(1, "copy")] * 300, (2, "long" * 200), *((at, "x" * at) for at in range(3, 40)), (None, "end")]
+    offsets = [0, *accumulate(len(text) + 1 for _, text in rows)]
+    width = -(-offsets[-1] // shards)
+    dealt = ordered_shards(documents(spark, rows[::-1]), shards).selectExpr("spark_partition_id()", "doc_id")
+    assert list(map(tuple, dealt.collect())) == [(offset // width, row[0]) for offset, row in zip(offsets, rows)]
+
+
+def test_no_rows_give_no_pieces_and_no_sequences(spark, word_bpe):
+    pieces = pack_documents(documents(spark, []), word_bpe, 1)
+    assert pieces.isEmpty() and assemble_sequences(pieces, pad_id=0).isEmpty()

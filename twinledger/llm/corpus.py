@@ -13,7 +13,6 @@ from collections.abc import Iterable, Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinledger.llm.tasks import task_count
 from twinledger.operators.lookup import join_summary
 
 IDENTITY = ("doc_id", "text_hash")
@@ -62,18 +61,6 @@ def boxed(docs: DataFrame) -> DataFrame:
     return docs.select(*identity(), F.struct("*").alias("row"))
 
 
-def ordered_shards(docs: DataFrame, shards: int | None = None) -> DataFrame:
-    """``doc_id`` and ``utf8`` in ascending id order, across and within partitions.
-
-    Null ids come last, and texts that share an id are ordered by their hash. Even identical rows are
-    spread over partitions. Spark draws the borders from a sample, so they can differ between runs.
-    """
-    shards = shards or task_count(docs.sparkSession, corpus_bytes(docs))
-    order = F.asc_nulls_last("doc_id"), "text_hash"
-    rows = docs.select(*identity(), F.spark_partition_id().alias("origin"), utf8())
-    return rows.repartitionByRange(shards, *order, "origin").sortWithinPartitions(*order).select("doc_id", "utf8")
-
-
 def runs(rows: Iterable[tuple], size: int) -> Iterator[list[tuple]]:
     """Consecutive rows, as many at a time as it takes for the lengths of their last values to reach ``size``."""
     run, length = [], 0

@@ -1,8 +1,9 @@
 """Packing documents, in their order, into training sequences of a fixed capacity.
 
-The token stream is cut where that costs least. A sequence costs its padding, and a cut costs nothing at
-the end of a document, a little at the end of a sentence and much inside one. Dynamic programming finds the
-cheapest cuts in linear time, because the best earlier cut is the minimum of a sliding window.
+The token stream is cut where that costs least. A sequence costs its padding, of which it needs none if its length
+is a power of two. A cut costs nothing at the end of a document, a little at the end of a sentence and much inside
+one. Dynamic programming finds the cheapest cuts in linear time, because the best earlier cut is either the minimum
+of a sliding window or a power of two away.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 from tokenizers import decoders
 
 from twinledger.llm.arrays import count_up, sorted_union
-from twinledger.llm.corpus import ordered_shards, runs
+from twinledger.llm.corpus import runs
+from twinledger.llm.shards import ordered_shards
 from twinledger.llm.tokenization import TOKEN_ID, encode_documents, load_tokenizer, share_tokenizer
 from twinledger.operators.python_tasks import map_rows
 
@@ -58,10 +60,12 @@ def pack_documents(
 
     A row is ``length`` ids from position ``start`` of a document of ``doc_tokens`` ids, which lie at ``offset``
     in sequence ``sequence_id``; ``ids`` holds them as little-endian unsigned 32-bit integers. Read by sequence
-    and offset, the pieces give the documents in id order. Sequence ids rise but jump from shard to shard.
+    and offset, the pieces give the documents in id order. Sequence ids rise but jump from shard to shard. The same
+    rows always give the same pieces, as far as `ordered_shards` gives them the same shards.
 
-    A null or empty text is just the end id, and a long one spans several sequences. Null ids come last,
-    repeated rows are packed as often as they occur, other columns are ignored, and no rows give no pieces.
+    A null or empty text is just the end id, and a long one spans several sequences. Null ids come last, and texts that
+    share an id go by their hash. Repeated rows are packed as often as they occur, other columns are ignored, and no
+    rows give no pieces.
     """
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
 
@@ -82,7 +86,8 @@ def pack_documents(
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = Packing.capacity) -> DataFrame:
     """Join pieces into ``sequence_id``, ``n_tokens`` and ``ids``.
 
-    The ids are padded to the capacity, unless their number is a power of two and so fills a length bucket.
+    The ids are padded to the capacity, unless their number is a power of two and so fills a length bucket. The pieces
+    may come in any order and with other columns; no pieces give no sequences.
     """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))["ids"]
     joined = F.aggregate(in_order, F.lit(b""), lambda head, ids: F.concat(head, ids))
@@ -111,16 +116,23 @@ def possible_cuts(borders: np.ndarray, sentence_ends: np.ndarray, packing: Packi
 def cheapest_cuts(places: Sequence[int], penalties: Sequence[int], capacity: int) -> list[int]:
     """The places, from the first to the last and at most ``capacity`` apart, with least padding plus penalties.
 
-    Counting the tokens before a cut into its cost makes every sequence cost ``capacity``, however full it is.
-    The best predecessor is then the cheapest cut in reach, which is the front of a queue of rising costs.
+    Counting the tokens before a cut into its cost makes every padded sequence cost ``capacity``, however full it is.
+    Its best predecessor is then the cheapest cut in reach, which is the front of a queue of rising costs. A sequence
+    whose length is a power of two costs just that, and is chosen only if it is strictly cheaper.
     """
+    unpadded = _power_of_two_steps(np.array(places), capacity)
     costs, previous, queue = [0], [0], deque([0])
     for cut in range(1, len(places)):
         while places[cut] - places[queue[0]] > capacity:
             queue.popleft()
-        cost = costs[queue[0]] + capacity + penalties[cut]
+        best, cost = queue[0], costs[queue[0]] + capacity
+        while unpadded and unpadded[-1][1] == cut:
+            earlier, _ = unpadded.pop()
+            if (exact := costs[earlier] + places[cut] - places[earlier]) < cost:
+                best, cost = earlier, exact
+        cost += penalties[cut]
         costs.append(cost)
-        previous.append(queue[0])
+        previous.append(best)
         while costs[queue[-1]] >= cost:
             queue.pop()
         queue.append(cut)
@@ -130,6 +142,16 @@ def cheapest_cuts(places: Sequence[int], penalties: Sequence[int], capacity: int
     return [places[cut] for cut in reversed(chosen)]
 
 
+def _power_of_two_steps(places: np.ndarray, capacity: int) -> list[tuple[int, int]]:
+    """The indexes of all two places that are a power of two below the capacity apart, the latest end first."""
+    index_at = np.full(places[-1] + capacity, -1, np.int32)
+    index_at[places] = np.arange(len(places))
+    ends = index_at[places[:, None] + (1 << np.arange((capacity - 1).bit_length()))]
+    starts, ends = np.nonzero(ends >= 0)[0], ends[ends >= 0]
+    order = np.argsort(ends, kind="stable")[::-1]
+    return list(zip(starts[order].tolist(), ends[order].tolist()))
+
+
 def _pieces(run: list[Document], borders: np.ndarray, cuts: np.ndarray, first_sequence: int) -> Iterator[tuple]:
     edges = sorted_union(borders, cuts)
     documents = np.searchsorted(borders, edges[:-1], "right") - 1

@@ -13,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from twinledger.llm.corpus import ordered_shards
+from twinledger.llm.shards import ordered_shards
 from twinledger.llm.tasks import WRITE_SETTINGS
 from twinledger.llm.tokenization import encode_documents, share_tokenizer
 from twinledger.operators.python_tasks import map_rows
@@ -67,8 +67,9 @@ def write_token_store(
 ) -> None:
     """Tokenize the documents, end each with ``end_id``, and write them as a new store.
 
-    A null or empty text is just the end id, and a text of any length is one row. Null ids come last, repeated
-    rows are stored as often as they occur, other columns are ignored, and no rows give an empty store.
+    A null or empty text is just the end id, and a text of any length is one row. Null ids come last, and texts that
+    share an id go by their hash. Repeated rows are stored as often as they occur, other columns are ignored, and no
+    rows give an empty store.
     """
     spark = docs.sparkSession
     tokenizer = share_tokenizer(spark, tokenizer_path)
