@@ -11,6 +11,7 @@ from collections import Counter
 
 import pytest
 
+from tests.helpers import write_tree
 from tests.llm.made_up import documents, prose, read_rows, rows_of
 from twinledger.llm.queries import archived_pages
 from twinledger.llm.warc import page_catalog, read_warc, write_warc
@@ -96,6 +97,14 @@ def test_archives_of_other_writers_and_a_cut_off_one(spark, tmp_path):
         read_warc(spark, str(tmp_path)).collect()
 
 
+def test_no_archive_is_hidden_by_its_name(spark, tmp_path):
+    names = ["a.warc.gz", "_b.warc.gz", ".c.warc.gz", "_day/d.warc.gz"]
+    record = gzip.compress(b"WARC/1.0\r\nContent-Length: 0\r\n\r\n\r\n\r\n")
+    folder = write_tree(tmp_path, {"notes.txt": b"no archive", **dict.fromkeys(names, record)})
+    assert rows_of(read_warc(spark, folder), "file") == Counter((f"file:{folder}/{name}",) for name in names)
+    assert read_warc(spark, f"{folder}/_b.warc.gz").count() == 1
+
+
 def test_supplied_pages(spark, tiny):
     assert rows_of(archived_pages(spark, tiny)) == expected_catalog(read_rows(tiny, "pages", "page_id", "url", "html"))
 

@@ -22,7 +22,9 @@ from twinledger.llm.tasks import materialize, task_count
 from twinledger.llm.warc_format import DamagedArchive, encode_record, records_in_range
 from twinledger.operators.lookup import join_summary
 from twinledger.operators.python_tasks import map_rows
-from twinledger.sinks.workspace import entries, make_folder, qualified
+from twinledger.sinks.workspace import entries, exists, make_folder, qualified
+from twinledger.sources.byte_ranges import map_ranges, split_files
+from twinledger.sources.listing import list_files
 from twinledger.sources.storage import BUFFER_BYTES, open_for_reading, open_storage
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -82,26 +84,25 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int | None = None) ->
 
     Returns ``file``, the ``offset`` and ``length`` of the member, ``headers``, ``payload``, and the `HEADER_COLUMNS`.
     No index is needed: a task scans its byte range for the gzip magic, validates candidates by decoding them, and owns
-    the records that start in the range. A damaged file fails the job, and no files give no rows.
+    the records that start in the range. No name is hidden. A damaged file fails the job, and no files give no rows.
     """
-    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
-    files = files.select("path", "length").where("length > 0")
-    total = files.agg(F.sum("length")).first()[0] or 1
-    tasks = task_count(spark, total)
-    split_bytes = split_bytes or max(MIN_SPLIT_BYTES, total // (tasks * SPLITS_PER_TASK))
-    starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes)))
+    if not exists(spark, path):
+        raise FileNotFoundError(f"there are no archives at {path}")
+    files = list_files(spark, [path]).where("endswith(uri, '.warc.gz') and size > 0").select("uri", "size")
+    total = files.agg(F.sum("size")).first()[0] or 1
+    split_bytes = split_bytes or max(MIN_SPLIT_BYTES, total // (task_count(spark, total) * SPLITS_PER_TASK))
 
     def read_ranges(ranges):
-        for uri, size, start in ranges:
+        for uri, size, start, length in ranges:
             with open_for_reading(uri) as file:
                 try:
-                    for record in records_in_range(file, size, start, min(size, start + split_bytes)):
+                    for record in records_in_range(file, size, start, start + length):
                         yield uri, record.offset, record.end - record.offset, record.headers, record.payload
                 except DamagedArchive as damage:
                     raise DamagedArchive(f"{uri}: {damage}") from damage
 
     schema = "file string, offset long, length long, headers map<string, string>, payload binary"
-    records = map_rows(files.select("path", "length", starts).repartition(tasks), read_ranges, schema)
+    records = map_ranges(split_files(files, split_bytes), ["uri", "start"], read_ranges, schema)
     return records.withColumns({name: F.col("headers")[header] for name, header in HEADER_COLUMNS.items()})
 
 
