@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import pytest
 
-from tests.llm.made_up import add_documents, documents, odd_rows, prose, rows_of, stated_rows
+from tests.helpers import unreadable
+from tests.llm.made_up import add_documents, documents, odd_rows, physical_plan, prose, rows_of, stated_rows
 from twinledger.llm.exact_dedup import DuplicateIndex, drop_exact_duplicates
 from twinledger.llm.queries import exact_duplicates
 from twinledger.sinks.stored_table import StoredTable
@@ -19,6 +20,19 @@ COPIES = [
 ROWS = [*odd_rows(), *COPIES]
 
 
+def grouped_by_hand(rows):
+    groups, decisions = defaultdict(list), Counter()
+    for doc_id, text in rows:
+        groups[b"".join((text or "").encode().split())].append((-len(text or ""), doc_id is None, doc_id))
+    for group in map(sorted, groups.values()):
+        decisions.update((doc_id, group[0][2], len(group), at == 0) for at, (*_, doc_id) in enumerate(group))
+    return decisions
+
+
+def decided(index):
+    return rows_of(index.decisions(), "doc_id", "keep_id", "group_size", "kept")
+
+
 def test_supplied_documents(spark, tiny):
     assert rows_of(exact_duplicates(spark, tiny)) == stated_rows("exact_duplicates", tiny)
 
@@ -46,21 +60,34 @@ def test_later_files_are_judged_against_the_state_also_after_a_crash(spark, tmp_
 
 def test_texts_with_equal_digests_are_told_apart_by_their_bytes(spark, tmp_path):
     rows = [*ROWS, *((1000 + at, f"text {at % 700}") for at in range(1000))]
-    index = DuplicateIndex(spark, add_documents(tmp_path, "all", rows), f"{tmp_path}/state", digest_bytes=1)
-    index.catch_up()
+    for part in range(3):
+        index = DuplicateIndex(spark, add_documents(tmp_path, str(part), rows[part::3]), f"{tmp_path}/state", 1)
+        index.catch_up()
     assert rows_of(index.decisions().drop("locator")) == stated_rows("exact_duplicates", tmp_path)
+    assert decided(index) == grouped_by_hand(rows)
 
-    add_documents(tmp_path, "all", rows[:5])
-    with pytest.raises(Exception, match="has changed"):
-        index.decisions()
+
+def test_a_later_call_opens_only_the_new_files_and_those_of_the_first_copies(spark, tmp_path):
+    files = {"first": [(5, "same")], "settled": [(1, "s ame"), (2, "two"), (3, "two")], "new": [(4, "same"), (6, "x")]}
+    index = DuplicateIndex(spark, f"{tmp_path}/documents.parquet", f"{tmp_path}/state")
+    for name in ("first", "settled"):
+        add_documents(tmp_path, name, files[name])
+        index.catch_up()
+    with unreadable([f"{index.docs_path}/settled"]):
+        add_documents(tmp_path, "new", files["new"])
+        index.catch_up()
+    with unreadable(Path(index.docs_path).iterdir()):
+        assert decided(index) == grouped_by_hand(row for rows in files.values() for row in rows)
+    assert "Arrow" not in physical_plan(index.decisions())
 
 
-def test_a_copy_that_was_rewritten_in_place_is_noticed(spark, tmp_path):
+def test_a_copy_that_was_rewritten_in_place_is_noticed_at_the_next_hit(spark, tmp_path):
     index = DuplicateIndex(spark, add_documents(tmp_path, "all", [(1, "same"), (2, "same")]), f"{tmp_path}/state")
     index.catch_up()
     add_documents(tmp_path, "all", [(1, "else"), (2, "else")])
-    with pytest.raises(ValueError, match="has changed"):
-        index.decisions()
+    add_documents(tmp_path, "more", [(3, "same")])
+    with pytest.raises(Exception, match="has changed"):
+        index.catch_up()
 
 
 @pytest.mark.parametrize("stored", [False, True])

@@ -2,11 +2,12 @@
 
 Texts are equal if they are identical without their ASCII white space. Of equal texts, the longest original stays,
 then the one with the smallest id. The state has one entry per digest, in RocksDB and without expiry: the number of
-copies, and the id and *locator* (file and row) of the one that stays. It holds no text. When a digest is hit again,
-both texts are fetched by their locators and compared in full, so a collision never costs a document. Texts without
-a hit are never shuffled.
+copies, and the id and *locator* (file and row) of the first one and of the one that stays. It holds no text. When a
+batch hits a digest, the new texts and the first one are fetched by their locators and compared in full, so a collision
+never costs a document. Each hit is checked once, and texts without a hit are never shuffled.
 
-A state folder holds the ``sightings`` of all rows so far, and the ``index`` of the digests with its checkpoint.
+A state folder holds the ``sightings`` of all rows so far, the ``index`` of the digests that were hit with the stream's
+checkpoint, and the ``strays``: rows that turned out to differ from the first one of their digest.
 Copies and file names compress so well that their tables look small enough to broadcast, so the joins ask for a merge.
 """
 
@@ -25,9 +26,9 @@ from twinledger.llm.tasks import materialize
 from twinledger.operators.lookup import join_summary
 from twinledger.session import DISK_STATE_SETTINGS, settings, task_bytes
 from twinledger.sinks.stored_table import StoredTable
-from twinledger.sinks.workspace import ScratchTable, scratch_folder
+from twinledger.sinks.workspace import ScratchTable, checkpoint, scratch_folder, short_lived_scratch
 from twinledger.sources.tables import BYTES_PER_BATCH, stream_files
-from twinledger.streaming.follow import CATCH_UP, keep_current
+from twinledger.streaming.follow import CATCH_UP
 
 TEXTS = "doc_id long, text string"
 # The fields of ``rank`` are in the order of precedence: the smallest rank of a group stays.
@@ -57,9 +58,15 @@ class DuplicateIndex:
         sightings = texts.select("doc_id", "text", row_locator(texts)).select(*_sighting())
         CATCH_UP.run(sightings.writeStream.option("path", self._sightings).format("parquet"), f"{self.state_dir}/read")
 
-        entries = _groups(self._stream(self._sightings, SIGHTINGS).withColumn("digest", self._digest), "digest")
+        arrived = self._stream(self._sightings, SIGHTINGS).select(self._digest.alias("digest"), "rank")
+        # The time is that of the batch, so a later one never displaces the first row.
+        timed = arrived.withColumn("time", F.current_timestamp())
+        first = F.min(F.struct("time", "rank"))["rank"].alias("first")
+        entries = timed.groupBy("digest").agg(*_keeper_and_size(), first).where("group_size > 1")
+        both = entries.unionByName(arrived, allowMissingColumns=True)
         with settings(self.spark, DISK_STATE_SETTINGS):
-            keep_current(self._index, entries, self._index.upsert, CATCH_UP)
+            writer = both.writeStream.outputMode("update").foreachBatch(lambda batch, _: self._check_hits(batch))
+            CATCH_UP.run(writer, f"{self._index.path}/progress")
 
     def decisions(self) -> DataFrame:
         """For every row taken in: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256`` and ``locator``.
@@ -68,14 +75,18 @@ class DuplicateIndex:
         the first by file and position is kept, so every group keeps exactly one. Other columns are never read, and no
         rows give no rows.
         """
-        sightings = self.spark.read.schema(SIGHTINGS).parquet(self._sightings).withColumn("digest", self._digest)
-        rows = materialize(join_summary(sightings.hint("merge"), self._index.read(), ["digest"]))
-        hits = self._with_content(rows.where(F.col("group_size") > 1)).withColumn("digest", self._digest)
-        collisions = materialize(_colliding_digests(hits))
-        if not collisions.isEmpty():
-            mixed = hits.join(collisions, "digest", "left_semi")
-            regrouped = join_summary(mixed.hint("merge"), _groups(mixed, "content"), ["content"]).drop("content")
-            rows = rows.join(collisions, "digest", "left_anti").unionByName(regrouped)
+        rows = self.spark.read.schema(SIGHTINGS).parquet(self._sightings).withColumn("digest", self._digest)
+        if self._index.exists():
+            rows = join_summary(rows.hint("merge"), self._index.read(), ["digest"], "left").fillna({"group_size": 1})
+            rows = rows.withColumn("keeper", F.coalesce("keeper", "rank"))
+        else:
+            rows = rows.withColumns({"keeper": F.col("rank"), "group_size": F.lit(1).cast("long")})
+        if self._strays.exists():
+            strays = self._strays.read()
+            mixed = rows.join(strays, "digest", "left_semi").join(strays, ["digest", "rank"], "left")
+            mixed = mixed.select("digest", "sha256", "rank", F.struct("digest", "variant").alias("text"))
+            regrouped = join_summary(mixed.hint("merge"), mixed.groupBy("text").agg(*_keeper_and_size()), ["text"])
+            rows = rows.join(strays, "digest", "left_anti").unionByName(regrouped.drop("text"))
         return rows.select(
             "rank.doc_id",
             F.col("keeper.doc_id").alias("keep_id"),
@@ -93,6 +104,10 @@ class DuplicateIndex:
     def _index(self) -> StoredTable:
         return StoredTable(self.spark, f"{self.state_dir}/index", ["digest"])
 
+    @property
+    def _strays(self) -> StoredTable:
+        return StoredTable(self.spark, f"{self.state_dir}/strays", ["rank"])
+
     @property
     def _digest(self) -> Column:
         return F.substring("sha256", 1, self.digest_bytes)
@@ -102,13 +117,38 @@ class DuplicateIndex:
         batch_bytes = WAVES_PER_BATCH * self.spark.sparkContext.defaultParallelism * task_bytes(self.spark)
         return stream_files(self.spark, path, schema, self.files_per_batch, max(batch_bytes, BYTES_PER_BATCH))
 
+    def _check_hits(self, batch: DataFrame) -> None:
+        """Compare the rows of a batch that hit a digest with the first row of that digest, and store the outcome."""
+        with short_lived_scratch(self.spark):
+            batch = checkpoint(batch, self.spark)
+            entries, arrived = batch.where("rank is null"), batch.where("rank is not null").select("digest", "rank")
+            hits = join_summary(arrived.hint("merge"), entries.select("digest"), ["digest"], "left_semi")
+            compared = materialize(hits.union(entries.select("digest", "first")).distinct())
+            collisions = materialize(_colliding_digests(self._with_content(compared)))
+            if not collisions.isEmpty():
+                self._set_apart(*(rows.join(collisions, "digest", "left_semi") for rows in (compared, entries)))
+            self._index.upsert(entries.select("digest", "keeper", "group_size"))
+
+    def _set_apart(self, compared: DataFrame, entries: DataFrame) -> None:
+        """Store the rows that differ from their digest's first, each with the ``variant``: the first stray like it."""
+        known = entries.select("digest", F.col("first").alias("rank"), F.lit(0).alias("seniority"))
+        if self._strays.exists():
+            earlier = self._strays.read().join(entries, "digest", "left_semi")
+            known = known.union(earlier.select("digest", "variant", F.lit(1)))
+        rows = known.union(compared.select("digest", "rank", F.lit(2)))
+        rows = materialize(rows.groupBy("digest", "rank").agg(F.min("seniority").alias("seniority")))
+        rows = self._with_content(rows).hint("merge").join(rows, ["digest", "rank"])
+        eldest = rows.groupBy("content").agg(F.min(F.struct("seniority", "rank")).alias("eldest"))
+        strays = join_summary(rows.hint("merge"), eldest.where("eldest.seniority > 0"), ["content"])
+        self._strays.upsert(strays.select("digest", "rank", F.col("eldest.rank").alias("variant")))
+
     def _with_content(self, sightings: DataFrame) -> DataFrame:
-        """The same sightings, made again from their files and stored with the ``content`` that is compared."""
+        """Some distinct rows of ``digest`` and ``rank``, made again from their files with their ``content``."""
         table = ScratchTable(self.spark)
         for texts in fetch_rows(sightings.select("rank.locator"), TEXTS):
             table.append(texts.select(*_sighting(), _normalised().alias("content")))
-        fetched = table.read(StructType.fromDDL(f"{SIGHTINGS}, content string"))
-        checksum = F.count("*"), F.bit_xor(F.xxhash64("sha256", "rank"))
+        fetched = table.read(StructType.fromDDL(f"{SIGHTINGS}, content string")).withColumn("digest", self._digest)
+        checksum = F.count("*"), F.bit_xor(F.xxhash64("digest", "rank"))
         if fetched.agg(*checksum).first() != sightings.agg(*checksum).first():
             raise ValueError(f"a file of {self.docs_path} has changed since it was taken in")
         return fetched
@@ -145,8 +185,8 @@ def _sighting() -> tuple[Column, Column]:
     return F.unhex(F.sha2(_normalised(), 256)).alias("sha256"), rank.alias("rank")
 
 
-def _groups(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy(key).agg(F.min("rank").alias("keeper"), F.count("*").alias("group_size"))
+def _keeper_and_size() -> tuple[Column, Column]:
+    return F.min("rank").alias("keeper"), F.count("*").alias("group_size")
 
 
 def _colliding_digests(hits: DataFrame) -> DataFrame:
