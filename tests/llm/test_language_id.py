@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import math
+import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.made_up import documents, odd_rows, physical_plan, prose, read_rows, rows_of
+from twinledger.llm import ftrl as ftrl_module
 from twinledger.llm import language_id
 from twinledger.llm.corpus import read_corpus_table
-from twinledger.llm.ftrl import Ftrl, best_temperature, softmax
+from twinledger.llm.ftrl import EXAMPLES, Ftrl, Weights, calibrate, softmax
 from twinledger.llm.language_id import (
     LanguageModel,
     drop_unidentified,
@@ -94,30 +97,99 @@ def test_ngrams_of_the_whole_text_are_counted(monkeypatch, at_once):
     assert sorted(ngram_counts("A banana bandana, É")[1]) == sorted(grams.values())
 
 
-def test_updates_follow_the_per_coordinate_rule_and_leave_weak_features_at_zero():
-    ftrl, z, n = Ftrl(alpha=0.5, beta=1, l1=0.3, l2=0.1), Counter(), Counter()
-    examples = [(step % 3, {step % 3: 1.0, 3: 0.01}) for step in range(30)]
+class PlainFtrl:
+    """The per-coordinate rule on dictionaries by feature and label."""
 
-    def weight(cell):
-        shrunk = math.copysign(max(abs(z[cell]) - ftrl.l1, 0), -z[cell])
-        return shrunk / ((ftrl.beta + math.sqrt(n[cell])) / ftrl.alpha + ftrl.l2)
+    def __init__(self, ftrl, labels, examples):
+        self.ftrl, self.labels, self.z, self.n = ftrl, labels, Counter(), Counter()
+        self.cells = {(feature, label) for label, vector in examples for feature in vector}
 
-    for label, vector in examples:
-        odds = [math.exp(sum(value * weight((f, k)) for f, value in vector.items())) for k in range(3)]
-        for cell in [(f, k) for f in vector for k in range(3)]:
-            gradient = vector[cell[0]] * (odds[cell[1]] / sum(odds) - (cell[1] == label))
-            z[cell] += gradient - (math.sqrt(n[cell] + gradient**2) - math.sqrt(n[cell])) / ftrl.alpha * weight(cell)
-            n[cell] += gradient**2
+    def weight(self, cell):
+        shrunk = math.copysign(max(abs(self.z[cell]) - self.ftrl.l1, 0), -self.z[cell])
+        return shrunk / ((self.ftrl.beta + math.sqrt(self.n[cell])) / self.ftrl.alpha + self.ftrl.l2)
 
-    state = np.zeros((2, 4, 3))
-    ftrl.learn(state, ((label, np.array([*vector]), np.array([*vector.values()])) for label, vector in examples))
-    weights = ftrl.weights(*state)
-    assert weights == pytest.approx(np.array([[weight((f, k)) for k in range(3)] for f in range(4)]))
-    assert weights.diagonal().all() and not weights[3].any()
+    def probabilities(self, vector):
+        odds = [math.exp(sum(x * self.weight((f, label)) for f, x in vector.items())) for label in range(self.labels)]
+        return [own / sum(odds) for own in odds]
+
+    def learn(self, examples):
+        for label, vector in examples:
+            probabilities = self.probabilities(vector)
+            for cell in self.cells & {(feature, other) for feature in vector for other in range(self.labels)}:
+                gradient = vector[cell[0]] * (probabilities[cell[1]] - (cell[1] == label))
+                pace = (math.sqrt(self.n[cell] + gradient**2) - math.sqrt(self.n[cell])) / self.ftrl.alpha
+                self.z[cell] += gradient - pace * self.weight(cell)
+                self.n[cell] += gradient**2
+
+    def mix(self, shards):
+        start, ends = (self.z, self.n), []
+        for shard in shards:
+            self.z, self.n = map(Counter, start)
+            self.learn(shard)
+            ends.append((self.z, self.n))
+        self.z, self.n = (Counter({c: sum(end[c] for end in own) / len(own) for c in self.cells}) for own in zip(*ends))
 
 
-def test_the_temperature_of_overconfident_logits_is_recovered():
-    chance = np.random.default_rng(0)
-    logits = chance.normal(size=(5000, 3)) * 2
-    labels = np.array([chance.choice(3, p=probabilities) for probabilities in softmax(logits)])
-    assert best_temperature(logits * 4, labels) == pytest.approx(4, rel=0.1)
+def test_updates_follow_the_per_coordinate_rule_and_leave_weak_features_at_zero():
+    ftrl = Ftrl(alpha=0.5, beta=1, l1=0.3, l2=0.1)
+    examples = [(step % 3, {step % 3: 1.0, 3: 0.01}) for step in range(30)]
+    plain = PlainFtrl(ftrl, 3, examples)
+    plain.learn(examples)
+
+    room, state = Weights.zeros(4, 3, np.array([3 * f + label for f, label in sorted(plain.cells)])), np.zeros((2, 6))
+    ftrl.learn(room, state, ((label, np.array([*vector]), np.array([*vector.values()])) for label, vector in examples))
+    weights = ftrl.weights(*state)
+    assert weights == pytest.approx([plain.weight(cell) for cell in sorted(plain.cells)])
+    assert weights[:3].all() and not weights[3:].any()
+
+
+def test_the_whole_fit_equals_one_in_plain_python(spark, monkeypatch):
+    def grams(text):
+        padded = f" {text.lower()} "
+        return Counter(padded[at : at + size] for size in (1, 2, 3) for at in range(len(padded) - size + 1))
+
+    def vector(text):
+        idf = {gram: 1 + math.log((1 + len(rows)) / (1 + frequencies[gram])) for gram in grams(text)}
+        values = {gram: (1 + math.log(count)) * idf[gram] for gram, count in grams(text).items()}
+        return {gram: value / math.hypot(*values.values()) for gram, value in values.items()}
+
+    monkeypatch.setattr(ftrl_module, "SHARD_EXAMPLES_PER_LABEL", 3)
+    chance, alphabets = random.Random(1), {"aa": "aab c", "bb": "abB c", "cc": "abcc "}
+    rows = [(0, "".join(chance.choices(alphabets[lang], k=25)), lang) for lang in [*alphabets] * 6]
+    docs, frequencies = documents(spark, rows, LABELLED), Counter(gram for row in rows for gram in grams(row[1]))
+    drawn = sorted(docs.selectExpr("xxhash64(lang, text) as draw", "pmod(xxhash64(draw), 2)", "lang", "text").collect())
+    examples = [(shard, ([*alphabets].index(lang), vector(text))) for _, shard, lang, text in drawn]
+    plain = PlainFtrl(Ftrl(), 3, [example for _, example in examples])
+    for _ in range(Ftrl.epochs):
+        plain.mix([[example for shard, example in examples if shard == number] for number in (0, 1)])
+
+    learnt = train_language_model(docs)
+    for text in ("".join(chance.choices("abc ", k=30)) for _ in range(20)):
+        score, language = max(zip(plain.probabilities(vector(text)), alphabets))
+        assert learnt.predict(text) == (language, pytest.approx(score, abs=1e-4))
+
+
+def test_three_hundred_languages_are_learnt_in_few_weights(spark):
+    def text(language):
+        return "".join(chance.choices(random.Random(language).sample("abcdefghijklmnopqrstuvwxyz", 5), k=120))
+
+    chance = random.Random(0)
+    docs = documents(spark, [(0, text(at % 300), f"l{at % 300}") for at in range(3600)], LABELLED)
+    learnt = train_language_model(docs)
+    assert np.mean([learnt.predict(text(at))[0] == f"l{at}" for at in range(300)]) > 0.97
+    assert len(learnt.weights.values) < 300 * 250
+    with pytest.raises(ValueError, match="raise max_weights"):
+        train_language_model(docs, ftrl=Ftrl(max_weights=1000))
+
+
+def test_of_equally_probable_languages_the_first_wins(model):
+    undecided = replace(model, weights=replace(model.weights, values=model.weights.values * 0))
+    assert undecided.predict("anything") == (min(model.languages), 1 / len(model.languages))
+
+
+def test_the_temperature_of_overconfident_logits_is_recovered(spark):
+    chance, features = np.random.default_rng(0), np.arange(3, dtype=np.int32)
+    logits = chance.normal(size=(5000, 3)).astype(np.float32) * 2
+    rows = [(0, int(chance.choice(3, p=softmax(own))), features.tobytes(), own.tobytes()) for own in logits]
+    fourfold = Weights(3, np.arange(4), features, np.full(3, 4, np.float32))
+    assert calibrate(spark.createDataFrame(rows, EXAMPLES), fourfold) == pytest.approx(4, rel=0.1)

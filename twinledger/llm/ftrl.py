@@ -1,75 +1,132 @@
 """Sparse multinomial logistic regression by FTRL-Proximal (McMahan et al., 2013), with temperature calibration.
 
 Each shard of the examples is learnt online by one task. After every epoch Spark averages what the shards have
-learnt, and the next epoch starts from there (iterative parameter mixing, McDonald et al., 2010).
+learnt, and the next epoch starts from there (iterative parameter mixing, McDonald et al., 2010). A label has weights
+only for the features that occur in its own examples, so many labels do not multiply all features.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from twinledger.llm.arrays import count_up
+from twinledger.llm.corpus import runs
 from twinledger.operators.python_tasks import map_rows
 
 # ``draw`` is a random number that orders and shards the examples. The vectors are packed int32 and float32.
 EXAMPLES = "draw long, label int, features binary, values binary"
-SHARD_EXAMPLES = 1000
-# Updates are summed as integers, so that the model does not depend on the order in which tasks finish.
+SHARD_EXAMPLES_PER_LABEL = 250
+# Sums over tasks are taken of integers, so that the model does not depend on the order in which tasks finish.
 FIXED_POINT = 1 << 30
 TEMPERATURES = np.geomspace(0.05, 20, 121)
+FEATURE_BYTES_AT_ONCE = 1 << 22
+
+
+@dataclass(frozen=True)
+class Weights:
+    """A sparse matrix: from ``starts[feature]`` to the next start lie that feature's ``labels`` and ``values``."""
+
+    label_count: int
+    starts: np.ndarray
+    labels: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def zeros(cls, features: int, labels: int, cells: np.ndarray) -> Weights:
+        """The matrix with room for some ascending cells, each given as ``feature * labels + label``."""
+        starts = np.searchsorted(cells, np.arange(features + 1) * labels)
+        return cls(labels, starts, (cells % labels).astype(np.int32), np.zeros(len(cells), np.float32))
+
+    def cells(self, features: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The indexes of the cells that a sparse vector meets, and its value at each."""
+        firsts = self.starts.take(features)
+        owners, offsets = count_up(self.starts.take(features + 1) - firsts)
+        return firsts.take(owners) + offsets, values.take(owners)
+
+    def logits(self, features: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """The product with a sparse vector."""
+        cells, values = self.cells(features, values)
+        return np.bincount(self.labels.take(cells), values * self.values.take(cells), self.label_count)
+
+    def without_zeros(self) -> Weights:
+        """The same matrix in less room."""
+        kept = np.flatnonzero(self.values)
+        return Weights(self.label_count, np.searchsorted(kept, self.starts), self.labels[kept], self.values[kept])
 
 
 @dataclass(frozen=True)
 class Ftrl:
-    """The per-coordinate learning rate ``alpha / (beta + sqrt(n))`` and the elastic-net penalties."""
+    """The per-coordinate learning rate ``alpha / (beta + sqrt(n))`` and the elastic-net penalties.
+
+    While it learns, every task is sent 12 bytes for each weight. A fit that needs more than ``max_weights`` raises
+    ``ValueError`` first; by default that is room for some thousands of languages.
+    """
 
     alpha: float = 2.0
     beta: float = 0.1
     l1: float = 0.002
     l2: float = 0.01
     epochs: int = 3
+    max_weights: int = 1 << 26
 
-    def fit(self, examples: DataFrame, features: int, labels: int) -> np.ndarray:
-        """The weights, by feature and label, for a stored table of `EXAMPLES`. The L1 penalty leaves most at zero."""
-        shards = max(1, math.ceil(examples.count() / SHARD_EXAMPLES))
+    def fit(self, examples: DataFrame, features: int, labels: int) -> Weights:
+        """The weights for a stored table of `EXAMPLES`, but for those that the L1 penalty leaves at zero."""
+        room = Weights.zeros(features, labels, self._occurring_cells(examples, labels))
+        shards = max(1, math.ceil(examples.count() / (SHARD_EXAMPLES_PER_LABEL * labels)))
         examples = examples.select(F.pmod(F.xxhash64("draw"), F.lit(shards)).alias("shard"), "*")
         examples = examples.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("shard", "draw")
-        state = np.zeros((2, features, labels), np.float32)
+        state = np.zeros((2, len(room.labels)), np.float32)
         for _ in range(self.epochs):
-            changes = self._epoch(examples, state).toArrow()
+            shared = examples.sparkSession.sparkContext.broadcast((room, state))
+            changes = self._epoch(examples, shared).toArrow()
+            shared.destroy()
             state.flat[changes["cell"].to_numpy()] += changes["change"].to_numpy() / (FIXED_POINT * shards)
-        return self.weights(*state)
+        return replace(room, values=self.weights(*state)).without_zeros()
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
         """The regularised leader for the adjusted gradient sums ``z`` and the squared gradient sums ``n``."""
         return (np.clip(z, -self.l1, self.l1) - z) / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
 
-    def learn(self, state: np.ndarray, examples: Iterable[tuple[int, np.ndarray, np.ndarray]]) -> None:
+    def learn(self, room: Weights, state: np.ndarray, examples: Iterable[tuple[int, np.ndarray, np.ndarray]]) -> None:
         """Update ``z`` and ``n``, the two halves of ``state``, by each label with its features and their values."""
         z, n = state
-        for label, features, values in examples:
-            sums, squares = z[features], n[features]
+        for label, *vector in examples:
+            cells, values = room.cells(*vector)
+            sums, squares, labels = z[cells], n[cells], room.labels[cells]
             weights = self.weights(sums, squares)
-            error = softmax(values @ weights)
+            error = softmax(np.bincount(labels, values * weights, room.label_count))
             error[label] -= 1
-            gradient = np.outer(values, error)
-            n[features] = grown = squares + gradient**2
-            z[features] = sums + gradient - (np.sqrt(grown) - np.sqrt(squares)) / self.alpha * weights
-
-    def _epoch(self, examples: DataFrame, state: np.ndarray) -> DataFrame:
-        shared = examples.sparkSession.sparkContext.broadcast(state)
-
+            gradient = values * error[labels]
+            n[cells] = grown = squares + gradient**2
+            z[cells] = sums + gradient - (np.sqrt(grown) - np.sqrt(squares)) / self.alpha * weights
+
+    def _occurring_cells(self, examples: DataFrame, labels: int) -> np.ndarray:
+        def occurring(rows):
+            for run in runs(rows, FEATURE_BYTES_AT_ONCE):
+                cells = [np.frombuffer(features, np.int32) * np.int64(labels) + label for label, features in run]
+                yield (np.unique(np.concatenate(cells)),)
+
+        cells = map_rows(examples.select("label", "features"), occurring, "cells array<long>")
+        cells = cells.select(F.explode("cells")).distinct().limit(self.max_weights + 1).toArrow()
+        if len(cells) > self.max_weights:
+            raise ValueError(f"{labels} labels need more than {self.max_weights} weights; raise max_weights")
+        return np.sort(cells[0].to_numpy())
+
+    def _epoch(self, examples: DataFrame, shared: Broadcast) -> DataFrame:
         def learn_shards(rows):
+            room, state = shared.value
             for _, shard in groupby(rows, lambda row: row[0]):
-                learnt = shared.value.copy()
-                self.learn(learnt, (_unpacked(*row[2:]) for row in shard))
-                learnt -= shared.value
+                learnt = state.copy()
+                self.learn(room, learnt, (_unpacked(*row[2:]) for row in shard))
+                learnt -= state
                 cells = np.flatnonzero(learnt)
                 yield cells, (learnt.flat[cells] * FIXED_POINT).astype(np.int64)
 
@@ -84,36 +141,25 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=-1, keepdims=True)
 
 
-def calibrate(examples: DataFrame, weights: np.ndarray) -> float:
-    """The `best_temperature` for a bounded table of `EXAMPLES` that the weights were not fitted on."""
-    shared = examples.sparkSession.sparkContext.broadcast(weights)
-
-    def logits(rows):
-        for draw, *packed in rows:
-            label, features, values = _unpacked(*packed)
-            yield draw, label, values @ shared.value[features]
-
-    scored = map_rows(examples, logits, "draw long, label int, logits array<float>").toArrow().sort_by("draw")
-    if not len(scored):
-        return 1.0
-    return best_temperature(np.stack(scored["logits"].to_numpy()).astype(float), scored["label"].to_numpy())
-
-
-def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The divisor of the logits with the least cross-entropy (Guo et al., 2017).
+def calibrate(examples: DataFrame, weights: Weights) -> float:
+    """The divisor of the logits with the least cross-entropy on `EXAMPLES` that were set aside (Guo et al., 2017).
 
     The targets are smoothed by one imaginary mistake, as in Platt scaling. Otherwise examples that are all
     classified rightly would drive the temperature to zero.
     """
-    doubt = 1 / (len(labels) + 2)
-    targets = np.full(logits.shape, doubt / logits.shape[1])
-    targets[np.arange(len(labels)), labels] += 1 - doubt
-
-    def cross_entropy(temperature):
-        scaled = (logits - logits.max(axis=1, keepdims=True)) / temperature
-        return np.log(np.exp(scaled).sum(axis=1)).sum() - (targets * scaled).sum()
-
-    return float(min(TEMPERATURES, key=cross_entropy))
+    shared, doubt = examples.sparkSession.sparkContext.broadcast(weights), 1 / (examples.count() + 2)
+
+    def cross_entropies(rows):
+        for _, *packed in rows:
+            label, *vector = _unpacked(*packed)
+            logits = shared.value.logits(*vector)
+            scaled = (logits - logits.max()) / TEMPERATURES[:, None]
+            expected = (1 - doubt) * scaled[:, label] + doubt * scaled.mean(axis=1)
+            yield (((np.log(np.exp(scaled).sum(axis=1)) - expected) * FIXED_POINT).astype(np.int64),)
+
+    entropies = map_rows(examples, cross_entropies, "entropies array<long>").select(F.posexplode("entropies"))
+    best = entropies.groupBy("pos").agg(F.sum("col").alias("entropy")).orderBy("entropy", "pos").first()
+    return float(TEMPERATURES[best.pos]) if best else 1.0
 
 
 def _unpacked(label: int, features: bytes, values: bytes) -> tuple[int, np.ndarray, np.ndarray]:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from twinledger.llm.corpus import document_id, utf8
-from twinledger.llm.ftrl import EXAMPLES, Ftrl, calibrate, softmax
+from twinledger.llm.ftrl import EXAMPLES, Ftrl, Weights, calibrate, softmax
 from twinledger.llm.tasks import materialize
 from twinledger.operators.python_tasks import map_rows, prepare_workers
 
@@ -19,7 +19,6 @@ UNDETERMINED = "und"
 LONGEST_NGRAM = 3
 FEATURE_BITS = 17
 FEATURES = 1 << FEATURE_BITS
-MAX_LANGUAGES = 256  # keeps the model, which every task gets, within 128 MB
 CALIBRATION_EVERY = 5
 HASHED_AT_ONCE = 1 << 18
 
@@ -29,29 +28,26 @@ _LETTER = regex.compile(r"\p{L}")
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``idf`` by feature, ``weights`` by feature and language, and the calibrated ``temperature``."""
+    """``idf`` by feature, sparse ``weights`` by feature and language, and the calibrated ``temperature``."""
 
     languages: tuple[str, ...]
     idf: np.ndarray
-    weights: np.ndarray
+    weights: Weights
     temperature: float = 1.0
 
     def predict(self, text: str) -> tuple[str, float]:
         """The most probable language and its probability. Of equally probable ones, the first in the alphabet."""
         if not self.languages or not _LETTER.search(text):
             return UNDETERMINED, 0.0
-        features, values = tf_idf(text, self.idf)
-        probabilities = softmax((values @ self.weights.take(features, axis=0)).astype(float) / self.temperature)
+        probabilities = softmax(self.weights.logits(*tf_idf(text, self.idf)) / self.temperature)
         return self.languages[probabilities.argmax()], float(probabilities.max())
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model as a new Parquet table of one row, with only the weights that are not zero."""
-        cells = np.flatnonzero(self.weights)
+        """Write the model as a new Parquet table of one row."""
         row = {
             "languages": pa.array([self.languages], pa.list_(pa.string())),
             "idf": [self.idf],
-            "cells": [cells],
-            "weights": [self.weights.flat[cells]],
+            **{name: [getattr(self.weights, name)] for name in ("starts", "labels", "values")},
             "temperature": [self.temperature],
         }
         spark.createDataFrame(pa.table(row)).write.parquet(path)
@@ -60,8 +56,8 @@ class LanguageModel:
     def load(cls, spark: SparkSession, path: str) -> LanguageModel:
         """The model that `save` wrote."""
         row = spark.read.parquet(path).first()
-        weights = np.zeros((FEATURES, len(row.languages)), np.float32)
-        weights.reshape(-1)[row.cells] = row.weights
+        cells = np.array(row.starts), np.array(row.labels, np.int32), np.array(row.values, np.float32)
+        weights = Weights(len(row.languages), *cells)
         return cls(tuple(row.languages), np.array(row.idf, np.float32), weights, row.temperature)
 
 
@@ -70,22 +66,22 @@ def train_language_model(docs: DataFrame, examples_per_language: int = 2000, ftr
 
     Document frequencies are counted over all these rows. The classifier is fitted on a sample of at most
     ``examples_per_language`` whole, different texts per language, a fifth of which is set aside to calibrate it.
-    The same rows always give the same model. With no such rows, the model knows no language.
+    The same rows always give the same model. With no such rows, the model knows no language. There may be any number
+    of languages, as each has weights only for the n-grams of its own texts.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     labelled = labelled.select(F.col("lang").cast("string"), utf8()).withColumn("draw", F.xxhash64("lang", "utf8"))
-    sizes = dict(labelled.groupBy("lang").agg(F.approx_count_distinct("draw")).head(MAX_LANGUAGES + 1))
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
+    sizes = dict(labelled.groupBy("lang").agg(F.approx_count_distinct("draw")).collect())
     languages = tuple(sorted(sizes))
     if not languages:
-        return LanguageModel((), np.ones(FEATURES, np.float32), np.zeros((FEATURES, 0), np.float32))
+        return LanguageModel((), np.ones(FEATURES, np.float32), Weights.zeros(FEATURES, 0, np.zeros(0, np.int64)))
     idf = _inverse_document_frequencies(labelled.select("utf8"))
+    labels = {language: label for label, language in enumerate(languages)}
 
     def vectors(rows):
         for language, text, draw in rows:
             features, values = tf_idf(text.decode(errors="replace"), idf)
-            yield draw, languages.index(language), features.tobytes(), values.tobytes()
+            yield draw, labels[language], features.tobytes(), values.tobytes()
 
     examples = materialize(map_rows(_sample(labelled, sizes, examples_per_language), vectors, EXAMPLES))
     # A language with only a handful of texts needs them all to be learnt.
