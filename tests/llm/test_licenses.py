@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import re
+import time
 
 import pytest
 
@@ -28,6 +30,11 @@ LABELS = {
     "LGPLv2.1 or GPLv2": "gpl-2.0,lgpl-2.1",
     "SPDX-License-Identifier: MIT-0": "mit-0",
     "SPDX-License-Identifier: BSD-3-Clause": "bsd-3-clause",
+    "SPDX-License-Identifier: MIT OR Apache-2.0": "apache-2.0,mit",
+    "SPDX-License-Identifier: ((GPL-2.0-or-later WITH Linux-syscall-note) OR ISC) AND Zlib": "gpl-2.0,isc,zlib",
+    "SPDX-License-Identifier: ISC. Written at Harvard and MIT": "isc",
+    "Das Angeln ist nur mit Lizenz erlaubt.": "",
+    "Der Code steht unter der MIT-Lizenz.": "mit",
     "the simplified BSD license": "bsd-2-clause",
     "This is free and unencumbered software released into the public domain.": "unlicense",
     "This file is in the public domain.": "public-domain",
@@ -45,17 +52,63 @@ def test_labels(spark):
     assert all(0 <= row.score <= 1 and bool(row.score) == bool(row.labels) for row in found)
 
 
-def test_the_keyword_filter_loses_no_match_of_any_rule(spark):
-    text = " ".join(LABELS)
+def example(rule, chance):
+    """Words that match a signature, with its groups filled in at random."""
+
+    def expand(group):
+        times = chance.randint(int(group[3] or 0), int(group[4] or 1)) if group[2] else 1
+        return "".join(chance.choices(group[1].split("|"), k=times))
+
+    text = "".join(rule.regexes).replace(r"(?! \d\b)", "").replace(r"\S+", "thing").replace(r"\d", "7")
+    text, groups = re.sub(r"\[(.*?)]", lambda choice: chance.choice(choice[1]), text), 1
+    while groups:
+        text, groups = re.subn(r"\(\?:([^()]*)\)(\?|\{(\d+),(\d+)})?", expand, text)
+    return re.sub(r"(.)\?", lambda optional: chance.choice([optional[1], ""]), text)
+
+
+def test_every_signature_is_found_in_an_example_and_not_always_overruled(spark):
+    chance = random.Random(0)
+    rows = [(number, example(rule, chance)) for number, rule in enumerate(RULES) for _ in range(3)]
+    labelled = set()
+    for row in detect_licenses(documents(spark, rows)).collect():
+        assert row.doc_id in {found.rule for found in row.detections}, RULES[row.doc_id]
+        if RULES[row.doc_id].label in {found.label for found in row.detections if not found.suppressed}:
+            labelled.add(row.doc_id)
+    assert [rule for number, rule in enumerate(RULES) if number not in labelled] == []
+
+
+def test_passages_and_neighbourhoods_equal_a_search_of_the_whole_text_and_all_pairs(spark):
+    def overrules(one, other):
+        (rule, start, end), (other_rule, other_start, other_end) = one, other
+        order = RULES[rule].tier.priority - RULES[other_rule].tier.priority
+        contains = start <= other_start and other_end <= end and (one[1:] != other[1:] or rule < other_rule)
+        return start < other_end and other_start < end and (order > 0 or order == 0 and contains)
+
+    chance = random.Random(1)
+    parts = [*LABELS, *(example(rule, chance) for rule in RULES), *["filler " * 70] * 20]
+    text = " ".join(chance.sample(parts, len(parts)))
     words = " ".join(re.findall(WORD, text.lower()))
     expected = {
-        (number, words.count(" ", 0, match.start()), len(match[1].split()))
+        (number, words.count(" ", 0, match.start(1)), words.count(" ", 0, match.end(1)) + 1)
         for number, rule in enumerate(RULES)
-        for match in re.finditer(rf"(?<!\S)(?=({rule.regex})(?!\S))", words)
+        for match in re.finditer(r"(?<!\S)(?={}({})(?!\S))".format(*rule.regexes), words)
     }
     detections = detect_licenses(documents(spark, [(1, text)])).first().detections
     assert len(RULES) > 300
-    assert {(found.rule, found.start, found.end - found.start) for found in detections} == expected
+    assert sorted((found.rule, found.start, found.end, found.suppressed) for found in detections) == sorted(
+        (*one, any(overrules(other, one) for other in expected)) for one in expected
+    )
+
+
+def test_the_time_for_a_file_of_notices_grows_with_its_length(spark):
+    def seconds(text):
+        started = time.perf_counter()
+        assert summarize_licenses(detect_licenses(documents(spark, [(1, text)]))).first().score == 1
+        return time.perf_counter() - started
+
+    notices = " ".join(example(rule, random.Random(2)) for rule in RULES)
+    small = notices * (1 + 100_000 // len(notices))
+    assert seconds(small) * 20 > seconds(small * 10)
 
 
 def test_priority_then_containment_then_rule_order_decide(spark):
@@ -77,6 +130,12 @@ def test_a_keyword_must_be_part_of_every_match(signature):
         Rule("label", signature, HINT)
 
 
+def test_a_signature_must_have_a_greatest_length():
+    assert Rule("label", r"(?:the |one of the )?@word (?:\S+ ){1,4}end", HINT).max_words == 9
+    with pytest.raises(ValueError, match="any number"):
+        Rule("label", r"@word (?:\S+ )*end", HINT)
+
+
 def test_base_phrases_in_odd_rows(spark, tmp_path):
     texts = [
         "CC-BY cc\n\nby acc by cc bye cc_by",

@@ -2,7 +2,8 @@
 
 A signature is a regular expression over lower-case words that are joined by single blanks, so "CC BY-SA 4.0" reads
 ``cc by sa 4 0``. It matches whole words only. ``\\S+`` is any word, and ``@`` marks the keyword: a whole word, outside
-any group, without which the rule is not even tried. Labels follow the SPDX identifiers where there is one.
+any group, without which the rule is not even tried. Words before a ``^`` must be there, but are no part of what is
+detected. Labels follow the SPDX identifiers where there is one.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 
@@ -38,11 +40,27 @@ class Rule:
     base: bool = False
 
     def __post_init__(self):
-        outside, groups = self.signature, 1
-        while groups:
-            outside, groups = re.subn(r"\([^()]*\)", "", outside)
-        if self.signature.count("@") != 1 or "@" not in outside or "|" in outside:
+        if self.signature.count("@") != 1 or "@" not in self._outline or "|" in self._outline:
             raise ValueError(f"one keyword must be part of every match of {self.signature!r}")
+        if re.search(r"\)(?:[*+]|\{\d+,\})", self.signature):
+            raise ValueError(f"{self.signature!r} could match any number of words")
+
+    @property
+    def max_words(self) -> int:
+        """How many words the rule looks at, at most."""
+        return self._outline.count(" ") + 1
+
+    @cached_property
+    def _outline(self) -> str:
+        """The signature with each group replaced by as many blanks as it can match."""
+
+        def blanks(group: re.Match) -> str:
+            return " " * max(choice.count(" ") for choice in group[1].split("|")) * int(group[2] or 1)
+
+        outline, groups = self.signature, 1
+        while groups:
+            outline, groups = re.subn(r"\(([^()]*)\)(?:\{(?:\d+,)?(\d+)\})?", blanks, outline)
+        return outline
 
     @property
     def keyword(self) -> str:
@@ -50,10 +68,11 @@ class Rule:
         return re.search(r"@(\w+)", self.signature)[1]
 
     @property
-    def regex(self) -> str:
-        """The signature as a plain regular expression. Except in a base phrase, "license" may be "licence"."""
+    def regexes(self) -> tuple[str, str]:
+        """Plain expressions for the context and the detection. Except in a base phrase, "license" may be "licence"."""
         signature = self.signature if self.base else re.sub(r"(?<!@)\blicense\b", "licen[cs]e", self.signature)
-        return signature.replace("@", "")
+        context, _, detected = signature.replace("@", "").rpartition("^")
+        return context, detected
 
 
 BASE_PHRASES = """
@@ -215,7 +234,7 @@ NAMES = """
     mit           @mit (?:style )?licen[cs]ed?
     mit           licen[cs]ed? (?:under )?(?:the )?@mit(?: license)?
     mit           @expat license
-    mit           mit @lizenz
+    mit           (?:unter|unter der|unter einer|bedingungen der|gemäß der) ^mit @lizenz
     mit           @licencia mit
     x11           @x11 license
     isc           @isc licen[cs]ed?
@@ -286,6 +305,8 @@ HINTS = r"""
 
 # SPDX identifiers without a version in `VERSIONED_NAMES`.
 PLAIN_IDENTIFIERS = "mit-0 mit isc 0bsd bsd-2-clause bsd-3-clause bsd-4-clause zlib unlicense cc0-1.0 wtfpl x11 ms-pl"
+# What else stands between the identifiers of a tag such as "GPL-2.0-or-later WITH Linux-syscall-note OR MIT".
+EXPRESSION_WORDS = "or and with only later exception classpath gcc llvm linux syscall note"
 
 _BEFORE_VERSION = "(?:license )?(?:as published by the free software foundation )?(?:(?:either )?version |v ?)?"
 
@@ -318,9 +339,13 @@ def _all_rules() -> tuple[Rule, ...]:
         for version in versions.split(",")
     ]
     identifiers = dict.fromkeys([*PLAIN_IDENTIFIERS.split(), *(rule.label for rule in versioned)])
+    spelt = {label: re.sub("[-.]", " ", label) for label in identifiers}
+    operand = "|".join(dict.fromkeys(" ".join([*spelt.values(), EXPRESSION_WORDS]).split()))
+    later_in_tag = f"@spdx license identifier (?:(?:{operand}) ){{1,20}}(?:or|and) ^"
     return (
         *(Rule(None, signature, DENIAL) for (signature,) in _lines(DENIALS, 1)),
-        *(Rule(label, f"@spdx license identifier {re.sub('[-.]', ' ', label)}", TAG) for label in identifiers),
+        *(Rule(label, f"@spdx license identifier {words}", TAG) for label, words in spelt.items()),
+        *(Rule(label, later_in_tag + words, TAG) for label, words in spelt.items()),
         *_listed(WORDINGS, WORDING),
         *versioned,
         *_listed(IDENTIFIERS, VERSIONED),

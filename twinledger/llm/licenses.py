@@ -1,7 +1,10 @@
 """License and rights statements in texts, found by ordered signature rules. All of it runs in the JVM, unshuffled.
 
-A rule's regular expression runs only on the texts that hold its keyword. Where detections overlap, the one of higher
+A rule's regular expression runs only on the passages that hold its keyword. Where detections overlap, the one of higher
 priority suppresses the other; at equal priority, the one that contains the other does, and then the earlier rule.
+
+No rule looks at more than a known number of words, its reach. Passages are twice that long, and a detection is held
+against those of its neighbourhood only, so the time grows in step with the length of a text.
 """
 
 from __future__ import annotations
@@ -23,29 +26,45 @@ WORD = "[a-z0-9\x80-\U0010ffff]++"
 _RULES_BY_KEYWORD = """map<string, array<struct<
     rule: int, label: string, priority: int, confidence: double, base: boolean, regex: string>>>"""
 
-# Rules run on "<0>all<1>rights<2>reserved<3>", so that every match tells its own place. The array of one element
-# has that text built once, and not once for each rule.
+# Rules run on "<0>all<1>rights<+2>reserved<+3>", so that every match tells its own place. A passage overlaps the next
+# one by half. No match starts in that half, which the plus signs mark.
+_PLACE = r"(?:<\+?\d+>)"
+_PASSAGES = """
+    if(size(keywords) = 0, array(), transform(
+        filter(
+            transform(sequence(0, size(words) - 1, {reach}), first -> struct(
+                first as first, array_intersect(keywords, slice(words, first + 1, 2 * {reach})) as keywords)),
+            passage -> size(passage.keywords) > 0),
+        passage -> struct(passage.keywords as keywords, concat(
+            array_join(transform(slice(words, passage.first + 1, 2 * {reach}), (word, at) ->
+                concat(if(at < {reach}, '<', '<+'), passage.first + at, '>', word)), ''),
+            '<+', least(size(words), passage.first + 2 * {reach}), '>') as text)))"""
+
+# The array of one element has the passages of a keyword joined once, and not once for each of its rules.
 _DETECTIONS = """
-    if(size(rules) = 0, array(), sort_array(transform(
-        array(concat(array_join(transform(words, (word, place) -> concat('<', place, '>', word)), ''),
-                     '<', size(words), '>')),
-        numbered -> flatten(transform(rules, r -> transform(regexp_extract_all(numbered, r.regex, 1), found -> struct(
+    sort_array(flatten(zip_with(keywords, rules, (keyword, gated) -> transform(
+        array(array_join(filter(passages, passage -> array_contains(passage.keywords, keyword)).text, '')),
+        near -> flatten(transform(gated, r -> transform(regexp_extract_all(near, r.regex, 1), found -> struct(
             bigint(substring_index(found, '>', 1)) as start, bigint(substring_index(found, '<', -1)) as end,
             r.rule as rule, r.label as label, r.priority as priority, r.confidence as confidence, r.base as base))))
-    )[0]))"""
+    )[0])))"""
 
-# A rule matches at most once at each word, so detections that overlap are at most this far apart in their list.
-_REACH = "int(size(rules) * array_max(transform(detections, d -> d.end - d.start)))"
+# The detections in runs that start within one reach. Those that overlap are in the same run or in neighbouring ones.
+_RUNS = """
+    transform(
+        array(filter(sequence(0, size(detections)), at ->
+            at in (0, size(detections)) or detections[at].start div {reach} > detections[at - 1].start div {reach})),
+        cuts -> transform(slice(cuts, 2, size(cuts)), (cut, n) -> slice(detections, cuts[n] + 1, cut - cuts[n])))[0]"""
 
-_RESOLVED = f"""
-    transform(array({_REACH}), reach -> transform(detections, (d, i) -> struct(
+_RESOLVED = """
+    flatten(transform(runs, (run, n) -> transform(run, d -> struct(
         d.start as start, d.end as end, d.rule as rule, d.label as label, d.confidence as confidence, d.base as base,
-        exists(slice(detections, greatest(1, i + 1 - reach), 2 * reach + 1), other ->
+        exists(slice(runs, greatest(1, n), 3), near -> exists(near, other ->
             other.start < d.end and d.start < other.end and (
                 other.priority > d.priority
                 or other.priority = d.priority and other.start <= d.start and d.end <= other.end
-                    and (other.end - other.start > d.end - d.start or other.rule < d.rule))
-        ) as suppressed)))[0]"""
+                    and (other.end - other.start > d.end - d.start or other.rule < d.rule)))
+        ) as suppressed))))"""
 
 
 def detect_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -60,10 +79,15 @@ def detect_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame
     """
     lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
     texts = docs.select(document_id(), F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words"))
-    by_keyword = _rules_by_keyword(rules)
-    keywords = F.array_intersect("words", F.map_keys(by_keyword))
-    texts = texts.withColumn("rules", F.flatten(F.transform(keywords, lambda keyword: by_keyword[keyword])))
-    texts = texts.withColumn("detections", F.expr(_DETECTIONS))
+    by_keyword, reach = _rules_by_keyword(rules), max((rule.max_words for rule in rules), default=1)
+    texts = (
+        texts.withColumn("keywords", F.array_intersect("words", F.map_keys(by_keyword)))
+        .withColumn("rules", F.transform("keywords", lambda keyword: by_keyword[keyword]))
+        .withColumn("passages", F.expr(_PASSAGES.format(reach=reach)))
+    )
+    # Behind a generator the passages are built once. Spark would otherwise move that into the loop over the keywords.
+    texts = texts.withColumn("passages", F.explode(F.array("passages"))).withColumn("detections", F.expr(_DETECTIONS))
+    texts = texts.withColumn("runs", F.expr(_RUNS.format(reach=reach)))
     return texts.select("doc_id", F.size("words").cast("long").alias("n_words"), F.expr(_RESOLVED).alias("detections"))
 
 
@@ -90,7 +114,8 @@ def summarize_licenses(detected: DataFrame) -> DataFrame:
 def _rules_by_keyword(rules: Sequence[Rule]) -> Column:
     table = defaultdict(list)
     for number, rule in enumerate(rules):
-        numbered = rule.regex.replace(r"\S", "[^<>]").replace(" ", r"(?:<\d+>)")
+        context, detected = (regex.replace(r"\S", "[^<>]").replace(" ", _PLACE) for regex in rule.regexes)
+        start = rf"\d++>{context.removesuffix(_PLACE)}<\+?" if context else ""
         table[rule.keyword].append(
             {
                 "rule": number,
@@ -98,7 +123,7 @@ def _rules_by_keyword(rules: Sequence[Rule]) -> Column:
                 "priority": rule.tier.priority,
                 "confidence": rule.tier.confidence,
                 "base": rule.base,
-                "regex": rf"<(?=(\d++>(?:{numbered})<\d+)>)",
+                "regex": rf"<(?={start}(\d++>(?:{detected})<\+?\d+)>)",
             }
         )
     return F.from_json(F.lit(json.dumps(table)), _RULES_BY_KEYWORD)
