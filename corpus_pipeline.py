@@ -7,6 +7,8 @@ any length count in full, and no rows give no rows. The operators' docstrings sa
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,31 +22,46 @@ from twinledger.llm.simhash import drop_near_duplicates
 from twinledger.llm.tasks import WRITE_SETTINGS
 from twinledger.llm.tokenization import tokenizer_file
 from twinledger.session import settings
-from twinledger.sinks.workspace import output_folder, short_lived_scratch
+from twinledger.sinks.workspace import exists, output_folder, publish_folder, short_lived_scratch
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Learn the languages from the labelled rows, and drop texts that have no letter or no probable language."""
+    """Learn the languages from the labelled rows, and drop texts that have no letter or no probable language.
+
+    Null and empty texts go. A row without a label is judged like any other; if no row has one, all with a letter stay.
+    """
     return drop_unidentified(docs, train_language_model(docs))
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of texts that differ only in white space, repeated rows among them, keep the longest."""
+    """Of texts that differ only in white space, repeated rows among them, keep the longest.
+
+    Ties go to the smallest id, null last, and then to the first row. Null and empty texts are copies of each other.
+    """
     return drop_exact_duplicates(docs)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of texts whose SimHashes are connected by steps of three bits, keep the one with the smallest id."""
+    """Of texts whose SimHashes are connected by steps of three bits, keep the one with the smallest id.
+
+    Texts without a word, null ones too, all have the fingerprint zero and so form one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the texts that hold an item of the data folder's ``benchmark`` table."""
+    """Drop the texts that hold an item of the data folder's ``benchmark`` table.
+
+    Null and empty texts stay, and repeated rows stay or go together. An empty benchmark drops nothing.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, data_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut the documents into the pieces of sequences of 2048 tokens, each with its ids and their checksum."""
+    """Cut the documents into the pieces of sequences of 2048 tokens, each with its ids and their checksum.
+
+    A null or empty text is just the end id. Null ids come last, and repeated rows are packed as often as they occur.
+    """
     pieces = pack_documents(docs, tokenizer_file(WORD_TOKENIZER), PACKING_END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
@@ -62,14 +79,19 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to the ``documents`` in the folder ``sf_dir``, and return the packed pieces.
 
-    Each stage is written to ``<out_dir>/<name>`` and read from there by the next. Its scratch tables go at once.
+    Each stage is written aside, renamed to ``<out_dir>/<name>`` when it is complete, and read from there by the next.
+    Its scratch tables go at once. A run with the folder of one that has stopped goes on after the last complete stage,
+    so other documents need another folder.
     """
     folder = output_folder(spark, out_dir)
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        with short_lived_scratch(spark):
-            kept = stage(spark, docs, sf_dir)
-            with settings(spark, WRITE_SETTINGS):
-                kept.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(kept.schema).parquet(f"{folder}/{name}")
+        if not exists(spark, f"{folder}/{name}"):
+            attempt = f"{folder}/_attempts/{name}-{uuid.uuid4().hex}"
+            with short_lived_scratch(spark):
+                kept = stage(spark, docs, sf_dir)
+                with settings(spark, WRITE_SETTINGS):
+                    kept.write.parquet(attempt)
+            publish_folder(spark, attempt, f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
