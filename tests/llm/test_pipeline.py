@@ -15,10 +15,14 @@ from twinledger.sinks.stored_table import StoredTable
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 
-def run(spark, tiny, folder, rows):
-    """Run the pipeline on the rows, and return what each stage wrote."""
+def write_input(spark, tiny, folder, rows):
     documents(spark, rows, SCHEMA).write.parquet(f"{folder}/documents.parquet")
     spark.read.parquet(f"{tiny}/benchmark.parquet").write.parquet(f"{folder}/benchmark.parquet")
+
+
+def run(spark, tiny, folder, rows):
+    """Run the pipeline on the rows, and return what each stage wrote."""
+    write_input(spark, tiny, folder, rows)
     pieces = corpus_pipeline.run(spark, str(folder), f"{folder}/out").collect()
     return [*(spark.read.parquet(f"{folder}/out/{name}").collect() for name, _ in corpus_pipeline.STAGES[:-1]), pieces]
 
@@ -29,7 +33,7 @@ def rows(tiny):
     words = " ".join(text for _, text, language, *_ in supplied if language == "en").split()[::-1]
     (item,), long = read_rows(tiny, "benchmark", "text")[0], " ".join(words)
     planted = [
-        (1000, None), (1001, "12 34 ..."), (1002, f"{long}  "), (1003, long), (1004, f"{long} more"),
+        (1000, None), (1006, ""), (1001, "12 34 ..."), (1002, f"{long}  "), (1003, long), (1004, f"{long} more"),
         (1005, " ".join([*words[:900:3], item])), *[(None, " ".join(words[:900:2]))] * 2,
     ]
     return [*supplied, *((doc_id, text, None, None, None) for doc_id, text in planted)]
@@ -56,7 +60,7 @@ def test_filters_pass_clean_rows_on_unchanged(spark, tiny, rows, stages):
         assert Counter(kept) <= Counter(before) and kept[0].__fields__ == given[0].__fields__
     identified, distinct, dissimilar, clean, _ = stages
     items = [text for (text,) in read_rows(tiny, "benchmark", "text")]
-    assert len(identified) == len(rows) - 2
+    assert len(identified) == len(rows) - 3
     assert len(distinct) == len({re.sub(r"[ \t-\r]", "", row.text) for row in identified})
     assert Counter(clean) == Counter(row for row in dissimilar if not any(item in row.text for item in items))
 
@@ -69,6 +73,24 @@ def test_all_that_is_left_is_packed(stages, word_bpe, library_ids):
     assert packed == {row.doc_id: len(library_ids(word_bpe, row.text)) + 1 for row in clean}
 
 
+def test_a_rerun_after_a_crash_goes_on_with_the_stage_that_failed(spark, tiny, rows, stages, tmp_path, monkeypatch):
+    def failing_once(name, stage):
+        def attempt(spark, docs, data_dir):
+            calls.append(name)
+            return stage(spark, docs, data_dir) if calls.count(name) > 1 else docs.selectExpr("int(raise_error('cut'))")
+
+        return name, attempt
+
+    calls, names = [], [name for name, _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [failing_once(*stage) for stage in corpus_pipeline.STAGES])
+    write_input(spark, tiny, tmp_path, rows)
+    for _ in names:
+        with pytest.raises(Exception, match="cut"):
+            corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+    assert Counter(corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").collect()) == Counter(stages[-1])
+    assert calls == [name for name in names for _ in range(2)]
+
+
 def test_no_rows(spark, tiny, tmp_path):
     assert run(spark, tiny, tmp_path, []) == [[]] * 5
 

@@ -1,33 +1,43 @@
-"""The jobs give the same rows when shuffle output keeps getting lost, as it does with an executor."""
+"""The jobs give the same rows when shuffle output gets lost, as it does with an executor."""
 
 from __future__ import annotations
 
 import threading
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.llm.made_up import rows_of
 from twinledger.llm import queries
+from twinledger.llm.__main__ import JOBS
 
 LOSSES = 3  # Spark gives up on a stage after four
 
 
-@pytest.mark.parametrize(
-    "job", [queries.repeated_substrings, queries.stored_token_ids, queries.exact_duplicates, queries.archived_pages]
-)
+def lose_outputs(spark, done):
+    """Discard all shuffle output whenever a further shuffle has some. Returns the shuffles that were made again."""
+    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    executor, first = spark.conf.get("spark.executor.id"), spark._jsc.sc().newShuffleId()
+    lost, remade, losses = set(), set(), 0
+    while True:
+        is_last = done.wait(0.005)
+        watched = range(first, max(lost, default=first) + 20)
+        available = {shuffle for shuffle in watched if tracker.getNumAvailableOutputs(shuffle)}
+        remade |= available & lost
+        if is_last or losses == LOSSES and remade:
+            return remade
+        if losses < LOSSES and available - lost:
+            tracker.removeOutputsOnExecutor(executor)
+            lost, losses = lost | available, losses + 1
+
+
+@pytest.mark.parametrize("job", [job for job in JOBS if job is not queries.license_labels])
 def test_lost_shuffle_output_changes_nothing(spark, tiny, job):
-    tracker, done = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker(), threading.Event()
-
-    def lose_outputs():
-        for _ in range(LOSSES):
-            if not done.wait(0.4):
-                tracker.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
-
-    expected = rows_of(job(spark, tiny))
-    saboteur = threading.Thread(target=lose_outputs)
-    saboteur.start()
-    try:
-        assert rows_of(job(spark, tiny)) == expected
-    finally:
-        done.set()
-        saboteur.join()
+    expected, done = rows_of(job(spark, tiny)), threading.Event()
+    with ThreadPoolExecutor(1) as pool:
+        remade = pool.submit(lose_outputs, spark, done)
+        try:
+            assert rows_of(job(spark, tiny)) == expected
+        finally:
+            done.set()
+    assert remade.result()
