@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.made_up import AWKWARD_TEXTS, documents, prose, read_rows, rows_of
+from tests.llm.made_up import AWKWARD_TEXTS, documents, prose, read_rows, rows_of, stated_rows
 from twinledger.llm import bloom, collocations, stripes
 from twinledger.llm.collocations import Phrases, find_collocations, rank_collocations
 from twinledger.llm.queries import top_collocations
@@ -119,4 +119,4 @@ def test_nothing_frequent_gives_no_rows(spark, rows):
 
 def test_job_on_the_supplied_documents(spark, tiny):
     expected = brute_force(read_rows(tiny, "documents", "lang", "text"), Phrases(), 2000)
-    assert expected and rows_of(top_collocations(spark, tiny)) == expected
+    assert expected and rows_of(top_collocations(spark, tiny)) == expected == stated_rows("top_collocations", tiny)

@@ -30,7 +30,6 @@ from twinledger.llm.arrays import HASH_MULTIPLIER, opens_run
 from twinledger.llm.bloom import BloomFilter
 from twinledger.llm.tasks import materialize
 from twinledger.operators.python_tasks import map_batches
-from twinledger.session import shuffle_partitions
 
 PIECE_BREAKS = b".,;:!?\n\v\f\r"
 # The key under which a stripe counts the rare words and the end of a piece, so that it adds up to its prefix's count.
@@ -45,6 +44,8 @@ MAX_CROWDED_PREFIXES = 1 << 20
 # A task adds up one bucket at a time, of about this many entries, and deals to at most this many buckets.
 BUCKET_ENTRIES = 1 << 20
 MAX_FAN_OUT = 256
+# A low guess of the text for each distinct word of a chunk, from which the first pass gets its buckets.
+BYTES_PER_NEW_WORD = 24
 
 _SCHEMA = "prefix_hash long, band long, group binary, prefix binary, next map<binary, long>"
 _BUNDLES = "bucket long, bundle binary"
@@ -60,8 +61,8 @@ def frequent_stripes(texts: DataFrame, max_words: int, min_count: int) -> DataFr
     prefix at least ``min_count`` times to that count, with the rest under `OTHER`. Every prefix that occurs so often
     has a stripe, and so has the empty one. A long stripe comes as several rows, its bands, which share no word.
     """
-    tasks = shuffle_partitions(texts.sparkSession)
-    sieve, levels = _Sieve(length=0, buckets=tasks, frequent=None, crowded={}, usual_bands=tasks), []
+    buckets = (texts.agg(F.sum(F.length("utf8"))).first()[0] or 0) // BYTES_PER_NEW_WORD // BUCKET_ENTRIES + 1
+    sieve, levels = _Sieve(length=0, buckets=buckets, frequent=None, crowded={}, usual_bands=buckets), []
     while True:
         levels.append(_stripes_of_level(texts, sieve, min_count))
         if len(levels) == max_words or not (sieve := _next_sieve(levels[-1], len(levels))):
