@@ -24,12 +24,13 @@ QUESTION = "{0} walks {2} {4} and {1} walks {3} {5}. If {6} adds {7} {8}, how fa
 ORIGINAL = QUESTION.format("Mira", "Oskar", 12, 7, "km", "km", "Mira", 3, "km", "Oskar", "Mira")
 SHORT = "Name the deepest lake on earth."
 APPLES = "{} has {} apples and buys {} more from {}. How many apples does {} have?"
-SWAP = "{} gives some of the red marbles to {} in the morning and then {} hands {}all of the blue marbles to {} at night."
+SWAP = "{} gives some of the red marbles to {} in the morning and {} hands {}all of the blue marbles to {} at night."
 ITEMS = [
-    (1, ORIGINAL), (2, SHORT), (3, "Who wrote Moby Dick?"), (4, None), (5, ", ".join(map(str, range(30)))), (1, ORIGINAL),
+    (1, ORIGINAL), (2, SHORT), (3, "Who wrote Moby Dick?"), (4, None), (5, ", ".join(map(str, range(30)))),
     (6, "What is 127 + 58 * 3 - 41 + 9?"), (7, APPLES.format("Tom", 5, 3, "Ann", "Tom")), (8, "Zugzwang?"),
     (9, "Solve the equation 3x + 7 = 22 for x."), (10, "Die Katze jagt die Maus durch den Garten."), (11, " ... "),
     (12, SWAP.format("Tom", "Ann", "Ann", "", "Tom")), (13, "Jonas kauft 4 Äpfel und isst einen. Wie viele hat Jonas?"),
+    (1, ORIGINAL),
 ]
 
 # What a document holds, with the item and the number of changed slots that must be found in it.
@@ -145,9 +146,10 @@ def generated_questions(count, seed):
 
     def fill(parts, consistent=True):
         chosen = {kind: chance.sample(own, 4) for kind, own in values.items()}
-        at = {"N0": iter([0, 0] if consistent else [0, 2]), "N1": iter([1, 1] if consistent else [1, 3])}
-        filled = (chosen[part[0]][next(at[part]) if part in at else int(part[1])] for part in parts if part[0] in values)
-        return " ".join(next(filled) if part[0] in values else part for part in parts)
+        filled = [chosen[part[0]][int(part[1])] if part[0] in values else part for part in parts]
+        if not consistent:
+            filled[parts.index("N0")], filled[parts.index("N1")] = chosen["N"][2:]
+        return " ".join(filled)
 
     return [pattern() for _ in range(count)], fill
 
@@ -194,7 +196,8 @@ def test_recall_and_false_alarms_on_generated_variants(spark, record_property):
         words = fill(parts, consistent).replace("Qax", "Mary Jane").split()
         if chance.random() < 0.3:
             words.insert(chance.randrange(len(words)), "really")
-        return f"{prose(len(words), 40)}. {chance.choice(['', 'Question ', 'Problem - ', 'Task 3: '])}{' '.join(words)}?"
+        heading = chance.choice(["", "Question ", "Problem - ", "Task 3: "])
+        return f"{prose(len(words), 40)}. {heading}{' '.join(words)}?"
 
     variants = [planted(parts) for parts in patterns[:500]]
     clean = [*(planted(parts, consistent=False) for parts in patterns[:500]), *map(planted, patterns[500:])]

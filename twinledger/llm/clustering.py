@@ -1,7 +1,7 @@
 """Clustering embeddings around centroids, in exact integer arithmetic.
 
-The vectors are quantised and stored once as pages of `subvectors`. Each round reads the pages, looks the distances up by
-code and sends back one sum per task and cluster. No vector is ever shuffled, and the result does not depend on the
+The vectors are quantised and stored once as pages of `subvectors`. Each round reads the pages, looks the distances up
+by code and sends back one sum per task and cluster. No vector is ever shuffled, and the result does not depend on the
 order of the rows.
 """
 
@@ -64,8 +64,8 @@ def cluster_embeddings(embeddings: DataFrame, k_means: KMeans) -> Clustering:
 
     A vector that is null, has another length, or has a null or non-finite component is left out. Repeated rows each
     count, and can start as equal centroids; vectors that share an id are tried in their own order, and null ids last.
-    Fewer vectors than clusters give fewer clusters, and none give none. A component beyond 64 bits counts as the nearest
-    that fits, and a distance beyond them is null. Other columns are ignored.
+    Fewer vectors than clusters give fewer clusters, and none give none. A component beyond 64 bits counts as the
+    nearest that fits, and a distance beyond them is null. Other columns are ignored.
     """
     spark = embeddings.sparkSession
     vectors = _usable(embeddings, k_means.dimensions)
@@ -84,9 +84,9 @@ def cluster_embeddings(embeddings: DataFrame, k_means: KMeans) -> Clustering:
 
 
 def describe_clusters(clustering: Clustering) -> DataFrame:
-    """Per cluster its ``centroid``, ``vectors``, their summed distances ``cluster_inertia``, and the ``inertia`` of all.
+    """Per cluster its ``centroid``, ``vectors``, and summed distances: its ``cluster_inertia``.
 
-    A sum that does not fit 64 bits is null.
+    The ``inertia`` is that of all clusters. A sum that does not fit 64 bits is null.
     """
     too_far = F.lit(1 << 62).cast(_EXACT) * 2
     summed = F.sum(F.coalesce(F.col("distance").cast(_EXACT), too_far)).alias("summed")

@@ -151,7 +151,7 @@ def _with_places(rows: DataFrame, seed: int) -> DataFrame:
 
 
 def _numbered(rows: DataFrame, group: list[str], *order: Column | str) -> DataFrame:
-    """Add a ``place`` from 1 within each group, by ``lot`` and then by ``order``. Only the lots' sizes come together."""
+    """Add a ``place`` from 1 within each group, by ``lot`` and ``order``. Only the lots' sizes come together."""
     lot = [*group, "lot"]
     earlier = Window.partitionBy(*group).orderBy("lot").rowsBetween(Window.unboundedPreceding, -1)
     starts = rows.groupBy(lot).agg(F.count("*").alias("rows"))

@@ -1,7 +1,7 @@
 """Integer vectors as codes into dictionaries of their subvectors, without loss.
 
-The dimensions are cut into blocks. Each block has a dictionary of the distinct subvectors that occur in it, and a vector
-is one code per block. A subvector's distances to the centroids are so computed once, however many vectors share it.
+The dimensions are cut into blocks. Each block has a dictionary of the distinct subvectors that occur in it, and a
+vector is one code per block. A subvector's distances to the centroids are so computed once, however many share it.
 """
 
 from __future__ import annotations
