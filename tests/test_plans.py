@@ -138,7 +138,7 @@ def test_the_loads_of_one_day_reach_the_scan_of_the_tickets(large, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("kind", "task_rows", "scans", "writes"), [("hot", 10**6, 2, 3), ("csi", 10**6, 2, 3), ("hot", 500, 3, 9)]
+    ("kind", "task_rows", "scans", "writes"), [("hot", 10**6, 2, 3), ("csi", 10**6, 2, 4), ("hot", 500, 3, 9)]
 )
 def test_a_report_reads_its_text_once_to_screen_it_and_once_per_route(
     spark, tiny, monkeypatch, kind, task_rows, scans, writes

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from twinledger.concurrency import together
 from twinledger.plans.files.catalog import each_copy, find_copies
 from twinledger.plans.files.quarantine import Screening, screen
-from twinledger.plans.files.records import LINE_TABLES
+from twinledger.plans.files.records import HOT, LINE_TABLES
 from twinledger.sinks.workspace import checkpoint
 from twinledger.sources.layouts import Layout
 from twinledger.sources.line_store import FILE, LineStore, Selection
@@ -21,7 +23,7 @@ class ListedFiles(NamedTuple):
     """A checkpointed `find_copies`, the screening of at least those files, and the lines to compare for any of them."""
 
     copies: DataFrame
-    screening: Screening
+    screening: Callable[[], Screening]
     lines_of: Callable[[DataFrame], DataFrame]
 
 
@@ -55,7 +57,7 @@ def find_listed_files(
         wanted = entries.join(each_copy(copies.where("compared")), list(FILE), "left_semi")
         return near(store.with_plain_lines(store.imported_lines(wanted)))
 
-    return ListedFiles(checkpoint(find_copies(outputs, screening.present, keys, roots)), screening, lines_of)
+    return ListedFiles(checkpoint(find_copies(outputs, screening.present, keys, roots)), lambda: screening, lines_of)
 
 
 def find_in_lines(
@@ -67,6 +69,14 @@ def find_in_lines(
     roots: Roots,
     measured: bool = False,
 ) -> ListedFiles:
-    """`find_listed_files` among lines of which nothing is known yet."""
-    screening = screen(lines, output_group, layout, measured=measured)
-    return ListedFiles(checkpoint(find_copies(outputs, screening.present, keys, roots)), screening, lambda _: lines)
+    """`find_listed_files` among lines of which nothing is known yet.
+
+    Any HOT file is present, so these are paired without reading their text, and screened only when that is asked for.
+    """
+    screening = cache(partial(screen, lines, output_group, layout, measured=measured))
+    if output_group == HOT and not measured:
+        present = lines.groupBy(*FILE).count().selectExpr("*", "string(null) as digest")
+    else:
+        outputs = together(outputs.sparkSession, outputs=partial(checkpoint, outputs), screening=screening)["outputs"]
+        present = screening().present
+    return ListedFiles(checkpoint(find_copies(outputs, present, keys, roots)), screening, lambda _: lines)

@@ -83,7 +83,7 @@ class FileReport:
         copies = listed.copies
 
         def quarantine() -> None:
-            rejects = listed.screening.rejects.join(each_copy(copies).select(*FILE, *MARKET_DAY), list(FILE))
+            rejects = listed.screening().rejects.join(each_copy(copies).select(*FILE, *MARKET_DAY), list(FILE))
             StoredTable(spark, f"{out_dir}/tables/{kind}_quarantine", key=MARKET_DAY).upsert(rejects, cleared=due)
 
         def report() -> DataFrame:

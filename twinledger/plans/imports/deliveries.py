@@ -121,7 +121,7 @@ def _summarise(report: FileReport, spark: SparkSession, data_dir: str, scope: Sc
     rows = outputs.join(counted, list(LISTING), "left").fillna(0)
 
     for side, path in ((OLD, roots.baseline_path("path")), (NEW, F.col("path"))):
-        own = listed.screening.files.where(is_side(side)).selectExpr(
+        own = listed.screening().files.where(is_side(side)).selectExpr(
             "folder || file_name as copy_path", f"records as {side}_records", f"characters as {side}_characters"
         )
         rows = rows.withColumn("copy_path", path).join(own, "copy_path", "left")

@@ -85,9 +85,8 @@ class ReportFolder:
         """Give each report to one task if all fit one, and otherwise divide the rows by range."""
         # The hash settles ties, so that a rerun writes the same order and a common key can span tasks.
         order = [*self.levels, *map(F.asc_nulls_last, sort_by), F.xxhash64(*rows.columns)]
-        largest, all_rows = rows.groupBy(*self.levels).count().agg(F.max("count"), F.sum("count")).first()
-        limit = task_rows(rows.sparkSession)
-        if (largest or 0) <= limit:
+        all_rows, limit = rows.count(), task_rows(rows.sparkSession)
+        if all_rows <= limit or rows.groupBy(*self.levels).count().where(F.col("count") > limit).isEmpty():
             return self._by_report(rows).sortWithinPartitions(*order)
         return rows.repartitionByRange(all_rows // limit + 1, *order).sortWithinPartitions(*order)
 
