@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.operators.batches import in_batches
-from twinledger.operators.lookup import join_summary
+from twinledger.operators.lookup import among, join_summary
 from twinledger.plans.balance.completeness import load_recency
 from twinledger.plans.balance.tickets import ticket_loads
 from twinledger.sinks.stored_table import StoredTable
@@ -41,9 +41,7 @@ def apply_loads(store: StoredTable, loads: DataFrame, tickets: DataFrame) -> Non
         .select(*FILE, "latest.inputfile_log_seq")
     )
     receipts = fresh.withColumn("receipt", F.col("inputfile_log_seq"))
-    # The range of load numbers lets the scan skip the tickets of other batches.
-    first, last = winners.agg(F.min("inputfile_log_seq"), F.max("inputfile_log_seq")).first()
-    current = tickets.where(F.col("inputfile_log_seq").between(first, last)).distinct().join(winners, list(LOAD))
+    current = tickets.where(among(winners, LOAD)).distinct().join(winners, list(LOAD))
     replaced = winners.withColumn("receipt", F.lit(None))
     store.upsert(current.unionByName(receipts, allowMissingColumns=True), cleared=replaced)
 

@@ -50,7 +50,7 @@ def stream_table(
     """
 
     def files(suffix: str, schema: str, **options) -> DataFrame:
-        reader = spark.readStream.schema(schema) if whole_imports else _paced(spark, schema, files_per_batch)
+        reader = _reader(spark, schema) if whole_imports else _paced(spark, schema, files_per_batch)
         path = f"{data_dir}/{name}.{suffix}"
         return reader.parquet(path if exists(spark, path) and not is_file(spark, path) else _pattern(path), **options)
 
@@ -70,11 +70,16 @@ def part_of(stacked: DataFrame, *source_tables: str) -> DataFrame:
     return stacked.where(F.col("source_table").isin(*source_tables))
 
 
+def _reader(spark: SparkSession, schema: str) -> DataStreamReader:
+    """By default Spark would pass over a file that is added with a time of more than a week ago."""
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
+
+
 def _paced(
     spark: SparkSession, schema: str, files_per_batch: int | None, batch_bytes: int = BYTES_PER_BATCH
 ) -> DataStreamReader:
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": batch_bytes}
-    return spark.readStream.schema(schema).options(**limit)
+    return _reader(spark, schema).options(**limit)
 
 
 def _pattern(path: str) -> str:
