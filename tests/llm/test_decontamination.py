@@ -114,9 +114,11 @@ def test_an_instruction_that_items_share_pairs_nothing_and_is_reported_as_a_clas
     topics = [f"topic{first}{second}" for first in "abcdefghij" for second in "abcdefghij"]
     items = [(at, f"{stem} {topic} near {topic} when seen from far away") for at, topic in enumerate(topics)]
     rows = [(at, f"{prose(at, 20).lower()} {stem} elsewhere") for at in range(200)]
-    docs = documents(spark, [*rows, (None, items[1][1]), (200, f"{stem} topicac near")])
+    rows += [(None, items[1][1]), (200, f"{stem} topicac near"), (201, items[3][1].removeprefix(stem))]
+    docs = documents(spark, rows)
     found = find_benchmark_items(docs, benchmark(spark, items))
-    assert rows_of(found, "doc_id", "item_id", "coverage") == Counter([(None, 1, 1.0)]) and pairs[0] <= 6
+    assert rows_of(found, "doc_id", "item_id", "coverage") == Counter([(None, 1, 1.0), (201, 3, 8 / 24)])
+    assert pairs[0] <= 9
     shared = find_shared_passages(docs, benchmark(spark, items))
     assert rows_of(shared, "n_items", "tokens") == {(100, len(stem.split())): 202}
 

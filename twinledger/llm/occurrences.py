@@ -18,10 +18,11 @@ from twinledger.llm.templates import NAME, NUMBER, UNIT, WORD
 class Matching:
     """When a document holds an item.
 
-    Windows of ``width`` tokens must cover ``min_tokens`` of the item's tokens, or ``min_coverage`` of them if that is
-    fewer; a shorter item is one window. The same goes for its *own* tokens, those in no window that other items have
-    too, so that a common instruction proves nothing. An item without own tokens must be there whole. Up to
-    ``max_shift`` tokens may be put in or left out between two windows.
+    Windows of ``width`` tokens must cover ``min_tokens`` of the item's *own* tokens, or ``min_coverage`` of them if
+    that is fewer; a shorter item is one window. Own tokens are those in no window that other items have too, so a
+    common instruction proves nothing and need not be there. If they do not fill a window, the same is asked of all
+    tokens as well, and an item without any must be there whole. Up to ``max_shift`` tokens may be put in or left out
+    between two windows.
 
     A template says too little unless ``min_words`` of the covered tokens, and a quarter of them, are no placeholders;
     such an item is found only word for word. Names and units must be replaced strictly one-to-one. Of the numbers only
@@ -78,12 +79,11 @@ def _chains(hits: Iterable[Hit], max_shift: int) -> Iterator[list[Hit]]:
 def _judge(chain: list[Hit], tokens: int, own_tokens: int, matching: Matching) -> tuple[int, int] | None:
     covered = {hit.item_position + at: token for hit in chain for at, token in enumerate(zip(*hit[2:]))}
     kinds, own, was, now = map(list, zip(*covered.values()))
-    words = kinds.count(WORD)
-    if (
-        not matching.is_enough(len(covered), tokens)
-        or not (matching.is_enough(sum(own), own_tokens) if own_tokens else len(covered) == tokens)
-        or words < len(covered) and words < max(matching.min_words, len(covered) / 4)
-    ):
+    if not (matching.is_enough(sum(own), own_tokens) if own_tokens else len(covered) == tokens):
+        return None
+    if own_tokens < matching.width and not matching.is_enough(len(covered), tokens):
+        return None
+    if kinds.count(WORD) < min(len(covered), max(matching.min_words, len(covered) / 4)):
         return None
 
     # At either end a slot may have swallowed a neighbour from outside, as "Question" before "Ben".
