@@ -174,3 +174,5 @@ def test_the_clock_makes_a_silent_job_of_another_day_overdue(spark, tmp_path):
 def test_stream_without_any_file_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "sta_billing.parquet").mkdir()
     assert JOBS["stream_settlement_totals"](spark, str(tmp_path)).isEmpty()
+    with pytest.raises(FileNotFoundError, match="no table sta_billing"):
+        JOBS["stream_settlement_totals"](spark, f"{tmp_path}/mistyped")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 from itertools import count
@@ -12,7 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import as_lines, assert_as_stated, stopping, table_rows, unreadable
+from tests.helpers import add_rows, as_lines, assert_as_stated, stopping, table_rows, unreadable
 from twinledger import Scope
 from twinledger.jobs import JOBS
 from twinledger.operators import lookup
@@ -124,6 +125,20 @@ def test_postings_without_numbers_need_an_identity_or_their_whole_period(spark,
         import_from_systems(spark, *exports.systems, str(tmp_path), [POSTINGS])
 
 
+def test_daily_imports_go_on_where_a_bulk_copy_ended(spark, exports, tmp_path):
+    copied = [ticket("old", 1), ticket("new", 1), ticket("new", 2)]
+    add_rows(tmp_path, TICKETS, copied)
+    exports.add(TICKETS, [*copied, ticket("old", 2), ticket("new", 3)])
+    old, new = (
+        replace(system, arrival_column={TICKETS: "trans_seq"}, stored_up_to={TICKETS: last})
+        for system, last in zip(exports.systems, (1, 2))
+    )
+    for _ in range(2):
+        import_from_systems(spark, old, new, str(tmp_path), [TICKETS])
+    stored = read_table(spark, str(tmp_path), TICKETS).select("side", "trans_seq")
+    assert as_lines(stored) == ["new|1", "new|2", "new|3", "old|1", "old|2"]
+
+
 def test_one_day_opens_only_the_days_and_periods_that_it_needs(spark, tiny, exports, tmp_path):
     data_dir, day = tmp_path / "data", Scope.parse(["XA"], ["2024-02-20"])
     import_table(read_table(spark, tiny, "ref_setup"), str(data_dir), "ref_setup")

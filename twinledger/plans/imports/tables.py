@@ -99,8 +99,8 @@ def import_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def _import_arrivals(spark: SparkSession, sources: SourceTables, data_dir: str, name: str) -> None:
     journal = Journal(spark, data_dir, name)
     started, marks, key = journal.exists(), journal.marks(), journal.filing.key
-    if started and BY_ARRIVAL not in marks and not key and not journal.read().isEmpty():
-        raise ValueError(f"{name} holds rows whose arrival numbers are not known, and would get them a second time")
+    if started and not (BY_ARRIVAL in marks or key or sources.were_copied() or journal.read().isEmpty()):
+        raise ValueError(f"{name} would get its rows a second time; say in stored_up_to how far they reach")
     rows, reached = sources.after(marks)
     if started and not reached:
         return

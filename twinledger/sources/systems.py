@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,21 +33,24 @@ class System:
     for single tables, such as the partition column and bounds that spread a large one over tasks.
 
     ``arrival_column`` is a number that the system gives each row that it adds or changes, higher than that of any row
-    which could be read before. Tables that have it need not be read again from their beginning.
+    which could be read before. It has one name, or one for each table. Tables that have it need not be read again from
+    their beginning. ``stored_up_to`` says, by table, up to which number the rows were copied in some other way.
     """
 
     source_format: str
     options: Mapping[str, str] = field(repr=False)
     table_options: Mapping[str, Mapping[str, str]] = field(default_factory=dict, repr=False)
-    arrival_column: str | None = None
+    arrival_column: str | Mapping[str, str] = ""
+    stored_up_to: Mapping[str, int] = field(default_factory=dict)
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """One of the system's tables, with its ``arrival_column`` under the name `ARRIVAL`."""
         options = {**self.options, **self.table_options.get(table, {})}
         named = {name: value.replace("{table}", table) for name, value in options.items()}
         rows = spark.read.format(self.source_format).options(**named).load()
-        numbered = (self.arrival_column or "").lower() in map(str.lower, rows.columns)
-        return rows.withColumn(ARRIVAL, F.col(self.arrival_column)) if numbered else rows.drop(ARRIVAL)
+        number = self.arrival_column if isinstance(self.arrival_column, str) else self.arrival_column.get(table, "")
+        is_numbered = number.lower() in map(str.lower, rows.columns)
+        return rows.withColumn(ARRIVAL, F.col(number)) if is_numbered else rows.drop(ARRIVAL)
 
 
 class Arrivals(NamedTuple):
@@ -63,13 +67,16 @@ class SourceTables:
         self._schema = SCHEMAS[name]
         systems = {OLD: old, NEW: new} if "side" in StructType.fromDDL(self._schema).names else {NEW: new}
         prefix, parts = STACKED.get(name, ("", (name,)))
-        self._sources = {
-            f"{side}/{prefix}{part}": system.read(spark, prefix + part).withColumns(
-                {"side": F.lit(side), "source_table": F.lit(part)}
-            )
-            for side, system in systems.items()
-            for part in parts
-        }
+        self._sources, self._first_marks = {}, {}
+        for (side, system), part in product(systems.items(), parts):
+            table, origin = prefix + part, {"side": F.lit(side), "source_table": F.lit(part)}
+            self._sources[f"{side}/{table}"] = system.read(spark, table).withColumns(origin)
+            if table in system.stored_up_to:
+                self._first_marks[f"{side}/{table}"] = system.stored_up_to[table]
+
+    def were_copied(self) -> bool:
+        """Whether all the tables say how far they were copied before their first import."""
+        return self._first_marks.keys() == self._sources.keys()
 
     def are_numbered(self) -> bool:
         """Whether all the tables number their rows by arrival."""
@@ -84,7 +91,7 @@ class SourceTables:
 
         The rows end at the new marks, even if the sources grow while they are read.
         """
-        arrival = F.col(ARRIVAL)
+        arrival, marks = F.col(ARRIVAL), {**self._first_marks, **marks}
         later = {
             source: rows.where((arrival > marks[source]) | arrival.isNull()) if source in marks else rows
             for source, rows in self._sources.items()

@@ -48,6 +48,8 @@ def stream_table(
 
     With ``whole_imports`` a batch takes all that has arrived, and so never just a part of a correction.
     """
+    if not Journal(spark, data_dir, name).exists():
+        raise FileNotFoundError(f"there is no table {name} in {data_dir}")
 
     def files(suffix: str, schema: str, **options) -> DataFrame:
         reader = _reader(spark, schema) if whole_imports else _paced(spark, schema, files_per_batch)
