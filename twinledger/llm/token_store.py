@@ -13,8 +13,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from twinledger.llm.shards import ordered_shards
-from twinledger.llm.tasks import WRITE_SETTINGS
+from twinledger.llm.corpus import corpus_bytes, identity, utf8
+from twinledger.llm.tasks import WRITE_SETTINGS, task_count
 from twinledger.llm.tokenization import encode_documents, share_tokenizer
 from twinledger.operators.python_tasks import map_rows
 from twinledger.session import settings
@@ -80,7 +80,7 @@ def write_token_store(
             yield doc_id, shard, start, len(ids), ids.view(np.int32)
             start += len(ids)
 
-    documents = map_rows(ordered_shards(docs, shards), encode_shard, DOCUMENTS)
+    documents = map_rows(_in_id_order(docs, shards), encode_shard, DOCUMENTS)
     with settings(spark, WRITE_SETTINGS):
         documents.write.options(**layout.writer_options()).parquet(f"{path}/documents")
 
@@ -119,6 +119,14 @@ def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> D
     return _placed(documents, shards).withColumns({"start": begin, "n_tokens": length, "token_ids": ids})
 
 
+def _in_id_order(docs: DataFrame, shards: int | None) -> DataFrame:
+    """``doc_id`` and ``utf8`` in ranges of ids. Where their borders fall has no effect on what is read back."""
+    shards = shards or task_count(docs.sparkSession, corpus_bytes(docs))
+    order = F.asc_nulls_last("doc_id"), "text_hash"
+    rows = docs.select(*identity(), F.spark_partition_id().alias("origin"), utf8())
+    return rows.repartitionByRange(shards, *order, "origin").sortWithinPartitions(*order).select("doc_id", "utf8")
+
+
 def _documents(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(DOCUMENTS).parquet(f"{path}/documents")
 
