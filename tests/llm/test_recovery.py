@@ -12,6 +12,7 @@ from twinledger.llm import queries
 from twinledger.llm.__main__ import JOBS
 
 LOSSES = 3  # Spark gives up on a stage after four
+SHUFFLING = [job for job in JOBS if job is not queries.license_labels]
 
 
 def lose_outputs(spark, done):
@@ -31,9 +32,14 @@ def lose_outputs(spark, done):
             lost, losses = lost | available, losses + 1
 
 
-@pytest.mark.parametrize("job", [job for job in JOBS if job is not queries.license_labels])
-def test_lost_shuffle_output_changes_nothing(spark, tiny, job):
-    expected, done = rows_of(job(spark, tiny)), threading.Event()
+@pytest.fixture(scope="module")
+def undisturbed(spark, pool, tiny):
+    return dict(zip(SHUFFLING, pool.map(lambda job: rows_of(job(spark.newSession(), tiny)), SHUFFLING)))
+
+
+@pytest.mark.parametrize("job", SHUFFLING)
+def test_lost_shuffle_output_changes_nothing(spark, tiny, undisturbed, job):
+    expected, done = undisturbed[job], threading.Event()
     with ThreadPoolExecutor(1) as pool:
         remade = pool.submit(lose_outputs, spark, done)
         try:
