@@ -124,11 +124,13 @@ def test_imports_extend_a_plain_table_and_a_stopped_one_leaves_nothing(spark, tm
 
 
 @pytest.mark.parametrize("kind", ["hot", "csi"])
-def test_stored_screening_changes_neither_report_nor_quarantine(spark, messy, tmp_path, kind):
+def test_stored_screening_changes_neither_report_nor_quarantine(spark, pool, messy, tmp_path, kind):
+    report = f"{kind}_diff_report"
+    of_plain_tables = pool.submit(JOBS[report], spark, messy, f"{tmp_path}/plain")
     for name in ("layout_files", "ref_setup", "opr_report_log", f"{kind}_lines"):
         import_table(read_table(spark, messy, name), f"{tmp_path}/data", name)
-    for data_dir, out_dir in ((f"{tmp_path}/data", f"{tmp_path}/imported"), (messy, f"{tmp_path}/plain")):
-        assert_as_stated(JOBS[f"{kind}_diff_report"](spark, data_dir, out_dir).toArrow(), f"{kind}_diff_report", messy)
+    for rows in (JOBS[report](spark, f"{tmp_path}/data", f"{tmp_path}/imported"), of_plain_tables.result()):
+        assert_as_stated(rows.toArrow(), report, messy)
     tables = (StoredTable(spark, f"{tmp_path}/{out}/tables/{kind}_quarantine") for out in ("imported", "plain"))
     imported, plain = (as_lines(table.read()) for table in tables)
     assert imported and imported == plain

@@ -71,7 +71,7 @@ def airlines(spark, data_dir):
     return "".join(as_lines(read_table(spark, data_dir, POSTINGS).select("air_code")))
 
 
-def test_tables_that_arrive_in_parts_give_the_same_totals_and_reports(spark, messy, exports, tmp_path):
+def test_tables_that_arrive_in_parts_give_the_same_totals_and_reports(spark, pool, messy, exports, tmp_path):
     data_dir = f"{tmp_path}/data"
     import_table(read_table(spark, messy, "ref_setup"), data_dir, "ref_setup")
     written = {}
@@ -85,8 +85,9 @@ def test_tables_that_arrive_in_parts_give_the_same_totals_and_reports(spark, mes
     assert set(Path(data_dir).rglob("part-*")) == written.keys()
 
     assert_as_stated(import_totals(spark, data_dir).toArrow(), "import_totals", messy)
-    for name in ("balance_report", "billing_run", "stream_ticket_differences", "stream_settlement_totals"):
-        assert_as_stated(JOBS[name](spark, data_dir).toArrow(), name, messy)
+    names = "balance_report", "billing_run", "stream_ticket_differences", "stream_settlement_totals"
+    for name, result in zip(names, pool.map(lambda name: JOBS[name](spark, data_dir).toArrow(), names)):
+        assert_as_stated(result, name, messy)
     some_days = JOBS["balance_report"](spark, data_dir, scope=Scope.parse(first_day="2024-03-11")).toArrow()
     assert_as_stated(some_days, "balance_report", messy, where="process_date >= '2024-03-11'")
 
