@@ -130,6 +130,14 @@ def test_items_from_one_template_are_joined_once(spark, pairs):
     assert rows_of(found, "doc_id", "item_id", "alike_items") == Counter([(1, 10, 100), (2, 50, 1)]) and pairs[0] <= 5
 
 
+def test_items_from_one_template_share_their_instruction_too(spark):
+    stem = "Read the question below with care and then answer it in one line as briefly as you can."
+    items = [(at, f"{stem} {at} birds sit on a wall") for at in range(100)]
+    texts = [stem, f"{stem} 7 days later", f"{stem} 300 birds sang", f"{stem} 300 birds sit on a wall", items[7][1]]
+    found = find_benchmark_items(documents(spark, list(enumerate(texts))), benchmark(spark, items))
+    assert rows_of(found, "doc_id", "item_id") == Counter([(3, 0), (4, 7)])
+
+
 UNITS = ["km", "kg", "mph", "ml", "oz", "cm"]
 
 

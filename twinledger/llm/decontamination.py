@@ -31,7 +31,7 @@ BYTES_AT_ONCE = 1 << 16
 # ``family`` is the form of the item's template.
 _FORMS = "utf8 binary, variant int, form long, shape long, family long"
 _ITEM_WINDOWS = "form long, variant int, item_position int, window long, kinds array<int>, was array<binary>"
-_WANTED = f"{_ITEM_WINDOWS}, sharers long, own array<boolean>, tokens int, own_tokens int, is_anchor boolean"
+_WANTED = f"{_ITEM_WINDOWS}, sharers long, own array<boolean>, tokens int, needed int, is_anchor boolean"
 _DOCUMENT_WINDOWS = "window long, doc_id long, text_hash long, position long, now array<binary>"
 _VERBATIM = "variant = 0"
 
@@ -50,11 +50,11 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, matching: Matchi
     forms = _forms(benchmark)
     wanted = _wanted_windows(forms, matching)
     hits = _join_windows(_document_windows(docs, wanted), wanted)
-    hits = hits.select(*IDENTITY, "form", "tokens", "own_tokens", *Hit._fields).repartition(*IDENTITY, "form")
+    hits = hits.select(*IDENTITY, "form", "tokens", "needed", *Hit._fields).repartition(*IDENTITY, "form")
 
     def judge(rows):
-        for (*pair, tokens, own_tokens), own in groupby(rows, lambda row: row[:5]):
-            if best := best_occurrence((Hit(*row[5:]) for row in own), tokens, own_tokens, matching):
+        for (*pair, tokens, needed), own in groupby(rows, lambda row: row[:5]):
+            if best := best_occurrence((Hit(*row[5:]) for row in own), needed, matching):
                 yield *pair, best[0] / tokens, best[1]
 
     schema = "doc_id long, text_hash long, form long, coverage double, changed_slots int"
@@ -135,26 +135,33 @@ def _digest(values: list) -> int:
 
 
 def _wanted_windows(forms: DataFrame, matching: Matching) -> DataFrame:
-    """All windows of the forms as in `_WANTED`, each with the number of shapes that have it."""
+    """All windows of the forms as in `_WANTED`.
+
+    The ``sharers`` of a window are the shapes that have it, or if there are more, the items that have its very words.
+    Items from a single template so share their instruction too.
+    """
 
     def windows(rows):
         for form, variant, shape, text in rows:
-            reading = item_readings(text)[variant]
-            kinds = reading.kinds()
-            for width, hashes in reading.window_hashes([min(len(kinds), matching.width)]):
-                for at, window in enumerate(hashes.tolist()):
-                    yield form, variant, at, window, kinds[at : at + width], reading.values(at, width), shape
+            literal, *_ = variants = item_readings(text)
+            reading, kinds = variants[variant], variants[variant].kinds()
+            both = (one.window_hashes([min(len(one.codes), matching.width)]) for one in (reading, literal))
+            for (width, hashes), (_, quoted) in zip(*both):
+                quoted = quoted.take(reading.words_before(), mode="clip").tolist()
+                for at, (window, words) in enumerate(zip(hashes.tolist(), quoted)):
+                    yield form, variant, at, window, kinds[at : at + width], reading.values(at, width), shape, words
 
     texts = forms.select("form", "variant", "shape", "utf8")
-    cut = materialize(map_rows(texts, windows, f"{_ITEM_WINDOWS}, shape long"))
-    sharers = cut.groupBy("window").agg(F.count_distinct("shape").alias("sharers"))
-    counted = join_summary(cut, sharers, ["window"]).select(*cut.columns[:-1], "sharers")
+    cut = materialize(map_rows(texts, windows, f"{_ITEM_WINDOWS}, shape long, quoted long"))
+    shapes = cut.groupBy("window").agg(F.count_distinct("shape").alias("shapes"))
+    counted = join_summary(join_summary(cut, shapes, ["window"]), shapes.toDF("quoted", "items"), ["quoted"])
+    counted = counted.select(*cut.columns[:-2], F.greatest("shapes", "items").alias("sharers"))
     by_form = counted.repartition("form").sortWithinPartitions("form", "item_position")
     return materialize(map_rows(by_form, partial(_choose_anchors, matching=matching), _WANTED))
 
 
 def _choose_anchors(windows: Iterator[tuple], matching: Matching) -> Iterator[tuple]:
-    """Mark each form's own tokens, and as anchors some windows of which every match must have one."""
+    """Mark each form's own tokens with the number ``needed``, and as anchors windows of which every match has one."""
     for (_, variant), rows in groupby(windows, lambda row: row[:2]):
         rows = list(rows)
         *_, kinds, _, sharers = zip(*rows)
@@ -162,10 +169,13 @@ def _choose_anchors(windows: Iterator[tuple], matching: Matching) -> Iterator[tu
         if variant and all_kinds.count(WORD) < matching.min_words:
             continue
         own = np.convolve(np.array(sharers) > 1, np.ones(width)) == 0
-        own_tokens, rarest = int(own.sum()), int(np.argmin(sharers))
+        anchors, needed = np.convolve(own, np.ones(width), "valid") > 0, matching.needed(own.sum())
+        if own.sum() < width:
+            own = np.convolve(anchors | ~own.any(), np.ones(width)) > 0
+            anchors[np.argmin(sharers)] |= not anchors.any()
+            needed = int(own.sum())
         for at, row in enumerate(rows):
-            is_anchor = own[at : at + width].any() if own_tokens else at == rarest
-            yield *row, own[at : at + width], len(own), own_tokens, bool(is_anchor)
+            yield *row, own[at : at + width], len(own), needed, bool(anchors[at])
 
 
 def _document_windows(docs: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ different values must stay different.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -20,8 +21,8 @@ class Matching:
 
     Windows of ``width`` tokens must cover ``min_tokens`` of the item's *own* tokens, or ``min_coverage`` of them if
     that is fewer; a shorter item is one window. Own tokens are those in no window that other items have too, so a
-    common instruction proves nothing and need not be there. If they do not fill a window, the same is asked of all
-    tokens as well, and an item without any must be there whole. Up to ``max_shift`` tokens may be put in or left out
+    common instruction proves nothing and need not be there. If they do not fill a window, all windows around them
+    must be there, and an item without any must be there whole. Up to ``max_shift`` tokens may be put in or left out
     between two windows.
 
     A template says too little unless ``min_words`` of the covered tokens, and a quarter of them, are no placeholders;
@@ -36,9 +37,9 @@ class Matching:
     min_words: int = 4
     min_number_consistency: float = 0.75
 
-    def is_enough(self, covered: int, tokens: int) -> bool:
-        """Whether so many of some tokens make a match."""
-        return covered >= self.min_tokens or covered / tokens >= self.min_coverage
+    def needed(self, tokens: int) -> int:
+        """How many of some tokens make a match."""
+        return min(self.min_tokens, math.ceil(round(self.min_coverage * tokens, 9)))
 
 
 class Hit(NamedTuple):
@@ -52,12 +53,13 @@ class Hit(NamedTuple):
     now: list[bytes]
 
 
-def best_occurrence(hits: Iterable[Hit], tokens: int, own_tokens: int, matching: Matching) -> tuple[int, int] | None:
+def best_occurrence(hits: Iterable[Hit], needed: int, matching: Matching) -> tuple[int, int] | None:
     """The most tokens of the item that one occurrence covers, and how many values it changes; the fewest on a tie.
 
-    The hits come in the order of their positions in the document and then in the item.
+    It must have the ``needed`` number of own tokens. The hits come in the order of their positions in the document and
+    then in the item.
     """
-    verdicts = (_judge(chain, tokens, own_tokens, matching) for chain in _chains(hits, matching.max_shift))
+    verdicts = (_judge(chain, needed, matching) for chain in _chains(hits, matching.max_shift))
     return max(filter(None, verdicts), key=lambda verdict: (verdict[0], -verdict[1]), default=None)
 
 
@@ -76,14 +78,10 @@ def _chains(hits: Iterable[Hit], max_shift: int) -> Iterator[list[Hit]]:
     return iter(chains.values())
 
 
-def _judge(chain: list[Hit], tokens: int, own_tokens: int, matching: Matching) -> tuple[int, int] | None:
+def _judge(chain: list[Hit], needed: int, matching: Matching) -> tuple[int, int] | None:
     covered = {hit.item_position + at: token for hit in chain for at, token in enumerate(zip(*hit[2:]))}
     kinds, own, was, now = map(list, zip(*covered.values()))
-    if not (matching.is_enough(sum(own), own_tokens) if own_tokens else len(covered) == tokens):
-        return None
-    if own_tokens < matching.width and not matching.is_enough(len(covered), tokens):
-        return None
-    if kinds.count(WORD) < min(len(covered), max(matching.min_words, len(covered) / 4)):
+    if sum(own) < needed or kinds.count(WORD) < min(len(covered), max(matching.min_words, len(covered) / 4)):
         return None
 
     # At either end a slot may have swallowed a neighbour from outside, as "Question" before "Ben".

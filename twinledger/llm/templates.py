@@ -92,6 +92,11 @@ class Reading(NamedTuple):
         columns = (column[position : position + width].tolist() for column in (self.codes, *self.bounds))
         return [self.words[first:end].tobytes() if code & KIND_BITS else b"" for code, first, end in zip(*columns)]
 
+    def words_before(self) -> np.ndarray:
+        """For each code, its position in the same text read word for word."""
+        lengths = self.bounds[1] - self.bounds[0] if self.as_template else np.ones(len(self.codes), int)
+        return np.cumsum(lengths) - lengths
+
     def kinds(self) -> list[int]:
         """For each code the kind of value that may be put in, or `WORD` if it must stay as it is.
 
