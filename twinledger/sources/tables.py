@@ -1,7 +1,7 @@
 """Input tables: Parquet files or folders named ``<table>.parquet`` in one data folder.
 
 What is imported goes to ``<table>.imports``, and is read together with them. Tables of lines are a `LineStore`, tables
-that change daily a `Journal`, and the reference tables are snapshots of which the last one counts.
+that change daily a `Journal`, and all others are snapshots of which the last one counts.
 """
 
 from __future__ import annotations
