@@ -28,7 +28,7 @@ from xxhash import xxh64_intdigest
 
 from twinledger.llm.arrays import HASH_MULTIPLIER, opens_run
 from twinledger.llm.bloom import BloomFilter
-from twinledger.llm.tasks import materialize
+from twinledger.llm.tasks import materialize, task_count
 from twinledger.operators.python_tasks import map_batches
 
 PIECE_BREAKS = b".,;:!?\n\v\f\r"
@@ -44,11 +44,12 @@ MAX_CROWDED_PREFIXES = 1 << 20
 # A task adds up one bucket at a time, of about this many entries, and deals to at most this many buckets.
 BUCKET_ENTRIES = 1 << 20
 MAX_FAN_OUT = 256
+BUNDLED_ENTRY_BYTES = 8
 # A low guess of the text for each distinct word of a chunk, from which the first pass gets its buckets.
 BYTES_PER_NEW_WORD = 24
 
 _SCHEMA = "prefix_hash long, band long, group binary, prefix binary, next map<binary, long>"
-_BUNDLES = "bucket long, bundle binary"
+_BUNDLES = "bucket int, bundle binary"
 _FOLDED = bytes.maketrans(PIECE_BREAKS + b"\t", b"\n" * len(PIECE_BREAKS) + b" ").lower()
 _SPARK_HASH_SEED = 42
 _ROTATION = 13
@@ -111,7 +112,8 @@ def _stripes_of_level(texts: DataFrame, sieve: _Sieve, min_count: int) -> DataFr
         return (_add(_add(stripes), min_count).columns for _, stripes in _unbundle(batches))
 
     def gathered(bundles: DataFrame) -> DataFrame:
-        return bundles.repartition("bucket").sortWithinPartitions("bucket")
+        tasks = task_count(texts.sparkSession, sieve.buckets * BUCKET_ENTRIES * BUNDLED_ENTRY_BYTES)
+        return bundles.repartitionById(min(tasks, sieve.buckets), F.col("bucket")).sortWithinPartitions("bucket")
 
     bundles = map_batches(texts, count, _BUNDLES)
     for step in reversed(range(steps - 1)):
