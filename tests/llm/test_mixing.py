@@ -110,9 +110,16 @@ def test_weights_by_name_and_the_mixed_rows(spark):
     )
 
 
-def test_a_crowd_of_one_length_is_drawn_evenly_by_seed_alone(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "LOT_ROWS", 50)
-    docs = spark.range(3000).selectExpr("id as doc_id", "'copy' as text", "'web' as source", "7 as tokens")
+@pytest.fixture
+def many_tasks(spark):
+    """A session in which even a small sort has several tasks."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
+def test_a_crowd_of_one_length_is_drawn_evenly_by_seed_alone(many_tasks):
+    docs = many_tasks.range(3000).selectExpr("id as doc_id", "'copy' as text", "'web' as source", "7 as tokens")
 
     def drawn(rows, seed):
         plan = plan_mixture(rows, Mixture([1], share=0.25, seed=seed), size=F.col("tokens"))
@@ -124,8 +131,35 @@ def test_a_crowd_of_one_length_is_drawn_evenly_by_seed_alone(spark, monkeypatch)
     assert len(drawn(docs, 2) & chosen) < 300
 
 
+def test_the_mix_is_the_planned_one_and_its_texts_are_not_shuffled(spark):
+    docs = spark.range(600).selectExpr("id as doc_id", "repeat('word ', id % 7) as text", "string(id % 4) as source")
+    mixture = Mixture([5, 2, 1], seed=3)
+    mixed = mix_documents(docs, mixture)
+    planned = Counter({row.doc_id: row.copies for row in plan_mixture(docs, mixture).collect()})
+    plan = mixed._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan and "rangepartitioning" not in plan
+    assert Counter(row.doc_id for row in mixed.collect()) == planned
+
+
+def test_copies_of_one_row_span_tasks_and_are_drawn_one_by_one(many_tasks, monkeypatch):
+    tables, materialize = [], mixing.materialize
+    monkeypatch.setattr(mixing, "materialize", lambda rows: tables.append(materialize(rows)) or tables[-1])
+    many_tasks.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    docs = many_tasks.range(4000).selectExpr("bigint(null) as doc_id", "'copy' as text", "'a' as source", "id as place")
+
+    def mixed(rows):
+        return Counter(row.place for row in mix_documents(rows, Mixture({"a": 1}, share=1.25)).collect())
+
+    copies = mixed(docs)
+    assert Counter(copies.values()) == {1: 3000, 2: 1000}
+    lots = [size for table in tables if "lot" in table.columns for _, size in table.groupBy("lot").count().collect()]
+    assert 400 < max(lots) < 1000
+    assert mixed(docs.repartition(3)) == copies
+
+
 def test_no_rows_and_impossible_mixtures(spark):
     assert plan_mixture(documents(spark, [], SCHEMA), Mixture([1])).isEmpty()
+    assert mix_documents(documents(spark, [], SCHEMA), Mixture({"a": 1})).isEmpty()
     for weights in ([], [1, -1]):
         with pytest.raises(ValueError):
             Mixture(weights)

@@ -1,8 +1,8 @@
 """Mixing the sources of a corpus to target weights, with whole documents.
 
 A source is repeated as often as it fits into its target. For the rest, its documents are counted by exact length, a
-knapsack decides how many of each length fill the gap, and a seeded draw decides which ones. The texts are read once and
-never shuffled.
+knapsack decides how many of each length fill the gap, and a seeded draw decides which ones. The plan reads the texts
+once and never shuffles them.
 """
 
 from __future__ import annotations
@@ -14,15 +14,12 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from twinledger.llm.corpus import IDENTITY, boxed, identity, whole_text
+from twinledger.llm.corpus import IDENTITY, identity, whole_text
 from twinledger.llm.subset_sum import fit_budget
 from twinledger.llm.tasks import materialize
 from twinledger.operators.lookup import join_summary
 from twinledger.operators.python_tasks import map_rows
 
-# The documents of one source and length are drawn in lots of about this many, so that no task sorts them all.
-LOT_ROWS = 1 << 12
-
 # A source travels in a struct, in which null equals null.
 _CLASS = ["origin", "size"]
 
@@ -63,35 +60,67 @@ def plan_mixture(docs: DataFrame, mixture: Mixture, size: Column | None = None)
     Null and empty texts have size 0 and are never taken; long ones count in full. Ids may be null, and repeated rows
     each count and are drawn on their own. Other columns are ignored, and no rows give no rows.
     """
-    size = F.greatest((word_count() if size is None else size).cast("long"), F.lit(0)).alias("size")
-    sized = materialize(docs.select(*identity(), F.struct(_source()).alias("origin"), size))
-    classes = materialize(sized.groupBy(_CLASS).count())
-    sources = classes.groupBy("origin").agg(F.sum(F.col("size") * F.col("count")).alias("source_size"))
-    targets = _with_targets(materialize(_with_weights(sources, mixture.weights)), mixture)
-    quotas = materialize(_quotas(join_summary(classes, targets, ["origin"]), mixture))
-
-    drawn = _with_places(join_summary(sized, quotas, _CLASS), mixture.seed)
-    copies = F.col("epochs") + (F.col("place") <= F.col("quota")).cast("int")
-    taken = (copies * F.col("size")).alias("taken")
-    return drawn.select(*IDENTITY, "origin.source", "size", "source_size", "target", copies.alias("copies"), taken)
+    copies = _copies(F.col("place") <= F.col("quota"))
+    return _drawn(docs, mixture, size).select(
+        *IDENTITY, "origin.source", "size", "source_size", "target", copies, (copies * F.col("size")).alias("taken")
+    )
 
 
 def mix_documents(docs: DataFrame, mixture: Mixture, size: Column | None = None) -> DataFrame:
-    """The mix itself: every row, with all its columns, as often as `plan_mixture` takes it."""
+    """The mix itself: every row, with all its columns, as often as `plan_mixture` takes it.
+
+    The plan comes down to one ticket per source and length, the last that is drawn, and each row is held against that
+    where it is read. Texts are shuffled only if these tickets are too large for Spark to broadcast, or if rows that
+    agree in id, text and source share a last ticket and not all of them are drawn. Their other columns then decide.
+    """
+    borders = _borders(_drawn(docs, mixture, size), mixture.seed)
+    rows = join_summary(docs.select(*_measures(size), F.struct("*").alias("row")), borders, _CLASS)
+    ticket, border, winners = _ticket(mixture.seed), F.col("border"), F.col("winners")
+    is_contested = winners.between(1, F.col("holders") - 1)
+    is_open = (ticket == border) & is_contested
+
+    mix = rows.where(~is_open).select("row", _copies((ticket <= border) & (winners > 0)))
+    if not borders.where(is_contested).isEmpty():
+        others = F.xxhash64(F.to_json(F.col("row").dropFields("text")))
+        rivals = _numbered(_stored(rows.where(is_open)), _CLASS, others)
+        mix = mix.union(rivals.select("row", _copies(F.col("place") <= winners)))
+    return mix.select(F.inline(F.array_repeat("row", "copies")))
 
-    def numbered(rows: DataFrame, source: Column, order: Column) -> DataFrame:
-        """Rows that agree in id, text and source are matched to their plans one to one."""
-        rows = rows.withColumn("document", F.struct(*IDENTITY, source))
-        return rows.withColumn("repeat", F.row_number().over(Window.partitionBy("document").orderBy(order)))
 
-    plans = numbered(plan_mixture(docs, mixture, size).where("copies > 0"), _source(), F.desc("copies"))
-    rows = numbered(boxed(docs), _source("row.source"), F.xxhash64(F.to_json(F.col("row").dropFields("text"))))
-    chosen = rows.join(plans.select("document", "repeat", "copies"), ["document", "repeat"])
-    return chosen.select(F.inline(F.array_repeat("row", "copies")))
+def _measures(size: Column | None) -> list[Column]:
+    """All that the draw knows of a row."""
+    size = F.greatest((word_count() if size is None else size).cast("long"), F.lit(0))
+    return [*identity(), F.struct(F.col("source").cast("string").alias("source")).alias("origin"), size.alias("size")]
 
 
-def _source(name: str = "source") -> Column:
-    return F.col(name).cast("string").alias("source")
+def _ticket(seed: int) -> Column:
+    """The rows of one source and length are drawn in the order of this value."""
+    return F.struct(F.xxhash64(F.lit(seed), *IDENTITY).alias("draw"), *IDENTITY)
+
+
+def _copies(is_drawn: Column) -> Column:
+    return (F.col("epochs") + is_drawn.cast("int")).alias("copies")
+
+
+def _drawn(docs: DataFrame, mixture: Mixture, size: Column | None) -> DataFrame:
+    """Each row's ``place`` in the draw of its source and length, with the `_quotas` of these."""
+    sized = _stored(docs.select(*_measures(size)))
+    classes = materialize(sized.groupBy(_CLASS).count())
+    sources = classes.groupBy("origin").agg(F.sum(F.col("size") * F.col("count")).alias("source_size"))
+    targets = _with_targets(materialize(_with_weights(sources, mixture.weights)), mixture)
+    quotas = materialize(_quotas(join_summary(classes, targets, ["origin"]), mixture))
+    return join_summary(_numbered(sized, _CLASS, _ticket(mixture.seed)), quotas, _CLASS)
+
+
+def _borders(drawn: DataFrame, seed: int) -> DataFrame:
+    """Per source and length: the ``border`` ticket, how many ``holders`` it has, and how many of them are ``winners``.
+
+    It is the last ticket that is drawn, or if there is none, the first of all.
+    """
+    drawn, border = drawn.withColumn("border", _ticket(seed)), [*_CLASS, "border"]
+    last = materialize(drawn.where("place = greatest(quota, 1)").select(border))
+    holders = join_summary(drawn, last, border).groupBy(*border, "epochs")
+    return materialize(holders.agg(F.count("*").alias("holders"), F.expr("count_if(place <= quota) as winners")))
 
 
 def _with_weights(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
@@ -100,10 +129,9 @@ def _with_weights(sources: DataFrame, weights: Mapping[str | None, float] | Sequ
         given = sources.sparkSession.createDataFrame(named, "origin struct<source: string>, weight double")
         return sources.join(given, "origin", "left").fillna(0, ["weight"])
     # There may be as many sources as web sites, so they are numbered range by range.
-    order = F.asc_nulls_last("origin.source")
-    ranges = materialize(sources.repartitionByRange(order).withColumn("lot", F.spark_partition_id()))
+    numbered = _numbered(_stored(sources), [], F.asc_nulls_last("origin.source"))
     turn = ((F.col("place") - 1) % len(weights)).cast("int")
-    return _numbered(ranges, [], order).withColumn("weight", F.lit(list(map(float, weights)))[turn])
+    return numbered.withColumn("weight", F.lit(list(map(float, weights)))[turn])
 
 
 def _with_targets(sources: DataFrame, mixture: Mixture) -> DataFrame:
@@ -143,18 +171,21 @@ def _quotas(classes: DataFrame, mixture: Mixture) -> DataFrame:
     return map_rows(lengths, fit, schema).withColumn("origin", F.struct("source")).drop("source")
 
 
-def _with_places(rows: DataFrame, seed: int) -> DataFrame:
-    """Give each row a ``place`` from 1 in a seeded order of the ``count`` rows of its source and length."""
-    draw = F.xxhash64(F.lit(seed), *IDENTITY)
-    lots = materialize(rows.withColumn("lot", F.pmod(draw, F.expr(f"count div {LOT_ROWS} + 1"))))
-    return _numbered(lots, _CLASS, draw, *IDENTITY)
+def _stored(rows: DataFrame) -> DataFrame:
+    """Store rows with a ``serial`` number that tells equal ones apart, also in a task that has to run again."""
+    return materialize(rows.withColumn("serial", F.monotonically_increasing_id()))
 
 
-def _numbered(rows: DataFrame, group: list[str], *order: Column | str) -> DataFrame:
-    """Add a ``place`` from 1 within each group, by ``lot`` and ``order``. Only the lots' sizes come together."""
+def _numbered(stored: DataFrame, group: list[str], order: Column) -> DataFrame:
+    """Give `_stored` rows a ``place`` from 1 within each group.
+
+    They are sorted by range, so a group spans as many tasks as it needs, even if all its rows are equal. A task's part
+    of a group is a lot, and only the sizes of the lots come together.
+    """
+    rows = _stored(stored.orderBy(*group, order, "serial").withColumn("lot", F.spark_partition_id()))
     lot = [*group, "lot"]
     earlier = Window.partitionBy(*group).orderBy("lot").rowsBetween(Window.unboundedPreceding, -1)
-    starts = rows.groupBy(lot).agg(F.count("*").alias("rows"))
-    starts = starts.select(*lot, F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("start"))
-    place = F.col("start") + F.row_number().over(Window.partitionBy(*lot).orderBy(*order))
-    return rows.join(starts, lot).withColumn("place", place).drop("lot", "start")
+    lots = rows.groupBy(lot).agg(F.count("*").alias("rows"), F.min("serial").alias("first"))
+    shift = F.coalesce(F.sum("rows").over(earlier), F.lit(0)) - F.col("first") + 1
+    placed = join_summary(rows, materialize(lots.select(*lot, shift.alias("shift"))), lot)
+    return placed.withColumn("place", F.col("serial") + F.col("shift")).drop("lot", "serial", "shift")
