@@ -90,9 +90,9 @@ def bag(table):
     )
 
 
-def assert_as_stated(result, name, data_dir, where="true"):
+def assert_as_stated(result, name, data_dir, where="true", **instead):
     """Check an Arrow table against the SQL statement of the job of that name."""
-    expected = run_sql(data_dir, f"select * from ({statement(name)}) where {where}")
+    expected = run_sql(data_dir, f"select * from ({statement(name, **instead)}) where {where}")
     assert result.column_names == expected.column_names
     found, wanted = bag(result), bag(expected)
     assert found == wanted, f"surplus {list(found - wanted)[:3]}, lacking {list(wanted - found)[:3]}"

@@ -57,7 +57,9 @@ def test_job_options_reach_the_job(run, messy, tmp_path, capsys):
     assert "cmfa_diff" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("options", ["--type ret", "--type hot --days 16.02.2024", "--type hot --markets X/A"])
+@pytest.mark.parametrize(
+    "options", ["--type ret", "--type hot --days 16.02.2024", "--type hot --markets X/A", "--type csi --keep-all"]
+)
 def test_malformed_options_are_refused(options):
     with pytest.raises(SystemExit, match="2"):
         cli.main(f"compare-files --data in --out out {options}".split())

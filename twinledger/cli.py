@@ -45,6 +45,8 @@ OPTIONS = {
     "hold_out_from": {"type": parse_day, "help": "the first day that the model must not learn from"},
     "user": {"help": "who is recorded as having made the change"},
     "baseline": {"help": "a table from baseline-promotion to compare with, instead of the old system's files"},
+    "keep_all": {"action": "store_true", "help": "also compare HOT sections that a later one of their name replaces"},
+    "compare_all": {"action": "store_true", "help": "also compare the fields that the layout leaves out"},
     "proposal": {"help": "the name of the proposed layout"},
     "earlier": {"help": "the table of lines of the earlier replay"},
     "later": {"help": "the table of lines of the later replay"},
@@ -118,6 +120,8 @@ def _prepare_job(job: Callable, args: argparse.Namespace) -> Callable[[SparkSess
 def _prepare_comparison(args: argparse.Namespace) -> Callable[[SparkSession], None]:
     if args.baseline and args.type != HOT:
         raise ValueError("only HOT files have a stored baseline")
+    if args.keep_all and args.type != HOT:
+        raise ValueError("--keep-all is for HOT files only")
     return _prepare_job(REPORTS[args.type], args)
 
 

@@ -95,6 +95,11 @@ def tally(condition: Expression = "true") -> Fold:
     return replace(group_count(condition), combine="coalesce({}, 0) + coalesce({}, 0)")
 
 
+def tally_ahead(condition: Expression) -> Fold:
+    """The number of lines after this one that meet a condition. On the last line it may be null instead of 0."""
+    return replace(tally(condition), own_row=False, direction="desc")
+
+
 def group_count(condition: Expression = "true") -> Fold:
     """The number of lines in the whole group that meet a condition."""
     return Fold(F.when(column(condition), 1).otherwise(0), "sum({})", "sum({})")

@@ -79,10 +79,12 @@ def csi_diff_report(
     out_dir: str | None = None,
     scope: Scope = EVERYTHING,
     roots: Roots = DEFAULT_ROOTS,
+    compare_all: bool = False,
 ) -> DataFrame:
     """Compare each market and day's CSI files with their baselines, and write the reports.
 
     A row is a missing file, a missing payment, an extra record or a differing field. Records that
     cannot be compared go to the quarantine table, and a file of neither family counts as absent.
+    ``compare_all`` also compares the fields that the layout leaves out, such as sequence numbers.
     """
-    return CSI_REPORT.publish(spark, data_dir, output_folder(spark, out_dir), scope, roots)
+    return CSI_REPORT.publish(spark, data_dir, output_folder(spark, out_dir), scope, roots, compare_all=compare_all)

@@ -56,15 +56,16 @@ class FileReport:
         due: DataFrame | None = None,
         baseline: str | None = None,
         counts: StoredTable | None = None,
+        compare_all: bool = False,
     ) -> DataFrame:
         """Replace the reports and quarantined records of some markets and days, and return the report rows.
 
         These are the ones in ``due``, or else all in scope that have outputs or an earlier report. The
         stored table at ``baseline``, if given, takes the place of the old files. ``counts`` is given the number of
-        differences of all ``contents`` that were compared. An invalid layout raises `LayoutError` before anything is
-        written.
+        differences of all ``contents`` that were compared. ``compare_all`` takes in the fields that the layout leaves
+        out. An invalid layout raises `LayoutError` before anything is written.
         """
-        layout = self.load_layout(spark, data_dir)
+        layout = self.load_layout(spark, data_dir).comparing(all_fields=compare_all)
         kind = self.output_group.lower()
         folder = ReportFolder(f"{out_dir}/reports/{kind}")
         outputs = self.select_outputs(spark, data_dir, scope)

@@ -19,7 +19,7 @@ from twinledger.operators.alignment import is_leftover, is_pair
 from twinledger.operators.line_order import LineOrder, by_chosen_file, by_file, group_max, group_min
 from twinledger.plans.files.records import HOT, file_sides
 from twinledger.plans.hot.alignment import USABLE_ITEMS, comparable, key_in, scan_sections, signed_pieces
-from twinledger.plans.hot.sections import SECTION, by_section
+from twinledger.plans.hot.sections import SECTION, by_section, is_replaced
 from twinledger.sinks.workspace import checkpoint
 from twinledger.sources.layouts import Layout, hot_layout
 from twinledger.sources.tables import read_table
@@ -115,10 +115,13 @@ def field_differences(pieces: DataFrame, order: LineOrder, layout: Layout) -> Da
 
 
 def _airline_claim(layout: Layout) -> Column:
-    """For a pair that names an airline, a struct whose greatest value is its agent's last claim."""
+    """For a pair that names an airline, a struct whose greatest value is its agent's last claim.
+
+    A replaced section makes none, so that keeping all sections moves no finding to another airline.
+    """
     airline = layout.flagged_field("is_airline", "old.record")
     claim = F.struct("section_name", "line_no", F.concat(F.lit(AIRLINE_PREFIX), airline).alias("code"))
-    return F.when(is_pair() & F.isnotnull(airline), claim)
+    return F.when(is_pair() & F.isnotnull(airline) & ~is_replaced(), claim)
 
 
 def _notable_takes(pieces: DataFrame, order: LineOrder, layout: Layout) -> DataFrame:
@@ -141,12 +144,12 @@ def findings_by_kind(lines: DataFrame, order: LineOrder, layout: Layout) -> Data
     return _compare(lines, order, layout, _notable_takes).select(*order.keys, *SECTION, "kind", F.inline("findings"))
 
 
-def all_findings(lines: DataFrame, order: LineOrder, layout: Layout) -> DataFrame:
+def all_findings(lines: DataFrame, order: LineOrder, layout: Layout, keep_all: bool = False) -> DataFrame:
     """Missing sections, extra records and field differences of files that both sides have.
 
     The last two carry the ``airline_code`` of their agent.
     """
-    takes = order.settle(_compare(lines, order, layout, _notable_takes))
+    takes = order.settle(_compare(lines, order, layout, _notable_takes, keep_all))
     return order.scan(takes, ["agent_code"], airline=group_max("airline")).selectExpr(
         *order.keys,
         "if(matched, coalesce(airline.code, ''), '') as airline_code",
@@ -156,39 +159,44 @@ def all_findings(lines: DataFrame, order: LineOrder, layout: Layout) -> DataFram
     )
 
 
-def _compare(lines: DataFrame, order: LineOrder, layout: Layout, comparison: Comparison) -> DataFrame:
+def _compare(
+    lines: DataFrame, order: LineOrder, layout: Layout, comparison: Comparison, keep_all: bool = False
+) -> DataFrame:
     pieces = signed_pieces(order.place(lines), order, layout, ["record"])
-    return by_section(pieces, order, lambda rows, part: comparison(rows, part, layout))
+    return by_section(pieces, order, lambda rows, part: comparison(rows, part, layout), keep_all)
 
 
-def compare_sections(lines: DataFrame, layout: Layout, comparison: Comparison) -> DataFrame:
+def compare_sections(lines: DataFrame, layout: Layout, comparison: Comparison, keep_all: bool = False) -> DataFrame:
     """Split all files into sections, whose items keep their ``record``, and apply a comparison to them."""
-    return by_file(lines, lambda part, order: _compare(part, order, layout, comparison))
+    return by_file(lines, lambda part, order: _compare(part, order, layout, comparison, keep_all))
 
 
-def _compare_tables(comparison: Comparison, spark: SparkSession, data_dir: str) -> DataFrame:
-    return compare_sections(read_table(spark, data_dir, "hot_lines"), hot_layout(spark, data_dir), comparison)
+def _compare_tables(
+    comparison: Comparison, spark: SparkSession, data_dir: str, keep_all: bool = False, compare_all: bool = False
+) -> DataFrame:
+    layout = hot_layout(spark, data_dir).comparing(all_fields=compare_all)
+    return compare_sections(read_table(spark, data_dir, "hot_lines"), layout, comparison, keep_all)
 
 
-def hot_missing_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+def hot_missing_sections(spark: SparkSession, data_dir: str, keep_all: bool = False) -> DataFrame:
     """Report the tickets and other sections that one of the two copies of a HOT file lacks."""
     lines, layout = read_table(spark, data_dir, "hot_lines"), hot_layout(spark, data_dir)
 
     def find(part: DataFrame, order: LineOrder) -> DataFrame:
-        return by_section(signed_pieces(part, order, layout), order, partial(missing_sections, layout=layout))
+        return by_section(signed_pieces(part, order, layout), order, partial(missing_sections, layout=layout), keep_all)
 
     pairs = checkpoint(file_sides(lines, HOT).where("old and new"))
     return by_chosen_file(lines, pairs, find).drop("record_key", "field_name")
 
 
-def hot_extra_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def hot_extra_records(spark: SparkSession, data_dir: str, keep_all: bool = False) -> DataFrame:
     """Report the records that one side of a matching section lacks, with their cause if it is known."""
-    return _compare_tables(extra_records, spark, data_dir).drop("field_name")
+    return _compare_tables(extra_records, spark, data_dir, keep_all).drop("field_name")
 
 
-def hot_field_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
+def hot_field_diffs(spark: SparkSession, data_dir: str, keep_all: bool = False, compare_all: bool = False) -> DataFrame:
     """Report the fields that differ between paired records, with their cause if it is known."""
-    return _compare_tables(field_differences, spark, data_dir).select(
+    return _compare_tables(field_differences, spark, data_dir, keep_all, compare_all).select(
         "file_name", "old_line_no", "field_name", "new_line_no", *SECTION,
         "record_key", "old_value", "new_value", "comment",
     )

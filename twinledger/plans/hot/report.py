@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from twinledger.plans.files.catalog import select_hot_outputs
@@ -29,11 +32,18 @@ def hot_diff_report(
     scope: Scope = EVERYTHING,
     roots: Roots = DEFAULT_ROOTS,
     baseline: str | None = None,
+    keep_all: bool = False,
+    compare_all: bool = False,
 ) -> DataFrame:
     """Compare each market and day's HOT files with their baselines, and write the reports.
 
     A row is a missing file, a missing section, an extra record or a differing field. Records that
     cannot be compared go to the quarantine table, and a listed file that neither side has is ignored.
     ``baseline`` is the table of `baseline_promotion`, to compare with instead of the old system's files.
+
+    ``keep_all`` also compares the sections that a later one of their name replaces, and ``compare_all``
+    the fields that the layout leaves out, such as sequence numbers. Both only add rows to the report.
     """
-    return HOT_REPORT.publish(spark, data_dir, output_folder(spark, out_dir), scope, roots, baseline=baseline)
+    report = replace(HOT_REPORT, compare=partial(all_findings, keep_all=keep_all))
+    out_dir = output_folder(spark, out_dir)
+    return report.publish(spark, data_dir, out_dir, scope, roots, baseline=baseline, compare_all=compare_all)

@@ -1,7 +1,8 @@
 """Splitting HOT files into sections: headers, each agent's tickets, and totals.
 
 The two systems need not write sections in the same order, so a section is identified by its agent
-and name and not by its place. Where a name repeats in a file, only its last section is compared.
+and name and not by its place. Where a name repeats in a file, only its last section is compared,
+unless a job is told to ``keep_all``.
 
 Records are first gathered into pieces: a record that can open a section, with those that follow it.
 All further work is on pieces, of which a section usually has just one.
@@ -10,6 +11,7 @@ All further work is on pieces, of which a section usually has just one.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,7 @@ from twinledger.operators.line_order import (
     latest,
     previous,
     tally,
+    tally_ahead,
 )
 from twinledger.plans.files.records import APPENDIX, COPY, hot_records, store_sections
 from twinledger.sinks.workspace import output_folder
@@ -48,6 +51,9 @@ RUNNING_KINDS = ("BCT", *AGENT_TOTALS)
 
 UNNAMED_TICKET = "None"
 
+# Sets a replaced section apart by name. It is longer than a ticket number, so no name in a file can hold it.
+REPLACED = " (replaced "
+
 # SQL for the kind of section that a record can open, and for what names agents and tickets.
 KIND = f"""
     case when startswith(record, '{APPENDIX}') then '{APPENDIX}'
@@ -118,23 +124,39 @@ def summarise_sections(pieces: DataFrame, order: LineOrder, *aggregates: Column)
     return sections.agg(_section_name(last_set("ticket_no")).alias("section_name"), *aggregates)
 
 
-def name_pieces(pieces: DataFrame, order: LineOrder) -> DataFrame:
-    """`locate_pieces` with the ``section_name`` on every piece."""
+def is_replaced() -> Column:
+    """Whether a section is compared only because all are kept."""
+    return F.col("section_name").contains(REPLACED)
+
+
+def _name_replaced(pieces: DataFrame, order: LineOrder) -> DataFrame:
+    pieces = order.scan(pieces, ["side", *SECTION], later=tally_ahead("line_no = first_line_no"))
+    name = F.expr(f"if(later > 0, section_name || '{REPLACED}' || later || ')', section_name)")
+    return pieces.withColumn("section_name", name).drop("later")
+
+
+def name_pieces(pieces: DataFrame, order: LineOrder, keep_all: bool = False) -> DataFrame:
+    """`locate_pieces` with the ``section_name`` on every piece.
+
+    With ``keep_all`` no name repeats: a section that is followed by two of its name is called ``NAME (replaced 2)``.
+    Counting from the end leaves the last sections their names, and so their counterparts.
+    """
 
     def name(rows: DataFrame) -> DataFrame:
         naming = group_max("if(ticket_no is null, null, struct(line_no, ticket_no))")
         rows = order.scan(locate_pieces(rows, order), ["side", "first_line_no"], naming=naming)
         named = rows.withColumn("section_name", _section_name(F.col("naming.ticket_no")))
-        return named.drop("title", "ticket_no", "naming")
+        named = named.drop("title", "ticket_no", "naming")
+        return _name_replaced(named, order) if keep_all else named
 
     return order.without_items(pieces, name)
 
 
-def by_section(pieces: DataFrame, order: LineOrder, transform: Transform) -> DataFrame:
+def by_section(pieces: DataFrame, order: LineOrder, transform: Transform, keep_all: bool = False) -> DataFrame:
     """Apply a transformation that treats each section, with its counterpart, on its own.
 
-    It is given the pieces of the sections that no later one replaces, with ``matched`` telling
-    whether the other side has the section too.
+    It is given the pieces of the sections that no later one replaces, or with ``keep_all`` of all
+    sections, with ``matched`` telling whether the other side has the section too.
     """
 
     def on_kept(rows: DataFrame, part: LineOrder) -> DataFrame:
@@ -142,7 +164,7 @@ def by_section(pieces: DataFrame, order: LineOrder, transform: Transform) -> Dat
         kept = part.scan(rows, SECTION, **starts).where(F.col("first_line_no") == own("start"))
         return transform(kept.withColumn("matched", F.isnotnull(other("start"))).drop(*starts), part)
 
-    return order.divide(name_pieces(pieces, order), SECTION, on_kept, lines="records")
+    return order.divide(name_pieces(pieces, order, keep_all), SECTION, on_kept, lines="records")
 
 
 def sectioned_records(lines: DataFrame, order: LineOrder) -> DataFrame:
@@ -178,11 +200,11 @@ def _compare_contents(pieces: DataFrame, order: LineOrder) -> DataFrame:
     )
 
 
-def match_sections(lines: DataFrame, order: LineOrder) -> DataFrame:
+def match_sections(lines: DataFrame, order: LineOrder, keep_all: bool = False) -> DataFrame:
     """Per file, the numbers of sections on both sides and on one. Sequence numbers do not count as changes."""
     records = hot_records(order.place(lines)).selectExpr("*", "substr(record, 1, 3) || substr(record, 12) as content")
     return (
-        by_section(gather_pieces(records, order, ["content"]), order, _compare_contents)
+        by_section(gather_pieces(records, order, ["content"]), order, _compare_contents, keep_all)
         .groupBy(*order.keys)
         .agg(
             F.expr("count_if(old and new) as matched"),
@@ -205,6 +227,6 @@ def hot_section_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_file(read_table(spark, data_dir, "hot_lines"), index_sections)
 
 
-def hot_section_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def hot_section_matches(spark: SparkSession, data_dir: str, keep_all: bool = False) -> DataFrame:
     """Count each HOT file's sections that both sides have, that are unchanged, or that one lacks."""
-    return by_file(read_table(spark, data_dir, "hot_lines"), match_sections)
+    return by_file(read_table(spark, data_dir, "hot_lines"), partial(match_sections, keep_all=keep_all))

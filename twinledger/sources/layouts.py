@@ -49,6 +49,7 @@ class Layout:
 
     def __init__(self, parsed: ParsedLayout, format_name: str | None = None):
         self._parsed = parsed
+        self._format_name = format_name
         self.record_key = record_key(parsed.key_position, parsed.key_length)
         self._type = "record_key" if format_name else "family || '/' || record_key"
         self._types = {
@@ -74,6 +75,12 @@ class Layout:
         """The same layout, reading every record by one of its formats."""
         return Layout(self._parsed, format_name)
 
+    def comparing(self, all_fields: bool) -> Layout:
+        """The same layout; with ``all_fields`` it also compares the fields that are marked not to be."""
+        types = self._parsed.record_types
+        types = [[field._replace(compared=field.compared or all_fields) for field in fields] for fields in types]
+        return Layout(self._parsed._replace(record_types=types), self._format_name)
+
     def knows(self) -> Column:
         """Whether the layout has the record's type."""
         return F.expr(one_of(self._type, self._types))

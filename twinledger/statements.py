@@ -19,13 +19,18 @@ def has_statement(name: str) -> bool:
     return name in _files()
 
 
-def statement(name: str) -> str:
-    """The statement of that name, preceded by those it builds on."""
+def statement(name: str, **instead: str) -> str:
+    """The statement of that name, preceded by those it builds on.
+
+    An option of a job is stated by a file that is read ``instead`` of another, on which it may itself build.
+    """
     files = _files()
     needed: dict[str, str] = {}
 
     def include(part: str) -> None:
         text = files[part].read_text(encoding="utf-8")
+        for usual, variant in instead.items():
+            text = text if part == variant else re.sub(rf"\b{usual}\b", variant, text)
         for source in re.findall(r"\b(?:from|join)\s+(\w+)", text):
             if source in files and source not in needed:
                 include(source)
