@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from tests.llm.made_up import documents, read_rows, rows_of
-from twinledger.llm.clustering import KMeans, cluster_embeddings, describe_clusters
+from twinledger.llm.clustering import KMeans, assign_embeddings, cluster_embeddings, describe_clusters
 from twinledger.llm.queries import embedding_clusters
 from twinledger.llm.subvectors import PAGE_VECTORS, Page
 
@@ -98,3 +98,29 @@ def test_job_on_the_supplied_embeddings(spark, tiny):
     digests = [sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in centroids]
     expected = Counter((*row, inertias[row[1]], sum(inertias), digests[row[1]]) for row in assigned)
     assert rows_of(embedding_clusters(spark, tiny)) == expected
+
+
+def test_later_embeddings_are_assigned_to_stored_centroids(spark, tmp_path):
+    chance, k_means = random.Random(5), KMeans(3, clusters=4, scale=2)
+    rows = [(vec_id, [float(chance.randint(-2, 2)) for _ in range(3)]) for vec_id in range(300)]
+    describe_clusters(cluster_embeddings(documents(spark, rows[:50], SCHEMA), k_means)).write.parquet(f"{tmp_path}/c")
+    stored, (_, centroids) = spark.read.parquet(f"{tmp_path}/c"), lloyd(rows[:50], k_means)
+
+    def nearest(vector):
+        distances = [sum((int(2 * x) - c) ** 2 for x, c in zip(vector, centre)) for centre in centroids]
+        return distances.index(min(distances)), min(distances)
+
+    later, unusable = [*rows[50:], rows[50], (None, rows[0][1])], [(1, None), (2, [1.0]), (3, [0.0, math.nan, 0.0])]
+    assigned = assign_embeddings(documents(spark, later + unusable, SCHEMA), stored, k_means)
+    assert rows_of(assigned.assignments) == Counter((vec_id, *nearest(vector)) for vec_id, vector in later)
+    assert describe_clusters(assigned).first().inertia == sum(nearest(vector)[1] for _, vector in later)
+    assert assign_embeddings(documents(spark, [], SCHEMA), stored, k_means).assignments.isEmpty()
+
+
+@pytest.mark.parametrize(
+    "centroids", [[], [(1, [0, 0])], [(0, [0])], [(0, None)], [(0, [0, None])], [(at, [0, 0]) for at in range(3)]]
+)
+def test_centroids_that_do_not_fit_are_refused(spark, centroids):
+    given = documents(spark, centroids, "cluster int, centroid array<long>")
+    with pytest.raises(ValueError, match="centroid"):
+        assign_embeddings(documents(spark, [], SCHEMA), given, KMeans(2, clusters=2))

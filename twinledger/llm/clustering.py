@@ -83,6 +83,23 @@ def cluster_embeddings(embeddings: DataFrame, k_means: KMeans) -> Clustering:
     return Clustering(materialize(_assign(pages, centroids)), spark.createDataFrame(table))
 
 
+def assign_embeddings(embeddings: DataFrame, centroids: DataFrame, k_means: KMeans) -> Clustering:
+    """Assign further embeddings to the ``centroids`` of an earlier clustering, in one pass and without moving these.
+
+    Rows and ties are dealt with as in `cluster_embeddings`. Raises ``ValueError`` unless the centroids are numbered
+    from 0 without a gap, have the dimensions of ``k_means``, and are at least one and at most its ``clusters``.
+    """
+    given = centroids.select("cluster", "centroid").orderBy("cluster").limit(k_means.clusters + 1).toArrow()
+    listed = given["centroid"].combine_chunks()
+    if not 0 < len(given) <= k_means.clusters or given["cluster"].to_pylist() != list(range(len(given))):
+        raise ValueError(f"there must be 1 to {k_means.clusters} centroids, numbered from 0")
+    if set(listed.value_lengths().to_pylist()) != {k_means.dimensions} or listed.flatten().null_count:
+        raise ValueError(f"each centroid must have {k_means.dimensions} components")
+    fixed = listed.flatten().cast(pa.int64()).to_numpy().reshape(-1, k_means.dimensions)
+    pages = map_batches(_usable(embeddings, k_means.dimensions), lambda batches: _encode(batches, k_means), _PAGES)
+    return Clustering(materialize(_assign(pages, fixed)), centroids.sparkSession.createDataFrame(given))
+
+
 def describe_clusters(clustering: Clustering) -> DataFrame:
     """Per cluster its ``centroid``, ``vectors``, and summed distances: its ``cluster_inertia``.
 
