@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from itertools import zip_longest
 from pathlib import Path
@@ -9,6 +10,7 @@ from pathlib import Path
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyarrow import fs
 from pyspark import TaskContext
 
 from tests.helpers import as_lines, hot_record, unreadable, write_tree
@@ -21,9 +23,10 @@ from twinledger.plans.imports.tables import import_table
 from twinledger.sinks.stored_table import StoredTable
 from twinledger.sources import listing
 from twinledger.sources.byte_ranges import map_ranges, split_files
-from twinledger.sources.charsets import FIRST_BYTE_MARK, Charset
+from twinledger.sources.charsets import FIRST_BYTE_MARK, UTF8, Charset
 from twinledger.sources.layouts import hot_layout
 from twinledger.sources.line_store import LineStore
+from twinledger.sources.storage import look_into
 from twinledger.sources.tables import read_table
 from twinledger.sources.text_files import Tree, list_trees, read_text_files
 
@@ -44,6 +47,51 @@ def test_every_file_is_listed_and_none_of_them_on_the_driver(spark, tmp_path, mo
     assert sorted(map(tuple, files.collect())) == [*sorted(expected), single]
 
 
+def walked(root):
+    return sorted(below for _, _, below, _ in listing._walk(iter([(0, f"file:{root}", "")]), further=1000))
+
+
+def test_links_are_followed_unless_they_lead_back_or_nowhere(tmp_path):
+    write_tree(tmp_path, {"tree/day/H": b"1", "archive/G": b"2"})
+    links = {
+        "tree/latest": "day", "tree/older": "../archive", "tree/copy": "day/H", "archive/tree": "../tree",
+        "tree/day/here": ".", "tree/day/above": "../..", "tree/gone": "absent", "tree/itself": "itself",
+    }
+    for link, target in links.items():
+        (tmp_path / link).symlink_to(target)
+    assert walked(tmp_path / "tree") == ["/copy", "/day/H", "/latest/H", "/older/G"]
+
+
+def test_names_that_differ_in_any_byte_are_listed_apart(tmp_path):
+    names = [b"\xc9", b"\xc8", "É".encode(), chr(FIRST_BYTE_MARK + 0xC9).encode()]
+    listed = walked(write_tree(tmp_path, {os.fsdecode(name): b"" for name in names}))
+    assert len(set(listed)) == len(names) and "/É" in listed
+
+
+def test_files_whose_names_are_not_utf8_are_read(spark, tmp_path, monkeypatch):
+    paths = [b"Z\xfcrich/\xc9", b"Z\xfcrich/\xc8", b"Z\xfcrich/\xff/" + chr(FIRST_BYTE_MARK + 0xC9).encode()]
+    root = write_tree(tmp_path, {os.fsdecode(path): path.hex().encode() for path in paths})
+    monkeypatch.setattr(listing, "FOLDERS_PER_TASK", 1)
+    lines = read_text_files(list_trees(spark, [Tree(root, "old", stands_for="")])).collect()
+    assert {UTF8.unmark(row.folder + row.file_name): row.line for row in lines} == {
+        b"/" + path: path.hex() for path in paths
+    }
+
+
+@pytest.mark.parametrize("name", ["utf-8", "cp1252", "cp932", "cp037"])
+@given(st.binary() | st.text().map(str.encode))
+def test_marked_text_gives_its_bytes_back(name, data):
+    assert Charset(name).unmark(Charset(name).mark(data)) == data
+
+
+def test_other_storage_is_looked_into_as_a_mount_is(tmp_path):
+    mount = fs.LocalFileSystem()
+    root = write_tree(tmp_path, {"tree/_a": b"12", "tree/empty": b"", "tree/.day/b": b"3"})
+    expected = {".day": None, "_a": 2, "empty": 0}
+    assert dict(look_into(mount, f"{root}/tree")) == expected
+    assert dict(look_into(fs.SubTreeFileSystem(root, mount), "tree")) == expected
+
+
 def test_a_huge_file_among_thousands_of_small_ones_is_spread_by_its_bytes(spark):
     step = 128 << 20
     files = spark.range(5000).selectExpr("id as name", f"if(id = 2500, 24L * {step}, 100) as size")

@@ -11,6 +11,7 @@ from twinledger.functions.text import CONTROL_SPACE
 FIRST_BYTE_MARK = 0x10FE00
 
 _BYTE_MARKS = f"{chr(FIRST_BYTE_MARK)}-{chr(FIRST_BYTE_MARK + 255)}"
+_BYTE_MARK = re.compile(f"([{_BYTE_MARKS}])")
 _RESERVED = re.compile(rf"[{_BYTE_MARKS}\udc80-\udcff]")
 
 
@@ -47,6 +48,13 @@ class Charset:
             return _marks(data)
         return _RESERVED.sub(lambda found: _marks(found[0].encode(self.name, "surrogateescape")), text)
 
+    def unmark(self, text: str) -> bytes:
+        """The bytes for which `mark` gave this text."""
+        return b"".join(
+            bytes([ord(part) - FIRST_BYTE_MARK]) if at % 2 else part.encode(self.name)
+            for at, part in enumerate(_BYTE_MARK.split(text))
+        )
+
     def _reversibly(self, data: bytes, errors: str) -> str | None:
         """Some sets have several encodings of one character, of which only one comes back."""
         with suppress(UnicodeError):

@@ -10,12 +10,11 @@ from collections.abc import Iterator, Sequence
 from functools import cache, partial
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from twinledger.operators.python_tasks import map_rows
 from twinledger.sinks.workspace import ScratchTable, qualified
-from twinledger.sources.storage import open_storage
+from twinledger.sources.storage import look_into, open_storage
 
 # A task is given about this many folders, and goes on into as many more before it leaves the rest to the next level.
 # A small tree so takes a single job, however deep it is.
@@ -28,7 +27,8 @@ def list_files(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
     """The files of any name at any depth under some folders, as a table in scratch space.
 
     A row has the index of its root as ``tree``, its path ``below`` that root with a leading slash, its ``uri`` and its
-    ``size``. A root that is a file is listed itself, with an empty path. A task holds one folder's names at a time.
+    ``size``. A root that is a file is listed itself, with an empty path. A task holds at most one folder's files at a
+    time. Links and names that are not UTF-8 are dealt with as in `look_into`.
     """
     starts = {"tree": range(len(roots)), "root": [qualified(spark, root) for root in roots], "below": [""] * len(roots)}
     schema = pa.schema({"tree": pa.int32(), "root": pa.string(), "below": pa.string()})
@@ -52,12 +52,10 @@ def _walk(folders: Iterator[tuple], further: int) -> Iterator[tuple]:
         if not below and (entry := storage.get_file_info(located)).is_file:
             yield tree, root, below, entry.size
             continue
-        for entry in storage.get_file_info(fs.FileSelector(located + below)):
-            place = tree, root, f"{below}/{entry.base_name}"
-            if entry.is_file:
-                yield *place, entry.size
-            elif entry.type == fs.FileType.Directory and further:
+        for name, size in look_into(storage, located + below):
+            place = tree, root, f"{below}/{name}"
+            if size is None and further:
                 queue.append(place)
                 further -= 1
-            elif entry.type == fs.FileType.Directory:
-                yield *place, None
+            else:
+                yield *place, size

@@ -1,14 +1,27 @@
-"""Opening files from Python, also inside tasks. PyArrow reaches shared mounts, HDFS, S3 and GCS."""
+"""Opening files and folders from Python, also inside tasks. PyArrow reaches shared mounts, HDFS, S3 and GCS.
+
+On a mount a name can be any bytes, and PyArrow takes only UTF-8. Mounts are therefore read without it, and their names
+are given as `Charset.mark` has them.
+"""
 
 from __future__ import annotations
 
+import errno
 import io
+import os
+import stat
+from collections.abc import Iterator
+from pathlib import Path
 from urllib.parse import quote
 
 from pyarrow import fs
 
+from twinledger.sources.charsets import UTF8
+
 BUFFER_BYTES = 1 << 18
 
+_LEADS_NOWHERE = (errno.ENOENT, errno.ENOTDIR, errno.ELOOP)
+
 
 def open_storage(uri: str) -> tuple[fs.FileSystem, str]:
     """PyArrow's file system and path for a URI as Hadoop writes it, which is without escapes."""
@@ -19,4 +32,40 @@ def open_storage(uri: str) -> tuple[fs.FileSystem, str]:
 def open_for_reading(uri: str) -> io.BufferedReader:
     """The bytes of a file as they are, with random access."""
     storage, path = open_storage(uri)
-    return io.BufferedReader(storage.open_input_file(path), BUFFER_BYTES)
+    file = io.FileIO(UTF8.unmark(path)) if isinstance(storage, fs.LocalFileSystem) else storage.open_input_file(path)
+    return io.BufferedReader(file, BUFFER_BYTES)
+
+
+def look_into(storage: fs.FileSystem, folder: str) -> Iterator[tuple[str, int | None]]:
+    """The name and size of each file in a folder, and the name of each folder in it with no size.
+
+    A mount is read a few names at a time. Its links are followed, except those that lead nowhere or back to a folder
+    above, by which the same files would be found again and again.
+    """
+    if isinstance(storage, fs.LocalFileSystem):
+        yield from _look_into_mount(UTF8.unmark(folder))
+        return
+    for entry in storage.get_file_info(fs.FileSelector(folder)):
+        if entry.is_file or entry.type == fs.FileType.Directory:
+            yield entry.base_name, entry.size if entry.is_file else None
+
+
+def _look_into_mount(folder: bytes) -> Iterator[tuple[str, int | None]]:
+    with os.scandir(folder) as entries:
+        for entry in entries:
+            try:
+                status = entry.stat()
+            except OSError as error:
+                if error.errno in _LEADS_NOWHERE:
+                    continue
+                raise
+            if stat.S_ISREG(status.st_mode):
+                yield UTF8.mark(entry.name), status.st_size
+            elif stat.S_ISDIR(status.st_mode) and not (entry.is_symlink() and _leads_back(entry.path)):
+                yield UTF8.mark(entry.name), None
+
+
+def _leads_back(link: bytes) -> bool:
+    path = Path(os.fsdecode(link))
+    target = path.resolve()
+    return any(above.resolve().is_relative_to(target) for above in path.parents)
