@@ -78,3 +78,11 @@ def test_faults_hidden_in_imported_files_reach_the_report(spark, tiny, tmp_path,
         ["REPEATS", "0000000002 (replaced 1)", "", "N", "Y"],
         ["REPEATS", "0000000002 (replaced 2)", "", "N", "Y"],
     ]
+
+
+@pytest.mark.parametrize(("keep_all", "outcome"), [(False, ("promoted", 0)), (True, ("held", 1))])
+def test_a_fault_in_a_replaced_section_can_keep_a_file_out_of_the_baseline(spark, tiny, tmp_path, keep_all, outcome):
+    old, new = (hot_file(ticket(1, "TKTT", reference), ticket(1, "TKTT", "LAST")) for reference in ("FIRST", "WRONG"))
+    data_dir = data_folder(tmp_path, layout_files=table_rows(tiny, "layout_files"), hot_lines=both("H", old, new))
+    (decision,) = JOBS["baseline_promotion"](spark, data_dir, keep_all=keep_all).collect()
+    assert (decision.action, decision.unexplained) == outcome

@@ -85,10 +85,14 @@ def review_sample(spark: SparkSession, data_dir: str, size: int = 20, seed: int
     return drawn.select(*row, "stratum_rows", weight.alias("weight"))
 
 
-def decide_promotions(lines: DataFrame, layout: Layout) -> DataFrame:
-    """The ``action`` for each file name, and the number of its ``unexplained`` differences."""
+def decide_promotions(lines: DataFrame, layout: Layout, keep_all: bool = False) -> DataFrame:
+    """The ``action`` for each file name, and the number of its ``unexplained`` differences.
+
+    With ``keep_all``, one in a replaced section also holds a file back.
+    """
     files = checkpoint(file_sides(lines, HOT))
-    findings = by_chosen_file(lines, files.where("old and new"), partial(all_findings, layout=layout))
+    compare = partial(all_findings, layout=layout, keep_all=keep_all)
+    findings = by_chosen_file(lines, files.where("old and new"), compare)
     counts = findings.where(is_unexplained()).groupBy("file_name").agg(F.count("*").alias("unexplained"))
     action = (
         F.when(~F.col(OLD), "added")
@@ -109,13 +113,15 @@ def _follow_namesakes(baseline: StoredTable, lines: DataFrame, files: DataFrame)
         baseline.upsert(renamed.drop("file_name").withColumnRenamed("placed", "file_name"), cleared=renamed)
 
 
-def baseline_promotion(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def baseline_promotion(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, keep_all: bool = False
+) -> DataFrame:
     """Take the new HOT files that have no unexplained difference into the stored baseline.
 
     Version 1 of the table is the baseline as it was; each promotion adds a version of whole files.
     """
     lines = read_table(spark, data_dir, "hot_lines")
-    decisions = checkpoint(decide_promotions(lines, hot_layout(spark, data_dir)))
+    decisions = checkpoint(decide_promotions(lines, hot_layout(spark, data_dir), keep_all))
     baseline = StoredTable(spark, f"{output_folder(spark, out_dir)}/tables/hot_baseline", key=["file_name"])
     if not baseline.exists():
         baseline.replace(lines.where(is_side(OLD)))
