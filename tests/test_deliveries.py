@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -19,6 +20,7 @@ from tests.helpers import (
     with_task_rows,
 )
 from twinledger.jobs import JOBS
+from twinledger.plans.files import quarantine
 from twinledger.plans.files.catalog import folders_near, select_hot_outputs
 from twinledger.plans.hot.report import hot_diff_report
 from twinledger.plans.hot.sections import hot_sections
@@ -234,3 +236,21 @@ def test_a_delivery_with_rows_of_another_day_is_refused(spark, data_dir, tmp_pat
     misdated = Delivery(deliver(spark, tmp_path / "16", 16, a=()), datetime(2024, 2, 17).date(), version=1)
     with pytest.raises(ValueError, match="for 2024-02-17 holds rows"):
         import_catalog(spark, [misdated], data_dir)
+
+
+def test_digests_tell_contents_apart_by_integer_sums(spark):
+    texts = {
+        "plain": ["one", "two"],
+        "padded": ["one ", "two\r", " "],
+        "swapped": ["two", "one"],
+        "changed": ["one", "twa"],
+        "moved": ["one", "", "two"],
+        "empty": [""],
+    }
+    rows = [row for name in texts for row in file_lines(name, "old", texts[name])]
+    with mock.patch.object(quarantine, "checkpoint", wraps=quarantine.checkpoint) as summed:
+        files = quarantine.screen(spark.createDataFrame(rows, SCHEMAS["hot_lines"]), "HOT", None, measured=True).files
+    digests = {row.file_name: row.digest for row in files.collect()}
+    assert digests.pop("padded") == digests["plain"]
+    assert len(set(digests.values()) - {None}) == 5
+    assert {kind for _, kind in summed.call_args.args[0].dtypes} == {"string", "bigint"}

@@ -30,14 +30,11 @@ from twinledger.sources.tables import read_table
 
 # SQL for what is summed over the records of a file that is measured. Sums need no order, so a file of any length is
 # digested where its lines lie; the line number in each hash keeps the order of the records in the digest.
-RECORD_HASH = "if(record = '', null, sha2(line_no || ' ' || record, 256))"
-MEASURES = {
-    "records": "int(record != '')",
-    "characters": "length(record)",
-    "high": "cast(conv(substr(hash, 1, 16), 16, 10) as decimal(28))",
-    "low": "cast(conv(substr(hash, 17, 16), 16, 10) as decimal(28))",
-}
-DIGEST = "sha2(concat_ws(' ', records, characters, high, low), 256)"
+RECORD_HASH = "if(record = '', null, binary(sha2(line_no || ' ' || record, 256)))"
+# Each quarter of a hash is folded to 32 bits, whose sums fit a bigint. Wider ones would need slow decimal arithmetic.
+HASH_WORDS = {f"word_{at}": f"if(hash is null, null, hash(substr(hash, {16 * at + 1}, 16)))" for at in range(4)}
+MEASURES = {"records": "int(record != '')", "characters": "length(record)", **HASH_WORDS}
+DIGEST = f"sha2(concat_ws(' ', {', '.join(MEASURES)}), 256)"
 
 
 class Screening(NamedTuple):
