@@ -7,11 +7,12 @@ import re
 from collections import Counter, defaultdict
 from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 
 from tests.helpers import data_folder, file_lines, hot_record, run_sql, table_rows
 from twinledger.plans.hot.extent_votes import FORMS, cast_votes
-from twinledger.plans.hot.extents import layout_drift_inference
+from twinledger.plans.hot.extents import _count_fits, _vote, layout_drift_inference
 from twinledger.plans.hot.replays import replay_difference_delta
 from twinledger.statements import statement
 
@@ -82,6 +83,24 @@ def test_votes_equal_a_test_of_every_extent():
     )
 
 
+def test_votes_are_summed_across_small_batches():
+    batch = pa.record_batch({"source": ["s"], "record_key": ["K"], "old": ["Kab"], "new": ["K-ab-"]})
+    (votes,) = _vote(iter([batch] * 200), {("s", "K"): {"F": slice(1, 3)}})
+    assert sorted(zip(votes[3].to_pylist(), *votes[4:])) == [("case", 2, 2, 4, 4, 200), ("text", 2, 2, 4, 4, 200)]
+
+
+def test_counted_fits_equal_a_test_of_every_form(spark):
+    values = ["", "0", "-0", "000", "7", " 07", "-7", "-007", "70", "7-", "- 7", "Ab", "aB", "240216", "160224"]
+    cases = {f"{was}|{now}": (was, now) for was in values for now in values}
+    rows = [("s", key, was, now, was != now) for key, (was, now) in cases.items()]
+    pairs = spark.createDataFrame(rows, "source string, record_key string, old string, new string, changed boolean")
+    proposals = pairs.selectExpr("source", "record_key", "1 position", "6 length", "1 new_position", "6 new_length")
+    counts = _count_fits(pairs, proposals, FORMS).collect()
+    assert {row.record_key: [row[form] for form in FORMS] for row in counts} == {
+        key: [fits(form, was, now) for form in FORMS] for key, (was, now) in cases.items() if was
+    }
+
+
 def test_each_kind_of_drift_is_found(spark, tiny, tmp_path):
     def records(drifted, number):
         amount, day = f"{'-' if number % 2 else '0'}{number * 37:010d}", f"{number % 28 + 1:02d}"

@@ -6,7 +6,6 @@ fit one value, so a vote is for a range of starts together with a range of ends.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import count
 from typing import NamedTuple
@@ -20,9 +19,6 @@ OPEN_END = (1 << 31) - 2
 TOLERATED_PERCENT = 5
 MAX_PLACING_STEPS = 5000
 
-_NUMBER = re.compile(r" *(-?)0*([0-9]+)")
-_DATE = re.compile(r"([0-9]{2})([0-9]{2})([0-9]{2})")
-
 
 class Field(NamedTuple):
     """A field's extent in the layout, its pairs, and by form its votes: rows of starts, ends and a count."""
@@ -51,22 +47,35 @@ def cast_votes(
 ) -> Iterator[tuple[str, str, tuple[np.ndarray, ...]]]:
     """For each field and form, the first and last start and the first and last end of every match in some pairs."""
     width = max(map(len, new)) + 1
-    chars, lowered = _matrix(new, width), _matrix([_lower(record) for record in new], width)
+    chars = _matrix(new, width)
+    plain, lowered = chars.T.copy(), _matrix([_lower(record) for record in new], width).T.copy()
     offsets = np.arange(width)
     blanks_to = np.minimum.accumulate(np.where(chars == ord(" "), OPEN_END, offsets)[:, ::-1], axis=1)[:, ::-1]
     blanks_from, zeros_from = (
         np.maximum.accumulate(np.where(np.roll(chars, 1, axis=1) == ord(filler), 0, offsets), axis=1) for filler in " 0"
     )
+    longest = max(map(len, old))
+    reach = max((extent.indices(longest)[1] for extent in fields.values()), default=0)
+    before = _matrix([record[:reach] for record in old], reach).T.copy()
     for name, extent in fields.items():
-        values = [record[extent].rstrip(" ") for record in old]
-        dates = ["".join(found.groups()[::-1]) if (found := _DATE.fullmatch(value)) else "" for value in values]
-        for form, within, wanted in ((TEXT, chars, values), (CASE, lowered, map(_lower, values)), (DATE, chars, dates)):
-            rows, starts, ends = _find(within, list(wanted))
+        values = before[extent]
+        lengths = ((values != ord(" ")) * np.arange(1, len(values) + 1)[:, None]).max(axis=0, initial=0)
+        if not lengths.any():
+            continue
+        if values.max() < 128:
+            in_lower_case = np.where((ord("A") <= values) & (values <= ord("Z")), values | 32, values)
+        else:
+            in_lower_case = _matrix([_lower(record[extent]) for record in old], len(values)).T.copy()
+        searches = [(TEXT, plain, values, lengths), (CASE, lowered, in_lower_case, lengths)]
+        if (is_date := (lengths == 6) & _is_digit(values[:6]).all(axis=0)).any():
+            searches.append((DATE, plain, values[[4, 5, 2, 3, 0, 1]], lengths * is_date))
+        for form, *search in searches:
+            rows, starts, ends = _find(*search)
             yield name, form, (starts, starts, ends, blanks_to[rows, ends])
 
-        signs, digits = zip(*(found.groups() if (found := _NUMBER.fullmatch(value)) else ("", "") for value in values))
-        rows, starts, ends = _find(chars, digits)
-        is_zero, is_negative = (np.array(digits) == "0")[rows], (np.array(signs) == "-")[rows]
+        signs, digits, digit_counts = _numbers(values, lengths)
+        rows, starts, ends = _find(plain, digits, digit_counts)
+        is_zero, is_negative = digits[0, rows] == ord("0"), signs[rows]
         padded = zeros_from[rows, starts]
         has_minus = chars[rows, padded - 1] == ord("-")
         unsigned = is_zero | ~is_negative, padded, starts
@@ -102,19 +111,41 @@ def _lower(text: str) -> str:
 
 
 def _matrix(texts: Sequence[str], width: int) -> np.ndarray:
-    return np.frombuffer("".join(text.ljust(width) for text in texts).encode("utf-32-le"), "<u4").reshape(-1, width)
-
-
-def _find(chars: np.ndarray, wanted: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, start and end of every place at which a row holds the text that is wanted in it, unless that is ''."""
-    lengths = np.array(list(map(len, wanted)))
-    rows, longest = np.flatnonzero(lengths), max(1, lengths.max())
-    needles, padded = _matrix([wanted[row] for row in rows], longest), np.pad(chars[rows], ((0, 0), (0, longest)))
-    matches = np.ones((len(rows), chars.shape[1]), bool)
-    for at in range(longest):
-        matches &= (padded[:, at : at + chars.shape[1]] == needles[:, at, None]) | (lengths[rows, None] <= at)
-    found, starts = np.nonzero(matches)
-    return rows[found], starts, starts + lengths[rows[found]]
+    """A row of code points for each text, in the narrowest type that holds them."""
+    codes = np.frombuffer("".join([text.ljust(width) for text in texts]).encode("utf-32-le"), "<u4")
+    return codes.astype(np.min_scalar_type(codes.max(initial=0))).reshape(len(texts), width)
+
+
+def _is_digit(chars: np.ndarray) -> np.ndarray:
+    return (ord("0") <= chars) & (chars <= ord("9"))
+
+
+def _numbers(values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Whether each column has a minus, its digits without leading zeros, and their count: 0 if it is no number."""
+    columns, is_digit = np.arange(len(lengths)), _is_digit(values)
+    first = (values != ord(" ")).argmax(axis=0)
+    signs = values[first, columns] == ord("-")
+    is_number = is_digit.any(axis=0) & (is_digit.sum(axis=0) == lengths - first - signs)
+    significant = is_digit & (values != ord("0"))
+    begin = np.where(significant.any(axis=0), significant.argmax(axis=0), lengths - 1)
+    counts = (lengths - begin) * is_number
+    places = np.minimum(begin + np.arange(max(counts.max(), 1))[:, None], len(values) - 1)
+    return signs, values[places, columns], counts
+
+
+def _find(records: np.ndarray, wanted: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The record, start and end of every place at which a record holds the text wanted in it, unless that is empty.
+
+    Records and texts are columns of code points, so that every comparison runs along adjacent memory.
+    """
+    width = len(records)
+    matches = np.tile(lengths > 0, (width, 1))
+    for at in range(min(lengths.max(), width + 1)):
+        ended = lengths <= at
+        matches[: width - at] &= (records[at:] == wanted[at]) | ended
+        matches[width - at :] &= ended
+    starts, found = np.divmod(np.flatnonzero(matches), len(lengths))
+    return found, starts, starts + lengths[found]
 
 
 def _options(field: Field) -> Iterator[_Option]:

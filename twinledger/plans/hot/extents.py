@@ -7,18 +7,20 @@ placed so that they do not overlap, and the proposal is held against all pairs a
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial, reduce
-from itertools import batched, groupby
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinledger.concurrency import as_finished
 from twinledger.functions.sides import SIDES
 from twinledger.operators.line_order import LineOrder
+from twinledger.operators.lookup import among
 from twinledger.operators.python_tasks import map_batches, map_rows
 from twinledger.plans.hot.differences import compare_sections, paired_records
 from twinledger.plans.hot.extent_votes import (
@@ -40,14 +42,22 @@ RECORD_TYPE = ("source", "record_key")
 FIELD = (*RECORD_TYPE, "field_name", "position", "length")
 LOST = "lost"
 
+# Pairs are searched together up to this many characters. Each search has a fixed cost for every field.
+SEARCHED_CHARS = 1 << 19
+
 _BOUNDS = ("first_start", "last_start", "first_end", "last_end")
-_PLAIN_NUMBER = r"regexp_replace(regexp_extract({}, '\\A *(-?[0-9]+)\\z'), '\\A(?:-?0*(0)\\z|(-?)0+)', '$1$2')"
-# SQL for whether the value that ``was`` in the old field is ``now`` in the new one, in each form.
+_IS_NUMBER = r"{0} rlike '\\A *+-?[0-9]++\\z'"
+_DIGITS = "trim(leading ' -0' from {})"
+_SAME_NUMBER = f"""{_IS_NUMBER.format("now")} and {_DIGITS.format("was")} = {_DIGITS.format("now")}
+    and (contains(was, '-') = contains(now, '-') or {_DIGITS.format("was")} = '')"""
+# SQL for whether the value that ``was`` in the old field is ``now`` in the new one, in each form. Most values are
+# unchanged, and these are not converted.
 _FITS = {
     TEXT: "was = now",
-    NUMBER: f"nullif({_PLAIN_NUMBER.format('was')}, '') = {_PLAIN_NUMBER.format('now')}",
-    CASE: "lower(was) = lower(now)",
-    DATE: r"now = right(was, 2) || substr(was, 3, 2) || left(was, 2) and was rlike '\\A[0-9]{6}\\z'",
+    NUMBER: f"was < ':' and {_IS_NUMBER.format('was')} and (was = now or {_SAME_NUMBER})",
+    CASE: "was = now or lower(was) = lower(now)",
+    DATE: r"""octet_length(was) = 6 and now = right(was, 2) || substr(was, 3, 2) || left(was, 2)
+        and was rlike '\\A[0-9]{6}\\z'""",
 }
 
 
@@ -58,14 +68,25 @@ def infer_extents(sources: Mapping[str, DataFrame], layout: Layout) -> DataFrame
     proposal gives its value: as equal 'text', as an equal 'number', in another 'case', or as a 'date' with day and year
     swapped. A field that is not found is 'lost'. Any but text at the layout's own extent has ``drifted``.
     """
-    of_source = (compare_sections(sources[name], layout, _pairs).withColumn("source", F.lit(name)) for name in sources)
-    pairs = checkpoint(reduce(DataFrame.union, of_source))
-    fields = layout.compared_fields(pairs.sparkSession).withColumn("source", F.explode(F.lit(list(sources))))
-    as_is = checkpoint(_count_fits(pairs, fields.selectExpr(*FIELD, "position new_position", "length new_length")))
+
+    def paired(name: str) -> DataFrame:
+        # In a table of its own, a small source is read by as many tasks as a large one, and a settled one by none.
+        return checkpoint(compare_sections(sources[name], layout, _pairs)).withColumn("source", F.lit(name))
+
+    spark = next(iter(sources.values())).sparkSession
+    of_source = dict(as_finished(spark, {name: partial(paired, name) for name in sources}))
+    pairs = reduce(DataFrame.union, (of_source[name].result() for name in sources))
+    fields = layout.compared_fields(spark).withColumn("source", F.explode(F.lit(list(sources))))
+    unmoved = fields.selectExpr(*FIELD, "position new_position", "length new_length")
+    as_is = checkpoint(_count_fits(pairs, unmoved, [TEXT]))
 
     doubtful = as_is.where(f"{TEXT} * 2 <= pairs").select(*RECORD_TYPE)
     searched, settled = (as_is.join(doubtful, list(RECORD_TYPE), how) for how in ("left_semi", "left_anti"))
-    counts = settled.unionByName(_count_fits(pairs, checkpoint(_propose(pairs, searched))))
+    # Where text leaves no more pairs unexplained than are tolerated, no other form can win, so none is counted.
+    plain = F.expr(f"(pairs - {TEXT}) * 100 <= pairs * {TOLERATED_PERCENT}")
+    proposals = checkpoint(_propose(pairs, searched).union(settled.where(~plain).select(*unmoved.columns)))
+    counts = _count_fits(pairs.where(among(proposals, RECORD_TYPE)), proposals, FORMS)
+    counts = counts.unionByName(settled.where(plain), allowMissingColumns=True)
 
     best = f"greatest({', '.join(FORMS)})"
     in_place = f"new_position = position and new_length = length and {TEXT} > 0"
@@ -88,16 +109,24 @@ def layout_drift_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pairs(pieces: DataFrame, order: LineOrder, layout: Layout) -> DataFrame:
-    return paired_records(pieces, order).selectExpr("record_key", *(f"{side}.record as {side}" for side in SIDES))
+    records = (f"{side}.record as {side}" for side in SIDES)
+    return paired_records(pieces, order).selectExpr("record_key", *records, f"{layout.may_differ()} as changed")
 
 
-def _count_fits(pairs: DataFrame, proposals: DataFrame) -> DataFrame:
-    """Add to each field's proposal its ``pairs``, and for each form those that it explains."""
+def _count_fits(pairs: DataFrame, proposals: DataFrame, forms: Sequence[str]) -> DataFrame:
+    """Add to each field's proposal its ``pairs``, and for each of some forms those that it explains."""
+    # There is a row for every field of every pair, so these are grouped by one number instead of by their names.
+    proposals = proposals.withColumn("proposal", F.xxhash64(*proposals.columns))
+    untouched = "not changed and new_position = position and new_length = length"
     values = pairs.join(F.broadcast(proposals), list(RECORD_TYPE)).selectExpr(
-        "*", "rtrim(substr(old, position, length)) as was", "rtrim(substr(new, new_position, new_length)) as now"
+        "proposal",
+        "rtrim(substr(old, position, length)) as was",
+        f"if({untouched}, was, rtrim(substr(new, new_position, new_length))) as now",
     )
-    fitting = (F.expr(f"count_if({_FITS[form]}) as {form}") for form in FORMS)
-    return values.where("was != ''").groupBy(*proposals.columns).agg(F.count("*").alias("pairs"), *fitting)
+    # A filter on the values would be moved into the join, and cut each of them out a second time.
+    fitting = (F.expr(f"count_if(was != '' and ({_FITS[form]})) as {form}") for form in forms)
+    counts = values.groupBy("proposal").agg(F.expr("count_if(was != '') as pairs"), *fitting)
+    return proposals.distinct().join(counts.where("pairs > 0"), "proposal").drop("proposal")
 
 
 def _propose(pairs: DataFrame, fields: DataFrame) -> DataFrame:
@@ -105,7 +134,7 @@ def _propose(pairs: DataFrame, fields: DataFrame) -> DataFrame:
     extents = defaultdict(dict)
     for source, key, name, position, length in fields.select(*FIELD).collect():
         extents[source, key][name] = slice(position - 1, position - 1 + length)
-    voters = pairs.join(F.broadcast(fields), list(RECORD_TYPE), "left_semi").select(*RECORD_TYPE, *SIDES)
+    voters = pairs.where(among(fields, RECORD_TYPE)).select(*RECORD_TYPE, *SIDES)
     names = "source string, record_key string, field_name string"
     schema = f"{names}, form string, {', '.join(f'{bound} long' for bound in _BOUNDS)}, votes long"
     votes = map_batches(voters, partial(_vote, extents=dict(extents)), schema)
@@ -116,19 +145,32 @@ def _propose(pairs: DataFrame, fields: DataFrame) -> DataFrame:
     return map_rows(by_type, _place, f"{names}, position int, length int, new_position int, new_length int")
 
 
-def _vote(batches: Iterator[pa.RecordBatch], extents: Mapping[tuple, Mapping[str, slice]]) -> Iterator[list]:
+def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str, list[tuple[str, str]]]]:
+    """Pairs of one source and type, saved up across batches until they have `SEARCHED_CHARS` or the input ends."""
+    waiting, chars = defaultdict(list), Counter()
     for batch in batches:
-        # Records are padded to the longest that is searched with them, so those of like length go together.
-        alike = defaultdict(list)
-        for source, key, old, new in zip(*batch.to_pydict().values()):
-            alike[source, key, len(new).bit_length()].append((old, new))
-        for (source, key, bits), records in alike.items():
-            for some in batched(records, max(1, 1 << 19 >> bits)):
-                for name, form, bounds in cast_votes(*zip(*some), extents[source, key]):
-                    votes = pa.table(dict(zip(_BOUNDS, bounds))).group_by(_BOUNDS, use_threads=False)
-                    votes = votes.aggregate([([], "count_all")])
-                    labels = (pa.repeat(label, len(votes)) for label in (source, key, name, form))
-                    yield [*labels, *(votes[column].to_numpy() for column in (*_BOUNDS, "count_all"))]
+        for source, key, old, new in zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns)):
+            # Records are padded to the longest that is searched with them, so those of like length go together.
+            kind = source, key, len(new).bit_length()
+            waiting[kind].append((old, new))
+            chars[kind] += len(old) + len(new)
+            if chars[kind] >= SEARCHED_CHARS:
+                del chars[kind]
+                yield source, key, waiting.pop(kind)
+    for (source, key, _), records in waiting.items():
+        yield source, key, records
+
+
+def _vote(batches: Iterator[pa.RecordBatch], extents: Mapping[tuple, Mapping[str, slice]]) -> Iterator[list]:
+    for source, key, records in _alike(batches):
+        if cast := list(cast_votes(*zip(*records), extents[source, key])):
+            names, forms, bounds = zip(*cast)
+            ballots = np.repeat(np.arange(len(cast)), [len(own[0]) for own in bounds])
+            votes = pa.table([ballots, *map(np.concatenate, zip(*bounds))], ["ballot", *_BOUNDS])
+            votes = votes.group_by(votes.column_names, use_threads=False).aggregate([([], "count_all")])
+            ballots, *counted = (votes[column].to_numpy() for column in ("ballot", *_BOUNDS, "count_all"))
+            record_type = (pa.repeat(label, len(votes)) for label in (source, key))
+            yield [*record_type, *(pa.array(labels).take(ballots) for labels in (names, forms)), *counted]
 
 
 def _place(rows: Iterator[tuple]) -> Iterator[tuple]:
