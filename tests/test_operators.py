@@ -167,3 +167,11 @@ def test_batches_hold_every_row_once_in_rising_ranges(spark):
     batches = in_batches(spark.range(-3, 8), "id", 3)
     held = [sorted(row.id for row in batch.collect()) for batch in batches]
     assert held == [[-3, -2, -1, 0], [1, 2, 3, 4], [5, 6, 7]]
+
+
+def test_short_files_leave_their_task_room_for_a_long_one(spark):
+    lines = spark.range(2_400_000).selectExpr("string(id div 100) as file_name", "id % 100 as line_no")
+    placed = by_file(lines, lambda rows, order: order.place(rows)).selectExpr("spark_partition_id() as task")
+    sizes = [row["count"] for row in placed.groupBy("task").count().collect()]
+    assert sum(sizes) == 2_400_000
+    assert max(sizes) <= 125_000

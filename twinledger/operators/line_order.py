@@ -29,6 +29,10 @@ from twinledger.sinks.workspace import checkpoint
 
 CHUNKS_PER_TASK = 8
 
+# Short groups share a task up to about this many lines. A task holds its lines once for every window that sorts them,
+# and needs room for a group of the full limit on top.
+SHARED_TASK_LINES = 100_000
+
 # Lines are gathered into arrays of at most this many.
 BLOCK_LINES = 2048
 
@@ -210,7 +214,8 @@ class LineOrder:
 
     def _tasks_for(self, lines: int, spark: SparkSession) -> int:
         """Sized by lines: they compress so well that adaptive coalescing by bytes would leave too few tasks."""
-        return max(lines // self.limit, min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
+        cores = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+        return max(lines // min(self.limit, SHARED_TASK_LINES), cores)
 
     def measured(self, rows: DataFrame) -> LineOrder:
         """This order with the `span` of the rows. As a rule that spares every chunked scan a write and a count."""
