@@ -15,6 +15,7 @@ from twinledger.session import shuffle_partitions
 FILE_JOBS = [
     "csi_payments",
     "stream_hot_file_results",
+    "csi_missing_payments",
 ]
 
 
