@@ -16,6 +16,7 @@ FILE_JOBS = [
     "csi_payments",
     "stream_hot_file_results",
     "csi_missing_payments",
+    "csi_diff_report",
 ]
 
 
