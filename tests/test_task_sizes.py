@@ -17,6 +17,7 @@ FILE_JOBS = [
     "stream_hot_file_results",
     "csi_missing_payments",
     "csi_diff_report",
+    "csi_align_records",
 ]
 
 
