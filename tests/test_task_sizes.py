@@ -18,6 +18,7 @@ FILE_JOBS = [
     "csi_missing_payments",
     "csi_diff_report",
     "csi_align_records",
+    "csi_extra_records",
 ]
 
 
