@@ -19,6 +19,7 @@ FILE_JOBS = [
     "csi_diff_report",
     "csi_align_records",
     "csi_extra_records",
+    "csi_field_diffs",
 ]
 
 
