@@ -20,6 +20,7 @@ FILE_JOBS = [
     "csi_align_records",
     "csi_extra_records",
     "csi_field_diffs",
+    "csi_single_scan_parity",
 ]
 
 
