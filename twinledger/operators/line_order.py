@@ -39,6 +39,9 @@ BLOCK_LINES = 2048
 # Up to this many long groups are picked out by a filter that reaches the scan, and more by a join.
 MAX_LONG_GROUPS = 1000
 
+# Up to this many short files are broadcast to their lines, so that the lines of other files are not shuffled.
+MAX_BROADCAST_GROUPS = 100_000
+
 FIRST_SET = "min_by({0}, if({0} is null, null, line_no))"
 LAST_SET = "max_by({0}, if({0} is null, null, line_no))"
 
@@ -166,9 +169,10 @@ class LineOrder:
         items = F.expr(f"sort_array(collect_list(struct(line_no, {', '.join(columns)}))) as items")
         cuts = f"filter(sequence(0, size(items)), at -> at in (0, size(items)) or items[at].{marker} is not null)"
         pieces = "transform(sequence(1, size(cuts) - 1), n -> slice(items, cuts[n - 1] + 1, cuts[n] - cuts[n - 1]))"
+        # Spark sorts the lines by the first bytes of the first key, in which file names tend to agree.
         return (
             self.place(rows.select(*self.keys, "side", "line_no", *columns))
-            .groupBy(*self.keys, "side", block)
+            .groupBy(F.xxhash64(*self.keys, "side", block), *self.keys, "side", block)
             .agg(items)
             .selectExpr("*", f"{cuts} as cuts")
             .selectExpr(*self.keys, "side", f"explode({pieces}) as items")
@@ -290,8 +294,12 @@ def by_chosen_file(
     def on_lines(chosen: DataFrame, order: LineOrder) -> DataFrame:
         # A shuffle by name serves the short files well, but must not hold a long one in a single task.
         if not order.chunked:
-            placed = order.place(lines) if order.tasks > shuffle_partitions(lines.sparkSession) else lines
-            return transform(placed.join(chosen, "file_name"), order)
+            if chosen.count() <= MAX_BROADCAST_GROUPS:
+                return transform(lines.join(F.broadcast(chosen), "file_name"), order)
+            # Joined by hash where they are needed anyway, the lines take neither a second shuffle nor a sort.
+            # Spark would not leave a join with fewer tasks than its shuffle partitions.
+            order = replace(order, tasks=max(order.tasks, shuffle_partitions(lines.sparkSession)))
+            return transform(order.place(lines).join(order.place(chosen).hint("shuffle_hash"), "file_name"), order)
         chosen = narrow(chosen)
         shared = [name for name in chosen.columns if name in lines.columns]
         if chosen.count() <= MAX_LONG_GROUPS:

@@ -54,8 +54,8 @@ def find_listed_files(
         screening = Screening(*(rows.union(known.select(*rows.columns)) for rows, known in zip(others, screening)))
 
     def lines_of(copies: DataFrame) -> DataFrame:
-        wanted = entries.join(each_copy(copies.where("compared")), list(FILE), "left_semi")
-        return near(store.with_plain_lines(store.imported_lines(wanted)))
+        wanted = checkpoint(entries.join(each_copy(copies.where("compared")), list(FILE), "left_semi"))
+        return near(store.with_plain_lines(store.lines_including(wanted)))
 
     return ListedFiles(checkpoint(find_copies(outputs, screening.present, keys, roots)), lambda: screening, lines_of)
 

@@ -138,7 +138,10 @@ class Layout:
     def may_differ(self) -> str:
         """SQL for a quick test that the records of a pair differ anywhere that some type has a compared field."""
         spans = _compared_spans(field for fields in self._types.values() for field in fields)
-        tests = (f"substr(old.record, {at}, {end - at}) != substr(new.record, {at}, {end - at})" for at, end in spans)
+        tests = [f"substr(old.record, {at}, {end - at}) != substr(new.record, {at}, {end - at})" for at, end in spans]
+        if spans and spans[-1][0] > 0:
+            # The rest of a record is cut without counting its characters, and settles most pairs.
+            tests[-1] = f"substr(old.record, {spans[-1][0]}) != substr(new.record, {spans[-1][0]}) and {tests[-1]}"
         return " or ".join(tests) or "false"
 
     def keys_with(self, flag: str) -> list[str]:

@@ -10,12 +10,13 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.concurrency import together
 from twinledger.functions.sql import one_of
 from twinledger.operators.lookup import among, join_summary
+from twinledger.session import settings
 from twinledger.sinks.stored_table import StoredTable
 from twinledger.sinks.workspace import checkpoint, exists
 from twinledger.sources.roots import DEFAULT_ROOTS, placed_name
@@ -28,8 +29,20 @@ FILE = ("folder", "file_name", "side")
 MAX_LISTED_FOLDERS = 2000
 # The paths of up to this many files are broadcast to their lines, which so need no shuffle to be picked.
 MAX_BROADCAST_FILES = 200_000
+# Where a stray file does no harm, the hashes of up to this many paths are broadcast instead.
+MAX_BROADCAST_HASHES = 2_000_000
 ROW_GROUP_BYTES = 16 << 20
 
+# Texts hardly ever repeat, and no reader looks for one.
+_BATCH_OPTIONS = {
+    "parquet.block.size": ROW_GROUP_BYTES,
+    "parquet.enable.dictionary#line": False,
+    "parquet.column.statistics.enabled#line": False,
+}
+# A task that may keep both batches open does not sort its lines. Spark falls back to the sort on reaching this number.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
+_BATCH = "import || '/twinned=' || twinned"
 _REJECTS = """output_group string, file_name string, side string, folder string, line_no bigint,
     record_key string, reason string, record string, import string"""
 
@@ -72,10 +85,14 @@ class LineStore:
         sizes = {True: 0, False: 0} | dict(files.groupBy("twinned").count().collect())
         twins = _hinted(files.where("twinned").select(*FILE, "twinned"), sizes[True])
         lines = lines.join(twins, list(FILE), "left").fillna({"twinned": False}).withColumn("import", F.lit(name))
-        writer = lines.write.partitionBy("twinned").option("parquet.block.size", ROW_GROUP_BYTES)
+
+        @settings(lines.sparkSession, _UNSORTED_WRITE)
+        def write_lines() -> None:
+            lines.write.partitionBy("twinned").options(**_BATCH_OPTIONS).parquet(f"{self.path}/batches/{name}")
+
         together(
             self._spark,
-            lines=lambda: writer.parquet(f"{self.path}/batches/{name}"),
+            lines=write_lines,
             rejects=lambda: rejects.withColumn("import", F.lit(name)).write.parquet(f"{self.path}/rejects/{name}"),
         )
         entries = files.selectExpr("*", f"if(twinned, {sizes[True]}L, {sizes[False]}L) as batch_files")
@@ -111,6 +128,23 @@ class LineStore:
         """The lines of the files that have some entries of the index."""
         return self._stored(entries).drop("undecodable")
 
+    def lines_including(self, entries: DataFrame) -> DataFrame:
+        """`imported_lines` for a caller that joins them to their files anyway, and so may get other current files too.
+
+        That spares a shuffle of the lines where the files are too many to broadcast their paths.
+        """
+        if not MAX_BROADCAST_FILES < entries.count() <= MAX_BROADCAST_HASHES:
+            return self.imported_lines(entries)
+        paths = [batch.path for batch in _batch_sizes(entries)]
+        current = _batch_sizes(self.index.read().where(one_of(_BATCH, paths)))
+        # Any other batch has files that were replaced since, which must never come along.
+        intact = [batch.path for batch in current if batch.wanted == batch.held]
+        path_hash = F.xxhash64(*FILE).alias("path_hash")
+        near = self._batches(intact).where(among(entries, ["file_name"])).select("*", path_hash)
+        lines = near.join(F.broadcast(entries.select(path_hash)), "path_hash", "left_semi")
+        others = self.imported_lines(entries.where(f"not {one_of(_BATCH, intact)}"))
+        return others.unionByName(lines.select(*others.columns))
+
     def undecodable_lines(self) -> DataFrame:
         """The imported lines that were invalid in their character set, with their bytes."""
         return self._stored(self.index.read()).where("undecodable is not null")
@@ -134,8 +168,7 @@ class LineStore:
         return join_summary(lines, self.index.read(), FILE, "left_anti") if self.index.exists() else lines
 
     def _stored(self, entries: DataFrame) -> DataFrame:
-        batches = entries.groupBy(F.expr("import || '/twinned=' || twinned").alias("path"))
-        batches = batches.agg(F.count("*").alias("wanted"), F.max("batch_files").alias("held")).collect()
+        batches = _batch_sizes(entries)
         lines = self._batches([batch.path for batch in batches if batch.wanted == batch.held])
         if in_part := [batch.path for batch in batches if batch.wanted < batch.held]:
             wanted = _hinted(entries.select(*FILE, "import"), sum(batch.wanted for batch in batches))
@@ -148,5 +181,11 @@ class LineStore:
         return reader.parquet(*(f"{self.path}/batches/{path}" for path in paths))
 
 
+def _batch_sizes(entries: DataFrame) -> list[Row]:
+    """The ``path`` of each batch, with the number of its files that are ``wanted`` and that it has ever ``held``."""
+    batches = entries.groupBy(F.expr(_BATCH).alias("path"))
+    return batches.agg(F.count("*").alias("wanted"), F.max("batch_files").alias("held")).collect()
+
+
 def _hinted(files: DataFrame, count: int) -> DataFrame:
     return files.hint("broadcast" if count <= MAX_BROADCAST_FILES else "rebalance")
