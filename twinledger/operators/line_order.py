@@ -132,7 +132,7 @@ class LineOrder:
     keys: tuple[str, ...]  # the columns that identify a file, both of its sides together
     limit: int  # the most rows of one group that a task may take
     placed_by: tuple[str, ...] = ()  # columns whose groups are known to fit a task, if any
-    tasks: int = 1  # how many tasks share those groups
+    tasks: int = 1  # how many tasks share those groups, or else the chunks
     span: float = math.inf  # how far apart any two line numbers are at most
 
     @property
@@ -144,6 +144,10 @@ class LineOrder:
         """Bring groups that fit a task together. Spark leaves this out where it has already happened."""
         return rows if self.chunked else rows.repartition(self.tasks, *self.placed_by)
 
+    def spread(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Deal rows out for a join. Spark would coalesce a great many lines into as few tasks as there are cores."""
+        return rows.repartition(self.tasks, *by) if self.tasks > _cores(rows.sparkSession) else rows
+
     def settle(self, rows: DataFrame) -> DataFrame:
         """Prepare costly rows for a `scan`, which reads its input twice if it is chunked."""
         return checkpoint(rows) if self.chunked else rows
@@ -209,17 +213,18 @@ class LineOrder:
         if len(lines) <= MAX_LONG_GROUPS:
             names, ids = zip(*lines)
             is_long = F.col("file_name").isin(*names) & group_id.isin(*ids)
-            short_rows, long_rows = rows.where(~is_long), rows.where(is_long)
+            short_rows, long_rows, long_lines = rows.where(~is_long), rows.where(is_long), sum(lines.values())
         else:
-            long_groups = checkpoint(sizes.where(F.col("count") > self.limit).select(*group))
+            long_sizes = checkpoint(sizes.where(F.col("count") > self.limit).select(*group, "count"))
+            long_groups, long_lines = long_sizes.drop("count"), long_sizes.agg(F.sum("count")).first()[0]
             short_rows = rows.join(long_groups, list(group), "left_anti")
             long_rows = checkpoint(rows.join(long_groups, list(group), "left_semi"))
-        return transform(short_rows, whole).unionByName(transform(long_rows, self))
+        in_chunks = replace(self, tasks=math.ceil(long_lines / SHARED_TASK_LINES))
+        return transform(short_rows, whole).unionByName(transform(long_rows, in_chunks))
 
     def _tasks_for(self, lines: int, spark: SparkSession) -> int:
         """Sized by lines: they compress so well that adaptive coalescing by bytes would leave too few tasks."""
-        cores = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
-        return max(lines // min(self.limit, SHARED_TASK_LINES), cores)
+        return max(lines // min(self.limit, SHARED_TASK_LINES), _cores(spark))
 
     def measured(self, rows: DataFrame) -> LineOrder:
         """This order with the `span` of the rows. As a rule that spares every chunked scan a write and a count."""
@@ -261,19 +266,25 @@ class LineOrder:
 
         # The windows need the rows shuffled and sorted by chunk anyway, so a merge join costs nothing more.
         return (
-            rows.hint("merge")
-            .join(carried, chunk)
+            self.spread(rows, chunk)
+            .hint("merge")
+            .join(self.spread(carried, chunk), chunk)
             .withColumns({name: result(name, fold) for name, fold in folds.items()})
             .drop("_chunk", "_carried")
         )
 
 
-def by_file(lines: DataFrame, transform: Transform) -> DataFrame:
+def _cores(spark: SparkSession) -> int:
+    return min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+
+
+def by_file(lines: DataFrame, transform: Transform, task_lines: float = math.inf) -> DataFrame:
     """Apply a transformation that treats each file, with both of its sides, on its own.
 
-    The lines of each file are counted at once, to choose how it is processed.
+    The lines of each file are counted at once, to choose how it is processed. A transformation that needs much memory
+    for each line gives the ``task_lines`` beyond which a file or section no longer fits a task.
     """
-    order = LineOrder(("file_name",), task_rows(lines.sparkSession))
+    order = LineOrder(("file_name",), min(task_rows(lines.sparkSession), task_lines))
     sizes = lines.groupBy("file_name").count()
     return order.route(lines, order.keys, sizes, lambda rows, part: transform(rows, part.measured(rows)))
 

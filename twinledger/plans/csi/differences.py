@@ -19,7 +19,7 @@ from twinledger.operators.alignment import forward_scan, is_leftover, is_pair, t
 from twinledger.operators.line_order import LineOrder, by_file, group_max
 from twinledger.plans.csi import findings
 from twinledger.plans.csi.payments import in_payment, with_payments
-from twinledger.plans.csi.sections import by_section
+from twinledger.plans.csi.sections import CSI_TASK_LINES, by_section
 from twinledger.plans.files.records import COPY, CSI, FAMILY_HEADERS, STANDARD_KEYS
 from twinledger.sources.layouts import Layout, csi_layout
 from twinledger.sources.tables import read_table
@@ -87,7 +87,7 @@ def missing_payments(lines: DataFrame, order: LineOrder, layout: Layout) -> Data
 def csi_missing_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the card payments that one of the two copies of a CSI file lacks."""
     find = partial(missing_payments, layout=csi_layout(spark, data_dir))
-    return by_file(read_table(spark, data_dir, "csi_lines"), find)
+    return by_file(read_table(spark, data_dir, "csi_lines"), find, CSI_TASK_LINES)
 
 
 def csi_align_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from twinledger.operators.line_order import (
     tally,
     upcoming,
 )
-from twinledger.plans.csi.sections import by_section, scan_with_family
+from twinledger.plans.csi.sections import CSI_TASK_LINES, by_section, scan_with_family
 from twinledger.plans.files.records import CAP, COPY, DISH, csi_records, is_usable
 from twinledger.sources.layouts import Layout, csi_layout
 from twinledger.sources.tables import read_table
@@ -91,7 +91,7 @@ def csi_payments(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     lines = read_table(spark, data_dir, "csi_lines")
-    return by_file(lines, lambda part, order: by_section(part, order, payments))
+    return by_file(lines, lambda part, order: by_section(part, order, payments), CSI_TASK_LINES)
 
 
 def check_batch_totals(lines: DataFrame, order: LineOrder, layout: Layout) -> DataFrame:

@@ -39,6 +39,10 @@ BATCH_KEYS = ("CBH", "CBT", "CAT")
 
 CAP_COMPANY = "AMEX"
 
+# On the way to its section and payment every line is sorted six times, and a task holds all these sorts at once. A file
+# of more lines than this is therefore dealt out by section, and such a section by chunk.
+CSI_TASK_LINES = 50_000
+
 
 def recipient_columns() -> dict[str, Column]:
     """The card company (``pca``) and ``airline`` that a file's family and name imply, '' if none."""
@@ -131,7 +135,7 @@ def _split_family(family: str, spark: SparkSession, data_dir: str, out_dir: str
         return rows.select(*COPY, "line_no", "record_key", "section_path", "record")
 
     lines = read_table(spark, data_dir, "csi_lines")
-    sectioned = by_file(lines, lambda part, order: by_section(part, order, shown, family))
+    sectioned = by_file(lines, lambda part, order: by_section(part, order, shown, family), CSI_TASK_LINES)
     path = f"{output_folder(spark, out_dir)}/tables/csi_{family}_sections"
     return store_sections(sectioned, lines, path).drop("record")
 
