@@ -18,6 +18,7 @@ LOST, SHORTENED, CHANGED = 5, 6007, 12_009
 EXPECTED_ROWS = {
     "csi_payments": 2 * PAYMENTS - 1,
     "csi_missing_payments": 1,
+    "csi_diff_report": 3,
 }
 
 

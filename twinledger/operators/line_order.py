@@ -295,6 +295,7 @@ def by_chosen_file(
     transform: Transform,
     keys: Sequence[str] = ("file_name",),
     narrow: Callable[[DataFrame], DataFrame] = lambda files: files,
+    task_lines: float = math.inf,
 ) -> DataFrame:
     """`by_file` for each row of ``files``, whose columns are joined to the lines of its ``file_name``.
 
@@ -319,4 +320,5 @@ def by_chosen_file(
             rows = checkpoint(lines.join(chosen, shared))
         return transform(rows, order.measured(rows))
 
-    return LineOrder(tuple(keys), task_rows(lines.sparkSession)).route(files, ("file_name",), files, on_lines)
+    limit = min(task_rows(lines.sparkSession), task_lines)
+    return LineOrder(tuple(keys), limit).route(files, ("file_name",), files, on_lines)

@@ -20,7 +20,7 @@ from twinledger.plans.csi.differences import (
     match_payments,
     scan_records,
 )
-from twinledger.plans.csi.sections import recipient_columns
+from twinledger.plans.csi.sections import CSI_TASK_LINES, recipient_columns
 from twinledger.plans.files.catalog import select_csi_outputs
 from twinledger.plans.files.publish import FileReport
 from twinledger.plans.files.records import CSI
@@ -70,6 +70,7 @@ CSI_REPORT = FileReport(
     select_outputs=select_csi_outputs,
     compare=partial(report_rows, comparison=_by_document),
     sort_by=("file_name", "document_number", "record_name", "field_name"),
+    task_lines=CSI_TASK_LINES,
 )
 
 

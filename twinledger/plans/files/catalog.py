@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -123,17 +124,19 @@ def each_copy(copies: DataFrame) -> DataFrame:
     return copies.select("*", F.explode(folders).alias("side", "folder"))
 
 
-def compare_copies(lines: DataFrame, copies: DataFrame, listing: Sequence[str], compare: Transform) -> DataFrame:
+def compare_copies(
+    lines: DataFrame, copies: DataFrame, listing: Sequence[str], compare: Transform, task_lines: float = math.inf
+) -> DataFrame:
     """The report on the files of a checkpointed `find_copies`, with their ``pair``.
 
-    Each pair is compared once, and reported per listing.
+    Each pair is compared once, and reported per listing. ``task_lines`` is as in `by_file`.
     """
 
     def compare_pairs(part: DataFrame, order: LineOrder) -> DataFrame:
         return compare(part.where(own("folder") == F.col("folder")).select(*lines.columns, "pair"), order)
 
     pairs = copies.where("compared").select(*COPY_PAIR, "old_folder", "new_folder", "count")
-    found = by_chosen_file(lines, pairs, compare_pairs, COPY_PAIR, narrow=each_copy)
+    found = by_chosen_file(lines, pairs, compare_pairs, COPY_PAIR, narrow=each_copy, task_lines=task_lines)
     listed = found.join(copies.select(*listing, *COPY_PAIR), list(COPY_PAIR))
     return with_missing_files(listed.select(*listing, *found.columns), copies, [*listing, *COPY_PAIR])
 

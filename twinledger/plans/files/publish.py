@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -39,12 +40,13 @@ class FileReport:
     select_outputs: Callable[[SparkSession, str, Scope], DataFrame]
     compare: Callable[[DataFrame, LineOrder, Layout], DataFrame]
     sort_by: tuple[str, ...]
+    task_lines: float = math.inf
 
     def differences(self, lines: DataFrame, copies: DataFrame, listing: Sequence[str], layout: Layout) -> DataFrame:
         """`compare_copies` as a stored table. The scratch tables of the comparison are released at once."""
-        result = ScratchTable(lines.sparkSession)
+        result, compare = ScratchTable(lines.sparkSession), partial(self.compare, layout=layout)
         with short_lived_scratch(lines.sparkSession):
-            return result.append(compare_copies(lines, copies, listing, partial(self.compare, layout=layout)))
+            return result.append(compare_copies(lines, copies, listing, compare, self.task_lines))
 
     def publish(
         self,

@@ -82,7 +82,8 @@ def compare_screened_trees(screening: DataFrame, report: FileReport, layout: Lay
     charset = Charset(screening.agg(F.max("charset")).first()[0] or UTF8.name)
     lines = checkpoint(read_text_files(files, charset).drop("undecodable"))
     sides = checkpoint(file_sides(lines, report.output_group))
-    found = by_chosen_file(lines, sides.where("old and new").drop(*SIDES), partial(report.compare, layout=layout))
+    compare = partial(report.compare, layout=layout)
+    found = by_chosen_file(lines, sides.where("old and new").drop(*SIDES), compare, task_lines=report.task_lines)
     rows = with_missing_files(found, sides, ["file_name"]).withColumn("name", F.expr(BARE_NAME))
     path = f"substr(file_name, length(name || '{PLACE_MARK}') + 1) || name as path"
     return rows.selectExpr(path, "name as file_name", *(name for name in found.columns if name != "file_name"))
