@@ -66,7 +66,7 @@ def compare_sections(lines: DataFrame, order: LineOrder, layout: Layout, compari
 
 def _compare_tables(comparison: Comparison, spark: SparkSession, data_dir: str) -> DataFrame:
     compare = partial(compare_sections, layout=csi_layout(spark, data_dir), comparison=comparison)
-    return by_file(read_table(spark, data_dir, "csi_lines"), compare)
+    return by_file(read_table(spark, data_dir, "csi_lines"), compare, CSI_TASK_LINES)
 
 
 def missing_payments(lines: DataFrame, order: LineOrder, layout: Layout) -> DataFrame:
