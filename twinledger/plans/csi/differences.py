@@ -47,15 +47,17 @@ def is_comparable() -> Column:
     return F.col("matched") & F.col("usable")
 
 
-def scan_records(rows: DataFrame, order: LineOrder, within: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+def scan_records(
+    rows: DataFrame, order: LineOrder, within: Sequence[str], carry: Sequence[str] = (), notable: str | None = None
+) -> DataFrame:
     """The `forward_scan` of lists of records by their keys, with the taken record's columns on each take."""
     fields = ["line_no", "family", "record_key", "record", *carry]
     pieces = rows.selectExpr("*", f"array(struct({', '.join(fields)}, struct(record_key as tag) as sign)) as items")
-    return with_item(forward_scan(pieces, order, within), *fields)
+    return with_item(forward_scan(pieces, order, within, notable), *fields)
 
 
-def _takes(rows: DataFrame, order: LineOrder) -> DataFrame:
-    takes = scan_records(match_payments(rows, order).where(is_comparable()), order, PAYMENT)
+def _takes(rows: DataFrame, order: LineOrder, notable: str | None = None) -> DataFrame:
+    takes = scan_records(match_payments(rows, order).where(is_comparable()), order, PAYMENT, notable=notable)
     return takes.withColumns({f"{side}_line_no": taken(side)["line_no"] for side in SIDES})
 
 
@@ -107,7 +109,7 @@ def csi_extra_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def extras(rows: DataFrame, order: LineOrder, layout: Layout) -> DataFrame:
         found = as_row(findings.extra_record(layout, is_leftover()))
-        return _takes(rows, order).where(~is_pair()).select(*COPY, "line_no", "section_path", found)
+        return _takes(rows, order, notable="false").select(*COPY, "line_no", "section_path", found)
 
     return _compare_tables(extras, spark, data_dir).drop("document_number", "field_name")
 
