@@ -21,6 +21,7 @@ EXPECTED_ROWS = {
     "csi_diff_report": 3,
     "csi_align_records": 1 + 2 * (PAYMENTS - 1) + PAYMENTS // BATCH,
     "csi_extra_records": 1,
+    "csi_field_diffs": 1,
 }
 
 

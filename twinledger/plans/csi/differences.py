@@ -119,7 +119,7 @@ def csi_field_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def fields(rows: DataFrame, order: LineOrder, layout: Layout) -> DataFrame:
         found = F.inline(findings.differing_fields(layout))
-        changed = _takes(rows, order).where(is_pair()).where(layout.may_differ())
+        changed = _takes(rows, order, layout.may_differ()).where(is_pair())
         return changed.select("file_name", "old_line_no", "new_line_no", "section_path", found)
 
     return _compare_tables(fields, spark, data_dir).select(
