@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from twinledger.concurrency import together
 from twinledger.functions.sql import one_of
 from twinledger.operators.lookup import among, join_summary
-from twinledger.session import settings
 from twinledger.sinks.stored_table import StoredTable
 from twinledger.sinks.workspace import checkpoint, exists
 from twinledger.sources.roots import DEFAULT_ROOTS, placed_name
@@ -39,8 +38,6 @@ _BATCH_OPTIONS = {
     "parquet.enable.dictionary#line": False,
     "parquet.column.statistics.enabled#line": False,
 }
-# A task that may keep both batches open does not sort its lines. Spark falls back to the sort on reaching this number.
-_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 _BATCH = "import || '/twinned=' || twinned"
 _REJECTS = """output_group string, file_name string, side string, folder string, line_no bigint,
@@ -85,14 +82,10 @@ class LineStore:
         sizes = {True: 0, False: 0} | dict(files.groupBy("twinned").count().collect())
         twins = _hinted(files.where("twinned").select(*FILE, "twinned"), sizes[True])
         lines = lines.join(twins, list(FILE), "left").fillna({"twinned": False}).withColumn("import", F.lit(name))
-
-        @settings(lines.sparkSession, _UNSORTED_WRITE)
-        def write_lines() -> None:
-            lines.write.partitionBy("twinned").options(**_BATCH_OPTIONS).parquet(f"{self.path}/batches/{name}")
-
+        writer = lines.write.partitionBy("twinned").options(**_BATCH_OPTIONS)
         together(
             self._spark,
-            lines=write_lines,
+            lines=lambda: writer.parquet(f"{self.path}/batches/{name}"),
             rejects=lambda: rejects.withColumn("import", F.lit(name)).write.parquet(f"{self.path}/rejects/{name}"),
         )
         entries = files.selectExpr("*", f"if(twinned, {sizes[True]}L, {sizes[False]}L) as batch_files")
