@@ -22,6 +22,7 @@ EXPECTED_ROWS = {
     "csi_align_records": 1 + 2 * (PAYMENTS - 1) + PAYMENTS // BATCH,
     "csi_extra_records": 1,
     "csi_field_diffs": 1,
+    "csi_single_scan_parity": 3,
 }
 
 

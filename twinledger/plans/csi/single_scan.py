@@ -18,6 +18,7 @@ from twinledger.operators.line_order import LineOrder, by_chosen_file, group_max
 from twinledger.plans.csi import findings
 from twinledger.plans.csi.payments import OUTSIDE
 from twinledger.plans.csi.report import collect_findings, report_rows
+from twinledger.plans.csi.sections import CSI_TASK_LINES
 from twinledger.plans.files.catalog import with_missing_files
 from twinledger.plans.files.records import CSI, file_sides
 from twinledger.sinks.workspace import checkpoint
@@ -43,7 +44,9 @@ def _merge_sections(items: DataFrame, order: LineOrder) -> DataFrame:
     )
     heads = F.create_map(F.lit(OLD), taken(OLD)["line_no"], F.lit(NEW), taken(NEW)["line_no"])
     takes = takes.select(*order.keys, F.explode(heads).alias("side", "line_no"), take.alias("take"))
-    marked = items.join(takes, [*order.keys, "side", "line_no"], "left").withColumn("heads", F.isnotnull("take"))
+    line = [*order.keys, "side", "line_no"]
+    marked = order.spread(items, line).join(order.spread(takes, line), line, "left")
+    marked = marked.withColumn("heads", F.isnotnull("take"))
     return order.scan(marked, ["side", "section_path"], take=latest("take")).select("*", "take.*")
 
 
@@ -76,5 +79,5 @@ def csi_single_scan_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "csi_lines")
     files = checkpoint(file_sides(lines, CSI))
     compare = partial(report_rows, layout=layout, comparison=_in_file_order)
-    found = by_chosen_file(lines, files.where("old and new"), compare)
+    found = by_chosen_file(lines, files.where("old and new"), compare, task_lines=CSI_TASK_LINES)
     return with_missing_files(found, files, ["file_name"])
